@@ -1,0 +1,133 @@
+"""Where the file-triggered jobs get whole objects from: their own inbox, or somebody else's folder."""
+
+from __future__ import annotations
+
+import io
+import uuid
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import Protocol
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbline.functions.columns import summarize
+from kerbline.runtime import map_files, materialize
+from kerbline.sources.folders import stream_files
+from kerbline.sources.tables import SCHEMAS
+from kerbline.storage import Folder, OwnFolder
+
+LINES_PER_PIECE = 100_000
+PIECES_PER_TASK = 500
+OBJECTS_PER_NOTICE_FILE = 10_000
+
+_NOTICES_SCHEMA = "name string, sender string, pieces array<string>"
+
+
+class Arrivals(Protocol):
+    """A source of objects that arrive whole."""
+
+    def stream(self) -> DataFrame:
+        """A stream with one row per object."""
+
+    def fetch(self, batch: DataFrame) -> DataFrame:
+        """The content of a batch's objects."""
+
+    def clear(self, batch: DataFrame, names: DataFrame) -> None:
+        """Be done with those of a batch's objects that the one column of ``names`` lists."""
+
+
+@dataclass(frozen=True)
+class WatchedFolder:
+    """A folder that others put files into. The job remembers which it has seen and never removes any."""
+
+    spark: SparkSession
+    folder: str
+    fetch: Callable[[DataFrame], DataFrame]
+    files_per_batch: int | None = None
+
+    def stream(self) -> DataFrame:
+        return stream_files(self.spark, self.folder, self.files_per_batch)
+
+    def clear(self, batch: DataFrame, names: DataFrame) -> None:
+        """The files belong to the folder's owner."""
+
+
+class Inbox:
+    """A job's own inbox for the archives or logs of the input table ``table``.
+
+    An object is stored as Parquet pieces under ``objects`` and then announced by one notice, so it arrives
+    whole even if many tasks wrote it, and the stream never lists the objects. Clearing takes an object off
+    the waiting list. It also removes the pieces that this very run has written; those of earlier runs are
+    left to the storage's retention.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, table: str, notice_files_per_batch: int = 100):
+        self.spark = spark
+        self.folder = Folder(folder)
+        self.schema = SCHEMAS[table]
+        self.notice_files_per_batch = notice_files_per_batch
+        self._own = OwnFolder(f"{self.folder.location}/objects")
+        for listing in ("notices", "cleared"):
+            self.folder.write(f"{listing}/_keep", b"")
+
+    def deliver(self, rows: DataFrame) -> None:
+        """Put in the objects that ``rows`` hold. The first column names the object."""
+        name, own = rows.columns[0], self._own
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                objects = pc.run_end_encode(batch[name])
+                ends = objects.run_ends.to_pylist()
+                pieces = [f"{uuid.uuid4().hex}.parquet" for _ in ends]
+                for piece, start, end in zip(pieces, [0, *ends], ends):
+                    with own.create(piece) as stream:
+                        pq.write_table(pa.table(batch[start:end]), stream, write_statistics=False)
+                yield pa.record_batch({"name": objects.values, "piece": pieces})
+
+        cores = self.spark.sparkContext.defaultParallelism
+        if "line_no" in rows.columns:
+            tasks = max(cores, rows.rdd.getNumPartitions())
+            rows = rows.repartition(tasks, name, F.expr(f"line_no div {LINES_PER_PIECE}")).sortWithinPartitions(name)
+        pieces = materialize(rows.mapInArrow(write, "name string, piece string"))
+        notices = summarize(pieces, ["name"], pieces="collect_list(piece)").withColumn("sender", F.lit(own.name))
+        notices.write.option("maxRecordsPerFile", OBJECTS_PER_NOTICE_FILE).parquet(self._path("notices"), mode="append")
+
+    def stream(self) -> DataFrame:
+        reader = self.spark.readStream.schema(_NOTICES_SCHEMA).option("maxFilesPerTrigger", self.notice_files_per_batch)
+        return reader.parquet(self._path("notices"))
+
+    def fetch(self, batch: DataFrame) -> DataFrame:
+        objects = Folder(self._path("objects"))
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for paths in batches:
+                for path in paths["path"].to_pylist():
+                    yield from pq.ParquetFile(io.BytesIO(objects.read(path))).iter_batches(use_threads=False)
+
+        paths = batch.selectExpr("sender", "explode(pieces) AS piece").selectExpr("concat(sender, '/', piece) AS path")
+        tasks = max(self.spark.sparkContext.defaultParallelism, paths.count() // PIECES_PER_TASK)
+        return materialize(paths.repartition(tasks, "path").mapInArrow(read, self.schema))
+
+    def clear(self, batch: DataFrame, names: DataFrame) -> None:
+        own = self._own
+
+        def remove(notice: dict) -> list[dict]:
+            if notice["sender"] == own.name:
+                for piece in notice["pieces"]:
+                    own.remove(piece)
+            return [notice]
+
+        done = batch.join(names.toDF("name").distinct(), "name", "left_semi")
+        map_files(done, remove, _NOTICES_SCHEMA).write.parquet(self._path("cleared"), mode="append")
+
+    def waiting(self) -> DataFrame:
+        """The ``name`` of every object that was delivered and not cleared."""
+        notices, cleared = (self.spark.read.schema(_NOTICES_SCHEMA).parquet(self._path(n)) for n in ("notices", "cleared"))
+        return notices.join(cleared, ["name", "pieces"], "left_anti").select("name")
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder.location}/{name}"
