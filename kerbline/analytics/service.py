@@ -113,7 +113,7 @@ def shift_log_coverage(records: DataFrame, shifts: DataFrame) -> DataFrame:
 def missing_uploads(shifts: DataFrame, *file_names: DataFrame) -> DataFrame:
     """The bus-days in service that none of the one-column lists of ``file_names`` has a log name for."""
     names = reduce(DataFrame.union, file_names).toDF("name")
-    seen = names.select(log_bus("name").alias("bus_id"), log_date("name").alias("service_date")).dropna()
+    seen = names.select(log_bus("name").alias("bus_id"), log_date("name").alias("service_date"))
     listed = shifts.selectExpr("bus_id", "service_date", "true AS is_shift")
     days = summarize(
         listed.unionByName(derive(seen, is_shift="false")),

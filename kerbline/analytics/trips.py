@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from kerbline.functions.columns import derive, summarize
 from kerbline.functions.units import speed_cap
 from kerbline.operators.cleaning import Cleaner, along_trips
-from kerbline.operators.ordered import Sequence, chain, in_order
+from kerbline.operators.ordered import Sequence, chain
 
 # A longer time between two readings is a pause in the logging, not driving.
 MAX_STEP_SECONDS = 10
@@ -49,7 +49,7 @@ def speeding_episodes(readings: DataFrame, trips: DataFrame) -> DataFrame:
     buses = trips.select("trip_id", "bus_id", "operator_id", speed_cap().alias("speed_cap"))
     rows = readings.select("trip_id", "ts", "speed").join(buses, "trip_id")
     episodes = summarize(
-        in_order(rows, ["trip_id"], ["ts"], mark_episodes, sizes=readings.groupBy("trip_id").count()),
+        along_trips(rows, mark_episodes),
         [*buses.columns, "start_ts"],
         end_ts="max(ts)",
         readings="count(*)",

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_PATTERN = r"[+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_DECIMAL_PATTERN = r"[+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# The usual kind of decimal, which cannot overflow and so needs no second look.
+_PLAIN_DECIMAL_PATTERN = r"-?\d{1,30}+(?:\.\d++)?"
 DATE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
 TIME_PATTERN = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
@@ -35,10 +36,15 @@ def blank_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def decimal(text: Column) -> Column:
-    """A finite double. ``NaN``, ``Infinity``, ``12,5`` and padded numbers are not decimals."""
-    number = text.try_cast("double")
-    return F.when(matches(text, DECIMAL_PATTERN) & (F.abs(number) <= sys.float_info.max), number)
+def is_decimal(text: str) -> str:
+    """SQL for whether a text is a finite number. ``NaN``, ``Infinity``, ``1e999``, ``12,5`` and padded ones are not."""
+    is_finite = f"abs(try_cast({text} AS double)) < double('inf')"
+    return rf"({text} RLIKE r'\A{_PLAIN_DECIMAL_PATTERN}\z' OR ({text} RLIKE r'\A{_DECIMAL_PATTERN}\z' AND {is_finite}))"
+
+
+def decimal(text: str) -> str:
+    """SQL for the double that a text stands for, if it :func:`is_decimal`."""
+    return f"if({is_decimal(text)}, try_cast({text} AS double), NULL)"
 
 
 def whole_number(text: Column | str) -> Column:

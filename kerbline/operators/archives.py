@@ -90,13 +90,7 @@ def member_versions(delivered: DataFrame) -> DataFrame:
                         WHEN first_line_sha256 = _first.first_line_sha256 THEN 'skipped'
                         ELSE 'versioned' END""",
     ).drop("_first")
-    kept = in_order(
-        judged.where("outcome != 'skipped'"),
-        ["member_name"],
-        DELIVERY_ORDER,
-        numbering("version_no"),
-        sizes=delivered.groupBy("member_name").count(),
-    )
+    kept = in_order(judged.where("outcome != 'skipped'"), ["member_name"], DELIVERY_ORDER, numbering("version_no"))
     kept = derive(kept, version_no="int(version_no - 1)")
     return kept.unionByName(judged.where("outcome = 'skipped'"), allowMissingColumns=True)
 

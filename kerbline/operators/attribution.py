@@ -10,7 +10,6 @@ from kerbline.functions.columns import derive, summarize
 from kerbline.functions.units import FEET_PER_SECOND_TO_MPH, nine_decimals
 from kerbline.operators.cleaning import READING_COLUMNS
 from kerbline.operators.ordered import Sequence
-from kerbline.operators.parsing import VALUE_COLUMNS
 from kerbline.operators.shifts import POSITION, with_first_position
 from kerbline.runtime import is_small, materialize
 
@@ -30,21 +29,21 @@ class LogTrips:
         self._lookup = F.broadcast(self.rows) if is_small(self.rows) else self.rows
 
     def complete_readings(self, readings: DataFrame) -> DataFrame:
-        """Each reading without a missing value, once for every trip of its log that includes its ``ts``.
+        """Each reading that ``is_complete``, once for every trip of its log that includes its ``ts``.
 
         The day is part of the join key, so a reading is compared only with that day's trips.
         """
         windows = self._lookup.where("uts_depot IS NOT NULL AND pull_out <= pull_in").select(
             "file_name", "trip_id", "pull_out", "pull_in", periods_touched("pull_out", "pull_in", DAY).alias("_day")
         )
-        complete = readings.dropna(subset=VALUE_COLUMNS).withColumn("_day", period_no("ts", DAY))
+        complete = readings.where("is_complete").withColumn("_day", period_no("ts", DAY))
         during = complete.join(windows, ["file_name", "_day"]).where("pull_out <= ts AND ts <= pull_in")
         return during.drop("file_name", "_day", "pull_out", "pull_in")
 
     def attribute(self, per_second: DataFrame, to_mph: float = FEET_PER_SECOND_TO_MPH) -> DataFrame:
         """The trips' readings in miles per hour. The earliest of a trip has no time step and is left out."""
         rows = derive(self.complete_readings(per_second), speed=nine_decimals(f"speed * {to_mph}D"))
-        rows = TRIP_SECONDS.neighbours(TRIP_SECONDS.gather(rows.selectExpr(*READING_COLUMNS)), _before="lag(ts)")
+        rows = TRIP_SECONDS.neighbours(rows.selectExpr(*READING_COLUMNS), _before="lag(ts)")
         return rows.where("_before IS NOT NULL").drop("_before")
 
     def describe(self, rows: DataFrame) -> DataFrame:

@@ -17,12 +17,14 @@ from kerbline.operators.parsing import (
     FIELD_COUNT,
     IS_BLANK,
     IS_MARKER,
+    IS_RECORD,
+    IS_TOO_WIDE,
     LINE_TEXT,
+    SKIP_REASON,
     VALUE_COLUMNS,
     field_count,
-    framework_records,
-    is_record,
-    skip_reason,
+    framework_lines,
+    parse_lines,
     with_values,
 )
 from kerbline.runtime import materialize
@@ -30,6 +32,7 @@ from kerbline.runtime import materialize
 DATE_LENGTH = 10
 VEHICLE_ID_PREFIX = "VehicleId="
 
+_IS_FUSED = f"{IS_TOO_WIDE} AND NOT {IS_MARKER}"
 _RECORD_START = r"\d{4}-\d\d-\d\d\|\d\d:\d\d:\d\d\.\d{3}\|"
 _CODE_POINT_BITS = 21
 
@@ -99,19 +102,15 @@ def _count_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def line_fault_counts(lines: DataFrame) -> DataFrame:
     """Each log's lines, counted by the first reason for which they cannot become a reading, or as ``good``."""
-    reason = F.coalesce(
-        skip_reason(),
-        F.when(field_count() < FIELD_COUNT, "too_short"),
-        F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in VALUE_COLUMNS)), "missing_value").otherwise("good"),
-    )
-    return summarize(
-        with_values(lines), ["file_name", reason.alias("reason")], line_count="count(*)", first_line_no="min(line_no)"
-    )
+    lacks_value = " OR ".join(f"{name} IS NULL" for name in VALUE_COLUMNS)
+    fault = f"if(field_count < {FIELD_COUNT}, 'too_short', if({lacks_value}, 'missing_value', 'good'))"
+    judged = derive(with_values(lines), reason=f"coalesce({SKIP_REASON}, {fault})")
+    return summarize(judged, ["file_name", "reason"], line_count="count(*)", first_line_no="min(line_no)")
 
 
 def failed_file_report(lines: DataFrame) -> DataFrame:
     """How each log fares with a strict reader, which fails a whole file and only warns of over-wide lines."""
-    rows = derive(lines, _fields=field_count(), _skipped=skip_reason(), _has_data=f"NOT ({IS_MARKER} OR {IS_BLANK})")
+    rows = derive(lines, _fields=field_count(), _skipped=SKIP_REASON, _has_data=f"NOT ({IS_MARKER} OR {IS_BLANK})")
     has_date_and_time = rf"{LINE_TEXT} RLIKE r'\A[^|]+\|[^|]'"
     logs = summarize(
         rows,
@@ -138,16 +137,16 @@ def failed_file_report(lines: DataFrame) -> DataFrame:
 
 def width_warnings(lines: DataFrame) -> DataFrame:
     """One warning for each line that is skipped because it has too many fields."""
-    return lines.where(~F.expr(IS_MARKER) & (field_count() > FIELD_COUNT)).select(
+    return lines.where(_IS_FUSED).select(
         "file_name", "line_no", F.lit(FIELD_COUNT).alias("expected_fields"), field_count().alias("seen_fields")
     )
 
 
 def vehicle_id_check(lines: DataFrame) -> DataFrame:
     """Per log, the bus that it is filed under against the first id that the unit itself reports."""
-    logs = summarize(lines.where(is_record()), ["file_name", "bus"], line_no="min(line_no)")
+    logs = summarize(lines.where(IS_RECORD), ["file_name", "bus"], line_no="min(line_no)")
     logs = summarize(logs, ["file_name"], bus_id=bus_number(F.min_by("bus", "line_no")))
-    reports = framework_records(lines.where(f"contains(line, '|{VEHICLE_ID_PREFIX}')"))
+    reports = parse_lines(framework_lines(lines.where(f"contains(line, '{VEHICLE_ID_PREFIX}')")))
     stated = summarize(
         reports.where(f"startswith(status, '{VEHICLE_ID_PREFIX}')"),
         ["file_name"],
@@ -161,7 +160,7 @@ def vehicle_id_check(lines: DataFrame) -> DataFrame:
 
 def split_fused_lines(lines: DataFrame) -> DataFrame:
     """The pieces of each over-wide line, cut wherever a record begins; ``usable`` ones have all their fields."""
-    fused = lines.where(~F.expr(IS_MARKER) & (field_count() > FIELD_COUNT))
+    fused = lines.where(_IS_FUSED)
     # The piece's text is matched up to the next start, since Spark's split cannot cut at a lookahead alone.
     pieces = fused.selectExpr(
         "file_name",
@@ -183,7 +182,7 @@ def resent_lines(lines: DataFrame) -> DataFrame:
     Copies are reduced to one row per text, never paired, so a line may be repeated any number of times.
     Only the few texts that occur in several logs are joined back.
     """
-    records = lines.where(is_record()).selectExpr(
+    records = lines.where(IS_RECORD).selectExpr(
         "file_name", "arrived_at", f"unhex(sha2(concat(length(bus), ':', bus, {LINE_TEXT}), 256)) AS digest"
     )
     texts = summarize(

@@ -13,6 +13,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from kerbline.functions.clock import second_no
 from kerbline.functions.columns import derive, summarize
 from kerbline.operators import kinematics
 from kerbline.operators.kinematics import IS_HARSH, STARTS_EVENT, HarshLimits
@@ -140,7 +141,7 @@ class Cleaner:
 
 def along_trips(readings: DataFrame, *steps: Step) -> DataFrame:
     """Run steps along every trip in time order. A trip has at most one reading per second."""
-    return in_order(readings, ["trip_id"], ["ts"], *steps)
+    return in_order(readings, ["trip_id"], ["ts"], *steps, position=second_no("ts"))
 
 
 def clean_trips(readings: DataFrame, cleaner: Cleaner = Cleaner()) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbline.functions.clock import at_second, nearest_second_no
 from kerbline.functions.columns import derive, summarize
@@ -14,7 +15,7 @@ from kerbline.operators.attribution import TRIP_SECONDS, LogTrips
 from kerbline.operators.cleaning import Cleaner
 from kerbline.operators.features import with_depot, with_report_columns, within_speed_cap
 from kerbline.operators.ordered import Sequence, in_order
-from kerbline.operators.parsing import framework_records, log_dates
+from kerbline.operators.parsing import framework_lines, log_dates, parse_lines, with_completeness
 from kerbline.operators.seconds import best_per_second, module_fill
 from kerbline.operators.shifts import file_trips, prefix_matched_shifts
 from kerbline.runtime import broadcast_if_small, concurrently, materialize
@@ -47,7 +48,7 @@ def curate_last_trips(
     attributed = materialize(trips.attribute(best_per_second(lines)))
     last_trips = materialize(trips.last_per_operator(attributed))
     kept = attributed.join(broadcast_if_small(last_trips.select("trip_id")), "trip_id", "left_semi")
-    return _records(TRIP_SECONDS.gather(kept), trips, depots, cleaner), last_trips
+    return _records(kept, trips, depots, cleaner), last_trips
 
 
 def curate_strictly(
@@ -84,12 +85,13 @@ def curate_framework_only(lines: DataFrame, yard_rows: DataFrame, depots: DataFr
         return derive(rows, acceleration="coalesce(try_divide(speed - _speed, bigint(ts - _ts)), 0)")
 
     trips = LogTrips(prefix_matched_shifts(lines, yard_rows))
-    records = framework_records(lines).withColumn("ts", at_second(nearest_second_no("logged_at")))
-    readings = trips.complete_readings(records).selectExpr(
+    records = parse_lines(framework_lines(lines)).withColumn("ts", at_second(nearest_second_no("logged_at")))
+    readings = trips.complete_readings(with_completeness(records)).selectExpr(
         "trip_id", "line_no", "ts", "lat", "lon", "heading", f"speed * {EARLY_FEET_PER_SECOND_TO_MPH}D AS speed"
     )
-    at_most = trips.rows.join(lines.groupBy("file_name").count(), "file_name").select("trip_id", "count")
-    measured = in_order(readings, ["trip_id"], ["line_no"], keep_advancing, add_acceleration, sizes=at_most)
+    measured = in_order(
+        materialize(readings), ["trip_id"], ["line_no"], keep_advancing, add_acceleration, position=F.col("line_no")
+    )
     rows = with_depot(within_speed_cap(trips.describe(measured)), depots)
     return rows.selectExpr("file_name", "operator_no", "line_no", "ts", "bus_id", *_EARLY_COLUMNS)
 

@@ -6,74 +6,69 @@ schema by position to all files, so the text is split here instead. Nothing is q
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import derive, first_per_group, summarize
-from kerbline.functions.text import DATE_PATTERN, DECIMAL_PATTERN, TIME_PATTERN, sql_array
-from kerbline.layout import BACKUP_FIELD, Field, curated_fields, fields_named, legacy_fields
+from kerbline.functions.text import DATE_PATTERN, TIME_PATTERN, is_decimal, sql_array
+from kerbline.layout import BACKUP_FIELD, Field, curated_columns, curated_fields, fields_named, legacy_fields
 
 FILE_KEY = ["folder", "file_name"]
 
+# Lines end in LF or CRLF, and empty ones do not count. The header is found without splitting the whole body.
 _LINES = r"array_remove(split(replace(body, '\r\n', '\n'), '\n'), '')"
-_CELL_PATTERNS = {
-    "double": f"(?:{DECIMAL_PATTERN})?",
-    "bigint": r"\d++",
-    "int": r"\d++",
-    "boolean": "(?:True|False)",
-    "timestamp_ntz": f"{DATE_PATTERN} {TIME_PATTERN}",
-}
-
-
-def _with_header(files: DataFrame) -> DataFrame:
-    """Add ``header``, its cells, and ``data``, the other lines. Empty lines do not count."""
-    return derive(
-        derive(files, _lines=_LINES),
-        header="coalesce(split(get(_lines, 0), ','), array())",
-        data="slice(_lines, 2, size(_lines))",
-    ).drop("_lines")
-
-
-def _cells(files: DataFrame, fields: list[Field]) -> DataFrame:
-    """One row per data row, with a text column for each field: null where the file or the row lacks the cell."""
-    headers = sql_array(field.header for field in fields)
-    files = derive(files, _places=f"transform({headers}, name -> int(array_position(header, name)) - 1)")
-    kept = [*FILE_KEY, "written_at"]
-    lines = files.selectExpr(*kept, "_places", "size(header) AS _width", "data")
-    lines = lines.selectExpr(*kept, "_places", "_width", "posexplode(data) AS (_offset, _line)")
+_HEADER = r"coalesce(split(nullif(regexp_extract(body, r'\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)'), ''), ','), array())"
+_ROW_COUNT = f"greatest(size({_LINES}) - 1L, 0)"
+
+
+def _split_rows(files: DataFrame, groups: dict[str, list[Field]]) -> DataFrame:
+    """One row per data row, with its ``cells``, the file's ``header`` and the places of each group of fields.
+
+    ``<group>_at`` holds the places, -1 for a field that the file lacks. Fields are handled in groups because
+    one expression per field would generate a method too long for the JVM to compile.
+    """
+    places = {
+        f"{group}_at": f"transform({sql_array(field.header for field in fields)}, name -> int(array_position(header, name)) - 1)"
+        for group, fields in groups.items()
+    }
+    files = derive(derive(files, header=_HEADER), **places)
+    lines = files.selectExpr(*FILE_KEY, "written_at", "header", *places, f"posexplode({_LINES}) AS (place, line)")
     # Going through a generator splits each line once, however many filters on its cells follow.
-    split = lines.selectExpr("* EXCEPT (_line)", "explode(array(split(_line, ','))) AS _cells")
-    return split.selectExpr(
-        *kept,
-        "_offset + 1L AS row_no",
-        "size(_cells) = _width AS is_whole",
-        *(f"get(_cells, _places[{place}]) AS {field.column}" for place, field in enumerate(fields)),
-    )
+    return lines.where("place > 0").selectExpr("*", "bigint(place) AS row_no", "explode(array(split(line, ','))) AS cells")
+
+
+def _values(files: DataFrame, by_type: dict[str, list[Field]]) -> DataFrame:
+    """The data rows with a column for each field, cast to the type that it is listed under. Empty cells are null."""
+    arrays = {
+        f"{kind}_values": f"cast(transform({kind}_at, at -> nullif(get(cells, at), '')) AS array<{kind}>)" for kind in by_type
+    }
+    columns = (f"{kind}_values[{n}] AS {field.column}" for kind, fields in by_type.items() for n, field in enumerate(fields))
+    return derive(_split_rows(files, by_type), **arrays).selectExpr(*FILE_KEY, "written_at", "row_no", *columns)
+
+
+def _by_type(fields: list[Field]) -> dict[str, list[Field]]:
+    return {kind: [field for field in fields if field.type == kind] for kind in sorted({field.type for field in fields})}
 
 
 def text_rows(files: DataFrame, fields: list[Field]) -> DataFrame:
-    """The data rows of files of any layout, as text exactly as written. Empty cells are null."""
-    cells = (f"nullif({field.column}, '') AS {field.column}" for field in fields)
-    return _cells(_with_header(files), fields).selectExpr(*FILE_KEY, "row_no", *cells)
+    """The data rows of files of any layout, as text exactly as written. Empty and missing cells are null."""
+    return _values(files, {"string": fields}).drop("written_at")
 
 
 def typed_rows(accepted_files: DataFrame) -> DataFrame:
     """The curated columns of files that :func:`check_files` has accepted, with their declared types."""
-    fields = curated_fields()
-    values = (f"cast(nullif({field.column}, '') AS {field.type}) AS {field.column}" for field in fields)
-    return _cells(_with_header(accepted_files), fields).selectExpr(*FILE_KEY, "written_at", "row_no", *values)
+    rows = _values(accepted_files, _by_type(curated_fields()))
+    return rows.selectExpr(*FILE_KEY, "written_at", "row_no", *curated_columns())
 
 
-def _misfits(field: Field) -> str:
-    cell, value = field.column, f"try_cast({field.column} AS {field.type})"
-    misshapen = rf"NOT {cell} RLIKE r'\A{_CELL_PATTERNS[field.type]}\z'"
-    if field.type == "boolean":
-        return misshapen
-    if field.type == "double":
-        return f"{misshapen} OR ({cell} != '' AND abs({value}) > {sys.float_info.max}D)"
-    return f"{misshapen} OR ({cell} IS NOT NULL AND {value} IS NULL)"
+def _misfits(cell: str, kind: str) -> str:
+    """SQL that is true for a cell that does not fit its type, and null for one that the layout lacks."""
+    if kind == "boolean":
+        return f"{cell} NOT IN ('True', 'False')"
+    if kind == "double":
+        return f"{cell} != '' AND NOT {is_decimal(cell)}"
+    shape = f"{DATE_PATTERN} {TIME_PATTERN}" if kind == "timestamp_ntz" else r"\d++"
+    return rf"NOT {cell} RLIKE r'\A{shape}\z' OR ({cell} IS NOT NULL AND try_cast({cell} AS {kind}) IS NULL)"
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -81,17 +76,18 @@ def check_files(files: DataFrame) -> DataFrame:
 
     A file can be loaded if it has the full or the legacy layout, in any column order, and every cell fits.
     """
-    files = _with_header(files)
     layouts = (sql_array(sorted(field.header for field in fields)) for fields in (curated_fields(), legacy_fields()))
-    has_layout = f"sort_array(header) IN ({', '.join(layouts)})"
-    checked = [field for field in curated_fields() if field.type != "string"]
-    cases = " ".join(f"WHEN {_misfits(field)} THEN '{field.header} is no {field.type}'" for field in checked)
-    rows = _cells(files.where(has_layout), checked).selectExpr(
-        *FILE_KEY, "row_no", f"explode(array(CASE WHEN NOT is_whole THEN 'wrong number of cells' {cases} END)) AS fault"
-    )
-    faults = summarize(rows.dropna(subset="fault"), FILE_KEY, fault="min_by(concat('row ', row_no, ': ', fault), row_no)")
-    shapes = files.selectExpr(*FILE_KEY, "written_at", "bigint(size(data)) AS row_count", f"{has_layout} AS has_layout")
-    return shapes.join(faults, FILE_KEY, "left").selectExpr(
+    has_layout = f"sort_array({_HEADER}) IN ({', '.join(layouts)})"
+    checked = _by_type([field for field in curated_fields() if field.type != "string"])
+    faults = [
+        "if(size(cells) = size(header), NULL, 'wrong number of cells')",
+        *(f"get(header, get(filter({kind}_at, at -> {_misfits('get(cells, at)', kind)}), 0)) || ' is no {kind}'" for kind in checked),
+    ]
+    rows = _split_rows(files.where(has_layout), checked)
+    rows = rows.selectExpr(*FILE_KEY, "row_no", f"coalesce({', '.join(faults)}) AS fault").dropna(subset="fault")
+    first_faults = summarize(rows, FILE_KEY, fault="min_by(concat('row ', row_no, ': ', fault), row_no)")
+    shapes = files.selectExpr(*FILE_KEY, "written_at", f"{_ROW_COUNT} AS row_count", f"{has_layout} AS has_layout")
+    return shapes.join(first_faults, FILE_KEY, "left").selectExpr(
         *FILE_KEY, "written_at", "row_count", "if(has_layout, fault, 'unknown layout') AS reason"
     )
 
@@ -104,7 +100,7 @@ def in_folders(files: DataFrame, *fragments: str) -> DataFrame:
 
 
 def file_shapes(files: DataFrame) -> DataFrame:
-    return _with_header(files).selectExpr(*FILE_KEY, "bigint(size(data)) AS row_count", "size(header) AS column_count")
+    return files.selectExpr(*FILE_KEY, f"{_ROW_COUNT} AS row_count", f"size({_HEADER}) AS column_count")
 
 
 def reconcile_counts(files: DataFrame) -> DataFrame:

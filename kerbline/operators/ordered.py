@@ -6,11 +6,11 @@ data. Rules are therefore written as *steps*: functions of ``(rows, sequence)``
 :class:`Sequence` for neighbours and running values. :func:`in_order` runs them
 
 * on ordinary groups as plain windows, all behind one shuffle and one sort;
-* on long groups in range-partitioned blocks. Each block borrows a margin of rows from its
-  neighbours, and running values cross the block edges through one summary row per block.
+* on long groups in blocks, one shuffle per step. Each block borrows a margin of rows from the blocks
+  around it, and running values cross the edges through one summary row per block.
 
 Both ways give exactly the same rows. A step may depend on at most ``MARGIN_ROWS`` rows on either
-side, and may not look at a neighbour's running value: start a new step for that.
+side, and must have asked for them before it calls ``earlier`` or ``latch``.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import derive, summarize
@@ -26,6 +26,8 @@ from kerbline.runtime import broadcast_if_small, materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.kerbline.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
+# A group of the maximum length would fill this many blocks, which hash evenly onto the tasks.
+BLOCKS_PER_MAX_GROUP = 8
 MARGIN_ROWS = 32
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -44,10 +46,6 @@ class Sequence:
         self.keys = list(keys)
         self.order = list(order)
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Shuffle each group into one task, so that the steps and any finer grouping need no further shuffle."""
-        return rows.repartition(*self.keys)
-
     def run(self, rows: DataFrame, *steps: Step) -> DataFrame:
         return chain(*steps)(rows, self)
 
@@ -56,12 +54,12 @@ class Sequence:
         return rows.selectExpr("*", *(f"{call} {self._over()} AS {name}" for name, call in calls.items()))
 
     def earlier(self, rows: DataFrame, name: str, aggregate: str, value: str) -> DataFrame:
-        """Add the ``sum``, ``min`` or ``max`` of ``value`` over all earlier rows; null if there are none."""
-        return self._aggregate(rows, name, aggregate, value, _EARLIER_ROWS)
+        """Add the ``sum`` or ``max`` of ``value`` over all earlier rows; null if there are none."""
+        return rows.selectExpr("*", f"{aggregate}({value}) {self._over(_EARLIER_ROWS)} AS {name}")
 
     def overall(self, rows: DataFrame, name: str, aggregate: str, value: str) -> DataFrame:
-        """Add the ``sum``, ``min`` or ``max`` of ``value`` over the whole group."""
-        return self._aggregate(rows, name, aggregate, value, _ALL_ROWS)
+        """Add the ``sum`` or ``max`` of ``value`` over the whole group."""
+        return rows.selectExpr("*", f"{aggregate}({value}) {self._over(_ALL_ROWS)} AS {name}")
 
     def latch(self, rows: DataFrame, name: str, clear: str, flip: str) -> DataFrame:
         """Add the state in which each row finds a one-bit memory that starts off.
@@ -74,82 +72,80 @@ class Sequence:
         counted = rows.selectExpr("*", f"{flips} AS _flips")
         return counted.selectExpr("* EXCEPT (_flips)", f"(_flips - {flips_when_cleared}) % 2 = 1 AS {name}")
 
-    def _aggregate(self, rows: DataFrame, name: str, aggregate: str, value: str, frame: str) -> DataFrame:
-        return rows.selectExpr("*", f"{aggregate}({value}) {self._over(frame)} AS {name}")
-
     def _over(self, frame: str = "") -> str:
         groups = f"PARTITION BY {', '.join(self.keys)}" if self.keys else ""
         return f"OVER ({groups} ORDER BY {', '.join(self.order)} {frame})"
 
 
 class _BlockedSequence(Sequence):
-    """A sequence cut into numbered blocks, in which ``_own`` is false for borrowed rows."""
+    """A sequence whose rows carry a rising ``_block`` number. Within a step, ``_own`` is false for borrowed rows."""
 
     def __init__(self, keys: Iterable[str], order: Iterable[str]):
-        self.blocks = Sequence(keys, ["_block"])
-        super().__init__([*self.blocks.keys, "_block"], order)
-
-    def cut(self, rows: DataFrame, blocks: int) -> DataFrame:
-        """Give every row its block. The ranges are sampled, so they are fixed before anything uses them."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        ranged = rows.repartitionByRange(max(blocks, cores), *self.blocks.keys, *self.order)
-        return materialize(ranged.withColumn("_block", F.spark_partition_id()))
+        self._blocks = Sequence(keys, ["_block"])
+        self._has_unsaved_windows = False
+        super().__init__([*self._blocks.keys, "_block"], order)
 
     def run(self, rows: DataFrame, *steps: Step) -> DataFrame:
-        for number, step in enumerate(steps):
-            stored = materialize(rows) if number else rows
-            widened = derive(stored, _own="true").unionByName(derive(self._margins(stored), _own="false"))
+        for step in steps:
+            rows = self._saved(rows)
+            widened = derive(rows, _own="true").unionByName(derive(self._margins(rows), _own="false"))
             rows = step(widened, self).where("_own").drop("_own")
         return rows.drop("_block")
 
+    def earlier(self, rows: DataFrame, name: str, aggregate: str, value: str) -> DataFrame:
+        rows = self._with_carry(rows, self._blocks.earlier, aggregate, value)
+        rows = super().earlier(rows, "_local", aggregate, f"if(_own, {value}, NULL)")
+        combined = {"sum": "coalesce(_carry + _local, _carry, _local)", "max": "greatest(_carry, _local)"}[aggregate]
+        return rows.selectExpr("* EXCEPT (_carry, _local)", f"{combined} AS {name}")
+
+    def overall(self, rows: DataFrame, name: str, aggregate: str, value: str) -> DataFrame:
+        return self._with_carry(rows, self._blocks.overall, aggregate, value).withColumnRenamed("_carry", name)
+
     def latch(self, rows: DataFrame, name: str, clear: str, flip: str) -> DataFrame:
         """A whole block acts on the bit as one row does: it may clear it, and may then flip it."""
-        rows = derive(rows, _clear=f"_own AND ({clear})", _flip=f"_own AND ({flip})")
-        rows = super()._aggregate(rows, "_cleared", "max", "_clear", _EARLIER_ROWS)
-        rows = super().latch(rows, "_local", "_clear", "_flip")
+        rows = derive(rows.where("_own"), _clear=clear, _flip=flip)
+        rows = super().earlier(rows, "_cleared", "max", "_clear")
+        rows = self._saved(super().latch(rows, "_local", "_clear", "_flip"))
         last_state = f"max_by((_local AND NOT _clear) != _flip, struct({', '.join(self.order)}))"
         effects = summarize(rows, self.keys, _clear="max(_clear)", _flip=last_state)
-        carried = self.blocks.latch(effects, "_carried", "_clear", "_flip")
-        return self._attach(rows, carried).selectExpr(
-            "* EXCEPT (_clear, _flip, _cleared, _local, _carried)",
-            f"_local != (_carried AND _cleared IS NOT TRUE) AS {name}",
+        return self._attach(rows, self._blocks.latch(effects, "_carry", "_clear", "_flip")).selectExpr(
+            "* EXCEPT (_clear, _flip, _cleared, _local, _carry)",
+            f"_local != (_carry AND _cleared IS NOT TRUE) AS {name}",
         )
 
-    def _aggregate(self, rows: DataFrame, name: str, aggregate: str, value: str, frame: str) -> DataFrame:
+    def _over(self, frame: str = "") -> str:
+        self._has_unsaved_windows = True
+        return super()._over(frame)
+
+    def _saved(self, rows: DataFrame) -> DataFrame:
+        """``rows``, fit to be read several times: no shuffle or window is computed twice."""
+        if self._has_unsaved_windows:
+            rows, self._has_unsaved_windows = materialize(rows), False
+        return rows
+
+    def _with_carry(self, rows: DataFrame, across_blocks: Callable, aggregate: str, value: str) -> DataFrame:
+        rows = self._saved(rows)
         totals = summarize(rows.where("_own"), self.keys, _total=f"{aggregate}({value})")
-        rows = self._attach(rows, self.blocks._aggregate(totals, "_carried", aggregate, "_total", frame))
-        if frame == _ALL_ROWS:
-            return rows.withColumnRenamed("_carried", name)
-        rows = super()._aggregate(rows, "_local", aggregate, f"if(_own, {value}, NULL)", frame)
-        combined = {
-            "sum": "coalesce(_carried + _local, _carried, _local)",
-            "min": "least(_carried, _local)",
-            "max": "greatest(_carried, _local)",
-        }[aggregate]
-        return rows.selectExpr("* EXCEPT (_carried, _local)", f"{combined} AS {name}")
+        return self._attach(rows, across_blocks(totals, "_carry", aggregate, "_total"))
 
     def _attach(self, rows: DataFrame, per_block: DataFrame) -> DataFrame:
-        block = F.struct(*self.keys)
-        carried = broadcast_if_small(materialize(per_block.select(*self.keys, "_carried")))
-        carried = carried.select(block.alias("_of"), "_carried")
-        return rows.join(carried, block == F.col("_of")).drop("_of")
+        return rows.join(broadcast_if_small(materialize(per_block.select(*self.keys, "_carry"))), self.keys)
 
     def _margins(self, rows: DataFrame) -> DataFrame:
         """Copies of the rows just before and after each block, labelled with that block."""
         content = F.struct(*self.order, *(name for name in rows.columns if name not in self.keys + self.order))
 
-        def lent(from_later_blocks: bool) -> DataFrame:
+        def borrowed(from_later_blocks: bool) -> DataFrame:
             direction = F.asc if from_later_blocks else F.desc
             place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*map(direction, self.order)))
             nearest = rows.withColumn("_place", place).where(f"_place <= {MARGIN_ROWS}")
             edges = summarize(nearest, self.keys, _edge=F.collect_list(content))
-            # Blocks may have shrunk to a single row, so a margin can span as many blocks as it has rows.
-            lenders = Window.partitionBy(*self.blocks.keys).orderBy(direction("_block")).rowsBetween(1, MARGIN_ROWS)
+            # A block may be a single row, so a margin can span as many blocks as it has rows.
+            lenders = Window.partitionBy(*self._blocks.keys).orderBy(direction("_block")).rowsBetween(1, MARGIN_ROWS)
             offered = F.sort_array(F.flatten(F.collect_list("_edge").over(lenders)), asc=from_later_blocks)
-            margins = edges.withColumn("_margin", F.slice(offered, 1, MARGIN_ROWS))
-            return margins.select(*self.keys, F.inline("_margin"))
+            return edges.withColumn("_margin", F.slice(offered, 1, MARGIN_ROWS)).select(*self.keys, F.inline("_margin"))
 
-        return materialize(lent(True).unionByName(lent(False)))
+        return borrowed(from_later_blocks=True).unionByName(borrowed(from_later_blocks=False))
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -157,29 +153,50 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def long_groups(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys and the ``count`` of the groups that are too long for one task; None if there are none."""
+    found = rows.groupBy(*keys).count().where(f"count > {max_group_rows(rows.sparkSession)}")
+    return None if found.isEmpty() else materialize(found)
+
+
 def in_order(
-    rows: DataFrame, keys: Iterable[str], order: Iterable[str], *steps: Step, sizes: DataFrame | None = None
+    rows: DataFrame,
+    keys: Iterable[str],
+    order: Iterable[str],
+    *steps: Step,
+    position: Column | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Run ``steps`` along every group of ``keys``, however long it is. Keys must not be null.
 
-    Groups are counted first. Where ``rows`` are costly to compute, pass ``sizes`` instead: some or all of
-    the keys, with a ``count`` that is at least their number of rows.
+    ``position`` is a whole number that rises with the order, such as a line number. Long groups are cut
+    into blocks by it; without one they are cut at sampled ranges.
+
+    ``prepare`` is costly work that precedes the steps and that counting the groups can do without. It may
+    drop rows and add columns, further keys among them, and must treat every group by itself.
     """
     whole = Sequence(keys, order)
-    sizes = rows.groupBy(*whole.keys).count() if sizes is None else sizes
-    sized = Sequence([name for name in sizes.columns if name != "count"], whole.order)
-    limit = max_group_rows(rows.sparkSession)
-    long_groups = sizes.where(f"count > {limit}")
-    if long_groups.isEmpty():
-        return whole.run(sized.gather(rows), *steps)
-
-    long_groups = materialize(long_groups)
-    long_keys = broadcast_if_small(long_groups.drop("count"))
-    half_full_blocks = math.ceil(2 * long_groups.selectExpr("sum(count)").first()[0] / limit)
-    blocked = _BlockedSequence(whole.keys, whole.order)
-    blocks = blocked.cut(rows.join(long_keys, sized.keys, "left_semi"), half_full_blocks)
-    ordinary = sized.gather(rows.join(long_keys, sized.keys, "left_anti"))
-    return whole.run(ordinary, *steps).unionByName(blocked.run(blocks, *steps))
+    given_keys = [key for key in whole.keys if key in rows.columns]
+
+    def run_whole(ordinary: DataFrame) -> DataFrame:
+        return whole.run((prepare(ordinary) if prepare else ordinary).repartition(*given_keys), *steps)
+
+    sizes = long_groups(rows, given_keys)
+    if sizes is None:
+        return run_whole(rows)
+
+    long_keys = broadcast_if_small(sizes.drop("count"))
+    long_rows = rows.join(long_keys, given_keys, "left_semi")
+    if prepare:
+        long_rows = materialize(prepare(long_rows))
+    block_rows = math.ceil(max_group_rows(rows.sparkSession) / BLOCKS_PER_MAX_GROUP)
+    if position is None:
+        block_count = math.ceil(sizes.selectExpr("sum(count)").first()[0] / block_rows)
+        blocks = _cut_at_ranges(long_rows, whole.keys + whole.order, block_count)
+    else:
+        blocks = long_rows.withColumn("_block", F.floor(position / block_rows))
+    ordinary = run_whole(rows.join(long_keys, given_keys, "left_anti"))
+    return ordinary.unionByName(_BlockedSequence(whole.keys, whole.order).run(blocks, *steps))
 
 
 def chain(*steps: Step) -> Step:
@@ -197,14 +214,18 @@ def numbering(name: str) -> Step:
     """A step that numbers the rows of each group from 1."""
 
     def step(rows: DataFrame, sequence: Sequence) -> DataFrame:
-        counted = sequence.earlier(rows, name, "sum", "1")
-        return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + 1"))
+        return derive(sequence.earlier(rows, name, "sum", "1"), **{name: f"coalesce({name}, 0) + 1"})
 
     return step
 
 
-def number_all(rows: DataFrame, order: Iterable[str], name: str) -> DataFrame:
+def number_all(rows: DataFrame, order: list[str], name: str) -> DataFrame:
     """Number a whole table from 1 in the given order, without moving it into one task."""
-    blocked = _BlockedSequence([], order)
-    blocks = blocked.cut(rows, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return numbering(name)(derive(blocks, _own="true"), blocked).drop("_own", "_block")
+    blocks = derive(_cut_at_ranges(rows, order), _own="true")
+    return numbering(name)(blocks, _BlockedSequence([], order)).drop("_own", "_block")
+
+
+def _cut_at_ranges(rows: DataFrame, order: list[str], block_count: int | None = None) -> DataFrame:
+    """Add ``_block``. The ranges come from a sample, so they are stored before anything relies on them."""
+    ranged = rows.repartitionByRange(block_count, *order) if block_count else rows.repartitionByRange(*order)
+    return materialize(ranged.withColumn("_block", F.spark_partition_id()))

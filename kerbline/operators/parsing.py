@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.columns import summarize
 from kerbline.functions.text import DATE_PATTERN, TIME_PATTERN, bus_number, count_of, decimal
+from kerbline.runtime import materialize
 
 FIELD_COUNT = 16
 FRAMEWORK_MODULE = "Framework"
@@ -23,66 +24,96 @@ VALUE_COLUMNS = ["event", "application", "module", "lat", "lon", "heading", "spe
 # Conditions and values over the column ``line``.
 IS_MARKER = "startswith(line, '>')"
 IS_BLANK = r"line IN ('', '\r')"
+IS_TOO_WIDE = f"octet_length(substring_index(line, '|', {FIELD_COUNT})) < octet_length(line)"
 LINE_TEXT = r"if(endswith(line, '\r'), string(left(binary(line), octet_length(line) - 1)), line)"
 _LINE_DATE = "try_cast(left(line, 10) AS date)"
+_TIMESTAMP_SHAPE = rf"\A{DATE_PATTERN}\|{TIME_PATTERN}\.\d\d\d(?:\||\r?\z)"
+_HAS_TIMESTAMP = f"(line RLIKE r'{_TIMESTAMP_SHAPE}' AND {_LINE_DATE} IS NOT NULL)"
+
+# Short lines are records too; their missing fields are null. The reason is null for a record.
+IS_RECORD = f"({_HAS_TIMESTAMP} AND NOT {IS_TOO_WIDE})"
+SKIP_REASON = f"""CASE WHEN {IS_MARKER} THEN 'marker'
+                       WHEN {IS_BLANK} THEN 'blank'
+                       WHEN {IS_TOO_WIDE} THEN 'too_wide'
+                       WHEN NOT {_HAS_TIMESTAMP} THEN 'bad_timestamp' END"""
 
 
 def field_count(text: str = "line") -> Column:
     return count_of(text, "|") + 1
 
 
-def _has_timestamp() -> Column:
-    shape = rf"\A{DATE_PATTERN}\|{TIME_PATTERN}\.\d\d\d(?:\||\r?\z)"
-    return F.expr(f"left(line, 25) RLIKE r'{shape}' AND {_LINE_DATE} IS NOT NULL")
+def with_values(lines: DataFrame) -> DataFrame:
+    """Add ``VALUE_COLUMNS`` and ``field_count``. Empty and missing fields, and numbers that are no decimals, are null."""
+    # Going through a generator splits each line once. A plain column would be inlined into every filter on a value.
+    split = lines.selectExpr("*", rf"explode(array(split({LINE_TEXT}, r'\|'))) AS _fields")
+    return split.selectExpr(
+        "* EXCEPT (_fields)",
+        "size(_fields) AS field_count",
+        *(f"nullif(get(_fields, {place}), '') AS {name}" for name, place in TEXT_FIELDS.items()),
+        *(f"{decimal(f'get(_fields, {place})')} AS {name}" for name, place in NUMBER_FIELDS.items()),
+    )
 
 
-def is_record() -> Column:
-    """Whether a line can be parsed. Short lines can; their missing fields are null."""
-    return _has_timestamp() & (field_count() <= FIELD_COUNT)
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """One typed record per line that can be parsed. Repeated lines and implausible values stay."""
+    records = with_values(lines.where(_HAS_TIMESTAMP)).where(f"field_count <= {FIELD_COUNT}")
+    return _stamped(records, *VALUE_COLUMNS)
 
 
-def skip_reason() -> Column:
-    """Why a line is not a record; null if it is one."""
-    return (
-        F.when(F.expr(IS_MARKER), "marker")
-        .when(F.expr(IS_BLANK), "blank")
-        .when(field_count() > FIELD_COUNT, "too_wide")
-        .when(~_has_timestamp(), "bad_timestamp")
-    )
+def with_completeness(records: DataFrame) -> DataFrame:
+    """Add ``is_complete``. Asked before a shuffle, this lets Spark leave the text fields behind."""
+    return records.selectExpr("*", " AND ".join(f"{name} IS NOT NULL" for name in VALUE_COLUMNS) + " AS is_complete")
 
 
-def with_values(lines: DataFrame) -> DataFrame:
-    """Add ``VALUE_COLUMNS``. Empty and missing fields, and numbers that are no decimals, are null."""
-    # Going through a generator splits each line once. A plain column would be inlined into every filter on a value.
-    split = lines.selectExpr("*", rf"explode(array(split({LINE_TEXT}, r'\|'))) AS _fields")
-    texts = {name: F.expr(f"nullif(get(_fields, {place}), '')") for name, place in TEXT_FIELDS.items()}
-    numbers = {name: decimal(F.expr(f"get(_fields, {place})")) for name, place in NUMBER_FIELDS.items()}
-    return split.withColumns(texts | numbers).drop("_fields")
+def record_times(lines: DataFrame) -> DataFrame:
+    """The rows of :func:`parse_lines` without their values, for which no line needs to be split."""
+    return _stamped(lines.where(IS_RECORD))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """One typed record per line that can be parsed. Repeated lines and implausible values stay."""
-    return with_values(lines.where(is_record())).select(
+def _stamped(records: DataFrame, *values: str) -> DataFrame:
+    return records.select(
         "file_name",
         "line_no",
         bus_number("bus").alias("bus_id"),
         F.expr(f"{_LINE_DATE} AS log_date"),
-        F.expr("try_cast(replace(left(line, 23), '|', ' ') AS timestamp_ntz) AS logged_at"),
-        *VALUE_COLUMNS,
+        F.expr("try_cast(concat(left(line, 10), ' ', substring(line, 12, 12)) AS timestamp_ntz) AS logged_at"),
+        *values,
     )
 
 
-def framework_records(lines: DataFrame) -> DataFrame:
-    """The records of the main module. A search for its name spares most other lines the parsing."""
-    return parse_lines(lines.where(f"contains(line, '|{FRAMEWORK_MODULE}')")).where(f"module = '{FRAMEWORK_MODULE}'")
+def framework_lines(lines: DataFrame) -> DataFrame:
+    """The lines that the main module wrote, told without splitting them."""
+    place = TEXT_FIELDS["module"]
+    before, through = (f"substring_index({LINE_TEXT}, '|', {fields})" for fields in (place, place + 1))
+    return lines.where(f"{through} = concat({before}, '|{FRAMEWORK_MODULE}')")
 
 
 def skipped_lines(lines: DataFrame) -> DataFrame:
     """The quarantine: every line that :func:`parse_lines` leaves out, with the reason."""
-    return lines.where(~is_record()).select("file_name", "line_no", skip_reason().alias("reason"), "line")
+    return lines.where(f"NOT {IS_RECORD}").selectExpr("file_name", "line_no", f"{SKIP_REASON} AS reason", "line")
 
 
 def log_dates(lines: DataFrame) -> DataFrame:
-    """The ``row_count`` of records for each ``file_name``, ``bus_id`` and ``log_date``. No line is split."""
-    keys = ["file_name", bus_number("bus").alias("bus_id"), F.expr(f"{_LINE_DATE} AS log_date")]
-    return summarize(lines.where(is_record()), keys, row_count="count(*)")
+    """The ``row_count`` of records for each ``file_name``, ``bus_id`` and ``log_date``."""
+    return _by_bus_number(lines.where(IS_RECORD).groupBy("file_name", "bus", F.expr(f"{_LINE_DATE} AS log_date")).count())
+
+
+def screen_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both :func:`log_dates` and :func:`skipped_lines` from a single scan."""
+    judged = lines.selectExpr("*", f"explode(array({SKIP_REASON})) AS reason")
+    tally = judged.selectExpr(
+        "file_name",
+        "bus",
+        f"{_LINE_DATE} AS log_date",
+        "reason",
+        "if(reason IS NULL, NULL, line_no) AS line_no",
+        "if(reason IS NULL, NULL, line) AS line",
+    )
+    tally = materialize(tally.groupBy(*tally.columns).count())
+    skipped = tally.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
+    return _by_bus_number(tally.where("reason IS NULL")), skipped
+
+
+def _by_bus_number(counts: DataFrame) -> DataFrame:
+    """Reading the bus number after counting does it once per log instead of once per line."""
+    return summarize(counts, ["file_name", bus_number("bus").alias("bus_id"), "log_date"], row_count="sum(count)")

@@ -10,13 +10,15 @@ empty. Each parser version has its own remedy:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import at_second, nearest_second_no, second_no
 from kerbline.functions.columns import derive, first_per_group, summarize
 from kerbline.operators.ordered import Sequence, in_order
-from kerbline.operators.parsing import FRAMEWORK_MODULE, VALUE_COLUMNS, parse_lines
+from kerbline.operators.parsing import FRAMEWORK_MODULE, VALUE_COLUMNS, parse_lines, record_times, with_completeness
 
 
 def _with_seconds(records: DataFrame, log: Sequence) -> DataFrame:
@@ -40,15 +42,14 @@ def _with_seconds(records: DataFrame, log: Sequence) -> DataFrame:
     return rows.select(*records.columns, *(at_second(F.expr(number)).alias(name) for name, number in seconds.items()))
 
 
-def _along_logs(lines: DataFrame, records: DataFrame, *parts: str) -> DataFrame:
-    """Neighbours are those in file order. The raw lines tell, unparsed, which logs are too long for one task."""
-    at_most = lines.groupBy("file_name").count()
-    return in_order(records, ["file_name", *parts], ["line_no"], _with_seconds, sizes=at_most)
+def _along_logs(lines: DataFrame, parse: Callable[[DataFrame], DataFrame], *parts: str) -> DataFrame:
+    """The parsed lines with their seconds. Neighbours are those in file order, within each of a log's ``parts``."""
+    return in_order(lines, ["file_name", *parts], ["line_no"], _with_seconds, position=F.col("line_no"), prepare=parse)
 
 
 def round_seconds(lines: DataFrame) -> DataFrame:
     """Every record's whole second under each of the three rules."""
-    return _along_logs(lines, parse_lines(lines).select("file_name", "line_no", "logged_at"))
+    return _along_logs(lines, lambda some: record_times(some).select("file_name", "line_no", "logged_at"))
 
 
 def best_per_second(lines: DataFrame) -> DataFrame:
@@ -56,8 +57,8 @@ def best_per_second(lines: DataFrame) -> DataFrame:
 
     Other modules report false zeros and spikes between the main module's lines, and this passes over both.
     """
-    records = _along_logs(lines, parse_lines(lines))
-    records = records.selectExpr("file_name", "ts_gap AS ts", "line_no", "bus_id", *VALUE_COLUMNS)
+    records = _along_logs(lines, lambda some: with_completeness(parse_lines(some)))
+    records = records.selectExpr("file_name", "ts_gap AS ts", "line_no", "bus_id", *VALUE_COLUMNS, "is_complete")
     zeros_last = F.expr("CASE WHEN speed != 0 THEN 0 WHEN speed IS NULL THEN 1 ELSE 2 END")
     return first_per_group(records, ["file_name", "ts"], [zeros_last, "speed", "line_no"])
 
@@ -67,18 +68,20 @@ def module_fill(lines: DataFrame) -> DataFrame:
 
     Each side's first line of a second counts. Both are picked in one aggregation instead of being joined.
     """
-    records = derive(parse_lines(lines), _main=f"module <=> '{FRAMEWORK_MODULE}'")
+    is_main = f"module <=> '{FRAMEWORK_MODULE}'"
+    records = _along_logs(lines, lambda some: derive(parse_lines(some), _main=is_main), "_main")
     values = f"struct(line_no, {', '.join(VALUE_COLUMNS)})"
     sides = summarize(
-        _along_logs(lines, records, "_main").withColumnRenamed("ts_lookahead", "ts"),
+        records.withColumnRenamed("ts_lookahead", "ts"),
         ["file_name", "ts"],
         main=f"min(if(_main, {values}, NULL))",
         other=f"min(if(_main, NULL, {values}))",
     )
-    return sides.selectExpr(
+    filled = sides.selectExpr(
         "file_name",
         "ts",
         "main.line_no AS framework_line_no",
         "other.line_no AS other_line_no",
         *(f"coalesce(main.{name}, other.{name}) AS {name}" for name in VALUE_COLUMNS),
     )
+    return with_completeness(filled)

@@ -9,7 +9,7 @@ from kerbline.functions.clock import at_clock_time
 from kerbline.functions.columns import derive, first_per_group, summarize
 from kerbline.functions.text import bus_number
 from kerbline.operators.ordered import in_order, numbering
-from kerbline.operators.parsing import framework_records
+from kerbline.operators.parsing import framework_lines, log_dates
 from kerbline.runtime import materialize
 
 SHIFT_COLUMNS = ["service_date", "bus_id", "operator_no", "route", "uts_depot", "pull_out", "pull_in"]
@@ -60,11 +60,13 @@ def with_first_position(trips: DataFrame, name: str, *keys: str) -> DataFrame:
 
 def number_trips(trips: DataFrame) -> DataFrame:
     """Add ``trip_no``, the order of publication within a log: by operator, then route, each as first listed."""
-    trips = materialize(trips)
-    placed = with_first_position(trips, "_operator_from", "operator_no")
-    placed = with_first_position(placed, "_route_from", "operator_no", "route")
+
+    def place(some: DataFrame) -> DataFrame:
+        placed = with_first_position(some, "_operator_from", "operator_no")
+        return with_first_position(placed, "_route_from", "operator_no", "route")
+
     order = ["_operator_from", "_route_from", "service_date", "row_id"]
-    numbered = in_order(placed, ["file_name"], order, numbering("trip_no"), sizes=trips.groupBy("file_name").count())
+    numbered = in_order(materialize(trips), ["file_name"], order, numbering("trip_no"), prepare=place)
     return numbered.selectExpr("file_name", "row_id", "int(trip_no) AS trip_no", *SHIFT_COLUMNS)
 
 
@@ -74,7 +76,7 @@ def prefix_matched_shifts(lines: DataFrame, yard_rows: DataFrame) -> DataFrame:
     Only an operator's last shift counts, and none crosses midnight. A sheet row is listed under each of
     its at most nine prefixes, which makes the match an equi-join.
     """
-    days = framework_records(lines).selectExpr("file_name", "bus_id", "log_date AS service_date").distinct()
+    days = log_dates(framework_lines(lines)).selectExpr("file_name", "bus_id", "log_date AS service_date")
     sheets = _typed(yard_rows).withColumnRenamed("bus_id", "sheet_bus_id")
     prefixes = "transform(sequence(1, length(string(sheet_bus_id))), n -> bigint(left(string(sheet_bus_id), n)))"
     columns = ["operator_no", "row_id", "bus_id", "sheet_bus_id", "uts_depot", "pull_out", "pull_in"]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from kerbline.operators import audits
 from kerbline.runtime import concurrently, materialize
 from kerbline.sinks.csv import write_csv
+from kerbline.storage import Folder
 
 # The headers of an audit file.
 FINDING_HEADERS = {"file_name": "File", "line_no": "Line Number", "line_content": "Line Content"}
@@ -36,7 +37,7 @@ def audit_marker_lines(lines: DataFrame, output: str) -> DataFrame:
 def list_distinct_bad_lines(lines: DataFrame, date_prefix: str, output: str) -> DataFrame:
     """Write each distinct bad line once. The text files in ``output``, taken by name, are in sorted order."""
     texts = audits.distinct_bad_lines(lines, date_prefix)
-    texts.select("line_content").orderBy("line_content").write.text(output)
+    texts.select("line_content").orderBy("line_content").write.text(Folder(output).location)
     return texts
 
 

@@ -15,7 +15,7 @@ from kerbline.operators.attribution import LogTrips
 from kerbline.operators.audits import failed_file_report
 from kerbline.operators.cleaning import Cleaner
 from kerbline.operators.ordered import max_group_rows
-from kerbline.operators.parsing import log_dates, parse_lines, skipped_lines
+from kerbline.operators.parsing import parse_lines, screen_lines, skipped_lines
 from kerbline.operators.shifts import file_trips, unmatched_log_dates
 from kerbline.runtime import broadcast_if_small, concurrently, materialize
 from kerbline.sinks.csv import operator_file_paths, write_csv, write_records
@@ -40,7 +40,7 @@ def curate_logs(
     * ``unmatched_dates``: the dates within logs that have no usable shift (CSV).
     """
     output = _new_folder(output)
-    dates = materialize(log_dates(lines))
+    dates, skipped = screen_lines(lines)
 
     def write_curated() -> DataFrame:
         trips = LogTrips(file_trips(dates, yard_rows))
@@ -49,7 +49,7 @@ def curate_logs(
     return concurrently(
         lines.sparkSession,
         write_curated,
-        lambda: write_parquet(skipped_lines(lines), f"{output}/quarantine"),
+        lambda: write_parquet(skipped, f"{output}/quarantine"),
         lambda: write_csv(unmatched_log_dates(dates, yard_rows), f"{output}/unmatched_dates"),
     )[0]
 
@@ -119,14 +119,18 @@ def curate_into(
     The store's tables are ``curated``, ``quarantine`` and ``log_dates``, by which late shifts find their logs.
     """
     key = ["file_name"]
-    logs = materialize(lines.select(*key).distinct())
+    dates, skipped = screen_lines(lines)
+    logs = dates.select(*key).union(skipped.select(*key)).distinct()
 
     def replace_curated() -> DataFrame:
-        trips = LogTrips(file_trips(store.replace("log_dates", log_dates(lines), key, logs), yard_rows))
-        return store.replace("curated", curation.curate(lines, trips, depots, cleaner), key, logs)
+        records = curation.curate(lines, LogTrips(file_trips(dates, yard_rows)), depots, cleaner)
+        return store.replace("curated", records, key, logs)
 
     return concurrently(
-        store.spark, replace_curated, lambda: store.replace("quarantine", skipped_lines(lines), key, logs)
+        store.spark,
+        replace_curated,
+        lambda: store.replace("quarantine", skipped, key, logs),
+        lambda: store.replace("log_dates", dates, key, logs),
     )[0]
 
 

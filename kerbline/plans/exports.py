@@ -11,6 +11,7 @@ from kerbline.operators import exports
 from kerbline.runtime import materialize, spread
 from kerbline.sinks.csv import write_csv
 from kerbline.sinks.files import write_files
+from kerbline.storage import Folder
 
 
 def combine_exports(files: DataFrame, fragments: list[str], output: str) -> DataFrame:
@@ -25,7 +26,7 @@ def combine_exports(files: DataFrame, fragments: list[str], output: str) -> Data
     write_csv(rows.selectExpr(*(f"{field.column} AS `{field.header}`" for field in fields)), output)
 
     expected = exports.file_shapes(files).selectExpr("coalesce(sum(row_count), 0)").first()[0]
-    parts = files.sparkSession.read.text(output, lineSep="\n")
+    parts = files.sparkSession.read.text(Folder(output).location, lineSep="\n")
     written = parts.selectExpr("count(*) - count(DISTINCT _metadata.file_path)").first()[0]
     if written != expected:
         raise RuntimeError(f"the export has {written} rows, but its files have {expected}")

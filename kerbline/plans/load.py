@@ -114,7 +114,8 @@ def archives_to_warehouse(
     def curate_new_rows() -> DataFrame:
         trips = curation.find_trips(lines, yard_rows)
         records = curation.curate(lines, trips, depots)
-        if table.exists(spark):
+        table.create_for(records)
+        if not table.read(spark).isEmpty():
             loaded = table.read(spark).join(trips.rows.select("file_name"), "file_name", "left_semi")
             records = records.join(loaded, ["file_name", "row_id", "ts"], "left_anti").selectExpr(*records.columns)
         return materialize(records)

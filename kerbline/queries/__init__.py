@@ -3,3 +3,24 @@
 These use the reporting period in :mod:`kerbline.queries.period`. Jobs that write do so into a new folder
 below ``spark.checkpoint.dir``. For other periods and locations, call the jobs themselves or the command line.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbline.queries import archives, audits, curation, driving, exports, shifts, streams, trips
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name: the public functions of this package's modules."""
+    return {
+        name: function
+        for module in (archives, audits, curation, driving, exports, shifts, streams, trips)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -26,12 +26,12 @@ def round_log_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_reading_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per log and second, preferring the lowest speed other than zero."""
-    return seconds.best_per_second(read_table(spark, data_dir, "log_lines"))
+    return seconds.best_per_second(read_table(spark, data_dir, "log_lines")).drop("is_complete")
 
 
 def module_fill_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per log and second from the main module, filled from the others."""
-    return seconds.module_fill(read_table(spark, data_dir, "log_lines"))
+    return seconds.module_fill(read_table(spark, data_dir, "log_lines")).drop("is_complete")
 
 
 def attribute_readings(spark: SparkSession, data_dir: str) -> DataFrame:

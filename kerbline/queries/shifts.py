@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.analytics import service
 from kerbline.operators import shifts
-from kerbline.operators.parsing import log_dates, parse_lines
+from kerbline.operators.parsing import log_dates, record_times
 from kerbline.operators.seconds import best_per_second
 from kerbline.sources.tables import read_table, read_tables
 
@@ -46,7 +46,7 @@ def off_shift_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shift_log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each shift the logs cover."""
-    records = parse_lines(read_table(spark, data_dir, "log_lines"))
+    records = record_times(read_table(spark, data_dir, "log_lines"))
     return service.shift_log_coverage(records, shift_windows(spark, data_dir))
 
 

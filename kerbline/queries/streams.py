@@ -31,7 +31,8 @@ def stream_extract_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_curate_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate each log as it lands, and return the curated table."""
     yard_rows, depots = read_tables(spark, data_dir, "yard_rows", "depots")
-    return files.curate_arriving_logs(_inbox_with(spark, data_dir, "log_lines"), yard_rows, depots, _new_store(spark))
+    inbox = _inbox_with(spark, data_dir, "log_lines")
+    return files.curate_arriving_logs(inbox, lambda: yard_rows, depots, _new_store(spark))
 
 
 def stream_load_exports(spark: SparkSession, data_dir: str) -> DataFrame:

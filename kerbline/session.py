@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Readings are small and cleaning them is costly, so even a small shuffle should keep all cores busy.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A whole day of readings stays in a window's plain buffer instead of its sorter.
     "spark.sql.windowExec.buffer.in.memory.threshold": "100000",
     # Recording a Python call site for every column makes plans five times slower to build.

@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from kerbline.functions.names import export_name, storable_name, suffixed_name
 from kerbline.layout import Field
 from kerbline.sinks.files import write_text_files
+from kerbline.storage import Folder
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write rows to a new folder of CSV files with a header. Values keep their white space."""
-    rows.write.csv(folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer = rows.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer.csv(Folder(folder).location)
 
 
 def run_reports_folder(output: str) -> str:
     """A new folder for one run's reports. It lies beside ``output``, which a rerun must leave as it is."""
-    return f"{output.rstrip('/')}-reports/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return f"{Folder(output).location}-reports/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
 def operator_file_paths(rows: DataFrame) -> DataFrame:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from kerbline.storage import Folder
+
 
 def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows to a new folder and return them as stored there."""
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    location = Folder(folder).location
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from kerbline.functions.text import sql_string
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A Parquet table in the session's catalog. A new schema is kept at ``schema_location``, if one is given."""
+    """A table in the session's catalog. A new schema is kept at ``schema_location``, if one is given."""
 
     schema: str
     table: str
@@ -21,17 +22,24 @@ class CatalogTable:
     def name(self) -> str:
         return f"{_quoted(self.schema)}.{_quoted(self.table)}"
 
-    def exists(self, spark: SparkSession) -> bool:
-        return spark.catalog.tableExists(self.name)
-
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.name)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the schema and the table if need be."""
+    def create_for(self, rows: DataFrame) -> None:
+        """Create the schema and a Parquet table with the columns of ``rows``, unless they exist.
+
+        The table is external, so a session without a metastore finds the rows of earlier sessions again.
+        """
+        spark, schema = rows.sparkSession, _quoted(self.schema)
         location = f" LOCATION {sql_string(self.schema_location)}" if self.schema_location else ""
-        rows.sparkSession.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(self.schema)}{location}")
-        rows.write.format("parquet").mode("append").saveAsTable(self.name)
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}{location}")
+        folder = sql_string(f"{unquote(spark.catalog.getDatabase(schema).locationUri)}/{self.table.lower()}")
+        columns = ", ".join(f"{_quoted(name)} {kind}" for name, kind in rows.dtypes)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet LOCATION {folder}")
+
+    def append(self, rows: DataFrame) -> None:
+        self.create_for(rows)
+        rows.selectExpr(*self.read(rows.sparkSession).columns).write.insertInto(self.name)
 
 
 @dataclass(frozen=True)

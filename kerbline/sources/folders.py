@@ -40,7 +40,7 @@ _SCANNED_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 _MODIFIED = "cast(modificationTime AS timestamp_ntz)"
 _TEXT = "make_valid_utf8(string(content))"
 # A CSV record ends at a line break, and a cell at a comma, unless these are quoted.
-_CSV_RECORDS = rf"""regexp_extract_all(ltrim('﻿', {_TEXT}), r'(?:"[^"]*+"|[^\r\n])++', 0)"""
+_CSV_RECORDS = rf"""regexp_extract_all(ltrim('\uFEFF', {_TEXT}), r'(?:"[^"]*+"|[^\r\n])++', 0)"""
 _CSV_CELLS = r"""transform(
     regexp_extract_all(concat(',', {}), r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*+)'),
     cell -> if(cell RLIKE r'(?s)\A".*"\z', replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell))"""

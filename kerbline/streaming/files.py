@@ -5,6 +5,8 @@ Every job takes ``every`` as :func:`kerbline.streaming.runner.run_stream` does.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from kerbline.functions.columns import summarize
@@ -50,7 +52,7 @@ def extract_arriving_archives(arrivals: Arrivals, output: str, store: Store, eve
 
 def curate_arriving_logs(
     arrivals: Arrivals,
-    yard_rows: DataFrame,
+    current_yard_rows: Callable[[], DataFrame],
     depots: DataFrame,
     store: Store,
     cleaner: Cleaner = Cleaner(),
@@ -58,13 +60,13 @@ def curate_arriving_logs(
 ) -> DataFrame:
     """Keep the store's ``curated`` and ``quarantine`` tables current as logs arrive, and return the former.
 
-    A trip lies within one log, so no state crosses batches. A log that comes again replaces its own rows.
-    One that gave no trip is not cleared: :func:`kerbline.plans.curate.backfill_late_shifts` may need it.
+    A trip lies within one log, so no state crosses batches; the sheets are read afresh for each. A log that
+    comes again replaces its own rows. One that gave no trip is not cleared, since its sheet may yet appear.
     """
     run_stream(
         arrivals.stream(),
         store,
-        lambda batch: curate_into(store, arrivals.fetch(batch), yard_rows, depots, cleaner),
+        lambda batch: curate_into(store, arrivals.fetch(batch), current_yard_rows(), depots, cleaner),
         then=lambda batch: arrivals.clear(batch, store.last_change("curated").select("file_name")),
         every=every,
     )
