@@ -2,15 +2,27 @@
 
 import csv
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # A step from a position to "no fix" is thousands of miles in a second, so a micrometre shows in these.
 LOOSE_COLUMNS = {"gps_acceleration": 1e-4, "gps_g_force": 1e-4, "gps_g_force_g": 1e-4}
 
 
+def arrow_of(rows, schema):
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema)))
+
+
+def frame_of(spark, rows, schema):
+    return spark.createDataFrame(arrow_of(rows, schema), schema)
+
+
 def rows_of(frame):
     return frame.toArrow().to_pylist() if isinstance(frame, DataFrame) else list(frame)
 
@@ -68,3 +80,25 @@ def settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def write_tree(folder, contents):
+    """Write files, given as text or bytes by relative path, and return the folder as a string."""
+    for name, content in contents.items():
+        path = Path(folder, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+def started_ahead(request, run):
+    """For a fixture: call ``run`` with the parameters of each selected test that uses it, on a few threads.
+
+    At the size of these tests most time goes into planning, which leaves cores idle. Yields the futures by test id.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        item.nodeid: pool.submit(run, **item.callspec.params) for item in selected if request.fixturename in item.fixturenames
+    }
+    pool.shutdown(cancel_futures=True)
