@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.analytics.trips import LOGGED_STEP, with_previous_reading
-from kerbline.functions.columns import derive, summarize
+from kerbline.functions.columns import derive, summarize, with_group_values
 from kerbline.functions.geo import with_map_cells
-from kerbline.operators.cleaning import Cleaner, along_trips
+from kerbline.operators.anomalies import Cleaner
+from kerbline.operators.cleaning import after_cleaning
 from kerbline.operators.components import smallest_connected
 from kerbline.operators.features import with_depot
 from kerbline.operators.kinematics import HARSH_ACCELERATION, HARSH_BRAKING, IS_HARSH, STARTS_EVENT, HarshLimits
@@ -41,7 +42,7 @@ def harsh_events(readings: DataFrame, trips: DataFrame, cleaner: Cleaner = Clean
         return derive(rows, start_ts=f"if({STARTS_EVENT}, ts, _last_start)", kind="map_grouping")
 
     events = summarize(
-        along_trips(readings, *cleaner.steps(), mark_events),
+        after_cleaning(readings, cleaner, mark_events),
         ["trip_id", "start_ts", "kind"],
         end_ts="max(ts)",
         row_count="count(*)",
@@ -63,7 +64,7 @@ def event_context(readings: DataFrame, cleaner: Cleaner = Cleaner()) -> DataFram
         nearby = {f"_ts{place}": f"lead(ts, {offset})" for place, offset in enumerate(offsets)}
         return derive(trip.neighbours(rows, **nearby).where(STARTS_EVENT), survivors=f"array({', '.join(nearby)})")
 
-    events = along_trips(readings, *cleaner.steps(), note_survivors).selectExpr(
+    events = after_cleaning(readings, cleaner, note_survivors).selectExpr(
         "trip_id",
         "ts AS event_ts",
         "map_grouping_unique AS kind",
@@ -78,7 +79,7 @@ def event_context(readings: DataFrame, cleaner: Cleaner = Cleaner()) -> DataFram
 
 def operator_scorecard(readings: DataFrame, trips: DataFrame, cleaner: Cleaner = Cleaner()) -> DataFrame:
     """Each operator's harsh events per logged hour and week, ranked from the worst, beside the week before."""
-    cleaned = along_trips(readings, *cleaner.steps(), with_previous_reading)
+    cleaned = after_cleaning(readings, cleaner, with_previous_reading)
     per_trip = summarize(cleaned, ["trip_id"], logged_seconds=f"sum({LOGGED_STEP})", **_EVENT_COUNTS)
     weeks = trips.selectExpr("trip_id", "operator_id", "trunc(date(pull_out), 'week') AS week_start")
     scores = summarize(
@@ -151,9 +152,7 @@ def hotspots(cells: DataFrame, min_events: int = 2, min_rate_factor: int = 2) ->
         "coalesce(smallest.cell_lat, cell_lat) AS anchor_lat",
         "coalesce(smallest.cell_lon, cell_lon) AS anchor_lon",
     )
-    anchor = ["anchor_lat", "anchor_lon"]
-    sizes = summarize(anchored, anchor, hotspot_cells="count(*)", hotspot_events="sum(events)")
-    return anchored.join(sizes, anchor).select(*anchored.columns, "hotspot_cells", "hotspot_events")
+    return with_group_values(anchored, ["anchor_lat", "anchor_lon"], hotspot_cells="count(*)", hotspot_events="sum(events)")
 
 
 def threshold_sweep(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from kerbline.functions.columns import derive, summarize
 from kerbline.functions.units import speed_cap
-from kerbline.operators.cleaning import Cleaner, along_trips
+from kerbline.operators.anomalies import Cleaner
+from kerbline.operators.cleaning import along_trips
 from kerbline.operators.ordered import Sequence, chain
 
 # A longer time between two readings is a pause in the logging, not driving.
@@ -47,9 +48,9 @@ def speeding_episodes(readings: DataFrame, trips: DataFrame) -> DataFrame:
         return derive(rows, start_ts=f"if({continues}, _last_start, ts)")
 
     buses = trips.select("trip_id", "bus_id", "operator_id", speed_cap().alias("speed_cap"))
-    rows = readings.select("trip_id", "ts", "speed").join(buses, "trip_id")
+    speeds = readings.select("trip_id", "ts", "speed")
     episodes = summarize(
-        along_trips(rows, mark_episodes),
+        along_trips(speeds, mark_episodes, prepare=lambda some: some.join(buses, "trip_id")),
         [*buses.columns, "start_ts"],
         end_ts="max(ts)",
         readings="count(*)",

@@ -19,6 +19,19 @@ def summarize(rows: DataFrame, keys: Iterable[str | Column], **aggregates: str |
     return rows.groupBy(*keys).agg(*named)
 
 
+def splittable(summary: DataFrame) -> DataFrame:
+    """An aggregate made fit to be joined, on its own keys, to rows among which one key may be hot.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, which an aggregate does not.
+    """
+    return summary.hint("rebalance")
+
+
+def with_group_values(rows: DataFrame, keys: list[str], **aggregates: str | Column) -> DataFrame:
+    """Add aggregates of each row's group. Unlike a window, this does not put a hot group into one task."""
+    return rows.join(splittable(summarize(rows, keys, **aggregates)), keys).select(*rows.columns, *aggregates)
+
+
 def first_per_group(rows: DataFrame, keys: Iterable[str], order: Iterable[str | Column]) -> DataFrame:
     """The first row of each group in the given order.
 

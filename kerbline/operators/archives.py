@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import derive, summarize
+from kerbline.functions.columns import derive, summarize, with_group_values
 from kerbline.functions.names import log_bus, log_date
 from kerbline.functions.text import bus_number
 from kerbline.operators.ordered import in_order, numbering
-from kerbline.runtime import is_small
+from kerbline.runtime import is_small, materialize
 
 # The order in which members were delivered.
 DELIVERY_ORDER = ["modified_at", "archive_name", "member_no"]
@@ -83,13 +83,13 @@ def member_versions(delivered: DataFrame) -> DataFrame:
     becomes the next version.
     """
     order = ", ".join(DELIVERY_ORDER)
-    firsts = summarize(delivered, ["member_name"], _first=f"min(struct({order}, first_line_sha256))")
     judged = derive(
-        delivered.join(firsts, "member_name"),
+        with_group_values(delivered, ["member_name"], _first=f"min(struct({order}, first_line_sha256))"),
         outcome="""CASE WHEN archive_name = _first.archive_name AND member_no = _first.member_no THEN 'written'
                         WHEN first_line_sha256 = _first.first_line_sha256 THEN 'skipped'
                         ELSE 'versioned' END""",
-    ).drop("_first")
+    )
+    judged = materialize(judged.drop("_first"))
     kept = in_order(judged.where("outcome != 'skipped'"), ["member_name"], DELIVERY_ORDER, numbering("version_no"))
     kept = derive(kept, version_no="int(version_no - 1)")
     return kept.unionByName(judged.where("outcome = 'skipped'"), allowMissingColumns=True)

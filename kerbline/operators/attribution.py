@@ -8,14 +8,10 @@ from pyspark.sql import functions as F
 from kerbline.functions.clock import DAY, period_no, periods_touched
 from kerbline.functions.columns import derive, summarize
 from kerbline.functions.units import FEET_PER_SECOND_TO_MPH, nine_decimals
-from kerbline.operators.cleaning import READING_COLUMNS
-from kerbline.operators.ordered import Sequence
+from kerbline.operators.cleaning import READING_COLUMNS, WHOLE_TRIPS
 from kerbline.operators.shifts import POSITION, with_first_position
 from kerbline.runtime import is_small, materialize
 
-# A shift is shorter than a day, so with one reading per second a trip has fewer than 86,400.
-TRIP_SECONDS = Sequence(["trip_id"], ["ts"])
-
 
 class LogTrips:
     """Trips within logs, each with ``file_name``, ``pull_out``, ``pull_in`` and ``uts_depot``.
@@ -41,9 +37,12 @@ class LogTrips:
         return during.drop("file_name", "_day", "pull_out", "pull_in")
 
     def attribute(self, per_second: DataFrame, to_mph: float = FEET_PER_SECOND_TO_MPH) -> DataFrame:
-        """The trips' readings in miles per hour. The earliest of a trip has no time step and is left out."""
+        """The trips' readings in miles per hour. The earliest of a trip has no time step and is left out.
+
+        A shift is shorter than a day, so these trips have fewer than 86,400 readings and need no splitting.
+        """
         rows = derive(self.complete_readings(per_second), speed=nine_decimals(f"speed * {to_mph}D"))
-        rows = TRIP_SECONDS.neighbours(rows.selectExpr(*READING_COLUMNS), _before="lag(ts)")
+        rows = WHOLE_TRIPS.neighbours(rows.selectExpr(*READING_COLUMNS), _before="lag(ts)")
         return rows.where("_before IS NOT NULL").drop("_before")
 
     def describe(self, rows: DataFrame) -> DataFrame:

@@ -191,10 +191,11 @@ def resent_lines(lines: DataFrame) -> DataFrame:
         origin="min(struct(arrived_at, file_name)).file_name",
         is_shared="min(file_name) != max(file_name)",
     )
-    texts = materialize(texts)
-    originals = summarize(texts, [F.col("origin").alias("file_name")], original_count="count(*)")
+    tally = materialize(texts.groupBy("origin", F.expr("if(is_shared, digest, NULL) AS digest")).count())
+    originals = summarize(tally, [F.col("origin").alias("file_name")], original_count="sum(count)")
+    shared = broadcast_if_small(tally.dropna(subset="digest").select("digest", "origin"))
     logs = summarize(
-        records.join(texts.where("is_shared"), "digest", "left"),
+        records.join(shared, "digest", "left"),
         ["file_name"],
         record_count="count(*)",
         resent_count="count_if(origin != file_name)",

@@ -1,152 +1,43 @@
-"""Removal of sensor and GPS anomalies from trips.
-
-Every rule is a step for :mod:`kerbline.operators.ordered`, stated with window functions alone. Even
-the two rules that remember something along the trip need only one bit, so the whole cleaning of an
-ordinary trip runs in the JVM behind a single shuffle and a single sort.
-"""
+"""Cleaning whole trips, of any length, with the rules in :mod:`kerbline.operators.anomalies`."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from kerbline.functions.clock import second_no
+from kerbline.functions.clock import period_no, second_no
 from kerbline.functions.columns import derive, summarize
-from kerbline.operators import kinematics
-from kerbline.operators.kinematics import IS_HARSH, STARTS_EVENT, HarshLimits
-from kerbline.operators.ordered import Sequence, Step, chain, in_order
-from kerbline.runtime import materialize
+from kerbline.operators.anomalies import Cleaner
+from kerbline.operators.kinematics import FLAG_COLUMNS, GPS_COLUMNS, STARTS_EVENT, WHEEL_COLUMNS
+from kerbline.operators.ordered import Sequence, Step, block_rows, chain, in_order, long_groups
+from kerbline.runtime import broadcast_if_small, materialize
 
 READING_COLUMNS = ["trip_id", "ts", "lat", "lon", "heading", "speed"]
-MEASURED_COLUMNS = READING_COLUMNS + kinematics.WHEEL_COLUMNS + kinematics.GPS_COLUMNS + kinematics.FLAG_COLUMNS
-MAX_SPIKE_ROWS = 3
-
-
-@dataclass(frozen=True)
-class Cleaner:
-    """The cleaning rules with their thresholds. Speeds are in miles per hour."""
-
-    clear_move_degrees: float = 0.0002
-    spike_speed_change: float = 3.0
-    gps_speed_factor: float = 1.75
-    gps_speed_change: float = 20.0
-    harsh: HarshLimits = HarshLimits()
-
-    def drop_false_zeros(self, readings: DataFrame, trip: Sequence) -> DataFrame:
-        """Remove zero speeds that were reported while the position kept moving.
-
-        Within a run of zeros, a clear move starts a cut at once and a slight move starts it at the next
-        zero, even if that belongs to the next run. A cut lasts to the end of its run. Zeros that end the
-        trip stay: the bus has parked.
-        """
-        rows = trip.overall(readings, "_last_moving", "max", "if(speed > 0, ts, NULL)")
-        rows = trip.neighbours(rows, _before="lag(speed)", _after="lead(speed)", _lat="lag(lat)", _lon="lag(lon)")
-        moved_far = f"greatest(abs(lat - _lat), abs(lon - _lon)) > {self.clear_move_degrees}D"
-        moved_at_all = "lat != _lat OR (lon != _lon AND _before <= 0)"
-        rows = derive(
-            rows,
-            _clear_move=f"speed <= 0 AND ({moved_far}) IS TRUE",
-            _slight_move=f"speed <= 0 AND (({moved_at_all}) AND NOT {moved_far}) IS TRUE",
-            _ends_run="speed <= 0 AND (_after > 0) IS TRUE",
-        )
-        # A move inside a run turns the cut on, and the end of a run turns it off. A slight move at the
-        # very end inverts it: it starts a cut only if it does not finish one.
-        rows = trip.latch(
-            rows,
-            "_cutting",
-            clear="if(_ends_run, NOT _slight_move, _clear_move OR _slight_move)",
-            flip="_slight_move OR (_clear_move AND NOT _ends_run)",
-        )
-        return _without(rows, "speed <= 0 AND (_cutting OR _clear_move) AND ts < _last_moving", readings)
-
-    def drop_short_zeros(self, readings: DataFrame, trip: Sequence) -> DataFrame:
-        """Remove one or two zero speeds between moving readings, unless they follow the trip's first."""
-        rows = _with_speeds(readings, trip, before=3, after=2)
-        opens_dropout = "_before1 > 0 AND _before2 IS NOT NULL AND (_after1 > 0 OR (_after1 = 0 AND _after2 > 0))"
-        closes_dropout = "_before1 = 0 AND _before2 > 0 AND _before3 IS NOT NULL AND _after1 > 0"
-        return _without(rows, f"speed = 0 AND (({opens_dropout}) OR ({closes_dropout}))", readings)
-
-    def drop_spikes(self, readings: DataFrame, trip: Sequence, opens_if: str = "true") -> DataFrame:
-        """Remove up to ``MAX_SPIKE_ROWS`` readings that lie between two sudden changes of speed.
-
-        Jumps pair up from the trip's third reading on: one that meets ``opens_if`` opens a spike, and the
-        next closes it if it comes soon enough. A jump that closes a spike cannot open another.
-        """
-        rows = _with_speeds(readings, trip, before=MAX_SPIKE_ROWS + 2, after=MAX_SPIKE_ROWS)
-
-        def jump(offset: int) -> str:
-            change = f"abs({_speed_at(offset)} - {_speed_at(offset - 1)})"
-            return f"({change} >= {self.spike_speed_change}D AND {_speed_at(offset - 2)} IS NOT NULL) IS TRUE"
-
-        def rows_to_jump(direction: int) -> str:
-            cases = (f"WHEN {jump(direction * away)} THEN {away}" for away in range(1, MAX_SPIKE_ROWS + 1))
-            return f"CASE {' '.join(cases)} END"
-
-        rows = derive(rows, _jump=jump(0), _since_jump=rows_to_jump(-1), _until_jump=rows_to_jump(1))
-        may_open = f"(_jump AND {opens_if})"
-        starts_afresh = f"(_jump AND NOT (_since_jump IS NOT NULL AND {opens_if}))"
-        rows = trip.latch(rows, "_was_open", clear=starts_afresh, flip=may_open)
-        is_open = f"(_was_open AND NOT {starts_afresh}) != {may_open}"
-        closes_in_time = f"if(_jump, 0, _since_jump) + _until_jump <= {MAX_SPIKE_ROWS}"
-        return _without(rows, f"{is_open} AND {closes_in_time}", readings)
-
-    def drop_harsh_spikes(self, readings: DataFrame, trip: Sequence) -> DataFrame:
-        """Remove only the spikes that begin at a harsh reading. Needs the columns of :meth:`motion`."""
-        return self.drop_spikes(readings, trip, opens_if=IS_HARSH)
-
-    def drop_frozen_fixes(self, readings: DataFrame, trip: Sequence) -> DataFrame:
-        """Remove the second of exactly two equal fixes: the receiver missed an update. Three are a stop."""
-        rows = derive(readings, _fix="struct(lat, lon, heading)")
-        rows = trip.neighbours(rows, _before1="lag(_fix)", _before2="lag(_fix, 2)", _after1="lead(_fix)")
-        return _without(rows, "_fix = _before1 AND _fix IS DISTINCT FROM _before2 AND _fix != _after1", readings)
-
-    def drop_gps_jumps(self, readings: DataFrame, trip: Sequence) -> DataFrame:
-        """Remove harsh readings whose GPS speed is implausible. Needs the columns of :meth:`motion`."""
-        rows = trip.neighbours(readings, _before="lag(gps_speed)", _after="lead(gps_speed)")
-        outruns_wheels = f"speed * {self.gps_speed_factor}D < gps_speed"
-        limit = f"{self.gps_speed_change}D"
-        stands_out = f"abs(gps_speed - _before) > {limit} AND abs(gps_speed - _after) > {limit}"
-        return _without(rows, f"{IS_HARSH} AND _before IS NOT NULL AND ({outruns_wheels} OR ({stands_out}))", readings)
-
-    def motion(self, readings: DataFrame, trip: Sequence) -> DataFrame:
-        return kinematics.motion(readings, trip, self.harsh)
-
-    def measure(self, readings: DataFrame, trip: Sequence) -> DataFrame:
-        return kinematics.measure(readings, trip, self.harsh)
-
-    def removals(self) -> list[dict[str, Step]]:
-        """The named removals in their order: the zeros, then two runs that each begin by measuring afresh.
-
-        Removals share an entry while together they look only a few rows far. An entry ends with a rule
-        that remembers along the trip or can remove any number of rows in a row.
-        """
-        return [
-            {"false_zeros": self.drop_false_zeros},
-            {"short_zeros": self.drop_short_zeros, "spikes_1": chain(self.motion, self.drop_harsh_spikes)},
-            {"frozen_1": self.drop_frozen_fixes, "jumps_1": self.drop_gps_jumps},
-            {"spikes_2": chain(self.motion, self.drop_spikes)},
-            {"frozen_2": self.drop_frozen_fixes, "jumps_2": self.drop_gps_jumps},
-        ]
-
-    def steps(self) -> list[Step]:
-        """The whole cleaning: all removals, then the final measuring."""
-        return [*(chain(*entry.values()) for entry in self.removals()), self.measure]
-
-    def second_run(self) -> list[Step]:
-        return [chain(*entry.values()) for entry in self.removals()[-2:]]
-
-
-def along_trips(readings: DataFrame, *steps: Step) -> DataFrame:
+MEASURED_COLUMNS = READING_COLUMNS + WHEEL_COLUMNS + GPS_COLUMNS + FLAG_COLUMNS
+
+# For trips that are known to fit into one task.
+WHOLE_TRIPS = Sequence(["trip_id"], ["ts"])
+
+
+def along_trips(readings: DataFrame, *steps: Step, prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Run steps along every trip in time order. A trip has at most one reading per second."""
-    return in_order(readings, ["trip_id"], ["ts"], *steps, position=second_no("ts"))
+    return in_order(readings, ["trip_id"], ["ts"], *steps, position=second_no("ts"), prepare=prepare)
 
 
 def clean_trips(readings: DataFrame, cleaner: Cleaner = Cleaner()) -> DataFrame:
     """The readings that survive the whole cleaning, freshly measured. Every trip keeps its first."""
-    return along_trips(readings, *cleaner.steps()).selectExpr(*MEASURED_COLUMNS)
+    return after_cleaning(readings, cleaner).selectExpr(*MEASURED_COLUMNS)
+
+
+def after_cleaning(readings: DataFrame, cleaner: Cleaner, *steps: Step) -> DataFrame:
+    """Clean the trips and run further steps on the survivors, without another shuffle.
+
+    These steps may look five rows to either side of a harsh reading, and as far back from any other.
+    """
+    return _in_pieces(readings, cleaner, *cleaner.steps(), *steps).where("NOT is_lead_in").drop("piece", "is_lead_in")
 
 
 def cleaning_funnel(readings: DataFrame, cleaner: Cleaner = Cleaner()) -> DataFrame:
@@ -158,18 +49,21 @@ def cleaning_funnel(readings: DataFrame, cleaner: Cleaner = Cleaner()) -> DataFr
     def count_events(rows: DataFrame, trip: Sequence) -> DataFrame:
         return trip.overall(cleaner.measure(rows, trip), "events_before", "sum", f"int({STARTS_EVENT})")
 
-    names = [name for entry in cleaner.removals() for name in entry]
-    counted = [chain(_counting(name), removal) for entry in cleaner.removals() for name, removal in entry.items()]
-    survivors = along_trips(readings, count_events, *counted, cleaner.measure)
-    rows_before = [*(f"max({name})" for name in names), "count(*)"]
+    removals = {name: removal for entry in cleaner.removals() for name, removal in entry.items()}
+    counted = [chain(_counting(f"before_{name}"), removal) for name, removal in removals.items()]
+    sizes = [*(f"max(before_{name})" for name in removals), "count(*)"]
+    counts = {
+        **{name: f"{before} - {after}" for name, (before, after) in zip(removals, pairwise(sizes))},
+        "kept_rows": "count_if(NOT is_lead_in)",
+        "events_before": "max(events_before)",
+        "events_after": f"count_if({STARTS_EVENT})",
+    }
+    survivors = _in_pieces(readings, cleaner, count_events, *counted, cleaner.measure)
     return summarize(
-        survivors,
+        summarize(survivors, ["trip_id", "piece"], **counts),
         ["trip_id"],
-        raw_rows=rows_before[0],
-        **{name: f"{before} - {after}" for name, (before, after) in zip(names, pairwise(rows_before))},
-        kept_rows="count(*)",
-        events_before="max(events_before)",
-        events_after=f"count_if({STARTS_EVENT})",
+        raw_rows=f"sum(kept_rows + {' + '.join(removals)})",
+        **{name: f"sum({name})" for name in counts},
     )
 
 
@@ -179,10 +73,10 @@ def clean_until_stable(readings: DataFrame, cleaner: Cleaner = Cleaner()) -> Dat
     A trip leaves the loop as soon as it is stable, so later passes see only the few that still change.
     """
     spikes, fixes = cleaner.second_run()
-    changing = materialize(along_trips(readings, *cleaner.steps()).selectExpr(*READING_COLUMNS))
+    changing = materialize(clean_trips(readings, cleaner).selectExpr(*READING_COLUMNS))
     stable: list[DataFrame] = []
     while not stable or not changing.isEmpty():
-        rerun = along_trips(changing, chain(_counting("_had"), spikes), fixes, _counting("_has"))
+        rerun = along_trips(changing, chain(_counting("_had"), spikes), chain(fixes, _counting("_has")))
         # A run that removes nothing leaves the flags of its own measuring valid.
         rerun = materialize(
             rerun.selectExpr(*READING_COLUMNS, "harsh_acceleration", "harsh_braking", "_has = _had AS _stable")
@@ -192,21 +86,31 @@ def clean_until_stable(readings: DataFrame, cleaner: Cleaner = Cleaner()) -> Dat
     return reduce(DataFrame.unionByName, stable)
 
 
-def _counting(name: str) -> Step:
-    return lambda rows, trip: trip.overall(rows, name, "sum", "1")
-
-
-def _speed_at(offset: int) -> str:
-    if offset == 0:
-        return "speed"
-    return f"_after{offset}" if offset > 0 else f"_before{-offset}"
-
+def _in_pieces(readings: DataFrame, cleaner: Cleaner, *steps: Step) -> DataFrame:
+    """Run cleaning steps, cutting long trips at calm stretches into pieces that do not depend on each other.
 
-def _with_speeds(readings: DataFrame, trip: Sequence, before: int, after: int) -> DataFrame:
-    offsets = [offset for offset in range(-before, after + 1) if offset]
-    return trip.neighbours(readings, **{_speed_at(offset): f"lead(speed, {offset})" for offset in offsets})
+    That costs one shuffle instead of one per step. Each ``piece`` begins with a copy of the stretch before
+    it, marked ``is_lead_in``, which is never harsh and never removed. A piece that is still too long, for
+    want of calm driving, is split step by step like any other long group.
+    """
+    long_trips = long_groups(readings, ["trip_id"])
+    if long_trips is None:
+        return derive(WHOLE_TRIPS.run(readings, *steps), piece="0", is_lead_in="false")
+
+    period = Sequence(["trip_id", "_period"], ["ts"])
+    placed = readings.withColumn("_period", period_no("ts", block_rows(readings.sparkSession)))
+    long_rows = placed.join(broadcast_if_small(long_trips.drop("count")), "trip_id", "left_semi")
+    first_calm = summarize(cleaner.calm_stretches(long_rows, period), period.keys, _from="min(calm_from)", _to="min(ts)")
+    cuts = long_rows.select(*period.keys).distinct().join(first_calm, period.keys, "left")
+    cuts = Sequence(["trip_id"], ["_period"]).earlier(cuts, "_cuts_before", "sum", "int(_to IS NOT NULL)")
+
+    sides_of_cut = "CASE WHEN ts > _to THEN array(1) WHEN ts >= _from THEN array(0, 1) ELSE array(0) END"
+    placed = placed.join(broadcast_if_small(materialize(cuts)), period.keys, "left")
+    pieces = placed.selectExpr("*", f"explode({sides_of_cut}) AS _side").selectExpr(
+        *readings.columns, "coalesce(_cuts_before, 0) + _side AS piece", "_side = 1 AND ts <= _to AS is_lead_in"
+    )
+    return in_order(pieces, ["trip_id", "piece"], ["ts"], *steps, position=second_no("ts"))
 
 
-def _without(rows: DataFrame, anomaly: str, readings: DataFrame) -> DataFrame:
-    """The rows that are not anomalous, with only the columns of ``readings``."""
-    return rows.where(f"({anomaly}) IS NOT TRUE").selectExpr(*readings.columns)
+def _counting(name: str) -> Step:
+    return lambda rows, trip: trip.overall(rows, name, "sum", "1")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from kerbline.functions.columns import summarize
+from kerbline.functions.columns import splittable, summarize, with_group_values
 from kerbline.runtime import materialize
 
 
@@ -27,13 +27,13 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least of its neighbourhood."""
     least = summarize(_both_ways(edges), ["node"], least="min(least(node, other))").withColumnRenamed("node", "low")
-    return edges.join(least, "low").selectExpr("high", "least AS low")
+    return edges.join(splittable(least), "low").selectExpr("high", "least AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of these."""
-    least = summarize(edges, ["high"], least="min(low)")
-    return edges.join(least, "high").selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
+    edges = with_group_values(edges, ["high"], least="min(low)")
+    return edges.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -11,8 +11,9 @@ from kerbline.functions.names import short_bus_digits
 from kerbline.functions.text import whole_number
 from kerbline.functions.units import EARLY_FEET_PER_SECOND_TO_MPH, nine_decimals
 from kerbline.layout import curated_columns
-from kerbline.operators.attribution import TRIP_SECONDS, LogTrips
-from kerbline.operators.cleaning import Cleaner
+from kerbline.operators.attribution import LogTrips
+from kerbline.operators.cleaning import WHOLE_TRIPS
+from kerbline.operators.anomalies import Cleaner
 from kerbline.operators.features import with_depot, with_report_columns, within_speed_cap
 from kerbline.operators.ordered import Sequence, in_order
 from kerbline.operators.parsing import framework_lines, log_dates, parse_lines, with_completeness
@@ -66,7 +67,7 @@ def curate_strictly(
 
 
 def _records(attributed: DataFrame, trips: LogTrips, depots: DataFrame, cleaner: Cleaner) -> DataFrame:
-    cleaned = trips.describe(TRIP_SECONDS.run(attributed, *cleaner.steps()))
+    cleaned = trips.describe(WHOLE_TRIPS.run(attributed, *cleaner.steps()))
     records = derive(with_report_columns(cleaned, depots), operator_id=whole_number("operator_no"))
     return records.selectExpr("trip_id", "file_name", "row_id", *curated_columns())
 
@@ -99,7 +100,7 @@ def curate_framework_only(lines: DataFrame, yard_rows: DataFrame, depots: DataFr
 def curate_module_fill(lines: DataFrame, trips: LogTrips, depots: DataFrame) -> DataFrame:
     """The second parser version: module-filled seconds below a speed cap, with acceleration per hour."""
     readings = trips.attribute(module_fill(lines), to_mph=EARLY_FEET_PER_SECOND_TO_MPH)
-    readings = TRIP_SECONDS.neighbours(readings, _ts="lag(ts)", _speed="lag(speed)")
+    readings = WHOLE_TRIPS.neighbours(readings, _ts="lag(ts)", _speed="lag(speed)")
     per_hour = nine_decimals("(speed - _speed) / (bigint(ts - _ts) / 3600)")
     measured = derive(readings, acceleration=f"coalesce({per_hour}, 0)")
     rows = with_depot(within_speed_cap(trips.describe(measured)), depots)

@@ -153,6 +153,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def block_rows(spark: SparkSession) -> int:
+    """The length of the blocks that long groups are cut into."""
+    return math.ceil(max_group_rows(spark) / BLOCKS_PER_MAX_GROUP)
+
+
 def long_groups(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The keys and the ``count`` of the groups that are too long for one task; None if there are none."""
     found = rows.groupBy(*keys).count().where(f"count > {max_group_rows(rows.sparkSession)}")
@@ -189,12 +194,12 @@ def in_order(
     long_rows = rows.join(long_keys, given_keys, "left_semi")
     if prepare:
         long_rows = materialize(prepare(long_rows))
-    block_rows = math.ceil(max_group_rows(rows.sparkSession) / BLOCKS_PER_MAX_GROUP)
+    length = block_rows(rows.sparkSession)
     if position is None:
-        block_count = math.ceil(sizes.selectExpr("sum(count)").first()[0] / block_rows)
+        block_count = math.ceil(sizes.selectExpr("sum(count)").first()[0] / length)
         blocks = _cut_at_ranges(long_rows, whole.keys + whole.order, block_count)
     else:
-        blocks = long_rows.withColumn("_block", F.floor(position / block_rows))
+        blocks = long_rows.withColumn("_block", F.floor(position / length))
     ordinary = run_whole(rows.join(long_keys, given_keys, "left_anti"))
     return ordinary.unionByName(_BlockedSequence(whole.keys, whole.order).run(blocks, *steps))
 

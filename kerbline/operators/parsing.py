@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.columns import summarize
 from kerbline.functions.text import DATE_PATTERN, TIME_PATTERN, bus_number, count_of, decimal
-from kerbline.runtime import materialize
+from kerbline.runtime import materialize, spread
 
 FIELD_COUNT = 16
 FRAMEWORK_MODULE = "Framework"
 
+# Below this, a scan leaves most cores idle, and shuffling raw lines is cheaper than parsing them on the rest.
+_MIN_BYTES_PER_CORE = 2 * 1024 * 1024
+
 # Where the values of a reading stand in a line, counted from 0.
 TEXT_FIELDS = {"event": 2, "application": 3, "module": 4, "status": 15}
 NUMBER_FIELDS = {"lat": 5, "lon": 6, "heading": 7, "speed": 8}
@@ -30,8 +33,9 @@ _LINE_DATE = "try_cast(left(line, 10) AS date)"
 _TIMESTAMP_SHAPE = rf"\A{DATE_PATTERN}\|{TIME_PATTERN}\.\d\d\d(?:\||\r?\z)"
 _HAS_TIMESTAMP = f"(line RLIKE r'{_TIMESTAMP_SHAPE}' AND {_LINE_DATE} IS NOT NULL)"
 
-# Short lines are records too; their missing fields are null. The reason is null for a record.
+# Short lines are records too; their missing fields are null. Other lines have a reason and no date.
 IS_RECORD = f"({_HAS_TIMESTAMP} AND NOT {IS_TOO_WIDE})"
+RECORD_DATE = f"if({IS_RECORD}, {_LINE_DATE}, NULL)"
 SKIP_REASON = f"""CASE WHEN {IS_MARKER} THEN 'marker'
                        WHEN {IS_BLANK} THEN 'blank'
                        WHEN {IS_TOO_WIDE} THEN 'too_wide'
@@ -44,6 +48,7 @@ def field_count(text: str = "line") -> Column:
 
 def with_values(lines: DataFrame) -> DataFrame:
     """Add ``VALUE_COLUMNS`` and ``field_count``. Empty and missing fields, and numbers that are no decimals, are null."""
+    lines = spread(lines, "file_name", split_bytes=_MIN_BYTES_PER_CORE)
     # Going through a generator splits each line once. A plain column would be inlined into every filter on a value.
     split = lines.selectExpr("*", rf"explode(array(split({LINE_TEXT}, r'\|'))) AS _fields")
     return split.selectExpr(

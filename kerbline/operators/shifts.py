@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import at_clock_time
-from kerbline.functions.columns import derive, first_per_group, summarize
+from kerbline.functions.columns import derive, first_per_group, splittable, with_group_values
 from kerbline.functions.text import bus_number
 from kerbline.operators.ordered import in_order, numbering
 from kerbline.operators.parsing import framework_lines, log_dates
@@ -55,7 +55,7 @@ def file_trips(log_dates: DataFrame, yard_rows: DataFrame) -> DataFrame:
 
 def with_first_position(trips: DataFrame, name: str, *keys: str) -> DataFrame:
     """Add the place in the sheets at which a log's trips with these keys first appear."""
-    return trips.join(summarize(trips, ["file_name", *keys], **{name: f"min({POSITION})"}), ["file_name", *keys])
+    return with_group_values(trips, ["file_name", *keys], **{name: f"min({POSITION})"})
 
 
 def number_trips(trips: DataFrame) -> DataFrame:
@@ -93,9 +93,9 @@ def unmatched_log_dates(log_dates: DataFrame, yard_rows: DataFrame) -> DataFrame
     listed = yard_rows.select(bus_number("bus").alias("bus_id"), F.col("service_date").alias("log_date"))
     sheets = listed.selectExpr("log_date", "true AS _has_sheet").distinct()
     unmatched = (
-        log_dates.join(usable, ["bus_id", "log_date"], "left_anti")
-        .join(derive(listed.distinct(), _is_listed="true"), ["bus_id", "log_date"], "left")
-        .join(sheets, "log_date", "left")
+        log_dates.join(splittable(usable), ["bus_id", "log_date"], "left_anti")
+        .join(derive(splittable(listed.distinct()), _is_listed="true"), ["bus_id", "log_date"], "left")
+        .join(splittable(sheets), "log_date", "left")
     )
     reason = "CASE WHEN _is_listed THEN 'no_usable_shift' WHEN _has_sheet THEN 'bus_not_listed' ELSE 'no_sheet' END"
     return unmatched.selectExpr("file_name", "bus_id", "log_date", f"{reason} AS reason", "row_count")

@@ -13,7 +13,7 @@ from kerbline.layout import curated_fields, early_fields
 from kerbline.operators import curation
 from kerbline.operators.attribution import LogTrips
 from kerbline.operators.audits import failed_file_report
-from kerbline.operators.cleaning import Cleaner
+from kerbline.operators.anomalies import Cleaner
 from kerbline.operators.ordered import max_group_rows
 from kerbline.operators.parsing import parse_lines, screen_lines, skipped_lines
 from kerbline.operators.shifts import file_trips, unmatched_log_dates

@@ -33,7 +33,7 @@ def load_exports(files: DataFrame, table: CatalogTable | JdbcTable, rejected_fol
 
     Any other file is rejected whole, and listed with the reason as CSV in ``rejected_folder``.
     """
-    files = spread(files)
+    files = spread(files, "file_name")
     checked = materialize(check_files(files))
     write_csv(checked.dropna(subset="reason").select(*FILE_KEY, "reason"), rejected_folder)
     accepted = checked.where("reason IS NULL")
@@ -60,7 +60,7 @@ def replace_files(store: Store, files: DataFrame) -> None:
 
     Deliveries may come in any order, and one that is applied again changes nothing.
     """
-    files = spread(files)
+    files = spread(files, "file_name")
     with store.commit():
         newest = register_files(store, files).join(_current_files(store), [*FILE_KEY, "written_at"], "left_semi")
         newest = materialize(newest)
@@ -78,7 +78,7 @@ def merge_rows(store: Store, files: DataFrame) -> None:
     Only the delivered keys are written. Deliveries may come in any order, and one that is merged again
     changes nothing.
     """
-    files = spread(files)
+    files = spread(files, "file_name")
     with store.commit():
         rows = derive(rows_of(files, register_files(store, files)), deliveries="1L")
         if store.has("rows"):
@@ -106,7 +106,7 @@ def archives_to_warehouse(
     loaded. Rows that the table has already are passed over, so a restart loads none twice.
     """
     spark, reports = archives.sparkSession, run_reports_folder(log_folder)
-    selected = uploads_of_fleet(spread(archives), fleet_lists, first_day, last_day)
+    selected = uploads_of_fleet(spread(archives, "archive_name"), fleet_lists, first_day, last_day)
     logs = unpack_latest(selected, log_folder, reports).where(log_date("member_name").isNotNull())
     lines = member_lines(with_chosen_members(selected, logs)).withColumnRenamed("member_name", "file_name")
     lines = materialize(lines.select("file_name", "line_no", "line", log_bus_digits("file_name").alias("bus")))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators import cleaning, features, kinematics
-from kerbline.operators.cleaning import READING_COLUMNS, Cleaner, along_trips
+from kerbline.operators.anomalies import Cleaner
+from kerbline.operators.cleaning import READING_COLUMNS, along_trips
 from kerbline.operators.ordered import Step, chain
 from kerbline.sources.tables import read_table, read_tables
 

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -16,9 +17,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import kerbline
+from kerbline.storage import Folder
 
 BROADCAST_BYTES_SETTING = "spark.kerbline.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+SPLIT_BYTES = 128 * 1024 * 1024
 BATCH_BYTES = 16 * 1024 * 1024
 
 # The few functions that run in Python workers travel with their tasks, so executors need no install.
@@ -68,15 +71,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan whose rows are whole files, and so costly to handle.
+def spread(rows: DataFrame, *keys: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Give every core a share of an input that is costly to handle but too small for the scan to do so.
 
-    A scan with more splits than there are cores is left alone: large inputs are not shuffled for this.
+    That is one with fewer files than cores and less than ``split_bytes`` per core. Larger inputs are not shuffled.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() > cores:
-        return files
-    return files.repartition(cores, *(name for name in files.columns if name != "body"))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files = [] if rows.isStreaming else rows.inputFiles()
+    if 0 < len(files) < cores and sum(Folder(unquote(file)).size("") for file in files) < cores * split_bytes:
+        return rows.repartition(cores, *keys)
+    return rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbline.functions.columns import summarize
+from kerbline.functions.columns import splittable, summarize
 from kerbline.storage import Folder
 
 _COMMITS = "_commits"
@@ -50,7 +50,7 @@ class Store:
         rows = self._files(table, "rows", stored["changes"])
         if stored["replaces"] and len(stored["changes"]) > 1:
             latest = summarize(self._files(table, "keys", stored["changes"]), stored["key"], _change="max(_change)")
-            rows = rows.join(latest, latest.columns, "left_semi").select(*rows.columns)
+            rows = rows.join(splittable(latest), latest.columns, "left_semi").select(*rows.columns)
         return rows.drop("_change")
 
     def last_change(self, table: str) -> DataFrame:
@@ -63,7 +63,7 @@ class Store:
         if len(changes) > 1:
             holders = self._files(table, "keys", changes).join(keys, keys.columns, "left_semi")
             changes = [changes[number] for number in holders.selectExpr("collect_set(_change)").first()[0]] or changes[:1]
-        return self._files(table, "rows", changes).join(keys, keys.columns, "left_semi").drop("_change")
+        return self._files(table, "rows", changes).join(splittable(keys), keys.columns, "left_semi").drop("_change")
 
     @contextmanager
     def commit(self, batch_id: int | None = None) -> Iterator[None]:

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 
 from kerbline.functions.columns import summarize
 from kerbline.operators.archives import DELIVERY_ORDER, archive_outcomes, latest_members, members
-from kerbline.operators.cleaning import Cleaner
+from kerbline.operators.anomalies import Cleaner
 from kerbline.plans.curate import curate_into
 from kerbline.plans.load import register_files, rows_of
-from kerbline.runtime import concurrently, materialize, spread
+from kerbline.runtime import concurrently, materialize
 from kerbline.sinks.files import with_member_paths, write_members
 from kerbline.sinks.store import Store
 from kerbline.sources.zips import archive_contents
@@ -80,7 +80,9 @@ def load_arriving_exports(files: DataFrame, store: Store, every: str | None = No
     """
 
     def apply(batch: DataFrame) -> None:
-        batch = spread(batch)
+        cores = store.spark.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() <= cores:
+            batch = batch.repartition(cores, "file_name")
         store.append("rows", rows_of(batch, register_files(store, batch)).drop("written_at"))
 
     run_stream(files, store, apply, every=every)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import summarize
-from kerbline.runtime import map_files, materialize
+from kerbline.runtime import map_files, materialize, spread
 from kerbline.sources.folders import stream_files
 from kerbline.sources.tables import SCHEMAS
 from kerbline.storage import Folder, OwnFolder
@@ -88,10 +88,10 @@ class Inbox:
                         pq.write_table(pa.table(batch[start:end]), stream, write_statistics=False)
                 yield pa.record_batch({"name": objects.values, "piece": pieces})
 
-        cores = self.spark.sparkContext.defaultParallelism
         if "line_no" in rows.columns:
-            tasks = max(cores, rows.rdd.getNumPartitions())
-            rows = rows.repartition(tasks, name, F.expr(f"line_no div {LINES_PER_PIECE}")).sortWithinPartitions(name)
+            rows = rows.repartition(name, F.expr(f"line_no div {LINES_PER_PIECE}")).sortWithinPartitions(name)
+        else:
+            rows = spread(rows, name)
         pieces = materialize(rows.mapInArrow(write, "name string, piece string"))
         notices = summarize(pieces, ["name"], pieces="collect_list(piece)").withColumn("sender", F.lit(own.name))
         notices.write.option("maxRecordsPerFile", OBJECTS_PER_NOTICE_FILE).parquet(self._path("notices"), mode="append")

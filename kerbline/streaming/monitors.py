@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import period_no, start_of_hour
-from kerbline.functions.columns import derive, summarize
+from kerbline.functions.columns import derive, summarize, with_group_values
 from kerbline.functions.geo import HAS_FIX
+from kerbline.functions.text import bus_number
 from kerbline.operators import audits
 from kerbline.operators.cleaning import along_trips
 from kerbline.operators.kinematics import STARTS_EVENT, HarshLimits, measure
 from kerbline.operators.ordered import Sequence, in_order
-from kerbline.operators.parsing import IS_MARKER, log_dates, parse_lines
+from kerbline.operators.parsing import IS_MARKER, RECORD_DATE, parse_lines, record_times
 from kerbline.operators.shifts import shift_windows
-from kerbline.runtime import concurrently, materialize
+from kerbline.runtime import materialize
 from kerbline.sinks.store import Store
 from kerbline.streaming.runner import run_stream
 
@@ -79,7 +80,7 @@ def track_logging_sessions(
     def apply(batch: DataFrame) -> None:
         # Records within one period of the gap's length share a session, so a bus is reduced to these before any shuffle.
         periods = summarize(
-            parse_lines(batch).dropna(subset="bus_id"),
+            record_times(batch).dropna(subset="bus_id"),
             ["bus_id", period_no("logged_at", gap_seconds).alias("period")],
             start_ts="min(logged_at)",
             end_ts="max(logged_at)",
@@ -151,22 +152,18 @@ def retry_late_sheets(lines: DataFrame, yard_rows: DataFrame, store: Store, ever
     day = ["bus_id", "log_date"]
 
     def apply(batch: DataFrame) -> None:
-        new_lines, new_rows = (batch.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("log", "yard"))
-        shifts = shift_windows(new_rows, "published_at").selectExpr("bus_id", "service_date AS log_date", "published_at")
-        logs, _, shifts = concurrently(
-            store.spark,
-            lambda: store.append("logs", summarize(new_lines, ["file_name"], arrived_at="max(arrived_at)")),
-            lambda: store.append("log_dates", log_dates(new_lines).drop("row_count")),
-            lambda: store.append("shifts", shifts),
-        )
-        dates = store.read("log_dates")
-        touched = logs.select("file_name").union(dates.join(shifts, day, "left_semi").select("file_name"))
-        touched_logs = store.read("logs").join(touched, "file_name", "left_semi")
-        dates = dates.distinct().join(summarize(touched_logs, ["file_name"], arrived_at="max(arrived_at)"), "file_name")
-        dates = materialize(dates)
-        published = summarize(store.read("shifts").join(dates, day, "left_semi"), [*day, "published_at"], shifts="count(*)")
-        store.replace("matches", match_log_dates(dates, published), ["file_name"])
-
-    both = lines.selectExpr("struct(*) AS log").unionByName(yard_rows.selectExpr("struct(*) AS yard"), True)
-    run_stream(both, store, apply, every=every)
+        counted = derive(batch.groupBy(*batch.columns).count(), bus_id=bus_number("bus")).drop("bus")
+        news, seen = store.append("seen", counted), store.read("seen")
+        logged, listed = seen.where("is_log"), seen.where("NOT is_log")
+        touched = news.where("is_log").unionByName(logged.join(news.where("NOT is_log"), day, "left_semi"))
+        logs = with_group_values(logged.join(touched, "file_name", "left_semi"), ["file_name"], arrived_at="max(at)")
+        dates = materialize(logs.dropna(subset="log_date").select("file_name", *day, "arrived_at").distinct())
+        published = summarize(listed.join(dates, day, "left_semi"), [*day, "at"], shifts="sum(count)")
+        store.replace("matches", match_log_dates(dates, published.withColumnRenamed("at", "published_at")), ["file_name"])
+
+    arrivals = lines.selectExpr("true AS is_log", "file_name", "bus", f"{RECORD_DATE} AS log_date", "arrived_at AS at")
+    publications = shift_windows(yard_rows, "published_at").selectExpr(
+        "false AS is_log", "'' AS file_name", "string(bus_id) AS bus", "service_date AS log_date", "published_at AS at"
+    )
+    run_stream(arrivals.unionByName(publications), store, apply, every=every)
     return store.read("matches")

@@ -5,7 +5,8 @@ from itertools import product
 
 import pytest
 
-from kerbline.operators.cleaning import READING_COLUMNS, Cleaner, along_trips, clean_trips
+from kerbline.operators.anomalies import Cleaner
+from kerbline.operators.cleaning import READING_COLUMNS, along_trips, clean_trips
 from kerbline.operators.kinematics import HarshLimits
 from kerbline.sources.tables import SCHEMAS
 from tests.brute import rules

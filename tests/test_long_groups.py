@@ -1,17 +1,25 @@
 """Groups that are too long for one task, and joins that are too large to broadcast, give the same rows."""
 
 import random
+from datetime import datetime, timedelta
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
+from kerbline.analytics.harsh import event_context
+from kerbline.functions.columns import with_group_values
+from kerbline.operators.anomalies import CALM_STEPS
+from kerbline.operators.cleaning import READING_COLUMNS, clean_trips, cleaning_funnel
+from kerbline.sources.tables import SCHEMAS
 from kerbline.operators.ordered import MAX_GROUP_ROWS_SETTING, in_order, number_all
 from kerbline.queries import all_queries
 from kerbline.runtime import BROADCAST_BYTES_SETTING
 from tests.brute import expected_rows
-from tests.brute.basics import grouped
-from tests.support import assert_same_rows, rows_of, started_ahead
+from tests.brute.basics import Tables, grouped
+from tests.brute.logs import changed
+from tests.oddities import erratic_drive
+from tests.support import assert_same_rows, frame_of, rows_of, started_ahead
 
 # Each query with a group length that its odd tables exceed. With the smallest, every block is a single row.
 LIMITS = [
@@ -97,3 +105,34 @@ def test_a_whole_table_is_numbered_without_gaps(spark):
     numbered = number_all(texts, ["text"], "place")
     assert numbered.rdd.getNumPartitions() > 1
     assert numbered.toArrow().sort_by("text")["place"].to_pylist() == list(range(1, 200_001))
+
+
+def test_long_trips_are_cleaned_in_pieces_between_calm_stretches(spark):
+    rng, readings = random.Random(11), []
+    for _ in range(900):
+        start = readings[-1][0] if readings else datetime(2024, 4, 1)
+        readings += erratic_drive(rng, start, rng.randint(5, 25))
+        ts, lat, lon, heading, _ = readings[-1]
+        speed, frozen = rng.choice([5.0, 20.0, 35.0]), rng.choice([0, 1])
+        for step in range(1, CALM_STEPS + 2):
+            readings.append((ts + timedelta(seconds=step), lat + (step - frozen) * speed * 4e-6, lon, heading, speed))
+    trip = [dict(zip(READING_COLUMNS, [1, *reading])) for reading in readings]
+    tables = changed(Tables("unused"), trip_readings=trip)
+    frame = frame_of(limited(spark, 800), trip, SCHEMAS["trip_readings"])
+
+    assert_same_rows(clean_trips(frame), expected_rows("clean_trips", tables))
+    assert_same_rows(cleaning_funnel(frame), expected_rows("cleaning_funnel", tables))
+    assert_same_rows(event_context(frame), expected_rows("harsh_event_context", tables))
+
+
+def test_spark_splits_a_hot_key_when_group_values_are_joined_back(spark, capsys):
+    session = spark.newSession()
+    for name in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{name}", "64k")
+    session.conf.set("spark.sql.shuffle.partitions", 40)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(300_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    joined = with_group_values(rows, ["key"], size="count(*)")
+    assert max(joined.toArrow()["size"].to_pylist()) == 100_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
