@@ -27,6 +27,10 @@ def sql_array(texts: Iterable[str]) -> str:
     return f"array({', '.join(map(sql_string, texts))})"
 
 
+def sql_map(texts: dict[str, str]) -> str:
+    return f"map_from_arrays({sql_array(texts)}, {sql_array(texts.values())})"
+
+
 def matches(text: Column | str, pattern: str) -> Column:
     """Whether the whole text has the shape of ``pattern``."""
     return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))

@@ -10,65 +10,89 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import derive, first_per_group, summarize
-from kerbline.functions.text import DATE_PATTERN, TIME_PATTERN, is_decimal, sql_array
-from kerbline.layout import BACKUP_FIELD, Field, curated_columns, curated_fields, fields_named, legacy_fields
+from kerbline.functions.text import DATE_PATTERN, TIME_PATTERN, is_decimal, sql_array, sql_map
+from kerbline.layout import BACKUP_FIELD, Field, curated_fields, fields_named, legacy_fields
 
 FILE_KEY = ["folder", "file_name"]
 
 # Lines end in LF or CRLF, and empty ones do not count. The header is found without splitting the whole body.
 _LINES = r"array_remove(split(replace(body, '\r\n', '\n'), '\n'), '')"
-_HEADER = r"coalesce(split(nullif(regexp_extract(body, r'\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)'), ''), ','), array())"
+_FIRST_LINE = r"get(regexp_extract_all(body, r'\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))++)'), 0)"
+_HEADER = f"coalesce(split({_FIRST_LINE}, ','), array())"
 _ROW_COUNT = f"greatest(size({_LINES}) - 1L, 0)"
 
+# Cells of these shapes are sure to fit their type. Others, such as a leap day or a huge exponent, still may.
+_ORDINARY_DAY = r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+_ORDINARY_CELLS = {
+    "double": r"(?:-?\d{1,30}+(?:\.\d++)?+(?:e-\d++)?+)?+",
+    "bigint": r"\d{1,18}+",
+    "int": r"\d{1,9}+",
+    "boolean": "(?:False|True)",
+    "timestamp_ntz": rf"[1-9]\d{{3}}-{_ORDINARY_DAY} {TIME_PATTERN}",
+    "string": "[^,]*+",
+}
 
-def _split_rows(files: DataFrame, groups: dict[str, list[Field]]) -> DataFrame:
-    """One row per data row, with its ``cells``, the file's ``header`` and the places of each group of fields.
 
-    ``<group>_at`` holds the places, -1 for a field that the file lacks. Fields are handled in groups because
-    one expression per field would generate a method too long for the JVM to compile.
-    """
-    places = {
-        f"{group}_at": f"transform({sql_array(field.header for field in fields)}, name -> int(array_position(header, name)) - 1)"
-        for group, fields in groups.items()
-    }
-    files = derive(derive(files, header=_HEADER), **places)
-    lines = files.selectExpr(*FILE_KEY, "written_at", "header", *places, f"posexplode({_LINES}) AS (place, line)")
-    # Going through a generator splits each line once, however many filters on its cells follow.
-    return lines.where("place > 0").selectExpr("*", "bigint(place) AS row_no", "explode(array(split(line, ','))) AS cells")
+def _data_lines(files: DataFrame, *kept: str) -> DataFrame:
+    """One row per data row, with its ``row_no`` and ``line``."""
+    lines = files.selectExpr(*kept, f"posexplode({_LINES}) AS (place, line)")
+    return lines.where("place > 0").selectExpr(*kept, "bigint(place) AS row_no", "line")
 
 
-def _values(files: DataFrame, by_type: dict[str, list[Field]]) -> DataFrame:
-    """The data rows with a column for each field, cast to the type that it is listed under. Empty cells are null."""
-    arrays = {
-        f"{kind}_values": f"cast(transform({kind}_at, at -> nullif(get(cells, at), '')) AS array<{kind}>)" for kind in by_type
-    }
-    columns = (f"{kind}_values[{n}] AS {field.column}" for kind, fields in by_type.items() for n, field in enumerate(fields))
-    return derive(_split_rows(files, by_type), **arrays).selectExpr(*FILE_KEY, "written_at", "row_no", *columns)
+def _values(files: DataFrame, fields: list[Field]) -> DataFrame:
+    """The data rows with a column for each field. Empty and missing cells are null."""
+    headers = sql_array(field.header for field in fields)
+    places = {f"at_{field.column}": f"get(places, {number})" for number, field in enumerate(fields)}
+    files = derive(files, header=_HEADER)
+    files = derive(files, places=f"transform({headers}, name -> int(array_position(header, name)) - 1)")
+    lines = _data_lines(derive(files, **places), *FILE_KEY, "written_at", *places)
 
+    def value(field: Field) -> str:
+        cell = f"get(cells, at_{field.column})"
+        return f"nullif({cell}, '')" if field.type == "string" else f"try_cast({cell} AS {field.type})"
 
-def _by_type(fields: list[Field]) -> dict[str, list[Field]]:
-    return {kind: [field for field in fields if field.type == kind] for kind in sorted({field.type for field in fields})}
+    # Going through a generator splits each line once, however many filters on its cells follow.
+    rows = lines.selectExpr("*", "explode(array(split(line, ','))) AS cells")
+    return rows.selectExpr(*FILE_KEY, "written_at", "row_no", *(f"{value(field)} AS {field.column}" for field in fields))
 
 
 def text_rows(files: DataFrame, fields: list[Field]) -> DataFrame:
-    """The data rows of files of any layout, as text exactly as written. Empty and missing cells are null."""
-    return _values(files, {"string": fields}).drop("written_at")
+    """The data rows of files of any layout, as text exactly as written."""
+    return _values(files, [field._replace(type="string") for field in fields]).drop("written_at")
 
 
 def typed_rows(accepted_files: DataFrame) -> DataFrame:
     """The curated columns of files that :func:`check_files` has accepted, with their declared types."""
-    rows = _values(accepted_files, _by_type(curated_fields()))
-    return rows.selectExpr(*FILE_KEY, "written_at", "row_no", *curated_columns())
+    return _values(accepted_files, curated_fields())
 
 
-def _misfits(cell: str, kind: str) -> str:
-    """SQL that is true for a cell that does not fit its type, and null for one that the layout lacks."""
+def _fits(cell: str, kind: str) -> str:
+    if kind == "string":
+        return "true"
     if kind == "boolean":
-        return f"{cell} NOT IN ('True', 'False')"
+        return f"{cell} IN ('True', 'False')"
     if kind == "double":
-        return f"{cell} != '' AND NOT {is_decimal(cell)}"
+        return f"{cell} = '' OR {is_decimal(cell)}"
     shape = f"{DATE_PATTERN} {TIME_PATTERN}" if kind == "timestamp_ntz" else r"\d++"
-    return rf"NOT {cell} RLIKE r'\A{shape}\z' OR ({cell} IS NOT NULL AND try_cast({cell} AS {kind}) IS NULL)"
+    return rf"{cell} RLIKE r'\A{shape}\z' AND try_cast({cell} AS {kind}) IS NOT NULL"
+
+
+def _first_faults(files: DataFrame) -> DataFrame:
+    """The first ``fault`` in each file of a known layout that has one.
+
+    One pattern, made from the file's header, passes nearly all rows. Only the others are checked cell by cell.
+    """
+    type_of = sql_map({field.header: field.type for field in curated_fields()})
+    files = derive(files, header=_HEADER)
+    patterns = f"transform(header, name -> {sql_map(_ORDINARY_CELLS)}[{type_of}[name]])"
+    files = derive(files, ordinary=rf"concat(r'\A', array_join({patterns}, ','), r'\z')")
+    doubtful = _data_lines(files, *FILE_KEY, "header", "ordinary").where("regexp_instr(line, ordinary) = 0")
+    cases = " ".join(f"WHEN '{kind}' THEN {_fits('cells[place]', kind)}" for kind in _ORDINARY_CELLS)
+    misfits = f"filter(header, (name, place) -> NOT CASE {type_of}[name] {cases} END)"
+    complaint = f"get(transform({misfits}, name -> concat(name, ' is no ', {type_of}[name])), 0)"
+    faults = derive(doubtful, cells="split(line, ',')")
+    faults = derive(faults, fault=f"if(size(cells) = size(header), {complaint}, 'wrong number of cells')")
+    return summarize(faults, FILE_KEY, fault="min_by(concat('row ', row_no, ': ', fault), nvl2(fault, row_no, NULL))")
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -78,16 +102,8 @@ def check_files(files: DataFrame) -> DataFrame:
     """
     layouts = (sql_array(sorted(field.header for field in fields)) for fields in (curated_fields(), legacy_fields()))
     has_layout = f"sort_array({_HEADER}) IN ({', '.join(layouts)})"
-    checked = _by_type([field for field in curated_fields() if field.type != "string"])
-    faults = [
-        "if(size(cells) = size(header), NULL, 'wrong number of cells')",
-        *(f"get(header, get(filter({kind}_at, at -> {_misfits('get(cells, at)', kind)}), 0)) || ' is no {kind}'" for kind in checked),
-    ]
-    rows = _split_rows(files.where(has_layout), checked)
-    rows = rows.selectExpr(*FILE_KEY, "row_no", f"coalesce({', '.join(faults)}) AS fault").dropna(subset="fault")
-    first_faults = summarize(rows, FILE_KEY, fault="min_by(concat('row ', row_no, ': ', fault), row_no)")
     shapes = files.selectExpr(*FILE_KEY, "written_at", f"{_ROW_COUNT} AS row_count", f"{has_layout} AS has_layout")
-    return shapes.join(first_faults, FILE_KEY, "left").selectExpr(
+    return shapes.join(_first_faults(files.where(has_layout)), FILE_KEY, "left").selectExpr(
         *FILE_KEY, "written_at", "row_count", "if(has_layout, fault, 'unknown layout') AS reason"
     )
 

@@ -21,7 +21,7 @@ from kerbline.runtime import broadcast_if_small, concurrently, materialize
 from kerbline.sinks.csv import operator_file_paths, write_csv, write_records
 from kerbline.sinks.parquet import write_parquet
 from kerbline.sinks.store import Store
-from kerbline.storage import Folder
+from kerbline.storage import new_folder
 
 
 def parse_logs(lines: DataFrame, quarantine: str) -> DataFrame:
@@ -39,7 +39,7 @@ def curate_logs(
     * ``quarantine``: the lines that could not be parsed, with the reason (Parquet);
     * ``unmatched_dates``: the dates within logs that have no usable shift (CSV).
     """
-    output = _new_folder(output)
+    output = new_folder(output)
     dates, skipped = screen_lines(lines)
 
     def write_curated() -> DataFrame:
@@ -56,7 +56,7 @@ def curate_logs(
 
 def curate_logs_strict(lines: DataFrame, yard_rows: DataFrame, depots: DataFrame, output: str) -> DataFrame:
     """Curate as older results were made, into ``output/curated``; the logs left out are in ``output/failed_files``."""
-    output = _new_folder(output)
+    output = new_folder(output)
     failed = materialize(failed_file_report(lines).where("outcome = 'failed'"))
     write_csv(failed.select("file_name", "reason", "error_line_no"), f"{output}/failed_files")
     return write_parquet(curation.curate_strictly(lines, failed, yard_rows, depots), f"{output}/curated")
@@ -67,7 +67,7 @@ def curate_logs_framework_only(lines: DataFrame, yard_rows: DataFrame, depots: D
 
     A trip is not limited in length here, so that of a very long log continues in ``~part`` files.
     """
-    output = _new_folder(output)
+    output = new_folder(output)
     records = _with_quarantine(lines, output, lambda: curation.curate_framework_only(lines, yard_rows, depots))
     part = F.expr(f"line_no div {max_group_rows(lines.sparkSession)} + 1")
     continued = F.when(part > 1, suffixed_name("path", F.format_string("~part%d", part)))
@@ -78,7 +78,7 @@ def curate_logs_framework_only(lines: DataFrame, yard_rows: DataFrame, depots: D
 
 def curate_logs_module_fill(lines: DataFrame, yard_rows: DataFrame, depots: DataFrame, output: str) -> DataFrame:
     """Run the second parser version: one CSV file per log and operator in ``output/curated``, and a quarantine."""
-    output = _new_folder(output)
+    output = new_folder(output)
     records = _with_quarantine(
         lines, output, lambda: curation.curate_module_fill(lines, curation.find_trips(lines, yard_rows), depots)
     )
@@ -159,14 +159,6 @@ def backfill_late_shifts(
     return changes.select("file_name", "trips_before", "trips_after", "rows_before", "rows_after")
 
 
-def _new_folder(output: str) -> str:
-    """Refuse an output folder that exists, so that two runs are never mixed."""
-    folder = Folder(output)
-    if folder.exists():
-        raise FileExistsError(f"the output folder exists already: {output}")
-    return folder.location
-
-
 def _with_quarantine(lines: DataFrame, output: str, records: Callable[[], DataFrame]) -> DataFrame:
     return concurrently(
         lines.sparkSession,

@@ -21,6 +21,7 @@ from kerbline.runtime import concurrently, materialize, spread
 from kerbline.sinks.csv import run_reports_folder, write_csv
 from kerbline.sinks.files import with_member_paths, write_files, write_members
 from kerbline.sources.zips import archive_contents, member_lines
+from kerbline.storage import new_folder
 
 
 def select_archives(archives: DataFrame, fleet_lists: DataFrame, first_day: date, last_day: date, output: str) -> DataFrame:
@@ -67,7 +68,11 @@ def extract_archives(archives: DataFrame, output: str) -> DataFrame:
 
 
 def extract_archives_versioned(archives: DataFrame, output: str) -> DataFrame:
-    """Unpack without replacing: a log sent again is skipped, and a different one becomes ``name~v1.txt`` and so on."""
+    """Unpack into a new folder, replacing nothing.
+
+    A log that was sent again is skipped, and a different one of the same name becomes ``name~v1.txt`` and so on.
+    """
+    output = new_folder(output)
     archives = spread(archives, "archive_name")
     versions = materialize(member_versions(inspect_archives(archives, run_reports_folder(output))))
     # A first version whose own name looks like a later one is given its number too, which keeps all names apart.

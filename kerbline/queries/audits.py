@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.analytics.sketches import frequent_statuses
 from kerbline.operators import audits
-from kerbline.operators.parsing import parse_lines
+from kerbline.operators.parsing import parse_lines, skipped_lines
 from kerbline.plans import audit
 from kerbline.queries.period import MONTH_PREFIX
 from kerbline.runtime import scratch_folder
@@ -40,6 +40,16 @@ def failed_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.report_failed_files(read_table(spark, data_dir, "log_lines"), scratch_folder(spark, "audit"))
 
 
+def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the parser skips, each with its reason and its unchanged text."""
+    return skipped_lines(read_table(spark, data_dir, "log_lines"))
+
+
+def line_width_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One warning, with the expected and the seen number of fields, per line skipped for being too wide."""
+    return audits.width_warnings(read_table(spark, data_dir, "log_lines"))
+
+
 def character_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every character that occurs in the logs."""
     return audits.character_inventory(read_table(spark, data_dir, "log_lines"))

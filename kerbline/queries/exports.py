@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import summarize
-from kerbline.operators.exports import diff_rows, reconcile_counts
+from kerbline.operators.exports import check_files, compare_shapes, comparison_summary, diff_rows, reconcile_counts
 from kerbline.plans import exports, load
 from kerbline.queries.period import FIRST_DAY, LAST_DAY
 from kerbline.runtime import scratch_folder
@@ -45,6 +45,12 @@ def load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def rejected_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that a load would reject, with their number of rows and their first fault. Nothing is loaded."""
+    checked = check_files(read_table(spark, data_dir, "export_files"))
+    return checked.dropna(subset="reason").select("folder", "file_name", "row_count", "reason")
+
+
 def replace_redelivered_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded rows after the newest file of each name has replaced the older ones."""
     rows = load.current_file_rows(_with_redelivery(spark, data_dir, load.replace_files))
@@ -92,6 +98,11 @@ def compare_export_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.compare_export_folders(*_runs(spark, data_dir), ADDED_COLUMNS, scratch_folder(spark, "compared"))
 
 
+def export_comparison_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In one row, whether the candidate run agrees with the baseline in file count, names and shapes."""
+    return comparison_summary(compare_shapes(*_runs(spark, data_dir), ADDED_COLUMNS))
+
+
 def diff_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seconds that the candidate run added, removed or changed."""
     return diff_rows(*_runs(spark, data_dir))

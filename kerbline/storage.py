@@ -91,3 +91,11 @@ class OwnFolder(Folder):
         if self.exists(name):
             system, path = self._locate(name)
             system.delete_file(path)
+
+
+def new_folder(location: str) -> str:
+    """The full location of an output folder, which must not exist yet: two runs are never mixed."""
+    folder = Folder(location)
+    if folder.exists():
+        raise FileExistsError(f"the output folder exists already: {location}")
+    return folder.location

@@ -17,13 +17,13 @@ GPS_HEADERS = ["Haversine", "Vincenty", "GPS Speed", "GPS_Acceleration", "GPS_G_
 HARSH_HEADERS = ["Harsh Acceleration", "Harsh Acceleration Unique", "Harsh Braking", "Harsh Braking Unique"]
 HEADER_TYPES = {
     **dict.fromkeys(["Lat", "Long", "Heading"], "double"),
-    "DateTime": "timestamp",
+    "DateTime": "timestamp_ntz",
     "Operator": "bigint",
     **dict.fromkeys(["Route", "Depot", "Division", "UTSDepot"], "string"),
     "Bus_ID": "bigint",
     **dict.fromkeys(["Speed", "Acceleration", "G_Force", "G_Force_g", *GPS_HEADERS], "double"),
     **dict.fromkeys([*HARSH_HEADERS, *("division_" + name.lower().replace(" ", "_") for name in DIVISIONS)], "boolean"),
-    "datetime_hour": "timestamp",
+    "datetime_hour": "timestamp_ntz",
     "Hour of the Day": "int",
     **dict.fromkeys(["map_grouping", "map_grouping_unique"], "string"),
 }
@@ -152,30 +152,46 @@ def _text_rows(file):
         yield {**pick(file, "folder file_name"), "row_no": number, **values}
 
 
-def _typed(cell, kind):
+def _typed(cell, header):
     """The value of a cell; raises ValueError if it does not fit."""
+    kind = HEADER_TYPES[header]
     if kind == "string" or (kind == "double" and not cell):
         return cell or None
     if kind in ("bigint", "int"):
-        value = int(cell) if re.fullmatch("[0-9]+", cell) and int(cell) < 2 ** (63 if kind == "bigint" else 31) else None
+        limit = 2**63 if kind == "bigint" else 2**31
+        value = int(cell) if re.fullmatch("[0-9]+", cell) and int(cell) < limit else None
     else:
-        value = {"double": decimal, "timestamp": timestamp, "boolean": {"True": True, "False": False}.get}[kind](cell)
+        value = {"double": decimal, "timestamp_ntz": timestamp, "boolean": {"True": True, "False": False}.get}[kind](cell)
     if value is None:
-        raise ValueError(f"{cell!r} is no {kind}")
+        raise ValueError(f"{header} is no {kind}")
     return value
 
 
-def loaded_rows(file):
-    """The typed rows of a file, or None if it is rejected."""
+def _load(file):
+    """The typed rows of a file and None, or None and the reason for rejecting it."""
     header, rows = _table(file)
     if sorted(header) not in (sorted(HEADER_TYPES), sorted(set(HEADER_TYPES) - set(GPS_HEADERS))):
-        return None
-    blank = {**pick(file, "folder file_name"), **dict.fromkeys(map(column_of, GPS_HEADERS))}
-    try:
-        typed = [{column_of(n): _typed(cell, HEADER_TYPES[n]) for n, cell in zip(header, row, strict=True)} for row in rows]
-    except ValueError:
-        return None
-    return [{**blank, "row_no": number, **row} for number, row in enumerate(typed, 1)]
+        return None, "unknown layout"
+    blank, typed = {**pick(file, "folder file_name"), **dict.fromkeys(map(column_of, GPS_HEADERS))}, []
+    for number, cells in enumerate(rows, 1):
+        if len(cells) != len(header):
+            return None, f"row {number}: wrong number of cells"
+        try:
+            values = {column_of(name): _typed(cell, name) for name, cell in zip(header, cells)}
+        except ValueError as misfit:
+            return None, f"row {number}: {misfit}"
+        typed.append({**blank, "row_no": number, **values})
+    return typed, None
+
+
+def loaded_rows(file):
+    return _load(file)[0]
+
+
+def rejected_exports(t):
+    for file in t.export_files:
+        if reason := _load(file)[1]:
+            yield {**pick(file, "folder file_name"), "row_count": len(_table(file)[1]), "reason": reason}
 
 
 @cache
@@ -244,6 +260,17 @@ def compare_export_folders(t):
             yield {**row, "verdict": "same" if is_same else "shape_differs"}
 
 
+def export_comparison_summary(t):
+    old, new = _run(t, "Baseline").keys(), _run(t, "Candidate").keys()
+    yield {
+        "baseline_files": len(old),
+        "candidate_files": len(new),
+        "file_counts_equal": len(old) == len(new),
+        "name_lists_equal": old == new,
+        "differing_shapes": sum(row["verdict"] == "shape_differs" for row in compare_export_folders(t)),
+    }
+
+
 def diff_export_rows(t):
     baseline, candidate = _run(t, "Baseline"), _run(t, "Candidate")
     for name in baseline.keys() & candidate.keys():

@@ -58,20 +58,32 @@ def character_inventory(t):
     return [{"code_point": ord(char), "occurrences": n, "file_count": files[char]} for char, n in occurrences.items()]
 
 
-def line_fault_counts(t):
-    def reason(line):
-        fields, record = logs.fields_of(line), logs.record_of(line)
-        faults = {
-            "marker": line["line"].startswith(">"),
-            "blank": fields == [""],
-            "too_wide": len(fields) > 16,
-            "bad_timestamp": not record,
-            "too_short": len(fields) < 16,
-            "missing_value": record and not logs.is_complete(record),
-        }
-        return next((name for name, applies in faults.items() if applies), "good")
+def _fault(line):
+    fields, record = logs.fields_of(line), logs.record_of(line)
+    faults = {
+        "marker": line["line"].startswith(">"),
+        "blank": fields == [""],
+        "too_wide": len(fields) > 16,
+        "bad_timestamp": not record,
+        "too_short": len(fields) < 16,
+        "missing_value": record and not logs.is_complete(record),
+    }
+    return next((name for name, applies in faults.items() if applies), "good")
+
+
+def quarantined_lines(t):
+    skipped = (line for line in t.log_lines if not logs.record_of(line))
+    return [{**pick(line, "file_name line_no line"), "reason": _fault(line)} for line in skipped]
 
-    judged = ({**line, "reason": reason(line)} for line in t.log_lines)
+
+def line_width_warnings(t):
+    for line in quarantined_lines(t):
+        if line["reason"] == "too_wide":
+            yield {**pick(line, "file_name line_no"), "expected_fields": 16, "seen_fields": len(logs.fields_of(line))}
+
+
+def line_fault_counts(t):
+    judged = ({**line, "reason": _fault(line)} for line in t.log_lines)
     for rows in grouped(judged, "file_name", "reason", order=["line_no"]).values():
         yield {**pick(rows[0], "file_name reason"), "line_count": len(rows), "first_line_no": rows[0]["line_no"]}
 

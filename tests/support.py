@@ -6,11 +6,15 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kerbline.queries.sql import sql_for
+from kerbline.sources.tables import SCHEMAS
+
 # A step from a position to "no fix" is thousands of miles in a second, so a micrometre shows in these.
 LOOSE_COLUMNS = {"gps_acceleration": 1e-4, "gps_g_force": 1e-4, "gps_g_force_g": 1e-4}
 
@@ -27,6 +31,16 @@ def rows_of(frame):
     return frame.toArrow().to_pylist() if isinstance(frame, DataFrame) else list(frame)
 
 
+def sql_rows(name, folder):
+    """What the SQL definition of a query gives on the tables in a folder."""
+    with duckdb.connect(config={"threads": 2}) as database:
+        for table in SCHEMAS:
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        result = database.sql(sql_for(name))
+        columns = result.columns
+        return [dict(zip(columns, row)) for row in result.fetchall()]
+
+
 def assert_same_rows(actual, expected):
     """Both hold the same rows in any order; doubles may differ in their last digits."""
     actual, expected = rows_of(actual), rows_of(expected)

@@ -1,0 +1,15 @@
+"""The SQL definitions give the same rows as the plain-Python rules. test_queries.py holds the queries to both."""
+
+import pytest
+
+from kerbline.queries import all_queries
+from kerbline.queries.sql import sql_names
+from tests.brute import expected_rows
+from tests.support import assert_same_rows, sql_rows
+
+
+@pytest.mark.parametrize("tables", ["odd", "sample"])
+@pytest.mark.parametrize("name", [name for name in sql_names() if name in all_queries()])
+def test_sql_equals_brute_force(request, name, tables):
+    tables = request.getfixturevalue(tables)
+    assert_same_rows(sql_rows(name, tables.folder), expected_rows(name, tables))
