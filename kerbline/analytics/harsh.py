@@ -72,9 +72,8 @@ def event_context(readings: DataFrame, cleaner: Cleaner = Cleaner()) -> DataFram
         f"explode(sequence({-CONTEXT_SECONDS}, {CONTEXT_SECONDS})) AS offset_seconds",
     )
     wanted = derive(events, ts="event_ts + offset_seconds * INTERVAL 1 SECOND")
-    return derive(wanted.join(readings, ["trip_id", "ts"]), survived="array_contains(survivors, ts) IS TRUE").selectExpr(
-        "trip_id", "event_ts", "ts", "kind", "offset_seconds", "lat", "lon", "speed", "survived"
-    )
+    found = derive(wanted.join(readings, ["trip_id", "ts"]), survived="array_contains(survivors, ts) IS TRUE")
+    return found.selectExpr("trip_id", "event_ts", "ts", "kind", "offset_seconds", "lat", "lon", "speed", "survived")
 
 
 def operator_scorecard(readings: DataFrame, trips: DataFrame, cleaner: Cleaner = Cleaner()) -> DataFrame:
@@ -94,9 +93,9 @@ def operator_scorecard(readings: DataFrame, trips: DataFrame, cleaner: Cleaner =
     def count_worse(rates: DataFrame, week: Sequence) -> DataFrame:
         return week.earlier(rates, "worse", "sum", "operators")
 
-    # Ranks come from the distinct rates, so no task sees all of a week's operators.
-    rates = derive(summarize(scores.dropna(), ["week_start", "events_per_hour"], operators="count(*)"), calm="-events_per_hour")
-    ranks = in_order(rates, ["week_start"], ["calm"], count_worse)
+    # Ranks are counted over the distinct rates, in blocks if a week has too many for one task.
+    rates = summarize(scores.dropna(), ["week_start", "events_per_hour"], operators="count(*)")
+    ranks = in_order(derive(rates, worst_first="-events_per_hour"), ["week_start"], ["worst_first"], count_worse)
     ranks = ranks.selectExpr("week_start", "events_per_hour", "coalesce(worse, 0) + 1 AS week_rank")
     week_before = Window.partitionBy("operator_id").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     return scores.join(ranks, ["week_start", "events_per_hour"], "left").select(
@@ -152,7 +151,8 @@ def hotspots(cells: DataFrame, min_events: int = 2, min_rate_factor: int = 2) ->
         "coalesce(smallest.cell_lat, cell_lat) AS anchor_lat",
         "coalesce(smallest.cell_lon, cell_lon) AS anchor_lon",
     )
-    return with_group_values(anchored, ["anchor_lat", "anchor_lon"], hotspot_cells="count(*)", hotspot_events="sum(events)")
+    anchor = ["anchor_lat", "anchor_lon"]
+    return with_group_values(anchored, anchor, hotspot_cells="count(*)", hotspot_events="sum(events)")
 
 
 def threshold_sweep(
@@ -173,6 +173,6 @@ def threshold_sweep(
             totals |= {name: f"coalesce(sum({name}), 0)" for name in (wheel, confirmed)}
             totals[trips] = f"count_if({confirmed} > 0)"
             table.append(f"'{kind}', {percent}, {wheel}, {confirmed}, {trips}")
-    return summarize(summarize(cleaned, ["trip_id"], **per_trip), [], **totals).selectExpr(
-        f"stack({len(table)}, {', '.join(table)}) AS (kind, threshold_percent, wheel_rows, confirmed_rows, confirmed_trips)"
-    )
+    columns = "kind, threshold_percent, wheel_rows, confirmed_rows, confirmed_trips"
+    one_row = summarize(summarize(cleaned, ["trip_id"], **per_trip), [], **totals)
+    return one_row.selectExpr(f"stack({len(table)}, {', '.join(table)}) AS ({columns})")

@@ -33,38 +33,47 @@ def _exact_sum(value: str) -> str:
     return f"double(sum(cast({value} AS decimal(38, 12))))"
 
 
+def _exact_mean(value: str) -> str:
+    return f"try_divide({_exact_sum(value)}, count(*))"
+
+
 def driving_style_groups(cleaned: DataFrame, trips: DataFrame, groups: int = 3, min_readings: int = 100) -> DataFrame:
     """Group the operators by k-means over their standardized ``STYLE_FEATURES``; group 1 has the fewest events."""
-    sums = {"readings": "1", "speed": "speed", "acceleration": "abs(acceleration)", "events": f"int({STARTS_EVENT})"}
-    driven = cleaned.join(trips.select("trip_id", "operator_id"), "trip_id")
-    totals = summarize(driven, ["operator_id"], **{name: _exact_sum(term) for name, term in sums.items()})
-    operators = materialize(
-        totals.where(f"readings >= {min_readings}").selectExpr(
-            "operator_id",
-            "speed / readings AS mean_speed",
-            "acceleration / readings AS mean_abs_acceleration",
-            "1000 * events / readings AS events_per_1000",
-        )
+    operators = summarize(
+        cleaned.join(trips.select("trip_id", "operator_id"), "trip_id"),
+        ["operator_id"],
+        readings="count(*)",
+        mean_speed=_exact_mean("speed"),
+        mean_abs_acceleration=_exact_mean("abs(acceleration)"),
+        events_per_1000=f"1000 * count_if({STARTS_EVENT}) / count(*)",
     )
-    spread = operators.selectExpr(
+    operators = materialize(operators.where(f"readings >= {min_readings}").drop("readings"))
+    clustered = _with_clusters(operators, groups)
+    rates = summarize(clustered, ["cluster"], rate=_exact_mean("events_per_1000"))
+    by_rate = rates.selectExpr("sort_array(collect_list(struct(rate, cluster))).cluster").first()[0]
+    style_group = F.array_position(F.lit(by_rate).cast("array<int>"), F.col("cluster")).cast("int")
+    return clustered.select(*operators.columns, style_group.alias("style_group"))
+
+
+def _with_clusters(operators: DataFrame, groups: int) -> DataFrame:
+    """Add each operator's ``cluster`` from the tightest of several k-means runs, each taken to convergence."""
+    # Single precision hides the last digits of a deviation, which depend on the order of summing.
+    scale = operators.selectExpr(
         "count(*) AS operators",
         f"count(DISTINCT {', '.join(STYLE_FEATURES)}) AS points",
         *(f"float(stddev_pop({name})) AS {name}" for name in STYLE_FEATURES),
     ).first()
-    if spread.points < 2:
-        return derive(operators, style_group="1")
+    if scale.points < 2:
+        return derive(operators, cluster="0")
 
     # Distances do not depend on the means, so scaling is all that standardizing needs.
-    scaled = F.array(*(F.col(name) / (spread[name] or 1.0) for name in STYLE_FEATURES))
-    points = operators.repartition(math.ceil(spread.operators / OPERATORS_PER_TASK), "operator_id")
-    points = materialize(points.sortWithinPartitions("operator_id").withColumn("features", array_to_vector(scaled)))
-    kmeans = partial(KMeans, k=min(groups, spread.points), maxIter=KMEANS_MAX_ITERATIONS, tol=0.0)
-    fits = concurrently(points.sparkSession, *(partial(kmeans(seed=seed).fit, points) for seed in KMEANS_SEEDS))
-    grouped = min(fits, key=lambda fit: round(fit.summary.trainingCost / spread.operators, 9)).transform(points)
-
-    by_rate = summarize(grouped, ["prediction"], rate=f"{_exact_sum('events_per_1000')} / count(*)")
-    order = by_rate.selectExpr("sort_array(collect_list(struct(rate, prediction))).prediction").first()[0]
-    return grouped.selectExpr(*operators.columns, f"int(array_position(array{*order, -1}, prediction)) AS style_group")
+    features = array_to_vector(F.array(*(F.col(name) / (scale[name] or 1.0) for name in STYLE_FEATURES)))
+    points = operators.repartition(math.ceil(scale.operators / OPERATORS_PER_TASK), "operator_id")
+    points = materialize(points.sortWithinPartitions("operator_id").withColumn("features", features))
+    options = {"k": min(groups, scale.points), "maxIter": KMEANS_MAX_ITERATIONS, "tol": 0.0, "predictionCol": "cluster"}
+    runs = (partial(KMeans(seed=seed, **options).fit, points) for seed in KMEANS_SEEDS)
+    fits = concurrently(points.sparkSession, *runs)
+    return min(fits, key=lambda fit: round(fit.summary.trainingCost / scale.operators, 9)).transform(points)
 
 
 def expected_harsh_events(cleaned: DataFrame, trips: DataFrame, learn_before: datetime) -> DataFrame:
@@ -80,7 +89,8 @@ def expected_harsh_events(cleaned: DataFrame, trips: DataFrame, learn_before: da
     rate = ((events or 0) + PRIOR_EVENTS) / ((readings or 0) + PRIOR_READINGS)
     rows = derive(rows, expected=f"readings * {rate}D")
     for factor in ("operator_id", "bus_id"):
-        levels = materialize(summarize(rows.where("is_training"), [factor], seen="sum(events)", due=_exact_sum("expected")))
+        training = rows.where("is_training")
+        levels = materialize(summarize(training, [factor], seen="sum(events)", due=_exact_sum("expected")))
         beyond_chance = f"try_divide({_exact_sum('pow(seen - due, 2) - seen')}, {_exact_sum('due * due')})"
         variance = levels.selectExpr(f"greatest({beyond_chance}, 0D)").first()[0]
         effects = levels.selectExpr(factor, f"(1 + {variance}D * seen) / (1 + {variance}D * due) AS effect")
@@ -95,7 +105,7 @@ def expected_trip_speed(readings: DataFrame, trips: DataFrame, learn_before: dat
     It is the mean of the earlier trips plus effects of the route's letters, the route and the hour at
     mid-trip. Each effect is shrunk towards 0 by how little evidence it has, so a new route gets its family's.
     """
-    speeds = summarize(readings.where("speed > 0"), ["trip_id"], mean_speed=f"{_exact_sum('speed')} / count(*)")
+    speeds = summarize(readings.where("speed > 0"), ["trip_id"], mean_speed=_exact_mean("speed"))
     described = derive(
         speeds.join(trips, "trip_id"),
         family=r"regexp_extract(coalesce(route, ''), r'\A\D*', 0)",
@@ -103,7 +113,7 @@ def expected_trip_speed(readings: DataFrame, trips: DataFrame, learn_before: dat
         hour="hour(pull_out + (pull_in - pull_out) / 2)",
     )
     rows = _with_training_flag(described, learn_before)
-    usual = rows.where("is_training").selectExpr(f"try_divide({_exact_sum('mean_speed')}, count(*))").first()[0]
+    usual = rows.where("is_training").selectExpr(_exact_mean("mean_speed")).first()[0]
     rows = derive(rows, expected=f"{usual or PRIOR_SPEED}D")
     for factor in ("family", "line", "hour"):
         effects = _shrunken_means(derive(rows.where("is_training"), miss="mean_speed - expected"), factor)
@@ -118,7 +128,9 @@ def _with_training_flag(trips: DataFrame, learn_before: datetime) -> DataFrame:
 
 def _shrunken_means(rows: DataFrame, factor: str) -> DataFrame:
     """The random ``effect`` of each level of ``factor`` on ``miss``, with both variances estimated by moments."""
-    levels = materialize(summarize(rows, [factor], n="count(*)", total=_exact_sum("miss"), squares=_exact_sum("miss * miss")))
+    levels = materialize(
+        summarize(rows, [factor], n="count(*)", total=_exact_sum("miss"), squares=_exact_sum("miss * miss"))
+    )
     explained = _exact_sum("total * total / n")
     within = f"try_divide({_exact_sum('squares')} - {explained}, sum(n) - count(*))"
     between = f"try_divide({explained} - count(*) * {within}, sum(n))"

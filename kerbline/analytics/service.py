@@ -70,15 +70,13 @@ def shift_log_coverage(records: DataFrame, shifts: DataFrame) -> DataFrame:
     The records are first reduced to one bit mask of seconds per log and minute, and only those meet the shifts.
     """
     minute = period_no("logged_at", MINUTE).alias("minute")
-    masks = summarize(
-        records.dropna(subset="bus_id"), ["bus_id", "file_name", minute], mask="bit_or(shiftleft(1L, second(logged_at)))"
-    )
+    masks = summarize(records, ["bus_id", "file_name", minute], mask="bit_or(shiftleft(1L, second(logged_at)))")
     masks = materialize(masks)
-    spans = derive(_by_hour(shifts), first_minute=period_no("pull_out", MINUTE), last_minute=period_no("pull_in", MINUTE))
+    spans = derive(shifts, first_minute=period_no("pull_out", MINUTE), last_minute=period_no("pull_in", MINUTE))
 
     def within_shifts(minutes: DataFrame) -> DataFrame:
         """Shifts begin and end on the minute, so of the last minute only its first second counts."""
-        joined = derive(minutes, hour="minute div 60").join(spans, ["bus_id", "hour"])
+        joined = derive(minutes, hour="minute div 60").join(_by_hour(spans), ["bus_id", "hour"])
         inside = joined.where("minute >= first_minute AND minute <= last_minute")
         return derive(inside, mask="if(minute = last_minute, mask & 1, mask)").where("mask != 0")
 
@@ -122,8 +120,8 @@ def missing_uploads(shifts: DataFrame, *file_names: DataFrame) -> DataFrame:
         is_seen="bool_or(NOT is_shift)",
     )
     # One row per day is left of each bus, so the calendar bounds this window.
-    last_seen = F.expr("max(if(is_seen, service_date, NULL))").over(Window.partitionBy("bus_id").orderBy("service_date"))
-    return days.withColumn("last_seen", last_seen).where("NOT is_seen").drop("is_seen")
+    last_seen = "max(if(is_seen, service_date, NULL)) OVER (PARTITION BY bus_id ORDER BY service_date)"
+    return derive(days, last_seen=last_seen).where("NOT is_seen").drop("is_seen")
 
 
 def pull_out_punctuality(shifts: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def cell_traffic(readings: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def frequent_statuses(records: DataFrame, min_share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
-    """Every status on at least ``min_share`` of the records that have one, and none rarer by more than ``tolerance``."""
+    """Every status that has ``min_share`` of all statuses, and none rarer by more than ``tolerance``."""
     cutoff = min_share - tolerance / 2
     counters = math.ceil(FREQUENT_ITEMS_ERROR / (tolerance / 2))
     candidates = math.ceil(1 / (min_share - tolerance))

@@ -80,7 +80,13 @@ def archive_lines(spark: SparkSession, share: str, output: str):
 
 @command
 def curate_logs(
-    spark: SparkSession, logs: str, sheets: str, depots: str, output: str, *, version: Literal[*PARSER_VERSIONS] = "current"
+    spark: SparkSession,
+    logs: str,
+    sheets: str,
+    depots: str,
+    output: str,
+    *,
+    version: Literal[*PARSER_VERSIONS] = "current",
 ):
     """Turn raw logs and yard sheets into curated driving records in a new folder."""
     return f"{PARSER_VERSIONS[version](*_curation_inputs(spark, logs, sheets, depots), output).count()} records"
@@ -163,7 +169,8 @@ def load_exports(spark: SparkSession, schema: str, table: str, folder: str, *, j
     credentials = {option: os.environ[name] for option, name in JDBC_CREDENTIALS.items() if name in os.environ}
     target = JdbcTable(jdbc_url, schema, table, credentials) if jdbc_url else CatalogTable(schema, table)
     rejected = f"{run_reports_folder(folder)}/rejected"
-    return f"{load.load_exports(folders.read_exports(spark, folder), target, rejected)} rows loaded; see also {rejected}"
+    loaded = load.load_exports(folders.read_exports(spark, folder), target, rejected)
+    return f"{loaded} rows loaded; rejected files are listed in {rejected}"
 
 
 @command
@@ -196,7 +203,8 @@ def warehouse(
 @command
 def watch_archives(spark: SparkSession, share: str, output: str, store: str, *, every: str = ""):
     """Unpack the archives that have appeared since the last run, and go on at an interval if one is given."""
-    arriving.extract_arriving_archives(WatchedFolder(spark, share, folders.as_archives), output, Store(spark, store), every)
+    arrivals = WatchedFolder(spark, share, folders.as_archives)
+    arriving.extract_arriving_archives(arrivals, output, Store(spark, store), every)
 
 
 @command
@@ -212,7 +220,8 @@ def watch_logs(spark: SparkSession, logs: str, sheets: str, depots: str, store:
 @command
 def watch_exports(spark: SparkSession, folder: str, store: str, *, every: str = ""):
     """Load the CSV files that have appeared since the last run, and go on at an interval if one is given."""
-    arriving.load_arriving_exports(folders.as_export_files(folders.stream_files(spark, folder)), Store(spark, store), every)
+    files = folders.as_export_files(folders.stream_files(spark, folder, recursive=True))
+    arriving.load_arriving_exports(files, Store(spark, store), every)
 
 
 @command

@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _column(value: str | Column) -> Column:
+    return F.expr(value) if isinstance(value, str) else value
+
+
 def derive(rows: DataFrame, **columns: str | Column) -> DataFrame:
     """Add or replace columns, each given as a Column or as SQL text."""
-    return rows.withColumns({name: F.expr(value) if isinstance(value, str) else value for name, value in columns.items()})
+    return rows.withColumns({name: _column(value) for name, value in columns.items()})
 
 
 def summarize(rows: DataFrame, keys: Iterable[str | Column], **aggregates: str | Column) -> DataFrame:
     """One row per value of ``keys`` with the named aggregates, each a Column or SQL text."""
-    named = [(F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in aggregates.items()]
-    return rows.groupBy(*keys).agg(*named)
+    return rows.groupBy(*keys).agg(*(_column(value).alias(name) for name, value in aggregates.items()))
 
 
 def splittable(summary: DataFrame) -> DataFrame:

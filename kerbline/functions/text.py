@@ -42,8 +42,9 @@ def blank_to_null(text: Column | str) -> Column:
 
 def is_decimal(text: str) -> str:
     """SQL for whether a text is a finite number. ``NaN``, ``Infinity``, ``1e999``, ``12,5`` and padded ones are not."""
+    is_plain = rf"{text} RLIKE r'\A{_PLAIN_DECIMAL_PATTERN}\z'"
     is_finite = f"abs(try_cast({text} AS double)) < double('inf')"
-    return rf"({text} RLIKE r'\A{_PLAIN_DECIMAL_PATTERN}\z' OR ({text} RLIKE r'\A{_DECIMAL_PATTERN}\z' AND {is_finite}))"
+    return rf"({is_plain} OR ({text} RLIKE r'\A{_DECIMAL_PATTERN}\z' AND {is_finite}))"
 
 
 def decimal(text: str) -> str:

@@ -134,12 +134,14 @@ class Cleaner:
         """
         mildest_harsh = min(self.harsh.acceleration_g, self.harsh.braking_g) * GRAVITY / MPH_TO_METRES_PER_SECOND
         steady = f"abs(speed - _before) < {min(self.spike_speed_change, mildest_harsh / 2)}D"
-        rows = derive(self._with_moves(readings, trip), _calm=f"least(speed, _before) > 0 AND {steady} AND (lat != _lat OR lon != _lon)")
-        last_zero = "if(speed <= 0, struct(ts, _before IS NOT NULL AND NOT _slight_move AS ends_any_cut), NULL)"
+        calm = f"least(speed, _before) > 0 AND {steady} AND (lat != _lat OR lon != _lon)"
+        rows = derive(self._with_moves(readings, trip), _calm=calm)
         earlier_steps = {f"_calm{back}": f"lag(_calm, {back})" for back in range(1, CALM_STEPS)}
         rows = trip.neighbours(rows, calm_from=f"lag(ts, {CALM_STEPS})", **earlier_steps)
-        rows = trip.earlier(rows, "_last_zero", "max", last_zero)
-        return rows.where(" AND ".join(["_calm", *earlier_steps, "_last_zero.ends_any_cut"])).select(*readings.columns, "calm_from")
+        zero = "if(speed <= 0, struct(ts, _before IS NOT NULL AND NOT _slight_move AS ends_any_cut), NULL)"
+        rows = trip.earlier(rows, "_last_zero", "max", zero)
+        ends_stretch = " AND ".join(["_calm", *earlier_steps, "_last_zero.ends_any_cut"])
+        return rows.where(ends_stretch).select(*readings.columns, "calm_from")
 
     def _with_moves(self, readings: DataFrame, trip: Sequence) -> DataFrame:
         """Mark the zeros at which the position moved clearly or slightly, and those that end a run of zeros."""

@@ -102,4 +102,6 @@ def with_chosen_members(archives: DataFrame, chosen: DataFrame, *details: str) -
     """
     chosen = chosen.select("archive_name", "member_no", *details)
     wanted = summarize(chosen, ["archive_name"], members=F.collect_list(F.struct("member_no", *details)))
-    return archives.select("archive_name", "body").join(F.broadcast(wanted) if is_small(chosen) else wanted, "archive_name")
+    if is_small(chosen):
+        wanted = F.broadcast(wanted)
+    return archives.select("archive_name", "body").join(wanted, "archive_name")

@@ -22,7 +22,9 @@ MEASURED_COLUMNS = READING_COLUMNS + WHEEL_COLUMNS + GPS_COLUMNS + FLAG_COLUMNS
 WHOLE_TRIPS = Sequence(["trip_id"], ["ts"])
 
 
-def along_trips(readings: DataFrame, *steps: Step, prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def along_trips(
+    readings: DataFrame, *steps: Step, prepare: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Run steps along every trip in time order. A trip has at most one reading per second."""
     return in_order(readings, ["trip_id"], ["ts"], *steps, position=second_no("ts"), prepare=prepare)
 
@@ -100,7 +102,9 @@ def _in_pieces(readings: DataFrame, cleaner: Cleaner, *steps: Step) -> DataFrame
     period = Sequence(["trip_id", "_period"], ["ts"])
     placed = readings.withColumn("_period", period_no("ts", block_rows(readings.sparkSession)))
     long_rows = placed.join(broadcast_if_small(long_trips.drop("count")), "trip_id", "left_semi")
-    first_calm = summarize(cleaner.calm_stretches(long_rows, period), period.keys, _from="min(calm_from)", _to="min(ts)")
+    first_calm = summarize(
+        cleaner.calm_stretches(long_rows, period), period.keys, _from="min(calm_from)", _to="min(ts)"
+    )
     cuts = long_rows.select(*period.keys).distinct().join(first_calm, period.keys, "left")
     cuts = Sequence(["trip_id"], ["_period"]).earlier(cuts, "_cuts_before", "sum", "int(_to IS NOT NULL)")
 

@@ -53,7 +53,8 @@ def _values(files: DataFrame, fields: list[Field]) -> DataFrame:
 
     # Going through a generator splits each line once, however many filters on its cells follow.
     rows = lines.selectExpr("*", "explode(array(split(line, ','))) AS cells")
-    return rows.selectExpr(*FILE_KEY, "written_at", "row_no", *(f"{value(field)} AS {field.column}" for field in fields))
+    values = (f"{value(field)} AS {field.column}" for field in fields)
+    return rows.selectExpr(*FILE_KEY, "written_at", "row_no", *values)
 
 
 def text_rows(files: DataFrame, fields: list[Field]) -> DataFrame:
@@ -139,7 +140,9 @@ def compare_shapes(baseline: DataFrame, candidate: DataFrame, added_columns: int
     """Per file name, whether a new run has the old run's rows and exactly ``added_columns`` more columns."""
 
     def shapes(files: DataFrame, side: str) -> DataFrame:
-        return file_shapes(files).selectExpr("file_name", f"row_count AS {side}_rows", f"column_count AS {side}_columns")
+        return file_shapes(files).selectExpr(
+            "file_name", f"row_count AS {side}_rows", f"column_count AS {side}_columns"
+        )
 
     both = shapes(baseline, "baseline").join(shapes(candidate, "candidate"), "file_name", "full")
     return both.selectExpr(
@@ -150,7 +153,8 @@ def compare_shapes(baseline: DataFrame, candidate: DataFrame, added_columns: int
         "candidate_columns",
         f"""CASE WHEN candidate_rows IS NULL THEN 'only_baseline'
                  WHEN baseline_rows IS NULL THEN 'only_candidate'
-                 WHEN candidate_rows = baseline_rows AND candidate_columns - baseline_columns = {added_columns} THEN 'same'
+                 WHEN candidate_rows = baseline_rows
+                  AND candidate_columns - baseline_columns = {added_columns} THEN 'same'
                  ELSE 'shape_differs' END AS verdict""",
     )
 

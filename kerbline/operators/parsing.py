@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.columns import summarize
 from kerbline.functions.text import DATE_PATTERN, TIME_PATTERN, bus_number, count_of, decimal
-from kerbline.runtime import materialize, spread
+from kerbline.runtime import materialize
 
 FIELD_COUNT = 16
 FRAMEWORK_MODULE = "Framework"
 
-# Below this, a scan leaves most cores idle, and shuffling raw lines is cheaper than parsing them on the rest.
-_MIN_BYTES_PER_CORE = 2 * 1024 * 1024
-
 # Where the values of a reading stand in a line, counted from 0.
 TEXT_FIELDS = {"event": 2, "application": 3, "module": 4, "status": 15}
 NUMBER_FIELDS = {"lat": 5, "lon": 6, "heading": 7, "speed": 8}
@@ -47,8 +44,7 @@ def field_count(text: str = "line") -> Column:
 
 
 def with_values(lines: DataFrame) -> DataFrame:
-    """Add ``VALUE_COLUMNS`` and ``field_count``. Empty and missing fields, and numbers that are no decimals, are null."""
-    lines = spread(lines, "file_name", split_bytes=_MIN_BYTES_PER_CORE)
+    """Add ``VALUE_COLUMNS`` and ``field_count``. Empty, missing and misshapen values are null."""
     # Going through a generator splits each line once. A plain column would be inlined into every filter on a value.
     split = lines.selectExpr("*", rf"explode(array(split({LINE_TEXT}, r'\|'))) AS _fields")
     return split.selectExpr(
@@ -100,7 +96,8 @@ def skipped_lines(lines: DataFrame) -> DataFrame:
 
 def log_dates(lines: DataFrame) -> DataFrame:
     """The ``row_count`` of records for each ``file_name``, ``bus_id`` and ``log_date``."""
-    return _by_bus_number(lines.where(IS_RECORD).groupBy("file_name", "bus", F.expr(f"{_LINE_DATE} AS log_date")).count())
+    dated = lines.where(IS_RECORD).selectExpr("file_name", "bus", f"{_LINE_DATE} AS log_date")
+    return _by_bus_number(dated.groupBy(*dated.columns).count())
 
 
 def screen_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,7 @@ Units log about once a second but drift, so plain rounding leaves some seconds d
 empty. Each parser version has its own remedy:
 
 * ``ts_nearest`` is the nearest second, halves going to the even one;
-* ``ts_lookahead`` cuts the fraction if the next record falls into the same second, and rounds otherwise;
+* ``ts_lookahead`` cuts the fraction if the next record falls into the same second, and is the nearest otherwise;
 * ``ts_gap`` also cuts it if the next record falls into the following second.
 """
 

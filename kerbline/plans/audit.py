@@ -50,4 +50,6 @@ def report_failed_files(lines: DataFrame, output: str) -> DataFrame:
         write_csv(failed, f"{output}/failed_files")
         return report
 
-    return concurrently(lines.sparkSession, judge, lambda: write_csv(audits.width_warnings(lines), f"{output}/warnings"))[0]
+    warnings = audits.width_warnings(lines)
+    report, _ = concurrently(lines.sparkSession, judge, lambda: write_csv(warnings, f"{output}/warnings"))
+    return report

@@ -11,9 +11,9 @@ from kerbline.functions.columns import derive, summarize
 from kerbline.functions.names import export_name, suffixed_name
 from kerbline.layout import curated_fields, early_fields
 from kerbline.operators import curation
+from kerbline.operators.anomalies import Cleaner
 from kerbline.operators.attribution import LogTrips
 from kerbline.operators.audits import failed_file_report
-from kerbline.operators.anomalies import Cleaner
 from kerbline.operators.ordered import max_group_rows
 from kerbline.operators.parsing import parse_lines, screen_lines, skipped_lines
 from kerbline.operators.shifts import file_trips, unmatched_log_dates
@@ -96,8 +96,12 @@ def publish_operator_files(
     """
     records, last_trips = curation.curate_last_trips(lines, curation.find_trips(lines, yard_rows), depots, cleaner)
     records = materialize(records)
-    write_records(records.join(_with_paths(last_trips).select("trip_id", "path"), "trip_id"), curated_fields(), "ts", output)
-    files = summarize(records, ["trip_id", "row_id", "route"], row_count="count(*)", first_ts="min(ts)", last_ts="max(ts)")
+    paths = last_trips.join(operator_file_paths(last_trips), ["file_name", "operator_no"]).select("trip_id", "path")
+    paths = broadcast_if_small(materialize(paths))
+    write_records(records.join(paths, "trip_id"), curated_fields(), "ts", output)
+    files = summarize(
+        records, ["trip_id", "row_id", "route"], row_count="count(*)", first_ts="min(ts)", last_ts="max(ts)"
+    )
     return files.join(last_trips, "trip_id").select(
         "file_name",
         "operator_no",
@@ -153,8 +157,9 @@ def backfill_late_shifts(
 
     before = sizes("before")
     affected = materialize(file_trips(store.read("log_dates"), late_rows).select("file_name").distinct())
+    affected_lines = lines.join(broadcast_if_small(affected), "file_name", "left_semi")
     with store.commit():
-        curate_into(store, lines.join(broadcast_if_small(affected), "file_name", "left_semi"), yard_rows, depots, cleaner)
+        curate_into(store, affected_lines, yard_rows, depots, cleaner)
     changes = sizes("after").join(before, "file_name", "left").fillna(0)
     return changes.select("file_name", "trips_before", "trips_after", "rows_before", "rows_after")
 
@@ -168,4 +173,4 @@ def _with_quarantine(lines: DataFrame, output: str, records: Callable[[], DataFr
 
 
 def _with_paths(rows: DataFrame) -> DataFrame:
-    return rows.join(operator_file_paths(rows), ["file_name", "operator_no"])
+    return rows.join(broadcast_if_small(materialize(operator_file_paths(rows))), ["file_name", "operator_no"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.names import storable_name
 from kerbline.layout import BACKUP_FIELD, curated_fields
 from kerbline.operators import exports
-from kerbline.runtime import materialize, spread
+from kerbline.runtime import materialize
 from kerbline.sinks.csv import write_csv
 from kerbline.sinks.files import write_files
 from kerbline.storage import Folder
@@ -21,7 +21,7 @@ def combine_exports(files: DataFrame, fragments: list[str], output: str) -> Data
     as many rows as the files together.
     """
     fields = [*curated_fields(), BACKUP_FIELD]
-    files = spread(exports.in_folders(files, *fragments), "file_name")
+    files = exports.in_folders(files, *fragments)
     rows = exports.text_rows(files, fields)
     write_csv(rows.selectExpr(*(f"{field.column} AS `{field.header}`" for field in fields)), output)
 
@@ -43,7 +43,7 @@ def compare_export_folders(baseline: DataFrame, candidate: DataFrame, added_colu
 
 def drop_backup_column(files: DataFrame, output: str, header: str = BACKUP_FIELD.header) -> DataFrame:
     """Write every file to ``output/<folder>/<name>`` without the column ``header``."""
-    rewritten = exports.drop_column(spread(files, "file_name"), header)
+    rewritten = exports.drop_column(files, header)
     path = F.concat_ws("/", storable_name("folder"), storable_name("file_name"))
     write_files(rewritten.select(path.alias("path"), "body"), output)
     return rewritten

@@ -17,16 +17,18 @@ from kerbline.operators.archives import (
     uploads_by_depot,
     with_chosen_members,
 )
-from kerbline.runtime import concurrently, materialize, spread
+from kerbline.runtime import concurrently, materialize
 from kerbline.sinks.csv import run_reports_folder, write_csv
 from kerbline.sinks.files import with_member_paths, write_files, write_members
 from kerbline.sources.zips import archive_contents, member_lines
 from kerbline.storage import new_folder
 
 
-def select_archives(archives: DataFrame, fleet_lists: DataFrame, first_day: date, last_day: date, output: str) -> DataFrame:
+def select_archives(
+    archives: DataFrame, fleet_lists: DataFrame, first_day: date, last_day: date, output: str
+) -> DataFrame:
     """Copy the uploads of each depot's buses, from the first to the last day, to ``output/<depot>/``."""
-    selected = uploads_by_depot(spread(archives, "archive_name"), fleet_lists, first_day, last_day)
+    selected = uploads_by_depot(archives, fleet_lists, first_day, last_day)
     path = F.concat_ws("/", storable_name("list_depot"), storable_name("archive_name"))
     copied = write_files(selected.withColumn("path", path), output)
     return copied.select("archive_name", "list_depot", "bus_id", "log_date", "size_kb", "modified_at")
@@ -34,7 +36,7 @@ def select_archives(archives: DataFrame, fleet_lists: DataFrame, first_day: date
 
 def set_aside_archives(archives: DataFrame, fragment: str, kept_folder: str, extra_folder: str) -> DataFrame:
     """Copy the objects whose name contains ``fragment`` to one folder and all others to another."""
-    files = spread(archives, "archive_name").select("archive_name", storable_name("archive_name").alias("path"), "body")
+    files = archives.select("archive_name", storable_name("archive_name").alias("path"), "body")
     is_kept = F.col("archive_name").contains(fragment)
     kept, extra = concurrently(
         archives.sparkSession,
@@ -63,7 +65,7 @@ def unpack_latest(archives: DataFrame, output: str, reports: str) -> DataFrame:
 
 def extract_archives(archives: DataFrame, output: str) -> DataFrame:
     """Unpack every readable zip into ``output``; a later member replaces an earlier one of the same name."""
-    written = unpack_latest(spread(archives, "archive_name"), output, run_reports_folder(output))
+    written = unpack_latest(archives, output, run_reports_folder(output))
     return written.select("member_name", "archive_name", "size_bytes", "sha256", "deliveries")
 
 
@@ -73,17 +75,16 @@ def extract_archives_versioned(archives: DataFrame, output: str) -> DataFrame:
     A log that was sent again is skipped, and a different one of the same name becomes ``name~v1.txt`` and so on.
     """
     output = new_folder(output)
-    archives = spread(archives, "archive_name")
     versions = materialize(member_versions(inspect_archives(archives, run_reports_folder(output))))
     # A first version whose own name looks like a later one is given its number too, which keeps all names apart.
     needs_number = F.expr(r"version_no > 0 OR member_name RLIKE r'~v\d+(\.[^./]+)?\z'")
     numbered = suffixed_name("member_name", F.format_string("~v%d", "version_no"))
-    kept = versions.dropna(subset="version_no").withColumn("name", F.coalesce(F.when(needs_number, numbered), "member_name"))
+    name = F.when(needs_number, numbered).otherwise(F.col("member_name"))
+    kept = versions.dropna(subset="version_no").withColumn("name", name)
     write_members(archives, materialize(with_member_paths(kept, "name")), output)
     return versions.select("archive_name", "member_no", "member_name", "size_bytes", "outcome", "version_no")
 
 
 def read_archive_lines(archives: DataFrame, reports: str) -> DataFrame:
     """The numbered text lines of all members of all readable zips, without unpacking them to storage."""
-    archives = spread(archives, "archive_name")
     return member_lines(with_chosen_members(archives, inspect_archives(archives, reports)))

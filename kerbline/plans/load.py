@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from kerbline.operators.archives import uploads_of_fleet, with_chosen_members
 from kerbline.operators.exports import FILE_KEY, check_files, typed_rows
 from kerbline.operators.parsing import skipped_lines
 from kerbline.plans.ingest import unpack_latest
-from kerbline.runtime import broadcast_if_small, concurrently, materialize, spread
+from kerbline.runtime import broadcast_if_small, concurrently, materialize
 from kerbline.sinks.csv import run_reports_folder, write_csv
 from kerbline.sinks.parquet import write_parquet
 from kerbline.sinks.store import Store
@@ -22,6 +23,8 @@ from kerbline.sources.zips import member_lines
 
 ROW_KEY = ["bus_id", "operator_id", "ts"]
 
+_log = logging.getLogger(__name__)
+
 
 def rows_of(files: DataFrame, chosen: DataFrame) -> DataFrame:
     """The typed rows of the files that ``chosen``, a stored list of accepted files, names."""
@@ -33,12 +36,11 @@ def load_exports(files: DataFrame, table: CatalogTable | JdbcTable, rejected_fol
 
     Any other file is rejected whole, and listed with the reason as CSV in ``rejected_folder``.
     """
-    files = spread(files, "file_name")
     checked = materialize(check_files(files))
     write_csv(checked.dropna(subset="reason").select(*FILE_KEY, "reason"), rejected_folder)
     accepted = checked.where("reason IS NULL")
     table.append(rows_of(files, accepted).drop("written_at"))
-    return accepted.selectExpr("coalesce(sum(row_count), 0)").first()[0]
+    return _reported(accepted.selectExpr("coalesce(sum(row_count), 0)").first()[0], table)
 
 
 def register_files(store: Store, files: DataFrame) -> DataFrame:
@@ -60,7 +62,6 @@ def replace_files(store: Store, files: DataFrame) -> None:
 
     Deliveries may come in any order, and one that is applied again changes nothing.
     """
-    files = spread(files, "file_name")
     with store.commit():
         newest = register_files(store, files).join(_current_files(store), [*FILE_KEY, "written_at"], "left_semi")
         newest = materialize(newest)
@@ -78,7 +79,6 @@ def merge_rows(store: Store, files: DataFrame) -> None:
     Only the delivered keys are written. Deliveries may come in any order, and one that is merged again
     changes nothing.
     """
-    files = spread(files, "file_name")
     with store.commit():
         rows = derive(rows_of(files, register_files(store, files)), deliveries="1L")
         if store.has("rows"):
@@ -86,7 +86,9 @@ def merge_rows(store: Store, files: DataFrame) -> None:
             rows = rows.unionByName(store.read("rows").join(rows, ROW_KEY, "left_semi"))
         age = ["written_at", *FILE_KEY, "row_no"]
         values = [name for name in rows.columns if name not in (*ROW_KEY, *age, "deliveries")]
-        merged = summarize(rows, ROW_KEY, newest=f"max(struct({', '.join(age + values)}))", deliveries="sum(deliveries)")
+        merged = summarize(
+            rows, ROW_KEY, newest=f"max(struct({', '.join(age + values)}))", deliveries="sum(deliveries)"
+        )
         store.replace("rows", merged.select(*ROW_KEY, "newest.*", "deliveries").selectExpr(*rows.columns), ROW_KEY)
 
 
@@ -106,7 +108,7 @@ def archives_to_warehouse(
     loaded. Rows that the table has already are passed over, so a restart loads none twice.
     """
     spark, reports = archives.sparkSession, run_reports_folder(log_folder)
-    selected = uploads_of_fleet(spread(archives, "archive_name"), fleet_lists, first_day, last_day)
+    selected = uploads_of_fleet(archives, fleet_lists, first_day, last_day)
     logs = unpack_latest(selected, log_folder, reports).where(log_date("member_name").isNotNull())
     lines = member_lines(with_chosen_members(selected, logs)).withColumnRenamed("member_name", "file_name")
     lines = materialize(lines.select("file_name", "line_no", "line", log_bus_digits("file_name").alias("bus")))
@@ -120,6 +122,13 @@ def archives_to_warehouse(
             records = records.join(loaded, ["file_name", "row_id", "ts"], "left_anti").selectExpr(*records.columns)
         return materialize(records)
 
-    records, _ = concurrently(spark, curate_new_rows, lambda: write_parquet(skipped_lines(lines), f"{reports}/quarantine"))
+    records, _ = concurrently(
+        spark, curate_new_rows, lambda: write_parquet(skipped_lines(lines), f"{reports}/quarantine")
+    )
     table.append(records)
-    return records.count()
+    return _reported(records.count(), table)
+
+
+def _reported(rows_loaded: int, table: CatalogTable | JdbcTable) -> int:
+    _log.info("loaded %d rows into %s.%s", rows_loaded, table.schema, table.table)
+    return rows_loaded

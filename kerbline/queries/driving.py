@@ -79,7 +79,9 @@ def driving_style_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_harsh_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The harsh events of each later trip, beside those that earlier trips lead one to expect."""
-    return models.expected_harsh_events(clean_trips(spark, data_dir), read_table(spark, data_dir, "trips"), LEARN_BEFORE)
+    return models.expected_harsh_events(
+        clean_trips(spark, data_dir), read_table(spark, data_dir, "trips"), LEARN_BEFORE
+    )
 
 
 def expected_trip_speed(spark: SparkSession, data_dir: str) -> DataFrame:

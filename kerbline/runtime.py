@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
-from urllib.parse import unquote
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -17,11 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import kerbline
-from kerbline.storage import Folder
 
 BROADCAST_BYTES_SETTING = "spark.kerbline.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
-SPLIT_BYTES = 128 * 1024 * 1024
 BATCH_BYTES = 16 * 1024 * 1024
 
 # The few functions that run in Python workers travel with their tasks, so executors need no install.
@@ -29,19 +27,20 @@ cloudpickle.register_pickle_by_value(kerbline)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+    """This application's part of the folder that ``spark.checkpoint.dir`` names, as a full URI.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave the setting unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named:
+        if in_use is None or urlparse(named).path not in in_use:
+            context.setCheckpointDir(named)
+    elif in_use is None:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="kerbline-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbline-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -71,18 +70,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def spread(rows: DataFrame, *keys: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """Give every core a share of an input that is costly to handle but too small for the scan to do so.
-
-    That is one with fewer files than cores and less than ``split_bytes`` per core. Larger inputs are not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    files = [] if rows.isStreaming else rows.inputFiles()
-    if 0 < len(files) < cores and sum(Folder(unquote(file)).size("") for file in files) < cores * split_bytes:
-        return rows.repartition(cores, *keys)
-    return rows
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones fill the gaps of large ones."""
     with ThreadPoolExecutor(len(actions)) as pool:

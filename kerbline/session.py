@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings are small and cleaning them is costly, so even a small shuffle should keep all cores busy.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Logs compress tenfold, so a megabyte of Parquet is already worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Let Spark drop its own checkpoint files once nothing reads them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A whole day of readings stays in a window's plain buffer instead of its sorter.
     "spark.sql.windowExec.buffer.in.memory.threshold": "100000",
     # Recording a Python call site for every column makes plans five times slower to build.
@@ -23,5 +27,4 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(name: str = "kerbline", settings: dict[str, str] | None = None) -> SparkSession:
     """Get a session with the recommended settings; ``settings`` add to them or override them."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()

@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.functions.columns import derive
 from kerbline.functions.names import export_name, storable_name, suffixed_name
 from kerbline.layout import Field
 from kerbline.sinks.files import write_text_files
@@ -30,7 +31,7 @@ def operator_file_paths(rows: DataFrame) -> DataFrame:
 
     That is the export name. Logs such as ``a`` and ``a.txt`` would share one, so later ones get a number.
     """
-    files = rows.select("file_name", "operator_no").distinct().withColumn("path", export_name("file_name", "operator_no"))
+    files = derive(rows.select("file_name", "operator_no").distinct(), path=export_name("file_name", "operator_no"))
     place = F.row_number().over(Window.partitionBy("path").orderBy(F.desc("file_name"), "operator_no"))
     unique = F.coalesce(F.when(place > 1, suffixed_name("path", F.format_string("~%d", place))), "path")
     return files.withColumn("path", unique).withColumn("path", storable_name("path"))

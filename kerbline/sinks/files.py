@@ -12,6 +12,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,12 +46,17 @@ def write_text_files(lines: DataFrame, folder: str, header: str) -> None:
     """
     target = Folder(folder)
 
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+        for batch in batches:
+            paths = pc.run_end_encode(batch["path"])
+            grouped = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], batch["line"])
+            yield from zip(paths.values.to_pylist(), pc.binary_join(grouped, b"").to_pylist())
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["line"].to_pylist()))
-        for path, group in groupby(rows, itemgetter(0)):
+        for path, group in groupby(pieces(batches), itemgetter(0)):
             with target.create(path) as stream:
                 stream.write(f"{header}\n".encode())
-                stream.writelines(map(itemgetter(1), group))
+                stream.writelines(piece for _, piece in group)
         return iter(())
 
     ordered = lines.repartition("path").sortWithinPartitions("path", "position")
@@ -70,7 +76,8 @@ def with_member_paths(members: DataFrame, name: str = "member_name", written: Da
         below_files = _parents(paths).join(written.selectExpr("path AS parent"), "parent", "left_semi")
         blocked = blocked.union(_parents(written).select("parent")).union(below_files.select("path"))
     placed = members.join(blocked.distinct().selectExpr("parent AS path", "true AS _blocked"), "path", "left")
-    return placed.withColumn("path", F.coalesce(F.when(F.col("_blocked"), escaped_name("path")), "path")).drop("_blocked")
+    path = F.when(F.col("_blocked"), escaped_name("path")).otherwise(F.col("path"))
+    return placed.withColumn("path", path).drop("_blocked")
 
 
 def _parents(files: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ small JSON file that lists the folders of all tables. A job that stops halfway t
 nothing, and a change costs as much as its own rows, however large the table is. Readers take each
 key from the last change that replaced it; :meth:`Store.compact` folds the changes into one.
 
-A store has one writer at a time.
+Jobs may take turns at writing to a store, but only one may be within a commit at a time.
 """
 
 from __future__ import annotations
@@ -62,12 +62,14 @@ class Store:
         changes = self._state["tables"][table]["changes"]
         if len(changes) > 1:
             holders = self._files(table, "keys", changes).join(keys, keys.columns, "left_semi")
-            changes = [changes[number] for number in holders.selectExpr("collect_set(_change)").first()[0]] or changes[:1]
+            numbers = holders.selectExpr("collect_set(_change)").first()[0]
+            changes = [changes[number] for number in numbers or [0]]
         return self._files(table, "rows", changes).join(splittable(keys), keys.columns, "left_semi").drop("_change")
 
     @contextmanager
     def commit(self, batch_id: int | None = None) -> Iterator[None]:
         """Publish the changes made in this block together, or none of them. Within it, reads see them."""
+        self._load()
         try:
             yield
             self._state["number"] += 1

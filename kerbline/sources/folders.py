@@ -59,11 +59,13 @@ def read_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
     return filled.unionByName(map_files(spark.range(0, 1, 1, 1), empty_files, _BINARY_FILE_SCHEMA))
 
 
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that appear in a folder or below it, as a stream. They must be moved into it whole."""
+def stream_files(
+    spark: SparkSession, folder: str, recursive: bool = False, files_per_batch: int | None = None
+) -> DataFrame:
+    """The files that appear in a folder, as a stream. They must be moved into it whole."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     # A file counts however old it claims to be; by default Spark forgets those a week behind the newest.
-    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", **batch_limit(spark, files_per_batch)}
+    options = {"recursiveFileLookup": recursive, "maxFileAge": "36500d", **batch_limit(spark, files_per_batch)}
     return reader.options(**options).load(Folder(folder).location)
 
 
@@ -85,7 +87,8 @@ def as_log_lines(files: DataFrame) -> DataFrame:
             yield file | piece
 
     logs = files.selectExpr(f"{_NAME} AS file_name", f"{_MODIFIED} AS arrived_at", "content")
-    return _with_bus(split_pieces(map_files(logs, decode, f"file_name string, arrived_at timestamp_ntz, {PIECE_SCHEMA}")))
+    pieces = map_files(logs, decode, f"file_name string, arrived_at timestamp_ntz, {PIECE_SCHEMA}")
+    return _with_bus(split_pieces(pieces))
 
 
 def read_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,8 +124,9 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
         f"{_MODIFIED} AS published_at",
         f"{_CSV_RECORDS} AS records",
     )
-    headed = derive(sheets, header=f"transform({_CSV_CELLS.format('get(records, 0)')}, name -> trim(name))")
-    rows = headed.dropna(subset="service_date").selectExpr("* EXCEPT (records)", "posexplode(records) AS (place, record)")
+    dated = sheets.dropna(subset="service_date")
+    headed = derive(dated, header=f"transform({_CSV_CELLS.format('get(records, 0)')}, name -> trim(name))")
+    rows = headed.selectExpr("* EXCEPT (records)", "posexplode(records) AS (place, record)")
     return derive(rows.where("place > 0"), cells=_CSV_CELLS.format("record")).selectExpr(
         f"unix_date(service_date) * {ROWS_PER_SHEET}L + place AS row_id",
         "service_date",

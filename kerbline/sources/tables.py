@@ -22,11 +22,15 @@ SCHEMAS = {
     "export_files": "folder string, file_name string, written_at timestamp_ntz, body string",
 }
 
+# The tables whose rows are whole files.
+_FILE_NAME_COLUMNS = {"log_archives": "archive_name", "export_files": "file_name"}
+
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spread(rows, _FILE_NAME_COLUMNS[name]) if name in _FILE_NAME_COLUMNS else rows
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -40,6 +44,15 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.parquet(f"{folder}/{{{name}}}.parquet")
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a small scan whose rows are whole files, and so costly to handle.
+
+    A scan with more splits than there are cores is left alone: large inputs are not shuffled for this.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+
+
 def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
     """The option that keeps a file stream from taking a whole backlog as one batch."""
     if files_per_batch:

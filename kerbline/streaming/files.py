@@ -10,13 +10,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from kerbline.functions.columns import summarize
-from kerbline.operators.archives import DELIVERY_ORDER, archive_outcomes, latest_members, members
 from kerbline.operators.anomalies import Cleaner
+from kerbline.operators.archives import DELIVERY_ORDER, archive_outcomes, latest_members, members
 from kerbline.plans.curate import curate_into
 from kerbline.plans.load import register_files, rows_of
 from kerbline.runtime import concurrently, materialize
 from kerbline.sinks.files import with_member_paths, write_members
 from kerbline.sinks.store import Store
+from kerbline.sources.tables import spread
 from kerbline.sources.zips import archive_contents
 from kerbline.streaming.inbox import Arrivals
 from kerbline.streaming.runner import run_stream
@@ -41,7 +42,8 @@ def extract_arriving_archives(arrivals: Arrivals, output: str, store: Store, eve
             latest = store.replace("members", latest, ["member_name"])
             write_members(archives, latest.join(arrived, DELIVERY_ORDER, "left_semi"), output)
 
-        concurrently(store.spark, unpack, lambda: store.replace("archives", archive_outcomes(contents), ["archive_name"]))
+        outcomes = archive_outcomes(contents)
+        concurrently(store.spark, unpack, lambda: store.replace("archives", outcomes, ["archive_name"]))
 
     def clear(batch: DataFrame) -> None:
         arrivals.clear(batch, store.last_change("archives").where("outcome = 'extracted'").select("archive_name"))
@@ -80,9 +82,7 @@ def load_arriving_exports(files: DataFrame, store: Store, every: str | None = No
     """
 
     def apply(batch: DataFrame) -> None:
-        cores = store.spark.sparkContext.defaultParallelism
-        if batch.rdd.getNumPartitions() <= cores:
-            batch = batch.repartition(cores, "file_name")
+        batch = spread(batch, "file_name")
         store.append("rows", rows_of(batch, register_files(store, batch)).drop("written_at"))
 
     run_stream(files, store, apply, every=every)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -14,8 +15,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import summarize
-from kerbline.runtime import map_files, materialize, spread
+from kerbline.functions.columns import derive, first_per_group, summarize
+from kerbline.runtime import map_files, materialize
 from kerbline.sources.folders import stream_files
 from kerbline.sources.tables import SCHEMAS
 from kerbline.storage import Folder, OwnFolder
@@ -24,7 +25,7 @@ LINES_PER_PIECE = 100_000
 PIECES_PER_TASK = 500
 OBJECTS_PER_NOTICE_FILE = 10_000
 
-_NOTICES_SCHEMA = "name string, sender string, pieces array<string>"
+_NOTICES_SCHEMA = "name string, sender string, sent_ns bigint, pieces array<string>"
 
 
 class Arrivals(Protocol):
@@ -42,7 +43,7 @@ class Arrivals(Protocol):
 
 @dataclass(frozen=True)
 class WatchedFolder:
-    """A folder that others put files into. The job remembers which it has seen and never removes any."""
+    """A folder that others put files into. The job takes each name once and never removes a file."""
 
     spark: SparkSession
     folder: str
@@ -50,7 +51,7 @@ class WatchedFolder:
     files_per_batch: int | None = None
 
     def stream(self) -> DataFrame:
-        return stream_files(self.spark, self.folder, self.files_per_batch)
+        return stream_files(self.spark, self.folder, files_per_batch=self.files_per_batch)
 
     def clear(self, batch: DataFrame, names: DataFrame) -> None:
         """The files belong to the folder's owner."""
@@ -90,10 +91,10 @@ class Inbox:
 
         if "line_no" in rows.columns:
             rows = rows.repartition(name, F.expr(f"line_no div {LINES_PER_PIECE}")).sortWithinPartitions(name)
-        else:
-            rows = spread(rows, name)
+        # A retried task names its pieces anew, so the list is stored before any of it is announced.
         pieces = materialize(rows.mapInArrow(write, "name string, piece string"))
-        notices = summarize(pieces, ["name"], pieces="collect_list(piece)").withColumn("sender", F.lit(own.name))
+        notices = summarize(pieces, ["name"], pieces="collect_list(piece)")
+        notices = derive(notices, sender=F.lit(own.name), sent_ns=F.lit(time.time_ns()))
         notices.write.option("maxRecordsPerFile", OBJECTS_PER_NOTICE_FILE).parquet(self._path("notices"), mode="append")
 
     def stream(self) -> DataFrame:
@@ -101,6 +102,7 @@ class Inbox:
         return reader.parquet(self._path("notices"))
 
     def fetch(self, batch: DataFrame) -> DataFrame:
+        """The rows of a batch's objects. Of one that was delivered again, only the newest delivery counts."""
         objects = Folder(self._path("objects"))
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,8 +110,11 @@ class Inbox:
                 for path in paths["path"].to_pylist():
                     yield from pq.ParquetFile(io.BytesIO(objects.read(path))).iter_batches(use_threads=False)
 
-        paths = batch.selectExpr("sender", "explode(pieces) AS piece").selectExpr("concat(sender, '/', piece) AS path")
-        tasks = max(self.spark.sparkContext.defaultParallelism, paths.count() // PIECES_PER_TASK)
+        newest = first_per_group(batch, ["name"], [F.desc("sent_ns")])
+        paths = newest.selectExpr("explode(transform(pieces, piece -> concat(sender, '/', piece))) AS path")
+        piece_count = batch.selectExpr("coalesce(sum(size(pieces)), 0)").first()[0]
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = cores * (1 + piece_count // (cores * PIECES_PER_TASK))
         return materialize(paths.repartition(tasks, "path").mapInArrow(read, self.schema))
 
     def clear(self, batch: DataFrame, names: DataFrame) -> None:
@@ -126,7 +131,8 @@ class Inbox:
 
     def waiting(self) -> DataFrame:
         """The ``name`` of every object that was delivered and not cleared."""
-        notices, cleared = (self.spark.read.schema(_NOTICES_SCHEMA).parquet(self._path(n)) for n in ("notices", "cleared"))
+        reader = self.spark.read.schema(_NOTICES_SCHEMA)
+        notices, cleared = reader.parquet(self._path("notices")), reader.parquet(self._path("cleared"))
         return notices.join(cleared, ["name", "pieces"], "left_anti").select("name")
 
     def _path(self, name: str) -> str:

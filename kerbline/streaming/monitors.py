@@ -78,7 +78,7 @@ def track_logging_sessions(
     """Keep ``sessions`` current: each bus's stretches of unbroken logging. A late log can extend or join them."""
 
     def apply(batch: DataFrame) -> None:
-        # Records within one period of the gap's length share a session, so a bus is reduced to these before any shuffle.
+        # Records within one period of the gap's length share a session, so only periods are shuffled.
         periods = summarize(
             record_times(batch).dropna(subset="bus_id"),
             ["bus_id", period_no("logged_at", gap_seconds).alias("period")],
@@ -115,7 +115,7 @@ def raise_harsh_alerts(
 
 
 def match_log_dates(dates: DataFrame, published: DataFrame) -> DataFrame:
-    """For log dates with their ``arrived_at``, how many ``shifts`` were published for them, and how many late.
+    """For log dates with their ``arrived_at``, how many ``shifts`` were published for them, and ``at`` what times.
 
     Arrivals and publications of a bus-day are put on one time line, so a hot bus makes no pairs.
     """
@@ -126,9 +126,7 @@ def match_log_dates(dates: DataFrame, published: DataFrame) -> DataFrame:
         return day.overall(rows, "last_published", "max", "if(is_log, NULL, at)")
 
     arrivals = dates.selectExpr("bus_id", "log_date", "arrived_at AS at", "true AS is_log", "file_name", "0L AS shifts")
-    sheets = published.selectExpr(
-        "bus_id", "log_date", "published_at AS at", "false AS is_log", "'' AS file_name", "shifts"
-    )
+    sheets = derive(published, is_log="false", file_name="''")
     events = materialize(derive(arrivals.unionByName(sheets), bus_key="coalesce(bus_id, -1)"))
     counted = in_order(events, ["bus_key", "log_date"], ["at", "is_log", "file_name"], count_shifts)
     return derive(counted.where("is_log"), late_shifts="shift_count - coalesce(in_time, 0)").selectExpr(
@@ -159,7 +157,7 @@ def retry_late_sheets(lines: DataFrame, yard_rows: DataFrame, store: Store, ever
         logs = with_group_values(logged.join(touched, "file_name", "left_semi"), ["file_name"], arrived_at="max(at)")
         dates = materialize(logs.dropna(subset="log_date").select("file_name", *day, "arrived_at").distinct())
         published = summarize(listed.join(dates, day, "left_semi"), [*day, "at"], shifts="sum(count)")
-        store.replace("matches", match_log_dates(dates, published.withColumnRenamed("at", "published_at")), ["file_name"])
+        store.replace("matches", match_log_dates(dates, published), ["file_name"])
 
     arrivals = lines.selectExpr("true AS is_log", "file_name", "bus", f"{RECORD_DATE} AS log_date", "arrived_at AS at")
     publications = shift_windows(yard_rows, "published_at").selectExpr(

@@ -8,4 +8,6 @@ from tests.brute import files, logs, quality, trips
 
 def expected_rows(name, tables):
     """The rows of the query ``name``."""
-    return list(next(getattr(module, name) for module in (files, logs, quality, trips) if hasattr(module, name))(tables))
+    return list(
+        next(getattr(module, name) for module in (files, logs, quality, trips) if hasattr(module, name))(tables)
+    )

@@ -87,4 +87,10 @@ def depot_of(tables, code):
 def report_columns(tables, code, ts):
     depot = depot_of(tables, code)
     flags = {"division_" + name.lower().replace(" ", "_"): depot["division"] == name for name in DIVISIONS}
-    return {"uts_depot": code, **depot, **flags, "datetime_hour": ts.replace(minute=0, second=0), "hour_of_day": ts.hour}
+    return {
+        "uts_depot": code,
+        **depot,
+        **flags,
+        "datetime_hour": ts.replace(minute=0, second=0),
+        "hour_of_day": ts.hour,
+    }

@@ -27,7 +27,13 @@ HEADER_TYPES = {
     "Hour of the Day": "int",
     **dict.fromkeys(["map_grouping", "map_grouping_unique"], "string"),
 }
-_RENAMED = {"Long": "lon", "DateTime": "ts", "Operator": "operator_id", "UTSDepot": "uts_depot", "Hour of the Day": "hour_of_day"}
+_RENAMED = {
+    "Long": "lon",
+    "DateTime": "ts",
+    "Operator": "operator_id",
+    "UTSDepot": "uts_depot",
+    "Hour of the Day": "hour_of_day",
+}
 
 
 def _unzip(archive):
@@ -48,7 +54,9 @@ def _unzip(archive):
 def deliveries(archives):
     """The members of the readable zips by name, in the order of their delivery."""
     zips = (archive for archive in archives if archive["archive_name"].endswith(".zip"))
-    return grouped((member for archive in zips for member in _unzip(archive) or []), "member_name", order=DELIVERY_ORDER)
+    return grouped(
+        (member for archive in zips for member in _unzip(archive) or []), "member_name", order=DELIVERY_ORDER
+    )
 
 
 def decoded_lines(content):
@@ -63,7 +71,11 @@ def archive_manifest(t):
         row = dict.fromkeys(["bus_id", "short_bus_id", "digits_lost", "log_date", "delay_days"])
         if named := log_name(archive["archive_name"]):
             short = int(archive["archive_name"][13:17])
-            row = dict(zip(row, [named[0], short, short != named[0], named[1], (archive["modified_at"].date() - named[1]).days]))
+            row = dict(
+                zip(
+                    row, [named[0], short, short != named[0], named[1], (archive["modified_at"].date() - named[1]).days]
+                )
+            )
         yield {"archive_name": archive["archive_name"], **row, "size_kb": math.ceil(len(archive["body"]) / 1024)}
 
 
@@ -72,7 +84,11 @@ def select_archives(t):
     for archive, row in zip(t.log_archives, archive_manifest(t)):
         if row["log_date"] and date(2024, 4, 24) <= row["log_date"] <= date(2024, 4, 30):
             for depot in (depot for bus_id, depot in listed if bus_id == row["bus_id"]):
-                yield {**pick(row, "archive_name bus_id log_date size_kb"), "list_depot": depot, **pick(archive, "modified_at")}
+                yield {
+                    **pick(row, "archive_name bus_id log_date size_kb"),
+                    "list_depot": depot,
+                    **pick(archive, "modified_at"),
+                }
 
 
 def set_aside_archives(t):
@@ -104,7 +120,12 @@ def stream_extract_archives(t):
         members = _unzip(archive) if is_zip else []
         outcome = "skipped" if not is_zip else "unreadable" if members is None else "extracted" if members else "empty"
         sizes = [member["size_bytes"] for member in members or []]
-        yield {**pick(archive, "archive_name"), "outcome": outcome, "member_count": len(sizes), "unpacked_bytes": sum(sizes)}
+        yield {
+            **pick(archive, "archive_name"),
+            "outcome": outcome,
+            "member_count": len(sizes),
+            "unpacked_bytes": sum(sizes),
+        }
 
 
 def archive_lines(t):
@@ -161,7 +182,8 @@ def _typed(cell, header):
         limit = 2**63 if kind == "bigint" else 2**31
         value = int(cell) if re.fullmatch("[0-9]+", cell) and int(cell) < limit else None
     else:
-        value = {"double": decimal, "timestamp_ntz": timestamp, "boolean": {"True": True, "False": False}.get}[kind](cell)
+        readers = {"double": decimal, "timestamp_ntz": timestamp, "boolean": {"True": True, "False": False}.get}
+        value = readers[kind](cell)
     if value is None:
         raise ValueError(f"{header} is no {kind}")
     return value
@@ -221,13 +243,16 @@ def replace_redelivered_exports(t):
 
 def upsert_export_rows(t):
     rows = ({**row, "written_at": file["written_at"]} for file in _accepted(t) for row in file["rows"])
-    for copies in grouped(rows, "bus_id", "operator_id", "ts", order=["written_at", "folder", "file_name", "row_no"]).values():
+    age = ["written_at", "folder", "file_name", "row_no"]
+    for copies in grouped(rows, "bus_id", "operator_id", "ts", order=age).values():
         columns = "bus_id operator_id ts folder file_name row_no route speed gps_speed map_grouping"
         yield {**pick(copies[-1], columns), "deliveries": len(copies)}
 
 
 def combine_exports(t):
-    week = (file for file in t.export_files if "Curated" in file["folder"] and "2024-04-24 - 2024-04-30" in file["folder"])
+    week = (
+        file for file in t.export_files if "Curated" in file["folder"] and "2024-04-24 - 2024-04-30" in file["folder"]
+    )
     return [row for file in week for row in _text_rows(file)]
 
 
@@ -235,7 +260,9 @@ def reconcile_export_counts(t):
     counted = []
     for file in t.export_files:
         header, rows = _table(file)
-        for key in (("file", file["folder"], file["file_name"]), ("folder", file["folder"], None), ("total", None, None)):
+        for key in (
+            ("file", file["folder"], file["file_name"]), ("folder", file["folder"], None), ("total", None, None)
+        ):
             counted.append({"key": key, "rows": len(rows), "width": len(header)})
     for key, files in grouped(counted, "key", order=["width"]).items():
         totals = {"file_count": len(files), "row_count": sum(file["rows"] for file in files)}
@@ -252,12 +279,13 @@ def compare_export_folders(t):
     for name in {*runs["baseline"], *runs["candidate"]}:
         row = {"file_name": name}
         for side, files in runs.items():
-            row[f"{side}_columns"], row[f"{side}_rows"] = map(len, _table(files[name])) if name in files else (None, None)
+            shape = map(len, _table(files[name])) if name in files else (None, None)
+            row[f"{side}_columns"], row[f"{side}_rows"] = shape
         if None in row.values():
             yield {**row, "verdict": "only_baseline" if name in runs["baseline"] else "only_candidate"}
         else:
-            is_same = (row["baseline_rows"], row["baseline_columns"] + 15) == (row["candidate_rows"], row["candidate_columns"])
-            yield {**row, "verdict": "same" if is_same else "shape_differs"}
+            added = [row[f"candidate_{size}"] - row[f"baseline_{size}"] for size in ("rows", "columns")]
+            yield {**row, "verdict": "same" if added == [0, 15] else "shape_differs"}
 
 
 def export_comparison_summary(t):
@@ -275,7 +303,11 @@ def diff_export_rows(t):
     baseline, candidate = _run(t, "Baseline"), _run(t, "Candidate")
     for name in baseline.keys() & candidate.keys():
         old, new = (
-            {ts: pick(rows[0], "lat lon heading speed acceleration") for ts, rows in grouped(_text_rows(file), "ts").items() if ts}
+            {
+                ts: pick(rows[0], "lat lon heading speed acceleration")
+                for ts, rows in grouped(_text_rows(file), "ts").items()
+                if ts
+            }
             for file in (baseline[name], candidate[name])
         )
         for ts in (ts for ts in {*old, *new} if old.get(ts) != new.get(ts)):

@@ -224,7 +224,9 @@ def publish_operator_files(t):
 
 def failed_file_report(t):
     for file_name, lines in grouped(t.log_lines, "file_name", order=["line_no"]).items():
-        data = {line["line_no"]: fields_of(line) for line in lines if fields_of(line) != [""] and line["line"][0] != ">"}
+        data = {
+            line["line_no"]: fields_of(line) for line in lines if fields_of(line) != [""] and line["line"][0] != ">"
+        }
         stamped = {number: fields for number, fields in data.items() if 2 <= len(fields) <= 16 and all(fields[:2])}
         bad_times = [number for number, fields in stamped.items() if not logged_at(fields)]
         if not data:
@@ -277,7 +279,9 @@ def curate_logs_module_fill(t):
 
 
 def compare_parser_versions(t):
-    versions = [grouped(rows(t), "file_name") for rows in (curate_logs_framework_only, curate_logs_module_fill, curate_logs)]
+    versions = [
+        grouped(rows(t), "file_name") for rows in (curate_logs_framework_only, curate_logs_module_fill, curate_logs)
+    ]
     for file_name, line_count in Counter(line["file_name"] for line in t.log_lines).items():
         first, second, current = (version.get(file_name, []) for version in versions)
         old, new = {row["ts"] for row in second}, {row["ts"] for row in current}

@@ -8,7 +8,8 @@ from statistics import fmean
 from tests.brute import logs
 from tests.brute.basics import bus_number, distinct, grouped, log_name, pick, seconds
 
-_ESCAPES = {code: f"\\x{code:02x}" for code in [*range(0x20), *range(0x7F, 0xA1), 0xAD]} | {9: "\\t", 10: "\\n", 13: "\\r"}
+_ESCAPES = {code: f"\\x{code:02x}" for code in [*range(0x20), *range(0x7F, 0xA1), 0xAD]}
+_ESCAPES |= {9: "\\t", 10: "\\n", 13: "\\r"}
 _FAULTS = {
     "wrong_width": lambda text: text.count("|") != 15,
     "unknown_date": lambda text: len(text) < 10 or not text.startswith("2024-04-"),
@@ -39,13 +40,20 @@ def audit_marker_lines(t):
 
 def distinct_bad_lines(t):
     for number, (text, rows) in enumerate(sorted(grouped(_findings(t, _is_bad), "line_content").items()), 1):
-        yield {"line_content": text, "occurrences": len(rows), "file_count": distinct(rows, "file_name"), "sort_no": number}
+        yield {
+            "line_content": text,
+            "occurrences": len(rows),
+            "file_count": distinct(rows, "file_name"),
+            "sort_no": number,
+        }
 
 
 def stream_line_quality(t):
     lines = ({**line, "hour": line["arrived_at"].replace(minute=0, second=0, microsecond=0)} for line in t.log_lines)
     for (hour, bus), rows in grouped(lines, "hour", "bus").items():
-        counts = {name: sum(test(row["line"]) for row in rows) for name, test in {**_FAULTS, "bad_lines": _is_bad}.items()}
+        counts = {
+            name: sum(test(row["line"]) for row in rows) for name, test in {**_FAULTS, "bad_lines": _is_bad}.items()
+        }
         yield {"arrival_hour": hour, "bus": bus, "line_count": len(rows), **counts}
 
 
@@ -103,7 +111,12 @@ def split_fused_lines(t):
         if text.count("|") > 15 and not text.startswith(">"):
             cuts = [0, *(place for place in range(1, len(text)) if start.match(text, place)), len(text)]
             for number, piece in enumerate((text[a:b] for a, b in pairwise(cuts)), 1):
-                yield {**pick(line, "file_name line_no"), "piece_no": number, "piece": piece, "usable": piece.count("|") == 15}
+                yield {
+                    **pick(line, "file_name line_no"),
+                    "piece_no": number,
+                    "piece": piece,
+                    "usable": piece.count("|") == 15,
+                }
 
 
 def resent_log_lines(t):
@@ -141,7 +154,9 @@ def stream_logging_sessions(t):
 
 
 def unmatched_log_dates(t):
-    listed = {day: {bus_number(row["bus"]) for row in rows} for day, rows in grouped(t.yard_rows, "service_date").items()}
+    listed = {
+        day: {bus_number(row["bus"]) for row in rows} for day, rows in grouped(t.yard_rows, "service_date").items()
+    }
     for (_, bus_id, day), rows in grouped(logs.parse_log_lines(t), "file_name", "bus_id", "log_date").items():
         if (bus_id, day) not in logs.shifts_by_day(t):
             is_listed = bus_id is not None and bus_id in listed.get(day, ())
@@ -150,7 +165,9 @@ def unmatched_log_dates(t):
 
 
 def stream_retry_late_sheets(t):
-    arrivals = {name: max(line["arrived_at"] for line in lines) for name, lines in grouped(t.log_lines, "file_name").items()}
+    arrivals = {
+        name: max(line["arrived_at"] for line in lines) for name, lines in grouped(t.log_lines, "file_name").items()
+    }
     published = {row["row_id"]: row["published_at"] for row in t.yard_rows}
     for file_name, bus_id, day in grouped(logs.parse_log_lines(t), "file_name", "bus_id", "log_date"):
         arrived = arrivals[file_name]
@@ -189,14 +206,22 @@ def off_shift_movement(t):
     for rows in grouped(off_duty, "bus_id", "move_date", order=["ts"]).values():
         counts = {"moving_seconds": distinct(rows, "ts"), "file_count": distinct(rows, "file_name")}
         top = max(row["speed"] for row in rows) * 3600 / 5280
-        yield {**pick(rows[0], "bus_id move_date"), **counts, "first_ts": rows[0]["ts"], "last_ts": rows[-1]["ts"], "max_speed": top}
+        yield {
+            **pick(rows[0], "bus_id move_date"),
+            **counts,
+            "first_ts": rows[0]["ts"],
+            "last_ts": rows[-1]["ts"],
+            "max_speed": top,
+        }
 
 
 def shift_log_coverage(t):
     records = _records_by_bus(t)
     for shift in logs.shift_windows(t):
         start, end = shift["pull_out"], shift["pull_in"]
-        rows = [row for row in records.get(shift["bus_id"], []) if start <= row["logged_at"].replace(microsecond=0) <= end]
+        rows = [
+            row for row in records.get(shift["bus_id"], []) if start <= row["logged_at"].replace(microsecond=0) <= end
+        ]
         heard = sorted({row["logged_at"].replace(microsecond=0) for row in rows})
         yield {
             **pick(shift, "row_id bus_id"),

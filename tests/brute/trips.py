@@ -10,7 +10,7 @@ from tests.brute import rules
 from tests.brute.basics import distinct, grouped, pick, report_columns, seconds, speed_cap
 
 READING = "trip_id ts lat lon heading speed"
-FLAGS = "harsh_acceleration harsh_acceleration_unique harsh_braking harsh_braking_unique map_grouping map_grouping_unique"
+FLAGS = " ".join(f"{name} {name}_unique" for name in ("harsh_acceleration", "harsh_braking", "map_grouping"))
 
 
 @cache
@@ -55,7 +55,9 @@ def _steps(trip):
 
 def by_cell(rows):
     fixed = (row for row in rows if row["lat"] or row["lon"])
-    return grouped(({**row, "cell": (math.floor(row["lat"] * 1000), math.floor(row["lon"] * 1000))} for row in fixed), "cell")
+    return grouped(
+        ({**row, "cell": (math.floor(row["lat"] * 1000), math.floor(row["lon"] * 1000))} for row in fixed), "cell"
+    )
 
 
 def with_trips(t, rows):
@@ -204,9 +206,13 @@ def harsh_event_map(t):
 
 
 def hotspots_of(cells):
-    events = {(cell["cell_lat"], cell["cell_lon"]): cell["acceleration_events"] + cell["braking_events"] for cell in cells}
+    events = {
+        (cell["cell_lat"], cell["cell_lon"]): cell["acceleration_events"] + cell["braking_events"] for cell in cells
+    }
     overall = Fraction(sum(events.values()), sum(cell["readings"] for cell in cells) or 1)
-    hot = {key for cell, (key, n) in zip(cells, events.items()) if n >= 2 and Fraction(n, cell["readings"]) >= 2 * overall}
+    hot = {
+        key for cell, (key, n) in zip(cells, events.items()) if n >= 2 and Fraction(n, cell["readings"]) >= 2 * overall
+    }
     while hot:
         anchor = min(hot)
         spot = [anchor]
@@ -266,7 +272,9 @@ def speeding_episodes(t):
 def speed_sensor_calibration(t):
     steps = (b for trip in _measured(t).values() for _, b, length in _steps(trip) if length == 1)
     moving = (row for row in steps if row["speed"] > rules.MIN_SPEED)
-    agreed = (row for row in moving if row["speed"] <= 1.75 * row["gps_speed"] and row["gps_speed"] <= 1.75 * row["speed"])
+    agreed = (
+        row for row in moving if row["speed"] <= 1.75 * row["gps_speed"] and row["gps_speed"] <= 1.75 * row["speed"]
+    )
     for bus_id, rows in grouped(with_trips(t, agreed), "bus_id").items():
         if len(rows) >= 10:
             gain = sum(row["speed"] * row["gps_speed"] for row in rows) / sum(row["gps_speed"] ** 2 for row in rows)

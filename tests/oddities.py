@@ -1,4 +1,4 @@
-"""Small input tables full of edge cases. All of it, the damaged text and archives included, is made up for the tests."""
+"""Small input tables full of edge cases. All of it, damaged text and archives too, is made up for the tests."""
 
 import io
 import random
@@ -17,7 +17,7 @@ NOON = datetime(2024, 4, 25, 12)
 
 
 def erratic_drive(rng, start, length):
-    """Readings (ts, lat, lon, heading, mph) in which zeros, spikes, frozen fixes and jumps follow each other closely."""
+    """Readings (ts, lat, lon, heading, mph) crowded with zeros, spikes, frozen fixes and jumps."""
     ts, lat, lon, speed = start, 41.3, -52.6, 20.0
     for _ in range(length):
         step = rng.choice([1] * 12 + [2, 3, 10, 11])
@@ -42,7 +42,9 @@ def driven_log(rng, start, length):
     """Lines of a drive, with other modules, halves of seconds, gaps in the values and lines out of order."""
     lines = []
     for ts, lat, lon, heading, mph in erratic_drive(rng, start, length):
-        for module in rng.choice([["Framework"]] * 4 + [["Framework", "Doors"], ["Gnss"], ["", "Framework", "framework"]]):
+        for module in rng.choice(
+            [["Framework"]] * 4 + [["Framework", "Doors"], ["Gnss"], ["", "Framework", "framework"]]
+        ):
             moment = ts + timedelta(milliseconds=rng.choice([0, 120, 499, 500, 500, 501, 960]))
             speed = rng.choice([f"{mph * 22 / 15:.4f}"] * 14 + ["0", ""])
             lines.append(log_line(moment, module, lat, lon, heading, speed, rng.choice(["ok"] * 20 + [""])) + "\r")
@@ -62,9 +64,8 @@ def zipped(*members):
 def export_body(seconds, headers=tuple(HEADER_TYPES), end="\n", **cells):
     """A CSV file with one row for each of ``seconds``; ``cells`` override the last row's values by header."""
     usual = {"double": "1.5", "bigint": "7", "int": "9", "boolean": "False", "string": "None"}
-    rows = [
-        {name: usual.get(HEADER_TYPES.get(name), f"2024-04-24 09:00:{second:02}") for name in headers} for second in seconds
-    ]
+    times = (f"2024-04-24 09:00:{second:02}" for second in seconds)
+    rows = [{name: usual.get(HEADER_TYPES.get(name), time) for name in headers} for time in times]
     for row in rows[-1:]:
         row.update(cells)
     return "".join(",".join(line) + end for line in [headers, *([row[name] for name in headers] for row in rows)])
@@ -72,7 +73,23 @@ def export_body(seconds, headers=tuple(HEADER_TYPES), end="\n", **cells):
 
 def _damaged_lines():
     at = datetime(2024, 4, 24, 10, 0, 30, 250_000)
-    numbers = ["NaN", "Infinity", "12,5", " 1", "1.", ".5", "+1.5", "1e-05", "1E2", "1e999", "1d", "0x1p3", "-0", "٣", "9" * 400]
+    numbers = [
+        "NaN",
+        "Infinity",
+        "12,5",
+        " 1",
+        "1.",
+        ".5",
+        "+1.5",
+        "1e-05",
+        "1E2",
+        "1e999",
+        "1d",
+        "0x1p3",
+        "-0",
+        "٣",
+        "9" * 400,
+    ]
     stamps = [
         "2024-04-31|10:00:00.000",
         "2024-04-24|24:00:00.000",
@@ -93,7 +110,21 @@ def _damaged_lines():
         log_line(at, status="VehicleId=7"),
         *(log_line(at + timedelta(seconds=n), speed=text) for n, text in enumerate(numbers)),
         *map(log_line, stamps),
-        *["", "\r", "\r\r", " ", ">", ">\r", " >", "\\r", "2024-04-2", "2024-04-2\r", "\x00\t\x7f\x85\xa0\xad\xa1", "￿", "🚌é"],
+        *[
+            "",
+            "\r",
+            "\r\r",
+            " ",
+            ">",
+            ">\r",
+            " >",
+            "\\r",
+            "2024-04-2",
+            "2024-04-2\r",
+            "\x00\t\x7f\x85\xa0\xad\xa1",
+            "\uffff",
+            "🚌é",
+        ],
         ">" + log_line(at),
         ">" + log_line(at) * 2,
         log_line(at) + log_line(at, status="🚌") + log_line("9999-99-99|99:99:99.999") + "\r",
@@ -133,7 +164,13 @@ def _log_lines(rng):
 
 
 def _yard_rows():
-    usual = {"unscheduled_po": None, "scheduled_po": "9:55", "actual_po": "10:00", "scheduled_pi": "10:30", "actual_pi": "10:20"}
+    usual = {
+        "unscheduled_po": None,
+        "scheduled_po": "9:55",
+        "actual_po": "10:00",
+        "scheduled_pi": "10:30",
+        "actual_pi": "10:20",
+    }
     usual |= {"bus": "481", "operator_no": "200001", "route": "K1", "uts_depot": "AA", "po_depot": "AA"}
     changes = [
         {"actual_pi": "10:03"},
@@ -159,7 +196,13 @@ def _yard_rows():
         {"bus": "0"},
     ]
     for row_id, change in enumerate(changes):
-        yield {"row_id": row_id, "service_date": date(2024, 4, 24), "published_at": datetime(2024, 4, 25), **usual, **change}
+        yield {
+            "row_id": row_id,
+            "service_date": date(2024, 4, 24),
+            "published_at": datetime(2024, 4, 25),
+            **usual,
+            **change,
+        }
 
 
 def _log_archives(rng):
@@ -169,16 +212,20 @@ def _log_archives(rng):
         f"{name}.zip": zipped((name, b"first\r\nsecond")),
         "OnboardLog0000481240424_1.zip": zipped((name, b"first\r\nother"), (name, b"new\r\n"), (name, b"new\r\n")),
         "OnboardLog0000481240424_2.zip": zipped((name, b"first\nsecond"), (name, log.encode("utf-16"))),
-        "OnboardLog0004817240430.zip": zipped(("OnboardLog0004817240424.txt", log.encode("utf-8-sig") + b"\xff\xe2\x82")),
+        "OnboardLog0004817240430.zip": zipped(
+            ("OnboardLog0004817240424.txt", log.encode("utf-8-sig") + b"\xff\xe2\x82")
+        ),
         "OnboardLog0004817240501.zip": zipped(("diag/", b""), ("diag/unit.cfg", b""), ("diag", b"\n\n")),
-        "OnboardLog5004817240423.zip": zipped(("../escape.txt", b"\xfe\xff\x00a\x00\n\xd8"), ("/root.txt", b"\xef\xbb\xbf")),
+        "OnboardLog5004817240423.zip": zipped(
+            ("../escape.txt", b"\xfe\xff\x00a\x00\n\xd8"), ("/root.txt", b"\xef\xbb\xbf")
+        ),
         "OnboardLog0000481240431.zip": zipped(("n" * 300, b"\xef\xbb"), ("OnboardLog0000481240424~v1.txt", b"a\rb")),
         "OnboardLog00004812404240.zip": zipped(("only/", b"")),
         "onboardlog0000481240430.zip": zipped(),
         "OnboardLog0240430240425.txt.ZIP": zipped((name, b"ignored")),
         "OnboardLog0000481240425.zip": b"",
         "OnboardLog0000481240426.zip": zipped((name, b"cut short"))[:-10],
-        "OnboardLog0000481240427.zip": zipped(("sound", b"sound"), (name, b"checksum")).replace(b"checksum", b"CHECKSUM"),
+        "OnboardLog0000481240427.zip": zipped(("a", b"sound"), (name, b"intact")).replace(b"intact", b"broken"),
         "OnboardLog0000481240428 copy.tmp": b"x" * 1025,
     }
     for order, (archive_name, body) in enumerate(bodies.items()):
@@ -189,25 +236,34 @@ def _export_files():
     full = list(HEADER_TYPES)
     legacy = [name for name in full if name not in GPS_HEADERS]
     early = ["Lat", "Long", "Heading", "DateTime", "Speed", "Acceleration", *"abcdefg"]
+    two_backups = ["Lat", "DateTime Backup", "Long", "DateTime Backup"]
     misfits = [{"Speed": "NaN"}, {"Lat": "1e999"}, {"Operator": ""}, {"Operator": "-1"}, {"Bus_ID": "9" * 19}]
-    misfits += [{"Hour of the Day": "3000000000"}, {"Harsh Braking": "true"}, {"DateTime": "2024-02-30 00:00:00"}, {"Route": "a,b"}]
+    misfits += [
+        {"Hour of the Day": "3000000000"},
+        {"Harsh Braking": "true"},
+        {"DateTime": "2024-02-30 00:00:00"},
+        {"Route": "a,b"},
+    ]
     week = {
         "a.csv": export_body([1, 2, 2], Speed="1e-05", Route="", Lat="", Depot="0.0"),
         "b.csv": "\r\n\n" + export_body([2, 3], legacy[::-1], "\r\n\r\n", Operator="0" * 20 + "7"),
         "c.csv": export_body([4], DateTime="2024-03-10 02:30:00").rstrip(),
+        "leap.csv": export_body([8], DateTime="2024-02-29 00:00:00", Speed="+1E2"),
         "empty.csv": "",
         "blank.csv": "\r\n\n",
         "header.csv": export_body([]),
         "cut.csv": export_body([1, 2])[:-30],
         "twice.csv": export_body([1], [*full, "Lat"]),
-        "backup.csv": export_body([1, 2], ["Lat", "DateTime Backup", "Long", "DateTime Backup"], "\r\n") + "\n1\n1,2,3,4,5",
+        "backup.csv": export_body([1, 2], two_backups, "\r\n") + "\n1\n1,2,3,4,5",
         "only backup.csv": "DateTime Backup\nx",
         **{f"misfit{number}.csv": export_body([1, 2], **cells) for number, cells in enumerate(misfits)},
     }
     folders = {
         f"Curated AA {WEEK}": week,
         f"curated BB {WEEK}": {"a.csv": export_body([2, 5], Speed="2.5")},
-        "Redelivery": {"a.csv": export_body([1], Speed="x"), "b.csv": export_body([3], Speed=""), "c.csv": export_body([])},
+        "Redelivery": {
+            "a.csv": export_body([1], Speed="x"), "b.csv": export_body([3], Speed=""), "c.csv": export_body([])
+        },
         "Baseline": {
             "same.csv": export_body([1, 2], early),
             "other.csv": export_body([1, 2, 3, 3], early, Speed="9") + "1,2,3,,5\n1\n1,2,3,short\n",
@@ -242,7 +298,9 @@ def _trip_readings(rng):
 
 def write_odd_tables(folder):
     rng = random.Random(7)
-    listed = [("481", "AA"), (" 481.0", "AA"), ("481", "../B"), ("4817", "AA"), ("TBD", "AA"), (None, "AA"), ("5004817", "CC")]
+    listed = [
+        ("481", "AA"), (" 481.0", "AA"), ("481", "../B"), ("4817", "AA"), ("TBD", "AA"), (None, "AA"), ("5004817", "CC")
+    ]
     tables = {
         "log_lines": _log_lines(rng),
         "yard_rows": _yard_rows(),
@@ -251,7 +309,10 @@ def write_odd_tables(folder):
         "trips": _trips(),
         "trip_readings": _trip_readings(rng),
         "fleet_lists": ({"bus": bus, "list_depot": depot} for bus, depot in listed),
-        "depots": ({"code": letter * 2, "depot": f"DEPOT {letter}", "division": name} for letter, name in zip("ABCDEF", DIVISIONS)),
+        "depots": (
+            {"code": letter * 2, "depot": f"DEPOT {letter}", "division": name}
+            for letter, name in zip("ABCDEF", DIVISIONS)
+        ),
     }
     for name, rows in tables.items():
         rows = list(rows)

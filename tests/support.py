@@ -63,7 +63,8 @@ def assert_same_rows(actual, expected):
             if got[name] != wanted[name]:
                 tolerance = LOOSE_COLUMNS.get(name, 1e-8)
                 assert None not in (got[name], wanted[name]), f"{name}: {got} != {wanted}"
-                assert math.isclose(got[name], wanted[name], rel_tol=1e-8, abs_tol=tolerance), f"{name}: {got} != {wanted}"
+                is_close = math.isclose(got[name], wanted[name], rel_tol=1e-8, abs_tol=tolerance)
+                assert is_close, f"{name}: {got} != {wanted}"
 
 
 def files_in(folder):
@@ -110,9 +111,8 @@ def started_ahead(request, run):
 
     At the size of these tests most time goes into planning, which leaves cores idle. Yields the futures by test id.
     """
-    selected = [item for item in request.session.items if item.module is request.module]
+    in_module = (item for item in request.session.items if item.module is request.module)
+    selected = [item for item in in_module if request.fixturename in item.fixturenames]
     pool = ThreadPoolExecutor(4)
-    yield {
-        item.nodeid: pool.submit(run, **item.callspec.params) for item in selected if request.fixturename in item.fixturenames
-    }
+    yield {item.nodeid: pool.submit(run, **item.callspec.params) for item in selected}
     pool.shutdown(cancel_futures=True)

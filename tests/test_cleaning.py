@@ -18,7 +18,12 @@ CLEANER = Cleaner()
 def trip(trip_id, speeds, lats=None, lons=None):
     still = [0] * len(speeds)
     return [
-        dict(zip(READING_COLUMNS, [trip_id, datetime(2024, 4, 1) + timedelta(seconds=n), 41.0 + lat, 5.0 + lon, 0.0, 1.0 * speed]))
+        dict(
+            zip(
+                READING_COLUMNS,
+                [trip_id, datetime(2024, 4, 1) + timedelta(seconds=n), 41.0 + lat, 5.0 + lon, 0.0, 1.0 * speed],
+            )
+        )
         for n, (speed, lat, lon) in enumerate(zip(speeds, lats or still, lons or still))
     ]
 
@@ -64,7 +69,9 @@ def test_false_zeros_in_every_short_trip(spark):
     for number, steps in enumerate(product(kinds, repeat=6)):
         speeds, north, east = zip(*steps)
         trips.append(trip(number, speeds, *([sum(moves[: n + 1]) for n in range(6)] for moves in (north, east))))
-    assert_same_rows(apply(spark, CLEANER.drop_false_zeros, trips), [row for rows in trips for row in rules.false_zeros(rows)])
+    assert_same_rows(
+        apply(spark, CLEANER.drop_false_zeros, trips), [row for rows in trips for row in rules.false_zeros(rows)]
+    )
 
 
 def test_spikes_in_every_short_trip(spark):

@@ -45,7 +45,9 @@ def test_quantiles_are_near_their_ranks(spark, tables):
         speeds = [reading["speed"] for reading in groups[row["route"], row["hour_of_day"]]]
         assert row["readings"] == len(speeds)
         for percent in (50, 85, 99):
-            ranks = range(bisect.bisect_left(speeds, row[f"p{percent}"]) + 1, bisect.bisect(speeds, row[f"p{percent}"]) + 1)
+            ranks = range(
+                bisect.bisect_left(speeds, row[f"p{percent}"]) + 1, bisect.bisect(speeds, row[f"p{percent}"]) + 1
+            )
             assert any(abs(rank - percent / 100 * len(speeds)) <= 0.005 * len(speeds) + 1 for rank in ranks)
 
 
@@ -61,7 +63,9 @@ def test_cell_traffic_is_exact_for_small_cells(spark, tables):
 def test_a_crowded_cell_is_estimated_closely_and_ignores_repeats(spark):
     trips = spark.range(90_000).selectExpr("id AS trip_id", "id div 3 AS operator_id")
     readings = trips.selectExpr("trip_id", "41.3D AS lat", "-52.6D AS lon")
-    once, twice = (sketches.cell_traffic(rows, trips).first() for rows in (readings, readings.union(readings).repartition(7)))
+    once, twice = (
+        sketches.cell_traffic(rows, trips).first() for rows in (readings, readings.union(readings).repartition(7))
+    )
     assert once[3:] == pytest.approx((90_000, 30_000), rel=0.05)
     assert twice[3:] == once[3:]
 
@@ -81,9 +85,12 @@ def test_frequent_statuses(spark, tables):
 
 
 def test_frequent_statuses_among_more_rare_ones_than_the_sketch_holds(spark):
-    status = "CASE WHEN id % 200 = 1 THEN 'just in' WHEN id % 256 = 2 THEN 'just out' WHEN id % 3 = 0 THEN 'hot' ELSE string(id) END"
+    status = """CASE WHEN id % 200 = 1 THEN 'just in' WHEN id % 256 = 2 THEN 'just out'
+                     WHEN id % 3 = 0 THEN 'hot' ELSE string(id) END"""
     records = spark.range(400_000).selectExpr(f"{status} AS status")
-    assert_finds_the_frequent(rows_of(sketches.frequent_statuses(records)), Counter(records.toArrow()["status"].to_pylist()))
+    assert_finds_the_frequent(
+        rows_of(sketches.frequent_statuses(records)), Counter(records.toArrow()["status"].to_pylist())
+    )
 
 
 def test_hotspots_follow_long_and_branching_shapes(spark):
@@ -110,6 +117,7 @@ def assert_tight_ordered_groups(operators):
 
 def test_style_groups_and_their_features(spark, tables):
     found = driving.driving_style_groups(spark, tables.folder)
+    cleaned = with_trips(tables, expected_rows("clean_trips", tables))
     expected = [
         {
             "operator_id": operator_id,
@@ -117,7 +125,7 @@ def test_style_groups_and_their_features(spark, tables):
             "mean_abs_acceleration": fmean(abs(row["acceleration"]) for row in rows),
             "events_per_1000": 1000 * fmean(map(rules.starts_event, rows)),
         }
-        for operator_id, rows in grouped(with_trips(tables, expected_rows("clean_trips", tables)), "operator_id").items()
+        for operator_id, rows in grouped(cleaned, "operator_id").items()
         if len(rows) >= 100
     ]
     assert_same_rows(found.drop("style_group"), expected)
@@ -142,7 +150,8 @@ def test_few_operators_make_few_groups(history, operators):
 def test_expected_events_beat_the_fleet_rate_on_later_trips(history):
     _, cleaned, trips = history
     later = rows_of(models.expected_harsh_events(cleaned, trips, LEARN_BEFORE))
-    rate = cleaned.join(trips.where(IS_EARLIER), "trip_id").selectExpr("avg(int(map_grouping_unique != 'None'))").first()[0]
+    earlier = cleaned.join(trips.where(IS_EARLIER), "trip_id")
+    rate = earlier.selectExpr("avg(int(map_grouping_unique != 'None'))").first()[0]
 
     def deviance(predict):
         pairs = ((row["events"], predict(row)) for row in later)
@@ -156,11 +165,14 @@ def test_expected_speeds_beat_the_fleet_mean_and_never_see_later_readings(histor
     later = models.expected_trip_speed(readings, trips, LEARN_BEFORE)
     earlier = readings.where("speed > 0").join(trips.where(IS_EARLIER), "trip_id").groupBy("trip_id").avg("speed")
     mean = fmean(row[1] for row in earlier.collect())
-    model, naive = later.selectExpr(*(f"sqrt(avg(pow(mean_speed - {guess}, 2)))" for guess in ("expected_speed", mean))).first()
+    errors = (f"sqrt(avg(pow(mean_speed - {guess}, 2)))" for guess in ("expected_speed", mean))
+    model, naive = later.selectExpr(*errors).first()
     assert model <= 0.85 * naive
 
     altered = readings.join(trips, "trip_id").selectExpr("trip_id", f"if({IS_EARLIER}, speed, speed * 3) AS speed")
-    assert_same_rows(models.expected_trip_speed(altered, trips, LEARN_BEFORE).drop("mean_speed"), later.drop("mean_speed"))
+    assert_same_rows(
+        models.expected_trip_speed(altered, trips, LEARN_BEFORE).drop("mean_speed"), later.drop("mean_speed")
+    )
 
 
 def test_models_predict_without_any_history(history):

@@ -29,9 +29,13 @@ def test_logs_are_numbered_and_decoded(spark, tmp_path):
 
 
 def test_a_large_log_is_numbered_across_its_splits(spark, tmp_path):
-    logs = {"large one+.txt": "".join(f"line {n}\r\n" * (n % 3) + "\n" for n in range(3000)).encode(), "small.txt": b"x\ny"}
+    logs = {
+        "large one+.txt": "".join(f"line {n}\r\n" * (n % 3) + "\n" for n in range(3000)).encode(), "small.txt": b"x\ny"
+    }
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
-        lines = rows_of(folders.read_logs(spark, write_tree(tmp_path, logs), whole_log_bytes=1000).drop("arrived_at", "bus"))
+        lines = rows_of(
+            folders.read_logs(spark, write_tree(tmp_path, logs), whole_log_bytes=1000).drop("arrived_at", "bus")
+        )
     assert_same_rows(lines, [{"file_name": name, **line} for name in logs for line in decoded_lines(logs[name])])
 
 
@@ -45,17 +49,20 @@ def test_text_pieces_end_at_line_ends(monkeypatch, content):
 
 def test_a_first_line_may_end_between_two_chunks(spark):
     first_line = b"x" * (zips.CHUNK_BYTES - 1)
-    archive = {"archive_name": "a.zip", "modified_at": NOON, "body": zipped(("a", first_line + b"\r\nmore"), ("b", first_line))}
+    archive = {
+        "archive_name": "a.zip", "modified_at": NOON, "body": zipped(("a", first_line + b"\r\nmore"), ("b", first_line))
+    }
     members = rows_of(zips.archive_contents(frame_of(spark, [archive], SCHEMAS["log_archives"])))
     assert [member["first_line_sha256"] for member in members] == [hashlib.sha256(first_line).hexdigest()] * 2
 
 
 def test_each_sheet_is_read_by_its_own_header(spark, tmp_path):
     sheets = {
-        "yard_2024-04-24.csv": "﻿Unscheduled PO ,Actual PO,Actual PI,Bus,Operator,Route,UTS Depot,PO Depot \r\n"
+        "yard_2024-04-24.csv": "\ufeffUnscheduled PO ,Actual PO,Actual PI,Bus,Operator,Route,UTS Depot,PO Depot \r\n"
         ',22:00,1:30,481,7,"K,""1""",AA,BB\r\n'
         "X,9:00,10:00,481,8,K1,AA,BB\r\n",
-        "yard_2024-04-26.csv": 'Note,Route,Operator,Bus,Actual PI,Actual PO\n"two\nlines",K2,9,482.0,10:00,9:00\n\ncut,K3',
+        "yard_2024-04-26.csv": "Note,Route,Operator,Bus,Actual PI,Actual PO\n"
+        '"two\nlines",K2,9,482.0,10:00,9:00\n\ncut,K3',
         "yard_2024-04-27.csv": "\n",
         "undated.csv": "Bus\n1\n",
     }
@@ -80,4 +87,6 @@ def test_empty_files_are_listed_too(spark, tmp_path):
     share = folders.read_share(spark, f"{tmp_path}/Run 1").drop("modified_at")
     assert sorted(map(tuple, share.collect())) == [("a b.csv", b"x\n"), ("empty.csv", b"")]
     exports = folders.read_exports(spark, str(tmp_path)).drop("written_at")
-    assert sorted(map(tuple, exports.collect())) == [("Run 1", "a b.csv", "x\n"), ("Run 1", "empty.csv", ""), ("Run 2", "a b.csv", "y")]
+    assert sorted(map(tuple, exports.collect())) == [
+        ("Run 1", "a b.csv", "x\n"), ("Run 1", "empty.csv", ""), ("Run 2", "a b.csv", "y")
+    ]

@@ -29,7 +29,11 @@ def inputs(spark, odd):
 
 def assert_quarantines_what_is_not_parsed(quarantine, odd):
     parsed = grouped(expected_rows("parse_log_lines", odd), "file_name", "line_no")
-    skipped = [pick(line, "file_name line_no line") for line in odd.log_lines if (line["file_name"], line["line_no"]) not in parsed]
+    skipped = [
+        pick(line, "file_name line_no line")
+        for line in odd.log_lines
+        if (line["file_name"], line["line_no"]) not in parsed
+    ]
     assert_same_rows(quarantine.drop("reason"), skipped)
     assert {row["reason"] for row in rows_of(quarantine)} == {"marker", "blank", "too_wide", "bad_timestamp"}
 
@@ -49,7 +53,9 @@ def test_selected_uploads_are_copied_per_depot(table, odd, tmp_path):
 def test_every_object_is_kept_or_set_aside(table, odd, tmp_path):
     ingest.set_aside_archives(table("log_archives"), "240430", f"{tmp_path}/kept", f"file://{tmp_path}/extra")
     places = {row["archive_name"]: row["destination"] for row in expected_rows("set_aside_archives", odd)}
-    assert files_in(tmp_path) == {f"{places[row['archive_name']]}/{row['archive_name']}": row["body"] for row in odd.log_archives}
+    assert files_in(tmp_path) == {
+        f"{places[row['archive_name']]}/{row['archive_name']}": row["body"] for row in odd.log_archives
+    }
 
 
 def test_the_last_member_of_each_name_is_unpacked(table, odd, tmp_path):
@@ -83,7 +89,9 @@ def test_the_main_job_writes_records_quarantine_and_unmatched_dates(spark, input
     assert_same_rows(stored, expected_rows("curate_logs", odd))
     assert_quarantines_what_is_not_parsed(spark.read.parquet(f"{tmp_path}/run/quarantine"), odd)
     unmatched = expected_rows("unmatched_log_dates", odd)
-    assert_same_rows(csv_rows(tmp_path / "run/unmatched_dates"), [{n: str(v or "") for n, v in row.items()} for row in unmatched])
+    assert_same_rows(
+        csv_rows(tmp_path / "run/unmatched_dates"), [{n: str(v or "") for n, v in row.items()} for row in unmatched]
+    )
     with pytest.raises(FileExistsError):
         curate.curate_logs(*inputs, str(tmp_path / "run"))
 
@@ -111,7 +119,9 @@ def test_published_files_load_back_as_the_curated_rows(spark, sample, tmp_path):
         assert body.startswith(",".join(files.HEADER_TYPES) + "\n")
         loaded = files.loaded_rows({"folder": "", "file_name": "", "body": body})
         trip = enumerate(records[file["file_name"], file["row_id"]], 1)
-        assert_same_rows([pick(row, f"row_no {columns}") for row in loaded], [{"row_no": n, **pick(row, columns)} for n, row in trip])
+        assert_same_rows(
+            [pick(row, f"row_no {columns}") for row in loaded], [{"row_no": n, **pick(row, columns)} for n, row in trip]
+        )
 
 
 def test_a_backfill_touches_only_the_matched_logs_and_can_be_repeated(spark, inputs, odd, tmp_path):
@@ -129,7 +139,10 @@ def test_a_backfill_touches_only_the_matched_logs_and_can_be_repeated(spark, inp
 def test_audit_findings_survive_the_csv_file(table, tmp_path):
     found = rows_of(audit.audit_line_dates(table("log_lines"), "2024-04-25", str(tmp_path / "out")))
     assert not any(row["line_content"].startswith("2024-04-25") for row in found)
-    expected = [{"File": row["file_name"], "Line Number": str(row["line_no"]), "Line Content": row["line_content"]} for row in found]
+    expected = [
+        {"File": row["file_name"], "Line Number": str(row["line_no"]), "Line Content": row["line_content"]}
+        for row in found
+    ]
     assert_same_rows(csv_rows(tmp_path / "out"), expected)
 
 
@@ -150,7 +163,9 @@ def test_failed_files_and_warnings_are_listed(table, odd, tmp_path):
 def test_the_combined_export_has_every_row_under_one_header(table, odd, tmp_path):
     exports.combine_exports(table("export_files"), ["Curated", WEEK], str(tmp_path / "out"))
     headers = [*files.HEADER_TYPES, "DateTime Backup"]
-    expected = [{name: row[files.column_of(name)] or "" for name in headers} for row in expected_rows("combine_exports", odd)]
+    expected = [
+        {name: row[files.column_of(name)] or "" for name in headers} for row in expected_rows("combine_exports", odd)
+    ]
     assert_same_rows(csv_rows(tmp_path / "out"), expected)
 
 
@@ -194,7 +209,7 @@ def test_a_restarted_chain_loads_only_the_missing_rows(spark, odd, tmp_path):
     total = load.archives_to_warehouse(*inputs, *PERIOD, f"{tmp_path}/logs", whole)
     assert total == sum(trip["row_count"] for trip in expected_rows("archives_to_warehouse", odd))
     assert sorted(files_in(tmp_path / "logs")) == [f"{LOG}.txt", "OnboardLog0004817240424.txt"]
-    assert [row.line for row in spark.read.parquet(f"{tmp_path}/logs-reports/*/quarantine").collect()] == ["�" * 2]
+    assert [row.line for row in spark.read.parquet(f"{tmp_path}/logs-reports/*/quarantine").collect()] == ["\ufffd" * 2]
 
     before_stop = whole.read(spark).where("second(ts) < 20")
     stopped.append(before_stop)

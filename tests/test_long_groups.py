@@ -11,10 +11,10 @@ from kerbline.analytics.harsh import event_context
 from kerbline.functions.columns import with_group_values
 from kerbline.operators.anomalies import CALM_STEPS
 from kerbline.operators.cleaning import READING_COLUMNS, clean_trips, cleaning_funnel
-from kerbline.sources.tables import SCHEMAS
 from kerbline.operators.ordered import MAX_GROUP_ROWS_SETTING, in_order, number_all
 from kerbline.queries import all_queries
 from kerbline.runtime import BROADCAST_BYTES_SETTING
+from kerbline.sources.tables import SCHEMAS
 from tests.brute import expected_rows
 from tests.brute.basics import Tables, grouped
 from tests.brute.logs import changed
@@ -70,7 +70,9 @@ def test_neighbours_and_running_values_cross_block_edges(spark, position):
     rng = random.Random(1)
     numbers = {"hot": sorted(rng.sample(range(3000), 700)), "plain": range(20), "single": [5]}
     rows = [
-        {"key": key, "n": n, "clear": rng.random() < 0.02, "flip": rng.random() < 0.3} for key in numbers for n in numbers[key]
+        {"key": key, "n": n, "clear": rng.random() < 0.02, "flip": rng.random() < 0.3}
+        for key in numbers
+        for n in numbers[key]
     ]
 
     def step(frame, sequence):

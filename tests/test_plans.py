@@ -22,14 +22,18 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize(("name", "sorts"), [("clean_trips", 1), ("best_reading_per_second", 2), ("module_fill_readings", 2)])
+@pytest.mark.parametrize(
+    ("name", "sorts"), [("clean_trips", 1), ("best_reading_per_second", 2), ("module_fill_readings", 2)]
+)
 def test_work_along_trips_and_logs_needs_one_shuffle(spark, sample, plan_of, name, sorts):
     plan = plan_of(all_queries()[name](spark, sample.folder))
     assert (plan.count("Exchange "), plan.count("- Sort [")) == (1, sorts)
     assert not SLOW_OPERATORS.search(plan)
 
 
-@pytest.mark.parametrize("name", ["prefix_matched_shifts", "overlapping_shifts", "off_shift_movement", "shift_log_coverage"])
+@pytest.mark.parametrize(
+    "name", ["prefix_matched_shifts", "overlapping_shifts", "off_shift_movement", "shift_log_coverage"]
+)
 def test_prefixes_and_time_spans_are_joined_by_key(spark, sample, plan_of, name):
     assert not SLOW_OPERATORS.search(plan_of(all_queries()[name](spark, sample.folder)))
 

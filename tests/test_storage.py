@@ -67,13 +67,16 @@ def test_a_failed_commit_changes_no_table(spark, tmp_path):
         assert (seen.has("other"), seen.has_batch(0), seen.has_batch(1)) == (False, True, False)
 
 
-def test_a_second_writer_is_refused(spark, tmp_path):
+def test_writers_may_take_turns_but_not_overlap(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
-    with first.commit():
-        first.append("t", pairs(spark, ("a", 1)))
+    for number, store in enumerate((first, second)):
+        with store.commit():
+            store.append("t", pairs(spark, ("in turn", number)))
     with pytest.raises(RuntimeError, match="another job"), second.commit():
-        second.append("t", pairs(spark, ("b", 2)))
-    assert content(second.read("t")) == [("a", 1)]
+        second.append("t", pairs(spark, ("overtaken", 2)))
+        with first.commit():
+            first.append("t", pairs(spark, ("sooner", 3)))
+    assert content(second.read("t")) == [("in turn", 0), ("in turn", 1), ("sooner", 3)]
 
 
 def test_a_lookup_opens_only_the_changes_with_its_keys(spark, tmp_path):

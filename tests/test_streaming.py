@@ -53,10 +53,14 @@ def results(request, spark, odd, tmp_path_factory):
         for table in tables:
             (folder / f"{table}.parquet").mkdir()
             for part in range(3):
-                pq.write_table(arrow_of(getattr(odd, table)[part::3], SCHEMAS[table]), folder / f"{table}.parquet/{part}.parquet")
+                pq.write_table(
+                    arrow_of(getattr(odd, table)[part::3], SCHEMAS[table]), folder / f"{table}.parquet/{part}.parquet"
+                )
 
         def start(store):
-            return job(*(stream_table(spark, str(folder), table, 1) for table in tables), store(spark, f"{folder}/store"))
+            return job(
+                *(stream_table(spark, str(folder), table, 1) for table in tables), store(spark, f"{folder}/store")
+            )
 
         for failing in (StopsAfterCommit, StopsBeforeCommit):
             with stopped():
@@ -73,7 +77,9 @@ def test_stream_equals_brute_force_after_stops(request, results, odd, name):
 
 def test_a_stream_without_input_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "log_lines.parquet").mkdir()
-    positions = monitors.track_last_positions(stream_table(spark, str(tmp_path), "log_lines"), Store(spark, f"{tmp_path}/store"))
+    positions = monitors.track_last_positions(
+        stream_table(spark, str(tmp_path), "log_lines"), Store(spark, f"{tmp_path}/store")
+    )
     assert positions.isEmpty()
     assert positions.columns[:2] == ["bus_id", "logged_at"]
 
@@ -95,7 +101,9 @@ def test_older_archives_that_arrive_late_replace_nothing(spark, odd, tmp_path):
 
     members = expected_rows("extract_archives", odd)
     assert_same_rows(Store(spark, f"{tmp_path}/store").read("members").select(*members[0]), members)
-    assert sorted(files_in(tmp_path / "logs").values()) == sorted(sent[-1]["content"] for sent in deliveries(archives).values())
+    assert sorted(files_in(tmp_path / "logs").values()) == sorted(
+        sent[-1]["content"] for sent in deliveries(archives).values()
+    )
     left = sorted(row["archive_name"] for row in outcomes if row["outcome"] != "extracted")
     assert sorted(row.name for row in inbox.waiting().collect()) == left
     assert sorted(pq.read_table(tmp_path / "inbox/objects")["archive_name"].to_pylist()) == left
@@ -109,9 +117,10 @@ def test_a_log_that_comes_again_replaces_only_its_own_rows(spark, odd, tmp_path)
     shortened = [line for line in whole if line["line_no"] < 200]
 
     inbox = Inbox(spark, f"{tmp_path}/inbox", "log_lines")
-    for number, version in enumerate((whole, shortened)):
-        some = [line for line in others if crc32(line["file_name"].encode()) % 2 == number]
-        inbox.deliver(frame_of(spark, some + version, inbox.schema))
+    for batch, versions in enumerate(([whole], [whole, shortened])):
+        some = [line for line in others if crc32(line["file_name"].encode()) % 2 == batch]
+        for delivery in (some, *versions):
+            inbox.deliver(frame_of(spark, delivery, inbox.schema))
         curated = files.curate_arriving_logs(inbox, lambda: yard_rows, depots, Store(spark, f"{tmp_path}/store"))
 
     expected = expected_rows("curate_logs", logs.changed(odd, log_lines=others + shortened))
