@@ -18,7 +18,7 @@ from kerbline.operators.audits import character_inventory
 from kerbline.operators.exports import comparison_summary
 from kerbline.plans import audit, curate, exports, ingest, load
 from kerbline.queries import all_queries
-from kerbline.runtime import materialize
+from kerbline.runtime import as_table
 from kerbline.session import build_session
 from kerbline.sinks.csv import run_reports_folder, write_csv
 from kerbline.sinks.parquet import write_parquet
@@ -48,7 +48,7 @@ def command(function: Callable) -> Callable:
 
 def _curation_inputs(spark: SparkSession, logs: str, sheets: str, depots: str) -> list[DataFrame]:
     """Curation reads its inputs more than once, so the many small files are opened and decoded only here."""
-    lines, yard_rows = materialize(folders.read_logs(spark, logs)), materialize(folders.read_sheets(spark, sheets))
+    lines, yard_rows = as_table(folders.read_logs(spark, logs)), as_table(folders.read_sheets(spark, sheets))
     return [lines, yard_rows, folders.read_depots(spark, depots)]
 
 
@@ -101,7 +101,7 @@ def publish(spark: SparkSession, logs: str, sheets: str, depots: str, output: st
 @command
 def backfill(spark: SparkSession, logs: str, sheets: str, depots: str, store: str, since: datetime):
     """Curate again those logs of a store that sheets published since a given moment have shifts for."""
-    yard_rows = materialize(folders.read_sheets(spark, sheets))
+    yard_rows = as_table(folders.read_sheets(spark, sheets))
     late_rows = yard_rows.where(f"published_at >= TIMESTAMP_NTZ '{since}'")
     lines, depot_rows = folders.read_logs(spark, logs), folders.read_depots(spark, depots)
     curate.backfill_late_shifts(Store(spark, store), lines, yard_rows, late_rows, depot_rows)
@@ -210,7 +210,7 @@ def watch_archives(spark: SparkSession, share: str, output: str, store: str, *,
 @command
 def watch_logs(spark: SparkSession, logs: str, sheets: str, depots: str, store: str, *, every: str = ""):
     """Curate the logs that have appeared since the last run, and go on at an interval if one is given."""
-    arrivals = WatchedFolder(spark, logs, lambda batch: materialize(folders.as_log_lines(batch)))
+    arrivals = WatchedFolder(spark, logs, lambda batch: as_table(folders.as_log_lines(batch)))
     depot_rows = folders.read_depots(spark, depots)
     arriving.curate_arriving_logs(
         arrivals, lambda: folders.read_sheets(spark, sheets), depot_rows, Store(spark, store), every=every

@@ -13,7 +13,7 @@ from kerbline.functions.columns import derive, summarize
 from kerbline.operators.anomalies import Cleaner
 from kerbline.operators.kinematics import FLAG_COLUMNS, GPS_COLUMNS, STARTS_EVENT, WHEEL_COLUMNS
 from kerbline.operators.ordered import Sequence, Step, block_rows, chain, in_order, long_groups
-from kerbline.runtime import broadcast_if_small, materialize
+from kerbline.runtime import as_table, broadcast_if_small, materialize
 
 READING_COLUMNS = ["trip_id", "ts", "lat", "lon", "heading", "speed"]
 MEASURED_COLUMNS = READING_COLUMNS + WHEEL_COLUMNS + GPS_COLUMNS + FLAG_COLUMNS
@@ -75,17 +75,21 @@ def clean_until_stable(readings: DataFrame, cleaner: Cleaner = Cleaner()) -> Dat
     A trip leaves the loop as soon as it is stable, so later passes see only the few that still change.
     """
     spikes, fixes = cleaner.second_run()
-    changing = materialize(clean_trips(readings, cleaner).selectExpr(*READING_COLUMNS))
-    stable: list[DataFrame] = []
-    while not stable or not changing.isEmpty():
-        rerun = along_trips(changing, chain(_counting("_had"), spikes), chain(fixes, _counting("_has")))
-        # A run that removes nothing leaves the flags of its own measuring valid.
-        rerun = materialize(
-            rerun.selectExpr(*READING_COLUMNS, "harsh_acceleration", "harsh_braking", "_has = _had AS _stable")
+    counted_run = chain(_counting("had"), spikes), chain(fixes, _counting("has"))
+    # A run that removes nothing leaves the flags of its own measuring valid.
+    columns = [*READING_COLUMNS, "harsh_acceleration", "harsh_braking"]
+
+    changing, stable = materialize(clean_trips(readings, cleaner).selectExpr(*READING_COLUMNS)), []
+    while True:
+        rerun = as_table(
+            _in_pieces(changing, cleaner, *counted_run).selectExpr(*columns, "is_lead_in", "has < had AS lost")
         )
-        stable.append(derive(rerun.where("_stable"), extra_runs=str(len(stable))).drop("_stable"))
-        changing = rerun.where("NOT _stable").selectExpr(*READING_COLUMNS)
-    return reduce(DataFrame.unionByName, stable)
+        survivors = rerun.where("NOT is_lead_in").selectExpr(*columns, f"{len(stable)} AS extra_runs")
+        if rerun.where("lost").isEmpty():
+            return reduce(DataFrame.unionByName, stable, survivors)
+        shrunk = as_table(rerun.where("lost").select("trip_id").distinct())
+        stable.append(survivors.join(shrunk, "trip_id", "left_anti"))
+        changing = survivors.join(shrunk, "trip_id", "left_semi").selectExpr(*READING_COLUMNS)
 
 
 def _in_pieces(readings: DataFrame, cleaner: Cleaner, *steps: Step) -> DataFrame:

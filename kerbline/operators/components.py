@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from kerbline.functions.columns import splittable, summarize, with_group_values
-from kerbline.runtime import materialize
+from kerbline.runtime import as_table
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -14,9 +14,9 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     The smallest node of a component gets no row. Every pass shortens all paths by a constant factor, and
     neighbours are only ever aggregated, so neither long chains nor large components are a problem.
     """
-    edges = materialize(edges)
+    edges = as_table(edges)
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = as_table(_small_star(_large_star(edges)))
     return edges.selectExpr("high AS node", "low AS smallest")
 
 

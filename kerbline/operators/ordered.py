@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import derive, summarize
-from kerbline.runtime import broadcast_if_small, materialize
+from kerbline.runtime import as_table, broadcast_if_small, materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.kerbline.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
@@ -129,7 +129,7 @@ class _BlockedSequence(Sequence):
         return self._attach(rows, across_blocks(totals, "_carry", aggregate, "_total"))
 
     def _attach(self, rows: DataFrame, per_block: DataFrame) -> DataFrame:
-        return rows.join(broadcast_if_small(materialize(per_block.select(*self.keys, "_carry"))), self.keys)
+        return rows.join(as_table(per_block.select(*self.keys, "_carry")), self.keys)
 
     def _margins(self, rows: DataFrame) -> DataFrame:
         """Copies of the rows just before and after each block, labelled with that block."""

@@ -14,7 +14,7 @@ from kerbline.operators.archives import uploads_of_fleet, with_chosen_members
 from kerbline.operators.exports import FILE_KEY, check_files, typed_rows
 from kerbline.operators.parsing import skipped_lines
 from kerbline.plans.ingest import unpack_latest
-from kerbline.runtime import broadcast_if_small, concurrently, materialize
+from kerbline.runtime import as_table, broadcast_if_small, concurrently, materialize
 from kerbline.sinks.csv import run_reports_folder, write_csv
 from kerbline.sinks.parquet import write_parquet
 from kerbline.sinks.store import Store
@@ -111,7 +111,7 @@ def archives_to_warehouse(
     selected = uploads_of_fleet(archives, fleet_lists, first_day, last_day)
     logs = unpack_latest(selected, log_folder, reports).where(log_date("member_name").isNotNull())
     lines = member_lines(with_chosen_members(selected, logs)).withColumnRenamed("member_name", "file_name")
-    lines = materialize(lines.select("file_name", "line_no", "line", log_bus_digits("file_name").alias("bus")))
+    lines = as_table(lines.select("file_name", "line_no", "line", log_bus_digits("file_name").alias("bus")))
 
     def curate_new_rows() -> DataFrame:
         trips = curation.find_trips(lines, yard_rows)

@@ -54,6 +54,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, from which Spark learns the real size of the rows.
+
+    A checkpoint keeps the size that was estimated for its plan. Use this where that estimate is far too low,
+    and in loops: there every self-join squares it, until multiplying its digits stalls the planning.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` are few enough bytes to broadcast.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import derive, first_per_group, summarize
-from kerbline.runtime import map_files, materialize
+from kerbline.runtime import as_table, map_files, materialize
 from kerbline.sources.folders import stream_files
 from kerbline.sources.tables import SCHEMAS
 from kerbline.storage import Folder, OwnFolder
@@ -115,7 +115,7 @@ class Inbox:
         piece_count = batch.selectExpr("coalesce(sum(size(pieces)), 0)").first()[0]
         cores = self.spark.sparkContext.defaultParallelism
         tasks = cores * (1 + piece_count // (cores * PIECES_PER_TASK))
-        return materialize(paths.repartition(tasks, "path").mapInArrow(read, self.schema))
+        return as_table(paths.repartition(tasks, "path").mapInArrow(read, self.schema))
 
     def clear(self, batch: DataFrame, names: DataFrame) -> None:
         own = self._own

@@ -6,10 +6,12 @@ from itertools import product
 import pytest
 
 from kerbline.operators.anomalies import Cleaner
-from kerbline.operators.cleaning import READING_COLUMNS, along_trips, clean_trips
+from kerbline.operators.cleaning import READING_COLUMNS, along_trips, clean_trips, clean_until_stable
 from kerbline.operators.kinematics import HarshLimits
 from kerbline.sources.tables import SCHEMAS
-from tests.brute import rules
+from tests.brute import expected_rows, rules
+from tests.brute.basics import Tables
+from tests.brute.logs import changed
 from tests.support import assert_same_rows, frame_of, rows_of
 
 CLEANER = Cleaner()
@@ -84,3 +86,11 @@ def test_thresholds_can_be_changed(spark, braking_g, labels):
     slowing = frame_of(spark, trip(1, [30, 30, 30, 24], [0, 0.00012, 0.00024, 0.000336]), SCHEMAS["trip_readings"])
     cleaned = clean_trips(slowing, Cleaner(harsh=HarshLimits(braking_g=braking_g)))
     assert {row["map_grouping"] for row in rows_of(cleaned)} == labels
+
+
+def test_a_steep_ramp_is_halved_run_after_run(spark):
+    speeds = [10, *range(10, 210, 4)]
+    rows = trip(1, speeds, [n * 1e-5 for n in range(len(speeds))]) + trip(2, [5, 5, 5], [0, 1e-5, 2e-5])
+    expected = expected_rows("clean_until_stable", changed(Tables("unused"), trip_readings=rows))
+    assert {row["extra_runs"] for row in expected} == {0, 5}
+    assert_same_rows(clean_until_stable(frame_of(spark, rows, SCHEMAS["trip_readings"])), expected)

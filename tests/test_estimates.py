@@ -95,9 +95,9 @@ def test_frequent_statuses_among_more_rare_ones_than_the_sketch_holds(spark):
 
 def test_hotspots_follow_long_and_branching_shapes(spark):
     rng = random.Random(5)
-    zigzag = {(n % 2 - 50, -n) for n in range(120)}
+    zigzag = {(n % 2 - 50, -n) for n in range(5000)}
     scattered = {(rng.randrange(25), rng.randrange(25)) for _ in range(300)}
-    cells = [(lat, lon, 10, 1, 1) for lat, lon in zigzag | scattered] + [(999, 999, 10**6, 0, 0)]
+    cells = [(lat, lon, 10, 1, 1) for lat, lon in zigzag | scattered] + [(999, 999, 10**7, 0, 0)]
     schema = "cell_lat long, cell_lon long, readings long, acceleration_events long, braking_events long"
     frame = spark.createDataFrame(cells, schema)
     assert_same_rows(harsh.hotspots(frame), hotspots_of(rows_of(frame)))

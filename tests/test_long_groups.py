@@ -1,6 +1,7 @@
 """Groups that are too long for one task, and joins that are too large to broadcast, give the same rows."""
 
 import random
+import re
 from datetime import datetime, timedelta
 from itertools import accumulate
 
@@ -11,7 +12,7 @@ from kerbline.analytics.harsh import event_context
 from kerbline.functions.columns import with_group_values
 from kerbline.operators.anomalies import CALM_STEPS
 from kerbline.operators.cleaning import READING_COLUMNS, clean_trips, cleaning_funnel
-from kerbline.operators.ordered import MAX_GROUP_ROWS_SETTING, in_order, number_all
+from kerbline.operators.ordered import MAX_GROUP_ROWS_SETTING, chain, in_order, number_all
 from kerbline.queries import all_queries
 from kerbline.runtime import BROADCAST_BYTES_SETTING
 from kerbline.sources.tables import SCHEMAS
@@ -138,3 +139,16 @@ def test_spark_splits_a_hot_key_when_group_values_are_joined_back(spark, capsys)
     assert max(joined.toArrow()["size"].to_pylist()) == 100_000
     joined.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_size_estimates_do_not_square_with_every_step(spark, capsys):
+    """If they did, planning would stall after some twenty steps."""
+
+    def add_total(frame, sequence):
+        return sequence.overall(frame, "top", "max", "total").withColumn("total", F.expr("top + 1")).drop("top")
+
+    frame = limited(spark, 50).range(100).selectExpr("0 AS key", "id", "0 AS total")
+    result = in_order(frame, ["key"], ["id"], chain(*[add_total] * 6), position=F.col("id"))
+    assert {row["total"] for row in rows_of(result)} == {6}
+    result.explain("cost")
+    assert max(map(int, re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", capsys.readouterr().out)), default=0) < 50
