@@ -1,4 +1,4 @@
-"""Shorthands for adding and aggregating several columns at once."""
+"""Shorthands for adding columns, aggregating, and relating rows to their group when a group may be huge."""
 
 from __future__ import annotations
 
@@ -35,6 +35,11 @@ def with_group_values(rows: DataFrame, keys: list[str], **aggregates: str | Colu
     return rows.join(splittable(summarize(rows, keys, **aggregates)), keys).select(*rows.columns, *aggregates)
 
 
+def matching(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose keys occur in ``others``. A key may be hot on either side."""
+    return rows.join(splittable(others.select(*keys).distinct()), keys, "left_semi")
+
+
 def first_per_group(rows: DataFrame, keys: Iterable[str], order: Iterable[str | Column]) -> DataFrame:
     """The first row of each group in the given order.
 

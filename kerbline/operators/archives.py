@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import derive, summarize, with_group_values
+from kerbline.functions.columns import derive, matching, summarize, with_group_values
 from kerbline.functions.names import log_bus, log_date
 from kerbline.functions.text import bus_number
 from kerbline.operators.ordered import in_order, numbering
@@ -47,7 +47,7 @@ def uploads_by_depot(archives: DataFrame, fleet_lists: DataFrame, first_day: dat
 def uploads_of_fleet(archives: DataFrame, fleet_lists: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The objects of :func:`uploads_by_depot`, each once."""
     listed = fleet_lists.select(bus_number("bus").alias("bus_id"))
-    return _in_date_range(archives, first_day, last_day).join(listed, "bus_id", "left_semi")
+    return matching(_in_date_range(archives, first_day, last_day), listed, ["bus_id"])
 
 
 def members(contents: DataFrame) -> DataFrame:

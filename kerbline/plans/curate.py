@@ -5,20 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kerbline.functions.columns import derive, summarize
-from kerbline.functions.names import export_name, suffixed_name
+from kerbline.functions.names import export_name
 from kerbline.layout import curated_fields, early_fields
 from kerbline.operators import curation
 from kerbline.operators.anomalies import Cleaner
 from kerbline.operators.attribution import LogTrips
 from kerbline.operators.audits import failed_file_report
-from kerbline.operators.ordered import max_group_rows
+from kerbline.operators.ordered import block_rows
 from kerbline.operators.parsing import parse_lines, screen_lines, skipped_lines
 from kerbline.operators.shifts import file_trips, unmatched_log_dates
 from kerbline.runtime import broadcast_if_small, concurrently, materialize
-from kerbline.sinks.csv import operator_file_paths, write_csv, write_records
+from kerbline.sinks.csv import write_csv, write_operator_files
 from kerbline.sinks.parquet import write_parquet
 from kerbline.sinks.store import Store
 from kerbline.storage import new_folder
@@ -63,16 +62,11 @@ def curate_logs_strict(lines: DataFrame, yard_rows: DataFrame, depots: DataFrame
 
 
 def curate_logs_framework_only(lines: DataFrame, yard_rows: DataFrame, depots: DataFrame, output: str) -> DataFrame:
-    """Run the first parser version: one CSV file per log and operator in ``output/curated``, and a quarantine.
-
-    A trip is not limited in length here, so that of a very long log continues in ``~part`` files.
-    """
+    """Run the first parser version: one CSV file per log and operator in ``output/curated``, and a quarantine."""
     output = new_folder(output)
     records = _with_quarantine(lines, output, lambda: curation.curate_framework_only(lines, yard_rows, depots))
-    part = F.expr(f"line_no div {max_group_rows(lines.sparkSession)} + 1")
-    continued = F.when(part > 1, suffixed_name("path", F.format_string("~part%d", part)))
-    files = _with_paths(records).withColumn("path", F.coalesce(continued, "path"))
-    write_records(files, early_fields(), "line_no", f"{output}/curated")
+    sections = derive(records, section=f"line_no div {block_rows(lines.sparkSession)}")
+    write_operator_files(sections, early_fields(), "section", "line_no", f"{output}/curated")
     return records
 
 
@@ -82,8 +76,7 @@ def curate_logs_module_fill(lines: DataFrame, yard_rows: DataFrame, depots: Data
     records = _with_quarantine(
         lines, output, lambda: curation.curate_module_fill(lines, curation.find_trips(lines, yard_rows), depots)
     )
-    files = derive(_with_paths(records), place="struct(row_id, ts)")
-    write_records(files, early_fields(), "place", f"{output}/curated")
+    write_operator_files(records, early_fields(), "row_id", "ts", f"{output}/curated")
     return records
 
 
@@ -96,12 +89,9 @@ def publish_operator_files(
     """
     records, last_trips = curation.curate_last_trips(lines, curation.find_trips(lines, yard_rows), depots, cleaner)
     records = materialize(records)
-    paths = last_trips.join(operator_file_paths(last_trips), ["file_name", "operator_no"]).select("trip_id", "path")
-    paths = broadcast_if_small(materialize(paths))
-    write_records(records.join(paths, "trip_id"), curated_fields(), "ts", output)
-    files = summarize(
-        records, ["trip_id", "row_id", "route"], row_count="count(*)", first_ts="min(ts)", last_ts="max(ts)"
-    )
+    write_operator_files(records, curated_fields(), "row_id", "ts", output)
+    trip = ["trip_id", "row_id", "route"]
+    files = summarize(records, trip, row_count="count(*)", first_ts="min(ts)", last_ts="max(ts)")
     return files.join(last_trips, "trip_id").select(
         "file_name",
         "operator_no",
@@ -170,7 +160,3 @@ def _with_quarantine(lines: DataFrame, output: str, records: Callable[[], DataFr
         lambda: materialize(records()),
         lambda: write_parquet(skipped_lines(lines), f"{output}/quarantine"),
     )[0]
-
-
-def _with_paths(rows: DataFrame) -> DataFrame:
-    return rows.join(broadcast_if_small(materialize(operator_file_paths(rows))), ["file_name", "operator_no"])

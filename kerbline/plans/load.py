@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from kerbline.functions.columns import derive, summarize
+from kerbline.functions.columns import derive, matching, splittable, summarize
 from kerbline.functions.names import log_bus_digits, log_date
 from kerbline.operators import curation
 from kerbline.operators.archives import uploads_of_fleet, with_chosen_members
@@ -63,14 +63,14 @@ def replace_files(store: Store, files: DataFrame) -> None:
     Deliveries may come in any order, and one that is applied again changes nothing.
     """
     with store.commit():
-        newest = register_files(store, files).join(_current_files(store), [*FILE_KEY, "written_at"], "left_semi")
-        newest = materialize(newest)
+        accepted = register_files(store, files)
+        newest = materialize(accepted.join(_current_files(store), [*FILE_KEY, "written_at"], "left_semi"))
         store.replace("rows", rows_of(files, newest), ["file_name"], newest)
 
 
 def current_file_rows(store: Store) -> DataFrame:
     """The rows that :func:`replace_files` has left, with the number of accepted ``versions`` of their file."""
-    return store.read("rows").join(_current_files(store).select("file_name", "versions"), "file_name")
+    return store.read("rows").join(splittable(_current_files(store).select("file_name", "versions")), "file_name")
 
 
 def merge_rows(store: Store, files: DataFrame) -> None:
@@ -83,12 +83,11 @@ def merge_rows(store: Store, files: DataFrame) -> None:
         rows = derive(rows_of(files, register_files(store, files)), deliveries="1L")
         if store.has("rows"):
             rows = materialize(rows)
-            rows = rows.unionByName(store.read("rows").join(rows, ROW_KEY, "left_semi"))
+            rows = rows.unionByName(matching(store.read("rows"), rows, ROW_KEY))
         age = ["written_at", *FILE_KEY, "row_no"]
         values = [name for name in rows.columns if name not in (*ROW_KEY, *age, "deliveries")]
-        merged = summarize(
-            rows, ROW_KEY, newest=f"max(struct({', '.join(age + values)}))", deliveries="sum(deliveries)"
-        )
+        newest = f"max(struct({', '.join(age + values)}))"
+        merged = summarize(rows, ROW_KEY, newest=newest, deliveries="sum(deliveries)")
         store.replace("rows", merged.select(*ROW_KEY, "newest.*", "deliveries").selectExpr(*rows.columns), ROW_KEY)
 
 
@@ -118,7 +117,7 @@ def archives_to_warehouse(
         records = curation.curate(lines, trips, depots)
         table.create_for(records)
         if not table.read(spark).isEmpty():
-            loaded = table.read(spark).join(trips.rows.select("file_name"), "file_name", "left_semi")
+            loaded = matching(table.read(spark), trips.rows, ["file_name"])
             records = records.join(loaded, ["file_name", "row_id", "ts"], "left_anti").selectExpr(*records.columns)
         return materialize(records)
 

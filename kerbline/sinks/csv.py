@@ -5,15 +5,19 @@ from __future__ import annotations
 import uuid
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import derive
 from kerbline.functions.names import export_name, storable_name, suffixed_name
 from kerbline.layout import Field
+from kerbline.operators.ordered import max_group_rows
+from kerbline.runtime import broadcast_if_small, materialize
 from kerbline.sinks.files import write_text_files
 from kerbline.storage import Folder
 
+_OPERATOR_FILE = ["file_name", "operator_no"]
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write rows to a new folder of CSV files with a header. Values keep their white space."""
@@ -26,22 +30,30 @@ def run_reports_folder(output: str) -> str:
     return f"{Folder(output).location}-reports/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def operator_file_paths(rows: DataFrame) -> DataFrame:
-    """The ``path`` of the file of each ``file_name`` and ``operator_no`` in ``rows``.
+def write_operator_files(records: DataFrame, fields: list[Field], section: str, order: str, folder: str) -> None:
+    """Write stored records as one CSV file per ``file_name`` and ``operator_no``, under its export name.
 
-    That is the export name. Logs such as ``a`` and ``a.txt`` would share one, so later ones get a number.
+    Rows are sorted by the columns ``section`` and ``order``. A section, such as a trip, is of limited length
+    and stays whole. A file that is too long for one task continues, after a section, in ``~part2`` and so on.
     """
-    files = derive(rows.select("file_name", "operator_no").distinct(), path=export_name("file_name", "operator_no"))
-    place = F.row_number().over(Window.partitionBy("path").orderBy(F.desc("file_name"), "operator_no"))
-    unique = F.coalesce(F.when(place > 1, suffixed_name("path", F.format_string("~%d", place))), "path")
-    return files.withColumn("path", unique).withColumn("path", storable_name("path"))
+    keys = [*_OPERATOR_FILE, section]
+    paths = broadcast_if_small(materialize(_paths(records.groupBy(*keys).count(), section)))
+    lines = records.join(paths, keys).select(
+        "path", F.struct(section, order).alias("position"), F.concat_ws(",", *map(_cell, fields)).alias("line")
+    )
+    write_text_files(lines, folder, ",".join(field.header for field in fields))
 
 
-def write_records(records: DataFrame, fields: list[Field], position: str, folder: str) -> None:
-    """Write the records of each ``path`` as one CSV file with the given fields, in ``position`` order."""
-    line = F.concat_ws(",", *map(_cell, fields))
-    lines = records.select("path", F.col(position).alias("position"), line.alias("line"))
-    write_text_files(lines, folder, ",".join(field.header for field in fields))
+def _paths(sections: DataFrame, section: str) -> DataFrame:
+    """The ``path`` of each section. Logs such as ``a`` and ``a.txt`` share an export name, so later ones get ``~2``."""
+    file, limit = ", ".join(_OPERATOR_FILE), max_group_rows(sections.sparkSession)
+    numbered = derive(
+        derive(sections, name=export_name(*_OPERATOR_FILE)),
+        claim="dense_rank() OVER (PARTITION BY name ORDER BY file_name DESC, operator_no)",
+        part=f"(sum(count) OVER (PARTITION BY name, {file} ORDER BY {section}) - count) div {limit} + 1",
+    )
+    suffix = F.expr("if(claim > 1, '~' || claim, '') || if(part > 1, '~part' || part, '')")
+    return numbered.select(*_OPERATOR_FILE, section, storable_name(suffixed_name("name", suffix)).alias("path"))
 
 
 def _cell(field: Field) -> Column:

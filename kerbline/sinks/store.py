@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbline.functions.columns import splittable, summarize
+from kerbline.functions.columns import matching, splittable, summarize
 from kerbline.storage import Folder
 
 _COMMITS = "_commits"
@@ -64,7 +64,7 @@ class Store:
             holders = self._files(table, "keys", changes).join(keys, keys.columns, "left_semi")
             numbers = holders.selectExpr("collect_set(_change)").first()[0]
             changes = [changes[number] for number in numbers or [0]]
-        return self._files(table, "rows", changes).join(splittable(keys), keys.columns, "left_semi").drop("_change")
+        return matching(self._files(table, "rows", changes), keys, keys.columns).drop("_change")
 
     @contextmanager
     def commit(self, batch_id: int | None = None) -> Iterator[None]:

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from kerbline.functions.columns import summarize
+from kerbline.functions.columns import matching, summarize
 from kerbline.operators.anomalies import Cleaner
 from kerbline.operators.archives import DELIVERY_ORDER, archive_outcomes, latest_members, members
 from kerbline.plans.curate import curate_into
@@ -35,7 +35,7 @@ def extract_arriving_archives(arrivals: Arrivals, output: str, store: Store, eve
         contents = materialize(archive_contents(archives))
         arrived = members(contents)
         stored = store.read("members") if store.has("members") else with_member_paths(arrived).limit(0)
-        known = stored.join(arrived, "member_name", "left_semi").drop("path")
+        known = matching(stored, arrived, ["member_name"]).drop("path")
 
         def unpack() -> None:
             latest = with_member_paths(latest_members(arrived.unionByName(known)), written=stored)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import period_no, start_of_hour
-from kerbline.functions.columns import derive, summarize, with_group_values
+from kerbline.functions.columns import derive, matching, summarize, with_group_values
 from kerbline.functions.geo import HAS_FIX
 from kerbline.functions.text import bus_number
 from kerbline.operators import audits
@@ -89,7 +89,7 @@ def track_logging_sessions(
         spans = periods.drop("period")
         if store.has("sessions"):
             spans = materialize(spans)
-            spans = spans.unionByName(store.read("sessions").join(spans, "bus_id", "left_semi"))
+            spans = spans.unionByName(matching(store.read("sessions"), spans, ["bus_id"]))
         store.replace("sessions", merge_spans(spans, gap_seconds), ["bus_id"])
 
     run_stream(lines, store, apply, every=every)
@@ -115,7 +115,7 @@ def raise_harsh_alerts(
 
 
 def match_log_dates(dates: DataFrame, published: DataFrame) -> DataFrame:
-    """For log dates with their ``arrived_at``, how many ``shifts`` were published for them, and ``at`` what times.
+    """Hold log ``dates``, each with its ``arrived_at``, against the ``shifts`` that were published ``at`` each time.
 
     Arrivals and publications of a bus-day are put on one time line, so a hot bus makes no pairs.
     """
@@ -153,10 +153,11 @@ def retry_late_sheets(lines: DataFrame, yard_rows: DataFrame, store: Store, ever
         counted = derive(batch.groupBy(*batch.columns).count(), bus_id=bus_number("bus")).drop("bus")
         news, seen = store.append("seen", counted), store.read("seen")
         logged, listed = seen.where("is_log"), seen.where("NOT is_log")
-        touched = news.where("is_log").unionByName(logged.join(news.where("NOT is_log"), day, "left_semi"))
-        logs = with_group_values(logged.join(touched, "file_name", "left_semi"), ["file_name"], arrived_at="max(at)")
+        # A log is matched again if lines of it came, or shifts for one of its dates.
+        touched = news.where("is_log").unionByName(matching(logged, news.where("NOT is_log"), day))
+        logs = with_group_values(matching(logged, touched, ["file_name"]), ["file_name"], arrived_at="max(at)")
         dates = materialize(logs.dropna(subset="log_date").select("file_name", *day, "arrived_at").distinct())
-        published = summarize(listed.join(dates, day, "left_semi"), [*day, "at"], shifts="sum(count)")
+        published = summarize(matching(listed, dates, day), [*day, "at"], shifts="sum(count)")
         store.replace("matches", match_log_dates(dates, published), ["file_name"])
 
     arrivals = lines.selectExpr("true AS is_log", "file_name", "bus", f"{RECORD_DATE} AS log_date", "arrived_at AS at")

@@ -4,14 +4,17 @@ from datetime import date
 
 import pytest
 
+from kerbline.layout import fields_named
+from kerbline.operators.ordered import MAX_GROUP_ROWS_SETTING
 from kerbline.plans import audit, curate, exports, ingest, load
+from kerbline.sinks.csv import write_operator_files
 from kerbline.sinks.store import Store
 from kerbline.sinks.warehouse import CatalogTable
 from kerbline.sources.tables import read_table, read_tables
 from tests.brute import expected_rows, files
 from tests.brute.basics import grouped, pick
 from tests.oddities import WEEK
-from tests.support import assert_same_rows, csv_rows, files_in, rows_of
+from tests.support import assert_same_rows, csv_rows, files_in, rows_of, settings
 
 PERIOD = date(2024, 4, 24), date(2024, 4, 30)
 LOG = "OnboardLog0000481240424"
@@ -28,14 +31,7 @@ def inputs(spark, odd):
 
 
 def assert_quarantines_what_is_not_parsed(quarantine, odd):
-    parsed = grouped(expected_rows("parse_log_lines", odd), "file_name", "line_no")
-    skipped = [
-        pick(line, "file_name line_no line")
-        for line in odd.log_lines
-        if (line["file_name"], line["line_no"]) not in parsed
-    ]
-    assert_same_rows(quarantine.drop("reason"), skipped)
-    assert {row["reason"] for row in rows_of(quarantine)} == {"marker", "blank", "too_wide", "bad_timestamp"}
+    assert_same_rows(quarantine, expected_rows("quarantined_lines", odd))
 
 
 def test_selected_uploads_are_copied_per_depot(table, odd, tmp_path):
@@ -107,6 +103,20 @@ def test_earlier_versions_write_one_csv_per_log_and_operator(spark, inputs, odd,
     assert_quarantines_what_is_not_parsed(spark.read.parquet(f"{tmp_path}/run/quarantine"), odd)
 
 
+def test_a_file_too_long_for_one_task_continues_in_parts(spark, tmp_path):
+    records = spark.range(25).selectExpr(
+        "'a.txt' AS file_name", "'7' AS operator_no", "id div 4 AS trip", "id AS bus_id"
+    )
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: 10}):
+        write_operator_files(records, fields_named("bus_id"), "trip", "bus_id", str(tmp_path))
+    parts = {
+        "a-7-curated.csv": range(12), "a-7-curated~part2.csv": range(12, 20), "a-7-curated~part3.csv": range(20, 25)
+    }
+    assert {name: body.decode().split() for name, body in files_in(tmp_path).items()} == {
+        name: ["Bus_ID", *map(str, numbers)] for name, numbers in parts.items()
+    }
+
+
 def test_published_files_load_back_as_the_curated_rows(spark, sample, tmp_path):
     published = expected_rows("publish_operator_files", sample)
     (tmp_path / published[0]["export_name"]).write_text("left by an earlier run")
