@@ -33,28 +33,23 @@ _ORDINARY_CELLS = {
 }
 
 
-def _data_lines(files: DataFrame, *kept: str) -> DataFrame:
-    """One row per data row, with its ``row_no`` and ``line``."""
-    lines = files.selectExpr(*kept, f"posexplode({_LINES}) AS (place, line)")
-    return lines.where("place > 0").selectExpr(*kept, "bigint(place) AS row_no", "line")
-
-
 def _values(files: DataFrame, fields: list[Field]) -> DataFrame:
     """The data rows with a column for each field. Empty and missing cells are null."""
     headers = sql_array(field.header for field in fields)
     places = {f"at_{field.column}": f"get(places, {number})" for number, field in enumerate(fields)}
     files = derive(files, header=_HEADER)
     files = derive(files, places=f"transform({headers}, name -> int(array_position(header, name)) - 1)")
-    lines = _data_lines(derive(files, **places), *FILE_KEY, "written_at", *places)
+    kept = [*FILE_KEY, "written_at"]
+    lines = derive(files, **places).selectExpr(*kept, *places, f"posexplode({_LINES}) AS (row_no, line)")
 
     def value(field: Field) -> str:
         cell = f"get(cells, at_{field.column})"
         return f"nullif({cell}, '')" if field.type == "string" else f"try_cast({cell} AS {field.type})"
 
     # Going through a generator splits each line once, however many filters on its cells follow.
-    rows = lines.selectExpr("*", "explode(array(split(line, ','))) AS cells")
+    rows = lines.where("row_no > 0").selectExpr("*", "explode(array(split(line, ','))) AS cells")
     values = (f"{value(field)} AS {field.column}" for field in fields)
-    return rows.selectExpr(*FILE_KEY, "written_at", "row_no", *values)
+    return rows.selectExpr(*kept, "bigint(row_no) AS row_no", *values)
 
 
 def text_rows(files: DataFrame, fields: list[Field]) -> DataFrame:
@@ -78,35 +73,39 @@ def _fits(cell: str, kind: str) -> str:
     return rf"{cell} RLIKE r'\A{shape}\z' AND try_cast({cell} AS {kind}) IS NOT NULL"
 
 
-def _first_faults(files: DataFrame) -> DataFrame:
-    """The first ``fault`` in each file of a known layout that has one.
-
-    One pattern, made from the file's header, passes nearly all rows. Only the others are checked cell by cell.
-    """
-    type_of = sql_map({field.header: field.type for field in curated_fields()})
-    files = derive(files, header=_HEADER)
-    patterns = f"transform(header, name -> {sql_map(_ORDINARY_CELLS)}[{type_of}[name]])"
-    files = derive(files, ordinary=rf"concat(r'\A', array_join({patterns}, ','), r'\z')")
-    doubtful = _data_lines(files, *FILE_KEY, "header", "ordinary").where("regexp_instr(line, ordinary) = 0")
+def _row_fault(type_of: str) -> str:
+    """SQL for what is first wrong with a row's ``cells``, given a map from header names to types; null if nothing."""
     cases = " ".join(f"WHEN '{kind}' THEN {_fits('cells[place]', kind)}" for kind in _ORDINARY_CELLS)
     misfits = f"filter(header, (name, place) -> NOT CASE {type_of}[name] {cases} END)"
     complaint = f"get(transform({misfits}, name -> concat(name, ' is no ', {type_of}[name])), 0)"
-    faults = derive(doubtful, cells="split(line, ',')")
-    faults = derive(faults, fault=f"if(size(cells) = size(header), {complaint}, 'wrong number of cells')")
-    return summarize(faults, FILE_KEY, fault="min_by(concat('row ', row_no, ': ', fault), nvl2(fault, row_no, NULL))")
+    return f"if(size(cells) = size(header), {complaint}, 'wrong number of cells')"
 
 
 def check_files(files: DataFrame) -> DataFrame:
     """Per file, its ``row_count`` and the ``reason`` for rejecting it, which is null if it can be loaded.
 
     A file can be loaded if it has the full or the legacy layout, in any column order, and every cell fits.
+    One pattern, made from the file's header, passes nearly all rows. Only the others are checked cell by cell.
     """
     layouts = (sql_array(sorted(field.header for field in fields)) for fields in (curated_fields(), legacy_fields()))
-    has_layout = f"sort_array({_HEADER}) IN ({', '.join(layouts)})"
-    shapes = files.selectExpr(*FILE_KEY, "written_at", f"{_ROW_COUNT} AS row_count", f"{has_layout} AS has_layout")
-    return shapes.join(_first_faults(files.where(has_layout)), FILE_KEY, "left").selectExpr(
-        *FILE_KEY, "written_at", "row_count", "if(has_layout, fault, 'unknown layout') AS reason"
+    type_of = sql_map({field.header: field.type for field in curated_fields()})
+    patterns = f"transform(header, name -> {sql_map(_ORDINARY_CELLS)}[{type_of}[name]])"
+    files = derive(
+        derive(files, header=_HEADER, lines=_LINES),
+        row_count="greatest(size(lines) - 1L, 0)",
+        lines=f"if(sort_array(header) IN ({', '.join(layouts)}), lines, NULL)",
+        ordinary=rf"concat(r'\A', array_join({patterns}, ','), r'\z')",
+    )
+    file = [*FILE_KEY, "written_at", "row_count"]
+    lines = files.selectExpr(*file, "header", "ordinary", "posexplode_outer(lines) AS (row_no, line)")
+    # Every file keeps a row here: its header, or a null if its layout is unknown.
+    doubtful = derive(lines.where("(regexp_instr(line, ordinary) = 1) IS NOT TRUE"), cells="split(line, ',')")
+    faults = derive(
+        doubtful,
+        reason=f"""CASE WHEN row_no IS NULL THEN 'unknown layout'
+                        WHEN row_no > 0 THEN concat('row ', row_no, ': ', {_row_fault(type_of)}) END""",
     )
+    return summarize(faults, file, reason="min_by(reason, struct(reason IS NULL, row_no))")
 
 
 def in_folders(files: DataFrame, *fragments: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import io
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from kerbline.functions.columns import derive, summarize
 from kerbline.functions.names import log_bus_digits
@@ -35,8 +36,9 @@ SHEET_HEADERS = {
 ROWS_PER_SHEET = 10**9
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Names are taken from Spark's file metadata, so that a filter on them keeps the other files from being opened.
+_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path"
 _NAME = "substring_index(path, '/', -1)"
-_SCANNED_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 _MODIFIED = "cast(modificationTime AS timestamp_ntz)"
 _TEXT = "make_valid_utf8(string(content))"
 # A CSV record ends at a line break, and a cell at a comma, unless these are quoted.
@@ -55,7 +57,7 @@ def read_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
             if entry.is_file and entry.size == 0 and not entry.base_name.startswith(("_", ".")):
                 yield {"path": entry.path, "modificationTime": entry.mtime, "length": 0, "content": b""}
 
-    filled = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(root.location)
+    filled = _binary_files(spark.read, folder, recursiveFileLookup=recursive)
     return filled.unionByName(map_files(spark.range(0, 1, 1, 1), empty_files, _BINARY_FILE_SCHEMA))
 
 
@@ -63,10 +65,9 @@ def stream_files(
     spark: SparkSession, folder: str, recursive: bool = False, files_per_batch: int | None = None
 ) -> DataFrame:
     """The files that appear in a folder, as a stream. They must be moved into it whole."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     # A file counts however old it claims to be; by default Spark forgets those a week behind the newest.
     options = {"recursiveFileLookup": recursive, "maxFileAge": "36500d", **batch_limit(spark, files_per_batch)}
-    return reader.options(**options).load(Folder(folder).location)
+    return _binary_files(spark.readStream.schema(_BINARY_FILE_SCHEMA), folder, **options)
 
 
 def as_archives(files: DataFrame) -> DataFrame:
@@ -75,7 +76,10 @@ def as_archives(files: DataFrame) -> DataFrame:
 
 def as_export_files(files: DataFrame) -> DataFrame:
     return files.selectExpr(
-        "split_part(path, '/', -2) AS folder", f"{_NAME} AS file_name", f"{_MODIFIED} AS written_at", f"{_TEXT} AS body"
+        "substring_index(substring_index(path, '/', -2), '/', 1) AS folder",
+        f"{_NAME} AS file_name",
+        f"{_MODIFIED} AS written_at",
+        f"{_TEXT} AS body",
     )
 
 
@@ -106,9 +110,8 @@ def read_logs(spark: SparkSession, folder: str, whole_log_bytes: int = WHOLE_LOG
 
     The bus is taken from the name. A log above ``whole_log_bytes`` is split among tasks and must be UTF-8.
     """
-    location = Folder(folder).location
-    whole = spark.read.format("binaryFile").load(location).where(f"_metadata.file_size <= {whole_log_bytes}")
-    split = spark.read.text(location, lineSep="\n").where(f"_metadata.file_size > {whole_log_bytes}")
+    whole = _binary_files(spark.read, folder).where(f"length <= {whole_log_bytes}")
+    split = spark.read.text(Folder(folder).location, lineSep="\n").where(f"_metadata.file_size > {whole_log_bytes}")
     return as_log_lines(whole).unionByName(_number_split_lines(split))
 
 
@@ -118,8 +121,7 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     Cells are matched by each sheet's own header. ``row_id`` is made of the day and the row's number, so it
     stays the same when other sheets are added.
     """
-    sheets = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(Folder(folder).location)
-    sheets = sheets.selectExpr(
+    sheets = _binary_files(spark.read, folder, pathGlobFilter="*.csv").selectExpr(
         rf"try_cast(regexp_extract({_NAME}, r'\d{{4}}-\d\d-\d\d', 0) AS date) AS service_date",
         f"{_MODIFIED} AS published_at",
         f"{_CSV_RECORDS} AS records",
@@ -145,7 +147,7 @@ def read_fleet_lists(spark: SparkSession, folder: str) -> DataFrame:
     """
     lists = spark.read.schema("bus string").csv(Folder(folder).location, header=True, pathGlobFilter="*.csv")
     code = r"nullif(regexp_extract(name, r'(?<![A-Za-z])[A-Z]{2}(?![A-Za-z])', 0), '')"
-    named = lists.selectExpr("bus", f"{_SCANNED_NAME} AS name")
+    named = derive(lists.selectExpr("bus", _PATH), name=_NAME)
     return named.selectExpr("bus", rf"coalesce({code}, regexp_replace(name, r'\.csv\z', '')) AS list_depot")
 
 
@@ -154,6 +156,11 @@ def read_depots(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["depots"]).csv(Folder(path).location, header=True)
 
 
+def _binary_files(reader: DataFrameReader | DataStreamReader, folder: str, **options: object) -> DataFrame:
+    files = reader.format("binaryFile").options(**options).load(Folder(folder).location)
+    return files.selectExpr(_PATH, "modificationTime", "_metadata.file_size AS length", "content")
+
+
 def _with_bus(lines: DataFrame) -> DataFrame:
     bus = F.coalesce(log_bus_digits("file_name"), F.lit(""))
     return lines.select("file_name", "line_no", "line", bus.alias("bus"), "arrived_at")
@@ -163,9 +170,8 @@ def _number_split_lines(text: DataFrame) -> DataFrame:
     """A line's number is its place in its split plus the lines of the file's earlier splits."""
     split = ["path", "split_start"]
     lines = text.selectExpr(
-        "_metadata.file_path AS path",
+        _PATH,
         "_metadata.file_block_start AS split_start",
-        f"{_SCANNED_NAME} AS file_name",
         "cast(_metadata.file_modification_time AS timestamp_ntz) AS arrived_at",
         "make_valid_utf8(value) AS line",
     )
@@ -173,4 +179,4 @@ def _number_split_lines(text: DataFrame) -> DataFrame:
     offsets = summarize(lines, split, size="count(*)").select(*split, F.sum("size").over(earlier).alias("offset"))
     place = F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
     placed = lines.withColumn("read_order", F.monotonically_increasing_id()).withColumn("place", place)
-    return _with_bus(derive(placed.join(offsets, split), line_no="coalesce(offset, 0) + place"))
+    return _with_bus(derive(placed.join(offsets, split), file_name=_NAME, line_no="coalesce(offset, 0) + place"))

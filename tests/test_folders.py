@@ -6,6 +6,8 @@ from datetime import date, datetime
 
 import pytest
 
+from kerbline.operators.archives import uploads_by_depot
+from kerbline.operators.exports import in_folders
 from kerbline.operators.shifts import shift_windows
 from kerbline.sources import decoding, folders, zips
 from kerbline.sources.tables import SCHEMAS
@@ -90,3 +92,14 @@ def test_empty_files_are_listed_too(spark, tmp_path):
     assert sorted(map(tuple, exports.collect())) == [
         ("Run 1", "a b.csv", "x\n"), ("Run 1", "empty.csv", ""), ("Run 2", "a b.csv", "y")
     ]
+
+
+def test_files_that_a_job_passes_over_by_name_are_not_opened(spark, tmp_path):
+    write_tree(
+        tmp_path, {f"share/{LOG}.zip": "x", "share/OnboardLog0000481230101.zip": "too long", "Curated/a.csv": "y"}
+    )
+    fleet, day = spark.createDataFrame([("481", "AA")], SCHEMAS["fleet_lists"]), date(2024, 4, 24)
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 1}):
+        selected = uploads_by_depot(folders.read_share(spark, f"{tmp_path}/share"), fleet, day, day)
+        assert [row["body"] for row in rows_of(selected)] == [b"x"]
+        assert [row["body"] for row in rows_of(in_folders(folders.read_exports(spark, str(tmp_path)), "Cur"))] == ["y"]
