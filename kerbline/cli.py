@@ -42,6 +42,7 @@ _ARGUMENT_TYPES = {int: int, date: date.fromisoformat, datetime: datetime.fromis
 
 
 def command(function: Callable) -> Callable:
+    """Offer a function as the command of its name."""
     _COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 
@@ -259,6 +260,7 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     parser = argparse.ArgumentParser(prog="kerbline", description="City-bus telemetry on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in _COMMANDS.items():

@@ -34,6 +34,7 @@ def log_bus_digits(name: Column | str) -> Column:
 
 
 def log_bus(name: Column | str) -> Column:
+    """The bus number of a log name; null for other names."""
     return log_bus_digits(name).cast("bigint")
 
 

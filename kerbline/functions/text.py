@@ -24,10 +24,12 @@ def sql_string(text: str) -> str:
 
 
 def sql_array(texts: Iterable[str]) -> str:
+    """SQL for a literal array of strings."""
     return f"array({', '.join(map(sql_string, texts))})"
 
 
 def sql_map(texts: dict[str, str]) -> str:
+    """SQL for a literal map of strings."""
     return f"map_from_arrays({sql_array(texts)}, {sql_array(texts.values())})"
 
 

@@ -29,8 +29,10 @@ def _is_express(bus_id: str) -> Column:
 
 
 def vehicle_class(bus_id: str = "bus_id") -> Column:
+    """``express`` or ``local``, by the number of the bus."""
     return F.when(_is_express(bus_id), "express").otherwise("local")
 
 
 def speed_cap(bus_id: str = "bus_id") -> Column:
+    """The highest plausible speed of the bus, in miles per hour."""
     return F.when(_is_express(bus_id), EXPRESS_SPEED_CAP).otherwise(LOCAL_SPEED_CAP)

@@ -11,6 +11,8 @@ DEFAULT_DIVISIONS = "Harbor,Uplands,Old Town,Lakes North,Lakes South,Outer Isle"
 
 
 class Field(NamedTuple):
+    """A published value: its name in tables, its name in CSV files and its Spark type."""
+
     column: str
     header: str
     type: str
@@ -67,6 +69,7 @@ def curated_fields() -> list[Field]:
 
 
 def legacy_fields() -> list[Field]:
+    """The layout from before GPS speeds were published."""
     return [field for field in curated_fields() if field not in GPS_FIELDS]
 
 
@@ -75,6 +78,7 @@ def curated_columns() -> list[str]:
 
 
 def fields_named(*columns: str) -> list[Field]:
+    """The fields of the full layout with these column names, in the order given."""
     by_column = {field.column: field for field in curated_fields()}
     return [by_column[column] for column in columns]
 

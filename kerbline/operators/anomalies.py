@@ -86,9 +86,11 @@ class Cleaner:
 
     def drop_frozen_fixes(self, readings: DataFrame, trip: Sequence) -> DataFrame:
         """Remove the second of exactly two equal fixes: the receiver missed an update. Three are a stop."""
-        rows = derive(readings, _fix="struct(lat, lon, heading)")
-        rows = trip.neighbours(rows, _before1="lag(_fix)", _before2="lag(_fix, 2)", _after1="lead(_fix)")
-        return _without(rows, "_fix = _before1 AND _fix IS DISTINCT FROM _before2 AND _fix != _after1", readings)
+        fix, sides = ("lat", "lon", "heading"), {"two_before": -2, "before": -1, "after": 1}
+        calls = {f"_{part}_{side}": f"lead({part}, {offset})" for part in fix for side, offset in sides.items()}
+        same = {side: "(" + " AND ".join(f"{part} = _{part}_{side}" for part in fix) + ")" for side in sides}
+        is_frozen = f"{same['before']} AND {same['two_before']} IS NOT TRUE AND NOT {same['after']}"
+        return _without(trip.neighbours(readings, **calls), is_frozen, readings)
 
     def drop_gps_jumps(self, readings: DataFrame, trip: Sequence) -> DataFrame:
         """Remove harsh readings whose GPS speed is implausible. Needs the columns of :meth:`motion`."""
@@ -99,9 +101,11 @@ class Cleaner:
         return _without(rows, f"{IS_HARSH} AND _before IS NOT NULL AND ({outruns_wheels} OR ({stands_out}))", readings)
 
     def motion(self, readings: DataFrame, trip: Sequence) -> DataFrame:
+        """Add the kinematics and harsh flags that some rules read, with this cleaner's limits."""
         return kinematics.motion(readings, trip, self.harsh)
 
     def measure(self, readings: DataFrame, trip: Sequence) -> DataFrame:
+        """Add all kinematics, flags and labels, with this cleaner's limits."""
         return kinematics.measure(readings, trip, self.harsh)
 
     def removals(self) -> list[dict[str, Step]]:
@@ -123,6 +127,7 @@ class Cleaner:
         return [*(chain(*entry.values()) for entry in self.removals()), self.measure]
 
     def second_run(self) -> list[Step]:
+        """The steps of the second run alone, which can be repeated."""
         return [chain(*entry.values()) for entry in self.removals()[-2:]]
 
     def calm_stretches(self, readings: DataFrame, trip: Sequence) -> DataFrame:

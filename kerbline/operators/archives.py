@@ -61,6 +61,7 @@ def not_extracted(contents: DataFrame) -> DataFrame:
 
 
 def archive_outcomes(contents: DataFrame) -> DataFrame:
+    """One row per object: its outcome, and the number and total size of its members."""
     return summarize(
         contents,
         ["archive_name", "outcome"],
@@ -83,16 +84,16 @@ def member_versions(delivered: DataFrame) -> DataFrame:
     becomes the next version.
     """
     order = ", ".join(DELIVERY_ORDER)
-    judged = derive(
+    labelled = derive(
         with_group_values(delivered, ["member_name"], _first=f"min(struct({order}, first_line_sha256))"),
         outcome="""CASE WHEN archive_name = _first.archive_name AND member_no = _first.member_no THEN 'written'
                         WHEN first_line_sha256 = _first.first_line_sha256 THEN 'skipped'
                         ELSE 'versioned' END""",
     )
-    judged = materialize(judged.drop("_first"))
-    kept = in_order(judged.where("outcome != 'skipped'"), ["member_name"], DELIVERY_ORDER, numbering("version_no"))
+    labelled = materialize(labelled.drop("_first"))
+    kept = in_order(labelled.where("outcome != 'skipped'"), ["member_name"], DELIVERY_ORDER, numbering("version_no"))
     kept = derive(kept, version_no="int(version_no - 1)")
-    return kept.unionByName(judged.where("outcome = 'skipped'"), allowMissingColumns=True)
+    return kept.unionByName(labelled.where("outcome = 'skipped'"), allowMissingColumns=True)
 
 
 def with_chosen_members(archives: DataFrame, chosen: DataFrame, *details: str) -> DataFrame:

@@ -47,6 +47,7 @@ def has_unknown_date(date_prefix: str) -> Column:
 
 
 def is_bad(date_prefix: str) -> Column:
+    """Whether any of the three line audits finds a line."""
     return has_wrong_width() | has_unknown_date(date_prefix) | F.expr(IS_MARKER)
 
 
@@ -55,10 +56,12 @@ def _findings(lines: DataFrame, *details: Column) -> DataFrame:
 
 
 def wrong_width_lines(lines: DataFrame) -> DataFrame:
+    """The lines with too few or too many fields, blank ones and prompts included."""
     return _findings(lines.where(has_wrong_width()), field_count().alias("field_count"))
 
 
 def unknown_date_lines(lines: DataFrame, date_prefix: str) -> DataFrame:
+    """The lines that do not begin with a date that has the expected prefix."""
     return _findings(lines.where(has_unknown_date(date_prefix)))
 
 
@@ -104,8 +107,8 @@ def line_fault_counts(lines: DataFrame) -> DataFrame:
     """Each log's lines, counted by the first reason for which they cannot become a reading, or as ``good``."""
     lacks_value = " OR ".join(f"{name} IS NULL" for name in VALUE_COLUMNS)
     fault = f"if(field_count < {FIELD_COUNT}, 'too_short', if({lacks_value}, 'missing_value', 'good'))"
-    judged = derive(with_values(lines), reason=f"coalesce({SKIP_REASON}, {fault})")
-    return summarize(judged, ["file_name", "reason"], line_count="count(*)", first_line_no="min(line_no)")
+    labelled = derive(with_values(lines), reason=f"coalesce({SKIP_REASON}, {fault})")
+    return summarize(labelled, ["file_name", "reason"], line_count="count(*)", first_line_no="min(line_no)")
 
 
 def failed_file_report(lines: DataFrame) -> DataFrame:

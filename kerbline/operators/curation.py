@@ -28,6 +28,7 @@ _EARLY_COLUMNS = ["lat", "lon", "heading", "speed", "acceleration", "uts_depot",
 
 
 def find_trips(lines: DataFrame, yard_rows: DataFrame) -> LogTrips:
+    """The trips of these logs: the usable shifts of their buses on the dates that occur in them."""
     return LogTrips(file_trips(log_dates(lines), yard_rows))
 
 

@@ -116,6 +116,7 @@ def in_folders(files: DataFrame, *fragments: str) -> DataFrame:
 
 
 def file_shapes(files: DataFrame) -> DataFrame:
+    """The number of data rows and of header cells of each file."""
     return files.selectExpr(*FILE_KEY, f"{_ROW_COUNT} AS row_count", f"size({_HEADER}) AS column_count")
 
 

@@ -37,5 +37,6 @@ def within_speed_cap(rows: DataFrame) -> DataFrame:
 
 
 def cap_speeds_by_class(readings: DataFrame, trips: DataFrame) -> DataFrame:
+    """The readings of known trips that are within the speed cap, with their bus and its class."""
     rows = within_speed_cap(readings.join(trips.select("trip_id", "bus_id"), "trip_id"))
     return rows.select("trip_id", "ts", "bus_id", vehicle_class().alias("vehicle_class"), "speed")

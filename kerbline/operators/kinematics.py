@@ -33,6 +33,9 @@ FLAG_COLUMNS = [
     "map_grouping_unique",
 ]
 
+# GPS speed looks one reading back, its change two, and the start of an event three.
+MEASURED_ROWS_BACK = 3
+
 _STEP_COLUMNS = ["_ts", "_speed", "_lat", "_lon", "_seconds", "_haversine", "_vincenty"]
 
 

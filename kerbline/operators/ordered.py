@@ -47,6 +47,7 @@ class Sequence:
         self.order = list(order)
 
     def run(self, rows: DataFrame, *steps: Step) -> DataFrame:
+        """Apply the steps one after the other."""
         return chain(*steps)(rows, self)
 
     def neighbours(self, rows: DataFrame, **calls: str) -> DataFrame:

@@ -102,8 +102,8 @@ def log_dates(lines: DataFrame) -> DataFrame:
 
 def screen_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both :func:`log_dates` and :func:`skipped_lines` from a single scan."""
-    judged = lines.selectExpr("*", f"explode(array({SKIP_REASON})) AS reason")
-    tally = judged.selectExpr(
+    labelled = lines.selectExpr("*", f"explode(array({SKIP_REASON})) AS reason")
+    tally = labelled.selectExpr(
         "file_name",
         "bus",
         f"{_LINE_DATE} AS log_date",

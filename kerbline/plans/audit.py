@@ -42,14 +42,14 @@ def list_distinct_bad_lines(lines: DataFrame, date_prefix: str, output: str) ->
 
 
 def report_failed_files(lines: DataFrame, output: str) -> DataFrame:
-    """Judge every log strictly, and write ``output/failed_files`` and ``output/warnings`` as CSV."""
+    """Read every log strictly, and write ``output/failed_files`` and ``output/warnings`` as CSV."""
 
-    def judge() -> DataFrame:
+    def list_failed() -> DataFrame:
         report = materialize(audits.failed_file_report(lines))
         failed = report.where("outcome = 'failed'").select("file_name", "reason", "error_line_no")
         write_csv(failed, f"{output}/failed_files")
         return report
 
     warnings = audits.width_warnings(lines)
-    report, _ = concurrently(lines.sparkSession, judge, lambda: write_csv(warnings, f"{output}/warnings"))
+    report, _ = concurrently(lines.sparkSession, list_failed, lambda: write_csv(warnings, f"{output}/warnings"))
     return report

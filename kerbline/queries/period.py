@@ -8,5 +8,5 @@ MONTH_PREFIX = f"{FIRST_DAY:%Y-%m-}"
 
 # Yard rows published from this moment on missed the first curation.
 SHEETS_DUE = datetime(2024, 4, 29)
-# Models learn from the trips before this moment and judge the others.
+# Models learn from the trips before this moment and predict the others.
 LEARN_BEFORE = datetime(2024, 4, 8)

@@ -10,6 +10,7 @@ from importlib.resources import files
 
 
 def sql_names() -> list[str]:
+    """The names of all files: queries, and the intermediate results that they share."""
     return sorted(path.name.removesuffix(".sql") for path in files(__name__).iterdir() if path.name.endswith(".sql"))
 
 

@@ -35,6 +35,7 @@ class Store:
 
     @property
     def is_new(self) -> bool:
+        """Whether nothing has been committed yet."""
         return self._state["number"] == 0
 
     def has(self, table: str) -> bool:
@@ -57,6 +58,11 @@ class Store:
         """The rows that the table's most recent change wrote."""
         return self._files(table, "rows", self._state["tables"][table]["changes"][-1:]).drop("_change")
 
+    def keys(self, table: str) -> DataFrame:
+        """The keys that rows were appended under, once for each change that has them."""
+        stored = self._state["tables"][table]
+        return self._files(table, "keys", stored["changes"]).select(*stored["key"])
+
     def lookup(self, table: str, keys: DataFrame) -> DataFrame:
         """The appended rows with the given keys. Only the changes that hold any of them are opened."""
         changes = self._state["tables"][table]["changes"]

@@ -38,6 +38,7 @@ class CatalogTable:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet LOCATION {folder}")
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows to those that the table has, creating it if need be."""
         self.create_for(rows)
         rows.selectExpr(*self.read(rows.sparkSession).columns).write.insertInto(self.name)
 
@@ -57,6 +58,7 @@ class JdbcTable:
     max_connections: int = 16
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows to those that the table has, creating it if need be."""
         options = {"numPartitions": str(self.max_connections), "batchsize": "10000", **self.options}
         rows.write.jdbc(self.url, f"{self.schema}.{self.table}", mode="append", properties=options)
 

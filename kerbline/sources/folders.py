@@ -14,7 +14,7 @@ from kerbline.functions.names import log_bus_digits
 from kerbline.functions.text import sql_string
 from kerbline.runtime import map_files
 from kerbline.sources.decoding import PIECE_SCHEMA, split_pieces, text_pieces
-from kerbline.sources.tables import SCHEMAS, batch_limit
+from kerbline.sources.tables import SCHEMAS, stream_options
 from kerbline.storage import Folder
 
 # Logs above this size are read in splits by many tasks.
@@ -65,16 +65,17 @@ def stream_files(
     spark: SparkSession, folder: str, recursive: bool = False, files_per_batch: int | None = None
 ) -> DataFrame:
     """The files that appear in a folder, as a stream. They must be moved into it whole."""
-    # A file counts however old it claims to be; by default Spark forgets those a week behind the newest.
-    options = {"recursiveFileLookup": recursive, "maxFileAge": "36500d", **batch_limit(spark, files_per_batch)}
+    options = {"recursiveFileLookup": recursive, **stream_options(spark, files_per_batch)}
     return _binary_files(spark.readStream.schema(_BINARY_FILE_SCHEMA), folder, **options)
 
 
 def as_archives(files: DataFrame) -> DataFrame:
+    """Files in the columns of ``log_archives``."""
     return files.selectExpr(f"{_NAME} AS archive_name", f"{_MODIFIED} AS modified_at", "content AS body")
 
 
 def as_export_files(files: DataFrame) -> DataFrame:
+    """Files in the columns of ``export_files``."""
     return files.selectExpr(
         "substring_index(substring_index(path, '/', -2), '/', 1) AS folder",
         f"{_NAME} AS file_name",

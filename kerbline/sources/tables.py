@@ -29,6 +29,7 @@ BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the tables in ``SCHEMAS``, with its declared types."""
     rows = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
     return spread(rows, _FILE_NAME_COLUMNS[name]) if name in _FILE_NAME_COLUMNS else rows
 
@@ -39,7 +40,7 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table's files as a stream. Unless a file count is given, batches are sized to the cluster."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(spark, files_per_batch))
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**stream_options(spark, files_per_batch))
     # As a pattern, the path may name a single file as well as a folder.
     return reader.parquet(f"{folder}/{{{name}}}.parquet")
 
@@ -53,8 +54,10 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
 
 
-def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
-    """The option that keeps a file stream from taking a whole backlog as one batch."""
+def stream_options(spark: SparkSession, files_per_batch: int | None) -> dict[str, int | str]:
+    """Options by which a file stream takes a backlog in batches, and takes a file however old it claims to be."""
     if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+        limit = {"maxFilesPerTrigger": files_per_batch}
+    else:
+        limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+    return {**limit, "maxFileAge": "36500d"}

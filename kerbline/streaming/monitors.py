@@ -12,13 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import period_no, start_of_hour
+from kerbline.functions.clock import HOUR, period_no, start_of_hour
 from kerbline.functions.columns import derive, matching, summarize, with_group_values
 from kerbline.functions.geo import HAS_FIX
 from kerbline.functions.text import bus_number
 from kerbline.operators import audits
 from kerbline.operators.cleaning import along_trips
-from kerbline.operators.kinematics import STARTS_EVENT, HarshLimits, measure
+from kerbline.operators.kinematics import MEASURED_ROWS_BACK, STARTS_EVENT, HarshLimits, measure
 from kerbline.operators.ordered import Sequence, in_order
 from kerbline.operators.parsing import IS_MARKER, RECORD_DATE, parse_lines, record_times
 from kerbline.operators.shifts import shift_windows
@@ -28,6 +28,8 @@ from kerbline.streaming.runner import run_stream
 
 SESSION_GAP_SECONDS = 300
 
+_TRIP_HOUR = ["trip_id", "hour"]
+
 
 def _keep_current(aggregate: DataFrame, store: Store, table: str, key: list[str], every: str | None) -> DataFrame:
     run_stream(aggregate, store, lambda changed: store.replace(table, changed, key), output_mode="update", every=every)
@@ -96,22 +98,45 @@ def track_logging_sessions(
     return store.read("sessions")
 
 
+def _hours_around(new_hours: DataFrame, stored_hours: DataFrame) -> DataFrame:
+    """The hours of trips that must be measured for ``new_hours``; ``is_stale`` marks those whose alerts can change.
+
+    A flag depends on ``MEASURED_ROWS_BACK`` earlier readings, so at worst on as many earlier hours with readings.
+    """
+    reach = range(-MEASURED_ROWS_BACK, MEASURED_ROWS_BACK + 1)
+    nearby = {f"_new{place}": f"lead(is_new, {offset})" for place, offset in enumerate(reach)}
+    up_to_here = list(nearby)[: MEASURED_ROWS_BACK + 1]
+
+    known = derive(matching(stored_hours, new_hours, ["trip_id"]), is_new="false")
+    hours = summarize(derive(new_hours, is_new="true").unionByName(known), _TRIP_HOUR, is_new="max(is_new)")
+    hours = in_order(hours, ["trip_id"], ["hour"], lambda rows, trip: trip.neighbours(rows, **nearby))
+    return materialize(
+        hours.where(" OR ".join(nearby)).selectExpr(*_TRIP_HOUR, f"{' OR '.join(up_to_here)} AS is_stale")
+    )
+
+
 def raise_harsh_alerts(
     readings: DataFrame, store: Store, limits: HarshLimits = HarshLimits(), every: str | None = None
 ) -> DataFrame:
     """Keep ``alerts`` current: one for the start of each harsh event in the uncleaned readings.
 
-    A late reading changes its neighbours' flags, so the alerts of each trip that got readings are replaced.
+    A late reading changes the flags of those after it. Only the hours around new readings are measured
+    again, so a batch costs the same however long its trips have become.
     """
 
     def apply(batch: DataFrame) -> None:
-        trips = store.append("readings", batch.drop("heading"), ["trip_id"]).select("trip_id").distinct()
-        starts = along_trips(store.lookup("readings", trips), partial(measure, limits=limits)).where(STARTS_EVENT)
-        alerts = starts.selectExpr("trip_id", "ts", "map_grouping_unique AS kind", "lat", "lon", "speed", "g_force_g")
-        store.replace("alerts", alerts, ["trip_id"], trips)
+        stored_hours = store.keys("readings") if store.has("readings") else None
+        rows = store.append("readings", derive(batch.drop("heading"), hour=period_no("ts", HOUR)), _TRIP_HOUR)
+        stale = rows.select(*_TRIP_HOUR).distinct()
+        if stored_hours is not None:
+            hours = _hours_around(stale, stored_hours)
+            rows, stale = store.lookup("readings", hours.select(*_TRIP_HOUR)), hours.where("is_stale")
+        starts = along_trips(rows, partial(measure, limits=limits)).where(STARTS_EVENT)
+        alerts = starts.selectExpr(*_TRIP_HOUR, "ts", "map_grouping_unique AS kind", "lat", "lon", "speed", "g_force_g")
+        store.replace("alerts", matching(alerts, stale, _TRIP_HOUR), _TRIP_HOUR, stale)
 
     run_stream(readings, store, apply, every=every)
-    return store.read("alerts")
+    return store.read("alerts").drop("hour")
 
 
 def match_log_dates(dates: DataFrame, published: DataFrame) -> DataFrame:

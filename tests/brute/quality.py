@@ -91,8 +91,8 @@ def line_width_warnings(t):
 
 
 def line_fault_counts(t):
-    judged = ({**line, "reason": _fault(line)} for line in t.log_lines)
-    for rows in grouped(judged, "file_name", "reason", order=["line_no"]).values():
+    labelled = ({**line, "reason": _fault(line)} for line in t.log_lines)
+    for rows in grouped(labelled, "file_name", "reason", order=["line_no"]).values():
         yield {**pick(rows[0], "file_name reason"), "line_count": len(rows), "first_line_no": rows[0]["line_no"]}
 
 

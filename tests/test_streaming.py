@@ -1,6 +1,7 @@
 """Streams end with the batch result, whatever the arrival order, the batch sizes and the stops."""
 
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 from zlib import crc32
 
 import pyarrow.parquet as pq
@@ -75,6 +76,25 @@ def test_stream_equals_brute_force_after_stops(request, results, odd, name):
     assert_same_rows(results[request.node.nodeid].result(), expected_rows(name, odd))
 
 
+def test_a_late_reading_withdraws_an_alert_and_leaves_distant_hours_alone(spark, tmp_path):
+    def reading(hour, second, speed, lat):
+        ts = datetime(2024, 4, 1, hour) + timedelta(seconds=second)
+        return {"trip_id": 1, "ts": ts, "lat": 41 + lat, "lon": 5.0, "heading": 0.0, "speed": speed}
+
+    # Every hour begins with harsh braking over two seconds. The late reading shows one to be over a second earlier.
+    braking = [(-3, 40.0, 0), (-2, 40.0, 0.00016), (0, 10.0, 0.00024)]
+    batches = [reading(hour, *values) for hour in range(1, 21) for values in braking], [reading(10, -1, 10.0, 0.0002)]
+    (tmp_path / "trip_readings.parquet").mkdir()
+    store = Store(spark, f"{tmp_path}/store")
+    for number, batch in enumerate(batches):
+        pq.write_table(arrow_of(batch, SCHEMAS["trip_readings"]), tmp_path / f"trip_readings.parquet/{number}.parquet")
+        alerts = monitors.raise_harsh_alerts(stream_table(spark, str(tmp_path), "trip_readings"), store)
+
+    on_the_hour = [f"{hour:02}:00:00" for hour in range(1, 21) if hour != 10]
+    assert sorted(f"{row['ts']:%X}" for row in rows_of(alerts)) == sorted([*on_the_hour, "09:59:59"])
+    assert {row["ts"].hour for row in rows_of(store.last_change("alerts"))} == {9, 11, 12}
+
+
 def test_a_stream_without_input_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "log_lines.parquet").mkdir()
     positions = monitors.track_last_positions(
