@@ -35,7 +35,8 @@ def find_trips(lines: DataFrame, yard_rows: DataFrame) -> LogTrips:
 def curate(lines: DataFrame, trips: LogTrips, depots: DataFrame, cleaner: Cleaner = Cleaner()) -> DataFrame:
     """The cleaned per-second records of every trip: ``file_name``, ``row_id`` and the curated columns.
 
-    The readings are shuffled twice, by log and by trip, and once more if the trips are too many to broadcast.
+    With the recommended settings the readings are shuffled twice, by log and by trip, whether or not the trips
+    are few enough to broadcast.
     """
     return _records(trips.attribute(best_per_second(lines)), trips, depots, cleaner).drop("trip_id", "operator_no")
 

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Readings that are partitioned by log can be joined on log and day where they are.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Readings are small and cleaning them is costly, so even a small shuffle should keep all cores busy.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Logs compress tenfold, so a megabyte of Parquet is already worth a task.

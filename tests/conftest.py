@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "kerbline-tests",
         {
-            "spark.master": "local[4]",
+            # Four cores, and two attempts per task.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "1m",

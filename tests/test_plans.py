@@ -45,6 +45,7 @@ def test_trips_are_broadcast_only_while_they_are_small(spark, sample, plan_of, l
         plan = plan_of(curation.curate(lines, curation.find_trips(lines, yard_rows), depots))
     assert plan.count("BroadcastExchange") == broadcasts
     assert plan.count("split(") == 1
+    assert not re.search(r"Exchange hashpartitioning\([^)]*_day", plan)
     assert not SLOW_OPERATORS.search(plan)
 
 
