@@ -10,7 +10,10 @@ from kerbline.functions.columns import derive, summarize
 from kerbline.functions.units import FEET_PER_SECOND_TO_MPH, nine_decimals
 from kerbline.operators.cleaning import READING_COLUMNS, WHOLE_TRIPS
 from kerbline.operators.shifts import POSITION, with_first_position
-from kerbline.runtime import is_small, materialize
+from kerbline.runtime import concurrently, is_small, materialize, shuffle_partitions
+
+# A bus has a few shifts a day. Far more in one log mean a placeholder number that many buses share.
+MAX_ORDINARY_TRIPS = 50
 
 
 class LogTrips:
@@ -22,19 +25,25 @@ class LogTrips:
 
     def __init__(self, trips: DataFrame):
         self.rows = materialize(trips.withColumn("trip_id", F.monotonically_increasing_id()))
-        self._lookup = F.broadcast(self.rows) if is_small(self.rows) else self.rows
+        crowded_logs = self.rows.groupBy("file_name").count().where(f"count > {MAX_ORDINARY_TRIPS}")
+        small, ordinary = concurrently(trips.sparkSession, lambda: is_small(self.rows), crowded_logs.isEmpty)
+        self._lookup = F.broadcast(self.rows) if small else self.rows
+        self._is_crowded = small and not ordinary
 
     def complete_readings(self, readings: DataFrame) -> DataFrame:
         """Each reading that ``is_complete``, once for every trip of its log that includes its ``ts``.
 
-        The day is part of the join key, so a reading is compared only with that day's trips.
+        The day is part of the join key, so a reading is compared only with that day's trips. A log with very
+        many trips multiplies its readings, so before a broadcast join these are dealt out to all tasks.
         """
-        windows = self._lookup.where("uts_depot IS NOT NULL AND pull_out <= pull_in").select(
-            "file_name", "trip_id", "pull_out", "pull_in", periods_touched("pull_out", "pull_in", DAY).alias("_day")
-        )
-        complete = readings.where("is_complete").withColumn("_day", period_no("ts", DAY))
-        during = complete.join(windows, ["file_name", "_day"]).where("pull_out <= ts AND ts <= pull_in")
-        return during.drop("file_name", "_day", "pull_out", "pull_in")
+        key = ["file_name", "_day"]
+        windows = self._lookup.where("uts_depot IS NOT NULL AND pull_out <= pull_in")
+        windows = derive(windows, _day=periods_touched("pull_out", "pull_in", DAY))
+        complete = derive(readings.where("is_complete"), _day=period_no("ts", DAY))
+        if self._is_crowded:
+            complete = complete.repartition(shuffle_partitions(readings.sparkSession))
+        during = complete.join(windows.select(*key, "trip_id", "pull_out", "pull_in"), key)
+        return during.where("pull_out <= ts AND ts <= pull_in").drop(*key, "pull_out", "pull_in")
 
     def attribute(self, per_second: DataFrame, to_mph: float = FEET_PER_SECOND_TO_MPH) -> DataFrame:
         """The trips' readings in miles per hour. The earliest of a trip has no time step and is left out.

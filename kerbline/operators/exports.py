@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from kerbline.functions.columns import derive, first_per_group, summarize
 from kerbline.functions.text import DATE_PATTERN, TIME_PATTERN, is_decimal, sql_array, sql_map
 from kerbline.layout import BACKUP_FIELD, Field, curated_fields, fields_named, legacy_fields
+from kerbline.operators.ordered import block_rows, max_group_rows
+from kerbline.runtime import shuffle_partitions
 
 FILE_KEY = ["folder", "file_name"]
 
+_SHORT_ROW_BYTES = 128
+
 # Lines end in LF or CRLF, and empty ones do not count. The header is found without splitting the whole body.
 _LINES = r"array_remove(split(replace(body, '\r\n', '\n'), '\n'), '')"
 _FIRST_LINE = r"get(regexp_extract_all(body, r'\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))++)'), 0)"
@@ -33,23 +37,39 @@ _ORDINARY_CELLS = {
 }
 
 
+def _sections(files: DataFrame) -> DataFrame:
+    """Each file as ``lines`` that follow ``offset`` earlier ones, with its ``header`` and its ``row_count``.
+
+    An ordinary file is one section. Only very long ones are cut into several and shuffled, for many tasks to parse.
+    """
+    length = block_rows(files.sparkSession)
+    is_long = f"octet_length(body) > {max_group_rows(files.sparkSession) * _SHORT_ROW_BYTES}"
+    parts = [*FILE_KEY, "written_at", f"{_HEADER} AS header", f"{_ROW_COUNT} AS row_count", f"{_LINES} AS lines"]
+    slices = f"""transform(sequence(0, int(row_count), {length}),
+                           offset -> named_struct('offset', offset, 'section', slice(lines, offset + 1, {length})))"""
+    cut = files.where(is_long).selectExpr(*parts).selectExpr("* EXCEPT (lines)", f"inline({slices})")
+    whole = files.where(f"NOT {is_long}").selectExpr(*parts, "0 AS offset")
+    tasks = shuffle_partitions(files.sparkSession)
+    return whole.unionByName(cut.withColumnRenamed("section", "lines").repartition(tasks, *FILE_KEY, "offset"))
+
+
 def _values(files: DataFrame, fields: list[Field]) -> DataFrame:
     """The data rows with a column for each field. Empty and missing cells are null."""
     headers = sql_array(field.header for field in fields)
     places = {f"at_{field.column}": f"get(places, {number})" for number, field in enumerate(fields)}
-    files = derive(files, header=_HEADER)
-    files = derive(files, places=f"transform({headers}, name -> int(array_position(header, name)) - 1)")
+    sections = derive(_sections(files), places=f"transform({headers}, name -> int(array_position(header, name)) - 1)")
     kept = [*FILE_KEY, "written_at"]
-    lines = derive(files, **places).selectExpr(*kept, *places, f"posexplode({_LINES}) AS (row_no, line)")
+    lines = derive(sections, **places).selectExpr(*kept, *places, "offset", "posexplode(lines) AS (place, line)")
+    lines = derive(lines, row_no="bigint(offset + place)").where("row_no > 0")
 
     def value(field: Field) -> str:
         cell = f"get(cells, at_{field.column})"
         return f"nullif({cell}, '')" if field.type == "string" else f"try_cast({cell} AS {field.type})"
 
     # Going through a generator splits each line once, however many filters on its cells follow.
-    rows = lines.where("row_no > 0").selectExpr("*", "explode(array(split(line, ','))) AS cells")
+    rows = lines.selectExpr("*", "explode(array(split(line, ','))) AS cells")
     values = (f"{value(field)} AS {field.column}" for field in fields)
-    return rows.selectExpr(*kept, "bigint(row_no) AS row_no", *values)
+    return rows.selectExpr(*kept, "row_no", *values)
 
 
 def text_rows(files: DataFrame, fields: list[Field]) -> DataFrame:
@@ -90,18 +110,17 @@ def check_files(files: DataFrame) -> DataFrame:
     layouts = (sql_array(sorted(field.header for field in fields)) for fields in (curated_fields(), legacy_fields()))
     type_of = sql_map({field.header: field.type for field in curated_fields()})
     patterns = f"transform(header, name -> {sql_map(_ORDINARY_CELLS)}[{type_of}[name]])"
-    files = derive(
-        derive(files, header=_HEADER, lines=_LINES),
-        row_count="greatest(size(lines) - 1L, 0)",
+    sections = derive(
+        _sections(files),
         lines=f"if(sort_array(header) IN ({', '.join(layouts)}), lines, NULL)",
         ordinary=rf"concat(r'\A', array_join({patterns}, ','), r'\z')",
     )
     file = [*FILE_KEY, "written_at", "row_count"]
-    lines = files.selectExpr(*file, "header", "ordinary", "posexplode_outer(lines) AS (row_no, line)")
+    lines = sections.selectExpr(*file, "header", "ordinary", "offset", "posexplode_outer(lines) AS (place, line)")
     # Every file keeps a row here: its header, or a null if its layout is unknown.
-    doubtful = derive(lines.where("(regexp_instr(line, ordinary) = 1) IS NOT TRUE"), cells="split(line, ',')")
+    doubtful = lines.where("(regexp_instr(line, ordinary) = 1) IS NOT TRUE")
     faults = derive(
-        doubtful,
+        derive(doubtful, row_no="offset + place", cells="split(line, ',')"),
         reason=f"""CASE WHEN row_no IS NULL THEN 'unknown layout'
                         WHEN row_no > 0 THEN concat('row ', row_no, ': ', {_row_fault(type_of)}) END""",
     )

@@ -81,6 +81,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's partition count. Given explicitly, it keeps Spark from merging partitions that will grow."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones fill the gaps of large ones."""
     with ThreadPoolExecutor(len(actions)) as pool:

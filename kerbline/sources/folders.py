@@ -109,7 +109,8 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
 def read_logs(spark: SparkSession, folder: str, whole_log_bytes: int = WHOLE_LOG_BYTES) -> DataFrame:
     """The numbered lines of the logs in a folder, or in the folders that a pattern matches.
 
-    The bus is taken from the name. A log above ``whole_log_bytes`` is split among tasks and must be UTF-8.
+    A log is known by its name, which gives its bus and must not occur in two of the folders. A log above
+    ``whole_log_bytes`` is split among tasks and must be UTF-8.
     """
     whole = _binary_files(spark.read, folder).where(f"length <= {whole_log_bytes}")
     split = spark.read.text(Folder(folder).location, lineSep="\n").where(f"_metadata.file_size > {whole_log_bytes}")

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from kerbline.analytics.harsh import event_context
 from kerbline.functions.columns import with_group_values
 from kerbline.operators.anomalies import CALM_STEPS
+from kerbline.operators.attribution import LogTrips
 from kerbline.operators.cleaning import READING_COLUMNS, clean_trips, cleaning_funnel
+from kerbline.operators.exports import check_files, typed_rows
 from kerbline.operators.ordered import MAX_GROUP_ROWS_SETTING, chain, in_order, number_all
 from kerbline.queries import all_queries
 from kerbline.runtime import BROADCAST_BYTES_SETTING
@@ -19,7 +21,7 @@ from kerbline.sources.tables import SCHEMAS
 from tests.brute import expected_rows
 from tests.brute.basics import Tables, grouped
 from tests.brute.logs import changed
-from tests.oddities import erratic_drive
+from tests.oddities import NOON, erratic_drive, export_body
 from tests.support import assert_same_rows, frame_of, rows_of, started_ahead
 
 # Each query with a group length that its odd tables exceed. With the smallest, every block is a single row.
@@ -38,6 +40,9 @@ LIMITS = [
     ("module_fill_readings", 200),
     ("speeding_episodes", 50),
     ("file_trips", 2),
+    ("load_exports", 6),
+    ("rejected_exports", 1),
+    ("diff_export_rows", 2),
     ("extract_archives_versioned", 2),
     ("stream_logging_sessions", 2),
     ("stream_retry_late_sheets", 2),
@@ -152,3 +157,23 @@ def test_size_estimates_do_not_square_with_every_step(spark, capsys):
     assert {row["total"] for row in rows_of(result)} == {6}
     result.explain("cost")
     assert max(map(int, re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", capsys.readouterr().out)), default=0) < 50
+
+
+def test_the_copies_for_many_overlapping_shifts_are_made_by_all_tasks(spark):
+    span = "TIMESTAMP_NTZ '2024-04-24 23:00:00' AS pull_out", "TIMESTAMP_NTZ '2024-04-25 01:00:00' AS pull_in"
+    trips = LogTrips(spark.range(200).selectExpr("'a' AS file_name", "'AA' AS uts_depot", *span))
+    moment = "TIMESTAMP_NTZ '2024-04-25 00:00:00' AS ts"
+    readings = spark.range(0, 400, 1, 1).selectExpr("id", "'a' AS file_name", moment, "true AS is_complete")
+    shares = trips.complete_readings(readings).groupBy(F.spark_partition_id()).count()
+    assert [row["count"] for row in shares.collect()] == [20_000] * 4
+
+
+def test_a_long_export_keeps_its_row_numbers_across_sections(spark):
+    bodies = {"sound.csv": export_body(range(60)), "faulty.csv": export_body(range(55), Speed="x")}
+    files = [{"folder": "a", "file_name": name, "written_at": NOON, "body": body} for name, body in bodies.items()]
+    tables = changed(Tables("unused"), export_files=files)
+    frame = frame_of(limited(spark, 40), files, SCHEMAS["export_files"])
+    assert_same_rows(
+        typed_rows(frame.where("file_name = 'sound.csv'")).drop("written_at"), expected_rows("load_exports", tables)
+    )
+    assert_same_rows(check_files(frame).dropna().drop("written_at"), expected_rows("rejected_exports", tables))
