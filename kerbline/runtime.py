@@ -68,10 +68,11 @@ def as_table(rows: DataFrame) -> DataFrame:
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` are few enough bytes to broadcast.
 
-    They are measured, not estimated, so pass stored or materialized rows with flat columns.
+    They are measured, not estimated, so pass stored or materialized rows of flat columns and arrays of numbers.
     """
     texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
-    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts])
+    arrays = [f"8L * coalesce(array_size({name}), 0) + 16" for name, kind in rows.dtypes if kind.startswith("array")]
+    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts, *arrays])
     size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
     return size <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
