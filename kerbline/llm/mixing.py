@@ -107,9 +107,8 @@ def _fill_level(sources: DataFrame, total: float | None) -> float:
 
 def _cuts(keyed: DataFrame, sources: DataFrame) -> DataFrame:
     """Per source, the ``key`` on which its last epoch ends and the ``part`` taken of each document with that key."""
-    sources = as_table(with_totals_before(sources, ["source"], start="source_size"))
-    summed = with_totals_before(keyed, ["source", "key"], before="size")
-    unspent = "struct({0}.start + {0}.rest - before AS unspent)".format
+    summed = with_totals_before(keyed, ["key"], ["source"], before="size")
+    unspent = "struct({}.rest - before AS unspent)".format
     cuts = with_lookup(summed, sources, unspent, source=F.col("source")).where("unspent >= 0 AND unspent < size")
     cuts = cuts.selectExpr("source AS cut_source", "key", "unspent DIV copies AS part")
     cuts = sources.join(cuts, F.expr("source <=> cut_source"), "left")

@@ -2,31 +2,35 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import summarize
+from kerbline.llm.frames import with_lookup
 from kerbline.runtime import as_table
 
 
-def with_totals_before(rows: DataFrame, order: list[str], **sums: str) -> DataFrame:
-    """Add, for each named integer expression, its sum over all rows that come earlier. ``order`` must have no ties.
+def with_totals_before(rows: DataFrame, order: list[str], within: Sequence[str] = (), **sums: str) -> DataFrame:
+    """Add each named expression's sum over the earlier rows, anew ``within`` each group. ``order`` must have no ties.
 
     The rows are dealt into sorted ranges and stored, so that a retried task sees the same range. Each range is then
-    summed by itself, starting from the total of the ranges before it. Only one row per range is collected.
+    summed by itself, starting from the total of the ranges before it, of which a group has one row each.
     """
-    ranges = as_table(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    totals = summarize(ranges, ["_range"], **{name: f"sum({value})" for name, value in sums.items()})
-    totals = totals.toArrow().sort_by("_range")
-    starts = {
-        f"_start_{name}": pa.array(list(accumulate(totals[name].to_pylist(), initial=0))[:-1], pa.int64())
-        for name in sums
-    }
-    offsets = rows.sparkSession.createDataFrame(pa.table({"_range": totals["_range"], **starts}))
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    values = {name: F.expr(value) for name, value in sums.items()}
-    before = {name: F.col(f"_start_{name}") + F.sum(value).over(so_far) - value for name, value in values.items()}
-    return ranges.join(F.broadcast(offsets), "_range").withColumns(before).drop(*offsets.columns)
+    ranges = as_table(rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
+    totals = summarize(ranges, [*within, "_range"], **{name: f"sum({value})" for name, value in sums.items()})
+    starts = [_before(F.col(name), within, ["_range"]).alias(name) for name in sums]
+    starts = as_table(totals.select(*within, "_range", *starts))
+
+    def continued(start: str) -> str:
+        return f"struct({', '.join(f'{start}.{name} + {name} AS {name}' for name in sums)})"
+
+    local = {name: _before(F.expr(value), [*within, "_range"], order) for name, value in sums.items()}
+    keys = {name: F.col(name) for name in (*within, "_range")}
+    return with_lookup(ranges.withColumns(local), starts, continued, **keys).drop("_range")
+
+
+def _before(value: Column, group: Sequence[str], order: list[str]) -> Column:
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(value).over(so_far) - value

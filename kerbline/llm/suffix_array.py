@@ -74,6 +74,6 @@ def _merged(sequences: DataFrame) -> DataFrame:
     listed = sequences.selectExpr("seq", f"inline(flatten(transform(symbols, (symbol, i) -> CASE i % 3 {both} END)))")
     listed, key = derive(listed, leading="start % 3 = list"), ["list", *_KEY]
     counts = summarize(listed, key, n_leading="count_if(leading)", n_following="count_if(NOT leading)")
-    counts = with_totals_before(counts, key, leading_before="n_leading", following_before="n_following")
+    counts = with_totals_before(counts, _KEY, ["list"], leading_before="n_leading", following_before="n_following")
     smaller = "sum(leading_before + if(leading, following_before, 0))"
     return summarize(listed.join(splittable(counts), key), ["seq", "start"], rank=smaller)
