@@ -3,23 +3,28 @@
 Of any ``gap`` consecutive positions, the one whose next few bytes have the least hash is an anchor (Schleimer,
 Wilkerson and Aiken, 2003). Equal strings so have their anchors in the same places, wherever they stand. The phrase at
 an anchor is long enough to settle where the next anchor is.
+
+Periodic text has an anchor in every period, all with the same phrase. Two of these stand for the whole run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from kerbline.llm.batches import bytes_of, changes, eight_bytes, scramble
+from kerbline.llm.batches import ODD_MULTIPLIER, bounds_of, bytes_of, changes, eight_bytes, lists_of
 
 SURROUNDINGS = "text_no bigint, rank bigint, anchor bigint, core bigint, core_bytes bigint, head binary, tail binary"
 FINDINGS = "text_no bigint, start bigint, end bigint, unsettled binary"
 
+_HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
+
 
 @dataclass(frozen=True)
 class Phrasing:
@@ -45,34 +50,37 @@ class Phrasing:
 
     def symbols(self, texts: pa.Array) -> pa.Array:
         """Each text as the hashes of its phrases."""
-        size, texts = self.phrase_bytes, texts.to_pylist()
-        phrases = ([text[anchor : anchor + size] for anchor in self._anchors(text)[0].tolist()] for text in texts)
-        return pa.array([_hashes(some) for some in phrases], pa.list_(pa.int64()))
+        parses = map(self._parse, texts.to_pylist())
+        sequences = [parse.symbols[changes(parse.places)] for parse in parses]
+        return lists_of(np.concatenate(sequences), bounds_of([len(symbols) for symbols in sequences]))
 
     def surroundings(self, text_no: int, text: bytes, phrases: list[int], ranks: list[int], depth: int) -> pa.Table:
         """``SURROUNDINGS`` for those of the ranked ``phrases`` of a text at which a repeat could be anchored.
 
         A string of ``min_bytes`` belongs to the anchor of its first ``gap`` positions. All strings of an anchor hold
-        its core: up to ``depth`` phrases, which must all occur elsewhere. They differ in how much they have of the
-        ``head`` before it, given backwards, and of the ``tail`` after it.
+        its core: up to ``depth`` phrases, ending with the first periodic one. They differ in how much they have of
+        the ``head`` before it, given backwards, and of the ``tail`` after it.
         """
-        (anchors, first_starts), phrases, ranks = self._anchors(text), np.array(phrases), np.array(ranks)
+        anchors, first_starts, _, places, is_periodic = self._parse(text)
+        rank = np.full(places[-1] + 1, -1)
+        rank[phrases] = ranks
+        rank = rank[places]
         last_starts = np.minimum(np.append(first_starts[1:] - 1, anchors[-1]), len(text) - self.min_bytes)
-        sure_bytes = self.min_bytes - self.gap + 1
-        stops = np.searchsorted(anchors, anchors[phrases] + sure_bytes - self.phrase_bytes, "right")
-        stops = np.minimum(stops, phrases + depth)
-        all_ranked = np.searchsorted(phrases, stops) - np.arange(len(phrases)) == stops - phrases
-        chosen = all_ranked & (first_starts[phrases] <= last_starts[phrases])
-        phrases, core_ends = phrases[chosen], anchors[stops[chosen] - 1] + self.phrase_bytes
-        ends = last_starts[phrases] + self.min_bytes
-        cuts = np.column_stack([first_starts[phrases], anchors[phrases], core_ends, ends]).tolist()
+        # The phrases up to here are in all strings of an anchor, so they must all be ranked, as repeated ones are.
+        stops = np.searchsorted(anchors, anchors + self.min_bytes - self.gap + 1 - self.phrase_bytes, "right")
+        unranked = bounds_of(rank < 0)
+        chosen = np.flatnonzero((unranked[stops] == unranked[:-1]) & (first_starts <= last_starts))
+        periodic = np.append(np.flatnonzero(is_periodic), len(anchors))
+        last = np.minimum(np.minimum(stops[chosen], chosen + depth) - 1, periodic[np.searchsorted(periodic, chosen)])
+        core_ends, ends = anchors[last] + self.phrase_bytes, last_starts[chosen] + self.min_bytes
+        cuts = np.column_stack([first_starts[chosen], anchors[chosen], core_ends, ends]).tolist()
         return pa.table(
             {
-                "text_no": np.full(len(phrases), text_no),
-                "rank": ranks[chosen],
-                "anchor": anchors[phrases],
+                "text_no": np.full(len(chosen), text_no),
+                "rank": rank[chosen],
+                "anchor": anchors[chosen],
                 "core": _hashes([text[anchor:core_end] for _, anchor, core_end, _ in cuts]),
-                "core_bytes": core_ends - anchors[phrases],
+                "core_bytes": core_ends - anchors[chosen],
                 "head": pa.array([text[start:anchor][::-1] for start, anchor, _, _ in cuts], pa.binary()),
                 "tail": pa.array([text[core_end:end] for _, _, core_end, end in cuts], pa.binary()),
             }
@@ -93,35 +101,52 @@ class Phrasing:
         head_bytes, tail_bytes = stretch["head"].to_pylist(), stretch["tail"].to_pylist()
         nearest, farthest = np.full(len(runs), self.gap), np.full(len(runs), -1)
         for back in range(self.gap):
-            strings = heads.classes(np.full(len(runs), back)) * (len(runs) + 1) + tails.classes(missing - back)
-            _, firsts, string, times = np.unique(strings, return_index=True, return_inverse=True, return_counts=True)
-            repeated = times[string] > 1
-            nearest[repeated & (farthest < 0)] = back
-            farthest[repeated] = back
-            rows = firsts[(at_edge & (heads.lengths >= back) & (tails.lengths >= missing - back))[firsts]]
+            strings = heads.classes(back) * (len(runs) + 1) + tails.classes(missing - back)
+            order = np.flatnonzero((heads.lengths >= back) & (tails.lengths >= missing - back))
+            order = order[np.argsort(strings[order])]
+            is_first = changes(strings[order])
+            repeated = order[~(is_first & np.roll(is_first, -1))]
+            nearest[repeated], farthest[repeated] = np.minimum(nearest[repeated], back), back
+            rows = order[is_first & at_edge[order]]
             digests = [
                 xxh3_128_digest(b"%d,%d,%b%b" % (core, back, head_bytes[row][:back], tail_bytes[row][: rest - back]))
                 for row, core, rest in zip(rows.tolist(), cores[rows].tolist(), missing[rows].tolist())
             ]
             yield _findings(text_no[rows], anchors[rows] - back, anchors[rows] - back + self.min_bytes, digests)
-        rows = np.flatnonzero(farthest >= 0)
-        starts, ends = anchors - farthest, anchors - nearest + self.min_bytes
-        yield _findings(text_no[rows], starts[rows], ends[rows], [None] * len(rows))
-
-    def _anchors(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The anchors that have a whole phrase after them, and the first position that chooses each."""
-        if len(text) < self.min_bytes:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        count = len(text) - self.hashed_bytes + 1
-        hashes = scramble(eight_bytes(np.frombuffer(text, np.uint8))[:count] << np.uint64(64 - 8 * self.hashed_bytes))
-        least, width = hashes << np.uint64(32) | np.arange(count, dtype=np.uint64), 1
+        spans = (column[farthest >= 0] for column in (text_no, anchors - farthest, anchors - nearest + self.min_bytes))
+        yield _findings(*_merged(*spans))
+
+    def _parse(self, text: bytes) -> _Parse:
+        count = len(text) - self.hashed_bytes + 1 if len(text) >= self.min_bytes else 0
+        least = eight_bytes(np.frombuffer(text, np.uint8))[:count] << np.uint64(64 - 8 * self.hashed_bytes)
+        # With the hash in the high half and the position in the low one, a minimum is the first least hash.
+        least, width = (least * ODD_MULTIPLIER & _HIGH_HALF) | np.arange(count, dtype=np.uint64), 1
         while width < self.gap:
             step = min(width, self.gap - width)
             least, width = np.minimum(least[:-step], least[step:]), width + step
         first_starts = np.flatnonzero(changes(least))
-        anchors = least[first_starts].astype(np.uint32).astype(np.int64)
-        whole = anchors + self.phrase_bytes <= len(text)
-        return anchors[whole], first_starts[whole]
+        anchors, hashes = (least[first_starts] & ~_HIGH_HALF).view(np.int64), least[first_starts] & _HIGH_HALF
+        size = self.phrase_bytes
+        whole = np.searchsorted(anchors, len(text) - size, "right")
+        symbols = _hashes([text[anchor : anchor + size] for anchor in anchors[:whole].tolist()])
+        is_listed = changes(symbols)
+        is_listed[1:] |= is_listed[:-1].copy()
+        is_periodic = hashes[:whole] == hashes[1 : whole + 1]
+        return _Parse(anchors[:whole], first_starts[:whole], symbols, np.cumsum(is_listed) - 1, is_periodic)
+
+
+class _Parse(NamedTuple):
+    """The anchors that have a whole phrase after them.
+
+    Each has the first position that chooses it, the hash of its phrase, that symbol's place in the text's sequence,
+    and whether the next anchor begins alike.
+    """
+
+    anchors: np.ndarray
+    first_starts: np.ndarray
+    symbols: np.ndarray
+    places: np.ndarray
+    is_periodic: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -144,7 +169,7 @@ class _Sorted:
         common = np.argmin((padded[1:] == padded[:-1]) & filled[1:] & filled[:-1], axis=1)
         return cls(pc.binary_length(strings).to_numpy(), order, np.where(changes(runs), -1, np.append(0, common)))
 
-    def classes(self, compared: np.ndarray) -> np.ndarray:
+    def classes(self, compared: np.ndarray | int) -> np.ndarray:
         """Numbers that are equal for the strings of a run whose first ``compared`` bytes are."""
         classes = np.empty(len(self.order), np.int64)
         classes[self.order] = np.cumsum(self.shares < compared)
@@ -155,6 +180,14 @@ def _hashes(strings: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, strings), np.uint64, len(strings)).view(np.int64)
 
 
-def _findings(text_no: np.ndarray, starts: np.ndarray, ends: np.ndarray, unsettled: list) -> pa.RecordBatch:
-    columns = [text_no, starts, ends, pa.array(unsettled, pa.binary())]
-    return pa.record_batch(columns, ["text_no", "start", "end", "unsettled"])
+def _merged(text_no: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Fewer spans that cover the same bytes: each takes in the next ones of its text that it reaches."""
+    order = np.lexsort([starts, text_no])
+    text_no, starts, ends = text_no[order], starts[order], ends[order]
+    opening = np.flatnonzero(changes(text_no) | (starts > np.roll(ends, 1)))
+    return text_no[opening], starts[opening], np.maximum.reduceat(ends, opening)
+
+
+def _findings(text_no: np.ndarray, starts: np.ndarray, ends: np.ndarray, digests: list | None = None) -> pa.RecordBatch:
+    unsettled = pa.array(digests or [None] * len(starts), pa.binary())
+    return pa.record_batch([text_no, starts, ends, unsettled], ["text_no", "start", "end", "unsettled"])

@@ -90,7 +90,7 @@ def _repeats(suffixes: DataFrame, phrasing: Phrasing) -> DataFrame:
 
     def compare(stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stretch in stretches:
-            yield from phrasing.repeats(stretch)
+            yield pa.concat_batches(phrasing.repeats(stretch))
 
     findings = as_table(suffixes.mapInArrow(compare, FINDINGS))
     unsettled = findings.where("unsettled IS NOT NULL")
