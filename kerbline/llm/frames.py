@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import splittable
 from kerbline.runtime import broadcast_if_small, is_small
 
 
@@ -51,7 +50,7 @@ def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     texts, digests = docs.select(text_digest().alias("digest"), "text"), wanted.select("digest")
     if is_small(digests):
         texts = texts.join(F.broadcast(digests), "digest", "left_semi")
-    return wanted.join(splittable(texts.dropDuplicates(["digest"])).hint("merge"), "digest")
+    return wanted.join(texts.dropDuplicates(["digest"]).hint("merge"), "digest")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kerbline.functions.columns import derive, splittable, summarize
-from kerbline.llm.prefix_sums import with_totals_before
+from kerbline.functions.columns import derive, summarize
 from kerbline.runtime import as_table
 
 # What lies beyond the end of a sequence. It sorts before every symbol and rank.
@@ -20,12 +20,15 @@ def suffix_ranks(sequences: DataFrame, depth: int) -> DataFrame:
     the suffix array to that depth. No suffix runs on into another sequence. Each level of the recursion triples the
     depth, and needs one spare bit in ``seq``.
     """
-    triples = sequences.selectExpr("seq", f"posexplode({_triples('symbols')}) AS (start, key)").select("*", "key.*")
+    triple = ", ".join(f"{_at('symbols', f'i + {step}')} AS {name}" for step, name in enumerate(_KEY))
+    triples = sequences.selectExpr("seq", f"inline(transform(symbols, (symbol, i) -> (i AS start, {triple})))")
     if depth <= 3:
-        return _named(triples)
+        return as_table(_sorted(triples, _KEY).select("seq", "start", "rank"))
 
     # Two thirds of the suffixes are the sample. Its triples get names, and its names make two shorter sequences.
-    names = _named(triples.where("start % 3 > 0")).selectExpr("2 * seq + start % 3 - 1 AS seq", "start", "rank")
+    sampled = triples.where("start % 3 > 0")
+    names = as_table(_sorted(sampled.select(*_KEY).distinct(), _KEY))
+    names = sampled.join(names, _KEY).selectExpr("2 * seq + start % 3 - 1 AS seq", "start", "rank")
     shorter = as_table(summarize(names, ["seq"], symbols=_in_order("rank")))
     sample = suffix_ranks(shorter, -(-depth // 3))
     sample = sample.selectExpr("seq DIV 2 AS seq", "3 * start + seq % 2 + 1 AS start", "rank")
@@ -36,26 +39,24 @@ def _at(array: str, index: str) -> str:
     return f"coalesce(get({array}, int({index})), {_END})"
 
 
-def _triples(symbols: str) -> str:
-    triple = ", ".join(f"{_at(symbols, f'i + {step}')} AS {name}" for step, name in enumerate(_KEY))
-    return f"transform({symbols}, (symbol, i) -> ({triple}))"
-
-
 def _in_order(value: str) -> str:
     return f"sort_array(collect_list(struct(start, {value}))).{value}"
 
 
-def _named(triples: DataFrame) -> DataFrame:
-    """Rank by the triple alone. Equal triples are sorted once, however many there are."""
-    names = with_totals_before(triples.select(*_KEY).distinct(), _KEY, rank="1")
-    return triples.join(splittable(names), _KEY).select("seq", "start", "rank")
+def _sorted(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Add a ``rank`` that rises with the key; store the result. Other columns break ties, so a hot key is spread.
+
+    The rank's low 33 bits count the rows of a sorted range, and its high bits are the number of that range.
+    """
+    return rows.orderBy(*dict.fromkeys([*key, *rows.columns])).withColumn("rank", F.monotonically_increasing_id())
 
 
 def _merged(sequences: DataFrame) -> DataFrame:
     """Rank all suffixes, given the ``ranks`` of the sample, by counting the smaller ones of each residue modulo 3.
 
     Any two residues have a step of at most two symbols after which both suffixes are in the sample. So each pair of
-    residues is one list with a plain sort key. A suffix is in two lists, and adds up what comes before it in them.
+    residues is one list with a plain sort key. The places of a suffix in its two lists add up to the number of
+    smaller suffixes, except that those of its own residue count twice. A list of that residue alone takes them off.
     """
 
     def symbol(step: int) -> str:
@@ -64,16 +65,17 @@ def _merged(sequences: DataFrame) -> DataFrame:
     def rank(step: int) -> str:
         return _at("ranks", f"i + {step} - (i + {step}) DIV 3 - 1")
 
-    # List r holds the residues r and r + 1, and counts residue r for both. It counts r + 1 for residue r alone.
+    # List r holds the residues r and r + 1, and list r + 3 only the residue r.
     keys = [(symbol(0), rank(1), "0L"), (rank(0), "0L", "0L"), (symbol(0), symbol(1), rank(2))]
     entries = [
-        f"({number} AS list, " + ", ".join(f"{value} AS {name}" for value, name in zip(key, _KEY)) + ", i AS start)"
-        for number, key in enumerate(keys)
+        f"({number} AS list, {', '.join(f'{value} AS {name}' for value, name in zip(key, _KEY))}, i AS start)"
+        for number, key in enumerate(keys * 2)
     ]
-    both = " ".join(f"WHEN {residue} THEN array({entries[residue]}, {entries[residue - 1]})" for residue in range(3))
-    listed = sequences.selectExpr("seq", f"inline(flatten(transform(symbols, (symbol, i) -> CASE i % 3 {both} END)))")
-    listed, key = derive(listed, leading="start % 3 = list"), ["list", *_KEY]
-    counts = summarize(listed, key, n_leading="count_if(leading)", n_following="count_if(NOT leading)")
-    counts = with_totals_before(counts, _KEY, ["list"], leading_before="n_leading", following_before="n_following")
-    smaller = "sum(leading_before + if(leading, following_before, 0))"
-    return summarize(listed.join(splittable(counts), key), ["seq", "start"], rank=smaller)
+    cases = " ".join(f"WHEN {r} THEN array({entries[r]}, {entries[(r - 1) % 3]}, {entries[r + 3]})" for r in range(3))
+    listed = sequences.selectExpr("seq", f"inline(flatten(transform(symbols, (symbol, i) -> CASE i % 3 {cases} END)))")
+    listed = derive(as_table(_sorted(listed, ["list", *_KEY]).drop(*_KEY)), part="shiftright(rank, 33)")
+    # At most one row for each sorted range and list.
+    parts = summarize(listed, ["list", "part"], least="min(rank)", size="count(*)")
+    parts = derive(parts, shift="sum(size) OVER (PARTITION BY list ORDER BY part) - size - least")
+    placed = listed.join(F.broadcast(parts), ["list", "part"]).repartition("seq")
+    return summarize(placed, ["seq", "start"], rank="sum(if(list < 3, 1, -1) * (rank + shift))")
