@@ -21,7 +21,8 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from kerbline.llm.batches import ODD_MULTIPLIER, bounds_of, bytes_of, changes, eight_bytes, lists_of
 
 SURROUNDINGS = "text_no bigint, rank bigint, anchor bigint, core bigint, core_bytes bigint, head binary, tail binary"
-FINDINGS = "text_no bigint, start bigint, end bigint, unsettled binary"
+SPANS = "text_no bigint, start bigint, end bigint"
+FINDINGS = f"{SPANS}, is_repeat boolean, high bigint, low bigint"
 
 _HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
 
@@ -91,8 +92,8 @@ class Phrasing:
 
         Neighbours with the same core form a run. Within a run, the suffixes that start some bytes before the anchor
         are equal for ``min_bytes`` if that much of their heads is, and the rest from their tails. The first and the
-        last run may go on in other stretches, so each of their distinct strings is also reported with its digest as
-        ``unsettled``: it is a repeat if another stretch reports it too.
+        last run may go on in other stretches, so each of their distinct strings is also reported, with the ``high``
+        and ``low`` half of its digest, for :func:`settled`.
         """
         text_no, anchors, cores = (stretch[name].to_numpy() for name in ("text_no", "anchor", "core"))
         runs, missing = np.cumsum(changes(cores)), self.min_bytes - stretch["core_bytes"].to_numpy()
@@ -114,7 +115,7 @@ class Phrasing:
             ]
             yield _findings(text_no[rows], anchors[rows] - back, anchors[rows] - back + self.min_bytes, digests)
         spans = (column[farthest >= 0] for column in (text_no, anchors - farthest, anchors - nearest + self.min_bytes))
-        yield _findings(*_merged(*spans))
+        yield _findings(*_merged(*spans), digests=None)
 
     def _parse(self, text: bytes) -> _Parse:
         count = len(text) - self.hashed_bytes + 1 if len(text) >= self.min_bytes else 0
@@ -135,6 +136,15 @@ class Phrasing:
         return _Parse(anchors[:whole], first_starts[:whole], symbols, np.cumsum(is_listed) - 1, is_periodic)
 
 
+def settled(findings: pa.Array) -> pa.Table:
+    """The ``SPANS`` of known repeats and of the strings that several stretches report, given all with their digests."""
+    *spans, is_repeat, high, low = (column.to_numpy(zero_copy_only=False) for column in findings.flatten())
+    order = np.lexsort([low, high])
+    is_first = changes(high[order]) | changes(low[order])
+    repeats = order[is_repeat[order] | ~(is_first & np.roll(is_first, -1))]
+    return pa.table(list(_merged(*(column[repeats] for column in spans))), ["text_no", "start", "end"])
+
+
 class _Parse(NamedTuple):
     """The anchors that have a whole phrase after them.
 
@@ -188,6 +198,8 @@ def _merged(text_no: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[
     return text_no[opening], starts[opening], np.maximum.reduceat(ends, opening)
 
 
-def _findings(text_no: np.ndarray, starts: np.ndarray, ends: np.ndarray, digests: list | None = None) -> pa.RecordBatch:
-    unsettled = pa.array(digests or [None] * len(starts), pa.binary())
-    return pa.record_batch([text_no, starts, ends, unsettled], ["text_no", "start", "end", "unsettled"])
+def _findings(text_no: np.ndarray, starts: np.ndarray, ends: np.ndarray, digests: list[bytes] | None) -> pa.RecordBatch:
+    """Spans without digests are known repeats. They have their text's number instead, which spreads them as well."""
+    high, low = (text_no, text_no) if digests is None else np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+    spans = {"text_no": text_no, "start": starts, "end": ends}
+    return pa.record_batch(spans | {"is_repeat": np.full(len(starts), digests is None), "high": high, "low": low})

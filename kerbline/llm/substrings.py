@@ -10,16 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import derive, splittable, summarize
-from kerbline.llm.batches import over_texts, slices
+from kerbline.llm.batches import changes, lists_of, over_texts, slices
 from kerbline.llm.frames import let, text_digest, with_lookup, with_texts
-from kerbline.llm.phrases import FINDINGS, SURROUNDINGS, Phrasing
+from kerbline.llm.phrases import FINDINGS, SPANS, SURROUNDINGS, Phrasing, settled
 from kerbline.llm.suffix_array import suffix_ranks
-from kerbline.runtime import as_table
+from kerbline.runtime import as_table, shuffle_partitions
+
+# No byte gives more than one finding, and most give none.
+BYTES_PER_BUCKET = 4_000_000
 
 
 def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, depth: int = 9) -> DataFrame:
@@ -42,7 +46,9 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, depth: int
 
     suffixes = _suffix_array(_repeated_stretches(texts), texts, docs, phrasing, depth)
     copied = texts.where("copies > 1").selectExpr("text_no", "0L AS start", "bigint(size) AS end")
-    cuts = _maximal_runs(_repeats(suffixes, phrasing).union(copied))
+    total_bytes = texts.selectExpr("coalesce(sum(size), 0)").first()[0]
+    buckets = max(total_bytes // BYTES_PER_BUCKET, shuffle_partitions(docs.sparkSession))
+    cuts = _maximal_runs(_repeats(suffixes, phrasing, buckets).union(copied))
     cuts = as_table(cuts.join(texts.select("text_no", "digest"), "text_no").drop("text_no"))
 
     def shortened(cut: str) -> str:
@@ -85,18 +91,23 @@ def _suffix_array(stretches: DataFrame, texts: DataFrame, docs: DataFrame, phras
     return suffixes.repartitionByRange("rank", "text_no", "anchor").sortWithinPartitions("rank")
 
 
-def _repeats(suffixes: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """Spans of repeated bytes as ``text_no``, ``start`` and ``end``. They overlap."""
+def _repeats(suffixes: DataFrame, phrasing: Phrasing, n_buckets: int) -> DataFrame:
+    """``SPANS`` of repeated bytes, which overlap. The findings of all stretches meet in buckets by their digests."""
 
     def compare(stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stretch in stretches:
-            yield pa.concat_batches(phrasing.repeats(stretch))
-
-    findings = as_table(suffixes.mapInArrow(compare, FINDINGS))
-    unsettled = findings.where("unsettled IS NOT NULL")
-    met = summarize(unsettled, ["unsettled"], times="count(*)").where("times > 1")
-    found = findings.where("unsettled IS NULL").unionByName(unsettled.join(splittable(met), "unsettled", "left_semi"))
-    return found.drop("unsettled")
+            findings = pa.concat_batches(phrasing.repeats(stretch))
+            buckets = findings["high"].to_numpy() % n_buckets
+            order = np.argsort(buckets)
+            bounds = np.append(np.flatnonzero(changes(buckets[order])), len(order))
+            packed = lists_of(findings.take(order).to_struct_array(), bounds)
+            yield pa.record_batch({"bucket": buckets[order[bounds[:-1]]], "findings": packed})
+
+    def settle(bucket: pa.Table) -> pa.Table:
+        return settled(bucket["findings"].combine_chunks().flatten())
+
+    findings = suffixes.mapInArrow(compare, f"bucket bigint, findings array<struct<{FINDINGS}>>")
+    return findings.groupBy("bucket").applyInArrow(settle, SPANS)
 
 
 def _maximal_runs(spans: DataFrame) -> DataFrame:
