@@ -171,7 +171,8 @@ def _bitsets(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.array([len(elements) for elements in sets])
     _, element, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     is_shared = holders > 1
-    rows, columns = owners(bounds_of(sizes))[is_shared[element]], (np.cumsum(is_shared) - 1)[element[is_shared[element]]]
+    rows = owners(bounds_of(sizes))[is_shared[element]]
+    columns = (np.cumsum(is_shared) - 1)[element[is_shared[element]]]
     width = int(is_shared.sum()) // 64 + 1
     bits = np.zeros(len(sets) * width, np.uint64)
     np.add.at(bits, rows * width + (columns >> 6), np.uint64(1) << (columns & 63).astype(np.uint64))
