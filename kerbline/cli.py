@@ -13,6 +13,7 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.functions.columns import derive
 from kerbline.layout import BACKUP_FIELD
 from kerbline.operators.audits import character_inventory
 from kerbline.operators.exports import comparison_summary
@@ -26,7 +27,7 @@ from kerbline.sinks.store import Store
 from kerbline.sinks.warehouse import CatalogTable, JdbcTable
 from kerbline.sources import folders
 from kerbline.streaming import files as arriving
-from kerbline.streaming.inbox import WatchedFolder
+from kerbline.streaming.arrivals import WatchedFolder
 
 PARSER_VERSIONS = {
     "current": curate.curate_logs,
@@ -146,14 +147,15 @@ def characters(spark: SparkSession, logs: str, output: str):
 
 @command
 def combine(spark: SparkSession, root: str, output: str, fragments: list[str]):
-    """Combine the CSV files of the folders whose names contain all fragments into one export."""
+    """Combine the CSV files of the folders whose paths contain all fragments into one export."""
     exports.combine_exports(folders.read_exports(spark, root), fragments, output)
 
 
 @command
 def compare(spark: SparkSession, baseline: str, candidate: str, output: str, *, added_columns: int = 0):
     """Check that a new run has an old run's files and rows, and a given number of further columns."""
-    runs = folders.read_exports(spark, baseline), folders.read_exports(spark, candidate)
+    path = "concat_ws('/', nullif(folder, '.'), file_name)"
+    runs = (derive(folders.read_exports(spark, run), file_name=path) for run in (baseline, candidate))
     summary = comparison_summary(exports.compare_export_folders(*runs, added_columns, output)).first()
     return "\n".join(f"{name}: {value}" for name, value in summary.asDict().items())
 
@@ -203,26 +205,30 @@ def warehouse(
 
 @command
 def watch_archives(spark: SparkSession, share: str, output: str, store: str, *, every: str = ""):
-    """Unpack the archives that have appeared since the last run, and go on at an interval if one is given."""
-    arrivals = WatchedFolder(spark, share, folders.as_archives)
-    arriving.extract_arriving_archives(arrivals, output, Store(spark, store), every)
+    """Unpack the archives that are new or replaced since the last run, and go on at an interval if one is given."""
+    tables = Store(spark, store)
+    uploads = WatchedFolder(tables, "uploads", share, folders.as_archives)
+    arriving.extract_arriving_archives(uploads, output, tables, every)
 
 
 @command
-def watch_logs(spark: SparkSession, logs: str, sheets: str, depots: str, store: str, *, every: str = ""):
-    """Curate the logs that have appeared since the last run, and go on at an interval if one is given."""
-    arrivals = WatchedFolder(spark, logs, lambda batch: as_table(folders.as_log_lines(batch)))
+def watch_logs(
+    spark: SparkSession, logs: str, sheets: str, depots: str, store: str, *, publish_to: str = "", every: str = ""
+):
+    """Curate the logs that are new or replaced, or whose sheets are; optionally into CSV files, and at an interval."""
+    tables = Store(spark, store)
+    new_logs = WatchedFolder(tables, "logs", logs, lambda files: as_table(folders.as_log_lines(files)))
+    new_sheets = WatchedFolder(tables, "sheets", sheets, folders.as_yard_rows)
     depot_rows = folders.read_depots(spark, depots)
-    arriving.curate_arriving_logs(
-        arrivals, lambda: folders.read_sheets(spark, sheets), depot_rows, Store(spark, store), every=every
-    )
+    arriving.curate_arriving_logs(new_logs, new_sheets, depot_rows, tables, publish_to=publish_to, every=every)
 
 
 @command
 def watch_exports(spark: SparkSession, folder: str, store: str, *, every: str = ""):
-    """Load the CSV files that have appeared since the last run, and go on at an interval if one is given."""
-    files = folders.as_export_files(folders.stream_files(spark, folder, recursive=True))
-    arriving.load_arriving_exports(files, Store(spark, store), every)
+    """Load the CSV files that are new or replaced since the last run, and go on at an interval if one is given."""
+    tables = Store(spark, store)
+    files = WatchedFolder(tables, "exports", folder, folders.as_export_files, recursive=True)
+    arriving.load_arriving_exports(files, tables, every)
 
 
 @command

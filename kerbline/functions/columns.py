@@ -40,6 +40,12 @@ def matching(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(splittable(others.select(*keys).distinct()), keys, "left_semi")
 
 
+def on_days(rows: DataFrame, column: str, days: DataFrame) -> DataFrame:
+    """The rows whose date is in the one column of ``days``. The dates become a filter, so other days are not read."""
+    numbers = days.toDF("day").selectExpr("collect_set(unix_date(day))").first()[0]
+    return rows.where(f"{column} IN ({', '.join(f'date_from_unix_date({number})' for number in numbers) or 'NULL'})")
+
+
 def first_per_group(rows: DataFrame, keys: Iterable[str], order: Iterable[str | Column]) -> DataFrame:
     """The first row of each group in the given order.
 

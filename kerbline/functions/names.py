@@ -12,6 +12,8 @@ from kerbline.functions.text import blank_to_null
 LOG_PREFIX_SETTING = "spark.kerbline.logPrefix"
 DEFAULT_LOG_PREFIX = "OnboardLog"
 MAX_NAME_BYTES = 255
+# Of the 4096 bytes that a path may have, the rest are left for the output folder.
+MAX_PATH_BYTES = 3072
 
 
 def log_prefix() -> str:
@@ -54,14 +56,21 @@ def escaped_name(name: Column | str) -> Column:
     return F.concat(readable, F.lit("~"), F.left(F.sha2(name, 256), F.lit(32)))
 
 
+def plain_path(name: Column | str) -> Column:
+    """A relative path without the steps that lead nowhere: ``./a//b`` is ``a/b``."""
+    return F.regexp_replace(name, r"(?<![^/])\./|(?<=/)/", "")
+
+
 def storable_name(name: Column | str, nested: bool = False) -> Column:
-    """``name`` if it is safe as a file name, or with ``nested`` as a relative path; otherwise an escaped one.
+    """``name`` if it can be a file's name, or with ``nested`` its plain path; otherwise an escaped name.
 
     Names come from uploads and sheets, and must not lead out of the output folder.
     """
-    unsafe = r"(?:\A|/)\.{0,2}(?:/|\z)|[\\\x00]" + ("" if nested else "|/")
-    is_unsafe = F.regexp_like(name, F.lit(unsafe)) | (F.octet_length(name) > MAX_NAME_BYTES)
-    return F.coalesce(F.when(is_unsafe, escaped_name(name)), name)
+    path = plain_path(name) if nested else F.concat(name)
+    unsafe = r"(?:\A|/)\.{0,2}(?:/|\z)|\x00" + ("" if nested else "|/")
+    has_long_step = F.exists(F.split(path, "/"), lambda step: F.octet_length(step) > MAX_NAME_BYTES)
+    is_unsafe = F.regexp_like(path, F.lit(unsafe)) | has_long_step | (F.octet_length(path) > MAX_PATH_BYTES)
+    return F.when(is_unsafe, escaped_name(name)).otherwise(path)
 
 
 def suffixed_name(name: Column | str, suffix: Column) -> Column:

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import derive, matching, summarize, with_group_values
+from kerbline.functions.columns import derive, summarize, with_group_values
 from kerbline.functions.names import log_bus, log_date
 from kerbline.functions.text import bus_number
 from kerbline.operators.ordered import in_order, numbering
-from kerbline.runtime import is_small, materialize
+from kerbline.runtime import broadcast_if_small, materialize
 
 # The order in which members were delivered.
 DELIVERY_ORDER = ["modified_at", "archive_name", "member_no"]
 
 _SIZE_KB = "(octet_length(body) + 1023L) div 1024"
+# A log name has seven digits for the bus.
+_BUS_NUMBERS = 10**7
 
 
 def manifest(archives: DataFrame) -> DataFrame:
@@ -33,21 +36,24 @@ def manifest(archives: DataFrame) -> DataFrame:
     )
 
 
-def _in_date_range(archives: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    rows = derive(archives, bus_id=log_bus("archive_name"), log_date=log_date("archive_name"), size_kb=_SIZE_KB)
-    return rows.where(f"log_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
-
-
 def uploads_by_depot(archives: DataFrame, fleet_lists: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The objects of the days given, both included, once for each ``list_depot`` that lists their bus."""
-    listed = fleet_lists.select(bus_number("bus").alias("bus_id"), "list_depot").distinct()
-    return _in_date_range(archives, first_day, last_day).join(listed, "bus_id")
+    """The objects of :func:`uploads_of_fleet`, once for each ``list_depot`` that lists their bus."""
+    listed = materialize(fleet_lists.select(bus_number("bus").alias("bus_id"), "list_depot").distinct())
+    return uploads_of_fleet(archives, fleet_lists, first_day, last_day).join(broadcast_if_small(listed), "bus_id")
 
 
 def uploads_of_fleet(archives: DataFrame, fleet_lists: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The objects of :func:`uploads_by_depot`, each once."""
-    listed = fleet_lists.select(bus_number("bus").alias("bus_id"))
-    return matching(_in_date_range(archives, first_day, last_day), listed, ["bus_id"])
+    """The objects of listed buses and of the days given, both included. Their names alone decide.
+
+    The fleet becomes a filter with a bit for each possible bus number, which is at most 1.25 MB.
+    """
+    buses = fleet_lists.select(bus_number("bus").alias("bus_id")).where(f"bus_id < {_BUS_NUMBERS}")
+    used = summarize(buses, [F.expr("bus_id div 8 AS byte")], bits="bit_or(shiftleft(1, int(bus_id % 8)))").toArrow()
+    bitmap = np.bincount(used["byte"].to_numpy(), used["bits"].to_numpy()).astype(np.uint8).tobytes()
+    byte = F.conv(F.hex(F.substring(F.lit(bitmap), F.expr("int(bus_id div 8) + 1"), 1)), 16, 10).try_cast("int")
+    rows = derive(archives, bus_id=log_bus("archive_name"), log_date=log_date("archive_name"), size_kb=_SIZE_KB)
+    rows = rows.where(f"log_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
+    return rows.where(F.bit_get(byte, F.expr("int(bus_id % 8)")) == 1)
 
 
 def members(contents: DataFrame) -> DataFrame:
@@ -70,9 +76,12 @@ def archive_outcomes(contents: DataFrame) -> DataFrame:
     )
 
 
-def latest_members(delivered: DataFrame) -> DataFrame:
-    """The last delivery of each member name, with the sum of ``deliveries``. Results can be fed in again."""
-    latest = f"max(struct({', '.join(DELIVERY_ORDER)}, size_bytes, sha256, first_line_sha256))"
+def latest_members(delivered: DataFrame, *also: str) -> DataFrame:
+    """The last delivery of each member name, with the sum of ``deliveries``. Results can be fed in again.
+
+    ``also`` names further columns of the delivery to keep.
+    """
+    latest = f"max(struct({', '.join([*DELIVERY_ORDER, 'size_bytes', 'sha256', 'first_line_sha256', *also])}))"
     names = summarize(delivered, ["member_name"], latest=latest, deliveries="sum(deliveries)")
     return names.select("member_name", "latest.*", "deliveries")
 
@@ -94,15 +103,3 @@ def member_versions(delivered: DataFrame) -> DataFrame:
     kept = in_order(labelled.where("outcome != 'skipped'"), ["member_name"], DELIVERY_ORDER, numbering("version_no"))
     kept = derive(kept, version_no="int(version_no - 1)")
     return kept.unionByName(labelled.where("outcome = 'skipped'"), allowMissingColumns=True)
-
-
-def with_chosen_members(archives: DataFrame, chosen: DataFrame, *details: str) -> DataFrame:
-    """The archives that hold a ``chosen`` member, with an array ``members`` of ``member_no`` and ``details``.
-
-    ``chosen`` should be materialized. While it is small it is broadcast, and the archives stay where they are.
-    """
-    chosen = chosen.select("archive_name", "member_no", *details)
-    wanted = summarize(chosen, ["archive_name"], members=F.collect_list(F.struct("member_no", *details)))
-    if is_small(chosen):
-        wanted = F.broadcast(wanted)
-    return archives.select("archive_name", "body").join(wanted, "archive_name")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import DAY, period_no, periods_touched
@@ -10,10 +10,12 @@ from kerbline.functions.columns import derive, summarize
 from kerbline.functions.units import FEET_PER_SECOND_TO_MPH, nine_decimals
 from kerbline.operators.cleaning import READING_COLUMNS, WHOLE_TRIPS
 from kerbline.operators.shifts import POSITION, with_first_position
-from kerbline.runtime import concurrently, is_small, materialize, shuffle_partitions
+from kerbline.runtime import broadcast_if_small, concurrently, is_small, materialize, shuffle_partitions
 
 # A bus has a few shifts a day. Far more in one log mean a placeholder number that many buses share.
 MAX_ORDINARY_TRIPS = 50
+# The readings of such a log are dealt into this many lots, which hash evenly onto the tasks.
+LOTS = 256
 
 
 class LogTrips:
@@ -27,23 +29,30 @@ class LogTrips:
         self.rows = materialize(trips.withColumn("trip_id", F.monotonically_increasing_id()))
         crowded_logs = self.rows.groupBy("file_name").count().where(f"count > {MAX_ORDINARY_TRIPS}")
         small, ordinary = concurrently(trips.sparkSession, lambda: is_small(self.rows), crowded_logs.isEmpty)
-        self._lookup = F.broadcast(self.rows) if small else self.rows
-        self._is_crowded = small and not ordinary
+        self._hinted = F.broadcast if small else lambda trips: trips
+        self._crowded_logs = None if ordinary else broadcast_if_small(materialize(crowded_logs.drop("count")))
 
     def complete_readings(self, readings: DataFrame) -> DataFrame:
         """Each reading that ``is_complete``, once for every trip of its log that includes its ``ts``.
 
         The day is part of the join key, so a reading is compared only with that day's trips. A log with very
-        many trips multiplies its readings, so before a broadcast join these are dealt out to all tasks.
+        many trips multiplies its readings, so these alone are dealt out to all tasks, and its trips go to each lot.
         """
-        key = ["file_name", "_day"]
-        windows = self._lookup.where("uts_depot IS NOT NULL AND pull_out <= pull_in")
+        windows = self.rows.where("uts_depot IS NOT NULL AND pull_out <= pull_in")
         windows = derive(windows, _day=periods_touched("pull_out", "pull_in", DAY))
         complete = derive(readings.where("is_complete"), _day=period_no("ts", DAY))
-        if self._is_crowded:
-            complete = complete.repartition(shuffle_partitions(readings.sparkSession))
-        during = complete.join(windows.select(*key, "trip_id", "pull_out", "pull_in"), key)
-        return during.where("pull_out <= ts AND ts <= pull_in").drop(*key, "pull_out", "pull_in")
+        windows, key = windows.select("file_name", "_day", "trip_id", "pull_out", "pull_in"), ["file_name", "_day"]
+        if self._crowded_logs is None:
+            return _during(complete, self._hinted(windows), key)
+
+        def in_lots(rows: DataFrame, lot: Column | str) -> DataFrame:
+            crowded = derive(rows.join(self._crowded_logs, "file_name", "left_semi"), _lot=lot)
+            return crowded.repartition(shuffle_partitions(rows.sparkSession), *key, "_lot")
+
+        dealt = in_lots(complete, F.pmod(F.hash(*complete.columns), F.lit(LOTS)))
+        crowded = _during(dealt, in_lots(windows, f"explode(sequence(0, {LOTS - 1}))").hint("merge"), [*key, "_lot"])
+        ordinary = complete.join(self._crowded_logs, "file_name", "left_anti")
+        return _during(ordinary, self._hinted(windows), key).unionByName(crowded)
 
     def attribute(self, per_second: DataFrame, to_mph: float = FEET_PER_SECOND_TO_MPH) -> DataFrame:
         """The trips' readings in miles per hour. The earliest of a trip has no time step and is left out.
@@ -56,7 +65,7 @@ class LogTrips:
 
     def describe(self, rows: DataFrame) -> DataFrame:
         """Add the columns of each row's trip."""
-        return rows.join(self._lookup, "trip_id")
+        return rows.join(self._hinted(self.rows), "trip_id")
 
     def last_per_operator(self, attributed: DataFrame) -> DataFrame:
         """Per log and operator, the last published trip that has readings, and how many others it replaces."""
@@ -69,6 +78,10 @@ class LogTrips:
         )
 
 
+def _during(readings: DataFrame, windows: DataFrame, key: list[str]) -> DataFrame:
+    return readings.join(windows, key).where("pull_out <= ts AND ts <= pull_in").drop(*key, "pull_out", "pull_in")
+
+
 def attribute_readings(per_second: DataFrame, trips: LogTrips) -> DataFrame:
     """Each reading with the operator and route on duty. Overlapping shifts each get the reading."""
     described = trips.describe(trips.attribute(per_second))

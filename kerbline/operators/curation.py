@@ -38,21 +38,12 @@ def curate(lines: DataFrame, trips: LogTrips, depots: DataFrame, cleaner: Cleane
     With the recommended settings the readings are shuffled twice, by log and by trip, whether or not the trips
     are few enough to broadcast.
     """
-    return _records(trips.attribute(best_per_second(lines)), trips, depots, cleaner).drop("trip_id", "operator_no")
+    return trip_records(lines, trips, depots, cleaner).drop("trip_id")
 
 
-def curate_last_trips(
-    lines: DataFrame, trips: LogTrips, depots: DataFrame, cleaner: Cleaner = Cleaner()
-) -> tuple[DataFrame, DataFrame]:
-    """The records of only each operator's last trip in a log, and the list of these trips.
-
-    The records also have ``trip_id`` and ``operator_no``. Cleaning never empties a trip, so the choice is made
-    first and the replaced trips are not cleaned at all.
-    """
-    attributed = materialize(trips.attribute(best_per_second(lines)))
-    last_trips = materialize(trips.last_per_operator(attributed))
-    kept = attributed.join(broadcast_if_small(last_trips.select("trip_id")), "trip_id", "left_semi")
-    return _records(kept, trips, depots, cleaner), last_trips
+def trip_records(lines: DataFrame, trips: LogTrips, depots: DataFrame, cleaner: Cleaner = Cleaner()) -> DataFrame:
+    """The records of :func:`curate` with their ``trip_id``, by which they are still partitioned."""
+    return _records(trips.attribute(best_per_second(lines)), trips, depots, cleaner)
 
 
 def curate_strictly(
@@ -65,14 +56,18 @@ def curate_strictly(
     """
     sound = lines.join(broadcast_if_small(failed_files.select("file_name")), "file_name", "left_anti")
     sound = sound.withColumn("bus", short_bus_digits("file_name"))
-    records, _ = curate_last_trips(sound, find_trips(sound, yard_rows), depots, cleaner)
-    return records.drop("trip_id", "operator_no").fillna(UNKNOWN_DEPOT_TEXT, ["depot", "division"])
+    trips = find_trips(sound, yard_rows)
+    # Cleaning never empties a trip, so the last ones are chosen first and the others are not cleaned at all.
+    attributed = materialize(trips.attribute(best_per_second(sound)))
+    last_trips = materialize(trips.last_per_operator(attributed).select("trip_id"))
+    kept = attributed.join(broadcast_if_small(last_trips), "trip_id", "left_semi")
+    return _records(kept, trips, depots, cleaner).drop("trip_id").fillna(UNKNOWN_DEPOT_TEXT, ["depot", "division"])
 
 
 def _records(attributed: DataFrame, trips: LogTrips, depots: DataFrame, cleaner: Cleaner) -> DataFrame:
     cleaned = trips.describe(WHOLE_TRIPS.run(attributed, *cleaner.steps()))
     records = derive(with_report_columns(cleaned, depots), operator_id=whole_number("operator_no"))
-    return records.selectExpr("trip_id", "operator_no", "file_name", "row_id", *curated_columns())
+    return records.selectExpr("trip_id", "file_name", "row_id", *curated_columns())
 
 
 def curate_framework_only(lines: DataFrame, yard_rows: DataFrame, depots: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ schema by position to all files, so the text is split here instead. Nothing is q
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import derive, first_per_group, summarize
+from kerbline.functions.columns import derive, first_per_group, splittable
 from kerbline.functions.text import DATE_PATTERN, TIME_PATTERN, is_decimal, sql_array, sql_map
 from kerbline.layout import BACKUP_FIELD, Field, curated_fields, fields_named, legacy_fields
 from kerbline.operators.ordered import block_rows, max_group_rows
@@ -17,8 +17,6 @@ from kerbline.runtime import shuffle_partitions
 
 FILE_KEY = ["folder", "file_name"]
 
-_SHORT_ROW_BYTES = 128
-
 # Lines end in LF or CRLF, and empty ones do not count. The header is found without splitting the whole body.
 _LINES = r"array_remove(split(replace(body, '\r\n', '\n'), '\n'), '')"
 _FIRST_LINE = r"get(regexp_extract_all(body, r'\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))++)'), 0)"
@@ -37,15 +35,17 @@ _ORDINARY_CELLS = {
 }
 
 
-def _sections(files: DataFrame) -> DataFrame:
-    """Each file as ``lines`` that follow ``offset`` earlier ones, with its ``header`` and its ``row_count``.
+def _sections(files: DataFrame, has_long_files: bool) -> DataFrame:
+    """Each file as ``lines`` that follow ``offset`` earlier ones, with its ``header``.
 
-    An ordinary file is one section. Only very long ones are cut into several and shuffled, for many tasks to parse.
+    An ordinary file is one section. Very long ones, if there are any, are found by a scan of their own, cut into
+    several and shuffled, for many tasks to parse.
     """
-    length = block_rows(files.sparkSession)
-    is_long = f"octet_length(body) > {max_group_rows(files.sparkSession) * _SHORT_ROW_BYTES}"
-    parts = [*FILE_KEY, "written_at", f"{_HEADER} AS header", f"{_ROW_COUNT} AS row_count", f"{_LINES} AS lines"]
-    slices = f"""transform(sequence(0, int(row_count), {length}),
+    parts = [*FILE_KEY, "written_at", f"{_HEADER} AS header", f"{_LINES} AS lines"]
+    if not has_long_files:
+        return files.selectExpr(*parts, "0 AS offset")
+    length, is_long = block_rows(files.sparkSession), f"{_ROW_COUNT} > {max_group_rows(files.sparkSession)}"
+    slices = f"""transform(sequence(0, size(lines) - 1, {length}),
                            offset -> named_struct('offset', offset, 'section', slice(lines, offset + 1, {length})))"""
     cut = files.where(is_long).selectExpr(*parts).selectExpr("* EXCEPT (lines)", f"inline({slices})")
     whole = files.where(f"NOT {is_long}").selectExpr(*parts, "0 AS offset")
@@ -53,13 +53,14 @@ def _sections(files: DataFrame) -> DataFrame:
     return whole.unionByName(cut.withColumnRenamed("section", "lines").repartition(tasks, *FILE_KEY, "offset"))
 
 
-def _values(files: DataFrame, fields: list[Field]) -> DataFrame:
+def _values(files: DataFrame, fields: list[Field], has_long_files: bool = False) -> DataFrame:
     """The data rows with a column for each field. Empty and missing cells are null."""
     headers = sql_array(field.header for field in fields)
     places = {f"at_{field.column}": f"get(places, {number})" for number, field in enumerate(fields)}
-    sections = derive(_sections(files), places=f"transform({headers}, name -> int(array_position(header, name)) - 1)")
+    sections = _sections(files, has_long_files)
+    sections = derive(sections, places=f"transform({headers}, name -> int(array_position(header, name)) - 1)")
     kept = [*FILE_KEY, "written_at"]
-    lines = derive(sections, **places).selectExpr(*kept, *places, "offset", "posexplode(lines) AS (place, line)")
+    lines = derive(sections, **places).selectExpr(*kept, *places, "offset", "posexplode_outer(lines) AS (place, line)")
     lines = derive(lines, row_no="bigint(offset + place)").where("row_no > 0")
 
     def value(field: Field) -> str:
@@ -77,9 +78,9 @@ def text_rows(files: DataFrame, fields: list[Field]) -> DataFrame:
     return _values(files, [field._replace(type="string") for field in fields]).drop("written_at")
 
 
-def typed_rows(accepted_files: DataFrame) -> DataFrame:
+def typed_rows(accepted_files: DataFrame, has_long_files: bool = False) -> DataFrame:
     """The curated columns of files that :func:`check_files` has accepted, with their declared types."""
-    return _values(accepted_files, curated_fields())
+    return _values(accepted_files, curated_fields(), has_long_files)
 
 
 def _fits(cell: str, kind: str) -> str:
@@ -105,30 +106,33 @@ def check_files(files: DataFrame) -> DataFrame:
     """Per file, its ``row_count`` and the ``reason`` for rejecting it, which is null if it can be loaded.
 
     A file can be loaded if it has the full or the legacy layout, in any column order, and every cell fits.
+    """
+    return _checked(files).selectExpr(*FILE_KEY, "written_at", "greatest(size(lines) - 1L, 0) AS row_count", "reason")
+
+
+def sound_files(files: DataFrame) -> DataFrame:
+    """The files that :func:`check_files` accepts."""
+    return _checked(files).where("reason IS NULL").select(*files.columns)
+
+
+def _checked(files: DataFrame) -> DataFrame:
+    """Add ``lines`` and ``reason``, within each file's own row. The generators keep Spark from computing them twice.
+
     One pattern, made from the file's header, passes nearly all rows. Only the others are checked cell by cell.
     """
     layouts = (sql_array(sorted(field.header for field in fields)) for fields in (curated_fields(), legacy_fields()))
     type_of = sql_map({field.header: field.type for field in curated_fields()})
     patterns = f"transform(header, name -> {sql_map(_ORDINARY_CELLS)}[{type_of}[name]])"
-    sections = derive(
-        _sections(files),
-        lines=f"if(sort_array(header) IN ({', '.join(layouts)}), lines, NULL)",
-        ordinary=rf"concat(r'\A', array_join({patterns}, ','), r'\z')",
-    )
-    file = [*FILE_KEY, "written_at", "row_count"]
-    lines = sections.selectExpr(*file, "header", "ordinary", "offset", "posexplode_outer(lines) AS (place, line)")
-    # Every file keeps a row here: its header, or a null if its layout is unknown.
-    doubtful = lines.where("(regexp_instr(line, ordinary) = 1) IS NOT TRUE")
-    faults = derive(
-        derive(doubtful, row_no="offset + place", cells="split(line, ',')"),
-        reason=f"""CASE WHEN row_no IS NULL THEN 'unknown layout'
-                        WHEN row_no > 0 THEN concat('row ', row_no, ': ', {_row_fault(type_of)}) END""",
-    )
-    return summarize(faults, file, reason="min_by(reason, struct(reason IS NULL, row_no))")
+    files = files.selectExpr("*", f"inline(array(struct({_HEADER} AS header, {_LINES} AS lines)))")
+    files = derive(files, ordinary=rf"explode(array(concat(r'\A', array_join({patterns}, ','), r'\z')))")
+    fault = f"transform(array(split(line, ',')), cells -> concat('row ', row_no, ': ', {_row_fault(type_of)}))[0]"
+    faults = f"transform(lines, (line, row_no) -> if(row_no = 0 OR regexp_instr(line, ordinary) = 1, NULL, {fault}))"
+    reason = f"if(sort_array(header) IN ({', '.join(layouts)}), get(array_compact({faults}), 0), 'unknown layout')"
+    return derive(files, reason=f"explode(array({reason}))")
 
 
 def in_folders(files: DataFrame, *fragments: str) -> DataFrame:
-    """The files whose folder name contains all the fragments."""
+    """The files whose folder contains all the fragments."""
     for fragment in fragments:
         files = files.where(F.col("folder").contains(fragment))
     return files
@@ -139,20 +143,27 @@ def file_shapes(files: DataFrame) -> DataFrame:
     return files.selectExpr(*FILE_KEY, f"{_ROW_COUNT} AS row_count", f"size({_HEADER}) AS column_count")
 
 
+def counting_rows(files: DataFrame, counted: Observation) -> DataFrame:
+    """The same files. Whatever reads them also leaves the sum of their data rows in ``counted``, as ``row_count``."""
+    return files.observe(counted, F.expr(f"coalesce(sum({_ROW_COUNT}), 0) AS row_count"))
+
+
 def reconcile_counts(files: DataFrame) -> DataFrame:
-    """Files, rows and widths per file, per folder and overall."""
+    """Files, rows and widths per file, per folder and overall. Even no files have a total."""
+    nothing = files.sparkSession.sql("SELECT 0L AS file_count, 0L AS row_count")
     counts = (
-        file_shapes(files)
+        derive(file_shapes(files), file_count="1L")
+        .unionByName(nothing, allowMissingColumns=True)
         .rollup(*FILE_KEY)
         .agg(
             F.expr("CASE grouping_id() WHEN 0 THEN 'file' WHEN 1 THEN 'folder' ELSE 'total' END AS grain"),
-            F.expr("count(*) AS file_count"),
+            F.expr("sum(file_count) AS file_count"),
             F.expr("sum(row_count) AS row_count"),
             F.expr("min(column_count) AS min_columns"),
             F.expr("max(column_count) AS max_columns"),
         )
     )
-    return counts.selectExpr("grain", "* EXCEPT (grain)")
+    return counts.where("file_count > 0 OR grain = 'total'").selectExpr("grain", "* EXCEPT (grain)")
 
 
 def compare_shapes(baseline: DataFrame, candidate: DataFrame, added_columns: int) -> DataFrame:
@@ -193,14 +204,15 @@ def diff_rows(baseline: DataFrame, candidate: DataFrame) -> DataFrame:
     """The seconds that a new run added, removed or changed, in the files that both runs have."""
     compared = ["lat", "lon", "heading", "speed", "acceleration"]
 
-    def seconds(files: DataFrame, other: DataFrame, side: str) -> DataFrame:
-        shared = files.join(other.select("file_name"), "file_name", "left_semi")
-        rows = text_rows(shared, fields_named("ts", *compared)).where("ts IS NOT NULL")
+    def seconds(files: DataFrame, side: str) -> DataFrame:
+        rows = text_rows(files, fields_named("ts", *compared)).where("ts IS NOT NULL")
         rows = first_per_group(rows, ["file_name", "ts"], ["row_no"])
         return rows.selectExpr("file_name", "ts", f"struct({', '.join(compared)}) AS {side}")
 
-    both = seconds(baseline, candidate, "old").join(seconds(candidate, baseline, "new"), ["file_name", "ts"], "full")
-    return both.where("old IS DISTINCT FROM new").selectExpr(
+    both = seconds(baseline, "old").join(seconds(candidate, "new"), ["file_name", "ts"], "full")
+    shared = splittable(baseline.select("file_name").intersect(candidate.select("file_name")))
+    differences = both.where("old IS DISTINCT FROM new").join(shared, "file_name")
+    return differences.selectExpr(
         "file_name",
         "ts AS date_time",
         "CASE WHEN new IS NULL THEN 'removed' WHEN old IS NULL THEN 'added' ELSE 'changed' END AS difference",

@@ -90,7 +90,8 @@ class _BlockedSequence(Sequence):
         for step in steps:
             rows = self._saved(rows)
             widened = derive(rows, _own="true").unionByName(derive(self._margins(rows), _own="false"))
-            rows = step(widened, self).where("_own").drop("_own")
+            # Rows that are partitioned by group would satisfy a window over blocks too, and stay in one task.
+            rows = step(widened.repartition(*self.keys), self).where("_own").drop("_own")
         return rows.drop("_block")
 
     def earlier(self, rows: DataFrame, name: str, aggregate: str, value: str) -> DataFrame:
@@ -161,8 +162,8 @@ def block_rows(spark: SparkSession) -> int:
 
 def long_groups(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The keys and the ``count`` of the groups that are too long for one task; None if there are none."""
-    found = rows.groupBy(*keys).count().where(f"count > {max_group_rows(rows.sparkSession)}")
-    return None if found.isEmpty() else materialize(found)
+    found = materialize(rows.groupBy(*keys).count().where(f"count > {max_group_rows(rows.sparkSession)}"))
+    return None if found.isEmpty() else found
 
 
 def in_order(

@@ -6,21 +6,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from kerbline.functions.columns import derive, summarize
-from kerbline.functions.names import export_name
+from kerbline.functions.columns import derive, on_days, summarize
+from kerbline.functions.text import whole_number
 from kerbline.layout import curated_fields, early_fields
 from kerbline.operators import curation
 from kerbline.operators.anomalies import Cleaner
 from kerbline.operators.attribution import LogTrips
 from kerbline.operators.audits import failed_file_report
-from kerbline.operators.ordered import block_rows
 from kerbline.operators.parsing import parse_lines, screen_lines, skipped_lines
 from kerbline.operators.shifts import file_trips, unmatched_log_dates
 from kerbline.runtime import broadcast_if_small, concurrently, materialize
-from kerbline.sinks.csv import write_csv, write_operator_files
+from kerbline.sinks.csv import draft_csv_files, run_reports_folder, with_export_paths, write_csv, write_operator_folders
+from kerbline.sinks.files import publish_drafts
 from kerbline.sinks.parquet import write_parquet
 from kerbline.sinks.store import Store
-from kerbline.storage import new_folder
+from kerbline.storage import Drafts, new_folder
+
+# The first parser version has trips of any length, so its CSV parts go by line numbers.
+LINES_PER_PART = 100_000
 
 
 def parse_logs(lines: DataFrame, quarantine: str) -> DataFrame:
@@ -62,21 +65,21 @@ def curate_logs_strict(lines: DataFrame, yard_rows: DataFrame, depots: DataFrame
 
 
 def curate_logs_framework_only(lines: DataFrame, yard_rows: DataFrame, depots: DataFrame, output: str) -> DataFrame:
-    """Run the first parser version: one CSV file per log and operator in ``output/curated``, and a quarantine."""
+    """Run the first parser version: a quarantine, and in ``output/curated`` a CSV folder per log and operator."""
     output = new_folder(output)
     records = _with_quarantine(lines, output, lambda: curation.curate_framework_only(lines, yard_rows, depots))
-    sections = derive(records, section=f"line_no div {block_rows(lines.sparkSession)}")
-    write_operator_files(sections, early_fields(), "section", "line_no", f"{output}/curated")
+    parts = derive(records, part=f"line_no div {LINES_PER_PART}")
+    write_operator_folders(parts, early_fields(), "part", "line_no", f"{output}/curated")
     return records
 
 
 def curate_logs_module_fill(lines: DataFrame, yard_rows: DataFrame, depots: DataFrame, output: str) -> DataFrame:
-    """Run the second parser version: one CSV file per log and operator in ``output/curated``, and a quarantine."""
+    """Run the second parser version: like the first, with a CSV part for each trip."""
     output = new_folder(output)
     records = _with_quarantine(
         lines, output, lambda: curation.curate_module_fill(lines, curation.find_trips(lines, yard_rows), depots)
     )
-    write_operator_files(records, early_fields(), "row_id", "ts", f"{output}/curated")
+    write_operator_folders(records, early_fields(), "row_id", "ts", f"{output}/curated")
     return records
 
 
@@ -87,45 +90,67 @@ def publish_operator_files(
 
     A rerun overwrites the same files.
     """
-    records, last_trips = curation.curate_last_trips(lines, curation.find_trips(lines, yard_rows), depots, cleaner)
-    records = materialize(records)
-    write_operator_files(records, curated_fields(), "row_id", "ts", output)
-    trip = ["trip_id", "row_id", "route"]
-    files = summarize(records, trip, row_count="count(*)", first_ts="min(ts)", last_ts="max(ts)")
-    return files.join(last_trips, "trip_id").select(
-        "file_name",
-        "operator_no",
-        export_name("file_name", "operator_no").alias("export_name"),
-        "row_id",
-        "route",
-        "row_count",
-        "first_ts",
-        "last_ts",
-        "replaced_trips",
-    )
+    trips = curation.find_trips(lines, yard_rows)
+    return _publish(curation.trip_records(lines, trips, depots, cleaner), trips, output)
+
+
+def _publish(records: DataFrame, trips: LogTrips, output: str) -> DataFrame:
+    """Every trip is written as a draft by the task that has it. Which ones are published is settled on their list.
+
+    The loader knows neither quotes nor badges that are no numbers. Files with these are written faithfully all the
+    same, and listed beside ``output`` as ``unloadable``.
+    """
+    with Drafts(output) as drafts:
+        written = materialize(draft_csv_files(records, curated_fields(), "trip_id", "ts", drafts))
+        written = written.withColumnsRenamed({"file": "trip_id", "first": "first_ts", "last": "last_ts"})
+        last_trips = trips.last_per_operator(written).select("trip_id", "replaced_trips")
+        files = materialize(with_export_paths(trips.describe(written.join(last_trips, "trip_id"))))
+        unloadable = files.where(files.has_quotes | whole_number("operator_no").isNull())
+        _, all_loadable = concurrently(files.sparkSession, lambda: publish_drafts(drafts, files), unloadable.isEmpty)
+    if not all_loadable:
+        reason = "if(has_quotes, 'a cell needs quotes', 'the operator is no number') AS reason"
+        write_csv(unloadable.selectExpr("path", reason), f"{run_reports_folder(output)}/unloadable")
+    described = ["export_name", "row_id", "route", "row_count", "first_ts", "last_ts", "replaced_trips"]
+    return files.select("file_name", "operator_no", *described)
 
 
 def curate_into(
-    store: Store, lines: DataFrame, yard_rows: DataFrame, depots: DataFrame, cleaner: Cleaner = Cleaner()
+    store: Store,
+    lines: DataFrame,
+    yard_rows: DataFrame,
+    depots: DataFrame,
+    cleaner: Cleaner = Cleaner(),
+    logs: DataFrame | None = None,
+    publish_to: str | None = None,
 ) -> DataFrame:
     """Within a commit, replace what the store holds of these logs, and return their new records.
 
-    The store's tables are ``curated``, ``quarantine`` and ``log_dates``, by which late shifts find their logs.
+    The store's tables are ``curated``, ``quarantine``, and ``log_dates`` and ``trips``, by which late shifts find
+    their logs. ``logs`` lists each ``file_name`` if some have no lines. With ``publish_to``, the logs' CSV files are
+    written there as by :func:`publish_operator_files`.
     """
     key = ["file_name"]
     dates, skipped = screen_lines(lines)
-    logs = dates.select(*key).union(skipped.select(*key)).distinct()
-
-    def replace_curated() -> DataFrame:
-        records = curation.curate(lines, LogTrips(file_trips(dates, yard_rows)), depots, cleaner)
-        return store.replace("curated", records, key, logs)
-
-    return concurrently(
+    logs = logs or dates.select(*key).union(skipped.select(*key)).distinct()
+    trips = LogTrips(file_trips(dates, on_days(yard_rows, "service_date", dates.select("log_date"))))
+    records, *_ = concurrently(
         store.spark,
-        replace_curated,
+        lambda: store.replace("curated", curation.curate(lines, trips, depots, cleaner), key, logs),
         lambda: store.replace("quarantine", skipped, key, logs),
         lambda: store.replace("log_dates", dates, key, logs),
-    )[0]
+        lambda: store.replace("trips", trips.rows.drop("trip_id"), key, logs),
+    )
+    if publish_to:
+        numbers = broadcast_if_small(trips.rows.select("file_name", "row_id", "trip_id"))
+        _publish(records.join(numbers, ["file_name", "row_id"]), trips, publish_to)
+    return records
+
+
+def logs_with_other_trips(store: Store, yard_rows: DataFrame, days: DataFrame) -> DataFrame:
+    """The stored logs that have gained, lost or changed a trip on one of the ``days``, going by ``yard_rows``."""
+    wanted = file_trips(on_days(store.read("log_dates"), "log_date", days), on_days(yard_rows, "service_date", days))
+    both = wanted.unionByName(on_days(store.read("trips"), "service_date", days))
+    return both.groupBy(*both.columns).count().where("count = 1").select("file_name").distinct()
 
 
 def backfill_late_shifts(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbline.functions.names import storable_name
@@ -22,15 +22,16 @@ def combine_exports(files: DataFrame, fragments: list[str], output: str) -> Data
     """
     fields = [*curated_fields(), BACKUP_FIELD]
     files = exports.in_folders(files, *fragments)
-    rows = exports.text_rows(files, fields)
+    counted = Observation()
+    rows = exports.text_rows(exports.counting_rows(files, counted), fields)
     write_csv(rows.selectExpr(*(f"{field.column} AS `{field.header}`" for field in fields)), output)
 
-    expected = exports.file_shapes(files).selectExpr("coalesce(sum(row_count), 0)").first()[0]
+    expected = counted.get["row_count"]
     parts = files.sparkSession.read.text(Folder(output).location, lineSep="\n")
     written = parts.selectExpr("count(*) - count(DISTINCT _metadata.file_path)").first()[0]
     if written != expected:
         raise RuntimeError(f"the export has {written} rows, but its files have {expected}")
-    return rows
+    return exports.text_rows(files, fields)
 
 
 def compare_export_folders(baseline: DataFrame, candidate: DataFrame, added_columns: int, output: str) -> DataFrame:
@@ -44,6 +45,7 @@ def compare_export_folders(baseline: DataFrame, candidate: DataFrame, added_colu
 def drop_backup_column(files: DataFrame, output: str, header: str = BACKUP_FIELD.header) -> DataFrame:
     """Write every file to ``output/<folder>/<name>`` without the column ``header``."""
     rewritten = exports.drop_column(files, header)
-    path = F.concat_ws("/", storable_name("folder"), storable_name("file_name"))
+    folder = F.when(F.col("folder") != ".", storable_name("folder", nested=True))
+    path = F.concat_ws("/", folder, storable_name("file_name"))
     write_files(rewritten.select(path.alias("path"), "body"), output)
     return rewritten

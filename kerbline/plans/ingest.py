@@ -9,19 +9,12 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.columns import derive
 from kerbline.functions.names import storable_name, suffixed_name
-from kerbline.operators.archives import (
-    latest_members,
-    member_versions,
-    members,
-    not_extracted,
-    uploads_by_depot,
-    with_chosen_members,
-)
+from kerbline.operators.archives import latest_members, member_versions, members, not_extracted, uploads_by_depot
 from kerbline.runtime import concurrently, materialize
 from kerbline.sinks.csv import run_reports_folder, write_csv
-from kerbline.sinks.files import with_member_paths, write_files, write_members
+from kerbline.sinks.files import publish_drafts, with_member_paths, write_files
 from kerbline.sources.zips import archive_contents, member_lines
-from kerbline.storage import new_folder
+from kerbline.storage import Drafts, new_folder
 
 
 def select_archives(
@@ -46,9 +39,9 @@ def set_aside_archives(archives: DataFrame, fragment: str, kept_folder: str, ext
     return kept.unionByName(extra).select("archive_name", "destination", "size_bytes")
 
 
-def inspect_archives(archives: DataFrame, reports: str) -> DataFrame:
+def inspect_archives(archives: DataFrame, reports: str, drafts: Drafts | None = None) -> DataFrame:
     """Check all archives, list those that give nothing in ``reports/not_extracted``, and return the members."""
-    contents = materialize(archive_contents(archives))
+    contents = materialize(archive_contents(archives, drafts))
     write_csv(not_extracted(contents), f"{reports}/not_extracted")
     return members(contents)
 
@@ -56,10 +49,12 @@ def inspect_archives(archives: DataFrame, reports: str) -> DataFrame:
 def unpack_latest(archives: DataFrame, output: str, reports: str) -> DataFrame:
     """Write the last delivery of each member name to ``output``, and return those members.
 
-    The choice is made before anything is written, so no two tasks write the same file.
+    Each archive is opened once, and its members become drafts. The choice among them needs only their names.
     """
-    latest = materialize(with_member_paths(latest_members(inspect_archives(archives, reports))))
-    write_members(archives, latest, output)
+    with Drafts(output) as drafts:
+        delivered = inspect_archives(archives, reports, drafts)
+        latest = materialize(with_member_paths(latest_members(delivered, "draft")))
+        publish_drafts(drafts, latest)
     return latest
 
 
@@ -75,16 +70,17 @@ def extract_archives_versioned(archives: DataFrame, output: str) -> DataFrame:
     A log that was sent again is skipped, and a different one of the same name becomes ``name~v1.txt`` and so on.
     """
     output = new_folder(output)
-    versions = materialize(member_versions(inspect_archives(archives, run_reports_folder(output))))
     # A first version whose own name looks like a later one is given its number too, which keeps all names apart.
     needs_number = F.expr(r"version_no > 0 OR member_name RLIKE r'~v\d+(\.[^./]+)?\z'")
     numbered = suffixed_name("member_name", F.format_string("~v%d", "version_no"))
     name = F.when(needs_number, numbered).otherwise(F.col("member_name"))
-    kept = versions.dropna(subset="version_no").withColumn("name", name)
-    write_members(archives, materialize(with_member_paths(kept, "name")), output)
+    with Drafts(output) as drafts:
+        versions = materialize(member_versions(inspect_archives(archives, run_reports_folder(output), drafts)))
+        publish_drafts(drafts, with_member_paths(versions.dropna(subset="version_no").withColumn("name", name), "name"))
     return versions.select("archive_name", "member_no", "member_name", "size_bytes", "outcome", "version_no")
 
 
 def read_archive_lines(archives: DataFrame, reports: str) -> DataFrame:
     """The numbered text lines of all members of all readable zips, without unpacking them to storage."""
-    return member_lines(with_chosen_members(archives, inspect_archives(archives, reports)))
+    inspect_archives(archives, reports)
+    return member_lines(archives)

@@ -5,30 +5,48 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from kerbline.functions.columns import derive, matching, splittable, summarize
-from kerbline.functions.names import log_bus_digits, log_date
+from kerbline.functions.columns import derive, matching, on_days, splittable, summarize
+from kerbline.functions.names import log_date
 from kerbline.operators import curation
-from kerbline.operators.archives import uploads_of_fleet, with_chosen_members
-from kerbline.operators.exports import FILE_KEY, check_files, typed_rows
+from kerbline.operators.archives import uploads_of_fleet
+from kerbline.operators.exports import FILE_KEY, check_files, sound_files, typed_rows
+from kerbline.operators.ordered import max_group_rows
 from kerbline.operators.parsing import skipped_lines
 from kerbline.plans.ingest import unpack_latest
-from kerbline.runtime import as_table, broadcast_if_small, concurrently, materialize
+from kerbline.runtime import as_table, broadcast_if_small, concurrently, is_small, materialize
 from kerbline.sinks.csv import run_reports_folder, write_csv
 from kerbline.sinks.parquet import write_parquet
-from kerbline.sinks.store import Store
-from kerbline.sinks.warehouse import CatalogTable, JdbcTable
-from kerbline.sources.zips import member_lines
+from kerbline.sinks.store import Store, day_zone
+from kerbline.sinks.warehouse import DAY_COLUMN, CatalogTable, JdbcTable
+from kerbline.sources.folders import as_log_lines
+from kerbline.sources.listing import Files
+from kerbline.storage import Folder
 
 ROW_KEY = ["bus_id", "operator_id", "ts"]
 
+_VERSION = [*FILE_KEY, "written_at"]
 _log = logging.getLogger(__name__)
 
 
-def rows_of(files: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The typed rows of the files that ``chosen``, a stored list of accepted files, names."""
-    return typed_rows(files.join(broadcast_if_small(chosen.select(*FILE_KEY)), FILE_KEY, "left_semi"))
+def rows_of(files: DataFrame, checked: DataFrame) -> DataFrame:
+    """The typed rows of the accepted files that are ``wanted``, by ``checked``, the stored verdicts on all ``files``.
+
+    The files stay where they are. If too many are unwanted to broadcast their names, each is checked once more.
+    Only if sound files are passed over too, and the wanted ones are many as well, does it take a shuffle.
+    """
+    unwanted, wanted = checked.where("NOT wanted"), checked.where("wanted")
+    long_files = wanted.where(f"row_count > {max_group_rows(files.sparkSession)}")
+    are_few, all_ordinary = concurrently(files.sparkSession, lambda: is_small(unwanted), long_files.isEmpty)
+    if are_few:
+        files = files.join(F.broadcast(unwanted.select(*FILE_KEY)), FILE_KEY, "left_anti")
+    elif unwanted.where("reason IS NULL").isEmpty():
+        files = sound_files(files)
+    else:
+        files = files.join(broadcast_if_small(wanted.select(*FILE_KEY)), FILE_KEY, "left_semi")
+    return typed_rows(files, has_long_files=not all_ordinary)
 
 
 def load_exports(files: DataFrame, table: CatalogTable | JdbcTable, rejected_folder: str) -> int:
@@ -36,23 +54,33 @@ def load_exports(files: DataFrame, table: CatalogTable | JdbcTable, rejected_fol
 
     Any other file is rejected whole, and listed with the reason as CSV in ``rejected_folder``.
     """
-    checked = materialize(check_files(files))
-    write_csv(checked.dropna(subset="reason").select(*FILE_KEY, "reason"), rejected_folder)
-    accepted = checked.where("reason IS NULL")
-    table.append(rows_of(files, accepted).drop("written_at"))
-    return _reported(accepted.selectExpr("coalesce(sum(row_count), 0)").first()[0], table)
+    checked = derive(materialize(check_files(files)), wanted="reason IS NULL")
+    *_, loaded = concurrently(
+        files.sparkSession,
+        lambda: table.append(rows_of(files, checked).drop("written_at")),
+        lambda: write_csv(checked.dropna(subset="reason").select(*FILE_KEY, "reason"), rejected_folder),
+        lambda: checked.where("wanted").selectExpr("coalesce(sum(row_count), 0)").first()[0],
+    )
+    return _reported(loaded, table)
+
+
+def _file_zone() -> Column:
+    return day_zone(log_date("file_name"))
 
 
 def register_files(store: Store, files: DataFrame) -> DataFrame:
-    """Check the files that the store has not seen, add them to its ``files`` table and return the accepted ones."""
-    checked = check_files(files)
+    """Add the verdicts on new files to the store's ``files``. Returns all; new, sound ones are ``wanted``."""
+    checked = derive(check_files(files), is_new="true")
     if store.has("files"):
-        checked = checked.join(store.read("files"), [*FILE_KEY, "written_at"], "left_anti")
-    return store.append("files", checked).where("reason IS NULL")
+        known = store.read("files", files.select(_file_zone())).selectExpr(*_VERSION, "true AS is_known")
+        checked = derive(checked.join(known, _VERSION, "left"), is_new="is_known IS NULL").drop("is_known")
+    checked = materialize(checked)
+    store.append("files", checked.where("is_new").drop("is_new"), _file_zone())
+    return derive(checked, wanted="is_new AND reason IS NULL")
 
 
-def _current_files(store: Store) -> DataFrame:
-    accepted = store.read("files").where("reason IS NULL")
+def _current_files(registered: DataFrame) -> DataFrame:
+    accepted = registered.where("reason IS NULL")
     names = summarize(accepted, ["file_name"], newest="max(struct(written_at, folder))", versions="count(*)")
     return names.select("file_name", "newest.*", "versions")
 
@@ -63,14 +91,16 @@ def replace_files(store: Store, files: DataFrame) -> None:
     Deliveries may come in any order, and one that is applied again changes nothing.
     """
     with store.commit():
-        accepted = register_files(store, files)
-        newest = materialize(accepted.join(_current_files(store), [*FILE_KEY, "written_at"], "left_semi"))
-        store.replace("rows", rows_of(files, newest), ["file_name"], newest)
+        checked = register_files(store, files)
+        checked = checked.join(_current_files(store.read("files", checked.select(_file_zone()))), _VERSION, "left")
+        checked = materialize(derive(checked, wanted="wanted AND versions IS NOT NULL"))
+        store.replace("rows", rows_of(files, checked), ["file_name"], checked.where("wanted"))
 
 
 def current_file_rows(store: Store) -> DataFrame:
     """The rows that :func:`replace_files` has left, with the number of accepted ``versions`` of their file."""
-    return store.read("rows").join(splittable(_current_files(store).select("file_name", "versions")), "file_name")
+    versions = _current_files(store.read("files")).select("file_name", "versions")
+    return store.read("rows").join(splittable(versions), "file_name")
 
 
 def merge_rows(store: Store, files: DataFrame) -> None:
@@ -83,12 +113,13 @@ def merge_rows(store: Store, files: DataFrame) -> None:
         rows = derive(rows_of(files, register_files(store, files)), deliveries="1L")
         if store.has("rows"):
             rows = materialize(rows)
-            rows = rows.unionByName(matching(store.read("rows"), rows, ROW_KEY))
+            rows = rows.unionByName(store.lookup("rows", rows.select(*ROW_KEY), day_zone("ts")))
         age = ["written_at", *FILE_KEY, "row_no"]
         values = [name for name in rows.columns if name not in (*ROW_KEY, *age, "deliveries")]
         newest = f"max(struct({', '.join(age + values)}))"
         merged = summarize(rows, ROW_KEY, newest=newest, deliveries="sum(deliveries)")
-        store.replace("rows", merged.select(*ROW_KEY, "newest.*", "deliveries").selectExpr(*rows.columns), ROW_KEY)
+        merged = merged.select(*ROW_KEY, "newest.*", "deliveries").selectExpr(*rows.columns)
+        store.replace("rows", merged, ROW_KEY, zone=day_zone("ts"))
 
 
 def archives_to_warehouse(
@@ -104,20 +135,22 @@ def archives_to_warehouse(
     """The whole chain: select uploads, unpack them to ``log_folder``, curate the logs and load ``table``.
 
     Unreadable archives and skipped lines are listed beside the log folder. Returns the number of rows
-    loaded. Rows that the table has already are passed over, so a restart loads none twice.
+    loaded. Rows that the table has already are passed over, so a restart loads none twice. The table is
+    partitioned by the day in the logs' names, and only the days being loaded are read for that.
     """
     spark, reports = archives.sparkSession, run_reports_folder(log_folder)
     selected = uploads_of_fleet(archives, fleet_lists, first_day, last_day)
     logs = unpack_latest(selected, log_folder, reports).where(log_date("member_name").isNotNull())
-    lines = member_lines(with_chosen_members(selected, logs)).withColumnRenamed("member_name", "file_name")
-    lines = as_table(lines.select("file_name", "line_no", "line", log_bus_digits("file_name").alias("bus")))
+    logs = logs.selectExpr("member_name AS name", "path", "timestamp(modified_at) AS modified", "size_bytes AS size")
+    lines = as_table(as_log_lines(Files(Folder(log_folder), logs)).drop("arrived_at"))
 
     def curate_new_rows() -> DataFrame:
         trips = curation.find_trips(lines, yard_rows)
-        records = curation.curate(lines, trips, depots)
+        records = curation.curate(lines, trips, depots).withColumn(DAY_COLUMN, log_date("file_name"))
         table.create_for(records)
-        if not table.read(spark).isEmpty():
-            loaded = matching(table.read(spark), trips.rows, ["file_name"])
+        stored = on_days(table.read(spark), DAY_COLUMN, logs.select(log_date("name")))
+        if not stored.isEmpty():
+            loaded = matching(stored, trips.rows, ["file_name"])
             records = records.join(loaded, ["file_name", "row_id", "ts"], "left_anti").selectExpr(*records.columns)
         return materialize(records)
 

@@ -9,7 +9,7 @@ from kerbline.runtime import scratch_folder
 from kerbline.sinks.store import Store
 from kerbline.sources.tables import read_table, read_tables, stream_table
 from kerbline.streaming import files, monitors
-from kerbline.streaming.inbox import Inbox
+from kerbline.streaming.arrivals import Inbox
 
 
 def _new_store(spark: SparkSession) -> Store:
@@ -32,7 +32,7 @@ def stream_curate_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate each log as it lands, and return the curated table."""
     yard_rows, depots = read_tables(spark, data_dir, "yard_rows", "depots")
     inbox = _inbox_with(spark, data_dir, "log_lines")
-    return files.curate_arriving_logs(inbox, lambda: yard_rows, depots, _new_store(spark))
+    return files.curate_arriving_logs(inbox, yard_rows, depots, _new_store(spark))
 
 
 def stream_load_exports(spark: SparkSession, data_dir: str) -> DataFrame:

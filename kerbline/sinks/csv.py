@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from kerbline.functions.columns import derive
 from kerbline.functions.names import export_name, storable_name, suffixed_name
 from kerbline.layout import Field
-from kerbline.operators.ordered import max_group_rows
 from kerbline.runtime import broadcast_if_small, materialize
-from kerbline.sinks.files import write_text_files
-from kerbline.storage import Folder
+from kerbline.sinks.files import draft_text_files, publish_drafts
+from kerbline.storage import Drafts, Folder
 
 _OPERATOR_FILE = ["file_name", "operator_no"]
 
@@ -30,30 +29,35 @@ def run_reports_folder(output: str) -> str:
     return f"{Folder(output).location}-reports/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def write_operator_files(records: DataFrame, fields: list[Field], section: str, order: str, folder: str) -> None:
-    """Write stored records as one CSV file per ``file_name`` and ``operator_no``, under its export name.
+def draft_csv_files(records: DataFrame, fields: list[Field], file: str, order: str, drafts: Drafts) -> DataFrame:
+    """:func:`draft_text_files` for records: a CSV file for each number in the column ``file``, sorted by ``order``."""
+    line = F.concat_ws(",", *map(_cell, fields))
+    lines = records.select(F.col(file).alias("file"), F.col(order).alias("position"), line.alias("line"))
+    return draft_text_files(lines, drafts, ",".join(field.header for field in fields))
 
-    Rows are sorted by the columns ``section`` and ``order``. A section, such as a trip, is of limited length
-    and stays whole. A file that is too long for one task continues, after a section, in ``~part2`` and so on.
+
+def write_operator_folders(records: DataFrame, fields: list[Field], part: str, order: str, folder: str) -> None:
+    """Write stored records as a folder per ``file_name`` and ``operator_no``, under its export name.
+
+    It holds a CSV file ``part-<number>.csv``, sorted by ``order``, for each whole number in the column ``part``. A
+    part, such as a trip, is of limited length, so an operator's records may be of any.
     """
-    keys = [*_OPERATOR_FILE, section]
-    paths = broadcast_if_small(materialize(_paths(records.groupBy(*keys).count(), section)))
-    lines = records.join(paths, keys).select(
-        "path", F.struct(section, order).alias("position"), F.concat_ws(",", *map(_cell, fields)).alias("line")
-    )
-    write_text_files(lines, folder, ",".join(field.header for field in fields))
+    keys = [*_OPERATOR_FILE, part]
+    parts = materialize(records.select(*keys).distinct().withColumn("file", F.monotonically_increasing_id()))
+    paths = derive(with_export_paths(parts), path=f"format_string('%s/part-%014d.csv', path, {part})")
+    with Drafts(folder) as drafts:
+        written = draft_csv_files(records.join(broadcast_if_small(parts), keys), fields, "file", order, drafts)
+        publish_drafts(drafts, materialize(written).join(paths, "file"))
 
 
-def _paths(sections: DataFrame, section: str) -> DataFrame:
-    """The ``path`` of each section. Logs such as ``a`` and ``a.txt`` share an export name, so later ones get ``~2``."""
-    file, limit = ", ".join(_OPERATOR_FILE), max_group_rows(sections.sparkSession)
+def with_export_paths(files: DataFrame) -> DataFrame:
+    """Add ``export_name`` and ``path``. Logs such as ``a`` and ``a.txt`` share the name, so later paths get ``~2``."""
     numbered = derive(
-        derive(sections, name=export_name(*_OPERATOR_FILE)),
-        claim="dense_rank() OVER (PARTITION BY name ORDER BY file_name DESC, operator_no)",
-        part=f"(sum(count) OVER (PARTITION BY name, {file} ORDER BY {section}) - count) div {limit} + 1",
+        derive(files, export_name=export_name(*_OPERATOR_FILE)),
+        _claim="dense_rank() OVER (PARTITION BY export_name ORDER BY file_name DESC, operator_no)",
     )
-    suffix = F.expr("if(claim > 1, '~' || claim, '') || if(part > 1, '~part' || part, '')")
-    return numbered.select(*_OPERATOR_FILE, section, storable_name(suffixed_name("name", suffix)).alias("path"))
+    suffix = F.expr("if(_claim > 1, '~' || _claim, '')")
+    return numbered.withColumn("path", storable_name(suffixed_name("export_name", suffix))).drop("_claim")
 
 
 def _cell(field: Field) -> Column:

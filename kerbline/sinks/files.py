@@ -1,27 +1,26 @@
 """Writing files under names that come with the data, which Spark's own writers cannot do.
 
 Executors write straight to shared storage. A file appears only once it is whole, and always with the
-same content, so retried tasks and reruns leave the same files.
+same content, so retried tasks and reruns leave the same files. Where a file's name depends on other files,
+it is written as a draft by the task that has its content, and only the names are shuffled.
 """
 
 from __future__ import annotations
 
-import shutil
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from kerbline.functions.columns import derive
+from kerbline.functions.columns import derive, summarize
 from kerbline.functions.names import escaped_name, storable_name
-from kerbline.operators.archives import with_chosen_members
 from kerbline.runtime import map_files, materialize
-from kerbline.sources.zips import open_members
-from kerbline.storage import Folder
+from kerbline.storage import Drafts, Folder
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
@@ -39,61 +38,73 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     return materialize(map_files(derive(files, body="binary(body)"), write, receipts))
 
 
-def write_text_files(lines: DataFrame, folder: str, header: str) -> None:
-    """Write the ``line`` values of each ``path`` in ``position`` order, below a header.
+def draft_text_files(lines: DataFrame, drafts: Drafts, header: str) -> DataFrame:
+    """Write the ``line`` values of each numbered ``file`` in ``position`` order, below a header, as a draft.
 
-    Spark sorts the lines and they are streamed out, so no file is held in memory.
+    Yields a row per ``file`` with its ``draft``, ``row_count``, ``first`` and ``last`` position, and whether it
+    ``has_quotes``; materialize it. Lines are streamed out, and not shuffled if they are partitioned by file already.
     """
-    target = Folder(folder)
+    receipts = lines.selectExpr("file", "'' AS draft", "0L AS row_count", "position AS first", "position AS last")
+    schema = derive(receipts, has_quotes="false").schema
+    arrow_schema = to_arrow_schema(schema)
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
-            paths = pc.run_end_encode(batch["path"])
-            grouped = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], batch["line"])
-            yield from zip(paths.values.to_pylist(), pc.binary_join(grouped, b"").to_pylist())
+            files = pc.run_end_encode(batch["file"])
+            for file, (start, end) in zip(files.values.to_pylist(), pairwise([0, *files.run_ends.to_pylist()])):
+                yield file, batch[start:end]
+
+    def write_file(file: int, parts: Iterator[tuple[int, pa.RecordBatch]]) -> dict:
+        draft, stream = drafts.new()
+        receipt = {"file": file, "draft": draft, "row_count": 0, "has_quotes": False}
+        with stream:
+            stream.write(f"{header}\n".encode())
+            for _, part in parts:
+                text = pc.binary_join(pa.ListArray.from_arrays([0, len(part)], part["line"]), b"")[0].as_py()
+                stream.write(text)
+                receipt.setdefault("first", part["position"][0].as_py())
+                receipt["last"] = part["position"][-1].as_py()
+                receipt["row_count"] += len(part)
+                receipt["has_quotes"] |= b'"' in text
+        return receipt
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, group in groupby(pieces(batches), itemgetter(0)):
-            with target.create(path) as stream:
-                stream.write(f"{header}\n".encode())
-                stream.writelines(piece for _, piece in group)
-        return iter(())
+        written = [write_file(file, parts) for file, parts in groupby(runs(batches), itemgetter(0))]
+        yield pa.RecordBatch.from_pylist(written, arrow_schema)
+
+    ordered = lines.repartition("file").sortWithinPartitions("file", "position")
+    return ordered.selectExpr("file", "position", r"binary(concat(line, '\n')) AS line").mapInArrow(write, schema)
+
+
+def publish_drafts(drafts: Drafts, files: DataFrame) -> None:
+    """Give each row's ``draft`` its ``path`` in the output folder. No two rows may have the same path."""
+
+    def publish(file: dict) -> list[dict]:
+        drafts.publish(file["draft"], file["path"])
+        return []
 
-    ordered = lines.repartition("path").sortWithinPartitions("path", "position")
-    ordered.selectExpr("path", r"binary(concat(line, '\n')) AS line").mapInArrow(write, "path string").count()
+    map_files(files.select("draft", "path"), publish, "path string").count()
 
 
 def with_member_paths(members: DataFrame, name: str = "member_name", written: DataFrame | None = None) -> DataFrame:
-    """Add the ``path`` to unpack each member to: its name, or an escaped one where that cannot be a file.
+    """Add the ``path`` to unpack each member to: its name, or an escaped one where that cannot have its own file.
 
-    One path cannot be both a file and a folder. Among ``members`` the file gives way; the paths of members
-    ``written`` earlier stay as they are.
+    A folder goes before a file of the same path, and ``a`` before ``./a``. The paths of members ``written`` earlier
+    stay as they are.
     """
     members = members.withColumn("path", storable_name(name, nested=True))
-    paths = members.select("path")
-    blocked = _parents(paths).select("parent")
+    files = members.selectExpr("path", f"if({name} = path, 2, 3) AS precedence", f"{name} AS holder")
+    claims = files.union(_parents(files).selectExpr("parent", "1", "NULL"))
     if written is not None:
-        below_files = _parents(paths).join(written.selectExpr("path AS parent"), "parent", "left_semi")
-        blocked = blocked.union(_parents(written).select("parent")).union(below_files.select("path"))
-    placed = members.join(blocked.distinct().selectExpr("parent AS path", "true AS _blocked"), "path", "left")
-    path = F.when(F.col("_blocked"), escaped_name("path")).otherwise(F.col("path"))
-    return placed.withColumn("path", path).drop("_blocked")
+        below_files = _parents(files).join(written.selectExpr("path AS parent"), "parent", "left_semi")
+        taken = _parents(written).select("parent").union(below_files.select("path")).selectExpr("*", "1", "NULL")
+        claims = claims.union(taken).union(written.selectExpr("path", "0", name))
+    placed = members.join(summarize(claims, ["path"], _holder="min(struct(precedence, holder)).holder"), "path")
+    path = F.when(F.col("_holder") == F.col(name), F.col("path")).otherwise(escaped_name(name))
+    return placed.withColumn("path", path).drop("_holder")
 
 
 def _parents(files: DataFrame) -> DataFrame:
     """Each ``path`` with every ``parent`` folder that it needs."""
     folders = "transform(sequence(1, size(split(path, '/')) - 1), depth -> substring_index(path, '/', depth))"
     return files.where("contains(path, '/')").selectExpr("path", f"explode({folders}) AS parent")
-
-
-def write_members(archives: DataFrame, members: DataFrame, folder: str) -> None:
-    """Unpack the given ``members`` (materialized, each with a ``path``) from the archives, bytes unchanged."""
-    target = Folder(folder)
-
-    def unpack(upload: dict) -> list[dict]:
-        for member, content in open_members(upload):
-            with target.create(member["path"]) as stream:
-                shutil.copyfileobj(content, stream)
-        return []
-
-    map_files(with_chosen_members(archives, members, "path"), unpack, "path string").count()

@@ -2,10 +2,13 @@
 
 Nothing is overwritten or deleted. Every change is a new folder of Parquet files, and a commit is one
 small JSON file that lists the folders of all tables. A job that stops halfway therefore changes
-nothing, and a change costs as much as its own rows, however large the table is. Readers take each
-key from the last change that replaced it; :meth:`Store.compact` folds the changes into one.
+nothing. Readers take each key from the last change that replaced it.
 
-Jobs may take turns at writing to a store, but only one may be within a commit at a time.
+Two things keep a batch from paying for the whole history. A commit first folds every ``FOLD`` changes of like age
+into one, so a table has few folders and a row is rewritten at most ``MAX_LEVEL`` times. And rows can be given a
+*zone*, such as their day, by which a reader skips the changes and files that hold only other zones.
+
+Jobs may take turns at writing to a store. Of two that are within a commit at the same time, the later fails.
 """
 
 from __future__ import annotations
@@ -15,23 +18,32 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.functions.columns import matching, splittable, summarize
 from kerbline.storage import Folder
 
+FOLD = 8
+MAX_LEVEL = 3
+
 _COMMITS = "_commits"
 
 
+def day_zone(moment: Column | str) -> Column:
+    """The zone of a date or a timestamp. Nulls share a zone."""
+    return F.coalesce(F.unix_date(F.to_date(moment)), F.lit(0))
+
+
 class Store:
     """The tables in one folder, as of its last commit."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Folder(folder)
-        self._load()
+        commits = [entry.base_name for entry in self.folder.entries(_COMMITS) if entry.extension == "json"]
+        self._load(int(max(commits, default="0").removesuffix(".json")))
 
     @property
     def is_new(self) -> bool:
@@ -45,93 +57,131 @@ class Store:
         """Whether a stream's batch is committed already, and so must not be applied again after a restart."""
         return batch_id <= self._state["last_batch"]
 
-    def read(self, table: str) -> DataFrame:
-        """The current rows of a table."""
-        stored = self._state["tables"][table]
-        rows = self._files(table, "rows", stored["changes"])
-        if stored["replaces"] and len(stored["changes"]) > 1:
-            latest = summarize(self._files(table, "keys", stored["changes"]), stored["key"], _change="max(_change)")
-            rows = rows.join(splittable(latest), latest.columns, "left_semi").select(*rows.columns)
-        return rows.drop("_change")
+    def read(self, table: str, zones: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table, or only those of the ``zones`` in a one-column frame."""
+        changes, wanted = self._changes(table), "true"
+        if zones is not None:
+            numbers = zones.toDF("zone").selectExpr("collect_set(zone)").first()[0]
+            near = [change for change in changes if any(change["least"] <= n <= change["most"] for n in numbers)]
+            changes, wanted = near or changes[-1:], f"_zone IN ({', '.join(map(str, numbers)) or 'NULL'})"
+        return self._current(table, changes, wanted).drop("_change", "_zone")
+
+    def lookup(self, table: str, keys: DataFrame, zone: Column) -> DataFrame:
+        """The current rows that agree with a row of ``keys``, from whose columns the table's ``zone`` follows."""
+        rows = self.read(table, keys.select(zone))
+        return matching(rows, keys, keys.columns).select(*rows.columns)
 
     def last_change(self, table: str) -> DataFrame:
         """The rows that the table's most recent change wrote."""
-        return self._files(table, "rows", self._state["tables"][table]["changes"][-1:]).drop("_change")
-
-    def keys(self, table: str) -> DataFrame:
-        """The keys that rows were appended under, once for each change that has them."""
-        stored = self._state["tables"][table]
-        return self._files(table, "keys", stored["changes"]).select(*stored["key"])
-
-    def lookup(self, table: str, keys: DataFrame) -> DataFrame:
-        """The appended rows with the given keys. Only the changes that hold any of them are opened."""
-        changes = self._state["tables"][table]["changes"]
-        if len(changes) > 1:
-            holders = self._files(table, "keys", changes).join(keys, keys.columns, "left_semi")
-            numbers = holders.selectExpr("collect_set(_change)").first()[0]
-            changes = [changes[number] for number in numbers or [0]]
-        return matching(self._files(table, "rows", changes), keys, keys.columns).drop("_change")
+        return self._files(table, "rows", self._changes(table)[-1:]).drop("_change", "_zone")
 
     @contextmanager
     def commit(self, batch_id: int | None = None) -> Iterator[None]:
         """Publish the changes made in this block together, or none of them. Within it, reads see them."""
-        self._load()
+        self._load(self._state["number"])
+        before = self._state["number"]
         try:
+            for table in self._state["tables"]:
+                self._fold_recent(table)
             yield
             self._state["number"] += 1
             if batch_id is not None:
                 self._state["last_batch"] = batch_id
-            name = f"{_COMMITS}/{self._state['number']:012d}.json"
-            if self.folder.exists(name):
-                raise RuntimeError(f"another job has written to {self.folder.location}")
-            self.folder.write(name, json.dumps(self._state).encode())
+            self._publish()
         except BaseException:
-            self._load()
+            self._load(before)
             raise
 
-    def append(self, table: str, rows: DataFrame, key: list[str] | None = None) -> DataFrame:
-        """Add rows, and return them as stored. With a ``key`` they can be found by :meth:`lookup`."""
-        path, stored = self._write(table, rows)
-        keys_path = self._write(table, stored.select(*key).distinct())[0] if key else path
-        self._record(table, rows, key, False, {"rows": path, "keys": keys_path})
-        return stored
+    def append(self, table: str, rows: DataFrame, zone: Column | None = None) -> DataFrame:
+        """Add rows, and return them as stored. ``zone`` is a whole number of which a batch has few, and never null."""
+        self._state["tables"].setdefault(table, {"schema": rows.schema.jsonValue(), "key": None, "changes": []})
+        return self._add_change(table, rows, None, zone)
 
-    def replace(self, table: str, rows: DataFrame, key: list[str], keys: DataFrame | None = None) -> DataFrame:
-        """Put rows in place of all that have the same ``key``, and return them as stored.
+    def replace(
+        self, table: str, rows: DataFrame, key: list[str], keys: DataFrame | None = None, zone: Column | None = None
+    ) -> DataFrame:
+        """Put rows in place of all that have the same ``key``, from which a ``zone`` follows. Returns them as stored.
 
         ``keys`` lists the values to replace, if some of them are left without rows.
         """
-        path, stored = self._write(table, rows)
-        keys_path = path if keys is None else self._write(table, keys.select(*key))[0]
-        self._record(table, rows, key, True, {"rows": path, "keys": keys_path})
-        return stored
+        self._state["tables"].setdefault(table, {"schema": rows.schema.jsonValue(), "key": key, "changes": []})
+        return self._add_change(table, rows, keys and keys.select(*key), zone)
 
     def compact(self) -> None:
         """Rewrite every table as a single change. The superseded folders are left to the storage's retention."""
         with self.commit():
-            for table, stored in list(self._state["tables"].items()):
-                if len(stored["changes"]) > 1:
-                    rows = self.read(table)
-                    stored["changes"] = []
-                    (self.replace if stored["replaces"] else self.append)(table, rows, stored["key"])
-
-    def _load(self) -> None:
-        commits = [entry.base_name for entry in self.folder.entries(_COMMITS) if entry.extension == "json"]
-        if commits:
-            self._state = json.loads(self.folder.read(f"{_COMMITS}/{max(commits)}"))
-        else:
-            self._state = {"number": 0, "last_batch": -1, "tables": {}}
+            for table in self._state["tables"]:
+                if len(self._changes(table)) > 1:
+                    self._fold(table, len(self._changes(table)), MAX_LEVEL)
+
+    def _load(self, number: int) -> None:
+        """Take the state of the last commit, given the number of an earlier one."""
+        while self.folder.exists(_commit_name(number + 1)):
+            number += 1
+        empty = {"number": 0, "last_batch": -1, "tables": {}}
+        self._state = json.loads(self.folder.read(_commit_name(number))) if number else empty
+
+    def _publish(self) -> None:
+        try:
+            self.folder.write(_commit_name(self._state["number"]), json.dumps(self._state).encode(), replace=False)
+        except FileExistsError as error:
+            raise RuntimeError(f"another job has written to {self.folder.location}") from error
 
-    def _write(self, table: str, rows: DataFrame) -> tuple[str, DataFrame]:
-        number = len(self._state["tables"][table]["changes"]) if self.has(table) else 0
-        path = f"{table}/{uuid.uuid4().hex}"
-        rows.withColumn("_change", F.lit(number)).write.parquet(f"{self.folder.location}/{path}")
-        return path, self.spark.read.schema(rows.schema).parquet(f"{self.folder.location}/{path}")
+    def _changes(self, table: str) -> list[dict]:
+        return self._state["tables"][table]["changes"]
 
-    def _record(self, table: str, rows: DataFrame, key: list[str] | None, replaces: bool, change: dict) -> None:
-        new = {"schema": rows.schema.jsonValue(), "key": key, "replaces": replaces, "changes": []}
-        self._state["tables"].setdefault(table, new)["changes"].append(change)
+    def _current(self, table: str, changes: list[dict], wanted: str = "true") -> DataFrame:
+        rows, key = self._files(table, "rows", changes).where(wanted), self._state["tables"][table]["key"]
+        if key and len(changes) > 1:
+            latest = summarize(self._files(table, "keys", changes).where(wanted), key, _change="max(_change)")
+            rows = rows.join(splittable(latest), latest.columns, "left_semi").select(*rows.columns)
+        return rows
+
+    def _fold_recent(self, table: str) -> None:
+        for level in range(MAX_LEVEL):
+            if [change["level"] for change in self._changes(table)[-FOLD:]] == [level] * FOLD:
+                self._fold(table, FOLD, level + 1)
+
+    def _fold(self, table: str, count: int, level: int) -> None:
+        """Rewrite the last changes as one. Its keys still hide the rows of the changes before it."""
+        changes = self._changes(table)
+        folded, keys = changes[-count:], None
+        rows = self._current(table, folded)
+        if self._state["tables"][table]["key"]:
+            keys = self._files(table, "keys", folded).select(*self._state["tables"][table]["key"], "_zone").distinct()
+        if min(change["least"] for change in folded) < max(change["most"] for change in folded):
+            rows, keys = _by_zone(rows), keys and _by_zone(keys)
+        del changes[-count:]
+        self._add_change(table, rows, keys, F.col("_zone"), level)
+
+    def _add_change(
+        self, table: str, rows: DataFrame, keys: DataFrame | None, zone: Column | None, level: int = 0
+    ) -> DataFrame:
+        marks = {"_change": F.lit(len(self._changes(table))), "_zone": F.lit(0 if zone is None else zone).cast("long")}
+
+        def write(some: DataFrame) -> str:
+            path = f"{table}/{uuid.uuid4().hex}"
+            some.withColumns(marks).write.parquet(f"{self.folder.location}/{path}")
+            return path
+
+        change = {"rows": write(rows), "level": level, "least": 0, "most": 0}
+        change["keys"] = change["rows"] if keys is None else write(keys)
+        if zone is not None:
+            span = self._files(table, "keys", [change]).selectExpr("min(_zone) AS least", "max(_zone) AS most")
+            change |= span.fillna(0).first().asDict()
+        self._changes(table).append(change)
+        return self.last_change(table)
 
     def _files(self, table: str, kind: str, changes: list[dict]) -> DataFrame:
-        schema = StructType.fromJson(self._state["tables"][table]["schema"]).add("_change", "integer")
+        schema = StructType.fromJson(self._state["tables"][table]["schema"])
+        schema = schema.add("_change", "integer").add("_zone", "long")
         return self.spark.read.schema(schema).parquet(*(f"{self.folder.location}/{change[kind]}" for change in changes))
+
+
+def _commit_name(number: int) -> str:
+    return f"{_COMMITS}/{number:012d}.json"
+
+
+def _by_zone(rows: DataFrame) -> DataFrame:
+    """Give each file few zones, and a large zone several files."""
+    return rows.repartitionByRange("_zone", F.xxhash64(*rows.columns)).sortWithinPartitions("_zone")

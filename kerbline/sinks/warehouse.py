@@ -8,6 +8,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.text import sql_string
+from kerbline.storage import Folder
+
+DAY_COLUMN = "log_date"
 
 
 @dataclass(frozen=True)
@@ -28,14 +31,21 @@ class CatalogTable:
     def create_for(self, rows: DataFrame) -> None:
         """Create the schema and a Parquet table with the columns of ``rows``, unless they exist.
 
-        The table is external, so a session without a metastore finds the rows of earlier sessions again.
+        The table is partitioned by ``DAY_COLUMN`` if the rows have it. It is external, so a session without a
+        metastore finds the rows of earlier sessions again.
         """
         spark, schema = rows.sparkSession, _quoted(self.schema)
+        if spark.catalog.tableExists(self.name):
+            return
         location = f" LOCATION {sql_string(self.schema_location)}" if self.schema_location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}{location}")
-        folder = sql_string(f"{unquote(spark.catalog.getDatabase(schema).locationUri)}/{self.table.lower()}")
+        location = f"{unquote(spark.catalog.getDatabase(schema).locationUri)}/{self.table.lower()}"
+        folder = sql_string(location)
         columns = ", ".join(f"{_quoted(name)} {kind}" for name, kind in rows.dtypes)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet LOCATION {folder}")
+        by_day = f"PARTITIONED BY ({DAY_COLUMN})" if DAY_COLUMN in rows.columns else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {by_day} LOCATION {folder}")
+        if by_day and Folder(location).exists():
+            spark.catalog.recoverPartitions(self.name)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to those that the table has, creating it if need be."""

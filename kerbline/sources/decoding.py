@@ -1,9 +1,13 @@
-"""From bytes to numbered lines of text, in pieces of bounded size."""
+"""From bytes to numbered lines of text, in pieces of bounded size.
+
+A byte order mark selects UTF-16, and anything else is UTF-8. Invalid bytes become U+FFFD.
+"""
 
 from __future__ import annotations
 
-import codecs
 import io
+import re
+from codecs import BOM_UTF8, BOM_UTF16_BE, BOM_UTF16_LE
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -12,24 +16,52 @@ from pyspark.sql import DataFrame
 PIECE_CHARACTERS = 1024 * 1024
 PIECE_SCHEMA = "first_line_no bigint, piece string"
 
+_ENCODINGS = {BOM_UTF16_LE: "utf-16-le", BOM_UTF16_BE: "utf-16-be", BOM_UTF8: "utf-8", b"": "utf-8"}
+_SEARCH_BYTES = 64 * 1024
+
 
 def text_pieces(content: BinaryIO) -> Iterator[dict]:
-    """Decode a file and cut it, at line feeds, into pieces of about ``PIECE_CHARACTERS``.
-
-    A byte order mark selects UTF-16, and anything else is UTF-8. Invalid bytes become U+FFFD.
-    """
-    is_utf16 = content.read(2) in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)
-    content.seek(0)
-    if content.read(3) != codecs.BOM_UTF8:
-        content.seek(0)
-    text = io.TextIOWrapper(content, "utf-16" if is_utf16 else "utf-8", errors="replace", newline="\n")
-    line_no = 1
-    while piece := text.read(PIECE_CHARACTERS) + text.readline():
-        yield {"first_line_no": line_no, "piece": piece.removesuffix("\n")}
-        line_no += piece.count("\n")
+    """Decode a file and cut it, at line feeds, into pieces of about ``PIECE_CHARACTERS``."""
+    return _pieces(content, _skip_mark(content))
+
+
+def range_pieces(content: BinaryIO, start: int, stop: int) -> Iterator[dict]:
+    """The pieces of those lines of a file that begin in a range of bytes with even bounds, numbered from 1."""
+    encoding = _skip_mark(content)
+    first = _line_start(content, start, encoding) if start else content.tell()
+    end = _line_start(content, stop, encoding)
+    content.seek(first)
+    return _pieces(io.BytesIO(content.read(end - first)), encoding)
 
 
 def split_pieces(pieces: DataFrame) -> DataFrame:
     """Replace each piece by its lines, as ``line_no`` and ``line``. Carriage returns stay."""
     lines = pieces.selectExpr("* EXCEPT (piece)", r"posexplode(split(piece, '\n')) AS (_offset, line)")
     return lines.selectExpr("* EXCEPT (first_line_no, _offset, line)", "first_line_no + _offset AS line_no", "line")
+
+
+def _skip_mark(content: BinaryIO) -> str:
+    """Move past a byte order mark, and return the encoding."""
+    head = content.read(3)
+    mark = next(mark for mark in _ENCODINGS if head.startswith(mark))
+    content.seek(len(mark))
+    return _ENCODINGS[mark]
+
+
+def _line_start(content: BinaryIO, offset: int, encoding: str) -> int:
+    """The first position from ``offset`` on that follows a line feed, or else the end of the file."""
+    feed = "\n".encode(encoding)
+    through_feed = re.compile(b"(?s)(?:.{%d})*?%b" % (len(feed), feed))
+    content.seek(min(offset - len(feed), content.seek(0, io.SEEK_END)))
+    while chunk := content.read(_SEARCH_BYTES):
+        if found := through_feed.match(chunk):
+            return content.tell() - len(chunk) + found.end()
+    return content.tell()
+
+
+def _pieces(content: BinaryIO, encoding: str) -> Iterator[dict]:
+    text = io.TextIOWrapper(content, encoding, errors="replace", newline="\n")
+    line_no = 1
+    while piece := text.read(PIECE_CHARACTERS) + text.readline():
+        yield {"first_line_no": line_no, "piece": piece.removesuffix("\n")}
+        line_no += piece.count("\n")

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from kerbline.functions.columns import derive, summarize
+from kerbline.functions.columns import derive
 from kerbline.functions.names import log_bus_digits
 from kerbline.functions.text import sql_string
-from kerbline.runtime import map_files
-from kerbline.sources.decoding import PIECE_SCHEMA, split_pieces, text_pieces
-from kerbline.sources.tables import SCHEMAS, stream_options
+from kerbline.runtime import map_files, materialize
+from kerbline.sources.decoding import PIECE_SCHEMA, range_pieces, split_pieces
+from kerbline.sources.listing import Files, list_files
+from kerbline.sources.tables import SCHEMAS
 from kerbline.storage import Folder
 
-# Logs above this size are read in splits by many tasks.
-WHOLE_LOG_BYTES = 128 * 1024 * 1024
+# A task reads a log in splits of this many bytes, an even number.
+SPLIT_BYTES = 32 * 1024 * 1024
 
 # The columns of a yard sheet with their headers. Some sheets pad a header with a space.
 SHEET_HEADERS = {
@@ -35,11 +34,7 @@ SHEET_HEADERS = {
 }
 ROWS_PER_SHEET = 10**9
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# Names are taken from Spark's file metadata, so that a filter on them keeps the other files from being opened.
-_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path"
-_NAME = "substring_index(path, '/', -1)"
-_MODIFIED = "cast(modificationTime AS timestamp_ntz)"
+_MODIFIED = "cast(modified AS timestamp_ntz)"
 _TEXT = "make_valid_utf8(string(content))"
 # A CSV record ends at a line break, and a cell at a comma, unless these are quoted.
 _CSV_RECORDS = rf"""regexp_extract_all(ltrim('\uFEFF', {_TEXT}), r'(?:"[^"]*+"|[^\r\n])++', 0)"""
@@ -48,89 +43,90 @@ _CSV_CELLS = r"""transform(
     cell -> if(cell RLIKE r'(?s)\A".*"\z', replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell))"""
 
 
-def read_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """Every file of a folder as a row of Spark's binary file source, with the empty ones that it passes over."""
-    root = Folder(folder)
-
-    def empty_files(_: dict) -> Iterator[dict]:
-        for entry in root.entries(recursive=recursive):
-            if entry.is_file and entry.size == 0 and not entry.base_name.startswith(("_", ".")):
-                yield {"path": entry.path, "modificationTime": entry.mtime, "length": 0, "content": b""}
-
-    filled = _binary_files(spark.read, folder, recursiveFileLookup=recursive)
-    return filled.unionByName(map_files(spark.range(0, 1, 1, 1), empty_files, _BINARY_FILE_SCHEMA))
-
-
-def stream_files(
-    spark: SparkSession, folder: str, recursive: bool = False, files_per_batch: int | None = None
-) -> DataFrame:
-    """The files that appear in a folder, as a stream. They must be moved into it whole."""
-    options = {"recursiveFileLookup": recursive, **stream_options(spark, files_per_batch)}
-    return _binary_files(spark.readStream.schema(_BINARY_FILE_SCHEMA), folder, **options)
-
-
-def as_archives(files: DataFrame) -> DataFrame:
+def as_archives(files: Files) -> DataFrame:
     """Files in the columns of ``log_archives``."""
-    return files.selectExpr(f"{_NAME} AS archive_name", f"{_MODIFIED} AS modified_at", "content AS body")
+    return files.with_content().selectExpr("name AS archive_name", f"{_MODIFIED} AS modified_at", "content AS body")
 
 
-def as_export_files(files: DataFrame) -> DataFrame:
-    """Files in the columns of ``export_files``."""
-    return files.selectExpr(
-        "substring_index(substring_index(path, '/', -2), '/', 1) AS folder",
-        f"{_NAME} AS file_name",
+def as_export_files(files: Files) -> DataFrame:
+    """Files in the columns of ``export_files``. Their ``folder`` is the whole path below the root, or ``.``."""
+    return files.with_content().selectExpr(
+        "if(path = name, '.', left(path, length(path) - length(name) - 1)) AS folder",
+        "name AS file_name",
         f"{_MODIFIED} AS written_at",
         f"{_TEXT} AS body",
     )
 
 
-def as_log_lines(files: DataFrame) -> DataFrame:
-    """The numbered lines of whole log files in UTF-8 or UTF-16."""
+def as_log_lines(files: Files, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The numbered lines of log files in UTF-8 or UTF-16, whatever their size.
 
-    def decode(file: dict) -> Iterator[dict]:
-        for piece in text_pieces(io.BytesIO(file.pop("content"))):
-            yield file | piece
+    Most logs are one split. Of a longer one, the lines of each split are counted first, to number those of the next.
+    """
+    root, tasks = files.root, files.task_count()
+
+    def pieces(split: dict) -> Iterator[dict]:
+        with root.open(split["path"]) as content:
+            yield from range_pieces(content, split["start"], split["start"] + split_bytes)
+
+    def count(split: dict) -> list[dict]:
+        return [split | {"lines": sum(piece["piece"].count("\n") + 1 for piece in pieces(split))}]
 
-    logs = files.selectExpr(f"{_NAME} AS file_name", f"{_MODIFIED} AS arrived_at", "content")
-    pieces = map_files(logs, decode, f"file_name string, arrived_at timestamp_ntz, {PIECE_SCHEMA}")
-    return _with_bus(split_pieces(pieces))
+    def decode(split: dict) -> Iterator[dict]:
+        for piece in pieces(split):
+            yield split | piece | {"first_line_no": split["lines"] + piece["first_line_no"]}
+
+    splits = derive(files.listing, start=f"explode(sequence(0L, size, {split_bytes}L))", lines="0L")
+    is_last = f"start + {split_bytes} > size"
+    if not splits.where(f"NOT {is_last}").isEmpty():
+        counted = map_files(splits.where(f"NOT {is_last}").repartition(tasks), count, splits.schema)
+        earlier = "sum(lines) OVER (PARTITION BY path ORDER BY start) - lines"
+        splits = materialize(derive(counted.union(splits.where(is_last)), lines=earlier))
+    decoded = map_files(splits.repartition(tasks), decode, f"name string, modified timestamp, {PIECE_SCHEMA}")
+    lines = split_pieces(derive(decoded, bus=F.coalesce(log_bus_digits("name"), F.lit("")), arrived_at=_MODIFIED))
+    return lines.selectExpr("name AS file_name", "line_no", "line", "bus", "arrived_at")
 
 
 def read_share(spark: SparkSession, folder: str) -> DataFrame:
     """The objects on the upload share."""
-    return as_archives(read_files(spark, folder))
+    return as_archives(list_files(spark, folder))
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The exported CSV files in a folder and below it; ``folder`` becomes the name of each file's own folder."""
-    return as_export_files(read_files(spark, folder, recursive=True))
+    """The exported CSV files in a folder and below it."""
+    return as_export_files(list_files(spark, folder, recursive=True))
 
 
-def read_logs(spark: SparkSession, folder: str, whole_log_bytes: int = WHOLE_LOG_BYTES) -> DataFrame:
+def read_logs(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The numbered lines of the logs in a folder, or in the folders that a pattern matches.
 
-    A log is known by its name, which gives its bus and must not occur in two of the folders. A log above
-    ``whole_log_bytes`` is split among tasks and must be UTF-8.
+    A log is known by its name, which gives its bus and must not occur in two of the folders.
     """
-    whole = _binary_files(spark.read, folder).where(f"length <= {whole_log_bytes}")
-    split = spark.read.text(Folder(folder).location, lineSep="\n").where(f"_metadata.file_size > {whole_log_bytes}")
-    return as_log_lines(whole).unionByName(_number_split_lines(split))
+    return as_log_lines(list_files(spark, folder), split_bytes)
 
 
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the yard sheets in a folder: one CSV file per day, with that day as ``yyyy-MM-dd`` in its name.
+    """The rows of the yard sheets in a folder."""
+    return as_yard_rows(list_files(spark, folder))
+
+
+def sheet_day() -> Column:
+    """The day of a listed file, if it is a sheet: a CSV file with that day as ``yyyy-MM-dd`` in its name."""
+    return F.expr(r"if(endswith(name, '.csv'), try_cast(regexp_extract(name, r'\d{4}-\d\d-\d\d', 0) AS date), NULL)")
+
+
+def as_yard_rows(files: Files) -> DataFrame:
+    """The rows of the sheets among the files, one sheet per day.
 
     Cells are matched by each sheet's own header. ``row_id`` is made of the day and the row's number, so it
     stays the same when other sheets are added.
     """
-    sheets = _binary_files(spark.read, folder, pathGlobFilter="*.csv").selectExpr(
-        rf"try_cast(regexp_extract({_NAME}, r'\d{{4}}-\d\d-\d\d', 0) AS date) AS service_date",
-        f"{_MODIFIED} AS published_at",
-        f"{_CSV_RECORDS} AS records",
+    sheets = derive(files.with_content(), service_date=sheet_day()).selectExpr(
+        "service_date", f"{_MODIFIED} AS published_at", f"{_CSV_RECORDS} AS records"
     )
     dated = sheets.dropna(subset="service_date")
     headed = derive(dated, header=f"transform({_CSV_CELLS.format('get(records, 0)')}, name -> trim(name))")
-    rows = headed.selectExpr("* EXCEPT (records)", "posexplode(records) AS (place, record)")
+    rows = headed.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (place, record)")
     return derive(rows.where("place > 0"), cells=_CSV_CELLS.format("record")).selectExpr(
         f"unix_date(service_date) * {ROWS_PER_SHEET}L + place AS row_id",
         "service_date",
@@ -149,36 +145,10 @@ def read_fleet_lists(spark: SparkSession, folder: str) -> DataFrame:
     """
     lists = spark.read.schema("bus string").csv(Folder(folder).location, header=True, pathGlobFilter="*.csv")
     code = r"nullif(regexp_extract(name, r'(?<![A-Za-z])[A-Z]{2}(?![A-Za-z])', 0), '')"
-    named = derive(lists.selectExpr("bus", _PATH), name=_NAME)
+    named = lists.selectExpr("bus", "url_decode(replace(_metadata.file_name, '+', '%2B')) AS name")
     return named.selectExpr("bus", rf"coalesce({code}, regexp_replace(name, r'\.csv\z', '')) AS list_depot")
 
 
 def read_depots(spark: SparkSession, path: str) -> DataFrame:
     """The depots, from a CSV file with a header and the columns code, depot and division."""
     return spark.read.schema(SCHEMAS["depots"]).csv(Folder(path).location, header=True)
-
-
-def _binary_files(reader: DataFrameReader | DataStreamReader, folder: str, **options: object) -> DataFrame:
-    files = reader.format("binaryFile").options(**options).load(Folder(folder).location)
-    return files.selectExpr(_PATH, "modificationTime", "_metadata.file_size AS length", "content")
-
-
-def _with_bus(lines: DataFrame) -> DataFrame:
-    bus = F.coalesce(log_bus_digits("file_name"), F.lit(""))
-    return lines.select("file_name", "line_no", "line", bus.alias("bus"), "arrived_at")
-
-
-def _number_split_lines(text: DataFrame) -> DataFrame:
-    """A line's number is its place in its split plus the lines of the file's earlier splits."""
-    split = ["path", "split_start"]
-    lines = text.selectExpr(
-        _PATH,
-        "_metadata.file_block_start AS split_start",
-        "cast(_metadata.file_modification_time AS timestamp_ntz) AS arrived_at",
-        "make_valid_utf8(value) AS line",
-    )
-    earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = summarize(lines, split, size="count(*)").select(*split, F.sum("size").over(earlier).alias("offset"))
-    place = F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
-    placed = lines.withColumn("read_order", F.monotonically_increasing_id()).withColumn("place", place)
-    return _with_bus(derive(placed.join(offsets, split), file_name=_NAME, line_no="coalesce(offset, 0) + place"))

@@ -40,7 +40,7 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table's files as a stream. Unless a file count is given, batches are sized to the cluster."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**stream_options(spark, files_per_batch))
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**_stream_options(spark, files_per_batch))
     # As a pattern, the path may name a single file as well as a folder.
     return reader.parquet(f"{folder}/{{{name}}}.parquet")
 
@@ -54,7 +54,7 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
 
 
-def stream_options(spark: SparkSession, files_per_batch: int | None) -> dict[str, int | str]:
+def _stream_options(spark: SparkSession, files_per_batch: int | None) -> dict[str, int | str]:
     """Options by which a file stream takes a backlog in batches, and takes a file however old it claims to be."""
     if files_per_batch:
         limit = {"maxFilesPerTrigger": files_per_batch}

@@ -1,8 +1,8 @@
 """Reading uploaded zip archives, given as rows of ``archive_name``, ``modified_at`` and ``body``.
 
 Spark has no zip codec, so members are inflated in Python workers. They are streamed, never held
-whole, and their bytes are never shuffled. An archive counts only if all of its entries unpack to
-their checksums; a bad one gives nothing and stops nothing.
+whole. An archive counts only if all of its entries unpack to their checksums; a bad one gives nothing
+and stops nothing. The task that checks an archive also unpacks it, so its bytes are never shuffled.
 """
 
 from __future__ import annotations
@@ -13,13 +13,16 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from functools import partial
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 
 from kerbline.runtime import map_files
 from kerbline.sources.decoding import PIECE_SCHEMA, split_pieces, text_pieces
+from kerbline.storage import Drafts
 
 CHUNK_BYTES = 1024 * 1024
 ZIP_ENDING = ".zip"
@@ -39,62 +42,100 @@ _ZIP_ERRORS = (
 
 _CONTENTS_SCHEMA = (
     "archive_name string, modified_at timestamp_ntz, outcome string, problem string,"
-    " member_no int, member_name string, size_bytes bigint, sha256 string, first_line_sha256 string"
+    " member_no int, member_name string, size_bytes bigint, sha256 string, first_line_sha256 string, draft string"
 )
 
 
-def archive_contents(archives: DataFrame) -> DataFrame:
+class _Unreadable(Exception):
+    """The archive is at fault, and not the storage that its members are written to."""
+
+
+def archive_contents(archives: DataFrame, drafts: Drafts | None = None) -> DataFrame:
     """One row per member, with the outcome ``extracted``, and one per object that has none to give.
 
-    The outcome of those is ``skipped`` (not named as a zip), ``unreadable`` or ``empty``.
+    The outcome of those is ``skipped`` (not named as a zip), ``unreadable`` or ``empty``. With ``drafts``, each member
+    is also written there, bytes unchanged, under the name in ``draft``.
     """
-    return map_files(archives.select("archive_name", "modified_at", "body"), _list_contents, _CONTENTS_SCHEMA)
+    uploads = archives.select("archive_name", "modified_at", "body")
+    return map_files(uploads, partial(_list_contents, drafts=drafts), _CONTENTS_SCHEMA)
 
 
 def member_lines(archives: DataFrame) -> DataFrame:
-    """The numbered lines of the members that each archive lists in ``members``."""
+    """The numbered lines of all members of the readable zips. Members count from 1 in directory order."""
     schema = f"archive_name string, member_no int, member_name string, {PIECE_SCHEMA}"
-    return split_pieces(map_files(archives, _decode_members, schema))
+    zips = archives.where(archives.archive_name.endswith(ZIP_ENDING)).select("archive_name", "body")
+    return split_pieces(map_files(zips, _decode_members, schema))
+
+
+@contextmanager
+def _reading() -> Iterator[None]:
+    try:
+        yield
+    except _ZIP_ERRORS as error:
+        raise _Unreadable(ascii(error)) from error
+
+
+def _opened(upload: dict) -> zipfile.ZipFile:
+    with _reading():
+        return zipfile.ZipFile(io.BytesIO(upload["body"]))
 
 
-def open_members(upload: dict) -> Iterator[tuple[dict, BinaryIO]]:
-    """Each of the ``members`` that a readable archive lists, with its content. They count from 1 in directory order."""
-    with zipfile.ZipFile(io.BytesIO(upload["body"])) as archive:
-        entries = [entry for entry in archive.infolist() if not entry.is_dir()]
-        for member in upload["members"]:
-            entry = entries[member["member_no"] - 1]
-            with archive.open(entry) as content:
-                yield {"archive_name": upload["archive_name"], "member_name": entry.filename, **member}, content
+def _chunks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes]:
+    with _reading(), archive.open(entry) as content:
+        yield from iter(partial(content.read, CHUNK_BYTES), b"")
+
+
+def _check(archive: zipfile.ZipFile, entries: Iterable[zipfile.ZipInfo]) -> None:
+    for entry in entries:
+        for _ in _chunks(archive, entry):
+            pass
+
+
+def _members(archive: zipfile.ZipFile) -> Iterator[tuple[dict, zipfile.ZipInfo]]:
+    entries = (entry for entry in archive.infolist() if not entry.is_dir())
+    return (({"member_no": number, "member_name": entry.filename}, entry) for number, entry in enumerate(entries, 1))
 
 
 def _decode_members(upload: dict) -> Iterator[dict]:
-    for member, content in open_members(upload):
-        for piece in text_pieces(content):
-            yield member | piece
+    try:
+        archive = _opened(upload)
+        _check(archive, archive.infolist())
+    except _Unreadable:
+        return
+    for member, entry in _members(archive):
+        with archive.open(entry) as content:
+            for piece in text_pieces(content):
+                yield {"archive_name": upload["archive_name"], **member, **piece}
 
 
-def _list_contents(upload: dict) -> list[dict]:
+def _list_contents(upload: dict, drafts: Drafts | None) -> list[dict]:
     origin = {"archive_name": upload["archive_name"], "modified_at": upload["modified_at"]}
     if not upload["archive_name"].endswith(ZIP_ENDING):
         return [{**origin, "outcome": "skipped"}]
-    members = []
     try:
-        with zipfile.ZipFile(io.BytesIO(upload["body"])) as archive:
-            for entry in archive.infolist():
-                with archive.open(entry) as content:
-                    fingerprint = _fingerprint(content)
-                if not entry.is_dir():
-                    members.append({"member_no": len(members) + 1, "member_name": entry.filename, **fingerprint})
-    except _ZIP_ERRORS as error:
-        return [{**origin, "outcome": "unreadable", "problem": ascii(error)}]
+        archive = _opened(upload)
+        _check(archive, filter(zipfile.ZipInfo.is_dir, archive.infolist()))
+        members = [member | _unpacked(_chunks(archive, entry), drafts) for member, entry in _members(archive)]
+    except _Unreadable as error:
+        return [{**origin, "outcome": "unreadable", "problem": str(error)}]
     return [{**origin, "outcome": "extracted", **member} for member in members] or [{**origin, "outcome": "empty"}]
 
 
-def _fingerprint(content: BinaryIO) -> dict:
+def _unpacked(chunks: Iterator[bytes], drafts: Drafts | None) -> dict:
+    if drafts is None:
+        return _fingerprint(chunks, None)
+    draft, copy = drafts.new()
+    with copy:
+        return {"draft": draft, **_fingerprint(chunks, copy)}
+
+
+def _fingerprint(chunks: Iterator[bytes], copy: BinaryIO | None) -> dict:
     """The size and digest of a member, and the digest of its bytes before the first CRLF."""
     whole, first_line = hashlib.sha256(), hashlib.sha256()
     size, undecided, line_end = 0, b"", b""
-    while chunk := content.read(CHUNK_BYTES):
+    for chunk in chunks:
+        if copy is not None:
+            copy.write(chunk)
         size += len(chunk)
         whole.update(chunk)
         if not line_end:

@@ -13,16 +13,34 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
 
 WRITE_BUFFER_BYTES = 64 * 1024
 
+# The names of files and folders that are still being written.
+DRAFT_NAME = re.compile(r"\.[0-9a-f]{32}\.tmp")
+
+
+def _draft_name() -> str:
+    return f".{uuid.uuid4().hex}.tmp"
+
+
+def _with_scheme(location: str) -> str:
+    """As in Spark, a location without a scheme is on the cluster's default file system."""
+    if re.match(r"[a-z][a-z0-9+.-]*:/", location):
+        return location
+    spark = SparkSession.active()
+    default = spark.sql("SET fs.defaultFS").first().value
+    if default.startswith("file:"):
+        return f"file:{os.path.abspath(location)}"
+    return default.rstrip("/") + posixpath.join("/user", spark.sparkContext.sparkUser(), location)
+
 
 class Folder:
-    """A folder given as Spark would take it. A location without a scheme is a mounted path."""
+    """A folder given as Spark would take it."""
 
     def __init__(self, location: str):
-        has_scheme = re.match(r"[a-z][a-z0-9+.-]*:/", location)
-        self.location = location.rstrip("/") if has_scheme else f"file:{os.path.abspath(location)}"
+        self.location = _with_scheme(location).rstrip("/")
 
     def __getstate__(self) -> dict:
         """Each executor opens its own connection."""
@@ -48,49 +66,90 @@ class Folder:
         system, path = self._locate(name)
         return system.get_file_info(path).size
 
-    def entries(self, name: str = "", recursive: bool = False) -> list[fs.FileInfo]:
+    def entries(self, name: str = "") -> list[fs.FileInfo]:
         """The files and folders in a subfolder; none if it does not exist."""
         system, path = self._locate(name)
-        return system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
+        return system.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
-    def read(self, name: str) -> bytes:
+    def open(self, name: str) -> BinaryIO:
+        """Open a file for reading from any position."""
         system, path = self._locate(name)
-        with system.open_input_stream(path, compression=None) as stream:
+        return system.open_input_file(path)
+
+    def read(self, name: str) -> bytes:
+        with self.open(name) as stream:
             return stream.read()
 
     @contextmanager
-    def create(self, name: str) -> Iterator[BinaryIO]:
-        """Open a file for writing. It appears under its name, in place of an older one, only once it is whole."""
+    def create(self, name: str, replace: bool = True) -> Iterator[BinaryIO]:
+        """Open a file for writing. It appears under its name only once it is whole.
+
+        Without ``replace``, an older file of that name raises ``FileExistsError``. On a mounted path that test and
+        the appearance are one step. Other storage offers no such step here, and is tested just before.
+        """
         system, path = self._locate(name)
-        parent = posixpath.dirname(path)
-        draft = posixpath.join(parent, f".{uuid.uuid4().hex}.tmp")
-        system.create_dir(parent)
-        stream = system.open_output_stream(draft, compression=None, buffer_size=WRITE_BUFFER_BYTES)
+        draft = posixpath.join(posixpath.dirname(path), _draft_name())
+        stream = _new_file(system, draft)
         try:
             with stream:
                 yield stream
-            system.move(draft, path)
+            if not replace and isinstance(system, fs.LocalFileSystem):
+                os.link(draft, path)
+                system.delete_file(draft)
+            elif not replace and self.exists(name):
+                raise FileExistsError(path)
+            else:
+                system.move(draft, path)
         except BaseException:
             system.delete_file(draft)
             raise
 
-    def write(self, name: str, content: bytes) -> None:
-        with self.create(name) as stream:
+    def write(self, name: str, content: bytes, replace: bool = True) -> None:
+        with self.create(name, replace) as stream:
             stream.write(content)
 
 
 class OwnFolder(Folder):
-    """A new, uniquely named folder. All in it was made by this run, so only here can files be removed."""
+    """A new, uniquely named folder. All in it was made by this run, so only here can anything be removed."""
 
     def __init__(self, parent: str):
-        self.name = uuid.uuid4().hex
-        super().__init__(f"{parent}/{self.name}")
+        self.parent, self.name = Folder(parent), _draft_name()
+        super().__init__(f"{self.parent.location}/{self.name}")
 
-    def remove(self, name: str) -> None:
-        """Remove a file; a retried task finds it gone already."""
+    def remove_folder(self, name: str = "") -> None:
         if self.exists(name):
             system, path = self._locate(name)
-            system.delete_file(path)
+            system.delete_dir(path)
+
+
+class Drafts(OwnFolder):
+    """Files for an output folder that are written before it is known which of them are wanted, and under what names.
+
+    Use it in a ``with`` block, at whose end the drafts that were not published are removed.
+    """
+
+    def __enter__(self) -> Drafts:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove_folder()
+
+    def new(self) -> tuple[str, BinaryIO]:
+        """A draft's name and its open file. Every attempt of a task gets names of its own."""
+        name = uuid.uuid4().hex
+        return name, _new_file(*self._locate(name))
+
+    def publish(self, draft: str, name: str) -> None:
+        """Put a draft in place of any file of that name in the output folder. A retried task finds this done."""
+        if self.exists(draft) or not self.parent.exists(name):
+            system, path = self.parent._locate(name)
+            system.create_dir(posixpath.dirname(path))
+            system.move(self._locate(draft)[1], path)
+
+
+def _new_file(system: fs.FileSystem, path: str) -> BinaryIO:
+    system.create_dir(posixpath.dirname(path))
+    return system.open_output_stream(path, compression=None, buffer_size=WRITE_BUFFER_BYTES)
 
 
 def new_folder(location: str) -> str:

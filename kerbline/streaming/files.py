@@ -1,26 +1,28 @@
-"""The file-triggered jobs: unpack, curate and load each file as it arrives.
+"""The file-triggered jobs: unpack, curate and load each file as it arrives, and again whenever it is replaced.
 
 Every job takes ``every`` as :func:`kerbline.streaming.runner.run_stream` does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from kerbline.functions.columns import matching, summarize
+from kerbline.functions.names import log_date, plain_path
 from kerbline.operators.anomalies import Cleaner
 from kerbline.operators.archives import DELIVERY_ORDER, archive_outcomes, latest_members, members
-from kerbline.plans.curate import curate_into
+from kerbline.operators.exports import FILE_KEY
+from kerbline.plans.curate import curate_into, logs_with_other_trips
 from kerbline.plans.load import register_files, rows_of
 from kerbline.runtime import concurrently, materialize
-from kerbline.sinks.files import with_member_paths, write_members
-from kerbline.sinks.store import Store
+from kerbline.sinks.files import publish_drafts, with_member_paths
+from kerbline.sinks.store import Store, day_zone
+from kerbline.sources.folders import sheet_day
 from kerbline.sources.tables import spread
 from kerbline.sources.zips import archive_contents
-from kerbline.streaming.inbox import Arrivals
-from kerbline.streaming.runner import run_stream
+from kerbline.storage import Drafts
+from kerbline.streaming.arrivals import Arrivals, WatchedFolder
+from kerbline.streaming.runner import follow, run_stream
 
 
 def extract_arriving_archives(arrivals: Arrivals, output: str, store: Store, every: str | None = None) -> DataFrame:
@@ -29,63 +31,89 @@ def extract_arriving_archives(arrivals: Arrivals, output: str, store: Store, eve
     The store's ``members`` say which delivery each file came from, so an older archive that arrives late
     replaces nothing. Only extracted archives are cleared.
     """
+    # Names that could claim the same file or folder begin alike, and so are in one zone.
+    zone = day_zone(log_date(plain_path("member_name")))
 
-    def apply(batch: DataFrame) -> None:
-        archives = arrivals.fetch(batch)
-        contents = materialize(archive_contents(archives))
+    def unpack(contents: DataFrame, drafts: Drafts) -> None:
         arrived = members(contents)
-        stored = store.read("members") if store.has("members") else with_member_paths(arrived).limit(0)
-        known = matching(stored, arrived, ["member_name"]).drop("path")
-
-        def unpack() -> None:
-            latest = with_member_paths(latest_members(arrived.unionByName(known)), written=stored)
-            latest = store.replace("members", latest, ["member_name"])
-            write_members(archives, latest.join(arrived, DELIVERY_ORDER, "left_semi"), output)
-
-        outcomes = archive_outcomes(contents)
-        concurrently(store.spark, unpack, lambda: store.replace("archives", outcomes, ["archive_name"]))
-
-    def clear(batch: DataFrame) -> None:
-        arrivals.clear(batch, store.last_change("archives").where("outcome = 'extracted'").select("archive_name"))
-
-    run_stream(arrivals.stream(), store, apply, then=clear, every=every)
+        stored = store.read("members", arrived.select(zone)) if store.has("members") else None
+        delivered = arrived.drop("draft")
+        if stored is not None:
+            delivered = delivered.unionByName(matching(stored, arrived, ["member_name"]).drop("path"))
+        latest = with_member_paths(latest_members(delivered), written=stored)
+        latest = store.replace("members", latest, ["member_name"], zone=zone)
+        publish_drafts(drafts, latest.join(arrived.select(*DELIVERY_ORDER, "draft"), DELIVERY_ORDER))
+
+    def apply(notices: DataFrame) -> None:
+        with Drafts(output) as drafts:
+            contents = materialize(archive_contents(arrivals.fetch(notices), drafts))
+            concurrently(
+                store.spark,
+                lambda: unpack(contents, drafts),
+                lambda: store.replace("archives", archive_outcomes(contents), ["archive_name"]),
+            )
+
+    def extracted() -> DataFrame:
+        return store.last_change("archives").where("outcome = 'extracted'").select("archive_name")
+
+    follow([arrivals], store, apply, extracted, every)
     return store.read("archives")
 
 
 def curate_arriving_logs(
-    arrivals: Arrivals,
-    current_yard_rows: Callable[[], DataFrame],
+    logs: Arrivals,
+    sheets: DataFrame | WatchedFolder,
     depots: DataFrame,
     store: Store,
     cleaner: Cleaner = Cleaner(),
+    publish_to: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Keep the store's ``curated`` and ``quarantine`` tables current as logs arrive, and return the former.
 
-    A trip lies within one log, so no state crosses batches; the sheets are read afresh for each. A log that
-    comes again replaces its own rows. One that gave no trip is not cleared, since its sheet may yet appear.
+    A trip lies within one log, so no state crosses batches. A log that comes again replaces its own rows, and its
+    CSV files in ``publish_to``. One that gave no trip is not cleared, since its sheet may yet appear.
+
+    ``sheets`` are the yard rows, or a watched folder if the logs are one too. A sheet that then appears or changes
+    has those logs curated again whose trips it alters.
     """
-    run_stream(
-        arrivals.stream(),
-        store,
-        lambda batch: curate_into(store, arrivals.fetch(batch), current_yard_rows(), depots, cleaner),
-        then=lambda batch: arrivals.clear(batch, store.last_change("curated").select("file_name")),
-        every=every,
-    )
+
+    def curate(notices: DataFrame, yard_rows: DataFrame) -> None:
+        names = notices.selectExpr("name AS file_name")
+        curate_into(store, logs.fetch(notices), yard_rows, depots, cleaner, names, publish_to)
+
+    def curate_with_sheets(new_logs: DataFrame, new_sheets: DataFrame) -> None:
+        yard_rows = sheets.fetch(sheets.present())
+        if store.has("trips") and not new_sheets.isEmpty():
+            stale = logs_with_other_trips(store, yard_rows, new_sheets.select(sheet_day()))
+            new_logs = materialize(new_logs.union(matching(logs.present(), stale.toDF("name"), ["name"])).distinct())
+        curate(new_logs, yard_rows)
+
+    def curated() -> DataFrame:
+        return store.last_change("curated").select("file_name")
+
+    if isinstance(sheets, WatchedFolder):
+        follow([logs, sheets], store, curate_with_sheets, curated, every)
+    else:
+        follow([logs], store, lambda notices: curate(notices, sheets), curated, every)
     return store.read("curated")
 
 
-def load_arriving_exports(files: DataFrame, store: Store, every: str | None = None) -> DataFrame:
-    """Append a stream of CSV files to the store's ``rows``, and return the totals per folder.
+def load_arriving_exports(files: DataFrame | Arrivals, store: Store, every: str | None = None) -> DataFrame:
+    """Add CSV files, a stream of them or arrivals, to the store's ``rows``, and return the totals per folder.
 
-    The store's ``files`` list every file, the rejected ones with their reason.
+    An accepted file that was written anew replaces its own rows. The store's ``files`` list every version of every
+    file, the rejected ones with their reason.
     """
 
     def apply(batch: DataFrame) -> None:
-        batch = spread(batch, "file_name")
-        store.append("rows", rows_of(batch, register_files(store, batch)).drop("written_at"))
+        checked = register_files(store, batch)
+        store.replace("rows", rows_of(batch, checked).drop("written_at"), FILE_KEY, checked.where("wanted"))
 
-    run_stream(files, store, apply, every=every)
+    if isinstance(files, Arrivals):
+        follow([files], store, lambda notices: apply(files.fetch(notices)), every=every)
+    else:
+        run_stream(files, store, lambda batch: apply(spread(batch, "file_name")), every=every)
     verdicts = summarize(
         store.read("files"), ["folder"], files_loaded="count_if(reason IS NULL)", files_rejected="count(reason)"
     )

@@ -1,8 +1,8 @@
 """Tables that follow the fleet while lines, readings and sheets arrive.
 
-Logs can be days late and must still count, so there are no watermarks. Aggregates of fixed size live in
-Spark's state store. Where a late row can change or retract earlier results, the affected keys are computed
-again from the stored tables. Every job takes ``every`` as :func:`kerbline.streaming.runner.run_stream` does.
+Logs can be days late and must still count, so there are no watermarks. Only state that does not grow with time
+lives in Spark's state store. Elsewhere the keys that a batch affects are computed again from their zones of the
+stored tables. Every job takes ``every`` as :func:`kerbline.streaming.runner.run_stream` does.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import HOUR, period_no, start_of_hour
+from kerbline.functions.clock import DAY, HOUR, period_no, periods_touched, start_of_hour
 from kerbline.functions.columns import derive, matching, summarize, with_group_values
 from kerbline.functions.geo import HAS_FIX
+from kerbline.functions.names import log_date
 from kerbline.functions.text import bus_number
 from kerbline.operators import audits
 from kerbline.operators.cleaning import along_trips
@@ -22,39 +23,47 @@ from kerbline.operators.kinematics import MEASURED_ROWS_BACK, STARTS_EVENT, Hars
 from kerbline.operators.ordered import Sequence, in_order
 from kerbline.operators.parsing import IS_MARKER, RECORD_DATE, parse_lines, record_times
 from kerbline.operators.shifts import shift_windows
-from kerbline.runtime import materialize
-from kerbline.sinks.store import Store
+from kerbline.runtime import as_table, materialize
+from kerbline.sinks.store import Store, day_zone
 from kerbline.streaming.runner import run_stream
 
 SESSION_GAP_SECONDS = 300
 
 _TRIP_HOUR = ["trip_id", "hour"]
-
-
-def _keep_current(aggregate: DataFrame, store: Store, table: str, key: list[str], every: str | None) -> DataFrame:
-    run_stream(aggregate, store, lambda changed: store.replace(table, changed, key), output_mode="update", every=every)
-    return store.read(table)
+# Trips are numbered as they happen, so those of a batch lie in few zones. However they are numbered, zones are limited.
+_TRIP_ZONE = "pmod(trip_id div 4096, 65536)"
 
 
 def track_line_quality(lines: DataFrame, date_prefix: str, store: Store, every: str | None = None) -> DataFrame:
     """Keep ``line_quality`` current: the malformed lines per hour of arrival and sending bus."""
-    counts = summarize(
-        lines,
-        [start_of_hour("arrived_at").alias("arrival_hour"), "bus"],
-        line_count="count(*)",
-        wrong_width=F.count_if(audits.has_wrong_width()),
-        unknown_date=F.count_if(audits.has_unknown_date(date_prefix)),
-        marker_lines=f"count_if({IS_MARKER})",
-        bad_lines=F.count_if(audits.is_bad(date_prefix)),
-    )
-    return _keep_current(counts, store, "line_quality", ["arrival_hour", "bus"], every)
+    key, zone = ["arrival_hour", "bus"], day_zone("arrival_hour")
+    tallies = {
+        "line_count": F.count("*"),
+        "wrong_width": F.count_if(audits.has_wrong_width()),
+        "unknown_date": F.count_if(audits.has_unknown_date(date_prefix)),
+        "marker_lines": F.count_if(F.expr(IS_MARKER)),
+        "bad_lines": F.count_if(audits.is_bad(date_prefix)),
+    }
+
+    def apply(batch: DataFrame) -> None:
+        counts = summarize(derive(batch, arrival_hour=start_of_hour("arrived_at")), key, **tallies)
+        if store.has("line_quality"):
+            counts = as_table(counts)
+            both = counts.union(store.lookup("line_quality", counts.select(*key), zone))
+            counts = summarize(both, key, **{name: f"sum({name})" for name in tallies})
+        store.replace("line_quality", counts, key, zone=zone)
+
+    run_stream(lines, store, apply, every=every)
+    return store.read("line_quality")
 
 
 def track_last_positions(lines: DataFrame, store: Store, every: str | None = None) -> DataFrame:
     """Keep ``positions`` current: each bus's newest record with a fix, by the time it was logged."""
     fixes = parse_lines(lines).dropna(subset=["bus_id", "lat", "lon"]).where(HAS_FIX)
     newest = summarize(fixes, ["bus_id"], fix="max(struct(logged_at, file_name, line_no, lat, lon, heading, speed))")
-    return _keep_current(newest.select("bus_id", "fix.*"), store, "positions", ["bus_id"], every)
+    keep = partial(store.replace, "positions", key=["bus_id"])
+    run_stream(newest.select("bus_id", "fix.*"), store, keep, output_mode="update", every=every)
+    return store.read("positions")
 
 
 def merge_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
@@ -77,7 +86,17 @@ def merge_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
 def track_logging_sessions(
     lines: DataFrame, store: Store, gap_seconds: int = SESSION_GAP_SECONDS, every: str | None = None
 ) -> DataFrame:
-    """Keep ``sessions`` current: each bus's stretches of unbroken logging. A late log can extend or join them."""
+    """Keep ``sessions`` current: each bus's stretches of unbroken logging. A late log can extend or join them.
+
+    ``session_days`` lists each session under every day on which a record could join it, so that a batch finds the
+    sessions near its own records without reading any others.
+    """
+    session, zone = ["bus_id", "start_ts"], F.col("day")
+
+    def by_day(sessions: DataFrame) -> DataFrame:
+        gap = f"INTERVAL {gap_seconds} SECOND"
+        reach = derive(sessions, _from=f"start_ts - {gap}", _until=f"end_ts + {gap}")
+        return derive(reach, day=periods_touched("_from", "_until", DAY)).drop("_from", "_until")
 
     def apply(batch: DataFrame) -> None:
         # Records within one period of the gap's length share a session, so only periods are shuffled.
@@ -89,10 +108,15 @@ def track_logging_sessions(
             record_count="count(*)",
         )
         spans = periods.drop("period")
+        near = spans.limit(0)
         if store.has("sessions"):
             spans = materialize(spans)
-            spans = spans.unionByName(matching(store.read("sessions"), spans, ["bus_id"]))
-        store.replace("sessions", merge_spans(spans, gap_seconds), ["bus_id"])
+            days = derive(spans, day=periods_touched("start_ts", "end_ts", DAY)).select("bus_id", "day")
+            near = materialize(store.lookup("session_days", days, zone).drop("day").distinct())
+        merged = materialize(merge_spans(spans.unionByName(near), gap_seconds))
+        stale = merged.unionByName(near)
+        store.replace("sessions", merged, session, stale)
+        store.replace("session_days", by_day(merged), [*session, "day"], by_day(stale), zone)
 
     run_stream(lines, store, apply, every=every)
     return store.read("sessions")
@@ -125,12 +149,13 @@ def raise_harsh_alerts(
     """
 
     def apply(batch: DataFrame) -> None:
-        stored_hours = store.keys("readings") if store.has("readings") else None
-        rows = store.append("readings", derive(batch.drop("heading"), hour=period_no("ts", HOUR)), _TRIP_HOUR)
-        stale = rows.select(*_TRIP_HOUR).distinct()
+        by_day, by_trip = F.expr("hour div 24"), F.expr(_TRIP_ZONE)
+        stored_hours = store.read("hours", batch.select(by_trip)) if store.has("hours") else None
+        rows = store.append("readings", derive(batch.drop("heading"), hour=period_no("ts", HOUR)), by_day)
+        stale = store.append("hours", rows.select(*_TRIP_HOUR).distinct(), by_trip)
         if stored_hours is not None:
             hours = _hours_around(stale, stored_hours)
-            rows, stale = store.lookup("readings", hours.select(*_TRIP_HOUR)), hours.where("is_stale")
+            rows, stale = store.lookup("readings", hours.select(*_TRIP_HOUR), by_day), hours.where("is_stale")
         starts = along_trips(rows, partial(measure, limits=limits)).where(STARTS_EVENT)
         alerts = starts.selectExpr(*_TRIP_HOUR, "ts", "map_grouping_unique AS kind", "lat", "lon", "speed", "g_force_g")
         store.replace("alerts", matching(alerts, stale, _TRIP_HOUR), _TRIP_HOUR, stale)
@@ -172,17 +197,19 @@ def retry_late_sheets(lines: DataFrame, yard_rows: DataFrame, store: Store, ever
     Both inputs are streams, and either may come first. The rows whose outcome is ``waiting`` are the
     waiting list; nothing expires from it.
     """
-    day = ["bus_id", "log_date"]
+    day, by_date, by_name = ["bus_id", "log_date"], day_zone("log_date"), day_zone(log_date("file_name"))
 
     def apply(batch: DataFrame) -> None:
         counted = derive(batch.groupBy(*batch.columns).count(), bus_id=bus_number("bus")).drop("bus")
-        news, seen = store.append("seen", counted), store.read("seen")
-        logged, listed = seen.where("is_log"), seen.where("NOT is_log")
+        news = store.append("seen", counted, by_date)
+        store.append("seen_by_log", news.where("is_log"), by_name)
         # A log is matched again if lines of it came, or shifts for one of its dates.
-        touched = news.where("is_log").unionByName(matching(logged, news.where("NOT is_log"), day))
-        logs = with_group_values(matching(logged, touched, ["file_name"]), ["file_name"], arrived_at="max(at)")
+        touched = news.union(store.lookup("seen", news.where("NOT is_log").select(*day), by_date)).where("is_log")
+        logs = store.lookup("seen_by_log", materialize(touched.select("file_name").distinct()), by_name)
+        logs = with_group_values(logs, ["file_name"], arrived_at="max(at)")
         dates = materialize(logs.dropna(subset="log_date").select("file_name", *day, "arrived_at").distinct())
-        published = summarize(matching(listed, dates, day), [*day, "at"], shifts="sum(count)")
+        listed = store.lookup("seen", dates.select(*day), by_date).where("NOT is_log")
+        published = summarize(listed, [*day, "at"], shifts="sum(count)")
         store.replace("matches", match_log_dates(dates, published), ["file_name"])
 
     arrivals = lines.selectExpr("true AS is_log", "file_name", "bus", f"{RECORD_DATE} AS log_date", "arrived_at AS at")

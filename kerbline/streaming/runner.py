@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from time import sleep
 
 from pyspark.sql import DataFrame
 
+from kerbline.functions.columns import derive
+from kerbline.functions.text import sql_string
 from kerbline.sinks.store import Store
+from kerbline.streaming.arrivals import Arrivals
 
 
 def run_stream(
@@ -42,3 +47,37 @@ def run_stream(
         # Nothing has arrived yet; an empty batch still creates the tables.
         with store.commit():
             apply(store.spark.createDataFrame([], stream.schema))
+
+
+def follow(
+    sources: list[Arrivals],
+    store: Store,
+    apply: Callable[..., object],
+    done: Callable[[], DataFrame] | None = None,
+    every: str | None = None,
+) -> None:
+    """Poll the sources and catch up with their notices, once or at the interval ``every``.
+
+    ``apply`` gets a batch's notices from each source. After its commit, the objects of the first source that
+    ``done`` names are cleared.
+    """
+    streams = (derive(source.stream(), source=str(number)) for number, source in enumerate(sources))
+    stream = reduce(DataFrame.union, streams)
+
+    def notices(batch: DataFrame, number: int) -> DataFrame:
+        return batch.where(f"source = {number}").drop("source")
+
+    def handle(batch: DataFrame) -> None:
+        apply(*(source.take(notices(batch, number)) for number, source in enumerate(sources)))
+
+    def clear(batch: DataFrame) -> None:
+        sources[0].clear(notices(batch, 0), done())
+
+    pause = every and store.spark.sql(f"SELECT INTERVAL {sql_string(every)}").first()[0]
+    while True:
+        for source in sources:
+            source.poll()
+        run_stream(stream, store, handle, then=clear if done else None)
+        if not every:
+            return
+        sleep(pause.total_seconds())

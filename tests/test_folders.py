@@ -11,9 +11,10 @@ from kerbline.operators.exports import in_folders
 from kerbline.operators.shifts import shift_windows
 from kerbline.sources import decoding, folders, zips
 from kerbline.sources.tables import SCHEMAS
+from kerbline.storage import Folder
 from tests.brute.files import decoded_lines
 from tests.oddities import NOON, zipped
-from tests.support import assert_same_rows, frame_of, rows_of, settings, write_tree
+from tests.support import assert_same_rows, frame_of, rows_of, write_tree
 
 LOG = "OnboardLog0000481240424.txt"
 
@@ -30,14 +31,13 @@ def test_logs_are_numbered_and_decoded(spark, tmp_path):
     assert_same_rows(folders.read_logs(spark, f"{tmp_path}/Unpacked*").drop("arrived_at"), expected)
 
 
-def test_a_large_log_is_numbered_across_its_splits(spark, tmp_path):
-    logs = {
-        "large one+.txt": "".join(f"line {n}\r\n" * (n % 3) + "\n" for n in range(3000)).encode(), "small.txt": b"x\ny"
-    }
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
-        lines = rows_of(
-            folders.read_logs(spark, write_tree(tmp_path, logs), whole_log_bytes=1000).drop("arrived_at", "bus")
-        )
+@pytest.mark.parametrize("split_bytes", [500, folders.SPLIT_BYTES])
+def test_logs_of_any_encoding_give_the_same_lines_whole_and_in_splits(spark, tmp_path, split_bytes):
+    # In UTF-16, the bytes of a line feed also stand in the middle of these characters.
+    text = "".join(f"line {n} ĀਊĀ 🚌\r\n" * (n % 3) + "\n" for n in range(300)) + "x" * 2000 + "\nend"
+    logs = {f"{codec} +.txt": f"﻿{text}".encode(codec) for codec in ("utf-8", "utf-16-le", "utf-16-be")}
+    logs |= {"small.txt": b"x\ny", "_hidden.txt": b"x" * 499 + b"\n", "empty.txt": b""}
+    lines = folders.read_logs(spark, write_tree(tmp_path, logs), split_bytes).drop("arrived_at", "bus")
     assert_same_rows(lines, [{"file_name": name, **line} for name in logs for line in decoded_lines(logs[name])])
 
 
@@ -94,12 +94,25 @@ def test_empty_files_are_listed_too(spark, tmp_path):
     ]
 
 
+def test_hidden_names_are_listed_but_unfinished_drafts_are_not(spark, tmp_path):
+    names = ["a.zip", "_b.zip", ".c.zip", "d.zip._COPYING_"]
+    write_tree(tmp_path, dict.fromkeys(names, "x"))
+    with Folder(str(tmp_path)).create("e.zip"):
+        share = rows_of(folders.read_share(spark, str(tmp_path)))
+    assert sorted(row["archive_name"] for row in share) == sorted(names)
+
+
+def test_a_missing_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        folders.read_share(spark, f"{tmp_path}/nowhere")
+
+
 def test_files_that_a_job_passes_over_by_name_are_not_opened(spark, tmp_path):
-    write_tree(
-        tmp_path, {f"share/{LOG}.zip": "x", "share/OnboardLog0000481230101.zip": "too long", "Curated/a.csv": "y"}
-    )
+    others = ["share/OnboardLog0000481230101.zip", "share/OnboardLog0000545240424.zip"]
+    write_tree(tmp_path, {f"share/{LOG}.zip": "x", "Curated/a.csv": "y"} | dict.fromkeys(others, "z"))
     fleet, day = spark.createDataFrame([("481", "AA")], SCHEMAS["fleet_lists"]), date(2024, 4, 24)
-    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 1}):
-        selected = uploads_by_depot(folders.read_share(spark, f"{tmp_path}/share"), fleet, day, day)
-        assert [row["body"] for row in rows_of(selected)] == [b"x"]
-        assert [row["body"] for row in rows_of(in_folders(folders.read_exports(spark, str(tmp_path)), "Cur"))] == ["y"]
+    share, exports = folders.read_share(spark, f"{tmp_path}/share"), folders.read_exports(spark, str(tmp_path))
+    for name in others:
+        (tmp_path / name).unlink()
+    assert [row["body"] for row in rows_of(uploads_by_depot(share, fleet, day, day))] == [b"x"]
+    assert [row["body"] for row in rows_of(in_folders(exports, "Cur"))] == ["y"]

@@ -3,18 +3,18 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from kerbline.layout import fields_named
+from kerbline.operators.exports import reconcile_counts
 from kerbline.operators.ordered import MAX_GROUP_ROWS_SETTING
 from kerbline.plans import audit, curate, exports, ingest, load
-from kerbline.sinks.csv import write_operator_files
 from kerbline.sinks.store import Store
 from kerbline.sinks.warehouse import CatalogTable
-from kerbline.sources.tables import read_table, read_tables
+from kerbline.sources.tables import SCHEMAS, read_table, read_tables
 from tests.brute import expected_rows, files
 from tests.brute.basics import grouped, pick
-from tests.oddities import WEEK
-from tests.support import assert_same_rows, csv_rows, files_in, rows_of, settings
+from tests.oddities import NOON, WEEK, zipped
+from tests.support import assert_same_rows, csv_rows, files_in, frame_of, rows_of, settings, write_tree
 
 PERIOD = date(2024, 4, 24), date(2024, 4, 30)
 LOG = "OnboardLog0000481240424"
@@ -70,6 +70,17 @@ def test_the_last_member_of_each_name_is_unpacked(table, odd, tmp_path):
     assert files_in(tmp_path / "logs") == written
 
 
+def test_only_members_that_cannot_have_their_own_file_get_another_name(spark, tmp_path):
+    long_path = "/".join(["n" * 200] * 2)
+    paths = {"./a.txt": "a.txt", "b\\c.txt": "b\\c.txt", "d//./e.txt": "d/e.txt", "f": "f", long_path: long_path}
+    body = zipped(*((name, name) for name in [*paths, "./f"]))
+    upload = {"archive_name": "a.zip", "modified_at": NOON, "body": body}
+    ingest.extract_archives(frame_of(spark, [upload], SCHEMAS["log_archives"]), str(tmp_path / "logs"))
+    written = {content.decode(): path for path, content in files_in(tmp_path / "logs").items()}
+    assert "~" in written.pop("./f")
+    assert written == paths
+
+
 def test_every_version_gets_a_file_of_its_own(table, tmp_path):
     versions = ingest.extract_archives_versioned(table("log_archives"), str(tmp_path / "logs"))
     written = files_in(tmp_path / "logs")
@@ -93,9 +104,9 @@ def test_the_main_job_writes_records_quarantine_and_unmatched_dates(spark, input
 
 
 @pytest.mark.parametrize("version", ["curate_logs_framework_only", "curate_logs_module_fill"])
-def test_earlier_versions_write_one_csv_per_log_and_operator(spark, inputs, odd, tmp_path, version):
+def test_earlier_versions_write_a_csv_folder_per_log_and_operator(spark, inputs, odd, tmp_path, version):
     getattr(curate, version)(*inputs, str(tmp_path / "run"))
-    written = [csv_rows(path.parent, path.name) for path in (tmp_path / "run/curated").iterdir()]
+    written = [csv_rows(folder) for folder in (tmp_path / "run/curated").iterdir()]
     expected = grouped(expected_rows(version, odd), "file_name", "operator_no").values()
     assert sorted(sorted((row["Operator"], row["DateTime"]) for row in rows) for rows in written) == sorted(
         sorted((row["operator_no"], str(row["ts"])) for row in rows) for rows in expected
@@ -103,18 +114,29 @@ def test_earlier_versions_write_one_csv_per_log_and_operator(spark, inputs, odd,
     assert_quarantines_what_is_not_parsed(spark.read.parquet(f"{tmp_path}/run/quarantine"), odd)
 
 
-def test_a_file_too_long_for_one_task_continues_in_parts(spark, tmp_path):
-    records = spark.range(25).selectExpr(
-        "'a.txt' AS file_name", "'7' AS operator_no", "id div 4 AS trip", "id AS bus_id"
-    )
-    with settings(spark, {MAX_GROUP_ROWS_SETTING: 10}):
-        write_operator_files(records, fields_named("bus_id"), "trip", "bus_id", str(tmp_path))
-    parts = {
-        "a-7-curated.csv": range(12), "a-7-curated~part2.csv": range(12, 20), "a-7-curated~part3.csv": range(20, 25)
-    }
-    assert {name: body.decode().split() for name, body in files_in(tmp_path).items()} == {
-        name: ["Bus_ID", *map(str, numbers)] for name, numbers in parts.items()
-    }
+def test_the_files_of_an_earlier_version_do_not_depend_on_the_group_limit(spark, inputs, tmp_path):
+    curate.curate_logs_module_fill(*inputs, str(tmp_path / "usual"))
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: 100}):
+        curate.curate_logs_module_fill(*inputs, str(tmp_path / "split"))
+    written = files_in(tmp_path / "usual/curated")
+    assert max(body.count(b"\n") for body in written.values()) > 100
+    assert files_in(tmp_path / "split/curated") == written
+
+
+def test_parsing_quarantines_the_other_lines(spark, table, odd, tmp_path):
+    curate.parse_logs(table("log_lines"), f"{tmp_path}/quarantine")
+    assert_quarantines_what_is_not_parsed(spark.read.parquet(f"{tmp_path}/quarantine"), odd)
+
+
+def test_published_files_that_the_loader_would_reject_are_reported(inputs, tmp_path):
+    lines, yard_rows, depots = inputs
+    yard_rows = yard_rows.withColumn("route", F.expr("if(bus = '1527', 'K1,K2', route)"))
+    curate.publish_operator_files(lines, yard_rows, depots, str(tmp_path / "out"))
+    bodies = {name: body.decode() for name, body in files_in(tmp_path / "out").items()}
+    loaded = {name: files.loaded_rows({"folder": "", "file_name": "", "body": body}) for name, body in bodies.items()}
+    rejected = {name for name, rows in loaded.items() if rows is None}
+    assert any('"K1,K2"' in bodies[name] for name in rejected) and rejected != bodies.keys()
+    assert {row["path"] for row in csv_rows(tmp_path / "out-reports", "*/unloadable/*.csv")} == rejected
 
 
 def test_published_files_load_back_as_the_curated_rows(spark, sample, tmp_path):
@@ -179,6 +201,13 @@ def test_the_combined_export_has_every_row_under_one_header(table, odd, tmp_path
     assert_same_rows(csv_rows(tmp_path / "out"), expected)
 
 
+def test_an_empty_delivery_has_a_total_and_an_empty_export(table, tmp_path):
+    nothing = table("export_files").where("folder = 'none'")
+    counts = rows_of(reconcile_counts(nothing).select("grain", "file_count", "row_count"))
+    assert counts == [{"grain": "total", "file_count": 0, "row_count": 0}]
+    assert exports.combine_exports(nothing, [], str(tmp_path / "out")).isEmpty()
+
+
 def test_files_are_rewritten_under_their_own_folder_and_name(table, odd, tmp_path):
     exports.drop_backup_column(table("export_files"), str(tmp_path))
     expected = expected_rows("drop_backup_column", odd)
@@ -227,3 +256,8 @@ def test_a_restarted_chain_loads_only_the_missing_rows(spark, odd, tmp_path):
     spark.sql(f"DROP TABLE {stopped.name}")
     assert load.archives_to_warehouse(*inputs, *PERIOD, f"{tmp_path}/logs", stopped) == total - before_stop.count()
     assert_same_rows(stopped.read(spark), whole.read(spark))
+
+    # A damaged file, made up for the test, shows that other days are not read.
+    write_tree(tmp_path, {"warehouse/stopped/log_date=2023-01-01/damaged.parquet": "no table"})
+    spark.sql(f"DROP TABLE {stopped.name}")
+    assert load.archives_to_warehouse(*inputs, *PERIOD, f"{tmp_path}/logs", stopped) == 0

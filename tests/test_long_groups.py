@@ -15,19 +15,23 @@ from kerbline.operators.attribution import LogTrips
 from kerbline.operators.cleaning import READING_COLUMNS, clean_trips, cleaning_funnel
 from kerbline.operators.exports import check_files, typed_rows
 from kerbline.operators.ordered import MAX_GROUP_ROWS_SETTING, chain, in_order, number_all
+from kerbline.operators.seconds import best_per_second
 from kerbline.queries import all_queries
 from kerbline.runtime import BROADCAST_BYTES_SETTING
 from kerbline.sources.tables import SCHEMAS
 from tests.brute import expected_rows
 from tests.brute.basics import Tables, grouped
 from tests.brute.logs import changed
-from tests.oddities import NOON, erratic_drive, export_body
+from tests.oddities import NOON, erratic_drive, export_body, log_line
 from tests.support import assert_same_rows, frame_of, rows_of, started_ahead
 
 # Each query with a group length that its odd tables exceed. With the smallest, every block is a single row.
 LIMITS = [
     ("clean_trips", 100),
+    ("clean_until_stable", 1000),
     ("cleaning_funnel", 400),
+    ("operator_scorecard", 400),
+    ("drop_gps_jumps", 100),
     ("curate_logs", 100),
     ("curate_logs_framework_only", 100),
     ("harsh_events", 1000),
@@ -41,9 +45,11 @@ LIMITS = [
     ("speeding_episodes", 50),
     ("file_trips", 2),
     ("load_exports", 6),
+    ("replace_redelivered_exports", 6),
     ("rejected_exports", 1),
     ("diff_export_rows", 2),
     ("extract_archives_versioned", 2),
+    ("stream_harsh_alerts", 100),
     ("stream_logging_sessions", 2),
     ("stream_retry_late_sheets", 2),
 ]
@@ -159,13 +165,24 @@ def test_size_estimates_do_not_square_with_every_step(spark, capsys):
     assert max(map(int, re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", capsys.readouterr().out)), default=0) < 50
 
 
-def test_the_copies_for_many_overlapping_shifts_are_made_by_all_tasks(spark):
-    span = "TIMESTAMP_NTZ '2024-04-24 23:00:00' AS pull_out", "TIMESTAMP_NTZ '2024-04-25 01:00:00' AS pull_in"
-    trips = LogTrips(spark.range(200).selectExpr("'a' AS file_name", "'AA' AS uts_depot", *span))
-    moment = "TIMESTAMP_NTZ '2024-04-25 00:00:00' AS ts"
-    readings = spark.range(0, 400, 1, 1).selectExpr("id", "'a' AS file_name", moment, "true AS is_complete")
-    shares = trips.complete_readings(readings).groupBy(F.spark_partition_id()).count()
-    assert [row["count"] for row in shares.collect()] == [20_000] * 4
+@pytest.mark.parametrize("broadcast_bytes", [2**25, -1])
+def test_the_copies_for_many_overlapping_shifts_are_made_by_all_tasks(spark, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_SETTING, broadcast_bytes)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    span = f"TIMESTAMP_NTZ '{NOON}' AS pull_out", f"TIMESTAMP_NTZ '{NOON + timedelta(hours=1)}' AS pull_in"
+    names = "if(id = 0, 'ordinary', 'crowded') AS file_name"
+    trips = LogTrips(session.range(201).selectExpr(names, "'AA' AS uts_depot", *span))
+    lines = [
+        {"file_name": name, "line_no": n + 1, "line": log_line(NOON + timedelta(seconds=n)), "bus": bus}
+        for name, bus in (("ordinary", "1"), ("crowded", "2"))
+        for n in range(2000)
+    ]
+    copies = trips.complete_readings(best_per_second(frame_of(session, lines, SCHEMAS["log_lines"])))
+    shares = grouped(rows_of(copies.groupBy("bus_id", F.spark_partition_id()).count()), "bus_id")
+    ordinary, crowded = ([row["count"] for row in shares[bus]] for bus in sorted(shares))
+    assert ordinary == [2000]
+    assert sum(crowded) == 400_000 and crowded == pytest.approx([100_000] * 4, rel=0.3)
 
 
 def test_a_long_export_keeps_its_row_numbers_across_sections(spark):
@@ -173,7 +190,6 @@ def test_a_long_export_keeps_its_row_numbers_across_sections(spark):
     files = [{"folder": "a", "file_name": name, "written_at": NOON, "body": body} for name, body in bodies.items()]
     tables = changed(Tables("unused"), export_files=files)
     frame = frame_of(limited(spark, 40), files, SCHEMAS["export_files"])
-    assert_same_rows(
-        typed_rows(frame.where("file_name = 'sound.csv'")).drop("written_at"), expected_rows("load_exports", tables)
-    )
+    rows = typed_rows(frame.where("file_name = 'sound.csv'"), has_long_files=True)
+    assert_same_rows(rows.drop("written_at"), expected_rows("load_exports", tables))
     assert_same_rows(check_files(frame).dropna().drop("written_at"), expected_rows("rejected_exports", tables))

@@ -1,12 +1,17 @@
 """The shape of the plans that carry the bulk of the data."""
 
 import re
+from datetime import date
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from kerbline.operators import curation
+from kerbline.plans import curate, exports, ingest, load
 from kerbline.queries import all_queries
 from kerbline.runtime import BROADCAST_BYTES_SETTING
+from kerbline.sinks.warehouse import CatalogTable
 from kerbline.sources.tables import read_tables
 from tests.support import settings
 
@@ -53,3 +58,61 @@ def test_scans_read_only_what_a_query_needs(spark, sample, plan_of):
     plan = plan_of(all_queries()["approx_speed_quantiles"](spark, sample.folder))
     assert "ReadSchema: struct<trip_id:bigint,ts:timestamp_ntz,speed:double>" in plan
     assert "GreaterThan(speed,0.0)" in plan
+
+
+@pytest.fixture
+def plans_run(spark, plan_of, monkeypatch):
+    """The plans of all that is stored or written from now on, with no broadcasts that depend on a size."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(owner, method, rows):
+        original = getattr(owner, method)
+
+        def record(self, *arguments, **options):
+            plans.append(rows(self))
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, record)
+
+    for method in ("checkpoint", "count", "collect"):
+        recording(frame, method, lambda rows: rows.select("*"))
+    for method in ("csv", "parquet", "insertInto"):
+        recording(DataFrameWriter, method, lambda writer: writer._df.select("*"))
+    with settings(spark, {BROADCAST_BYTES_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield lambda: [plan_of(rows) for rows in plans]
+
+
+def shuffles_bodies(plan):
+    """Whether a shuffle is the first thing above a scan of whole files that does more than choose among them."""
+    steps = re.findall(r"- (?:Exchange|MapInArrow|Generate posexplode|FileScan).*", plan)
+    return any("- Exchange" in above and "body" in below.partition("FileScan")[2] for above, below in pairwise(steps))
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [("extract", 1), ("versions", 1), ("lines", 2), ("warehouse", 1), ("load", 2), ("combine", 2)],
+)
+def test_whole_files_are_never_shuffled_and_seldom_scanned(spark, odd, plans_run, tmp_path, job, scans):
+    archives, files = (spark.read.parquet(f"{odd.folder}/{name}.parquet") for name in ("log_archives", "export_files"))
+    output, table = str(tmp_path / "out"), CatalogTable("plans", job, f"{tmp_path}/warehouse")
+    yard, day = read_tables(spark, odd.folder, "fleet_lists", "yard_rows", "depots"), date(2024, 4, 24)
+    jobs = {
+        "extract": lambda: ingest.extract_archives(archives, output).count(),
+        "versions": lambda: ingest.extract_archives_versioned(archives, output).count(),
+        "lines": lambda: ingest.read_archive_lines(archives, output).count(),
+        "warehouse": lambda: load.archives_to_warehouse(archives, *yard, day, day, output, table),
+        "load": lambda: load.load_exports(files, table, output),
+        "combine": lambda: exports.combine_exports(files, ["Curated"], output).count(),
+    }
+    assert jobs[job]() > 0
+    plans = plans_run()
+    assert len(re.findall(r"FileScan parquet \[[^]]*body#", "".join(plans))) == scans
+    assert not any(map(shuffles_bodies, plans))
+
+
+def test_publishing_shuffles_readings_by_log_and_by_trip_and_stores_none(spark, odd, plans_run, tmp_path):
+    lines, yard_rows, depots = read_tables(spark, odd.folder, "log_lines", "yard_rows", "depots")
+    curate.publish_operator_files(lines, yard_rows, depots.hint("broadcast"), str(tmp_path / "out"))
+    (plan,) = (plan for plan in plans_run() if "speed" in plan)
+    # Each of the two joins with the trips shuffles these too.
+    assert sorted(re.findall(r"- Exchange hashpartitioning\((\w+)", plan)) == ["file_name"] * 2 + ["trip_id"] * 2

@@ -5,7 +5,7 @@ from pyspark import TaskContext
 
 from kerbline.plans import curate, ingest
 from kerbline.sources.tables import read_table, read_tables
-from kerbline.streaming.inbox import Inbox
+from kerbline.streaming.arrivals import Inbox
 from tests.brute import expected_rows
 from tests.brute.files import deliveries
 from tests.support import assert_same_rows, files_in, settings

@@ -3,11 +3,13 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbline.runtime import shared_folder
+from kerbline.sinks import store as stores
 from kerbline.sinks.store import Store
 from kerbline.storage import Folder, OwnFolder
-from tests.support import files_in
+from tests.support import files_in, settings
 
 
 def pairs(spark, *rows):
@@ -18,7 +20,7 @@ def content(frame):
     return sorted(map(tuple, frame.collect()))
 
 
-def test_a_stop_leaves_the_older_file_whole(tmp_path):
+def test_a_stop_leaves_the_older_file_whole(spark, tmp_path):
     folder = Folder(str(tmp_path))
     folder.write("a/b.gz", b"whole")
     with pytest.raises(KeyboardInterrupt), folder.create("a/b.gz") as stream:
@@ -28,9 +30,24 @@ def test_a_stop_leaves_the_older_file_whole(tmp_path):
 
 
 @pytest.mark.parametrize("name", ["../other", "/other", "a/../../other"])
-def test_nothing_outside_a_folder_is_touched(tmp_path, name):
+def test_nothing_outside_a_folder_is_touched(spark, tmp_path, name):
     with pytest.raises(ValueError, match="not inside"):
-        OwnFolder(str(tmp_path)).remove(name)
+        OwnFolder(str(tmp_path)).remove_folder(name)
+
+
+def test_of_two_writers_of_a_new_file_the_later_fails(spark, tmp_path):
+    folder = Folder(str(tmp_path))
+    with pytest.raises(FileExistsError), folder.create("commit", replace=False) as stream:
+        stream.write(b"later")
+        folder.write("commit", b"sooner", replace=False)
+    assert files_in(tmp_path) == {"commit": b"sooner"}
+
+
+def test_a_path_without_a_scheme_is_on_the_default_file_system(spark):
+    with settings(spark, {"fs.defaultFS": "hdfs://cluster.invalid/"}):
+        locations = [Folder(path).location for path in ("/data/logs/", "logs", "file:/mnt/logs")]
+    home = f"hdfs://cluster.invalid/user/{spark.sparkContext.sparkUser()}"
+    assert locations == ["hdfs://cluster.invalid/data/logs", f"{home}/logs", "file:/mnt/logs"]
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -79,10 +96,34 @@ def test_writers_may_take_turns_but_not_overlap(spark, tmp_path):
     assert content(second.read("t")) == [("in turn", 0), ("in turn", 1), ("sooner", 3)]
 
 
-def test_a_lookup_opens_only_the_changes_with_its_keys(spark, tmp_path):
-    store = Store(spark, str(tmp_path))
+def test_a_lookup_opens_only_the_changes_with_its_zones(spark, tmp_path):
+    store, zone = Store(spark, str(tmp_path)), F.ascii("key")
     with store.commit():
-        written = [store.append("t", pairs(spark, row), ["key"]) for row in (("a", 1), ("b", 2), ("a", 3))]
-    found = store.lookup("t", pairs(spark, ("a", 0)).select("key"))
+        written = [store.append("t", pairs(spark, row), zone) for row in (("a", 1), ("b", 2), ("a", 3))]
+    found = store.lookup("t", pairs(spark, ("a", 0)).select("key"), zone)
     assert content(found) == [("a", 1), ("a", 3)]
     assert not set(found.inputFiles()) & set(written[1].inputFiles())
+
+
+def test_many_batches_leave_few_folders_to_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "FOLD", 3)
+    store, zone, expected = Store(spark, str(tmp_path)), F.col("day"), {}
+
+    def days(*numbers):
+        return spark.sql(f"SELECT explode(array({', '.join(map(str, numbers))})) AS day")
+
+    def folders(rows):
+        return len({path.rpartition("/")[0] for path in rows.inputFiles()})
+
+    for batch in range(30):
+        # Each batch writes its day and the one before, and some also empty an earlier day.
+        emptied = batch - 3 * (batch % 4 == 0)
+        with store.commit():
+            rows = days(batch - 1, batch).withColumn("value", F.lit(batch))
+            store.replace("t", rows, ["day"], days(emptied, batch - 1, batch), zone)
+        expected.pop(emptied, None)
+        expected |= {batch - 1: batch, batch: batch}
+        assert folders(store.lookup("t", days(batch), zone)) == 1
+        assert folders(store.read("t")) <= 2 * 7
+    assert content(Store(spark, str(tmp_path)).read("t")) == sorted(expected.items())
+    assert content(store.lookup("t", days(4, 5, 6, 25), zone)) == [(4, 5), (6, 7)]

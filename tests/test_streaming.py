@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from kerbline.sinks.store import Store
 from kerbline.sources.tables import SCHEMAS, read_tables, stream_table
 from kerbline.streaming import files, monitors
-from kerbline.streaming.inbox import Inbox
+from kerbline.streaming.arrivals import Inbox
 from tests.brute import expected_rows, logs
 from tests.brute.files import deliveries
 from tests.support import arrow_of, assert_same_rows, files_in, frame_of, rows_of, started_ahead
@@ -126,7 +126,7 @@ def test_older_archives_that_arrive_late_replace_nothing(spark, odd, tmp_path):
     )
     left = sorted(row["archive_name"] for row in outcomes if row["outcome"] != "extracted")
     assert sorted(row.name for row in inbox.waiting().collect()) == left
-    assert sorted(pq.read_table(tmp_path / "inbox/objects")["archive_name"].to_pylist()) == left
+    assert sorted(row["archive_name"] for row in rows_of(inbox.fetch(inbox.waiting()))) == left
 
 
 def test_a_log_that_comes_again_replaces_only_its_own_rows(spark, odd, tmp_path):
@@ -141,7 +141,7 @@ def test_a_log_that_comes_again_replaces_only_its_own_rows(spark, odd, tmp_path)
         some = [line for line in others if crc32(line["file_name"].encode()) % 2 == batch]
         for delivery in (some, *versions):
             inbox.deliver(frame_of(spark, delivery, inbox.schema))
-        curated = files.curate_arriving_logs(inbox, lambda: yard_rows, depots, Store(spark, f"{tmp_path}/store"))
+        curated = files.curate_arriving_logs(inbox, yard_rows, depots, Store(spark, f"{tmp_path}/store"))
 
     expected = expected_rows("curate_logs", logs.changed(odd, log_lines=others + shortened))
     assert_same_rows(curated, expected)
@@ -149,11 +149,13 @@ def test_a_log_that_comes_again_replaces_only_its_own_rows(spark, odd, tmp_path)
     assert {row.name for row in inbox.waiting().collect()} == without_trip
 
 
-def test_an_inbox_removes_no_files_of_an_earlier_run(spark, odd, tmp_path):
+def test_an_inbox_removes_its_own_cleared_files_but_none_of_an_earlier_run(spark, odd, tmp_path):
     archives = frame_of(spark, odd.log_archives, SCHEMAS["log_archives"])
     Inbox(spark, str(tmp_path), "log_archives").deliver(archives)
     before = files_in(tmp_path / "objects")
     reopened = Inbox(spark, str(tmp_path), "log_archives")
+    reopened.deliver(archives)
+    assert len(files_in(tmp_path / "objects")) > len(before)
     reopened.clear(spark.read.parquet(f"{tmp_path}/notices"), archives.select("archive_name"))
     assert reopened.waiting().isEmpty()
     assert files_in(tmp_path / "objects") == before
