@@ -1,8 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and weigh.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder of tables. The operators'
-docstrings say what becomes of nulls, empty texts and repeated rows. Further columns of the documents pass through,
-and an empty table gives an empty one.
+Each stage takes a session, the documents that the stage before it kept, and the folder of tables. In all of them,
+texts of any length are read whole, any column may be null, further columns pass through whatever their names, and an
+empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -20,27 +20,43 @@ from kerbline.runtime import as_table
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model fitted to the labelled documents finds toxic. Null and empty texts are not."""
+    """Drop what a model fitted to the labelled documents finds toxic.
+
+    Null and empty texts stay. Repeated rows all stay or all go.
+    """
     return drop_toxic(docs, train_toxicity_model(docs, training_labels(spark, sf_dir, "toxic")))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the three-line windows that occurred before, and drop the documents of which nothing is left."""
+    """Cut out the three-line windows that occurred before, and drop the documents of which nothing is left.
+
+    Null and empty texts stay. A null id comes last, and repeated rows are one document and keep the same lines.
+    """
     return _remeasured(drop_repeated_lines(docs))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by 80% of its five-word shingles. Those without words stay."""
+    """Keep one document of each group that is linked by 80% of its five-word shingles.
+
+    It is that with the least id, a null one last, and one of the rows that tie. Texts without words, or null, all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark. Null and empty texts hold none."""
+    """Drop the documents that hold an item of the benchmark.
+
+    Null and empty texts stay. Repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, benchmark_items(spark, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many words as are left, by the sources' weights: a row per document with words and ``epoch``."""
+    """Draw as many words as are left, by the sources' weights: a row per document and ``epoch``, with its ``size``.
+
+    These two replace columns of their names. Texts without words, or null, are left out. Null is a source like any
+    other, and repeated rows each count.
+    """
     return _remeasured(mix_documents(docs, cyclic_weights(docs, SOURCE_WEIGHTS)))
 
 
