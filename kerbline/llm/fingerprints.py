@@ -21,7 +21,7 @@ HASHES = 3
 WIDTH = 16
 GROWTH = 8
 MAX_ATTEMPTS = 12
-PEELING_ROUNDS = 16
+PEELING_PASSES = 16
 
 _NO_CELLS = "cast(array() AS array<struct<slot: bigint, n: int, digests: bigint, checks: int>>)"
 _NOTHING_FOUND = "cast(array() AS array<struct<digest: bigint, n: int>>)"
@@ -48,8 +48,9 @@ def compare_versions(pairs: DataFrame, old: str, new: str, width: int = WIDTH) -
     first attempt subtracts the tables of the two fingerprints. If too much differs for them, the texts are sketched
     again ``GROWTH`` times as wide, until all is recovered.
 
-    A null text is empty. Two texts without paragraphs have a likeness of 1. Each row is compared by itself, so
-    repeated rows and null ids stay as they are, and an empty table gives an empty one.
+    A null text is empty, two texts without paragraphs have a likeness of 1, and no text is too long. Each row is
+    compared by itself, so repeated rows and null ids stay as they are. Input columns named like the results are
+    replaced, and an empty table gives an empty one.
     """
     peeled = _peeled(_subtracted(_table("old", "width"), _table("new", "width")), "width")
     outcome = let("peeled", peeled, "(size(peeled.cells) = 0 AS done, peeled.found AS found, attempt AS attempts)")
@@ -77,7 +78,7 @@ def compare_fingerprints(pairs: DataFrame, old: str, new: str) -> DataFrame:
     peeled = let("width", width, _peeled(_subtracted(_parsed(old), _parsed(new)), "width"))
     change = let("peeled", peeled, f"if(size(peeled.cells) = 0, {_change('peeled.found')}, NULL)")
     same_width = f"substring_index(`{old}`, ',', 1) = substring_index(`{new}`, ',', 1)"
-    return with_fields(pairs, F.expr(let("change", f"if({same_width}, {change}, NULL)", "change")))
+    return with_fields(pairs, F.expr(f"if({same_width}, {change}, NULL)"))
 
 
 def _digests(text: str) -> str:
@@ -124,7 +125,7 @@ def _subtracted(old: str, new: str) -> str:
 
 
 def _peeled(cells: str, width: str) -> str:
-    """The digests ``found`` in a table with their signs, and the ``cells`` left. A round takes all lone digests out."""
+    """The digests ``found`` in a table with their signs, and the ``cells`` left. A pass takes all lone digests out."""
     lone = f"filter(state.cells, cell -> abs(cell.n) = 1 AND cell.checks = {_checksum('cell.digests')})"
     freed = f"""flatten(transform(array(1, -1), n -> transform(
         array_distinct(transform(filter(lone, cell -> cell.n = n), cell -> cell.digests)),
@@ -135,9 +136,9 @@ def _peeled(cells: str, width: str) -> str:
         struct({_summed(f"concat(state.cells, {taken_out})")} AS cells, concat(state.found, freed) AS found,
             false AS stopped))"""
     return f"""aggregate(
-        sequence(1, {PEELING_ROUNDS}),
+        sequence(1, {PEELING_PASSES}),
         struct({cells} AS cells, {_NOTHING_FOUND} AS found, false AS stopped),
-        (state, round) -> if(state.stopped, state, {let("freed", let("lone", lone, freed), after)}))"""
+        (state, pass) -> if(state.stopped, state, {let("freed", let("lone", lone, freed), after)}))"""
 
 
 def _change(found: str) -> str:

@@ -20,8 +20,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     (null last), then by a hash of the text, then by position, so a repeat within one document counts too.
 
     Every row comes back, with an empty text if all its lines went. Null and empty texts have no lines and stay as
-    they are. Rows with the same id and text are one document and get the same result. An empty table gives an empty
-    one.
+    they are, and no text is too long. Rows with the same id and text are one document and get the same result. Input
+    columns named like the counts are replaced, and an empty table gives an empty one.
     """
     return _without_repeats(docs, window, "n_lines", "n_removed_lines")
 

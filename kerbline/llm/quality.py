@@ -59,8 +59,9 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add ``quality``, from 0 to 1: how likely the whole ``text`` is good. No other column has a say.
 
-    A null text scores as the empty one, whose features are all 0. Each row is scored by itself, so repeated rows and
-    null ids stay as they are, and an empty table gives an empty one.
+    A null text scores as the empty one, whose features are all 0, and no text is too long. Each row is scored by
+    itself, so equal texts tie, and repeated rows and null ids stay as they are. An input column ``quality`` is
+    replaced, and an empty table gives an empty one.
     """
     quality = over_texts(lambda texts: pa.array(model.probabilities(text_features(texts))), "double")
     return docs.withColumn("quality", quality)

@@ -70,8 +70,8 @@ def find_secrets(
     the Shannon entropy asked of the first alphabet that holds the run. Runs in which a regex of ``allowed`` is found
     are not added; the patterns' spans always stay. Spans are ordered by start, then by kind as listed, and may overlap.
 
-    Null and empty texts have no spans. Each row is scanned by itself, so repeated rows and null ids stay as they
-    are, and an empty table gives an empty one.
+    Null and empty texts have no spans, and no text is too long. Each row is scanned by itself, so repeated rows and
+    null ids stay as they are. An input column ``secrets`` is replaced, and an empty table gives an empty one.
     """
     found = [_pattern_spans(pattern, rank) for rank, pattern in enumerate(patterns)]
     found.append(_entropy_spans(alphabets, allowed, window, len(patterns)))
@@ -124,8 +124,8 @@ def _entropy_spans(alphabets: Sequence[Alphabet], allowed: Sequence[str], window
         for alphabet in alphabets
     )
     span = f"if(entropy >= alphabet.min_entropy, {_span('entropy', rank, 'alphabet.name', 'entropy')}, NULL)"
-    judged = let("alphabet", f"CASE {choices} END", let("entropy", _peak_entropy(window), span))
-    return f"filter(transform({candidates}, hit -> {judged}), span -> span IS NOT NULL)"
+    rated = let("alphabet", f"CASE {choices} END", let("entropy", _peak_entropy(window), span))
+    return f"filter(transform({candidates}, hit -> {rated}), span -> span IS NOT NULL)"
 
 
 def _peak_entropy(window: int) -> str:

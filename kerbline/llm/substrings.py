@@ -34,8 +34,9 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, depth: int
     occurrences go, the first too. They may overlap and be in the same document, never cross documents, and are
     judged on the input. Suffixes are sorted to ``depth`` phrases; the result does not depend on it.
 
-    A null text is empty. Every row comes back, and ``doc_id`` plays no part: a repeated row is a second occurrence of
-    its text. An empty table gives an empty one.
+    A null text is empty, and no text is too long. Every row comes back, and ``doc_id`` plays no part: a repeated row
+    is a second occurrence of its text. Input columns named like the results are replaced, and an empty table gives an
+    empty one.
     """
     phrasing = Phrasing(min_bytes)
     symbols = over_texts(phrasing.symbols, "array<bigint>", as_bytes=True)

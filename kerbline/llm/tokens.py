@@ -31,9 +31,10 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     ``model_path`` is a SentencePiece model file, read once where the job starts. Its pieces and scores are taken as
     a unigram vocabulary, with its own normalisation. A character outside the vocabulary counts as its UTF-8 bytes if
     the model has byte pieces; otherwise a run of such characters is one token. No start or end token is counted.
+    Scores are added in double precision, and of paths that tie, that with the longest last piece wins.
 
-    Null and empty texts have 0 tokens. Each row is counted by itself, so repeated rows and null ids stay as they
-    are, and an empty table gives an empty one.
+    Null and empty texts have 0 tokens, and no text is too long. Each row is counted by itself, so repeated rows and
+    null ids stay as they are. An input column ``n_tokens`` is replaced, and an empty table gives an empty one.
     """
     counter = PieceCounter(Path(model_path).read_bytes())
     return docs.withColumn("n_tokens", over_texts(counter.count_all, "bigint"))

@@ -33,7 +33,8 @@ SEED_WORDS = {
     "target": "you your yourself yourselves du dich euch tu toi vous tú usted eres",
     "negation": "not no never nobody nor don doesn didn isn aren wasn won wouldn ain"
     " nicht kein keine nie niemals pas jamais nunca",
-    "report": "said says wrote writes called calls shouted claimed quoted sagte schrieb nannte dit écrit dijo escribió",
+    "report": "said says wrote writes called calls shouted claimed quoted"
+    " sagte schrieb nannte dit écrit dijo escribió",
 }
 CLAUSE_ENDS = b".!?;\n"
 STEM_LENGTHS = range(4, 10)
@@ -111,8 +112,9 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """Add ``toxicity``, from 0 to 1: how likely the whole ``text`` is toxic. No other column has a say.
 
-    Null and empty texts score as any text without abuse. Each row is scored by itself, so repeated rows and null ids
-    stay as they are, and an empty table gives an empty one.
+    Null and empty texts score as any text without abuse, and no text is too long. Each row is scored by itself, so
+    equal texts tie, and repeated rows and null ids stay as they are. An input column ``toxicity`` is replaced, and an
+    empty table gives an empty one.
     """
     return docs.withColumn("toxicity", _toxicity(model))
 

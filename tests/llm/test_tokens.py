@@ -1,5 +1,6 @@
 import os
 import random
+import struct
 from pathlib import Path
 
 import pytest
@@ -38,12 +39,14 @@ def test_edge_rows(spark, edge_rows, model_path, library_count):
     assert_same_rows(without_clashes(counted, "n_tokens"), expected)
 
 
-def test_counts_equal_those_of_sentencepiece_itself(spark, model_path, tmp_path):
+def test_counts_equal_those_of_sentencepiece_itself(spark, small, model_path, tmp_path):
+    # SentencePiece adds in single precision, in which the file's score of -1e9 for spaces would drown all others.
+    moderate = Path(model_path).read_bytes().replace(struct.pack("<f", -1e9), struct.pack("<f", -32_000))
     # An appended field overrides the earlier one. This one sets the model's type to unigram.
     unigram = tmp_path / "unigram.model"
-    unigram.write_bytes(Path(model_path).read_bytes() + b"\x12\x02\x18\x01")
+    unigram.write_bytes(moderate + b"\x12\x02\x18\x01")
     model = sentencepiece.SentencePieceProcessor(model_file=str(unigram))
-    texts = ["The contract was signed.", "naïve\ncafé", "tabs\tand 😀𐍈", "internationalisation", "a▁b"]
+    texts = [row["text"] for row in table_rows(small, "documents")] + ["tabs\tand   😀𐍈 ", "a▁b"]
     counted = rows_of(count_tokens(docs_frame(spark, documents(texts)), str(unigram)).orderBy("doc_id"))
     assert [row["n_tokens"] for row in counted] == [len(model.encode(text)) for text in texts]
 
