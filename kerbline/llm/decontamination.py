@@ -60,17 +60,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     Passages cover the whole text and overlap by the length of the longest item.
 
     Null and empty texts hold nothing. A null question or answer is empty, and items of fewer than ``RUN_WORDS`` words
-    are never found. Repeated rows on either side repeat their results, and null ids are reported as they are. If either
-    table is empty, so is the result.
+    are never found. Of passages that tie, the first counts. Repeated rows on either side repeat their results, null
+    ids are reported as they are, and other columns are ignored. If either table is empty, so is the result.
     """
     return _leaks(docs, items, rules).drop("digest")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows in whose text :func:`find_leaks` finds nothing, unchanged."""
-    digest = unused_name()
-    leaked = as_table(_leaks(docs, items, rules).select(F.col("digest").alias(digest)).distinct())
-    return docs.join(broadcast_if_small(leaked), text_digest() == F.col(digest), "left_anti")
+    own, other = unused_name(), unused_name()
+    leaked = broadcast_if_small(as_table(_leaks(docs, items, rules).select(F.col("digest").alias(other)).distinct()))
+    return docs.withColumn(own, text_digest()).join(leaked, F.col(own) == F.col(other), "left_anti").drop(own)
 
 
 def _leaks(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:

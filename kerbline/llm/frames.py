@@ -39,10 +39,12 @@ def with_lookup(docs: DataFrame, table: DataFrame, result: Callable[[str], str],
     ``result`` gets the name of that row, a struct that is null where there is none, and returns the SQL of a struct
     of the new columns. A small table is broadcast. Otherwise the join shuffles, and Spark splits its hot keys.
     """
-    row = unused_name()
+    row, names = unused_name(), {key: unused_name() for key in keys}
     table = broadcast_if_small(table).select(F.struct("*").alias(row))
-    joined = docs.join(table, [value.eqNullSafe(F.col(row)[key]) for key, value in keys.items()], "left")
-    return with_fields(joined, F.expr(result(row))).drop(row)
+    # As columns, the keys are computed once, and not in every comparison of the join's sort.
+    keyed = docs.withColumns({names[key]: value for key, value in keys.items()})
+    joined = keyed.join(table, [F.col(name).eqNullSafe(F.col(row)[key]) for key, name in names.items()], "left")
+    return with_fields(joined, F.expr(result(row))).drop(row, *names.values())
 
 
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
