@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import derive, summarize
-from kerbline.llm.frames import let, with_lookup
+from kerbline.llm.frames import unused_name, with_fields, with_lookup
 from kerbline.llm.prefix_sums import with_totals_before
 from kerbline.runtime import as_table
 
@@ -48,20 +48,13 @@ def plan_mix(
     whole as often as fits, and then in the order of a seeded hash until the budget is met exactly, within a document.
 
     A null text or size is 0. Null is a source like any other, and a source without a positive weight gets nothing.
-    Repeated rows each count. If the cut falls on them, they share what is left equally, rounded down. An empty table
-    gives an empty one. The result does not depend on the order or partitioning of the rows.
+    Repeated rows each count. If the cut falls on them, they share what is left equally, rounded down. No text is too
+    long. Input columns named like the results are replaced, and an empty table gives an empty one. The result does
+    not depend on the order or partitioning of the rows.
     """
-    docs = docs.withColumn("size", F.greatest((word_count() if size is None else size).cast("bigint"), F.lit(0)))
-    key = f"xxhash64({seed}L, doc_id, text)"
-    keyed = as_table(summarize(docs, ["source", F.expr(key).alias("key")], size="sum(size)", copies="count(*)"))
-    sources = _with_budgets(summarize(keyed, ["source"], source_size="sum(size)"), weights, total, max_epochs)
-
-    def share(cut: str) -> str:
-        last_epoch = f"CASE WHEN {key} < {cut}.key THEN size WHEN {key} = {cut}.key THEN least(size, {cut}.part) END"
-        taken = f"{cut}.epochs * size + coalesce({last_epoch}, 0)"
-        return f"struct({cut}.source_size, {cut}.target, {taken} AS taken)"
-
-    return with_lookup(docs, _cuts(keyed, sources), share, source=F.col("source"))
+    share = unused_name()
+    planned = _with_share(docs, share, weights, word_count() if size is None else size, total, max_epochs, seed)
+    return with_fields(planned, F.col(share)).drop(share)
 
 
 def mix_documents(
@@ -72,13 +65,31 @@ def mix_documents(
     The one document per source on which the budget runs out ends after its last word taken. Documents without words
     add nothing and are left out.
     """
-    planned = plan_mix(docs, weights, None, total, max_epochs, seed)
-    rows = derive(planned, epoch="explode(if(taken > 0, sequence(1, int(ceil(taken / size))), NULL))")
-    words = "least(size, taken - (epoch - 1) * size)"
+    share = unused_name()
+    size, taken = f"{share}.size", f"{share}.taken"
+    planned = _with_share(docs, share, weights, word_count(), total, max_epochs, seed)
+    rows = derive(planned, epoch=f"explode(if({taken} > 0, sequence(1, int(ceil({taken} / {size}))), NULL))")
+    words = f"least({size}, {taken} - (epoch - 1) * {size})"
     pieces = f"zip_with(split(text, r'{WORD}'), regexp_extract_all(text, r'{WORD}', 0), (gap, word) -> gap || word)"
-    shortened = let("pieces", pieces, f"array_join(slice(pieces, 1, int({words})), '')")
-    rows = derive(rows, text=f"if({words} < size, {shortened}, text)", size=words)
-    return rows.drop("source_size", "target", "taken")
+    shortened = f"array_join(slice({pieces}, 1, int({words})), '')"
+    return derive(rows, text=f"if({words} < {size}, {shortened}, text)", size=words).drop(share)
+
+
+def _with_share(
+    docs: DataFrame, name: str, weights: DataFrame, size: Column, total: float | None, max_epochs: int, seed: int
+) -> DataFrame:
+    """Add the columns of :func:`plan_mix` as one struct. Until then, the column of that ``name`` is the size."""
+    docs = docs.withColumn(name, F.greatest(size.cast("bigint"), F.lit(0)))
+    key = f"xxhash64({seed}L, doc_id, text)"
+    keyed = as_table(summarize(docs, ["source", F.expr(key).alias("key")], size=f"sum({name})", copies="count(*)"))
+    sources = _with_budgets(summarize(keyed, ["source"], source_size="sum(size)"), weights, total, max_epochs)
+
+    def share(cut: str) -> str:
+        part = f"CASE WHEN {key} < {cut}.key THEN {name} WHEN {key} = {cut}.key THEN least({name}, {cut}.part) END"
+        taken = f"{cut}.epochs * {name} + coalesce({part}, 0)"
+        return f"struct(struct({name} AS size, {cut}.source_size, {cut}.target, {taken} AS taken) AS {name})"
+
+    return with_lookup(docs, _cuts(keyed, sources), share, source=F.col("source"))
 
 
 def _with_budgets(sources: DataFrame, weights: DataFrame, total: float | None, max_epochs: int) -> DataFrame:
