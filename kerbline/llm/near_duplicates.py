@@ -27,19 +27,25 @@ from kerbline.operators.components import smallest_connected
 from kerbline.runtime import as_table
 
 _TILE = ["leader", "row", "column"]
+# A text is copied to a tile for each block that it must meet, so there blocks may grow by this factor.
+_TILE_GROWTH = 12
 
 
 @dataclass(frozen=True)
 class BlockSize:
     """About how many texts and shingles a block may hold. The result does not depend on it."""
 
-    texts: int = 512
+    texts: int = 128
     shingles: int = 500_000
 
-    def blocks(self, members: str = "true") -> str:
-        """An aggregate: how many blocks the chosen rows of a group need."""
+    def blocks(self, members: str = "true", growth: int = 1) -> str:
+        """An aggregate: how many blocks the chosen rows of a group need.
+
+        Rather than become more than ``growth``, blocks first grow to ``growth`` times as many texts.
+        """
+        by_texts = f"count_if({members}) / {self.texts}"
         by_shingles = f"sum(if({members}, least(n_shingles, {self.shingles}), 0)) / {self.shingles}"
-        return f"ceil(greatest(count_if({members}) / {self.texts}, {by_shingles}))"
+        return f"ceil(greatest(least({by_texts}, {growth}), {by_texts} / {growth}, {by_shingles}))"
 
 
 def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block: BlockSize = BlockSize()) -> DataFrame:
@@ -89,7 +95,7 @@ def _grouped_texts(docs: DataFrame, minhash: MinHash, block: BlockSize) -> DataF
     crowded = members.where("blocks > 1")
     if not crowded.isEmpty():
         further = _links(_straggler_tiles(_labelled(crowded, components), block), docs, minhash)
-        components = smallest_connected(components.toDF("high", "low").union(further))
+        components = _joined_further(components, smallest_connected(further))
 
     first = "min(struct(doc_id IS NULL AS unnamed, doc_id, digest))"
     texts = _labelled(texts.drop("bands", "signature"), components)
@@ -102,6 +108,12 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return derive(rows.join(components, "node", "left"), component="coalesce(smallest, node)").drop("smallest")
 
 
+def _joined_further(components: DataFrame, mergers: DataFrame) -> DataFrame:
+    """The components after ``mergers`` among their smallest nodes."""
+    moved = components.join(mergers.toDF("smallest", "merged"), "smallest", "left")
+    return moved.selectExpr("node", "coalesce(merged, smallest) AS smallest").union(mergers)
+
+
 def _neighbourhoods(texts: DataFrame) -> DataFrame:
     """Each text once for every ``leader`` of a band that it shares. A leader is among its own neighbours."""
     bands = texts.selectExpr("node", "explode(bands) AS band")
@@ -117,11 +129,15 @@ def _own_blocks(members: DataFrame) -> DataFrame:
 
 
 def _straggler_tiles(members: DataFrame, block: BlockSize) -> DataFrame:
-    """Tiles for all pairs of a neighbourhood, except within its largest component, which fills the last blocks."""
+    """Tiles for all pairs of a neighbourhood, except within its largest component, which fills the last blocks.
+
+    Neighbourhoods with the same largest component have much the same members, and become one.
+    """
     sizes = summarize(members, ["leader", "component"], size="count(*)")
     largest = summarize(sizes, ["leader"], largest="max(struct(size, component)).component")
-    members = as_table(derive(members.join(splittable(largest), "leader"), stray="component <> largest"))
-    members = with_group_values(members, ["leader"], strays=block.blocks("stray"), others=block.blocks("NOT stray"))
+    members = derive(members.join(splittable(largest), "leader"), leader="largest", stray="component <> largest")
+    blocks = {"strays": block.blocks("stray", _TILE_GROWTH), "others": block.blocks("NOT stray", _TILE_GROWTH)}
+    members = with_group_values(as_table(members.drop("blocks").distinct()), ["leader"], **blocks)
     dealt = "if(stray, pmod(xxhash64(node), strays), strays + pmod(xxhash64(node), others))"
     members = derive(members.where("strays > 0"), block=dealt)
     members = derive(members, other="explode(sequence(0, strays - 1 + if(stray, others, 0)))")

@@ -16,7 +16,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, small):
     assert_same_rows(near_duplicate_groups(spark, small), [{name: row[name] for name in columns} for row in expected])
 
 
-@pytest.mark.parametrize("block", [BlockSize(), BlockSize(texts=12)])
+@pytest.mark.parametrize("block", [BlockSize(texts=500), BlockSize(texts=6)])
 def test_no_link_is_lost_in_a_crowd_around_the_threshold(spark, block, no_broadcasts):
     # Most variants are too far from the original to be linked to it, and have one close variant of their own.
     variants = [edited(prose("crowd", 200), 2 + n % 5, n) for n in range(80)]
