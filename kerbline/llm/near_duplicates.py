@@ -6,7 +6,8 @@ if the two are not yet connected and returns a spanning forest, so pairs never b
 
 At first each block is searched by itself, together with the leader. That is all there is to most neighbourhoods, and
 it connects the bulk of a huge group of copies in linear time. In a neighbourhood of several blocks, the texts that
-are left outside its largest component are then held against all the others, so that no link is lost.
+are left outside its largest component are then held against all the others, so that no link is lost. Only texts with
+too many shingles of their own to be linked at all are spared that.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import derive, splittable, summarize, with_group_values
-from kerbline.llm.batches import bounds_of, over_texts, owners
+from kerbline.llm.batches import bounds_of, lists_of, over_texts, owners
 from kerbline.llm.frames import text_digest, unused_name, with_lookup, with_texts
 from kerbline.llm.minhash import SKETCH_TYPE, MinHash
 from kerbline.operators.components import smallest_connected
@@ -94,7 +95,8 @@ def _grouped_texts(docs: DataFrame, minhash: MinHash, block: BlockSize) -> DataF
     components = smallest_connected(_links(_own_blocks(members), docs, minhash))
     crowded = members.where("blocks > 1")
     if not crowded.isEmpty():
-        further = _links(_straggler_tiles(_labelled(crowded, components), block), docs, minhash)
+        crowds = _linkable(_crowds(_labelled(crowded, components)), docs, minhash)
+        further = _links(_stray_tiles(crowds, block), docs, minhash)
         components = _joined_further(components, smallest_connected(further))
 
     first = "min(struct(doc_id IS NULL AS unnamed, doc_id, digest))"
@@ -128,16 +130,39 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     return derive(derive(members, block=f"explode({blocks})"), row="block", column="block", component="node")
 
 
-def _straggler_tiles(members: DataFrame, block: BlockSize) -> DataFrame:
-    """Tiles for all pairs of a neighbourhood, except within its largest component, which fills the last blocks.
+def _crowds(members: DataFrame) -> DataFrame:
+    """The stored members, now led by their neighbourhood's largest component. Those outside it are ``stray``.
 
-    Neighbourhoods with the same largest component have much the same members, and become one.
+    Neighbourhoods with the same largest component have much the same members, and so become one.
     """
     sizes = summarize(members, ["leader", "component"], size="count(*)")
-    largest = summarize(sizes, ["leader"], largest="max(struct(size, component)).component")
-    members = derive(members.join(splittable(largest), "leader"), leader="largest", stray="component <> largest")
+    largest = summarize(sizes, ["leader"], largest="max(struct(size, component)).component", parts="count(*)")
+    members = members.join(splittable(largest.where("parts > 1")), "leader").drop("blocks", "parts")
+    return as_table(derive(members, leader="largest", stray="component <> largest").distinct())
+
+
+def _linkable(members: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that could be linked at all. Shingles that only one has are in the union but in no intersection.
+
+    This thins out, in linear time, a crowd that has nothing but boilerplate in common.
+    """
+
+    def shingles(texts: pa.Array) -> pa.Array:
+        sets = minhash.shingle_sets(texts)
+        return lists_of(np.concatenate(sets).view(np.int64), bounds_of([len(elements) for elements in sets]))
+
+    held = derive(with_texts(members, docs), shingle=F.explode_outer(over_texts(shingles, "array<bigint>")))
+    lone = summarize(held, ["leader", "shingle"], node="min(node)", holders="count(*)").where("holders = 1")
+    own = summarize(lone, ["leader", "node"], own="count(*)")
+    members = as_table(members.join(own, ["leader", "node"], "left").fillna(0, ["own"]))
+    best_case = f"100 * (n_shingles - own) >= {minhash.percent} * (n_shingles + least_own)"
+    return with_group_values(members, ["leader"], least_own="min(own)").where(best_case)
+
+
+def _stray_tiles(members: DataFrame, block: BlockSize) -> DataFrame:
+    """Tiles for all pairs of a crowd that include a stray. The strays fill the first blocks."""
     blocks = {"strays": block.blocks("stray", _TILE_GROWTH), "others": block.blocks("NOT stray", _TILE_GROWTH)}
-    members = with_group_values(as_table(members.drop("blocks").distinct()), ["leader"], **blocks)
+    members = with_group_values(members, ["leader"], **blocks)
     dealt = "if(stray, pmod(xxhash64(node), strays), strays + pmod(xxhash64(node), others))"
     members = derive(members.where("strays > 0"), block=dealt)
     members = derive(members, other="explode(sequence(0, strays - 1 + if(stray, others, 0)))")
