@@ -36,12 +36,14 @@ class LeakRules:
 
     A passage retrieves the items for which it has ``min_score`` of the BM25 score of their own question. An item has
     leaked if ``min_overlap`` of the words of its question, or of all its words, are found, and at least ``min_words``
-    (or all, if it has fewer). A benchmark of more than ``index_words`` is searched in parts, one scan for each.
+    (or all, if it has fewer). ``sure_words`` are a leak whatever their share. A benchmark of more than ``index_words``
+    is searched in parts, one scan for each.
     """
 
     min_score: float = 0.25
     min_overlap: float = 0.5
     min_words: int = 8
+    sure_words: int = 13
     index_words: int = 1_000_000
 
 
@@ -148,8 +150,9 @@ class _Searcher:
         question, answer = (_found(part, passage) for part in parts)
         whole = np.concatenate([question, answer])
         shares = [float(part.mean()) if len(part) else None for part in (whole, question, answer)]
-        enough = whole.sum() >= min(self.rules.min_words, len(whole))
-        return shares if enough and max(shares[0], shares[1] or 0) >= self.rules.min_overlap else None
+        is_most = max(shares[0], shares[1] or 0) >= self.rules.min_overlap
+        needed = min(self.rules.min_words, len(whole)) if is_most else self.rules.sure_words
+        return shares if whole.sum() >= needed else None
 
 
 def _found(words: np.ndarray, passage: np.ndarray) -> np.ndarray:

@@ -56,7 +56,8 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block:
     or its whole word sequence if that is shorter than one. ``kept`` says that ``doc_id`` is the ``component_id``.
 
     Null texts and texts without words have an empty set and link to nothing. Every row comes back; repeated rows get
-    the same result. A null id is the ``component_id`` only where there is no other. An empty table gives an empty one.
+    the same result. A null id is the ``component_id`` only where there is no other. No text is too long. Input
+    columns named like the results are replaced, and an empty table gives an empty one.
     """
 
     def labels(text: str) -> str:

@@ -38,13 +38,14 @@ def test_question_and_answer_are_verified_wherever_they_stand(spark, rules):
         edited(f"{QUESTION} {ANSWER}", 4, seed=0),
         " ".join(sorted(f"{QUESTION} {ANSWER}".split())),
         " ".join(QUESTION.split()[:7]),
-        " ".join(QUESTION.split()[7:14]),
+        " ".join(QUESTION.split()[7:19]),
+        " ".join(ANSWER.split()[5:18]),
     ]
     leaks = rows_of(find_leaks(docs_frame(spark, documents(others + shifted)), items_frame(spark, items), rules))
     overlaps = {row["doc_id"]: (row["question_overlap"], row["answer_overlap"]) for row in leaks}
     assert len(leaks) == len(overlaps) and {row["item_id"] for row in leaks} == {1}
     assert 0.6 < min(overlaps.pop(1)) < 1
-    assert overlaps == {0: (1, 0)} | {len(others) + place: (1, 1) for place in range(len(shifted))}
+    assert overlaps == {0: (1, 0), 5: (0, 0.26)} | {len(others) + place: (1, 1) for place in range(len(shifted))}
 
 
 @pytest.mark.parametrize("block", [1, 4, 32])

@@ -2,6 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from kerbline.llm import near_duplicates
 from kerbline.llm.minhash import MinHash
 from kerbline.llm.near_duplicates import BlockSize, drop_near_duplicates, group_near_duplicates
 from kerbline.llm.queries import near_duplicate_groups
@@ -26,6 +27,21 @@ def test_no_link_is_lost_in_a_crowd_around_the_threshold(spark, block, no_broadc
     assert_same_rows(group_near_duplicates(docs_frame(spark, documents(texts)), MinHash(85), block), expected)
 
 
+def test_a_crowd_with_only_boilerplate_in_common_is_not_compared_pair_by_pair(spark, monkeypatch):
+    texts = [f"{prose('boilerplate', 200)} page{n} {prose(n, 24)}" for n in range(300)]
+    texts += [f"{text} more" for text in texts[:3]]
+    compared, tiles = [], near_duplicates._stray_tiles
+
+    def counting(members, block):
+        compared.append(members.select("node").distinct().count())
+        return tiles(members, block)
+
+    monkeypatch.setattr(near_duplicates, "_stray_tiles", counting)
+    grouped = group_near_duplicates(docs_frame(spark, documents(texts)), MinHash(92), BlockSize(texts=20))
+    assert_same_rows(grouped, brute.near_duplicate_labels(documents(texts), 92))
+    assert len(compared) == 1 and compared[0] <= 6
+
+
 def test_the_threshold_is_exact_and_links_chain(spark):
     words = [f"w{n}" for n in range(300)]
     chain = [" ".join(words[start : start + 100]) for start in range(0, 200, 7)]
