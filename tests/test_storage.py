@@ -44,7 +44,7 @@ def test_of_two_writers_of_a_new_file_the_later_fails(spark, tmp_path):
 
 
 def test_a_path_without_a_scheme_is_on_the_default_file_system(spark):
-    with settings(spark, {"fs.defaultFS": "hdfs://cluster.invalid/"}):
+    with settings(spark.active(), {"fs.defaultFS": "hdfs://cluster.invalid/"}):
         locations = [Folder(path).location for path in ("/data/logs/", "logs", "file:/mnt/logs")]
     home = f"hdfs://cluster.invalid/user/{spark.sparkContext.sparkUser()}"
     assert locations == ["hdfs://cluster.invalid/data/logs", f"{home}/logs", "file:/mnt/logs"]
