@@ -9,7 +9,7 @@ Periodic text has an anchor in every period, all with the same phrase. Two of th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,9 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from kerbline.llm.batches import ODD_MULTIPLIER, bounds_of, bytes_of, changes, eight_bytes, lists_of
+from kerbline.llm.batches import ODD_MULTIPLIER, bounds_of, bytes_of, changes, eight_bytes, lists_of, owners
 
-SURROUNDINGS = "text_no bigint, rank bigint, anchor bigint, core bigint, core_bytes bigint, head binary, tail binary"
+SURROUNDINGS = "text_no long, rank long, anchor long, extent long, core long, core_bytes long, head binary, tail binary"
 SPANS = "text_no bigint, start bigint, end bigint"
 FINDINGS = f"{SPANS}, is_repeat boolean, high bigint, low bigint"
 
@@ -60,9 +60,10 @@ class Phrasing:
 
         A string of ``min_bytes`` belongs to the anchor of its first ``gap`` positions. All strings of an anchor hold
         its core: up to ``depth`` phrases, ending with the first periodic one. They differ in how much they have of
-        the ``head`` before it, given backwards, and of the ``tail`` after it.
+        the ``head`` before it, given backwards, and of the ``tail`` after it. Deep within periodic text, the
+        anchors of the next ``extent`` bytes have just the same surroundings, and get no rows of their own.
         """
-        anchors, first_starts, _, places, is_periodic = self._parse(text)
+        anchors, first_starts, symbols, places, is_periodic = self._parse(text)
         rank = np.full(places[-1] + 1, -1)
         rank[phrases] = ranks
         rank = rank[places]
@@ -70,7 +71,8 @@ class Phrasing:
         # The phrases up to here are in all strings of an anchor, so they must all be ranked, as repeated ones are.
         stops = np.searchsorted(anchors, anchors + self.min_bytes - self.gap + 1 - self.phrase_bytes, "right")
         unranked = bounds_of(rank < 0)
-        chosen = np.flatnonzero((unranked[stops] == unranked[:-1]) & (first_starts <= last_starts))
+        extents = self._extents(anchors, symbols)
+        chosen = np.flatnonzero((unranked[stops] == unranked[:-1]) & (first_starts <= last_starts) & (extents >= 0))
         periodic = np.append(np.flatnonzero(is_periodic), len(anchors))
         last = np.minimum(np.minimum(stops[chosen], chosen + depth) - 1, periodic[np.searchsorted(periodic, chosen)])
         core_ends, ends = anchors[last] + self.phrase_bytes, last_starts[chosen] + self.min_bytes
@@ -80,7 +82,8 @@ class Phrasing:
                 "text_no": np.full(len(chosen), text_no),
                 "rank": rank[chosen],
                 "anchor": anchors[chosen],
-                "core": _hashes([text[anchor:core_end] for _, anchor, core_end, _ in cuts]),
+                "extent": extents[chosen],
+                "core": _hashes(text[anchor:core_end] for _, anchor, core_end, _ in cuts),
                 "core_bytes": core_ends - anchors[chosen],
                 "head": pa.array([text[start:anchor][::-1] for start, anchor, _, _ in cuts], pa.binary()),
                 "tail": pa.array([text[core_end:end] for _, _, core_end, end in cuts], pa.binary()),
@@ -95,8 +98,9 @@ class Phrasing:
         last run may go on in other stretches, so each of their distinct strings is also reported, with the ``high``
         and ``low`` half of its digest, for :func:`settled`.
         """
-        text_no, anchors, cores = (stretch[name].to_numpy() for name in ("text_no", "anchor", "core"))
-        runs, missing = np.cumsum(changes(cores)), self.min_bytes - stretch["core_bytes"].to_numpy()
+        numbers = stretch.select(["text_no", "anchor", "extent", "core", "core_bytes"])
+        text_no, anchors, extents, cores, core_bytes = (column.to_numpy() for column in numbers.columns)
+        runs, missing = np.cumsum(changes(cores)), self.min_bytes - core_bytes
         heads, tails = _Sorted.within(runs, stretch["head"]), _Sorted.within(runs, stretch["tail"])
         at_edge = (runs == runs[0]) | (runs == runs[-1])
         head_bytes, tail_bytes = stretch["head"].to_pylist(), stretch["tail"].to_pylist()
@@ -106,7 +110,7 @@ class Phrasing:
             order = np.flatnonzero((heads.lengths >= back) & (tails.lengths >= missing - back))
             order = order[np.argsort(strings[order])]
             is_first = changes(strings[order])
-            repeated = order[~(is_first & np.roll(is_first, -1))]
+            repeated = order[~(is_first & np.roll(is_first, -1)) | (extents[order] > 0)]
             nearest[repeated], farthest[repeated] = np.minimum(nearest[repeated], back), back
             rows = order[is_first & at_edge[order]]
             digests = [
@@ -114,8 +118,18 @@ class Phrasing:
                 for row, core, rest in zip(rows.tolist(), cores[rows].tolist(), missing[rows].tolist())
             ]
             yield _findings(text_no[rows], anchors[rows] - back, anchors[rows] - back + self.min_bytes, digests)
-        spans = (column[farthest >= 0] for column in (text_no, anchors - farthest, anchors - nearest + self.min_bytes))
-        yield _findings(*_merged(*spans), digests=None)
+        spans = text_no, anchors - farthest, anchors + extents - nearest + self.min_bytes
+        yield _findings(*_merged(*(column[farthest >= 0] for column in spans)), digests=None)
+
+    def _extents(self, anchors: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Of the anchors whose surroundings lie within one periodic run, the first gets their extent, the others -1."""
+        runs = np.append(np.flatnonzero(changes(symbols)), len(symbols))
+        run_ends = anchors[runs[1:] - 1][owners(runs)] + self.phrase_bytes
+        is_deep = ~changes(symbols) & (anchors + self.min_bytes < run_ends)
+        firsts, stops = np.flatnonzero(np.diff(is_deep, prepend=False, append=False)).reshape(-1, 2).T
+        extents = np.where(is_deep, -1, 0)
+        extents[firsts] = anchors[stops - 1] - anchors[firsts]
+        return extents
 
     def _parse(self, text: bytes) -> _Parse:
         count = len(text) - self.hashed_bytes + 1 if len(text) >= self.min_bytes else 0
@@ -129,7 +143,7 @@ class Phrasing:
         anchors, hashes = (least[first_starts] & ~_HIGH_HALF).view(np.int64), least[first_starts] & _HIGH_HALF
         size = self.phrase_bytes
         whole = np.searchsorted(anchors, len(text) - size, "right")
-        symbols = _hashes([text[anchor : anchor + size] for anchor in anchors[:whole].tolist()])
+        symbols = _hashes(text[anchor : anchor + size] for anchor in memoryview(anchors[:whole]))
         is_listed = changes(symbols)
         is_listed[1:] |= is_listed[:-1].copy()
         is_periodic = hashes[:whole] == hashes[1 : whole + 1]
@@ -186,8 +200,8 @@ class _Sorted:
         return classes
 
 
-def _hashes(strings: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, strings), np.uint64, len(strings)).view(np.int64)
+def _hashes(strings: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, strings), np.uint64).view(np.int64)
 
 
 def _merged(text_no: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -47,7 +47,7 @@ def test_repeats_of_just_the_least_length_among_near_misses(spark):
     texts = [f"{prose(n, 20)}{mark}{piece}{mark}" for mark in "<>" for n, piece in enumerate(pieces, ord(mark) * 100)]
     texts += [edited(prose("crowd", 200), 3, n) for n in range(30)]
     texts += ["ab" * 200, "cd" * 201, "é" + "word " * 90 + "ö", "©" + "word " * 80 + "ü"]
-    texts += [passage[:250], passage[250:500]]
+    texts += [passage[:250], passage[250:500], f"start {'z' * 1_000_000} end"]
     with settings(spark, CUT_EVERYWHERE):
         found = rows_of(remove_repeated_substrings(docs_frame(spark, documents(texts))))
     assert_same_rows(found, without_repeated_substrings(documents(texts), 400))
