@@ -166,6 +166,12 @@ def drop_column(spark: SparkSession, folder: str, output: str, *, header: str =
     exports.drop_backup_column(folders.read_exports(spark, folder), output, header)
 
 
+@command
+def upgrade(spark: SparkSession, folder: str, output: str):
+    """Rewrite CSV files of the legacy layout in the full one, with GPS columns and the current harsh rule."""
+    exports.upgrade_legacy_exports(folders.read_exports(spark, folder), output)
+
+
 @command
 def load_exports(spark: SparkSession, schema: str, table: str, folder: str, *, jdbc_url: str = ""):
     """Append curated CSV files to a table in the catalog, or in the database at a JDBC URL."""

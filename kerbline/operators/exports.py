@@ -6,13 +6,14 @@ schema by position to all files, so the text is split here instead. Nothing is q
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import derive, first_per_group, splittable
 from kerbline.functions.text import DATE_PATTERN, TIME_PATTERN, is_decimal, sql_array, sql_map
 from kerbline.layout import BACKUP_FIELD, Field, curated_fields, fields_named, legacy_fields
-from kerbline.operators.ordered import block_rows, max_group_rows
+from kerbline.operators.kinematics import GPS_COLUMNS, HarshLimits, confirm_by_gps
+from kerbline.operators.ordered import Sequence, block_rows, max_group_rows
 from kerbline.runtime import shuffle_partitions
 
 FILE_KEY = ["folder", "file_name"]
@@ -131,6 +132,27 @@ def _checked(files: DataFrame) -> DataFrame:
     return derive(files, reason=f"explode(array({reason}))")
 
 
+def has_layout(fields: list[Field]) -> Column:
+    """Whether a file's header names exactly these fields, in any order. The rest of its body is not looked at."""
+    return F.expr(f"sort_array({_HEADER}) = {sql_array(sorted(field.header for field in fields))}")
+
+
+def with_gps_columns(rows: DataFrame, file: str, limits: HarshLimits = HarshLimits()) -> DataFrame:
+    """Fill in the GPS columns of typed legacy rows, and judge them afresh. The column ``file`` tells the files apart.
+
+    A file is one trip, whose readings are the first row with a position of each second. Its other rows get no GPS
+    values and are never harsh. The rows of a file came from one value, so they fit into one task.
+    """
+    seconds = Sequence([file, "_has_position"], ["ts", "row_no"])
+    rows = derive(rows.repartition(file), _has_position="lat IS NOT NULL AND lon IS NOT NULL")
+    rows = derive(seconds.neighbours(rows, _before="lag(ts)"), _is_reading="_has_position AND NOT ts <=> _before")
+    # Without a time, the other rows make no steps.
+    rows = derive(rows, _written_ts="ts", ts="if(_is_reading, ts, NULL)")
+    rows = confirm_by_gps(rows, Sequence([file, "_is_reading"], ["ts", "row_no"]), limits)
+    finite = {name: f"if(_is_reading AND abs({name}) < double('inf'), {name}, NULL)" for name in GPS_COLUMNS}
+    return derive(rows, ts="_written_ts", **finite).drop("_has_position", "_before", "_is_reading", "_written_ts")
+
+
 def in_folders(files: DataFrame, *fragments: str) -> DataFrame:
     """The files whose folder contains all the fragments."""
     for fragment in fragments:

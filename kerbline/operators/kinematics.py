@@ -67,6 +67,21 @@ def motion(rows: DataFrame, trip: Sequence, limits: HarshLimits = HarshLimits())
     GPS speed is the mean of the speeds on the sphere and on the ellipsoid. A reading is harsh only if
     the wheel sensor and GPS agree on it.
     """
+    return _motion(rows, trip, limits, _forces("", "(speed - _speed) / _seconds"))
+
+
+def measure(rows: DataFrame, trip: Sequence, limits: HarshLimits = HarshLimits()) -> DataFrame:
+    """Add the columns of :func:`motion` and all ``FLAG_COLUMNS``. A unique flag marks the start of an event."""
+    return _with_events(motion(rows, trip, limits), trip)
+
+
+def confirm_by_gps(rows: DataFrame, trip: Sequence, limits: HarshLimits = HarshLimits()) -> DataFrame:
+    """Like :func:`measure`, but trusting the ``WHEEL_COLUMNS`` that the rows have. A null there is never harsh."""
+    rows = _motion(rows, trip, limits, {name: name for name in WHEEL_COLUMNS})
+    return _with_events(rows.fillna(False, ["harsh_acceleration", "harsh_braking"]), trip)
+
+
+def _motion(rows: DataFrame, trip: Sequence, limits: HarshLimits, by_wheel: dict[str, str]) -> DataFrame:
     rows = trip.neighbours(rows, _ts="lag(ts)", _speed="lag(speed)", _lat="lag(lat)", _lon="lag(lon)")
     rows = derive(
         rows,
@@ -76,7 +91,6 @@ def motion(rows: DataFrame, trip: Sequence, limits: HarshLimits = HarshLimits())
     )
     rows = trip.neighbours(rows, _haversine="lag(haversine)", _vincenty="lag(vincenty)")
     gps_speed = "(haversine + vincenty) / 2"
-    by_wheel = _forces("", "(speed - _speed) / _seconds")
     by_gps = _forces("gps_", f"({gps_speed} - (_haversine + _vincenty) / 2) / _seconds")
     wheel, gps = ("speed", by_wheel["g_force_g"]), (gps_speed, by_gps["gps_g_force_g"])
     return derive(
@@ -89,9 +103,7 @@ def motion(rows: DataFrame, trip: Sequence, limits: HarshLimits = HarshLimits())
     ).drop(*_STEP_COLUMNS)
 
 
-def measure(rows: DataFrame, trip: Sequence, limits: HarshLimits = HarshLimits()) -> DataFrame:
-    """Add the columns of :func:`motion` and all ``FLAG_COLUMNS``. A unique flag marks the start of an event."""
-    rows = motion(rows, trip, limits)
+def _with_events(rows: DataFrame, trip: Sequence) -> DataFrame:
     rows = trip.neighbours(rows, _accelerated="lag(harsh_acceleration)", _braked="lag(harsh_braking)")
     starts_accelerating = "harsh_acceleration AND _accelerated IS NOT TRUE"
     starts_braking = "harsh_braking AND _braked IS NOT TRUE"

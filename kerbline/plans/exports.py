@@ -1,17 +1,21 @@
-"""Jobs on folders of exported CSV files: combining, comparing and repairing them."""
+"""Jobs on folders of exported CSV files: combining, comparing, repairing and upgrading them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from kerbline.functions.columns import derive
 from kerbline.functions.names import storable_name
-from kerbline.layout import BACKUP_FIELD, curated_fields
+from kerbline.layout import BACKUP_FIELD, curated_fields, legacy_fields
 from kerbline.operators import exports
-from kerbline.runtime import materialize
-from kerbline.sinks.csv import write_csv
-from kerbline.sinks.files import write_files
-from kerbline.storage import Folder
+from kerbline.operators.kinematics import HarshLimits
+from kerbline.plans.load import rows_of
+from kerbline.runtime import concurrently, materialize
+from kerbline.sinks.csv import draft_csv_files, header_line, run_reports_folder, write_csv
+from kerbline.sinks.files import publish_drafts, write_files
+from kerbline.sources.folders import read_back
+from kerbline.storage import Drafts, Folder
 
 
 def combine_exports(files: DataFrame, fragments: list[str], output: str) -> DataFrame:
@@ -45,7 +49,42 @@ def compare_export_folders(baseline: DataFrame, candidate: DataFrame, added_colu
 def drop_backup_column(files: DataFrame, output: str, header: str = BACKUP_FIELD.header) -> DataFrame:
     """Write every file to ``output/<folder>/<name>`` without the column ``header``."""
     rewritten = exports.drop_column(files, header)
-    folder = F.when(F.col("folder") != ".", storable_name("folder", nested=True))
-    path = F.concat_ws("/", folder, storable_name("file_name"))
-    write_files(rewritten.select(path.alias("path"), "body"), output)
+    write_files(rewritten.select(_own_path().alias("path"), "body"), output)
     return rewritten
+
+
+def upgrade_legacy_exports(files: DataFrame, output: str, limits: HarshLimits = HarshLimits()) -> DataFrame:
+    """Write every loadable file of the legacy layout to ``output/<folder>/<name>`` in the full one, without its log.
+
+    The GPS columns come from the file's own positions, and harsh driving must now be confirmed by them. No row is
+    removed or moved. The other files are listed beside ``output`` as ``not_upgraded``, with the reason. Returns the
+    rows as read from the new files.
+    """
+    is_legacy, fields = exports.has_layout(legacy_fields()), curated_fields()
+    legacy = files.where(is_legacy)
+    checked = derive(materialize(exports.check_files(legacy)), wanted="reason IS NULL")
+    upgraded = derive(checked.where("wanted"), path=_own_path())
+
+    layout = F.when(exports.has_layout(fields), "has the full layout already").otherwise("unknown layout")
+    others = files.where(~is_legacy).select(*exports.FILE_KEY, layout.alias("reason"))
+    not_upgraded = others.union(checked.where("NOT wanted").select(*others.columns))
+    without_rows = upgraded.where("row_count = 0").select("path", F.lit(header_line(fields) + "\n").alias("body"))
+
+    def write_rows() -> None:
+        rows = exports.with_gps_columns(derive(rows_of(legacy, checked), path=_own_path()), "path", limits)
+        with Drafts(output) as drafts:
+            written = materialize(draft_csv_files(rows, fields, "path", "row_no", drafts, quoting=False))
+            publish_drafts(drafts, written.withColumnRenamed("file", "path"))
+
+    concurrently(
+        files.sparkSession,
+        write_rows,
+        lambda: write_files(without_rows, output),
+        lambda: write_csv(not_upgraded, f"{run_reports_folder(output)}/not_upgraded"),
+    )
+    return exports.typed_rows(read_back(upgraded, output)).drop("written_at")
+
+
+def _own_path() -> Column:
+    folder = F.when(F.col("folder") != ".", storable_name("folder", nested=True))
+    return F.concat_ws("/", folder, storable_name("file_name"))

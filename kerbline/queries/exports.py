@@ -111,3 +111,9 @@ def diff_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_backup_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite all files without their leftover backup column."""
     return exports.drop_backup_column(read_table(spark, data_dir, "export_files"), scratch_folder(spark, "rewritten"))
+
+
+def upgrade_legacy_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the files of the legacy layout in the full one, with GPS columns and the current harsh rule."""
+    files = read_table(spark, data_dir, "export_files")
+    return exports.upgrade_legacy_exports(files, scratch_folder(spark, "upgraded"))

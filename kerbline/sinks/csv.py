@@ -29,11 +29,21 @@ def run_reports_folder(output: str) -> str:
     return f"{Folder(output).location}-reports/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def draft_csv_files(records: DataFrame, fields: list[Field], file: str, order: str, drafts: Drafts) -> DataFrame:
-    """:func:`draft_text_files` for records: a CSV file for each number in the column ``file``, sorted by ``order``."""
-    line = F.concat_ws(",", *map(_cell, fields))
-    lines = records.select(F.col(file).alias("file"), F.col(order).alias("position"), line.alias("line"))
-    return draft_text_files(lines, drafts, ",".join(field.header for field in fields))
+def header_line(fields: list[Field]) -> str:
+    return ",".join(field.header for field in fields)
+
+
+def draft_csv_files(
+    records: DataFrame, fields: list[Field], file: str, order: str, drafts: Drafts, quoting: bool = True, **totals: str
+) -> DataFrame:
+    """:func:`draft_text_files` for records: a CSV file for each value in the column ``file``, sorted by ``order``.
+
+    ``totals`` are aggregates to report for each file. Without ``quoting``, text is written exactly as it is.
+    """
+    line = F.concat_ws(",", *(_cell(field, quoting) for field in fields))
+    records = derive(records, **{name: f"{total} OVER (PARTITION BY {file})" for name, total in totals.items()})
+    lines = records.select(F.col(file).alias("file"), F.col(order).alias("position"), line.alias("line"), *totals)
+    return draft_text_files(lines, drafts, header_line(fields))
 
 
 def write_operator_folders(records: DataFrame, fields: list[Field], part: str, order: str, folder: str) -> None:
@@ -60,11 +70,12 @@ def with_export_paths(files: DataFrame) -> DataFrame:
     return numbered.withColumn("path", storable_name(suffixed_name("export_name", suffix))).drop("_claim")
 
 
-def _cell(field: Field) -> Column:
+def _cell(field: Field, quoting: bool) -> Column:
     value = field.column
+    quoted = rf"""if({value} RLIKE r'[",\r\n]', concat('"', replace({value}, '"', '""'), '"'), {value})"""
     text = {
         "boolean": f"if({value}, 'True', 'False')",
         "double": f"replace(string({value}), 'E', 'e')",
-        "string": rf"""if({value} RLIKE r'[",\r\n]', concat('"', replace({value}, '"', '""'), '"'), {value})""",
+        "string": quoted if quoting else value,
     }.get(field.type, f"string({value})")
     return F.expr(f"coalesce({text}, '')")

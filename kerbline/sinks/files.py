@@ -39,22 +39,24 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
 
 
 def draft_text_files(lines: DataFrame, drafts: Drafts, header: str) -> DataFrame:
-    """Write the ``line`` values of each numbered ``file`` in ``position`` order, below a header, as a draft.
+    """Write the ``line`` values of each ``file`` in ``position`` order, below a header, as a draft.
 
-    Yields a row per ``file`` with its ``draft``, ``row_count``, ``first`` and ``last`` position, and whether it
-    ``has_quotes``; materialize it. Lines are streamed out, and not shuffled if they are partitioned by file already.
+    Yields a row per ``file`` with its ``draft``, ``row_count``, ``first`` and ``last`` position, whether it
+    ``has_quotes``, and any further columns of its last line; materialize it. Lines are streamed out, and not shuffled
+    if they are partitioned by file already.
     """
-    receipts = lines.selectExpr("file", "'' AS draft", "0L AS row_count", "position AS first", "position AS last")
-    schema = derive(receipts, has_quotes="false").schema
+    further = lines.drop("file", "position", "line").columns
+    receipts = derive(lines, draft="''", row_count="0L", first="position", last="position", has_quotes="false")
+    schema = receipts.drop("position", "line").schema
     arrow_schema = to_arrow_schema(schema)
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | str, pa.RecordBatch]]:
         for batch in batches:
             files = pc.run_end_encode(batch["file"])
             for file, (start, end) in zip(files.values.to_pylist(), pairwise([0, *files.run_ends.to_pylist()])):
                 yield file, batch[start:end]
 
-    def write_file(file: int, parts: Iterator[tuple[int, pa.RecordBatch]]) -> dict:
+    def write_file(file: int | str, parts: Iterator[tuple[int | str, pa.RecordBatch]]) -> dict:
         draft, stream = drafts.new()
         receipt = {"file": file, "draft": draft, "row_count": 0, "has_quotes": False}
         with stream:
@@ -66,6 +68,7 @@ def draft_text_files(lines: DataFrame, drafts: Drafts, header: str) -> DataFrame
                 receipt["last"] = part["position"][-1].as_py()
                 receipt["row_count"] += len(part)
                 receipt["has_quotes"] |= b'"' in text
+                receipt |= {name: part[name][-1].as_py() for name in further}
         return receipt
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +76,7 @@ def draft_text_files(lines: DataFrame, drafts: Drafts, header: str) -> DataFrame
         yield pa.RecordBatch.from_pylist(written, arrow_schema)
 
     ordered = lines.repartition("file").sortWithinPartitions("file", "position")
-    return ordered.selectExpr("file", "position", r"binary(concat(line, '\n')) AS line").mapInArrow(write, schema)
+    return derive(ordered, line=r"binary(concat(line, '\n'))").mapInArrow(write, schema)
 
 
 def publish_drafts(drafts: Drafts, files: DataFrame) -> None:

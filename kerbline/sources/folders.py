@@ -33,6 +33,8 @@ SHEET_HEADERS = {
     "po_depot": "PO Depot",
 }
 ROWS_PER_SHEET = 10**9
+# About the length of a row in the full layout, by which the reading of written files is shared out.
+EXPORT_ROW_BYTES = 300
 
 _MODIFIED = "cast(modified AS timestamp_ntz)"
 _TEXT = "make_valid_utf8(string(content))"
@@ -58,6 +60,12 @@ def as_export_files(files: Files) -> DataFrame:
     )
 
 
+def read_back(written: DataFrame, folder: str) -> DataFrame:
+    """Add the ``body`` that each of the ``written`` CSV files, with a ``path`` and ``row_count``, has in ``folder``."""
+    files = Files(Folder(folder), derive(written, size=f"row_count * {EXPORT_ROW_BYTES}"))
+    return derive(files.with_content(), body=_TEXT, written_at="cast(NULL AS timestamp_ntz)").drop("size", "content")
+
+
 def as_log_lines(files: Files, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The numbered lines of log files in UTF-8 or UTF-16, whatever their size.
 

@@ -9,7 +9,7 @@ import zlib
 from datetime import date
 from functools import cache
 
-from tests.brute import logs
+from tests.brute import logs, rules
 from tests.brute.basics import DIVISIONS, bus_number, decimal, grouped, log_name, pick, timestamp
 
 DELIVERY_ORDER = ["modified_at", "archive_name", "member_no"]
@@ -323,3 +323,30 @@ def drop_backup_column(t):
             place = header.index("DateTime Backup")
             body = "".join(",".join(cells[:place] + cells[place + 1 :]) + "\n" for cells in [header, *rows])
         yield {**pick(file, "folder file_name"), "rewritten": rewritten, "body": body}
+
+
+def upgrade_legacy_exports(t):
+    gps_columns = list(map(column_of, GPS_HEADERS))
+    for file in t.export_files:
+        rows = loaded_rows(file)
+        if not rows or "Haversine" in _table(file)[0]:
+            continue
+        placed = grouped((row for row in rows if None not in (row["lat"], row["lon"])), "ts", order=["row_no"])
+        readings = sorted((same[0] for same in placed.values()), key=lambda row: row["ts"])
+        judged, before = {}, [False, False]
+        for row, by_gps in zip(readings, rules.measure([{**row, "speed": 0} for row in readings])):
+            harsh = [False, False]
+            if None not in (row["speed"], row["g_force_g"]):
+                slower, forces = min(row["speed"], by_gps["gps_speed"]), (row["g_force_g"], by_gps["gps_g_force_g"])
+                harsh = [slower > rules.MIN_SPEED and min(forces) > 0.3, slower > 0 and max(forces) < -0.4]
+            judged[row["row_no"]] = by_gps, harsh, [now and not was for now, was in zip(harsh, before)]
+            before = harsh
+        for row in rows:
+            by_gps, harsh, starts = judged.get(row["row_no"], ({}, [False, False], [False, False]))
+            yield {
+                **row,
+                **{name: by_gps.get(name) for name in gps_columns},
+                **dict(zip(map(column_of, HARSH_HEADERS), (harsh[0], starts[0], harsh[1], starts[1]))),
+                "map_grouping": rules.label(*harsh),
+                "map_grouping_unique": rules.label(*starts),
+            }
