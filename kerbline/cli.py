@@ -9,6 +9,7 @@ import inspect
 import os
 from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from kerbline.sinks.store import Store
 from kerbline.sinks.warehouse import CatalogTable, JdbcTable
 from kerbline.sources import folders
 from kerbline.streaming import files as arriving
-from kerbline.streaming.arrivals import WatchedFolder
+from kerbline.streaming.arrivals import Arrivals, WatchedFolder
 
 PARSER_VERSIONS = {
     "current": curate.curate_logs,
@@ -54,6 +55,12 @@ def _curation_inputs(spark: SparkSession, logs: str, sheets: str, depots: str) -
     return [lines, yard_rows, folders.read_depots(spark, depots)]
 
 
+def _watched_inputs(store: Store, logs: str, sheets: str, depots: str) -> tuple[Arrivals, Arrivals, DataFrame]:
+    new_logs = WatchedFolder(store, "logs", logs, lambda files: as_table(folders.as_log_lines(files)))
+    new_sheets = WatchedFolder(store, "sheets", sheets, folders.as_yard_rows)
+    return new_logs, new_sheets, folders.read_depots(store.spark, depots)
+
+
 @command
 def select_archives(spark: SparkSession, share: str, fleet_lists: str, first_day: date, last_day: date, output: str):
     """Copy the uploads of each depot's buses within a date range to one folder per depot."""
@@ -223,10 +230,28 @@ def watch_logs(
 ):
     """Curate the logs that are new or replaced, or whose sheets are; optionally into CSV files, and at an interval."""
     tables = Store(spark, store)
-    new_logs = WatchedFolder(tables, "logs", logs, lambda files: as_table(folders.as_log_lines(files)))
-    new_sheets = WatchedFolder(tables, "sheets", sheets, folders.as_yard_rows)
-    depot_rows = folders.read_depots(spark, depots)
-    arriving.curate_arriving_logs(new_logs, new_sheets, depot_rows, tables, publish_to=publish_to, every=every)
+    inputs = _watched_inputs(tables, logs, sheets, depots)
+    arriving.curate_arriving_logs(*inputs, tables, publish_to=publish_to, every=every)
+
+
+@command
+def watch_uploads(
+    spark: SparkSession, share: str, sheets: str, depots: str, output: str, store: str, *, every: str = ""
+):
+    """Turn the uploads that are new or replaced into operator CSV files, and go on at an interval if one is given."""
+    tables, depot_rows = Store(spark, store), folders.read_depots(spark, depots)
+    uploads = WatchedFolder(tables, "uploads", share, folders.as_archives)
+    yard_rows = partial(folders.read_sheets, spark, sheets)
+    arriving.publish_arriving_uploads(uploads, yard_rows, depot_rows, output, tables, every=every)
+
+
+@command
+def watch_warehouse(
+    spark: SparkSession, logs: str, sheets: str, depots: str, output: str, store: str, table: str, *, every: str = ""
+):
+    """Curate, publish and load the logs that are new or replaced, or whose sheets are; optionally at an interval."""
+    tables = Store(spark, store)
+    arriving.load_arriving_logs(*_watched_inputs(tables, logs, sheets, depots), output, tables, table, every=every)
 
 
 @command

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import at_second, nearest_second_no
-from kerbline.functions.columns import derive, summarize
+from kerbline.functions.columns import derive, on_days, summarize
 from kerbline.functions.names import short_bus_digits
 from kerbline.functions.text import whole_number
 from kerbline.functions.units import EARLY_FEET_PER_SECOND_TO_MPH, nine_decimals
@@ -32,6 +32,11 @@ def find_trips(lines: DataFrame, yard_rows: DataFrame) -> LogTrips:
     return LogTrips(file_trips(log_dates(lines), yard_rows))
 
 
+def trips_on(dates: DataFrame, yard_rows: DataFrame) -> LogTrips:
+    """The trips for the stored dates of some logs. Only the sheets of those days are read."""
+    return LogTrips(file_trips(dates, on_days(yard_rows, "service_date", dates.select("log_date"))))
+
+
 def curate(lines: DataFrame, trips: LogTrips, depots: DataFrame, cleaner: Cleaner = Cleaner()) -> DataFrame:
     """The cleaned per-second records of every trip: ``file_name``, ``row_id`` and the curated columns.
 

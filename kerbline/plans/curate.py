@@ -7,20 +7,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from kerbline.functions.columns import derive, on_days, summarize
-from kerbline.functions.text import whole_number
-from kerbline.layout import curated_fields, early_fields
+from kerbline.layout import early_fields
 from kerbline.operators import curation
 from kerbline.operators.anomalies import Cleaner
 from kerbline.operators.attribution import LogTrips
 from kerbline.operators.audits import failed_file_report
 from kerbline.operators.parsing import parse_lines, screen_lines, skipped_lines
 from kerbline.operators.shifts import file_trips, unmatched_log_dates
+from kerbline.plans.publish import load_published, publish_trips
 from kerbline.runtime import broadcast_if_small, concurrently, materialize
-from kerbline.sinks.csv import draft_csv_files, run_reports_folder, with_export_paths, write_csv, write_operator_folders
-from kerbline.sinks.files import publish_drafts
+from kerbline.sinks.csv import OPERATOR_FILE, write_csv, write_operator_folders
 from kerbline.sinks.parquet import write_parquet
 from kerbline.sinks.store import Store
-from kerbline.storage import Drafts, new_folder
+from kerbline.storage import new_folder
 
 # The first parser version has trips of any length, so its CSV parts go by line numbers.
 LINES_PER_PART = 100_000
@@ -91,27 +90,9 @@ def publish_operator_files(
     A rerun overwrites the same files.
     """
     trips = curation.find_trips(lines, yard_rows)
-    return _publish(curation.trip_records(lines, trips, depots, cleaner), trips, output)
-
-
-def _publish(records: DataFrame, trips: LogTrips, output: str) -> DataFrame:
-    """Every trip is written as a draft by the task that has it. Which ones are published is settled on their list.
-
-    The loader knows neither quotes nor badges that are no numbers. Files with these are written faithfully all the
-    same, and listed beside ``output`` as ``unloadable``.
-    """
-    with Drafts(output) as drafts:
-        written = materialize(draft_csv_files(records, curated_fields(), "trip_id", "ts", drafts))
-        written = written.withColumnsRenamed({"file": "trip_id", "first": "first_ts", "last": "last_ts"})
-        last_trips = trips.last_per_operator(written).select("trip_id", "replaced_trips")
-        files = materialize(with_export_paths(trips.describe(written.join(last_trips, "trip_id"))))
-        unloadable = files.where(files.has_quotes | whole_number("operator_no").isNull())
-        _, all_loadable = concurrently(files.sparkSession, lambda: publish_drafts(drafts, files), unloadable.isEmpty)
-    if not all_loadable:
-        reason = "if(has_quotes, 'a cell needs quotes', 'the operator is no number') AS reason"
-        write_csv(unloadable.selectExpr("path", reason), f"{run_reports_folder(output)}/unloadable")
+    files = publish_trips(curation.trip_records(lines, trips, depots, cleaner), trips, output)
     described = ["export_name", "row_id", "route", "row_count", "first_ts", "last_ts", "replaced_trips"]
-    return files.select("file_name", "operator_no", *described)
+    return files.select(*OPERATOR_FILE, *described)
 
 
 def curate_into(
@@ -125,27 +106,57 @@ def curate_into(
 ) -> DataFrame:
     """Within a commit, replace what the store holds of these logs, and return their new records.
 
-    The store's tables are ``curated``, ``quarantine``, and ``log_dates`` and ``trips``, by which late shifts find
-    their logs. ``logs`` lists each ``file_name`` if some have no lines. With ``publish_to``, the logs' CSV files are
-    written there as by :func:`publish_operator_files`.
+    The store's tables are ``curated``, ``quarantine``, the logs ``waiting`` for a shift, and ``log_dates`` and
+    ``trips``, by which late shifts find their logs. ``logs`` lists each ``file_name`` if some have no lines. With
+    ``publish_to``, the logs' CSV files are written there as by :func:`publish_operator_files`.
     """
     key = ["file_name"]
     dates, skipped = screen_lines(lines)
     logs = logs or dates.select(*key).union(skipped.select(*key)).distinct()
-    trips = LogTrips(file_trips(dates, on_days(yard_rows, "service_date", dates.select("log_date"))))
-    records, *_ = concurrently(
+    trips = curation.trips_on(dates, yard_rows)
+    records, _ = concurrently(
         store.spark,
         lambda: store.replace("curated", curation.curate(lines, trips, depots, cleaner), key, logs),
-        lambda: store.replace("quarantine", skipped, key, logs),
-        lambda: store.replace("log_dates", dates, key, logs),
-        lambda: store.replace("trips", trips.rows.drop("trip_id"), key, logs),
+        lambda: _register_logs(store, logs, dates, skipped, trips),
     )
     if publish_to:
         numbers = broadcast_if_small(trips.rows.select("file_name", "row_id", "trip_id"))
-        _publish(records.join(numbers, ["file_name", "row_id"]), trips, publish_to)
+        publish_trips(records.join(numbers, ["file_name", "row_id"]), trips, publish_to, store)
     return records
 
 
+def publish_and_load(
+    store: Store,
+    lines: DataFrame,
+    yard_rows: DataFrame,
+    depots: DataFrame,
+    logs: DataFrame,
+    output: str,
+    table: str,
+    cleaner: Cleaner = Cleaner(),
+) -> None:
+    """Like :func:`curate_into`, but the records go straight to CSV files in ``output``, and thence to ``table``."""
+    dates, skipped = screen_lines(lines)
+    trips = curation.trips_on(dates, yard_rows)
+    records = curation.trip_records(lines, trips, depots, cleaner)
+    concurrently(
+        store.spark,
+        lambda: load_published(store, publish_trips(records, trips, output, store), output, table),
+        lambda: _register_logs(store, logs, dates, skipped, trips),
+    )
+
+
+def _register_logs(store: Store, logs: DataFrame, dates: DataFrame, skipped: DataFrame, trips: LogTrips) -> None:
+    key = ["file_name"]
+    concurrently(
+        store.spark,
+        lambda: store.replace("quarantine", skipped, key, logs),
+        lambda: store.replace("log_dates", dates, key, logs),
+        lambda: store.replace("trips", trips.rows.drop("trip_id"), key, logs),
+        lambda: store.replace("waiting", dates.select(*key).subtract(trips.rows.select(*key)), key, logs),
+    )
+
+
 def logs_with_other_trips(store: Store, yard_rows: DataFrame, days: DataFrame) -> DataFrame:
     """The stored logs that have gained, lost or changed a trip on one of the ``days``, going by ``yard_rows``."""
     wanted = file_trips(on_days(store.read("log_dates"), "log_date", days), on_days(yard_rows, "service_date", days))

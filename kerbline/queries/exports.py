@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.columns import summarize
 from kerbline.operators.exports import check_files, compare_shapes, comparison_summary, diff_rows, reconcile_counts
 from kerbline.plans import exports, load
+from kerbline.plans.publish import DRIVING_TOTALS
 from kerbline.queries.period import FIRST_DAY, LAST_DAY
 from kerbline.runtime import scratch_folder
 from kerbline.sinks.store import Store
@@ -76,9 +77,7 @@ def archives_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         row_count="count(*)",
         first_ts="min(ts)",
         last_ts="max(ts)",
-        max_speed="max(speed)",
-        acceleration_events="count_if(harsh_acceleration_unique)",
-        braking_events="count_if(harsh_braking_unique)",
+        **DRIVING_TOTALS,
     )
 
 

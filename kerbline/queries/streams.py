@@ -35,6 +35,22 @@ def stream_curate_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.curate_arriving_logs(inbox, yard_rows, depots, _new_store(spark))
 
 
+def stream_publish_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack, curate and publish each upload as it arrives, and describe the operator files that are left."""
+    yard_rows, depots = read_tables(spark, data_dir, "yard_rows", "depots")
+    inbox, output = _inbox_with(spark, data_dir, "log_archives"), scratch_folder(spark, "published")
+    return files.publish_arriving_uploads(inbox, lambda: yard_rows, depots, output, _new_store(spark))
+
+
+def stream_logs_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate, publish and load while both logs and yard rows arrive, and return the main columns of the table."""
+    logs, sheets = (_inbox_with(spark, data_dir, table) for table in ("log_lines", "yard_rows"))
+    depots, output = read_table(spark, data_dir, "depots"), scratch_folder(spark, "published")
+    rows = files.load_arriving_logs(logs, sheets, depots, output, _new_store(spark))
+    driving = ["lat", "lon", "heading", "speed", "gps_speed", "map_grouping", "map_grouping_unique"]
+    return rows.select("file_name", "operator_no", "ts", "bus_id", "operator_id", *driving)
+
+
 def stream_load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV files as they appear, and return the totals per folder."""
     return files.load_arriving_exports(stream_table(spark, data_dir, "export_files"), _new_store(spark))

@@ -8,14 +8,14 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import derive
+from kerbline.functions.columns import derive, summarize
 from kerbline.functions.names import export_name, storable_name, suffixed_name
 from kerbline.layout import Field
 from kerbline.runtime import broadcast_if_small, materialize
 from kerbline.sinks.files import draft_text_files, publish_drafts
 from kerbline.storage import Drafts, Folder
 
-_OPERATOR_FILE = ["file_name", "operator_no"]
+OPERATOR_FILE = ["file_name", "operator_no"]
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -52,7 +52,7 @@ def write_operator_folders(records: DataFrame, fields: list[Field], part: str, o
     It holds a CSV file ``part-<number>.csv``, sorted by ``order``, for each whole number in the column ``part``. A
     part, such as a trip, is of limited length, so an operator's records may be of any.
     """
-    keys = [*_OPERATOR_FILE, part]
+    keys = [*OPERATOR_FILE, part]
     parts = materialize(records.select(*keys).distinct().withColumn("file", F.monotonically_increasing_id()))
     paths = derive(with_export_paths(parts), path=f"format_string('%s/part-%014d.csv', path, {part})")
     with Drafts(folder) as drafts:
@@ -60,14 +60,23 @@ def write_operator_folders(records: DataFrame, fields: list[Field], part: str, o
         publish_drafts(drafts, materialize(written).join(paths, "file"))
 
 
-def with_export_paths(files: DataFrame) -> DataFrame:
-    """Add ``export_name`` and ``path``. Logs such as ``a`` and ``a.txt`` share the name, so later paths get ``~2``."""
-    numbered = derive(
-        derive(files, export_name=export_name(*_OPERATOR_FILE)),
-        _claim="dense_rank() OVER (PARTITION BY export_name ORDER BY file_name DESC, operator_no)",
-    )
-    suffix = F.expr("if(_claim > 1, '~' || _claim, '')")
-    return numbered.withColumn("path", storable_name(suffixed_name("export_name", suffix))).drop("_claim")
+def with_export_paths(files: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Add ``export_name``, the number of each file's ``claim`` to it, and ``path``.
+
+    Logs such as ``a`` and ``a.txt`` share the name, so later paths get ``~2``. Files that got these columns ``earlier``
+    keep their paths.
+    """
+    files = derive(files, export_name=export_name(*OPERATOR_FILE))
+    rank = "dense_rank() OVER (PARTITION BY {} ORDER BY file_name DESC, operator_no)"
+    if earlier is None:
+        files = derive(files, claim=rank.format("export_name"))
+    else:
+        files = files.join(earlier.select(*OPERATOR_FILE, "claim"), OPERATOR_FILE, "left")
+        files = files.join(summarize(earlier, ["export_name"], _taken="max(claim)"), "export_name", "left")
+        next_free = f"coalesce(_taken, 0) + {rank.format('export_name, claim')}"
+        files = derive(files, claim=f"coalesce(claim, {next_free})").drop("_taken")
+    suffix = F.expr("if(claim > 1, '~' || claim, '')")
+    return files.withColumn("path", storable_name(suffixed_name("export_name", suffix)))
 
 
 def _cell(field: Field, quoting: bool) -> Column:

@@ -10,11 +10,12 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import matching
+from kerbline.functions.columns import derive, matching
 from kerbline.functions.names import log_date
 from kerbline.runtime import broadcast_if_small, materialize
 from kerbline.sinks.store import Store, day_zone
@@ -24,6 +25,8 @@ from kerbline.storage import Folder, OwnFolder
 
 # A backlog is taken in batches that give each core about this many tasks of reading.
 TASKS_PER_CORE = 8
+# The name of the object that a row of each input table belongs to. A day's yard rows are named like its sheet.
+OBJECT_NAMES = {"log_archives": "archive_name", "log_lines": "file_name", "yard_rows": "concat(service_date, '.csv')"}
 
 
 class Arrivals(ABC):
@@ -46,6 +49,10 @@ class Arrivals(ABC):
         """Within the commit of a batch, those of its notices that call for work."""
         return batch
 
+    @abstractmethod
+    def present(self) -> DataFrame:
+        """Notices of all objects that can be fetched."""
+
     @abstractmethod
     def fetch(self, notices: DataFrame) -> DataFrame:
         """The content of the objects."""
@@ -97,7 +104,7 @@ class WatchedFolder(Arrivals):
 
 
 class Inbox(Arrivals):
-    """A job's own inbox for archives or logs that are given as rows of the input table ``table``.
+    """A job's own inbox for archives, logs or yard rows that are given as rows of the input table ``table``.
 
     Spark writes the rows once, without a shuffle, as bundles of a batch each. Clearing takes an object off the
     waiting list. A bundle that this very run wrote is removed once none of its objects waits; the others are left to
@@ -108,28 +115,30 @@ class Inbox(Arrivals):
         self.folder = Folder(folder)
         super().__init__(spark, f"{self.folder.location}/notices")
         self.schema = SCHEMAS[table]
-        self._name = self.schema.split()[0]
+        self._name = OBJECT_NAMES[table]
         self._own = OwnFolder(f"{self.folder.location}/objects")
         self._cleared = Folder(f"{self.folder.location}/cleared")
         self._cleared.write("_keep", b"")
 
     def deliver(self, rows: DataFrame) -> None:
-        """Put in the objects that ``rows`` hold. The first column names the object."""
+        """Put in the objects that ``rows`` hold."""
         delivery, bundles = f"{self._own.name}/{uuid.uuid4().hex}", self._batch_count(rows.rdd.getNumPartitions())
         location = f"{self._own.parent.location}/{delivery}"
-        bundled = rows.withColumn("bundle", F.pmod(F.xxhash64(self._name), F.lit(bundles)))
+        bundled = derive(rows, name=self._name, bundle=f"pmod(xxhash64({self._name}), {bundles})")
         bundled = bundled.withColumn("path", F.concat(F.lit(f"{delivery}/bundle="), "bundle"))
         writer = bundled.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.parquet(location, partitionBy="bundle")
-        objects = self.spark.read.schema(bundled.schema).parquet(location).select(self._name, "path").distinct()
-        notices = objects.selectExpr(f"{self._name} AS name", "path", "timestamp(NULL) AS modified", "0L AS size")
-        self._announce(notices, bundles)
+        objects = self.spark.read.schema(bundled.schema).parquet(location).select("name", "path").distinct()
+        self._announce(derive(objects, modified=F.lit(datetime.now(UTC)), size="0L"), bundles)
+
+    def present(self) -> DataFrame:
+        return self.waiting()
 
     def fetch(self, notices: DataFrame) -> DataFrame:
         bundles = [f"{self._own.parent.location}/{path}" for path in _paths(notices)]
-        rows = self.spark.read.schema(f"{self.schema}, path string").parquet(*bundles)
-        others = materialize(rows.select(self._name, "path").distinct().subtract(notices.select("name", "path")))
-        return rows.join(broadcast_if_small(others), others.columns, "left_anti").drop("path")
+        rows = self.spark.read.schema(f"{self.schema}, name string, path string").parquet(*bundles)
+        others = materialize(rows.select("name", "path").distinct().subtract(notices.select("name", "path")))
+        return rows.join(broadcast_if_small(others), others.columns, "left_anti").drop("name", "path")
 
     def clear(self, batch: DataFrame, names: DataFrame) -> None:
         done = materialize(matching(batch, names.toDF("name"), ["name"]))

@@ -5,15 +5,19 @@ Every job takes ``every`` as :func:`kerbline.streaming.runner.run_stream` does.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kerbline.functions.columns import matching, summarize
+from kerbline.functions.columns import first_per_group, matching, summarize
 from kerbline.functions.names import log_date, plain_path
 from kerbline.operators.anomalies import Cleaner
 from kerbline.operators.archives import DELIVERY_ORDER, archive_outcomes, latest_members, members
 from kerbline.operators.exports import FILE_KEY
-from kerbline.plans.curate import curate_into, logs_with_other_trips
+from kerbline.plans.curate import curate_into, logs_with_other_trips, publish_and_load
 from kerbline.plans.load import register_files, rows_of
+from kerbline.plans.publish import publish_uploads, published_uploads
 from kerbline.runtime import concurrently, materialize
 from kerbline.sinks.files import publish_drafts, with_member_paths
 from kerbline.sinks.store import Store, day_zone
@@ -24,6 +28,9 @@ from kerbline.storage import Drafts
 from kerbline.streaming.arrivals import Arrivals, WatchedFolder
 from kerbline.streaming.runner import follow, run_stream
 
+# The tables in which load_arriving_logs and its watched folders keep their books.
+_BOOKS = {"logs", "sheets", "log_dates", "trips", "waiting", "quarantine", "published", "rejected"}
+
 
 def extract_arriving_archives(arrivals: Arrivals, output: str, store: Store, every: str | None = None) -> DataFrame:
     """Unpack archives into ``output`` as they arrive, and return the outcome of each.
@@ -84,10 +91,7 @@ def curate_arriving_logs(
 
     def curate_with_sheets(new_logs: DataFrame, new_sheets: DataFrame) -> None:
         yard_rows = sheets.fetch(sheets.present())
-        if store.has("trips") and not new_sheets.isEmpty():
-            stale = logs_with_other_trips(store, yard_rows, new_sheets.select(sheet_day()))
-            new_logs = materialize(new_logs.union(matching(logs.present(), stale.toDF("name"), ["name"])).distinct())
-        curate(new_logs, yard_rows)
+        curate(_due_logs(store, logs, new_logs, new_sheets, yard_rows), yard_rows)
 
     def curated() -> DataFrame:
         return store.last_change("curated").select("file_name")
@@ -99,6 +103,68 @@ def curate_arriving_logs(
     return store.read("curated")
 
 
+def publish_arriving_uploads(
+    uploads: Arrivals,
+    yard_rows: Callable[[], DataFrame],
+    depots: DataFrame,
+    output: str,
+    store: Store,
+    cleaner: Cleaner = Cleaner(),
+    every: str | None = None,
+) -> DataFrame:
+    """Turn each arriving upload into operator CSV files in ``output``, and describe the files that are left.
+
+    A log that is sent again is curated again, and overwrites the files of the operators that it has rows for. Every
+    batch asks for the ``yard_rows`` anew, so a job that runs for days sees each day's sheet. No upload is cleared.
+    """
+
+    def apply(notices: DataFrame) -> None:
+        publish_uploads(store, uploads.fetch(notices), yard_rows(), depots, output, cleaner)
+
+    follow([uploads], store, apply, every=every)
+    return published_uploads(store)
+
+
+def load_arriving_logs(
+    logs: Arrivals,
+    sheets: Arrivals,
+    depots: DataFrame,
+    output: str,
+    store: Store,
+    table: str = "rows",
+    cleaner: Cleaner = Cleaner(),
+    every: str | None = None,
+) -> DataFrame:
+    """Curate, publish to ``output`` and load while both logs and sheets arrive, and return the store's ``table``.
+
+    No log is cleared, since a yard row counts for every log that it matches, however late it is. Those without any
+    shift so far are in the store's ``waiting``. A file that is published again replaces its own rows only.
+    """
+    if table in _BOOKS or not table.isidentifier() or table.startswith("_"):
+        raise ValueError(f"the loaded table cannot be named {table!r}")
+
+    def apply(new_logs: DataFrame, new_sheets: DataFrame) -> None:
+        yard_rows = sheets.fetch(sheets.present())
+        due = _due_logs(store, logs, new_logs, new_sheets, yard_rows)
+        if not (store.has(table) and due.isEmpty()):
+            names = due.selectExpr("name AS file_name")
+            publish_and_load(store, logs.fetch(due), yard_rows, depots, names, output, table, cleaner)
+
+    follow([logs, sheets], store, apply, every=every)
+    return store.read(table)
+
+
+def _due_logs(
+    store: Store, logs: Arrivals, new_logs: DataFrame, new_sheets: DataFrame, yard_rows: DataFrame
+) -> DataFrame:
+    """Notices of the new logs, and of the last version of the known ones whose trips the new sheets alter."""
+    if not store.has("trips") or new_sheets.isEmpty():
+        return new_logs
+    stale = logs_with_other_trips(store, yard_rows, new_sheets.select(sheet_day()))
+    due = new_logs.union(matching(logs.present(), stale.toDF("name"), ["name"]))
+    return materialize(first_per_group(due, ["name"], [F.desc("modified"), "path"]))
+
+
 def load_arriving_exports(files: DataFrame | Arrivals, store: Store, every: str | None = None) -> DataFrame:
     """Add CSV files, a stream of them or arrivals, to the store's ``rows``, and return the totals per folder.
 

@@ -144,15 +144,34 @@ def archives_to_warehouse(t):
         for line in decoded_lines(members[-1]["content"])
     ]
     for rows in grouped(logs.curate_logs(logs.changed(t, log_lines=lines)), "file_name", "row_id").values():
-        yield {
-            **pick(rows[0], "file_name row_id bus_id operator_id route division"),
-            "row_count": len(rows),
-            "first_ts": rows[0]["ts"],
-            "last_ts": rows[-1]["ts"],
-            "max_speed": max(row["speed"] for row in rows),
-            "acceleration_events": sum(row["harsh_acceleration_unique"] for row in rows),
-            "braking_events": sum(row["harsh_braking_unique"] for row in rows),
-        }
+        yield {**pick(rows[0], "file_name row_id bus_id operator_id route division"), **_trip_totals(rows)}
+
+
+def _trip_totals(rows):
+    return {
+        "row_count": len(rows),
+        "first_ts": rows[0]["ts"],
+        "last_ts": rows[-1]["ts"],
+        "max_speed": max(row["speed"] for row in rows),
+        "acceleration_events": sum(row["harsh_acceleration_unique"] for row in rows),
+        "braking_events": sum(row["harsh_braking_unique"] for row in rows),
+    }
+
+
+def stream_publish_uploads(t):
+    left = {}
+    for name, members in deliveries(t.log_archives).items():
+        for number, member in enumerate(members if log_name(name) else [], 1):
+            lines = [{"file_name": name, "bus": name[10:17], **line} for line in decoded_lines(member["content"])]
+            alone = logs.changed(t, log_lines=lines)
+            for file in logs.publish_operator_files(alone):
+                left[name, file["operator_no"]] = {
+                    **pick(file, "file_name operator_no export_name row_id"),
+                    "archive_name": member["archive_name"],
+                    "delivery_no": number,
+                    **_trip_totals([row for row in logs.curate_logs(alone) if row["row_id"] == file["row_id"]]),
+                }
+    return left.values()
 
 
 def column_of(header):

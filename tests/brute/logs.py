@@ -222,6 +222,16 @@ def publish_operator_files(t):
         }
 
 
+def stream_logs_to_warehouse(t):
+    records = grouped(curate_logs(t), "file_name", "row_id")
+    loaded = "file_name ts bus_id operator_id lat lon heading speed gps_speed map_grouping map_grouping_unique"
+    for file in publish_operator_files(t):
+        rows = records[file["file_name"], file["row_id"]]
+        texts = "".join(filter(None, pick(rows[0], "route depot division uts_depot").values()))
+        if rows[0]["operator_id"] is not None and not re.search("[,\n]", texts):
+            yield from ({**pick(row, loaded), "operator_no": file["operator_no"]} for row in rows)
+
+
 def failed_file_report(t):
     for file_name, lines in grouped(t.log_lines, "file_name", order=["line_no"]).items():
         data = {
