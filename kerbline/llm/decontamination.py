@@ -5,6 +5,7 @@ The index of the items travels to the texts, which are only scanned. Words are c
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,8 +18,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.columns import derive
 from kerbline.llm.batches import Words, lists_of, ngram_hashes, over_texts
 from kerbline.llm.bm25 import Index, bm25_postings
-from kerbline.llm.frames import text_digest, unused_name
-from kerbline.runtime import as_table, broadcast_if_small
+from kerbline.runtime import as_table
 
 # Terms are pairs of words. Single words tell too little: any passage holds many of those of a short item.
 TERM_WORDS = 2
@@ -36,8 +36,8 @@ class LeakRules:
 
     A passage retrieves the items for which it has ``min_score`` of the BM25 score of their own question. An item has
     leaked if ``min_overlap`` of the words of its question, or of all its words, are found, and at least ``min_words``
-    (or all, if it has fewer). ``sure_words`` are a leak whatever their share. A benchmark of more than ``index_words``
-    is searched in parts, one scan for each.
+    (or all, if it has fewer). ``sure_words`` of a retrieved item are a leak whatever their share. A benchmark of more
+    than ``index_words`` is searched in parts, one scan for each.
     """
 
     min_score: float = 0.25
@@ -65,35 +65,40 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     are never found. Of passages that tie, the first counts. Repeated rows on either side repeat their results, null
     ids are reported as they are, and other columns are ignored. If either table is empty, so is the result.
     """
-    return _leaks(docs, items, rules).drop("digest")
+    items = as_table(_analysed(items))
+
+    def search(leaks: Column) -> DataFrame:
+        found = docs.select("doc_id", leaks.alias("leaks")).selectExpr("doc_id", "inline_outer(leaks)")
+        return as_table(found.where("item IS NOT NULL"))
+
+    found = reduce(DataFrame.union, map(search, _searches(items, rules)))
+    return found.join(items.select("item", "item_id"), "item").select("doc_id", "item_id", *_LEAK_FIELDS)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows in whose text :func:`find_leaks` finds nothing, unchanged."""
-    own, other = unused_name(), unused_name()
-    leaked = broadcast_if_small(as_table(_leaks(docs, items, rules).select(F.col("digest").alias(other)).distinct()))
-    return docs.withColumn(own, text_digest()).join(leaked, F.col(own) == F.col(other), "left_anti").drop(own)
+    """The rows in whose text :func:`find_leaks` finds nothing, unchanged.
+
+    The task that reads a row also judges it, so no text is shuffled however many have leaks. Each further part of a
+    large benchmark searches only what the parts before it have left.
+    """
+    for part, leaks in enumerate(_searches(as_table(_analysed(items)), rules)):
+        docs = (as_table(docs) if part else docs).where(F.size(leaks) == 0)
+    return docs
 
 
-def _leaks(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
-    items = as_table(_analysed(items))
+def _searches(items: DataFrame, rules: LeakRules) -> Iterator[Column]:
+    """For each part of the stored, analysed items, a column of its leaks in ``text``. Parts are indexed in turn."""
     # A question that is too short to count by itself is judged together with its answer.
     asked = f"first + {TERM_WORDS} <= question_words OR question_words < {max(rules.min_words, TERM_WORDS)}"
     postings = bm25_postings(items).join(items.select("item", "question_words"), "item")
     postings = derive(postings, weight=f"weight / sum(if({asked}, weight, 0)) OVER (PARTITION BY item)")
     parts = items.selectExpr("coalesce(sum(size(words)), 0)").first()[0] // rules.index_words + 1
-
-    def search(part: int) -> DataFrame:
+    for part in range(parts):
         chosen = f"pmod(xxhash64(item), {parts}) = {part}"
         columns = postings.where(chosen).select("term", "item", "weight").toArrow().columns
         listed = items.where(chosen).select("item", "words", "question_words").toArrow().sort_by("item")
         searcher = _Searcher(Index.of(*(column.to_numpy() for column in columns)), listed.combine_chunks(), rules)
-        found = docs.select("doc_id", "text", over_texts(searcher.leaks, _LEAKS_TYPE).alias("leaks"))
-        found = found.selectExpr("doc_id", "text", "inline_outer(leaks)").where("item IS NOT NULL")
-        return as_table(found.withColumn("digest", text_digest()).drop("text"))
-
-    found = reduce(DataFrame.union, map(search, range(parts)))
-    return found.join(items.select("item", "item_id"), "item").select("doc_id", "item_id", *_LEAK_FIELDS, "digest")
+        yield over_texts(searcher.leaks, _LEAKS_TYPE)
 
 
 def _analysed(items: DataFrame) -> DataFrame:

@@ -48,6 +48,17 @@ def test_question_and_answer_are_verified_wherever_they_stand(spark, rules):
     assert overlaps == {0: (1, 0), 5: (0, 0.26)} | {len(others) + place: (1, 1) for place in range(len(shifted))}
 
 
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(index_words=100)])
+def test_dropping_is_a_scan_that_needs_no_join(spark, rules, no_broadcasts, capsys):
+    items = [(n, prose(n, 25), None) for n in range(10)]
+    docs = documents(f"{prose(-n - 100, 40)} {prose(n, 25)}" for n in range(15))
+    clean = drop_contaminated(docs_frame(spark, docs).checkpoint(), items_frame(spark, items), rules)
+    clean.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and not re.search("Exchange|Join", plan)
+    assert_same_rows(clean, docs[10:])
+
+
 @pytest.mark.parametrize("block", [1, 4, 32])
 def test_block_max_wand_finds_what_scoring_everything_finds(block):
     rng = np.random.default_rng(block)
