@@ -68,6 +68,20 @@ def test_an_older_upload_that_comes_late_adds_only_the_files_that_newer_ones_lac
     assert stored(spark, "not_extracted", "outcome") == [("skipped",), ("unreadable",)]
 
 
+def test_an_upload_that_is_stored_again_overwrites_its_file(spark):
+    write_tree(".", {SHEET: SHEET_HEADER + "9:00,11:00,481,1,K1,AA\n"})
+    for seconds in (9, 5):
+        write_tree("share", {f"{LOG}.zip": zipped((LOG, drive(10, seconds)))})
+        main("watch-uploads share sheets depots.csv out store".split())
+        assert data_rows("out") == {"1-curated.csv": seconds - 1}
+    assert stored(spark, "deliveries", "file_name") == [(LOG,), (LOG,)]
+
+
+def test_an_upgraded_file_has_the_full_header():
+    main(["upgrade", write_tree("old", {"a.csv": export_body([1], LEGACY_HEADERS)}), "new"])
+    assert [list(row) for row in csv_rows("new")] == [list(HEADER_TYPES)]
+
+
 def test_a_log_waits_for_its_sheet_and_a_rejected_version_leaves_no_rows(spark):
     write_tree(".", {f"logs/{LOG}": drive(10, 5) + drive(12, 7)})
 
