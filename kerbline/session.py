@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -24,9 +26,17 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The cleaning plan alone compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # By Spark's default, a batch of texts or files for Python takes tens of megabytes of fresh memory on either side.
+    ARROW_BATCH_SETTING: "4m",
 }
 
 
 def build_session(name: str = "kerbline", settings: dict[str, str] | None = None) -> SparkSession:
     """Get a session with the recommended settings; ``settings`` add to them or override them."""
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the recommended size of Arrow batches, unless it has one of its own."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, RECOMMENDED_SETTINGS[ARROW_BATCH_SETTING])

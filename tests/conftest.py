@@ -17,7 +17,9 @@ def spark(tmp_path_factory):
             # Four cores, and two attempts per task.
             "spark.master": "local[4,2]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:ReservedCodeCacheSize=512m",
+            # At these sizes the optimising compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:ReservedCodeCacheSize=512m"
+            " -XX:TieredStopAtLevel=1 -XX:+UseTransparentHugePages",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
