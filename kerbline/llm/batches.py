@@ -9,26 +9,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The arrays made from a slice of this size stay in the processor's cache.
 SLICE_BYTES = 512 * 1024
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 * 1024 * 1024
-
 
 def over_texts(compute: Callable[[pa.Array], pa.Array], return_type: str, as_bytes: bool = False) -> Column:
-    """A column that ``compute`` makes from slices of ``text``, one value per text. A null text is given as empty.
-
-    Unless the session has a limit of its own, this sets one on the size of Arrow batches. By Spark's default a batch
-    of texts takes tens of megabytes, in fresh memory on either side.
-    """
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    """A column that ``compute`` makes from slices of ``text``, one value per text. A null text is given as empty."""
 
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[start:stop]) for start, stop in slices(texts)])
@@ -81,6 +71,14 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def ranges(bounds: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All elements of some of the consecutive groups: for each, its group's place in ``groups``, and its own index."""
+    starts = bounds[groups]
+    listed = bounds_of(bounds[groups + 1] - starts)
+    places = owners(listed)
+    return places, (starts - listed[:-1])[places] + np.arange(len(places))
+
+
 def lists_of(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 

@@ -13,6 +13,7 @@ SYLLABLES = "ba ke li mo nu ra se ti vo wu zé çor pan dex".split()
 CLASHING_COLUMNS = (
     "size key digest lines words label node rank start found hit state old part weight version component_id taken"
     " n_tokens quality toxicity secrets removed kept n_lines epoch leaks likeness a.b _range"
+    " number groups segment pair tree position leaf root row entry id witness bytes gaps first nearby personal_data"
 ).split()
 SCHEMA = "doc_id bigint, text string, source string"
 
