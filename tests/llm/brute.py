@@ -1,5 +1,6 @@
 """The exact operators once more in plain Python, as directly as they can be stated."""
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 from itertools import groupby
@@ -84,3 +85,36 @@ def mix_targets(rows, cycle, max_epochs=3):
         for source in full or list(weights):
             targets[source] = min(weights.pop(source) * level, max_epochs * sizes[source])
     return sizes, targets
+
+
+def sha256(*parts):
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf_of(row, columns):
+    return sha256(*("-" if row[name] is None else f"{len(str(row[name]).encode())}:{row[name]}" for name in columns))
+
+
+def merkle_tree(nodes, arity):
+    """The root, and the witness of each node."""
+    witnesses, width = [[] for _ in nodes], 1
+    while len(nodes) > 1:
+        for leaf, witness in enumerate(witnesses):
+            place = leaf // width
+            first = place - place % arity
+            witness.append({"before": "".join(nodes[first:place]), "after": "".join(nodes[place + 1 : first + arity])})
+        nodes, width = [sha256(*nodes[first : first + arity]) for first in range(0, len(nodes), arity)], width * arity
+    return nodes and nodes[0], witnesses
+
+
+def manifest_entries(rows, columns, arity=3):
+    sources = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row["doc_id"] is not None, row["doc_id"], leaf_of(row, columns))):
+        sources[row["source"]].append(row)
+    names = sorted(sources, key=lambda name: (name is not None, (name or "").encode()))
+    trees = [merkle_tree([leaf_of(row, columns) for row in sources[name]], arity) for name in names]
+    root, upper = merkle_tree([subroot for subroot, _ in trees], arity)
+    for name, (subroot, witnesses), above in zip(names, trees, upper):
+        for position, (row, witness) in enumerate(zip(sources[name], witnesses)):
+            entry = {"doc_id": row["doc_id"], "source": name, "position": position, "leaf": leaf_of(row, columns)}
+            yield entry | {"subroot": subroot, "root": root, "witness": witness + above}
