@@ -9,26 +9,34 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kerbline.llm.alignment import index_links
 from kerbline.llm.decontamination import find_leaks, split_items
 from kerbline.llm.lines import remove_repeated_lines
 from kerbline.llm.minhash import MinHash
 from kerbline.llm.mixing import cyclic_weights, plan_mix
 from kerbline.llm.near_duplicates import group_near_duplicates
+from kerbline.llm.personal_data import RECOGNIZERS, find_personal_data
 from kerbline.llm.quality import score_quality, train_quality_model
 from kerbline.llm.secret_scan import PATTERNS, find_secrets
 from kerbline.llm.substrings import remove_repeated_substrings
+from kerbline.llm.token_links import TokenizerPair
 from kerbline.llm.tokens import count_tokens
 from kerbline.llm.toxicity import score_toxicity, train_toxicity_model
+from kerbline.session import limit_arrow_batches
 from kerbline.sources.tables import spread
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
+BYTE_LEVEL_TOKENIZER_FILE = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
 # A fifth of the documents is never learned from, so that the scores can be judged on them.
 HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder. A session that did not come from ``build_session`` is made fit for long texts here."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -51,9 +59,24 @@ def _predictions(scored: DataFrame, score: str, threshold: float) -> DataFrame:
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", f"{score} AS score", predicted)
 
 
+def _tokenizer_path(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def _span_report(spans: str, kinds: list[str]) -> list[str]:
+    """The count of each of the ``kinds`` among the ``spans``, a digest of the spans of these kinds, and all spans."""
+
+    def listed(some: str) -> str:
+        return f"array_join(transform({some}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    counts = [f"bigint(size(filter({spans}, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds]
+    base = listed(f"filter({spans}, span -> span.kind IN {tuple(kinds)})")
+    return [*counts, f"sha2({base}, 256) AS base_sha256", f"{listed(spans)} AS spans"]
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's ``n_tokens``. The folder of ``TOKENIZER_FILE`` is by default that in ``TOKENIZER_DIR``."""
-    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    model = _tokenizer_path(tokenizer_dir, TOKENIZER_FILE)
     return count_tokens(_texts(spark, data_dir), model).select("doc_id", "n_tokens")
 
 
@@ -80,14 +103,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: each pattern's count, a digest of the patterns' spans, and all ``spans``. No secret is shown."""
-
-    def listed(spans: str) -> str:
-        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
-
-    counts = [f"bigint(size(filter(secrets, span -> span.kind = '{form.kind}'))) AS n_{form.kind}" for form in PATTERNS]
-    base = listed("filter(secrets, span -> span.kind <> 'entropy')")
     found = find_secrets(read_corpus_table(spark, data_dir, "documents"))
-    return found.selectExpr("doc_id", *counts, f"sha2({base}, 256) AS base_sha256", f"{listed('secrets')} AS spans")
+    return found.selectExpr("doc_id", *_span_report("secrets", [form.kind for form in PATTERNS]))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +131,19 @@ def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: how its tokens under two tokenizers are grouped and linked, and how usual these links are."""
+    paths = (_tokenizer_path(tokenizer_dir, name) for name in (BYTE_LEVEL_TOKENIZER_FILE, TOKENIZER_FILE))
+    digest = F.expr("if(groups = '', '', sha2(groups, 256)) AS groups_sha256")
+    scored = index_links(_texts(spark, data_dir), TokenizerPair(*paths), digest).scored_documents()
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the count of each certain kind, a digest of their spans, and all ``spans`` and ``scores``."""
+    found = find_personal_data(read_corpus_table(spark, data_dir, "documents"))
+    report = _span_report("personal_data", [recognizer.kind for recognizer in RECOGNIZERS if recognizer.certain])
+    scores = "array_join(personal_data.score, ',') AS scores"
+    return found.selectExpr("doc_id", *report, "bigint(size(personal_data)) AS n_spans", scores)

@@ -10,7 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.text import sql_string
 from kerbline.llm.frames import let
+from kerbline.llm.matches import matches
 
 
 @dataclass(frozen=True)
@@ -79,47 +81,28 @@ def find_secrets(
     return docs.withColumn("secrets", F.expr(f"transform(sort_array(concat({', '.join(found)})), span -> ({fields}))"))
 
 
-def _quoted(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _matches(regex: str) -> str:
-    """The matches in ``text`` as structs of value and end.
-
-    Splitting by the regex gives the gaps between the matches, and an end is the sum of all lengths so far. These sums
-    are built by doubling, so a text with very many matches does not take quadratic time.
-    """
-    lengths = f"zip_with(split(text, {_quoted(regex)}), found, (gap, value) -> length(gap) + length(value))"
-    ends = f"""aggregate(
-        sequence(0, int(log2(size(found)))),
-        {lengths},
-        (sums, step) -> transform(sums, (total, i) -> total + coalesce(get(sums, i - shiftleft(1, step)), 0)))"""
-    located = let("ends", ends, "transform(found, (value, i) -> (value AS value, ends[i] AS end))")
-    found = f"regexp_extract_all(coalesce(text, ''), {_quoted(regex)}, 0)"
-    return let("found", found, f"if(size(found) = 0, array(), {located})")
-
-
 def _span(kind: str, rank: int, alphabet: str = "string(NULL)", entropy: str = "double(NULL)") -> str:
     """A sortable span for the match named ``hit``."""
     return f"""struct(hit.end - length(hit.value) AS start, {rank} AS rank, hit.end AS end,
-        {_quoted(kind)} AS kind, {alphabet} AS alphabet, {entropy} AS entropy)"""
+        {sql_string(kind)} AS kind, {alphabet} AS alphabet, {entropy} AS entropy)"""
 
 
 def _pattern_spans(pattern: Pattern, rank: int) -> str:
-    hits = _matches(pattern.regex)
+    hits = matches(pattern.regex, end="length")
     if pattern.min_length:
-        group = f"regexp_extract(hit.value, {_quoted(pattern.regex)}, {pattern.group})"
+        group = f"regexp_extract(hit.value, {sql_string(pattern.regex)}, {pattern.group})"
         hits = f"filter({hits}, hit -> length({group}) >= {pattern.min_length})"
     return f"transform({hits}, hit -> {_span(pattern.kind, rank)})"
 
 
 def _entropy_spans(alphabets: Sequence[Alphabet], allowed: Sequence[str], window: int, rank: int) -> str:
     characters = "".join(sorted({character for alphabet in alphabets for character in alphabet.characters}))
-    harmless = " OR ".join([f"hit.value RLIKE {_quoted(regex)}" for regex in allowed] or ["false"])
-    candidates = f"filter({_matches(f'[{re.escape(characters)}]{{{window},}}')}, hit -> NOT ({harmless}))"
+    harmless = " OR ".join([f"hit.value RLIKE {sql_string(regex)}" for regex in allowed] or ["false"])
+    runs = matches(f"[{re.escape(characters)}]{{{window},}}", end="length")
+    candidates = f"filter({runs}, hit -> NOT ({harmless}))"
     choices = " ".join(
-        f"WHEN translate(hit.value, {_quoted(alphabet.characters)}, '') = ''"
-        f" THEN ({_quoted(alphabet.name)} AS name, {_quoted(alphabet.characters)} AS characters,"
+        f"WHEN translate(hit.value, {sql_string(alphabet.characters)}, '') = ''"
+        f" THEN ({sql_string(alphabet.name)} AS name, {sql_string(alphabet.characters)} AS characters,"
         f" {alphabet.min_entropy}D AS min_entropy)"
         for alphabet in alphabets
     )
