@@ -12,16 +12,20 @@ from kerbline.functions.columns import derive, summarize, with_group_values
 from kerbline.functions.names import log_bus, log_date
 from kerbline.functions.text import bus_number
 from kerbline.operators.ordered import in_order, numbering
-from kerbline.runtime import broadcast_if_small, materialize
+from kerbline.runtime import is_small, materialize
 
 # The order in which members were delivered.
 DELIVERY_ORDER = ["modified_at", "archive_name", "member_no"]
 
-_SIZE_KB = "(octet_length(body) + 1023L) div 1024"
 # A log name has seven digits for the bus.
 _BUS_NUMBERS = 10**7
 
 
+def _size_kb(archives: DataFrame) -> str:
+    """Objects in a folder are not opened to be measured."""
+    return f"({'size_bytes' if 'size_bytes' in archives.columns else 'octet_length(body)'} + 1023L) div 1024"
+
+
 def manifest(archives: DataFrame) -> DataFrame:
     """Bus, day, upload delay and size of every object, and whether four digits suffice for its bus."""
     rows = derive(archives, bus_id=log_bus("archive_name"), log_date=log_date("archive_name"))
@@ -32,14 +36,16 @@ def manifest(archives: DataFrame) -> DataFrame:
         "bus_id >= 10000 AS digits_lost",
         "log_date",
         "datediff(date(modified_at), log_date) AS delay_days",
-        f"{_SIZE_KB} AS size_kb",
+        f"{_size_kb(archives)} AS size_kb",
     )
 
 
 def uploads_by_depot(archives: DataFrame, fleet_lists: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The objects of :func:`uploads_of_fleet`, once for each ``list_depot`` that lists their bus."""
     listed = materialize(fleet_lists.select(bus_number("bus").alias("bus_id"), "list_depot").distinct())
-    return uploads_of_fleet(archives, fleet_lists, first_day, last_day).join(broadcast_if_small(listed), "bus_id")
+    if is_small(listed):
+        return _uploads_between(archives, first_day, last_day).join(F.broadcast(listed), "bus_id")
+    return uploads_of_fleet(archives, fleet_lists, first_day, last_day).join(listed, "bus_id")
 
 
 def uploads_of_fleet(archives: DataFrame, fleet_lists: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -51,9 +57,13 @@ def uploads_of_fleet(archives: DataFrame, fleet_lists: DataFrame, first_day: dat
     used = summarize(buses, [F.expr("bus_id div 8 AS byte")], bits="bit_or(shiftleft(1, int(bus_id % 8)))").toArrow()
     bitmap = np.bincount(used["byte"].to_numpy(), used["bits"].to_numpy()).astype(np.uint8).tobytes()
     byte = F.conv(F.hex(F.substring(F.lit(bitmap), F.expr("int(bus_id div 8) + 1"), 1)), 16, 10).try_cast("int")
-    rows = derive(archives, bus_id=log_bus("archive_name"), log_date=log_date("archive_name"), size_kb=_SIZE_KB)
-    rows = rows.where(f"log_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
-    return rows.where(F.bit_get(byte, F.expr("int(bus_id % 8)")) == 1)
+    return _uploads_between(archives, first_day, last_day).where(F.bit_get(byte, F.expr("int(bus_id % 8)")) == 1)
+
+
+def _uploads_between(archives: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    named = {"bus_id": log_bus("archive_name"), "log_date": log_date("archive_name")}
+    rows = derive(archives, **named, size_kb=_size_kb(archives))
+    return rows.where(f"log_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
 
 
 def members(contents: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from kerbline.operators.archives import latest_members, member_versions, members
 from kerbline.runtime import concurrently, materialize
 from kerbline.sinks.csv import run_reports_folder, write_csv
 from kerbline.sinks.files import publish_drafts, with_member_paths, write_files
+from kerbline.sources.files import content_column
 from kerbline.sources.zips import archive_contents, member_lines
 from kerbline.storage import Drafts, new_folder
 
@@ -29,7 +30,7 @@ def select_archives(
 
 def set_aside_archives(archives: DataFrame, fragment: str, kept_folder: str, extra_folder: str) -> DataFrame:
     """Copy the objects whose name contains ``fragment`` to one folder and all others to another."""
-    files = archives.select("archive_name", storable_name("archive_name").alias("path"), "body")
+    files = archives.select("archive_name", storable_name("archive_name").alias("path"), content_column(archives))
     is_kept = F.col("archive_name").contains(fragment)
     kept, extra = concurrently(
         archives.sparkSession,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import derive, first_per_group
-from kerbline.functions.names import export_name, log_date
+from kerbline.functions.names import export_name, log_bus_digits, log_date
 from kerbline.functions.text import whole_number
 from kerbline.layout import curated_fields
 from kerbline.operators import curation
@@ -17,13 +17,12 @@ from kerbline.operators.exports import check_files
 from kerbline.operators.ordered import in_order, numbering
 from kerbline.operators.parsing import screen_lines
 from kerbline.plans.load import rows_of
-from kerbline.runtime import as_table, broadcast_if_small, concurrently, materialize
+from kerbline.runtime import broadcast_if_small, concurrently, materialize
 from kerbline.sinks.csv import OPERATOR_FILE, draft_csv_files, run_reports_folder, with_export_paths, write_csv
 from kerbline.sinks.files import publish_drafts
 from kerbline.sinks.store import Store, day_zone
-from kerbline.sources.folders import as_log_lines, read_back
-from kerbline.sources.listing import Files
-from kerbline.sources.zips import archive_contents
+from kerbline.sources.folders import read_back
+from kerbline.sources.zips import contents_and_lines
 from kerbline.storage import Drafts
 
 # How a trip was driven, as aggregates of its records.
@@ -59,34 +58,33 @@ def publish_uploads(
     tables are ``published``, ``deliveries``, ``quarantine`` and ``not_extracted``.
     """
     delivery = ["file_name", *DELIVERY_ORDER]
-    with Drafts(output) as drafts:
-        contents = materialize(archive_contents(archives, drafts))
-        logs = members(contents).where(log_date("member_name").isNotNull())
-        # Deliveries of one log are curated under names that differ, and that still begin with its bus.
-        logs = materialize(derive(logs, name="concat(member_name, '/', monotonically_increasing_id())"))
-        listing = logs.selectExpr("name", "draft AS path", "timestamp(NULL) AS modified", "size_bytes AS size")
-        lines = as_table(as_log_lines(Files(drafts, listing)).drop("arrived_at"))
-        dates, skipped = screen_lines(lines)
-        sent = logs.withColumnRenamed("member_name", "file_name").select("name", *delivery)
-        origins = broadcast_if_small(sent)
-
-        def with_origin(rows: DataFrame) -> DataFrame:
-            return rows.withColumnRenamed("file_name", "name").join(origins, "name").drop("name")
-
-        def publish() -> None:
-            trips = curation.trips_on(dates, yard_rows)
-            records = curation.trip_records(lines, trips, depots, cleaner)
+    contents, lines = contents_and_lines(archives)
+    # Deliveries of one log are curated under names that differ.
+    logs = derive(members(contents), name="concat(upload_no, '/', member_no)", bus=log_bus_digits("member_name"))
+    sent = materialize(derive(logs.dropna(subset="bus"), file_name="member_name").select("name", "bus", *delivery))
+    origins = broadcast_if_small(sent)
+    lines = lines.selectExpr("concat(upload_no, '/', member_no) AS name", "line_no", "line").join(origins, "name")
+    lines = lines.selectExpr("name AS file_name", "line_no", "line", "bus")
+    dates, skipped = screen_lines(lines)
+
+    def with_origin(rows: DataFrame) -> DataFrame:
+        return rows.withColumnRenamed("file_name", "name").join(origins, "name").drop("name", "bus")
+
+    def publish() -> None:
+        trips = curation.trips_on(dates, yard_rows)
+        records = curation.trip_records(lines, trips, depots, cleaner)
+        with Drafts(output) as drafts:
             files = with_origin(_draft_last_trips(records, trips, drafts, **DRIVING_TOTALS))
             earlier = _published_before(store, files)
             _publish(drafts, _from_latest_delivery(files, earlier), store, earlier)
 
-        concurrently(
-            store.spark,
-            publish,
-            lambda: store.replace("deliveries", sent.drop("name"), delivery, zone=day_zone(log_date("file_name"))),
-            lambda: store.replace("quarantine", with_origin(skipped), DELIVERY_ORDER, sent),
-            lambda: store.replace("not_extracted", not_extracted(contents), ["archive_name"], contents),
-        )
+    concurrently(
+        store.spark,
+        publish,
+        lambda: store.replace("deliveries", sent.select(*delivery), delivery, zone=day_zone(log_date("file_name"))),
+        lambda: store.replace("quarantine", with_origin(skipped), DELIVERY_ORDER, sent),
+        lambda: store.replace("not_extracted", not_extracted(contents), ["archive_name"], contents),
+    )
 
 
 def published_uploads(store: Store) -> DataFrame:

@@ -7,6 +7,7 @@ it is written as a draft by the task that has its content, and only the names ar
 
 from __future__ import annotations
 
+import shutil
 from collections.abc import Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -20,22 +21,24 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from kerbline.functions.columns import derive, summarize
 from kerbline.functions.names import escaped_name, storable_name
 from kerbline.runtime import map_files, materialize
+from kerbline.sources.files import Opener, content_column
 from kerbline.storage import Drafts, Folder
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write each row's ``body`` to its ``path`` within ``folder``.
+    """Write each row's ``body``, or stream the file at its ``origin``, to its ``path`` within ``folder``.
 
-    Returns the rows without their body, and with the ``size_bytes`` found at the destination.
+    Returns the rows without that column, and with the ``size_bytes`` found at the destination.
     """
-    target = Folder(folder)
+    target, opener, content = Folder(folder), Opener(), content_column(files)
 
     def write(file: dict) -> list[dict]:
-        target.write(file["path"], file.pop("body"))
+        with opener(file) as original, target.create(file["path"]) as copy:
+            shutil.copyfileobj(original, copy)
         return [{**file, "size_bytes": target.size(file["path"])}]
 
-    receipts = derive(files.drop("body"), size_bytes="bigint(NULL)").schema
-    return materialize(map_files(derive(files, body="binary(body)"), write, receipts))
+    receipts = derive(files.drop(content), size_bytes="bigint(NULL)").schema
+    return materialize(map_files(derive(files, body="binary(body)") if content == "body" else files, write, receipts))
 
 
 def draft_text_files(lines: DataFrame, drafts: Drafts, header: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""From bytes to numbered lines of text, in pieces of bounded size.
+"""From bytes to numbered lines of text: whole files by built-in functions, and streams in pieces of bounded size.
 
 A byte order mark selects UTF-16, and anything else is UTF-8. Invalid bytes become U+FFFD.
 """
@@ -20,6 +20,18 @@ _ENCODINGS = {BOM_UTF16_LE: "utf-16-le", BOM_UTF16_BE: "utf-16-be", BOM_UTF8: "u
 _SEARCH_BYTES = 64 * 1024
 
 
+def content_lines(files: DataFrame) -> DataFrame:
+    """Replace each file's ``content`` by its lines, as ``line_no`` and ``line``."""
+    text = f"""CASE WHEN startswith(content, X'{BOM_UTF16_LE.hex()}') THEN {_utf16("utf-16le", "..{}")}
+                    WHEN startswith(content, X'{BOM_UTF16_BE.hex()}') THEN {_utf16("utf-16be", "{}..")}
+                    WHEN startswith(content, X'{BOM_UTF8.hex()}') THEN make_valid_utf8(string(substring(content, 4)))
+                    ELSE make_valid_utf8(string(content)) END"""
+    # Going through a generator decodes each file once, however often its text is used.
+    texts = files.selectExpr("* EXCEPT (content)", f"explode(array({text})) AS text").where("text != ''")
+    piece = r"if(endswith(text, '\n'), string(left(binary(text), octet_length(text) - 1)), text)"
+    return split_pieces(texts.selectExpr("* EXCEPT (text)", "1L AS first_line_no", f"{piece} AS piece"))
+
+
 def text_pieces(content: BinaryIO) -> Iterator[dict]:
     """Decode a file and cut it, at line feeds, into pieces of about ``PIECE_CHARACTERS``."""
     return _pieces(content, _skip_mark(content))
@@ -40,6 +52,18 @@ def split_pieces(pieces: DataFrame) -> DataFrame:
     return lines.selectExpr("* EXCEPT (first_line_no, _offset, line)", "first_line_no + _offset AS line_no", "line")
 
 
+def _utf16(charset: str, unit: str) -> str:
+    """SQL for the text after the mark. ``unit`` is a code unit in hexadecimal, with a blank for its high byte.
+
+    Spark's decoder fails on a lone surrogate and on half a unit, so these are replaced first.
+    """
+    surrogate, high, low = (unit.format(byte) for byte in ("D[89A-F]", "D[89AB]", "D[C-F]"))
+    up_to_fault = rf"\G((?:(?!{surrogate})....|{high}{low})*+)(?:{high}..\z|....|..\z)"
+    replacement = "\N{REPLACEMENT CHARACTER}".encode(charset).hex()
+    mended = f"regexp_replace(hex(substring(content, 3)), r'{up_to_fault}', '$1{replacement}')"
+    return f"decode(unhex({mended}), '{charset}')"
+
+
 def _skip_mark(content: BinaryIO) -> str:
     """Move past a byte order mark, and return the encoding."""
     head = content.read(3)

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import derive
+from kerbline.functions.columns import derive, summarize
 from kerbline.functions.names import log_bus_digits
 from kerbline.functions.text import sql_string
 from kerbline.runtime import map_files, materialize
-from kerbline.sources.decoding import PIECE_SCHEMA, range_pieces, split_pieces
-from kerbline.sources.listing import Files, list_files
+from kerbline.sources.decoding import PIECE_SCHEMA, content_lines, range_pieces, split_pieces
+from kerbline.sources.files import FOLDER_OF_FILE, Files
+from kerbline.sources.listing import list_files
 from kerbline.sources.tables import SCHEMAS
-from kerbline.storage import Folder
+from kerbline.storage import Folder, literally
 
-# A task reads a log in splits of this many bytes, an even number.
+# A log of more bytes than this even number is read in splits, by several tasks.
 SPLIT_BYTES = 32 * 1024 * 1024
 
 # The columns of a yard sheet with their headers. Some sheets pad a header with a space.
@@ -46,14 +47,19 @@ _CSV_CELLS = r"""transform(
 
 
 def as_archives(files: Files) -> DataFrame:
-    """Files in the columns of ``log_archives``."""
-    return files.with_content().selectExpr("name AS archive_name", f"{_MODIFIED} AS modified_at", "content AS body")
+    """Files in the columns of ``log_archives``, but with ``size_bytes`` and an ``origin`` in place of the body.
+
+    The task that needs an object's bytes streams them from there, so it may be of any size.
+    """
+    return files.with_origin().selectExpr(
+        "name AS archive_name", f"{_MODIFIED} AS modified_at", "size AS size_bytes", "origin"
+    )
 
 
 def as_export_files(files: Files) -> DataFrame:
     """Files in the columns of ``export_files``. Their ``folder`` is the whole path below the root, or ``.``."""
     return files.with_content().selectExpr(
-        "if(path = name, '.', left(path, length(path) - length(name) - 1)) AS folder",
+        f"if(path = name, '.', {FOLDER_OF_FILE}) AS folder",
         "name AS file_name",
         f"{_MODIFIED} AS written_at",
         f"{_TEXT} AS body",
@@ -63,14 +69,26 @@ def as_export_files(files: Files) -> DataFrame:
 def read_back(written: DataFrame, folder: str) -> DataFrame:
     """Add the ``body`` that each of the ``written`` CSV files, with a ``path`` and ``row_count``, has in ``folder``."""
     files = Files(Folder(folder), derive(written, size=f"row_count * {EXPORT_ROW_BYTES}"))
-    return derive(files.with_content(), body=_TEXT, written_at="cast(NULL AS timestamp_ntz)").drop("size", "content")
+    return derive(files.opened_by_tasks(), body=_TEXT, written_at="cast(NULL AS timestamp_ntz)").drop("size", "content")
 
 
-def as_log_lines(files: Files, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """The numbered lines of log files in UTF-8 or UTF-16, whatever their size.
+def as_log_lines(files: Files, split_bytes: int = SPLIT_BYTES, known_by: str = "name") -> DataFrame:
+    """The numbered lines of log files in UTF-8 or UTF-16, whatever their size. ``known_by`` is their ``file_name``."""
 
-    Most logs are one split. Of a longer one, the lines of each split are counted first, to number those of the next.
-    """
+    def described(logs: DataFrame, *content: str) -> DataFrame:
+        bus = F.coalesce(log_bus_digits("name"), F.lit(""))
+        logs = derive(logs, file_name=known_by, bus=bus, arrived_at=_MODIFIED)
+        return logs.select("file_name", "bus", "arrived_at", *content)
+
+    lines = content_lines(described(files.where(f"size <= {split_bytes}").with_content(), "content"))
+    long_logs = files.where(f"size > {split_bytes}")
+    if not long_logs.listing.isEmpty():
+        lines = lines.union(split_pieces(described(_in_pieces(long_logs, split_bytes), "first_line_no", "piece")))
+    return lines.select("file_name", "line_no", "line", "bus", "arrived_at")
+
+
+def _in_pieces(files: Files, split_bytes: int) -> DataFrame:
+    """The lines of each split are counted first, to number those of the next. Spark cannot split UTF-16."""
     root, tasks = files.root, files.task_count()
 
     def pieces(split: dict) -> Iterator[dict]:
@@ -86,13 +104,10 @@ def as_log_lines(files: Files, split_bytes: int = SPLIT_BYTES) -> DataFrame:
 
     splits = derive(files.listing, start=f"explode(sequence(0L, size, {split_bytes}L))", lines="0L")
     is_last = f"start + {split_bytes} > size"
-    if not splits.where(f"NOT {is_last}").isEmpty():
-        counted = map_files(splits.where(f"NOT {is_last}").repartition(tasks), count, splits.schema)
-        earlier = "sum(lines) OVER (PARTITION BY path ORDER BY start) - lines"
-        splits = materialize(derive(counted.union(splits.where(is_last)), lines=earlier))
-    decoded = map_files(splits.repartition(tasks), decode, f"name string, modified timestamp, {PIECE_SCHEMA}")
-    lines = split_pieces(derive(decoded, bus=F.coalesce(log_bus_digits("name"), F.lit("")), arrived_at=_MODIFIED))
-    return lines.selectExpr("name AS file_name", "line_no", "line", "bus", "arrived_at")
+    counted = map_files(splits.where(f"NOT {is_last}").repartition(tasks), count, splits.schema)
+    earlier = "sum(lines) OVER (PARTITION BY path ORDER BY start) - lines"
+    splits = materialize(derive(counted.union(splits.where(is_last)), lines=earlier))
+    return map_files(splits.repartition(tasks), decode, f"name string, path string, modified timestamp, {PIECE_SCHEMA}")
 
 
 def read_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,22 +115,34 @@ def read_share(spark: SparkSession, folder: str) -> DataFrame:
     return as_archives(list_files(spark, folder))
 
 
-def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The exported CSV files in a folder and below it."""
-    return as_export_files(list_files(spark, folder, recursive=True))
+def read_exports(spark: SparkSession, folder: str, fragments: Sequence[str] = ()) -> DataFrame:
+    """The exported CSV files in a folder and below it, or only in the folders whose paths contain all ``fragments``."""
+    return as_export_files(list_files(spark, folder, recursive=True, fragments=fragments))
 
 
 def read_logs(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The numbered lines of the logs in a folder, or in the folders that a pattern matches.
 
-    A log is known by its name, which gives its bus and must not occur in two of the folders.
+    A log is known by its name, which gives its bus. A name that occurs in two of the folders raises ``ValueError``.
+    """
+    files = list_files(spark, folder)
+    twice = summarize(files.listing, ["name"], one="min(path)", other="max(path)").where("one < other").first()
+    if twice:
+        raise ValueError(f"two logs have the same name: {twice.one} and {twice.other}")
+    return as_log_lines(files, split_bytes)
+
+
+def search_logs(spark: SparkSession, root: str, fragments: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`read_logs`, for audits: a log is known by its path, so that a name may occur in several folders.
+
+    With ``fragments``, the logs are those in the folders below ``root`` whose paths contain them all.
     """
-    return as_log_lines(list_files(spark, folder), split_bytes)
+    return as_log_lines(list_files(spark, root, bool(fragments), fragments), known_by="path")
 
 
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the yard sheets in a folder."""
-    return as_yard_rows(list_files(spark, folder))
+    """The rows of the yard sheets in a folder. A filter on ``service_date`` leaves the other sheets unopened."""
+    return as_yard_rows(list_files(spark, folder)).drop("path")
 
 
 def sheet_day() -> Column:
@@ -124,13 +151,13 @@ def sheet_day() -> Column:
 
 
 def as_yard_rows(files: Files) -> DataFrame:
-    """The rows of the sheets among the files, one sheet per day.
+    """The rows of the sheets among the files, one sheet per day, each with the ``path`` of its sheet.
 
     Cells are matched by each sheet's own header. ``row_id`` is made of the day and the row's number, so it
     stays the same when other sheets are added.
     """
     sheets = derive(files.with_content(), service_date=sheet_day()).selectExpr(
-        "service_date", f"{_MODIFIED} AS published_at", f"{_CSV_RECORDS} AS records"
+        "path", "service_date", f"{_MODIFIED} AS published_at", f"{_CSV_RECORDS} AS records"
     )
     dated = sheets.dropna(subset="service_date")
     headed = derive(dated, header=f"transform({_CSV_CELLS.format('get(records, 0)')}, name -> trim(name))")
@@ -143,6 +170,7 @@ def as_yard_rows(files: Files) -> DataFrame:
             f"nullif(get(cells, int(array_position(header, {sql_string(header)})) - 1), '') AS {column}"
             for column, header in SHEET_HEADERS.items()
         ),
+        "path",
     )
 
 
@@ -151,7 +179,7 @@ def read_fleet_lists(spark: SparkSession, folder: str) -> DataFrame:
 
     The depot is the first word of two capitals in a file's name, or else the name without its ending.
     """
-    lists = spark.read.schema("bus string").csv(Folder(folder).location, header=True, pathGlobFilter="*.csv")
+    lists = spark.read.schema("bus string").csv(literally(Folder(folder).location), header=True, pathGlobFilter="*.csv")
     code = r"nullif(regexp_extract(name, r'(?<![A-Za-z])[A-Z]{2}(?![A-Za-z])', 0), '')"
     named = lists.selectExpr("bus", "url_decode(replace(_metadata.file_name, '+', '%2B')) AS name")
     return named.selectExpr("bus", rf"coalesce({code}, regexp_replace(name, r'\.csv\z', '')) AS list_depot")
@@ -159,4 +187,4 @@ def read_fleet_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_depots(spark: SparkSession, path: str) -> DataFrame:
     """The depots, from a CSV file with a header and the columns code, depot and division."""
-    return spark.read.schema(SCHEMAS["depots"]).csv(Folder(path).location, header=True)
+    return spark.read.schema(SCHEMAS["depots"]).csv(literally(Folder(path).location), header=True)

@@ -1,77 +1,113 @@
-"""The files of a folder as rows, which can be filtered and joined before any file is opened.
+"""The files below a folder as rows, which can be filtered and joined before any file is opened.
 
-Spark's file sources pass over empty files and names that start with ``_`` or ``.``, and never notice that a file was
-replaced. Uploads may have any name and size and may come again, so tasks list and open them here.
+The tree is walked a level at a time, and the folders of a level are dealt out to tasks. Spark's own listing would not
+do: it passes over empty files and names that start with ``_`` or ``.``, and uploads may have any name and size.
 """
 
 from __future__ import annotations
 
+import fnmatch
+import math
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from fnmatch import fnmatchcase
+from functools import reduce
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from kerbline.functions.text import sql_string
 from kerbline.runtime import map_files, materialize
+from kerbline.sources.files import LISTING_SCHEMA, Files, listed_file
 from kerbline.storage import DRAFT_NAME, Folder
 
-LISTING_SCHEMA = "name string, path string, modified timestamp, size bigint"
+# On a mounted path each file's size and time take a call. A task makes this many, and hands the other names on.
+LOOKUPS_PER_TASK = 10_000
+TASKS_PER_CORE = 4
 
-TASK_BYTES = 64 * 1024 * 1024
-# Opening a file costs about as much as reading this many bytes.
-OPENING_BYTES = 64 * 1024
+_WILDCARD = re.compile(r"[*?\[]")
 
 
-@dataclass(frozen=True)
-class Files:
-    """Stored rows of ``LISTING_SCHEMA``, whose paths start from ``root``."""
-
-    root: Folder
-    listing: DataFrame
+def list_files(
+    spark: SparkSession,
+    location: str,
+    recursive: bool = False,
+    fragments: Sequence[str] = (),
+    changed_since: float | None = None,
+) -> Files:
+    """The files in a folder, or those that a pattern with ``*``, ``?`` or ``[]`` matches and those in such folders.
 
-    def task_count(self) -> int:
-        """How many tasks should share the reading."""
-        cost = self.listing.selectExpr(f"coalesce(sum(size + {OPENING_BYTES}), 0)").first()[0]
-        return max(cost // TASK_BYTES, self.listing.sparkSession.sparkContext.defaultParallelism)
+    A name that exists is taken literally. A location that names or matches nothing raises ``FileNotFoundError``.
 
-    def with_content(self) -> DataFrame:
-        """The listing with each file's ``content``. Spark applies filters on the other columns before it is read."""
-        root = self.root
+    With ``fragments``, a file counts only if the path of its folder, below the location, contains them all. With
+    ``changed_since``, in seconds since 1970, it counts only if it was written or moved in from then on. Other files
+    never become rows, and neither do the drafts of files that a job is still writing.
+    """
+    root, patterns = _root_and_patterns(location)
+    walk = _Walk(root, patterns, recursive, tuple(fragments), changed_since, LOOKUPS_PER_TASK)
+    places, levels = spark.range(0, 1, 1, 1).selectExpr("'folder' AS kind", "'' AS path"), []
+    while places is not None:
+        levels.append(materialize(map_files(places, walk.visit, f"{LISTING_SCHEMA}, kind string")))
+        places = _open_places(levels[-1])
+    if patterns and changed_since is None and (len(levels) < len(patterns) or levels[len(patterns) - 1].isEmpty()):
+        raise FileNotFoundError(f"nothing matches {location}")
+    return Files(root, reduce(DataFrame.union, levels).where("kind IS NULL").drop("kind"), walk.condition())
+
+
+def _root_and_patterns(location: str) -> tuple[Folder, list[str]]:
+    """The deepest folder of a location that exists as it is written, and the steps below it."""
+    steps = Folder(location).location.split("/")
+    fixed = next((depth for depth, step in enumerate(steps) if _WILDCARD.search(step)), len(steps) - 1)
+    for depth in range(len(steps), fixed - 1, -1):
+        if (root := Folder("/".join(steps[:depth]) + "/")).is_folder():
+            return root, steps[depth:]
+    raise FileNotFoundError(location)
 
-        def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for paths in batches:
-                for path in paths.to_pylist():
-                    yield pa.array([root.read(path)], pa.binary())
 
-        dealt = self.listing.repartition(self.task_count(), "path")
-        return dealt.withColumn("content", F.arrow_udf(read, "binary")("path"))
+def _open_places(level: DataFrame) -> DataFrame | None:
+    """The folders that a level has found and the names that it has not looked up, dealt out; None if there are none."""
+    n_folders, n_names = level.selectExpr("count_if(kind = 'folder')", "count_if(kind = 'name')").first()
+    most = TASKS_PER_CORE * level.sparkSession.sparkContext.defaultParallelism
+    tasks = min(n_folders + math.ceil(n_names / LOOKUPS_PER_TASK), most)
+    return level.where("kind IS NOT NULL").select("kind", "path").repartition(tasks, "path") if tasks else None
 
 
-def list_files(spark: SparkSession, location: str, recursive: bool = False) -> Files:
-    """The files in a folder, or those that a pattern with ``*``, ``?`` or ``[]`` matches and those in such folders.
-
-    Only the drafts of files that a job is still writing are left out.
-    """
-    steps = Folder(location).location.split("/")
-    fixed = next((depth for depth, step in enumerate(steps) if re.search(r"[*?\[]", step)), len(steps))
-    root = Folder("/".join(steps[:fixed]))
-    if not root.exists():
-        raise FileNotFoundError(root.location)
-
-    def files_in(folder: str, patterns: list[str]) -> Iterator[dict]:
-        for entry in root.entries(folder):
-            name, path = entry.base_name, posixpath.join(folder, entry.base_name)
-            if DRAFT_NAME.fullmatch(name) or (patterns and not fnmatchcase(name, patterns[0])):
+@dataclass(frozen=True)
+class _Walk:
+    root: Folder
+    patterns: list[str]
+    recursive: bool
+    fragments: tuple[str, ...]
+    changed_since: float | None
+    max_lookups: int
+
+    def visit(self, place: dict) -> Iterator[dict]:
+        """The wanted files at a place, and as rows with a ``kind``, the places that are still to be visited."""
+        if place["kind"] == "name":
+            yield from listed_file(place["path"], self.root.stamp(place["path"]), self.changed_since)
+            return
+        folder, lookups = place["path"], 0
+        patterns = self.patterns[folder.count("/") + bool(folder) :]
+        takes_files = len(patterns) <= 1 and all(fragment in folder for fragment in self.fragments)
+        for name, is_folder, stamp in self.root.scan(folder):
+            is_match = not patterns or name == patterns[0] or fnmatch.fnmatchcase(name, patterns[0])
+            if DRAFT_NAME.fullmatch(name) or not is_match:
                 continue
-            if entry.is_file and len(patterns) <= 1:
-                yield {"name": name, "path": path, "modified": entry.mtime, "size": entry.size}
-            elif entry.type == fs.FileType.Directory and (patterns or recursive):
-                yield from files_in(path, patterns[1:])
-
-    listing = map_files(spark.range(0, 1, 1, 1), lambda _: files_in("", steps[fixed:]), LISTING_SCHEMA)
-    return Files(root, materialize(listing))
+            path = posixpath.join(folder, name)
+            if is_folder and (patterns or self.recursive):
+                yield {"kind": "folder", "path": path}
+            elif takes_files and not is_folder:
+                lookups += stamp is None
+                if lookups > self.max_lookups:
+                    yield {"kind": "name", "path": path}
+                else:
+                    yield from listed_file(path, stamp or self.root.stamp(path), self.changed_since)
+
+    def condition(self) -> str | None:
+        """SQL that tells the listed files from the others in their folders, if there is any."""
+        if self.changed_since is not None or "[" in "".join(self.patterns[-1:]):
+            return None
+        if not self.patterns:
+            return "true"
+        like = re.sub(r"[%_\\]", r"\\\g<0>", self.patterns[-1]).replace("*", "%").replace("?", "_")
+        return f"size(split(path, '/')) > {len(self.patterns)} OR name LIKE {sql_string(like)}"

@@ -1,27 +1,29 @@
-"""Reading uploaded zip archives, given as rows of ``archive_name``, ``modified_at`` and ``body``.
+"""Reading uploaded zip archives, given as rows of ``archive_name``, ``modified_at`` and a ``body`` or an ``origin``.
 
 Spark has no zip codec, so members are inflated in Python workers. They are streamed, never held
 whole. An archive counts only if all of its entries unpack to their checksums; a bad one gives nothing
 and stops nothing. The task that checks an archive also unpacks it, so its bytes are never shuffled.
+An archive in a folder is read where it lies, and objects that are not named as zips are not opened.
 """
 
 from __future__ import annotations
 
 import hashlib
-import io
 import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kerbline.runtime import map_files
+from kerbline.runtime import as_table, map_files
 from kerbline.sources.decoding import PIECE_SCHEMA, split_pieces, text_pieces
+from kerbline.sources.files import Opener, content_column
 from kerbline.storage import Drafts
 
 CHUNK_BYTES = 1024 * 1024
@@ -40,9 +42,10 @@ _ZIP_ERRORS = (
     ValueError,
 )
 
+_ARCHIVE_SCHEMA = "archive_name string, modified_at timestamp_ntz, outcome string, problem string"
+_MEMBER_SCHEMA = "member_no int, member_name string"
 _CONTENTS_SCHEMA = (
-    "archive_name string, modified_at timestamp_ntz, outcome string, problem string,"
-    " member_no int, member_name string, size_bytes bigint, sha256 string, first_line_sha256 string, draft string"
+    f"{_ARCHIVE_SCHEMA}, {_MEMBER_SCHEMA}, size_bytes bigint, sha256 string, first_line_sha256 string, draft string"
 )
 
 
@@ -56,15 +59,50 @@ def archive_contents(archives: DataFrame, drafts: Drafts | None = None) -> DataF
     The outcome of those is ``skipped`` (not named as a zip), ``unreadable`` or ``empty``. With ``drafts``, each member
     is also written there, bytes unchanged, under the name in ``draft``.
     """
-    uploads = archives.select("archive_name", "modified_at", "body")
-    return map_files(uploads, partial(_list_contents, drafts=drafts), _CONTENTS_SCHEMA)
+    return _map_uploads(archives, partial(_unpack, drafts=drafts), _CONTENTS_SCHEMA)
 
 
 def member_lines(archives: DataFrame) -> DataFrame:
     """The numbered lines of all members of the readable zips. Members count from 1 in directory order."""
-    schema = f"archive_name string, member_no int, member_name string, {PIECE_SCHEMA}"
-    zips = archives.where(archives.archive_name.endswith(ZIP_ENDING)).select("archive_name", "body")
-    return split_pieces(map_files(zips, _decode_members, schema))
+    zips = archives.where(archives.archive_name.endswith(ZIP_ENDING))
+    return split_pieces(_map_uploads(zips, _decode, f"archive_name string, {_MEMBER_SCHEMA}, {PIECE_SCHEMA}"))
+
+
+def contents_and_lines(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The outcomes and members of :func:`archive_contents`, and :func:`member_lines`, stored from a single reading.
+
+    Both have an ``upload_no``, which tells the archives apart.
+    """
+    schema = f"upload_no bigint, {_ARCHIVE_SCHEMA}, {_MEMBER_SCHEMA}, {PIECE_SCHEMA}"
+    rows = _map_uploads(archives.withColumn("upload_no", F.monotonically_increasing_id()), _decode, schema, "upload_no")
+    rows = as_table(split_pieces(rows.fillna("", "piece")))
+    return rows.where("outcome IS NOT NULL").drop("line_no", "line"), rows.where("outcome IS NULL")
+
+
+def _map_uploads(
+    archives: DataFrame, read: Callable[[zipfile.ZipFile], Iterable[dict]], schema: str, *also: str
+) -> DataFrame:
+    """What ``read`` makes of each zip, or one row that says why there is nothing. It must fail before its first row."""
+    opener = Opener()
+
+    def outcomes(upload: dict) -> Iterator[dict]:
+        if not upload["archive_name"].endswith(ZIP_ENDING):
+            yield {"outcome": "skipped"}
+            return
+        with opener(upload) as stream:
+            try:
+                with _reading():
+                    archive = zipfile.ZipFile(stream)
+                _check(archive, filter(zipfile.ZipInfo.is_dir, archive.infolist()))
+                yield from read(archive) if any(_members(archive)) else [{"outcome": "empty"}]
+            except _Unreadable as error:
+                yield {"outcome": "unreadable", "problem": str(error)}
+
+    def handle(upload: dict) -> Iterator[dict]:
+        return ({name: upload[name] for name in kept} | row for row in outcomes(upload))
+
+    kept = ["archive_name", "modified_at", *also]
+    return map_files(archives.select(*kept, content_column(archives)), handle, schema)
 
 
 @contextmanager
@@ -75,11 +113,6 @@ def _reading() -> Iterator[None]:
         raise _Unreadable(ascii(error)) from error
 
 
-def _opened(upload: dict) -> zipfile.ZipFile:
-    with _reading():
-        return zipfile.ZipFile(io.BytesIO(upload["body"]))
-
-
 def _chunks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes]:
     with _reading(), archive.open(entry) as content:
         yield from iter(partial(content.read, CHUNK_BYTES), b"")
@@ -96,29 +129,18 @@ def _members(archive: zipfile.ZipFile) -> Iterator[tuple[dict, zipfile.ZipInfo]]
     return (({"member_no": number, "member_name": entry.filename}, entry) for number, entry in enumerate(entries, 1))
 
 
-def _decode_members(upload: dict) -> Iterator[dict]:
-    try:
-        archive = _opened(upload)
-        _check(archive, archive.infolist())
-    except _Unreadable:
-        return
+def _decode(archive: zipfile.ZipFile) -> Iterator[dict]:
+    """For each member, a row with its outcome and then one for each piece of its text."""
+    _check(archive, (entry for _, entry in _members(archive)))
     for member, entry in _members(archive):
+        yield member | {"outcome": "extracted"}
         with archive.open(entry) as content:
-            for piece in text_pieces(content):
-                yield {"archive_name": upload["archive_name"], **member, **piece}
+            yield from (member | piece for piece in text_pieces(content))
 
 
-def _list_contents(upload: dict, drafts: Drafts | None) -> list[dict]:
-    origin = {"archive_name": upload["archive_name"], "modified_at": upload["modified_at"]}
-    if not upload["archive_name"].endswith(ZIP_ENDING):
-        return [{**origin, "outcome": "skipped"}]
-    try:
-        archive = _opened(upload)
-        _check(archive, filter(zipfile.ZipInfo.is_dir, archive.infolist()))
-        members = [member | _unpacked(_chunks(archive, entry), drafts) for member, entry in _members(archive)]
-    except _Unreadable as error:
-        return [{**origin, "outcome": "unreadable", "problem": str(error)}]
-    return [{**origin, "outcome": "extracted", **member} for member in members] or [{**origin, "outcome": "empty"}]
+def _unpack(archive: zipfile.ZipFile, drafts: Drafts | None) -> list[dict]:
+    unpacked = (member | _unpacked(_chunks(archive, entry), drafts) for member, entry in _members(archive))
+    return [member | {"outcome": "extracted"} for member in unpacked]
 
 
 def _unpacked(chunks: Iterator[bytes], drafts: Drafts | None) -> dict:

@@ -2,25 +2,46 @@
 
 from __future__ import annotations
 
+import errno
+import io
 import os
 import posixpath
 import re
+import stat
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import cached_property
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
+READ_BUFFER_BYTES = 256 * 1024
 WRITE_BUFFER_BYTES = 64 * 1024
 
 # The names of files and folders that are still being written.
 DRAFT_NAME = re.compile(r"\.[0-9a-f]{32}\.tmp")
 
 
+class StorageError(Exception):
+    """A file could not be read. It is no ``OSError``, which decoders raise, and catch, for damaged content."""
+
+
+class Stamp(NamedTuple):
+    """A file's size, when it was written, and when it was last written or moved, as far as the storage tells."""
+
+    size: int
+    modified_ms: int
+    changed_ms: int
+
+
+def literally(location: str) -> str:
+    """A location as Spark's readers must be given it, since they take some characters for wildcards."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", location)
+
+
 def _draft_name() -> str:
     return f".{uuid.uuid4().hex}.tmp"
 
@@ -52,6 +73,11 @@ class Folder:
             return fs.LocalFileSystem(), "/" + self.location.removeprefix("file:").lstrip("/")
         return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", self.location), safe=":/@"))
 
+    @property
+    def path(self) -> str:
+        """The folder's path within its file system, without a slash at the end."""
+        return posixpath.normpath("/" + re.sub(r"\A[^:]+:(//[^/]*)?/*", "", self.location)).rstrip("/")
+
     def _locate(self, name: str) -> tuple[fs.FileSystem, str]:
         system, root = self._mount
         if name.startswith("/") or ".." in name.split("/"):
@@ -62,6 +88,22 @@ class Folder:
         system, path = self._locate(name)
         return system.get_file_info(path).type != fs.FileType.NotFound
 
+    def is_folder(self) -> bool:
+        system, path = self._locate("")
+        return system.get_file_info(path).type == fs.FileType.Directory
+
+    def stamp(self, name: str) -> Stamp | None:
+        """None unless there is a plain file of that name."""
+        system, path = self._locate(name)
+        if not isinstance(system, fs.LocalFileSystem):
+            return _stamp(system.get_file_info(path))
+        with suppress(FileNotFoundError):
+            found = os.stat(path)
+            if stat.S_ISREG(found.st_mode):
+                modified, moved = found.st_mtime_ns // 10**6, found.st_ctime_ns // 10**6
+                return Stamp(found.st_size, modified, max(modified, moved))
+        return None
+
     def size(self, name: str) -> int:
         system, path = self._locate(name)
         return system.get_file_info(path).size
@@ -71,13 +113,23 @@ class Folder:
         system, path = self._locate(name)
         return system.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
+    def scan(self, name: str = "") -> Iterator[tuple[str, bool, Stamp | None]]:
+        """Each name in a subfolder, whether it is a folder, and a file's stamp if that comes without asking."""
+        system, path = self._locate(name)
+        if isinstance(system, fs.LocalFileSystem):
+            with suppress(FileNotFoundError), os.scandir(path) as found:
+                yield from ((entry.name, entry.is_dir(), None) for entry in found)
+        else:
+            yield from ((info.base_name, not info.is_file, _stamp(info)) for info in self.entries(name))
+
     def open(self, name: str) -> BinaryIO:
-        """Open a file for reading from any position."""
+        """Open a file for reading from any position. Only the ranges that are read are fetched."""
         system, path = self._locate(name)
-        return system.open_input_file(path)
+        return io.BufferedReader(_Ranges(system.open_input_file(path)), READ_BUFFER_BYTES)
 
     def read(self, name: str) -> bytes:
-        with self.open(name) as stream:
+        system, path = self._locate(name)
+        with system.open_input_file(path) as stream:
             return stream.read()
 
     @contextmanager
@@ -147,6 +199,44 @@ class Drafts(OwnFolder):
             system.move(self._locate(draft)[1], path)
 
 
+class _Ranges(io.RawIOBase):
+    """A stored file that can be positioned like a local one, even beyond its end."""
+
+    def __init__(self, file: NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError(errno.EINVAL, "a position before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._size - self._position)
+        try:
+            data = self._file.read_at(wanted, self._position) if wanted > 0 else b""
+        except OSError as error:
+            raise StorageError(str(error)) from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
+def _stamp(info: fs.FileInfo) -> Stamp | None:
+    return Stamp(info.size, info.mtime_ns // 10**6, info.mtime_ns // 10**6) if info.is_file else None
+
+
 def _new_file(system: fs.FileSystem, path: str) -> BinaryIO:
     system.create_dir(posixpath.dirname(path))
     return system.open_output_stream(path, compression=None, buffer_size=WRITE_BUFFER_BYTES)

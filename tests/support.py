@@ -17,6 +17,8 @@ from kerbline.sources.tables import SCHEMAS
 
 # A step from a position to "no fix" is thousands of miles in a second, so a micrometre shows in these.
 LOOSE_COLUMNS = {"gps_acceleration": 1e-4, "gps_g_force": 1e-4, "gps_g_force_g": 1e-4}
+# These show values to a reader, in whatever way Spark prints them.
+SHOWN_COLUMNS = ("stored", "expected")
 
 
 def arrow_of(rows, schema):
@@ -31,6 +33,10 @@ def rows_of(frame):
     return frame.toArrow().to_pylist() if isinstance(frame, DataFrame) else list(frame)
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def sql_rows(name, folder):
     """What the SQL definition of a query gives on the tables in a folder."""
     with duckdb.connect(config={"threads": 2}) as database:

@@ -2,19 +2,26 @@
 
 import hashlib
 import io
+import random
+import re
+import zipfile
 from datetime import date, datetime
 
 import pytest
 
-from kerbline.operators.archives import uploads_by_depot
+from kerbline import storage
+from kerbline.operators.archives import archive_outcomes
 from kerbline.operators.exports import in_folders
 from kerbline.operators.shifts import shift_windows
+from kerbline.plans import ingest
 from kerbline.sources import decoding, folders, zips
+from kerbline.sources.files import MAX_SCANNED_FILES_SETTING
 from kerbline.sources.tables import SCHEMAS
 from kerbline.storage import Folder
+from tests.brute import expected_rows
 from tests.brute.files import decoded_lines
 from tests.oddities import NOON, zipped
-from tests.support import assert_same_rows, frame_of, rows_of, write_tree
+from tests.support import assert_same_rows, files_in, frame_of, plan_of, rows_of, settings, write_tree
 
 LOG = "OnboardLog0000481240424.txt"
 
@@ -86,12 +93,12 @@ def test_fleet_lists_take_their_depot_from_the_name(spark, tmp_path):
 
 def test_empty_files_are_listed_too(spark, tmp_path):
     write_tree(tmp_path, {"Run 1/a b.csv": "x\n", "Run 1/empty.csv": "", "Run 2/a b.csv": "y"})
-    share = folders.read_share(spark, f"{tmp_path}/Run 1").drop("modified_at")
-    assert sorted(map(tuple, share.collect())) == [("a b.csv", b"x\n"), ("empty.csv", b"")]
     exports = folders.read_exports(spark, str(tmp_path)).drop("written_at")
     assert sorted(map(tuple, exports.collect())) == [
         ("Run 1", "a b.csv", "x\n"), ("Run 1", "empty.csv", ""), ("Run 2", "a b.csv", "y")
     ]
+    ingest.set_aside_archives(folders.read_share(spark, f"{tmp_path}/Run 1"), "", f"{tmp_path}/kept", f"{tmp_path}/no")
+    assert files_in(tmp_path / "kept") == {"a b.csv": b"x\n", "empty.csv": b""}
 
 
 def test_hidden_names_are_listed_but_unfinished_drafts_are_not(spark, tmp_path):
@@ -114,5 +121,64 @@ def test_files_that_a_job_passes_over_by_name_are_not_opened(spark, tmp_path):
     share, exports = folders.read_share(spark, f"{tmp_path}/share"), folders.read_exports(spark, str(tmp_path))
     for name in others:
         (tmp_path / name).unlink()
-    assert [row["body"] for row in rows_of(uploads_by_depot(share, fleet, day, day))] == [b"x"]
+    ingest.select_archives(share, fleet, day, day, f"{tmp_path}/selected")
+    assert files_in(tmp_path / "selected") == {f"AA/{LOG}.zip": b"x"}
     assert [row["body"] for row in rows_of(in_folders(exports, "Cur"))] == ["y"]
+
+
+def test_ordinary_logs_are_numbered_without_python_or_a_shuffle(spark, tmp_path):
+    logs = {LOG: b"a\nb\n", "wide.txt": "c\nd".encode("utf-16"), "empty.txt": b"", "diag/unit.cfg": b"no log"}
+    lines = folders.read_logs(spark, write_tree(tmp_path, logs))
+    assert not re.search("Python|Arrow|Exchange", plan_of(lines))
+    assert sorted((row["line_no"], row["line"]) for row in rows_of(lines)) == [(1, "a"), (1, "c"), (2, "b"), (2, "d")]
+
+
+def test_built_in_functions_decode_damaged_bytes_as_python_does(spark):
+    rng = random.Random(0)
+    marks = [b"", b"\xef\xbb\xbf", b"\xff\xfe", b"\xfe\xff"]
+    bytes_ = b"\0\0\n\na\x80\x90\xa0\xc2\xd8\xdc\xe0\xed\xf0\xf4\xfe\xff"
+    files = [{"no": n, "content": marks[n % 4] + bytes(rng.choices(bytes_, k=n % 13))} for n in range(5000)]
+    lines = decoding.content_lines(frame_of(spark, files, "no int, content binary"))
+    assert_same_rows(lines, [{"no": file["no"], **line} for file in files for line in decoded_lines(file["content"])])
+
+
+def test_files_are_the_same_whether_spark_scans_them_or_tasks_open_them(spark, tmp_path):
+    names = ["a.csv", "_b.csv", "1:2.csv", "é %20+#?.csv", "{x}/[y].csv", "day=1/c.csv", "_old/d.csv", "day=1/.e/f.csv"]
+    folder = write_tree(tmp_path / "runs [old] 100%", {name: name for name in names})
+    scanned = folders.read_exports(spark, folder)
+    with settings(spark, {MAX_SCANNED_FILES_SETTING: 2}):
+        opened = folders.read_exports(spark, folder)
+    assert "binaryFile" in plan_of(scanned) and "binaryFile" not in plan_of(opened)
+    assert_same_rows(scanned, opened)
+    assert sorted(row["body"] for row in rows_of(scanned)) == sorted(names)
+
+
+def test_archives_in_a_folder_are_streamed_and_other_objects_are_not_opened(spark, odd, tmp_path):
+    write_tree(tmp_path, {row["archive_name"]: row["body"] for row in odd.log_archives})
+    share = folders.read_share(spark, str(tmp_path))
+    for path in tmp_path.iterdir():
+        if path.suffix != ".zip":
+            path.unlink()
+    contents, lines = zips.archive_contents(share), zips.member_lines(share)
+    assert not re.search("body|content|binary", plan_of(contents) + plan_of(lines))
+    assert_same_rows(archive_outcomes(contents), expected_rows("stream_extract_archives", odd))
+    assert_same_rows(lines, expected_rows("archive_lines", odd))
+
+
+def test_an_archive_of_gigabytes_costs_only_what_is_read_of_it(spark, tmp_path):
+    with (tmp_path / "sparse.zip").open("wb") as archive:
+        archive.seek(3 * 2**30)
+        archive.write(zipped((LOG, "last\n")))
+    assert [row["line"] for row in rows_of(zips.member_lines(folders.read_share(spark, str(tmp_path))))] == ["last"]
+
+
+def test_a_failing_storage_is_not_taken_for_a_damaged_archive():
+    class Unreachable(io.BytesIO):
+        def size(self):
+            return 100
+
+        def read_at(self, *_):
+            raise OSError("timed out on purpose")
+
+    with pytest.raises(storage.StorageError), zips._reading():
+        zipfile.ZipFile(io.BufferedReader(storage._Ranges(Unreachable())))
