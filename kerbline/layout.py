@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 DIVISIONS_SETTING = "spark.kerbline.divisions"
 DEFAULT_DIVISIONS = "Harbor,Uplands,Old Town,Lakes North,Lakes South,Outer Isle"
 
+# The column by which tables of curated records are partitioned. It is not published.
+DAY_COLUMN = "log_date"
+
 
 class Field(NamedTuple):
     """A published value: its name in tables, its name in CSV files and its Spark type."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ from kerbline.runtime import broadcast_if_small, concurrently, materialize
 # What older results hold in place of the name and division of an unknown depot.
 UNKNOWN_DEPOT_TEXT = "0.0"
 
+# Yard rows, or what fetches those of the days in a one-column frame.
+Sheets = DataFrame | Callable[[DataFrame], DataFrame]
+
 _EARLY_COLUMNS = ["lat", "lon", "heading", "speed", "acceleration", "uts_depot", "depot", "division"]
 
 
@@ -32,9 +37,10 @@ def find_trips(lines: DataFrame, yard_rows: DataFrame) -> LogTrips:
     return LogTrips(file_trips(log_dates(lines), yard_rows))
 
 
-def trips_on(dates: DataFrame, yard_rows: DataFrame) -> LogTrips:
+def trips_on(dates: DataFrame, sheets: Sheets) -> LogTrips:
     """The trips for the stored dates of some logs. Only the sheets of those days are read."""
-    return LogTrips(file_trips(dates, on_days(yard_rows, "service_date", dates.select("log_date"))))
+    days = dates.select("log_date")
+    return LogTrips(file_trips(dates, sheets(days) if callable(sheets) else on_days(sheets, "service_date", days)))
 
 
 def curate(lines: DataFrame, trips: LogTrips, depots: DataFrame, cleaner: Cleaner = Cleaner()) -> DataFrame:

@@ -6,19 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from kerbline.functions.columns import derive, on_days, summarize
-from kerbline.layout import early_fields
+from kerbline.functions.columns import derive, summarize
+from kerbline.functions.names import log_date
+from kerbline.layout import DAY_COLUMN, early_fields
 from kerbline.operators import curation
 from kerbline.operators.anomalies import Cleaner
 from kerbline.operators.attribution import LogTrips
 from kerbline.operators.audits import failed_file_report
-from kerbline.operators.parsing import parse_lines, screen_lines, skipped_lines
-from kerbline.operators.shifts import file_trips, unmatched_log_dates
+from kerbline.operators.parsing import log_dates, parse_lines, screen_lines, skipped_lines
+from kerbline.operators.shifts import file_trips, shift_windows, unmatched_log_dates
 from kerbline.plans.publish import load_published, publish_trips
 from kerbline.runtime import broadcast_if_small, concurrently, materialize
 from kerbline.sinks.csv import OPERATOR_FILE, write_csv, write_operator_folders
-from kerbline.sinks.parquet import write_parquet
-from kerbline.sinks.store import Store
+from kerbline.sinks.parquet import write_by_day, write_parquet
+from kerbline.sinks.store import Store, day_zone
 from kerbline.storage import new_folder
 
 # The first parser version has trips of any length, so its CSV parts go by line numbers.
@@ -36,7 +37,7 @@ def curate_logs(
 ) -> DataFrame:
     """The main job. Fills the new folder ``output`` and returns the curated table.
 
-    * ``curated``: the cleaned per-second records of every trip (Parquet);
+    * ``curated``: the cleaned per-second records of every trip (Parquet, partitioned by ``log_date``, their day);
     * ``quarantine``: the lines that could not be parsed, with the reason (Parquet);
     * ``unmatched_dates``: the dates within logs that have no usable shift (CSV).
     """
@@ -45,7 +46,7 @@ def curate_logs(
 
     def write_curated() -> DataFrame:
         trips = LogTrips(file_trips(dates, yard_rows))
-        return write_parquet(curation.curate(lines, trips, depots, cleaner), f"{output}/curated")
+        return _write_curated(curation.curate(lines, trips, depots, cleaner), dates, output)
 
     return concurrently(
         lines.sparkSession,
@@ -60,7 +61,7 @@ def curate_logs_strict(lines: DataFrame, yard_rows: DataFrame, depots: DataFrame
     output = new_folder(output)
     failed = materialize(failed_file_report(lines).where("outcome = 'failed'"))
     write_csv(failed.select("file_name", "reason", "error_line_no"), f"{output}/failed_files")
-    return write_parquet(curation.curate_strictly(lines, failed, yard_rows, depots), f"{output}/curated")
+    return _write_curated(curation.curate_strictly(lines, failed, yard_rows, depots), log_dates(lines), output)
 
 
 def curate_logs_framework_only(lines: DataFrame, yard_rows: DataFrame, depots: DataFrame, output: str) -> DataFrame:
@@ -98,7 +99,7 @@ def publish_operator_files(
 def curate_into(
     store: Store,
     lines: DataFrame,
-    yard_rows: DataFrame,
+    yard_rows: curation.Sheets,
     depots: DataFrame,
     cleaner: Cleaner = Cleaner(),
     logs: DataFrame | None = None,
@@ -107,7 +108,7 @@ def curate_into(
     """Within a commit, replace what the store holds of these logs, and return their new records.
 
     The store's tables are ``curated``, ``quarantine``, the logs ``waiting`` for a shift, and ``log_dates`` and
-    ``trips``, by which late shifts find their logs. ``logs`` lists each ``file_name`` if some have no lines. With
+    ``logs_by_day``, by which late shifts find their logs. ``logs`` lists each ``file_name`` if some have no lines. With
     ``publish_to``, the logs' CSV files are written there as by :func:`publish_operator_files`.
     """
     key = ["file_name"]
@@ -128,7 +129,7 @@ def curate_into(
 def publish_and_load(
     store: Store,
     lines: DataFrame,
-    yard_rows: DataFrame,
+    yard_rows: curation.Sheets,
     depots: DataFrame,
     logs: DataFrame,
     output: str,
@@ -147,21 +148,23 @@ def publish_and_load(
 
 
 def _register_logs(store: Store, logs: DataFrame, dates: DataFrame, skipped: DataFrame, trips: LogTrips) -> None:
-    key = ["file_name"]
+    """A log's dates are kept twice: by the day in its name, and by themselves, since they may be any."""
+    key, by_name = ["file_name"], day_zone(log_date("file_name"))
+    days = dates.select(*key, "log_date")
+    if store.has("log_dates"):
+        days = days.union(store.lookup("log_dates", logs, by_name).select(*days.columns))
     concurrently(
         store.spark,
         lambda: store.replace("quarantine", skipped, key, logs),
-        lambda: store.replace("log_dates", dates, key, logs),
-        lambda: store.replace("trips", trips.rows.drop("trip_id"), key, logs),
+        lambda: store.replace("log_dates", dates, key, logs, by_name),
+        lambda: store.replace("logs_by_day", dates, days.columns, days, day_zone("log_date")),
         lambda: store.replace("waiting", dates.select(*key).subtract(trips.rows.select(*key)), key, logs),
     )
 
 
-def logs_with_other_trips(store: Store, yard_rows: DataFrame, days: DataFrame) -> DataFrame:
-    """The stored logs that have gained, lost or changed a trip on one of the ``days``, going by ``yard_rows``."""
-    wanted = file_trips(on_days(store.read("log_dates"), "log_date", days), on_days(yard_rows, "service_date", days))
-    both = wanted.unionByName(on_days(store.read("trips"), "service_date", days))
-    return both.groupBy(*both.columns).count().where("count = 1").select("file_name").distinct()
+def logs_on(store: Store, bus_days: DataFrame) -> DataFrame:
+    """The stored logs with records of a given ``bus_id`` and ``log_date``. Only these days are read."""
+    return store.lookup("logs_by_day", bus_days, day_zone("log_date")).select("file_name").distinct()
 
 
 def backfill_late_shifts(
@@ -182,7 +185,7 @@ def backfill_late_shifts(
         return summarize(store.read("curated"), ["file_name"], **counts)
 
     before = sizes("before")
-    affected = materialize(file_trips(store.read("log_dates"), late_rows).select("file_name").distinct())
+    affected = materialize(logs_on(store, shift_windows(late_rows).selectExpr("bus_id", "service_date AS log_date")))
     affected_lines = lines.join(broadcast_if_small(affected), "file_name", "left_semi")
     with store.commit():
         curate_into(store, affected_lines, yard_rows, depots, cleaner)
@@ -190,6 +193,10 @@ def backfill_late_shifts(
     return changes.select("file_name", "trips_before", "trips_after", "rows_before", "rows_after")
 
 
+def _write_curated(records: DataFrame, dates: DataFrame, output: str) -> DataFrame:
+    return write_by_day(records, f"{output}/curated", dates.select("log_date").distinct().count()).drop(DAY_COLUMN)
+
+
 def _with_quarantine(lines: DataFrame, output: str, records: Callable[[], DataFrame]) -> DataFrame:
     return concurrently(
         lines.sparkSession,

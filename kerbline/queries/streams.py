@@ -9,7 +9,7 @@ from kerbline.runtime import scratch_folder
 from kerbline.sinks.store import Store
 from kerbline.sources.tables import read_table, read_tables, stream_table
 from kerbline.streaming import files, monitors
-from kerbline.streaming.arrivals import Inbox
+from kerbline.streaming.arrivals import Inbox, TableRows
 
 
 def _new_store(spark: SparkSession) -> Store:
@@ -38,13 +38,14 @@ def stream_curate_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_publish_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack, curate and publish each upload as it arrives, and describe the operator files that are left."""
     yard_rows, depots = read_tables(spark, data_dir, "yard_rows", "depots")
-    inbox, output = _inbox_with(spark, data_dir, "log_archives"), scratch_folder(spark, "published")
-    return files.publish_arriving_uploads(inbox, lambda: yard_rows, depots, output, _new_store(spark))
+    uploads, output = TableRows(stream_table(spark, data_dir, "log_archives")), scratch_folder(spark, "published")
+    return files.publish_arriving_uploads(uploads, lambda: yard_rows, depots, output, _new_store(spark))
 
 
 def stream_logs_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate, publish and load while both logs and yard rows arrive, and return the main columns of the table."""
-    logs, sheets = (_inbox_with(spark, data_dir, table) for table in ("log_lines", "yard_rows"))
+    # A log's lines may lie in any of the table's files, so only an inbox can have each log arrive whole.
+    logs, sheets = _inbox_with(spark, data_dir, "log_lines"), TableRows(stream_table(spark, data_dir, "yard_rows"))
     depots, output = read_table(spark, data_dir, "depots"), scratch_folder(spark, "published")
     rows = files.load_arriving_logs(logs, sheets, depots, output, _new_store(spark))
     driving = ["lat", "lon", "heading", "speed", "gps_speed", "map_grouping", "map_grouping_unique"]

@@ -1,14 +1,30 @@
-"""Plain Parquet output."""
+"""Parquet output: plain, or with a folder for each day."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from kerbline.storage import Folder
+from kerbline.functions.columns import derive
+from kerbline.layout import DAY_COLUMN
+from kerbline.storage import Folder, literally
 
+# A task writes a file for each day that it has rows of. With more days than this, the files would be too small.
+MAX_DAYS_PER_TASK = 16
 
-def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
+
+def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write rows to a new folder and return them as stored there."""
     location = Folder(folder).location
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    rows.write.parquet(location, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literally(location))
+
+
+def write_by_day(records: DataFrame, folder: str, n_days: int) -> DataFrame:
+    """Like :func:`write_parquet`, partitioned by the day of ``ts`` as an added ``DAY_COLUMN``.
+
+    ``n_days`` is how many days the records have at most. Those of a week or two are written by the tasks that hold
+    them. Those of a longer period are first gathered by day, and a large day is still shared among tasks.
+    """
+    dated = derive(records, **{DAY_COLUMN: "date(ts)"})
+    gathered = dated.hint("rebalance", DAY_COLUMN) if n_days > MAX_DAYS_PER_TASK else dated
+    return write_parquet(gathered, folder, DAY_COLUMN)

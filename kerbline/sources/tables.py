@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.layout import DAY_COLUMN, curated_fields
+from kerbline.storage import Folder, literally
+
 SCHEMAS = {
     "log_archives": "archive_name string, modified_at timestamp_ntz, body binary",
     "log_lines": "file_name string, line_no bigint, line string, bus string, arrived_at timestamp_ntz",
@@ -38,6 +43,14 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def read_curated_days(spark: SparkSession, folder: str, first_day: date, last_day: date) -> DataFrame:
+    """The records of some days, both included, in the table of a curation run. No file of another day is opened."""
+    columns = ", ".join(f"{field.column} {field.type}" for field in curated_fields())
+    reader = spark.read.schema(f"file_name string, row_id bigint, {columns}, {DAY_COLUMN} date")
+    records = reader.parquet(literally(Folder(folder).location))
+    return records.where(f"{DAY_COLUMN} BETWEEN DATE '{first_day}' AND DATE '{last_day}'").drop(DAY_COLUMN)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table's files as a stream. Unless a file count is given, batches are sized to the cluster."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(**_stream_options(spark, files_per_batch))

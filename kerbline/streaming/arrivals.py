@@ -1,36 +1,69 @@
-"""Where the file-triggered jobs get whole objects from: somebody else's folder, or their own inbox.
+"""Where the file-triggered jobs get their input from: a table's files, somebody else's folder, or their own inbox.
 
-Either way an object is announced by a notice once it is whole. The notices are the stream, one file of them per
-batch, and a batch then fetches the objects that it was told of.
+In a folder or an inbox, an object is announced by a notice once it is whole. The notices are the stream, one file of
+them per batch, and a batch then fetches the objects that it was told of.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import replace
-from datetime import UTC, datetime
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
+from time import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import derive, matching
 from kerbline.functions.names import log_date
 from kerbline.runtime import broadcast_if_small, materialize
 from kerbline.sinks.store import Store, day_zone
-from kerbline.sources.listing import LISTING_SCHEMA, Files, list_files
+from kerbline.sources.files import LISTING_SCHEMA, Files
+from kerbline.sources.folders import sheet_day
+from kerbline.sources.listing import list_files
 from kerbline.sources.tables import SCHEMAS
 from kerbline.storage import Folder, OwnFolder
 
 # A backlog is taken in batches that give each core about this many tasks of reading.
 TASKS_PER_CORE = 8
-# The name of the object that a row of each input table belongs to. A day's yard rows are named like its sheet.
-OBJECT_NAMES = {"log_archives": "archive_name", "log_lines": "file_name", "yard_rows": "concat(service_date, '.csv')"}
+# The name of the object that a row of each input table belongs to.
+OBJECT_NAMES = {"log_archives": "archive_name", "log_lines": "file_name"}
 
 
 class Arrivals(ABC):
-    """A source of objects that arrive whole. Its notices are rows of ``LISTING_SCHEMA``, kept in ``notices``."""
+    """A source of input. Each batch of its stream says what has arrived."""
+
+    @abstractmethod
+    def stream(self) -> DataFrame:
+        """A stream with one row per arrival."""
+
+    def poll(self) -> None:
+        """Put into the stream what came unannounced."""
+
+    def take(self, batch: DataFrame) -> DataFrame:
+        """Within the commit of a batch, those of its rows that call for work."""
+        return batch
+
+    def fetch(self, batch: DataFrame) -> DataFrame:
+        """The content of what has arrived."""
+        return batch
+
+
+class TableRows(Arrivals):
+    """A stream of rows that are each whole in themselves, such as archives or yard rows. Nothing is copied."""
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+
+    def stream(self) -> DataFrame:
+        return self._rows
+
+
+class Objects(Arrivals):
+    """Objects that can be fetched again. Their notices are rows of ``LISTING_SCHEMA``, kept in ``notices``."""
 
     def __init__(self, spark: SparkSession, notices: str):
         self.spark = spark
@@ -38,24 +71,12 @@ class Arrivals(ABC):
         self.notices.write("_keep", b"")
 
     def stream(self) -> DataFrame:
-        """A stream with one notice per object."""
         reader = self.spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", 1)
         return reader.parquet(self.notices.location)
 
-    def poll(self) -> None:
-        """Announce the objects that came unannounced."""
-
-    def take(self, batch: DataFrame) -> DataFrame:
-        """Within the commit of a batch, those of its notices that call for work."""
-        return batch
-
     @abstractmethod
-    def present(self) -> DataFrame:
-        """Notices of all objects that can be fetched."""
-
-    @abstractmethod
-    def fetch(self, notices: DataFrame) -> DataFrame:
-        """The content of the objects."""
+    def named(self, names: DataFrame) -> DataFrame:
+        """Notices of the objects that are still there, of those that the one column of ``names`` lists."""
 
     def clear(self, batch: DataFrame, names: DataFrame) -> None:
         """Be done with those of a batch's objects that the one column of ``names`` lists."""
@@ -67,44 +88,78 @@ class Arrivals(ABC):
         notices.repartition(batches, "path").write.parquet(self.notices.location, mode="append")
 
 
-class WatchedFolder(Arrivals):
+@dataclass(frozen=True)
+class Polling:
+    """How a watched folder finds what is new.
+
+    A poll looks only at the files that were written or moved in since ``slack`` before the last one, which allows for
+    slow uploads and for clocks that differ. Some storage keeps no trace of a move, so every ``sweep`` it looks at all.
+    """
+
+    slack: timedelta = timedelta(minutes=15)
+    sweep: timedelta = timedelta(days=1)
+
+
+class WatchedFolder(Objects):
     """A folder that others move files into, which ``read`` turns into rows. No file is ever removed.
 
-    A file counts as new whenever its modification time or size is. The store's ``table`` lists those that were taken.
+    A file counts as new whenever its modification time or size is. The store's ``table`` lists those that were taken,
+    by the day in their names, and a poll reads only the days of the files that it looks at.
     """
 
     def __init__(
-        self, store: Store, table: str, folder: str, read: Callable[[Files], DataFrame], recursive: bool = False
+        self,
+        store: Store,
+        table: str,
+        folder: str,
+        read: Callable[[Files], DataFrame],
+        recursive: bool = False,
+        polling: Polling = Polling(),
     ):
         super().__init__(store.spark, f"{store.folder.location}/_notices/{table}")
         self._store, self._table, self._read = store, table, read
-        self._list = lambda: list_files(store.spark, folder, recursive)
+        self._folder, self._recursive, self._polling = folder, recursive, polling
 
     def poll(self) -> None:
-        self._files = self._list()
-        news = self._files.listing
-        if self._store.has(self._table):
-            news = materialize(news.subtract(self._store.read(self._table)))
-        if not news.isEmpty():
-            self._announce(news, self._batch_count(replace(self._files, listing=news).task_count()))
-
-    def present(self) -> DataFrame:
-        """Notices of all files that the last poll saw."""
-        return self._files.listing
+        """The time of a poll is noted once its notices are written, so one that is stopped is repeated."""
+        record, now = f"_polls/{self._table}.json", time()
+        last = json.loads(self._store.folder.read(record)) if self._store.folder.exists(record) else {}
+        slack, sweep = self._polling.slack.total_seconds(), self._polling.sweep.total_seconds()
+        is_sweep = last.get("folder") != self._folder or not last["polled"] <= now < last["swept"] + sweep
+        since = None if is_sweep else last["polled"] - slack
+        files = list_files(self.spark, self._folder, self._recursive, changed_since=since)
+        self._root = files.root
+        if not files.listing.isEmpty() and not (news := materialize(self._not_taken(files.listing))).isEmpty():
+            self._announce(news, self._batch_count(Files(files.root, news).task_count()))
+        times = {"folder": self._folder, "polled": now, "swept": now if is_sweep else last["swept"]}
+        self._store.folder.write(record, json.dumps(times).encode())
 
     def take(self, batch: DataFrame) -> DataFrame:
         """After a stop, a notice may come twice, or tell of a file that has since changed or gone."""
-        zone, news = day_zone(log_date("path")), batch.intersect(self.present())
-        if self._store.has(self._table):
-            news = news.subtract(self._store.read(self._table, batch.select(zone)))
-        return self._store.replace(self._table, news, ["path"], zone=zone)
+        if self._store.has(self._table) and batch.isEmpty():
+            return batch
+        news = self._not_taken(Files(self._root, batch).refreshed().listing)
+        return self._store.replace(self._table, news, ["path"], zone=_name_zone())
+
+    def named(self, names: DataFrame) -> DataFrame:
+        taken = self._store.lookup(self._table, names.toDF("name"), _name_zone())
+        return Files(self._root, taken).refreshed().listing
 
     def fetch(self, notices: DataFrame) -> DataFrame:
-        return self._read(replace(self._files, listing=notices))
+        return self._read(Files(self._root, notices))
+
+    def _not_taken(self, listing: DataFrame) -> DataFrame:
+        if not self._store.has(self._table):
+            return listing
+        return listing.subtract(self._store.read(self._table, listing.select(_name_zone())))
+
+
+def _name_zone() -> Column:
+    return day_zone(F.coalesce(log_date("name"), sheet_day()))
 
 
-class Inbox(Arrivals):
-    """A job's own inbox for archives, logs or yard rows that are given as rows of the input table ``table``.
+class Inbox(Objects):
+    """A job's own inbox for archives or logs that are given as rows of the input table ``table``.
 
     Spark writes the rows once, without a shuffle, as bundles of a batch each. Clearing takes an object off the
     waiting list. A bundle that this very run wrote is removed once none of its objects waits; the others are left to
@@ -131,8 +186,8 @@ class Inbox(Arrivals):
         objects = self.spark.read.schema(bundled.schema).parquet(location).select("name", "path").distinct()
         self._announce(derive(objects, modified=F.lit(datetime.now(UTC)), size="0L"), bundles)
 
-    def present(self) -> DataFrame:
-        return self.waiting()
+    def named(self, names: DataFrame) -> DataFrame:
+        return matching(self.waiting(), names.toDF("name"), ["name"])
 
     def fetch(self, notices: DataFrame) -> DataFrame:
         bundles = [f"{self._own.parent.location}/{path}" for path in _paths(notices)]

@@ -14,25 +14,26 @@ from kerbline.functions.columns import first_per_group, matching, summarize
 from kerbline.functions.names import log_date, plain_path
 from kerbline.operators.anomalies import Cleaner
 from kerbline.operators.archives import DELIVERY_ORDER, archive_outcomes, latest_members, members
+from kerbline.operators.curation import Sheets
 from kerbline.operators.exports import FILE_KEY
-from kerbline.plans.curate import curate_into, logs_with_other_trips, publish_and_load
+from kerbline.plans.curate import curate_into, logs_on, publish_and_load
 from kerbline.plans.load import register_files, rows_of
 from kerbline.plans.publish import publish_uploads, published_uploads
 from kerbline.runtime import concurrently, materialize
 from kerbline.sinks.files import publish_drafts, with_member_paths
 from kerbline.sinks.store import Store, day_zone
-from kerbline.sources.folders import sheet_day
 from kerbline.sources.tables import spread
 from kerbline.sources.zips import archive_contents
 from kerbline.storage import Drafts
-from kerbline.streaming.arrivals import Arrivals, WatchedFolder
+from kerbline.streaming.arrivals import Arrivals, Objects
 from kerbline.streaming.runner import follow, run_stream
+from kerbline.streaming.sheets import StoredSheets
 
 # The tables in which load_arriving_logs and its watched folders keep their books.
-_BOOKS = {"logs", "sheets", "log_dates", "trips", "waiting", "quarantine", "published", "rejected"}
+_BOOKS = {"logs", "sheets", "yard_rows", "log_dates", "logs_by_day", "waiting", "quarantine", "published", "rejected"}
 
 
-def extract_arriving_archives(arrivals: Arrivals, output: str, store: Store, every: str | None = None) -> DataFrame:
+def extract_arriving_archives(arrivals: Objects, output: str, store: Store, every: str | None = None) -> DataFrame:
     """Unpack archives into ``output`` as they arrive, and return the outcome of each.
 
     The store's ``members`` say which delivery each file came from, so an older archive that arrives late
@@ -68,8 +69,8 @@ def extract_arriving_archives(arrivals: Arrivals, output: str, store: Store, eve
 
 
 def curate_arriving_logs(
-    logs: Arrivals,
-    sheets: DataFrame | WatchedFolder,
+    logs: Objects,
+    sheets: DataFrame | Arrivals,
     depots: DataFrame,
     store: Store,
     cleaner: Cleaner = Cleaner(),
@@ -81,25 +82,21 @@ def curate_arriving_logs(
     A trip lies within one log, so no state crosses batches. A log that comes again replaces its own rows, and its
     CSV files in ``publish_to``. One that gave no trip is not cleared, since its sheet may yet appear.
 
-    ``sheets`` are the yard rows, or a watched folder if the logs are one too. A sheet that then appears or changes
-    has those logs curated again whose trips it alters.
+    ``sheets`` are the yard rows, or their arrivals. A sheet that then appears or changes has those logs curated again
+    whose trips it alters, so no log is cleared.
     """
 
-    def curate(notices: DataFrame, yard_rows: DataFrame) -> None:
+    def curate(notices: DataFrame, yard_rows: Sheets) -> None:
         names = notices.selectExpr("name AS file_name")
         curate_into(store, logs.fetch(notices), yard_rows, depots, cleaner, names, publish_to)
 
-    def curate_with_sheets(new_logs: DataFrame, new_sheets: DataFrame) -> None:
-        yard_rows = sheets.fetch(sheets.present())
-        curate(_due_logs(store, logs, new_logs, new_sheets, yard_rows), yard_rows)
-
     def curated() -> DataFrame:
         return store.last_change("curated").select("file_name")
 
-    if isinstance(sheets, WatchedFolder):
-        follow([logs, sheets], store, curate_with_sheets, curated, every)
+    if isinstance(sheets, Arrivals):
+        _follow_with_sheets(logs, sheets, store, curate, every)
     else:
-        follow([logs], store, lambda notices: curate(notices, sheets), curated, every)
+        follow([logs], store, lambda notices: curate(_newest(notices), sheets), curated, every)
     return store.read("curated")
 
 
@@ -115,18 +112,20 @@ def publish_arriving_uploads(
     """Turn each arriving upload into operator CSV files in ``output``, and describe the files that are left.
 
     A log that is sent again is curated again, and overwrites the files of the operators that it has rows for. Every
-    batch asks for the ``yard_rows`` anew, so a job that runs for days sees each day's sheet. No upload is cleared.
+    batch asks for the ``yard_rows`` anew, so a job that runs for days sees each day's sheet, and reads only those of
+    its own dates. No upload is cleared.
     """
 
-    def apply(notices: DataFrame) -> None:
-        publish_uploads(store, uploads.fetch(notices), yard_rows(), depots, output, cleaner)
+    def apply(batch: DataFrame) -> None:
+        archives = uploads.fetch(batch) if isinstance(uploads, Objects) else spread(batch, "archive_name")
+        publish_uploads(store, archives, yard_rows(), depots, output, cleaner)
 
     follow([uploads], store, apply, every=every)
     return published_uploads(store)
 
 
 def load_arriving_logs(
-    logs: Arrivals,
+    logs: Objects,
     sheets: Arrivals,
     depots: DataFrame,
     output: str,
@@ -143,26 +142,37 @@ def load_arriving_logs(
     if table in _BOOKS or not table.isidentifier() or table.startswith("_"):
         raise ValueError(f"the loaded table cannot be named {table!r}")
 
-    def apply(new_logs: DataFrame, new_sheets: DataFrame) -> None:
-        yard_rows = sheets.fetch(sheets.present())
-        due = _due_logs(store, logs, new_logs, new_sheets, yard_rows)
-        if not (store.has(table) and due.isEmpty()):
-            names = due.selectExpr("name AS file_name")
-            publish_and_load(store, logs.fetch(due), yard_rows, depots, names, output, table, cleaner)
+    def load(notices: DataFrame, yard_rows: Sheets) -> None:
+        names = notices.selectExpr("name AS file_name")
+        publish_and_load(store, logs.fetch(notices), yard_rows, depots, names, output, table, cleaner)
 
-    follow([logs, sheets], store, apply, every=every)
+    _follow_with_sheets(logs, sheets, store, load, every)
     return store.read(table)
 
 
-def _due_logs(
-    store: Store, logs: Arrivals, new_logs: DataFrame, new_sheets: DataFrame, yard_rows: DataFrame
-) -> DataFrame:
-    """Notices of the new logs, and of the last version of the known ones whose trips the new sheets alter."""
-    if not store.has("trips") or new_sheets.isEmpty():
-        return new_logs
-    stale = logs_with_other_trips(store, yard_rows, new_sheets.select(sheet_day()))
-    due = new_logs.union(matching(logs.present(), stale.toDF("name"), ["name"]))
-    return materialize(first_per_group(due, ["name"], [F.desc("modified"), "path"]))
+def _follow_with_sheets(
+    logs: Objects, sheets: Arrivals, store: Store, curate: Callable[[DataFrame, Sheets], None], every: str | None
+) -> None:
+    """Keep the join of logs and sheets current: a batch joins what is new on each side to the other's stored days.
+
+    ``curate`` gets notices of the new logs, and of the known ones whose shifts have changed.
+    """
+    stored = StoredSheets(store, sheets)
+
+    def apply(due: DataFrame, new_sheets: DataFrame) -> None:
+        changed, is_started = stored.update(new_sheets), store.has("logs_by_day")
+        if is_started and changed is not None:
+            due = due.union(logs.named(materialize(logs_on(store, materialize(changed)))))
+        due = _newest(due)
+        if not (is_started and due.isEmpty()):
+            curate(due, stored.on_days)
+
+    follow([logs, sheets], store, apply, every=every)
+
+
+def _newest(notices: DataFrame) -> DataFrame:
+    """Of logs of the same name, the last replaces the others."""
+    return materialize(first_per_group(notices, ["name"], [F.desc("modified"), "path"]))
 
 
 def load_arriving_exports(files: DataFrame | Arrivals, store: Store, every: str | None = None) -> DataFrame:

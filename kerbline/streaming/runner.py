@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from time import sleep
 
 from pyspark.sql import DataFrame
@@ -56,16 +56,17 @@ def follow(
     done: Callable[[], DataFrame] | None = None,
     every: str | None = None,
 ) -> None:
-    """Poll the sources and catch up with their notices, once or at the interval ``every``.
+    """Poll the sources and catch up with their streams, once or at the interval ``every``.
 
-    ``apply`` gets a batch's notices from each source. After its commit, the objects of the first source that
+    ``apply`` gets a batch's rows from each source. After its commit, the objects of the first source that
     ``done`` names are cleared.
     """
-    streams = (derive(source.stream(), source=str(number)) for number, source in enumerate(sources))
-    stream = reduce(DataFrame.union, streams)
+    streams = [source.stream() for source in sources]
+    marked = (derive(rows, source=str(number)) for number, rows in enumerate(streams))
+    stream = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
 
     def notices(batch: DataFrame, number: int) -> DataFrame:
-        return batch.where(f"source = {number}").drop("source")
+        return batch.where(f"source = {number}").select(*streams[number].columns)
 
     def handle(batch: DataFrame) -> None:
         apply(*(source.take(notices(batch, number)) for number, source in enumerate(sources)))

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from kerbline.operators.exports import reconcile_counts
 from kerbline.operators.ordered import MAX_GROUP_ROWS_SETTING
 from kerbline.plans import audit, curate, exports, ingest, load
+from kerbline.sinks.parquet import write_by_day
 from kerbline.sinks.store import Store
 from kerbline.sinks.warehouse import CatalogTable
-from kerbline.sources.tables import SCHEMAS, read_table, read_tables
+from kerbline.sources.tables import SCHEMAS, read_curated_days, read_table, read_tables
 from tests.brute import expected_rows, files
 from tests.brute.basics import grouped, pick
 from tests.oddities import NOON, WEEK, zipped
-from tests.support import assert_same_rows, csv_rows, files_in, frame_of, rows_of, settings, write_tree
+from tests.support import assert_same_rows, csv_rows, files_in, frame_of, plan_of, rows_of, settings, write_tree
 
 PERIOD = date(2024, 4, 24), date(2024, 4, 30)
 LOG = "OnboardLog0000481240424"
@@ -92,8 +93,14 @@ def test_every_version_gets_a_file_of_its_own(table, tmp_path):
 def test_the_main_job_writes_records_quarantine_and_unmatched_dates(spark, inputs, odd, tmp_path):
     curate.curate_logs(*inputs, str(tmp_path / "run"))
     stored = spark.read.parquet(f"{tmp_path}/run/curated")
-    assert stored.columns == ["file_name", "row_id", *map(files.column_of, files.HEADER_TYPES)]
-    assert_same_rows(stored, expected_rows("curate_logs", odd))
+    assert stored.columns == ["file_name", "row_id", *map(files.column_of, files.HEADER_TYPES), "log_date"]
+    records = expected_rows("curate_logs", odd)
+    assert_same_rows(stored, [row | {"log_date": row["ts"].date()} for row in records])
+    # A damaged file, made up for the test, shows that other days are not read.
+    write_tree(tmp_path, {"run/curated/log_date=2023-01-01/damaged.parquet": "no table"})
+    one_day = read_curated_days(spark, f"{tmp_path}/run/curated", PERIOD[0], PERIOD[0])
+    assert "PartitionFilters: [isnotnull(log_date" in plan_of(one_day)
+    assert_same_rows(one_day, [row for row in records if row["ts"].date() == PERIOD[0]])
     assert_quarantines_what_is_not_parsed(spark.read.parquet(f"{tmp_path}/run/quarantine"), odd)
     unmatched = expected_rows("unmatched_log_dates", odd)
     assert_same_rows(
@@ -103,6 +110,13 @@ def test_the_main_job_writes_records_quarantine_and_unmatched_dates(spark, input
         curate.curate_logs(*inputs, str(tmp_path / "run"))
 
 
+@pytest.mark.parametrize(("n_days", "files_per_day"), [(3, 4), (20, 1)])
+def test_only_a_long_period_is_gathered_by_day_before_it_is_written(spark, tmp_path, n_days, files_per_day):
+    records = spark.range(0, 400, 1, 4).selectExpr(f"to_timestamp_ntz(date_from_unix_date(int(id % {n_days}))) AS ts")
+    assert write_by_day(records, f"{tmp_path}/[out]", n_days).count() == 400
+    assert len(list(tmp_path.rglob("*.parquet"))) == n_days * files_per_day
+
+
 @pytest.mark.parametrize("version", ["curate_logs_framework_only", "curate_logs_module_fill"])
 def test_earlier_versions_write_a_csv_folder_per_log_and_operator(spark, inputs, odd, tmp_path, version):
     getattr(curate, version)(*inputs, str(tmp_path / "run"))

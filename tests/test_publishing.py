@@ -102,7 +102,7 @@ def test_a_log_waits_for_its_sheet_and_a_rejected_version_leaves_no_rows(spark):
 
 def test_the_loaded_table_cannot_take_the_name_of_the_jobs_own():
     with pytest.raises(ValueError, match="cannot be named"):
-        main("watch-warehouse logs sheets depots.csv out store trips".split())
+        main("watch-warehouse logs sheets depots.csv out store waiting".split())
 
 
 def test_an_upgrade_judges_only_readings_and_lists_the_files_that_it_leaves(spark):
