@@ -23,12 +23,14 @@ from kerbline.queries import all_queries
 from kerbline.runtime import as_table
 from kerbline.session import build_session
 from kerbline.sinks.csv import run_reports_folder, write_csv
+from kerbline.sinks.jdbc import JdbcTable
 from kerbline.sinks.parquet import write_parquet
 from kerbline.sinks.store import Store
-from kerbline.sinks.warehouse import CatalogTable, JdbcTable
+from kerbline.sinks.warehouse import CatalogTable
 from kerbline.sources import folders
+from kerbline.sources.tables import read_curated_days
 from kerbline.streaming import files as arriving
-from kerbline.streaming.arrivals import Arrivals, WatchedFolder
+from kerbline.streaming.arrivals import Objects, WatchedFolder
 
 PARSER_VERSIONS = {
     "current": curate.curate_logs,
@@ -55,7 +57,7 @@ def _curation_inputs(spark: SparkSession, logs: str, sheets: str, depots: str) -
     return [lines, yard_rows, folders.read_depots(spark, depots)]
 
 
-def _watched_inputs(store: Store, logs: str, sheets: str, depots: str) -> tuple[Arrivals, Arrivals, DataFrame]:
+def _watched_inputs(store: Store, logs: str, sheets: str, depots: str) -> tuple[Objects, Objects, DataFrame]:
     new_logs = WatchedFolder(store, "logs", logs, lambda files: as_table(folders.as_log_lines(files)))
     new_sheets = WatchedFolder(store, "sheets", sheets, folders.as_yard_rows)
     return new_logs, new_sheets, folders.read_depots(store.spark, depots)
@@ -101,6 +103,12 @@ def curate_logs(
     return f"{PARSER_VERSIONS[version](*_curation_inputs(spark, logs, sheets, depots), output).count()} records"
 
 
+@command
+def days(spark: SparkSession, curated: str, first_day: date, last_day: date, output: str):
+    """Write the records of some days of a curated table as plain Parquet, without reading the other days."""
+    return f"{write_parquet(read_curated_days(spark, curated, first_day, last_day), output).count()} records"
+
+
 @command
 def publish(spark: SparkSession, logs: str, sheets: str, depots: str, output: str):
     """Curate logs into one CSV file per log and operator."""
@@ -117,45 +125,45 @@ def backfill(spark: SparkSession, logs: str, sheets: str, depots: str, store: st
 
 
 @command
-def audit_width(spark: SparkSession, logs: str, output: str):
+def audit_width(spark: SparkSession, logs: str, output: str, *, in_folders: list[str] = ()):
     """List the log lines that do not have 16 fields."""
-    audit.audit_line_width(folders.read_logs(spark, logs), output)
+    audit.audit_line_width(folders.search_logs(spark, logs, in_folders), output)
 
 
 @command
-def audit_dates(spark: SparkSession, logs: str, date_prefix: str, output: str):
+def audit_dates(spark: SparkSession, logs: str, date_prefix: str, output: str, *, in_folders: list[str] = ()):
     """List the log lines that do not start with a date prefix such as 2024-04-."""
-    audit.audit_line_dates(folders.read_logs(spark, logs), date_prefix, output)
+    audit.audit_line_dates(folders.search_logs(spark, logs, in_folders), date_prefix, output)
 
 
 @command
-def audit_markers(spark: SparkSession, logs: str, output: str):
+def audit_markers(spark: SparkSession, logs: str, output: str, *, in_folders: list[str] = ()):
     """List the stray prompt lines in logs."""
-    audit.audit_marker_lines(folders.read_logs(spark, logs), output)
+    audit.audit_marker_lines(folders.search_logs(spark, logs, in_folders), output)
 
 
 @command
-def bad_lines(spark: SparkSession, logs: str, date_prefix: str, output: str):
+def bad_lines(spark: SparkSession, logs: str, date_prefix: str, output: str, *, in_folders: list[str] = ()):
     """Write the distinct lines that any audit finds, in sorted order."""
-    audit.list_distinct_bad_lines(folders.read_logs(spark, logs), date_prefix, output)
+    audit.list_distinct_bad_lines(folders.search_logs(spark, logs, in_folders), date_prefix, output)
 
 
 @command
-def failed_files(spark: SparkSession, logs: str, output: str):
+def failed_files(spark: SparkSession, logs: str, output: str, *, in_folders: list[str] = ()):
     """List the logs that fail a strict reading, and the warnings of the others."""
-    audit.report_failed_files(folders.read_logs(spark, logs), output)
+    audit.report_failed_files(folders.search_logs(spark, logs, in_folders), output)
 
 
 @command
-def characters(spark: SparkSession, logs: str, output: str):
+def characters(spark: SparkSession, logs: str, output: str, *, in_folders: list[str] = ()):
     """List every character that occurs in logs."""
-    write_csv(character_inventory(folders.read_logs(spark, logs)), output)
+    write_csv(character_inventory(folders.search_logs(spark, logs, in_folders)), output)
 
 
 @command
 def combine(spark: SparkSession, root: str, output: str, fragments: list[str]):
     """Combine the CSV files of the folders whose paths contain all fragments into one export."""
-    exports.combine_exports(folders.read_exports(spark, root), fragments, output)
+    exports.combine_exports(folders.read_exports(spark, root, fragments), fragments, output)
 
 
 @command
@@ -167,6 +175,21 @@ def compare(spark: SparkSession, baseline: str, candidate: str, output: str, *,
     return "\n".join(f"{name}: {value}" for name, value in summary.asDict().items())
 
 
+@command
+def audit_values(spark: SparkSession, folder: str, depots: str, output: str):
+    """List the cells of CSV files whose kinematics, flags, depot or hour do not follow from the file's own values."""
+    files, depot_rows = folders.read_exports(spark, folder), folders.read_depots(spark, depots)
+    return f"{exports.audit_export_values(files, depot_rows, output).count()} findings"
+
+
+@command
+def audit_attribution(spark: SparkSession, folder: str, sheets: str, output: str):
+    """Check each row of the newest CSV files against the shifts in the yard sheets."""
+    files, yard_rows = folders.read_exports(spark, folder), as_table(folders.read_sheets(spark, sheets))
+    totals = exports.audit_export_attribution(files, yard_rows, output).groupBy("verdict").count()
+    return "\n".join(f"{verdict}: {count}" for verdict, count in sorted(totals.collect()))
+
+
 @command
 def drop_column(spark: SparkSession, folder: str, output: str, *, header: str = BACKUP_FIELD.header):
     """Rewrite CSV files without a leftover column."""
@@ -180,10 +203,13 @@ def upgrade(spark: SparkSession, folder: str, output: str):
 
 
 @command
-def load_exports(spark: SparkSession, schema: str, table: str, folder: str, *, jdbc_url: str = ""):
-    """Append curated CSV files to a table in the catalog, or in the database at a JDBC URL."""
+def load_exports(spark: SparkSession, schema: str, table: str, folder: str, *, jdbc_url: str = "", load_id: str = ""):
+    """Append curated CSV files to a table in the catalog, or in the database at a JDBC URL, there once per load id."""
+    if load_id and not jdbc_url:
+        raise ValueError("only a database keeps load ids")
     credentials = {option: os.environ[name] for option, name in JDBC_CREDENTIALS.items() if name in os.environ}
-    target = JdbcTable(jdbc_url, schema, table, credentials) if jdbc_url else CatalogTable(schema, table)
+    in_database = JdbcTable(jdbc_url, schema, table, credentials, load_id=load_id)
+    target = in_database if jdbc_url else CatalogTable(schema, table)
     rejected = f"{run_reports_folder(folder)}/rejected"
     loaded = load.load_exports(folders.read_exports(spark, folder), target, rejected)
     return f"{loaded} rows loaded; rejected files are listed in {rejected}"

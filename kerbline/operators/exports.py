@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.columns import derive, first_per_group, splittable
 from kerbline.functions.text import DATE_PATTERN, TIME_PATTERN, is_decimal, sql_array, sql_map
-from kerbline.layout import BACKUP_FIELD, Field, curated_fields, fields_named, legacy_fields
+from kerbline.layout import BACKUP_FIELD, GPS_FIELDS, Field, curated_fields, fields_named, legacy_fields
 from kerbline.operators.kinematics import GPS_COLUMNS, HarshLimits, confirm_by_gps
-from kerbline.operators.ordered import Sequence, block_rows, max_group_rows
-from kerbline.runtime import shuffle_partitions
+from kerbline.operators.ordered import Sequence, Step, block_rows, in_order, max_group_rows
+from kerbline.runtime import materialize, shuffle_partitions
 
 FILE_KEY = ["folder", "file_name"]
+# A fact for :func:`typed_rows`: whether the file has the full layout.
+HAS_GPS = f"array_contains(header, '{GPS_FIELDS[0].header}')"
 
 # Lines end in LF or CRLF, and empty ones do not count. The header is found without splitting the whole body.
 _LINES = r"array_remove(split(replace(body, '\r\n', '\n'), '\n'), '')"
@@ -54,13 +56,13 @@ def _sections(files: DataFrame, has_long_files: bool) -> DataFrame:
     return whole.unionByName(cut.withColumnRenamed("section", "lines").repartition(tasks, *FILE_KEY, "offset"))
 
 
-def _values(files: DataFrame, fields: list[Field], has_long_files: bool = False) -> DataFrame:
+def _values(files: DataFrame, fields: list[Field], has_long_files: bool = False, **facts: str) -> DataFrame:
     """The data rows with a column for each field. Empty and missing cells are null."""
     headers = sql_array(field.header for field in fields)
     places = {f"at_{field.column}": f"get(places, {number})" for number, field in enumerate(fields)}
     sections = _sections(files, has_long_files)
     sections = derive(sections, places=f"transform({headers}, name -> int(array_position(header, name)) - 1)")
-    kept = [*FILE_KEY, "written_at"]
+    sections, kept = derive(sections, **facts), [*FILE_KEY, "written_at", *facts]
     lines = derive(sections, **places).selectExpr(*kept, *places, "offset", "posexplode_outer(lines) AS (place, line)")
     lines = derive(lines, row_no="bigint(offset + place)").where("row_no > 0")
 
@@ -79,9 +81,12 @@ def text_rows(files: DataFrame, fields: list[Field]) -> DataFrame:
     return _values(files, [field._replace(type="string") for field in fields]).drop("written_at")
 
 
-def typed_rows(accepted_files: DataFrame, has_long_files: bool = False) -> DataFrame:
-    """The curated columns of files that :func:`check_files` has accepted, with their declared types."""
-    return _values(accepted_files, curated_fields(), has_long_files)
+def typed_rows(accepted_files: DataFrame, has_long_files: bool = False, **facts: str) -> DataFrame:
+    """The curated columns of files that :func:`check_files` has accepted, with their declared types.
+
+    ``facts`` are further columns, as SQL on the array of names in a file's ``header``.
+    """
+    return _values(accepted_files, curated_fields(), has_long_files, **facts)
 
 
 def _fits(cell: str, kind: str) -> str:
@@ -137,18 +142,40 @@ def has_layout(fields: list[Field]) -> Column:
     return F.expr(f"sort_array({_HEADER}) = {sql_array(sorted(field.header for field in fields))}")
 
 
-def with_gps_columns(rows: DataFrame, file: str, limits: HarshLimits = HarshLimits()) -> DataFrame:
+def along_files(rows: DataFrame, file: list[str], has_long_files: bool, *stages: tuple[list[str], Step]) -> DataFrame:
+    """Run steps on typed rows in the order of time, each within the ``file`` and the further keys that it is given.
+
+    Ordinary files take one shuffle for all steps. If some are very long, these are shared among tasks.
+    """
+    order = ["ts", "row_no"]
+    rows = rows if has_long_files else rows.repartition(*file)
+    for keys, step in stages:
+        if has_long_files:
+            rows = in_order(materialize(rows), file + keys, order, step)
+        else:
+            rows = step(rows, Sequence(file + keys, order))
+    return rows
+
+
+def with_gps_columns(
+    rows: DataFrame, file: str, limits: HarshLimits = HarshLimits(), has_long_files: bool = False
+) -> DataFrame:
     """Fill in the GPS columns of typed legacy rows, and judge them afresh. The column ``file`` tells the files apart.
 
     A file is one trip, whose readings are the first row with a position of each second. Its other rows get no GPS
-    values and are never harsh. The rows of a file came from one value, so they fit into one task.
+    values and are never harsh.
     """
-    seconds = Sequence([file, "_has_position"], ["ts", "row_no"])
-    rows = derive(rows.repartition(file), _has_position="lat IS NOT NULL AND lon IS NOT NULL")
-    rows = derive(seconds.neighbours(rows, _before="lag(ts)"), _is_reading="_has_position AND NOT ts <=> _before")
-    # Without a time, the other rows make no steps.
-    rows = derive(rows, _written_ts="ts", ts="if(_is_reading, ts, NULL)")
-    rows = confirm_by_gps(rows, Sequence([file, "_is_reading"], ["ts", "row_no"]), limits)
+
+    def mark_readings(rows: DataFrame, seconds: Sequence) -> DataFrame:
+        rows = derive(seconds.neighbours(rows, _before="lag(ts)"), _is_reading="_has_position AND NOT ts <=> _before")
+        # Without a time, the other rows make no steps.
+        return derive(rows, _written_ts="ts", ts="if(_is_reading, ts, NULL)")
+
+    def measure(rows: DataFrame, trip: Sequence) -> DataFrame:
+        return confirm_by_gps(rows, trip, limits)
+
+    rows = derive(rows, _has_position="lat IS NOT NULL AND lon IS NOT NULL")
+    rows = along_files(rows, [file], has_long_files, (["_has_position"], mark_readings), (["_is_reading"], measure))
     finite = {name: f"if(_is_reading AND abs({name}) < double('inf'), {name}, NULL)" for name in GPS_COLUMNS}
     return derive(rows, ts="_written_ts", **finite).drop("_has_position", "_before", "_is_reading", "_written_ts")
 

@@ -81,6 +81,46 @@ def confirm_by_gps(rows: DataFrame, trip: Sequence, limits: HarshLimits = HarshL
     return _with_events(rows.fillna(False, ["harsh_acceleration", "harsh_braking"]), trip)
 
 
+def expected_values(rows: DataFrame, trip: Sequence, limits: HarshLimits = HarshLimits()) -> DataFrame:
+    """For each column of :func:`measure` that the rows have, add ``expected_<column>``: what its direct inputs give.
+
+    It is null where an input is, or where a position is off the globe. A trip's first reading needs no inputs.
+    """
+    kept = {"ts": "_ts", "speed": "_speed", "lat": "_lat", "lon": "_lon", "gps_speed": "_gps_speed"}
+    kept |= {"harsh_acceleration": "_accelerated", "harsh_braking": "_braked"}
+    rows = trip.neighbours(rows, **{earlier: f"lag({name})" for name, earlier in kept.items()})
+
+    numbers = {"gps_speed": "(haversine + vincenty) / 2"}
+    for name, metres in (("haversine", great_circle_metres), ("vincenty", geodesic_metres)):
+        is_placed = "abs(lat) <= 90 AND abs(_lat) <= 90 AND lon - _lon IS NOT NULL"
+        numbers[name] = f"if({is_placed}, {_miles_per_hour(metres('_lat', '_lon', 'lat', 'lon'))}, NULL)"
+    for by in ("", "gps_"):
+        numbers[f"{by}acceleration"] = f"({by}speed - _{by}speed) / nullif(bigint(ts - _ts), 0)"
+        numbers[f"{by}g_force"] = f"{by}acceleration * {MPH_TO_METRES_PER_SECOND}D"
+        numbers[f"{by}g_force_g"] = f"{by}acceleration * {MPH_TO_METRES_PER_SECOND}D / {GRAVITY}D"
+
+    wheel, gps = ("speed", "g_force_g"), ("gps_speed", "gps_g_force_g")
+    is_measured = " AND ".join(f"{name} IS NOT NULL" for name in wheel + gps)
+    flags = {
+        "harsh_acceleration": f"if({is_measured}, {limits.accelerating(*wheel)} AND {limits.accelerating(*gps)}, NULL)",
+        "harsh_braking": f"if({is_measured}, {limits.braking(*wheel)} AND {limits.braking(*gps)}, NULL)",
+        "harsh_acceleration_unique": "harsh_acceleration AND NOT _accelerated",
+        "harsh_braking_unique": "harsh_braking AND NOT _braked",
+    }
+
+    def from_second_reading(values: dict[str, str], first: str) -> dict[str, str]:
+        cases = "CASE WHEN _ts IS NULL THEN {} WHEN _ts < ts THEN {} END"
+        return {f"expected_{name}": cases.format(first, value) for name, value in values.items()}
+
+    return derive(
+        rows,
+        **from_second_reading(numbers, "0D"),
+        **from_second_reading(flags, "false"),
+        expected_map_grouping=_label("harsh_acceleration", "harsh_braking"),
+        expected_map_grouping_unique=_label("harsh_acceleration_unique", "harsh_braking_unique"),
+    ).drop(*kept.values())
+
+
 def _motion(rows: DataFrame, trip: Sequence, limits: HarshLimits, by_wheel: dict[str, str]) -> DataFrame:
     rows = trip.neighbours(rows, _ts="lag(ts)", _speed="lag(speed)", _lat="lag(lat)", _lon="lag(lon)")
     rows = derive(

@@ -1,4 +1,4 @@
-"""Jobs on folders of exported CSV files: combining, comparing, repairing and upgrading them."""
+"""Jobs on folders of exported CSV files: combining, comparing, auditing, repairing and upgrading them."""
 
 from __future__ import annotations
 
@@ -9,13 +9,15 @@ from kerbline.functions.columns import derive
 from kerbline.functions.names import storable_name
 from kerbline.layout import BACKUP_FIELD, curated_fields, legacy_fields
 from kerbline.operators import exports
+from kerbline.operators.export_audits import value_findings, with_attribution
 from kerbline.operators.kinematics import HarshLimits
-from kerbline.plans.load import rows_of
-from kerbline.runtime import concurrently, materialize
+from kerbline.plans.load import has_long_files, newest_rows, rows_of
+from kerbline.runtime import as_table, concurrently, materialize
 from kerbline.sinks.csv import draft_csv_files, header_line, run_reports_folder, write_csv
 from kerbline.sinks.files import publish_drafts, write_files
+from kerbline.sinks.parquet import write_parquet
 from kerbline.sources.folders import read_back
-from kerbline.storage import Drafts, Folder
+from kerbline.storage import Drafts, Folder, literally
 
 
 def combine_exports(files: DataFrame, fragments: list[str], output: str) -> DataFrame:
@@ -31,7 +33,7 @@ def combine_exports(files: DataFrame, fragments: list[str], output: str) -> Data
     write_csv(rows.selectExpr(*(f"{field.column} AS `{field.header}`" for field in fields)), output)
 
     expected = counted.get["row_count"]
-    parts = files.sparkSession.read.text(Folder(output).location, lineSep="\n")
+    parts = files.sparkSession.read.text(literally(Folder(output).location), lineSep="\n")
     written = parts.selectExpr("count(*) - count(DISTINCT _metadata.file_path)").first()[0]
     if written != expected:
         raise RuntimeError(f"the export has {written} rows, but its files have {expected}")
@@ -46,6 +48,22 @@ def compare_export_folders(baseline: DataFrame, candidate: DataFrame, added_colu
     return comparison
 
 
+def audit_export_values(
+    files: DataFrame, depots: DataFrame, output: str, limits: HarshLimits = HarshLimits()
+) -> DataFrame:
+    """List in the new Parquet folder ``output`` the cells of loadable files that do not follow from the other cells."""
+    checked = derive(materialize(exports.check_files(files)), wanted="reason IS NULL")
+    rows = rows_of(files, checked, has_gps=exports.HAS_GPS)
+    return write_parquet(value_findings(rows, depots, has_long_files(checked), limits), output)
+
+
+def audit_export_attribution(files: DataFrame, yard_rows: DataFrame, output: str) -> DataFrame:
+    """Say in the new Parquet folder ``output``, for each row of the newest files, if the sheets name its operator."""
+    shown = ["file_name", "row_no", "bus_id", "operator_id", "ts", "map_grouping_unique"]
+    judged = with_attribution(as_table(newest_rows(files).select(*shown, "route", "uts_depot")), yard_rows)
+    return write_parquet(judged.select(*shown, "shift_count", "other_row_id", "verdict"), output)
+
+
 def drop_backup_column(files: DataFrame, output: str, header: str = BACKUP_FIELD.header) -> DataFrame:
     """Write every file to ``output/<folder>/<name>`` without the column ``header``."""
     rewritten = exports.drop_column(files, header)
@@ -71,7 +89,8 @@ def upgrade_legacy_exports(files: DataFrame, output: str, limits: HarshLimits =
     without_rows = upgraded.where("row_count = 0").select("path", F.lit(header_line(fields) + "\n").alias("body"))
 
     def write_rows() -> None:
-        rows = exports.with_gps_columns(derive(rows_of(legacy, checked), path=_own_path()), "path", limits)
+        rows = derive(rows_of(legacy, checked), path=_own_path())
+        rows = exports.with_gps_columns(rows, "path", limits, has_long_files(checked))
         with Drafts(output) as drafts:
             written = materialize(draft_csv_files(rows, fields, "path", "row_no", drafts, quoting=False))
             publish_drafts(drafts, written.withColumnRenamed("file", "path"))

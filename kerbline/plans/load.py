@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.columns import derive, matching, on_days, splittable, summarize
 from kerbline.functions.names import log_date
+from kerbline.layout import DAY_COLUMN
 from kerbline.operators import curation
 from kerbline.operators.archives import uploads_of_fleet
 from kerbline.operators.exports import FILE_KEY, check_files, sound_files, typed_rows
@@ -18,11 +19,12 @@ from kerbline.operators.parsing import skipped_lines
 from kerbline.plans.ingest import unpack_latest
 from kerbline.runtime import as_table, broadcast_if_small, concurrently, is_small, materialize
 from kerbline.sinks.csv import run_reports_folder, write_csv
+from kerbline.sinks.jdbc import JdbcTable
 from kerbline.sinks.parquet import write_parquet
 from kerbline.sinks.store import Store, day_zone
-from kerbline.sinks.warehouse import DAY_COLUMN, CatalogTable, JdbcTable
+from kerbline.sinks.warehouse import CatalogTable
+from kerbline.sources.files import Files
 from kerbline.sources.folders import as_log_lines
-from kerbline.sources.listing import Files
 from kerbline.storage import Folder
 
 ROW_KEY = ["bus_id", "operator_id", "ts"]
@@ -31,22 +33,34 @@ _VERSION = [*FILE_KEY, "written_at"]
 _log = logging.getLogger(__name__)
 
 
-def rows_of(files: DataFrame, checked: DataFrame) -> DataFrame:
+def has_long_files(checked: DataFrame) -> bool:
+    """Whether one of the ``wanted`` files has too many rows for one task."""
+    return not checked.where(f"wanted AND row_count > {max_group_rows(checked.sparkSession)}").isEmpty()
+
+
+def rows_of(files: DataFrame, checked: DataFrame, **facts: str) -> DataFrame:
     """The typed rows of the accepted files that are ``wanted``, by ``checked``, the stored verdicts on all ``files``.
 
     The files stay where they are. If too many are unwanted to broadcast their names, each is checked once more.
-    Only if sound files are passed over too, and the wanted ones are many as well, does it take a shuffle.
+    Only if sound files are passed over too, and the wanted ones are many as well, does it take a shuffle. ``facts`` are
+    as for :func:`typed_rows`.
     """
     unwanted, wanted = checked.where("NOT wanted"), checked.where("wanted")
-    long_files = wanted.where(f"row_count > {max_group_rows(files.sparkSession)}")
-    are_few, all_ordinary = concurrently(files.sparkSession, lambda: is_small(unwanted), long_files.isEmpty)
+    are_few, any_long = concurrently(files.sparkSession, lambda: is_small(unwanted), lambda: has_long_files(checked))
     if are_few:
         files = files.join(F.broadcast(unwanted.select(*FILE_KEY)), FILE_KEY, "left_anti")
     elif unwanted.where("reason IS NULL").isEmpty():
         files = sound_files(files)
     else:
         files = files.join(broadcast_if_small(wanted.select(*FILE_KEY)), FILE_KEY, "left_semi")
-    return typed_rows(files, has_long_files=not all_ordinary)
+    return typed_rows(files, any_long, **facts)
+
+
+def newest_rows(files: DataFrame) -> DataFrame:
+    """The typed rows of the newest accepted file of each name: what :func:`replace_files` leaves in an empty store."""
+    checked = materialize(check_files(files))
+    checked = derive(checked.join(_current_files(checked), _VERSION, "left"), wanted="versions IS NOT NULL")
+    return rows_of(files, materialize(checked))
 
 
 def load_exports(files: DataFrame, table: CatalogTable | JdbcTable, rejected_folder: str) -> int:
@@ -55,13 +69,13 @@ def load_exports(files: DataFrame, table: CatalogTable | JdbcTable, rejected_fol
     Any other file is rejected whole, and listed with the reason as CSV in ``rejected_folder``.
     """
     checked = derive(materialize(check_files(files)), wanted="reason IS NULL")
-    *_, loaded = concurrently(
+    is_new, _, loaded = concurrently(
         files.sparkSession,
         lambda: table.append(rows_of(files, checked).drop("written_at")),
         lambda: write_csv(checked.dropna(subset="reason").select(*FILE_KEY, "reason"), rejected_folder),
         lambda: checked.where("wanted").selectExpr("coalesce(sum(row_count), 0)").first()[0],
     )
-    return _reported(loaded, table)
+    return _reported(loaded if is_new else 0, table)
 
 
 def _file_zone() -> Column:

@@ -116,3 +116,15 @@ def upgrade_legacy_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the files of the legacy layout in the full one, with GPS columns and the current harsh rule."""
     files = read_table(spark, data_dir, "export_files")
     return exports.upgrade_legacy_exports(files, scratch_folder(spark, "upgraded"))
+
+
+def audit_export_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of loadable files whose kinematics, flags, depot or hour do not follow from the file's own values."""
+    files, depots = read_tables(spark, data_dir, "export_files", "depots")
+    return exports.audit_export_values(files, depots, scratch_folder(spark, "findings"))
+
+
+def audit_export_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the complete sheets give each loaded row to the operator that it names, to another, or to nobody."""
+    files, yard_rows = read_tables(spark, data_dir, "export_files", "yard_rows")
+    return exports.audit_export_attribution(files, yard_rows, scratch_folder(spark, "verdicts"))

@@ -1,17 +1,16 @@
-"""The SQL table that curated records are loaded into: one in Spark's catalog, or one behind JDBC."""
+"""The table in Spark's catalog that curated records are loaded into."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.text import sql_string
+from kerbline.layout import DAY_COLUMN
 from kerbline.storage import Folder
 
-DAY_COLUMN = "log_date"
-
 
 @dataclass(frozen=True)
 class CatalogTable:
@@ -47,30 +46,11 @@ class CatalogTable:
         if by_day and Folder(location).exists():
             spark.catalog.recoverPartitions(self.name)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to those that the table has, creating it if need be."""
+    def append(self, rows: DataFrame) -> bool:
+        """Add rows to those that the table has, creating it if need be. No load is ever refused as a repeat."""
         self.create_for(rows)
         rows.selectExpr(*self.read(rows.sparkSession).columns).write.insertInto(self.name)
-
-
-@dataclass(frozen=True)
-class JdbcTable:
-    """A table in a SQL database. ``options`` are those of Spark's JDBC writer, such as ``user`` and ``password``.
-
-    Each task commits by itself, so one that is lost right after its commit adds its rows twice. A unique
-    key on ``folder``, ``file_name`` and ``row_no`` lets the database refuse them.
-    """
-
-    url: str = field(repr=False)
-    schema: str
-    table: str
-    options: dict[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = 16
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to those that the table has, creating it if need be."""
-        options = {"numPartitions": str(self.max_connections), "batchsize": "10000", **self.options}
-        rows.write.jdbc(self.url, f"{self.schema}.{self.table}", mode="append", properties=options)
+        return True
 
 
 def _quoted(identifier: str) -> str:

@@ -10,7 +10,7 @@ from datetime import date
 from functools import cache
 
 from tests.brute import logs, rules
-from tests.brute.basics import DIVISIONS, bus_number, decimal, grouped, log_name, pick, timestamp
+from tests.brute.basics import DIVISIONS, bus_number, decimal, depot_of, grouped, log_name, pick, seconds, timestamp
 
 DELIVERY_ORDER = ["modified_at", "archive_name", "member_no"]
 GPS_HEADERS = ["Haversine", "Vincenty", "GPS Speed", "GPS_Acceleration", "GPS_G_Force", "GPS_G_Force_g"]
@@ -369,3 +369,78 @@ def upgrade_legacy_exports(t):
                 "map_grouping": rules.label(*harsh),
                 "map_grouping_unique": rules.label(*starts),
             }
+
+
+def _expected_cells(t, row, before):
+    """What each derived cell should hold, going by the stored cells; those that cannot be told are left out."""
+    flags = ["harsh_acceleration", "harsh_braking"]
+    expected = {
+        **depot_of(t, row["uts_depot"]),
+        **{"division_" + name.lower().replace(" ", "_"): row["division"] == name for name in DIVISIONS},
+        "datetime_hour": row["ts"].replace(minute=0, second=0),
+        "hour_of_day": row["ts"].hour,
+        "map_grouping": rules.label(*(row[flag] for flag in flags)),
+        "map_grouping_unique": rules.label(*(row[f"{flag}_unique"] for flag in flags)),
+    }
+    if before is None:
+        numbers = ["acceleration", "g_force", "g_force_g", *map(column_of, GPS_HEADERS)]
+        return expected | dict.fromkeys(numbers, 0.0) | dict.fromkeys(map(column_of, HARSH_HEADERS), False)
+
+    def given(name, rule, *inputs):
+        if None not in inputs:
+            expected[name] = rule(*inputs)
+
+    step, ends = seconds(before["ts"], row["ts"]), (before["lat"], before["lon"], row["lat"], row["lon"])
+    if None not in ends and max(abs(ends[0]), abs(ends[2])) <= 90:
+        expected["haversine"] = rules.sphere_metres(*ends) / 1609.344 / (step / 3600)
+        expected["vincenty"] = rules.ellipsoid_metres(*ends) / 1609.344 / (step / 3600)
+    given("gps_speed", lambda a, b: (a + b) / 2, row["haversine"], row["vincenty"])
+    for by in ("", "gps_"):
+        given(f"{by}acceleration", lambda now, was: (now - was) / step, row[f"{by}speed"], before[f"{by}speed"])
+        given(f"{by}g_force", lambda a: a * 1609.34 / 3600, row[f"{by}acceleration"])
+        given(f"{by}g_force_g", lambda a: a * 1609.34 / 3600 / 9.81, row[f"{by}acceleration"])
+    measures = [row[name] for name in ("speed", "gps_speed", "g_force_g", "gps_g_force_g")]
+    given(flags[0], lambda *m: min(m[:2]) > rules.MIN_SPEED and min(m[2:]) > 0.3, *measures)
+    given(flags[1], lambda *m: min(m[:2]) > 0 and max(m[2:]) < -0.4, *measures)
+    return expected | {f"{flag}_unique": row[flag] and not before[flag] for flag in flags}
+
+
+def audit_export_values(t):
+    """Without the two columns that only show the values."""
+    for file in _accepted(t):
+        lacking, before = [column_of(name) for name in GPS_HEADERS if name not in _table(file)[0]], None
+        for row, *repeats in grouped(file["rows"], "ts", order=["ts", "row_no"]).values():
+            for repeat in repeats:
+                yield {**pick(repeat, "folder file_name row_no"), "column_name": "ts", "finding": "repeated"}
+            for name, wanted in _expected_cells(t, row, before).items():
+                cell = None if name in ("depot", "division") and row[name] == "0.0" else row[name]
+                is_near = isinstance(cell, float) and abs(cell - wanted) <= max(0.01, abs(wanted) / 200)
+                if name not in lacking and cell != wanted and not is_near:
+                    finding = "missing" if cell is None else "differs"
+                    yield {**pick(row, "folder file_name row_no"), "column_name": name, "finding": finding}
+            before = row
+
+
+def attribution(t, rows):
+    by_bus, days = grouped(logs.shift_windows(t), "bus_id"), {row["service_date"] for row in t.yard_rows}
+    for row in rows:
+        of_bus = by_bus.get(row["bus_id"], [])
+        shifts = [shift for shift in of_bus if shift["pull_out"] <= row["ts"] <= shift["pull_in"]]
+        numbered = (shift for shift in shifts if re.fullmatch("[0-9]{1,18}", shift["operator_no"]))
+        own = [shift for shift in numbered if int(shift["operator_no"]) == row["operator_id"]]
+        applies = {
+            "no_sheet": not shifts and row["ts"].date() not in days,
+            "no_shift": not shifts,
+            "other_operator": not own,
+            "shared": own != shifts,
+            "details_differ": all(pick(shift, "route uts_depot") != pick(row, "route uts_depot") for shift in own),
+            "confirmed": True,
+        }
+        other = min((shift["row_id"] for shift in shifts if shift not in own), default=None)
+        yield row | {"shift_count": len(shifts), "other_row_id": other, "verdict": next(filter(applies.get, applies))}
+
+
+def audit_export_attribution(t):
+    newest = (files[-1] for files in grouped(_accepted(t), "file_name", order=["written_at", "folder"]).values())
+    columns = "file_name row_no bus_id operator_id ts map_grouping_unique shift_count other_row_id verdict"
+    return [pick(row, columns) for row in attribution(t, (row for file in newest for row in file["rows"]))]

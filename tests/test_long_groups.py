@@ -13,7 +13,7 @@ from kerbline.functions.columns import with_group_values
 from kerbline.operators.anomalies import CALM_STEPS
 from kerbline.operators.attribution import LogTrips
 from kerbline.operators.cleaning import READING_COLUMNS, clean_trips, cleaning_funnel
-from kerbline.operators.exports import check_files, typed_rows
+from kerbline.operators.exports import check_files, typed_rows, with_gps_columns
 from kerbline.operators.ordered import MAX_GROUP_ROWS_SETTING, chain, in_order, number_all
 from kerbline.operators.seconds import best_per_second
 from kerbline.queries import all_queries
@@ -23,7 +23,7 @@ from tests.brute import expected_rows
 from tests.brute.basics import Tables, grouped
 from tests.brute.logs import changed
 from tests.oddities import NOON, erratic_drive, export_body, log_line
-from tests.support import assert_same_rows, frame_of, rows_of, started_ahead
+from tests.support import SHOWN_COLUMNS, assert_same_rows, frame_of, rows_of, started_ahead
 
 # Each query with a group length that its odd tables exceed. With the smallest, every block is a single row.
 LIMITS = [
@@ -48,6 +48,9 @@ LIMITS = [
     ("replace_redelivered_exports", 6),
     ("rejected_exports", 1),
     ("diff_export_rows", 2),
+    ("upgrade_legacy_exports", 1),
+    ("audit_export_values", 6),
+    ("audit_export_attribution", 6),
     ("extract_archives_versioned", 2),
     ("stream_harsh_alerts", 100),
     ("stream_logging_sessions", 2),
@@ -67,7 +70,7 @@ def results(request, spark, odd):
         session = limited(spark, limit)
         session.conf.set(BROADCAST_BYTES_SETTING, -1)
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-        return rows_of(all_queries()[name](session, odd.folder))
+        return rows_of(all_queries()[name](session, odd.folder).drop(*SHOWN_COLUMNS))
 
     yield from started_ahead(request, run)
 
@@ -193,3 +196,14 @@ def test_a_long_export_keeps_its_row_numbers_across_sections(spark):
     rows = typed_rows(frame.where("file_name = 'sound.csv'"), has_long_files=True)
     assert_same_rows(rows.drop("written_at"), expected_rows("load_exports", tables))
     assert_same_rows(check_files(frame).dropna().drop("written_at"), expected_rows("rejected_exports", tables))
+
+
+def test_a_long_legacy_file_is_measured_by_several_tasks(spark):
+    session = limited(spark, 16)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    file = {"folder": "a", "file_name": "a.csv", "written_at": NOON, "body": export_body(range(60))}
+    rows = typed_rows(frame_of(session, [file], SCHEMAS["export_files"])).withColumn("lat", F.expr("row_no / 1e4D"))
+    shared = with_gps_columns(rows, "file_name", has_long_files=True).withColumn("task", F.spark_partition_id())
+    shared = rows_of(shared)
+    assert len({row.pop("task") for row in shared}) > 1
+    assert_same_rows(shared, with_gps_columns(rows, "file_name"))
