@@ -13,7 +13,7 @@ from kerbline.operators import curation
 from kerbline.operators.anomalies import Cleaner
 from kerbline.operators.attribution import LogTrips
 from kerbline.operators.audits import failed_file_report
-from kerbline.operators.parsing import log_dates, parse_lines, screen_lines, skipped_lines
+from kerbline.operators.parsing import parse_lines, screen_lines, skipped_lines
 from kerbline.operators.shifts import file_trips, shift_windows, unmatched_log_dates
 from kerbline.plans.publish import load_published, publish_trips
 from kerbline.runtime import broadcast_if_small, concurrently, materialize
@@ -46,7 +46,7 @@ def curate_logs(
 
     def write_curated() -> DataFrame:
         trips = LogTrips(file_trips(dates, yard_rows))
-        return _write_curated(curation.curate(lines, trips, depots, cleaner), dates, output)
+        return _write_curated(curation.curate(lines, trips, depots, cleaner), dates.select("log_date"), output)
 
     return concurrently(
         lines.sparkSession,
@@ -61,7 +61,8 @@ def curate_logs_strict(lines: DataFrame, yard_rows: DataFrame, depots: DataFrame
     output = new_folder(output)
     failed = materialize(failed_file_report(lines).where("outcome = 'failed'"))
     write_csv(failed.select("file_name", "reason", "error_line_no"), f"{output}/failed_files")
-    return _write_curated(curation.curate_strictly(lines, failed, yard_rows, depots), log_dates(lines), output)
+    records = curation.curate_strictly(lines, failed, yard_rows, depots)
+    return _write_curated(records, yard_rows.select("service_date"), output)
 
 
 def curate_logs_framework_only(lines: DataFrame, yard_rows: DataFrame, depots: DataFrame, output: str) -> DataFrame:
@@ -193,8 +194,8 @@ def backfill_late_shifts(
     return changes.select("file_name", "trips_before", "trips_after", "rows_before", "rows_after")
 
 
-def _write_curated(records: DataFrame, dates: DataFrame, output: str) -> DataFrame:
-    return write_by_day(records, f"{output}/curated", dates.select("log_date").distinct().count()).drop(DAY_COLUMN)
+def _write_curated(records: DataFrame, days: DataFrame, output: str) -> DataFrame:
+    return write_by_day(records, f"{output}/curated", days.distinct().count()).drop(DAY_COLUMN)
 
 
 def _with_quarantine(lines: DataFrame, output: str, records: Callable[[], DataFrame]) -> DataFrame:

@@ -22,7 +22,7 @@ def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame
 def write_by_day(records: DataFrame, folder: str, n_days: int) -> DataFrame:
     """Like :func:`write_parquet`, partitioned by the day of ``ts`` as an added ``DAY_COLUMN``.
 
-    ``n_days`` is how many days the records have at most. Those of a week or two are written by the tasks that hold
+    ``n_days`` is about how many days the records have. Those of a week or two are written by the tasks that hold
     them. Those of a longer period are first gathered by day, and a large day is still shared among tasks.
     """
     dated = derive(records, **{DAY_COLUMN: "date(ts)"})

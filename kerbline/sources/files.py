@@ -107,9 +107,9 @@ class Files:
         return files.where(place.isin(places) & F.expr(self.condition)) if self.condition else files
 
 
-def listed_file(path: str, stamp: Stamp | None, changed_since: float | None = None) -> list[dict]:
-    """A file's row of ``LISTING_SCHEMA``; none if it is gone, or has not changed since the given second."""
-    if stamp is None or (changed_since is not None and stamp.changed_ms < 1000 * changed_since):
+def listed_file(path: str, stamp: Stamp | None) -> list[dict]:
+    """A file's row of ``LISTING_SCHEMA``; none if it is gone."""
+    if stamp is None:
         return []
     return [{"name": posixpath.basename(path), "path": path, "modified": 1000 * stamp.modified_ms, "size": stamp.size}]
 

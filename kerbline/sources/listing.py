@@ -11,15 +11,17 @@ import math
 import posixpath
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.functions.names import log_prefix
 from kerbline.functions.text import sql_string
 from kerbline.runtime import map_files, materialize
 from kerbline.sources.files import LISTING_SCHEMA, Files, listed_file
-from kerbline.storage import DRAFT_NAME, Folder
+from kerbline.storage import DRAFT_NAME, Folder, Stamp
 
 # On a mounted path each file's size and time take a call. A task makes this many, and hands the other names on.
 LOOKUPS_PER_TASK = 10_000
@@ -28,28 +30,47 @@ TASKS_PER_CORE = 4
 _WILDCARD = re.compile(r"[*?\[]")
 
 
+@dataclass(frozen=True)
+class Recent:
+    """The files that were written or moved in ``since`` a second counted from 1970.
+
+    With a ``first_day``, logs that are named for an earlier day are not even looked at, and neither are the files and
+    folders whose names end their dates, as ``yyyy-MM-dd``, before it.
+    """
+
+    since: float
+    first_day: date | None = None
+    prefix: str = field(default_factory=log_prefix)
+
+    def is_past(self, name: str) -> bool:
+        if self.first_day is None:
+            return False
+        if log := re.match(rf"{re.escape(self.prefix)}[0-9]{{7}}([0-9]{{6}})", name):
+            return log[1] < f"{self.first_day:%y%m%d}"
+        return max(re.findall("[0-9]{4}-[0-9]{2}-[0-9]{2}", name), default="never") < self.first_day.isoformat()
+
+
 def list_files(
     spark: SparkSession,
     location: str,
     recursive: bool = False,
     fragments: Sequence[str] = (),
-    changed_since: float | None = None,
+    recent: Recent | None = None,
 ) -> Files:
     """The files in a folder, or those that a pattern with ``*``, ``?`` or ``[]`` matches and those in such folders.
 
     A name that exists is taken literally. A location that names or matches nothing raises ``FileNotFoundError``.
 
-    With ``fragments``, a file counts only if the path of its folder, below the location, contains them all. With
-    ``changed_since``, in seconds since 1970, it counts only if it was written or moved in from then on. Other files
-    never become rows, and neither do the drafts of files that a job is still writing.
+    With ``fragments``, a file counts only if the path of its folder, below the location, contains them all, and with
+    ``recent`` only if it is. Other files never become rows, and neither do the drafts that a job is still writing.
     """
     root, patterns = _root_and_patterns(location)
-    walk = _Walk(root, patterns, recursive, tuple(fragments), changed_since, LOOKUPS_PER_TASK)
+    walk = _Walk(root, patterns, recursive, tuple(fragments), recent, LOOKUPS_PER_TASK)
     places, levels = spark.range(0, 1, 1, 1).selectExpr("'folder' AS kind", "'' AS path"), []
     while places is not None:
         levels.append(materialize(map_files(places, walk.visit, f"{LISTING_SCHEMA}, kind string")))
         places = _open_places(levels[-1])
-    if patterns and changed_since is None and (len(levels) < len(patterns) or levels[len(patterns) - 1].isEmpty()):
+    if patterns and not recent and (len(levels) < len(patterns) or levels[len(patterns) - 1].isEmpty()):
         raise FileNotFoundError(f"nothing matches {location}")
     return Files(root, reduce(DataFrame.union, levels).where("kind IS NULL").drop("kind"), walk.condition())
 
@@ -58,10 +79,11 @@ def _root_and_patterns(location: str) -> tuple[Folder, list[str]]:
     """The deepest folder of a location that exists as it is written, and the steps below it."""
     steps = Folder(location).location.split("/")
     fixed = next((depth for depth, step in enumerate(steps) if _WILDCARD.search(step)), len(steps) - 1)
-    for depth in range(len(steps), fixed - 1, -1):
-        if (root := Folder("/".join(steps[:depth]) + "/")).is_folder():
-            return root, steps[depth:]
-    raise FileNotFoundError(location)
+    roots = ((Folder("/".join(steps[:depth]) + "/"), steps[depth:]) for depth in range(len(steps), fixed - 1, -1))
+    root, rest = next(((root, rest) for root, rest in roots if root.is_folder()), (None, None))
+    if root is None or (rest and not _WILDCARD.search(rest[0]) and not root.exists(rest[0])):
+        raise FileNotFoundError(location)
+    return root, rest
 
 
 def _open_places(level: DataFrame) -> DataFrame | None:
@@ -78,20 +100,20 @@ class _Walk:
     patterns: list[str]
     recursive: bool
     fragments: tuple[str, ...]
-    changed_since: float | None
+    recent: Recent | None
     max_lookups: int
 
     def visit(self, place: dict) -> Iterator[dict]:
         """The wanted files at a place, and as rows with a ``kind``, the places that are still to be visited."""
         if place["kind"] == "name":
-            yield from listed_file(place["path"], self.root.stamp(place["path"]), self.changed_since)
+            yield from self._listed(place["path"], self.root.stamp(place["path"]))
             return
         folder, lookups = place["path"], 0
         patterns = self.patterns[folder.count("/") + bool(folder) :]
         takes_files = len(patterns) <= 1 and all(fragment in folder for fragment in self.fragments)
         for name, is_folder, stamp in self.root.scan(folder):
             is_match = not patterns or name == patterns[0] or fnmatch.fnmatchcase(name, patterns[0])
-            if DRAFT_NAME.fullmatch(name) or not is_match:
+            if DRAFT_NAME.fullmatch(name) or not is_match or (self.recent and self.recent.is_past(name)):
                 continue
             path = posixpath.join(folder, name)
             if is_folder and (patterns or self.recursive):
@@ -101,11 +123,14 @@ class _Walk:
                 if lookups > self.max_lookups:
                     yield {"kind": "name", "path": path}
                 else:
-                    yield from listed_file(path, stamp or self.root.stamp(path), self.changed_since)
+                    yield from self._listed(path, stamp or self.root.stamp(path))
+
+    def _listed(self, path: str, stamp: Stamp | None) -> list[dict]:
+        return [] if stamp and self.recent and stamp.changed_ms < 1000 * self.recent.since else listed_file(path, stamp)
 
     def condition(self) -> str | None:
         """SQL that tells the listed files from the others in their folders, if there is any."""
-        if self.changed_since is not None or "[" in "".join(self.patterns[-1:]):
+        if self.recent or "[" in "".join(self.patterns[-1:]):
             return None
         if not self.patterns:
             return "true"

@@ -11,7 +11,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from time import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +23,7 @@ from kerbline.runtime import broadcast_if_small, materialize
 from kerbline.sinks.store import Store, day_zone
 from kerbline.sources.files import LISTING_SCHEMA, Files
 from kerbline.sources.folders import sheet_day
-from kerbline.sources.listing import list_files
+from kerbline.sources.listing import Recent, list_files
 from kerbline.sources.tables import SCHEMAS
 from kerbline.storage import Folder, OwnFolder
 
@@ -40,8 +40,9 @@ class Arrivals(ABC):
     def stream(self) -> DataFrame:
         """A stream with one row per arrival."""
 
-    def poll(self) -> None:
-        """Put into the stream what came unannounced."""
+    def poll(self) -> bool:
+        """Put into the stream what came unannounced. Returns False if the stream has surely gained nothing."""
+        return True
 
     def take(self, batch: DataFrame) -> DataFrame:
         """Within the commit of a batch, those of its rows that call for work."""
@@ -92,12 +93,33 @@ class Objects(Arrivals):
 class Polling:
     """How a watched folder finds what is new.
 
-    A poll looks only at the files that were written or moved in since ``slack`` before the last one, which allows for
-    slow uploads and for clocks that differ. Some storage keeps no trace of a move, so every ``sweep`` it looks at all.
+    A poll takes up only the files that were written or moved in since ``slack`` before the last one, which allows for
+    slow uploads and for clocks that differ. With ``recent_days``, it passes over the logs and folders that are named
+    for older days without asking for their times. Every ``sweep``, all files are compared with those taken; that also
+    finds the ones moved in on storage that keeps no trace of a move.
     """
 
     slack: timedelta = timedelta(minutes=15)
     sweep: timedelta = timedelta(days=1)
+    recent_days: int | None = None
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> Polling:
+        """As the session's settings below ``spark.kerbline.watch`` say."""
+        names = ("slackMinutes", "sweepMinutes", "recentDays")
+        slack, sweep, days = (spark.conf.get(f"spark.kerbline.watch.{name}", None) for name in names)
+        return cls(
+            timedelta(minutes=float(slack)) if slack else cls.slack,
+            timedelta(minutes=float(sweep)) if sweep else cls.sweep,
+            int(days) if days else None,
+        )
+
+    def recent(self, now: float, polled: float, swept: float) -> Recent | None:
+        """What a poll looks at, given the times of the last poll and sweep; None if it is time for a sweep."""
+        if not polled <= now < swept + self.sweep.total_seconds():
+            return None
+        first_day = None if self.recent_days is None else date.fromtimestamp(polled) - timedelta(self.recent_days)
+        return Recent(polled - self.slack.total_seconds(), first_day)
 
 
 class WatchedFolder(Objects):
@@ -114,25 +136,25 @@ class WatchedFolder(Objects):
         folder: str,
         read: Callable[[Files], DataFrame],
         recursive: bool = False,
-        polling: Polling = Polling(),
+        polling: Polling | None = None,
     ):
         super().__init__(store.spark, f"{store.folder.location}/_notices/{table}")
         self._store, self._table, self._read = store, table, read
-        self._folder, self._recursive, self._polling = folder, recursive, polling
+        self._folder, self._recursive, self._polling = folder, recursive, polling or Polling.of(store.spark)
 
-    def poll(self) -> None:
+    def poll(self) -> bool:
         """The time of a poll is noted once its notices are written, so one that is stopped is repeated."""
         record, now = f"_polls/{self._table}.json", time()
         last = json.loads(self._store.folder.read(record)) if self._store.folder.exists(record) else {}
-        slack, sweep = self._polling.slack.total_seconds(), self._polling.sweep.total_seconds()
-        is_sweep = last.get("folder") != self._folder or not last["polled"] <= now < last["swept"] + sweep
-        since = None if is_sweep else last["polled"] - slack
-        files = list_files(self.spark, self._folder, self._recursive, changed_since=since)
+        recent = self._polling.recent(now, **last["times"]) if last.get("folder") == self._folder else None
+        files = list_files(self.spark, self._folder, self._recursive, recent=recent)
         self._root = files.root
-        if not files.listing.isEmpty() and not (news := materialize(self._not_taken(files.listing))).isEmpty():
+        news = files.listing if files.listing.isEmpty() else materialize(self._not_taken(files.listing))
+        if has_news := not news.isEmpty():
             self._announce(news, self._batch_count(Files(files.root, news).task_count()))
-        times = {"folder": self._folder, "polled": now, "swept": now if is_sweep else last["swept"]}
-        self._store.folder.write(record, json.dumps(times).encode())
+        times = {"polled": now, "swept": last["times"]["swept"] if recent else now}
+        self._store.folder.write(record, json.dumps({"folder": self._folder, "times": times}).encode())
+        return has_news
 
     def take(self, batch: DataFrame) -> DataFrame:
         """After a stop, a notice may come twice, or tell of a file that has since changed or gone."""

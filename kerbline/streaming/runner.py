@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial, reduce
+from itertools import count
 from time import sleep
 
 from pyspark.sql import DataFrame
@@ -75,10 +76,10 @@ def follow(
         sources[0].clear(notices(batch, 0), done())
 
     pause = every and store.spark.sql(f"SELECT INTERVAL {sql_string(every)}").first()[0]
-    while True:
-        for source in sources:
-            source.poll()
-        run_stream(stream, store, handle, then=clear if done else None)
+    for turn in count():
+        # The first turn also finishes what an earlier run has left.
+        if any([source.poll() for source in sources]) or turn == 0:
+            run_stream(stream, store, handle, then=clear if done else None)
         if not every:
             return
         sleep(pause.total_seconds())

@@ -13,7 +13,7 @@ from kerbline.streaming import arrivals, files
 from kerbline.streaming.arrivals import Inbox, Polling, TableRows, WatchedFolder
 from kerbline.streaming.runner import follow
 from tests.brute import expected_rows
-from tests.support import arrow_of, assert_same_rows, rows_of, write_tree
+from tests.support import arrow_of, assert_same_rows, rows_of, settings, write_tree
 from tests.test_publishing import LOG, SHEET_HEADER, drive
 from tests.test_streaming import StopsBeforeCommit, stopped
 
@@ -66,6 +66,16 @@ def test_the_sweep_finds_a_file_whose_times_lag_behind_and_takes_no_other_again(
         assert [name for name, _ in taken(spark, Polling())] == expected
 
 
+def test_with_recent_days_a_log_of_an_old_day_waits_for_the_sweep(spark):
+    write_tree("share", {LOG: "x"})
+    with settings(spark, {"spark.kerbline.watch.recentDays": 7}):
+        assert taken(spark, None) == [(LOG, 1)]
+        write_tree("share", {LOG: "replaced", "undated.zip": "x"})
+        assert taken(spark, None) == [("undated.zip", 1)]
+        with settings(spark, {"spark.kerbline.watch.sweepMinutes": "0"}):
+            assert taken(spark, None) == [(LOG, 8)]
+
+
 def test_files_announced_before_a_stop_are_taken_once_as_they_are_by_then(spark):
     write_tree("share", {"same.zip": "x", "changed.zip": "x", "gone.zip": "x"})
     with stopped():
