@@ -1,7 +1,7 @@
 """A grammar of abusive clauses: five weighted finite-state transducers, composed into one table.
 
 The input is a clause as the roles of its words. Each transducer rewrites some symbols for the next one and weighs
-them; weights multiply. A clause scores the weights of the arcs on its path that end up as ``abuse``.
+them; weights multiply. A clause scores the weights of the arcs on its path that end up as one of the ``OUTCOMES``.
 """
 
 from __future__ import annotations
@@ -10,16 +10,18 @@ from collections.abc import Callable, Hashable
 from dataclasses import dataclass
 from functools import reduce
 
-ROLES = ("word", "insult", "intensifier", "violence", "doom", "intent", "target", "negation", "report")
+ROLES = ("word", "insult", "intensifier", "violence", "doom", "intent", "target", "negation", "report", "pause")
 # A clause without one of these cannot score.
 TRIGGERS = ("insult", "violence", "doom")
+# Abuse of someone who is addressed, and an insulting word that is aimed at nobody.
+OUTCOMES = ("attack", "slight")
 
 # For how many words an intent, a target or a negation holds, and a violent verb waits for its object.
 REACH = 4
 OBJECT_REACH = 2
-DISCOUNT = 0.2
 
 Arc = tuple[Hashable, str, float]
+Table = list[list[tuple[int, str, float]]]
 
 
 @dataclass(frozen=True)
@@ -58,31 +60,30 @@ def _threat(intent: int, symbol: str) -> Arc:
 
 
 def _target(state: tuple[int, str, int], symbol: str) -> Arc:
-    """A slight is abuse, doubly so after 'you'. A curse needs a target before it, and a violent verb one after it."""
+    """A slight or a curse after 'you' is an attack, and so is a violent verb before it."""
     aimed, verb, waiting = state
     output, weight = symbol, 1.0
-    if symbol == "slight":
-        output, weight = "abuse", 2.0 if aimed else 1.0
-    elif symbol == "curse" and aimed:
-        output, weight = "abuse", 4.0
+    if aimed and symbol in ("slight", "curse"):
+        output, weight = "attack", 2.0 if symbol == "slight" else 4.0
     elif symbol == "target" and waiting:
-        output, weight, waiting = "abuse", 4.0 if verb == "vow" else 2.0, 0
+        output, weight, waiting = "attack", 4.0 if verb == "vow" else 2.0, 0
     verb, waiting = (symbol, OBJECT_REACH) if symbol in ("violence", "vow") else (verb, max(waiting - 1, 0))
     return (_countdown(aimed, symbol == "target"), verb if waiting else "", waiting), output, weight
 
 
 def _negation(negated: int, symbol: str) -> Arc:
-    """'you are not an idiot' counts for little."""
-    return _countdown(negated, symbol == "negation"), symbol, DISCOUNT if negated and symbol == "abuse" else 1.0
+    """'you are not an idiot' is no abuse. A negation ends at a comma, so 'no, you idiot' is."""
+    output = "denied" if negated and symbol in OUTCOMES else symbol
+    return 0 if symbol == "pause" else _countdown(negated, symbol == "negation"), output, 1.0
 
 
 def _reported_speech(reported: bool, symbol: str) -> Arc:
-    """So does all that follows 'she said' in its clause."""
-    return reported or symbol == "report", symbol, DISCOUNT if reported and symbol == "abuse" else 1.0
+    """Nor is what follows 'she said' in its clause."""
+    return reported or symbol == "report", "quoted" if reported and symbol in OUTCOMES else symbol, 1.0
 
 
-def clause_table() -> list[list[tuple[int, float]]]:
-    """The composed grammar: ``table[state][role]`` is the next state and the score to add. A clause starts in 0."""
+def clause_table() -> Table:
+    """The composed grammar: ``table[state][role]`` is the next state, the output and its weight. The start is 0."""
     cascade = [
         Transducer(False, _insult),
         Transducer(0, _threat),
@@ -98,13 +99,15 @@ def clause_table() -> list[list[tuple[int, float]]]:
             if state not in numbers:
                 numbers[state] = len(states)
                 states.append(state)
-        table.append([(numbers[state], weight if output == "abuse" else 0.0) for state, output, weight in arcs])
+        table.append([(numbers[state], output, weight) for state, output, weight in arcs])
     return table
 
 
-def clause_score(table: list[list[tuple[int, float]]], roles: list[int]) -> float:
-    state, score = 0, 0.0
+def clause_scores(table: Table, roles: list[int]) -> list[float]:
+    """What a clause scores for each of the ``OUTCOMES``."""
+    state, scores = 0, dict.fromkeys(OUTCOMES, 0.0)
     for role in roles:
-        state, weight = table[state][role]
-        score += weight
-    return score
+        state, output, weight = table[state][role]
+        if output in scores:
+            scores[output] += weight
+    return list(scores.values())

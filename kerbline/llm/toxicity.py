@@ -19,34 +19,65 @@ from kerbline.functions.columns import derive, summarize
 from kerbline.llm.additive import logistic
 from kerbline.llm.batches import Words, lists_of, over_texts
 from kerbline.llm.frames import labelled_sample
-from kerbline.llm.grammar import ROLES, TRIGGERS, clause_score, clause_table
+from kerbline.llm.grammar import OUTCOMES, ROLES, TRIGGERS, Table, clause_scores, clause_table
 from kerbline.runtime import as_table
 
-# The words of each role in English, German, French and Spanish. An apostrophe ends a word, so "don't" is "don".
+# The words of each role in each language. An apostrophe ends a word, so "don't" is "don".
 SEED_WORDS = {
-    "insult": "idiot idiots moron morons imbecile cretin stupid loser losers scum scumbag jerk bastard asshole"
-    " dummkopf trottel arschloch abschaum abruti crétin imbécile connard idiota imbécil estúpido gilipollas",
-    "intensifier": "absolute complete total utter damn bloody fucking verdammter totaler espèce maldito",
-    "violence": "kill murder stab shoot strangle hurt töte erschieße tuerai mataré",
-    "doom": "die rot suffer sterben verrecken mourir crever morir",
-    "intent": "will ll shall should gonna going hope deserve werde wirst sollst vais vas voy ojalá",
-    "target": "you your yourself yourselves du dich euch tu toi vous tú usted eres",
-    "negation": "not no never nobody nor don doesn didn isn aren wasn won wouldn ain"
-    " nicht kein keine nie niemals pas jamais nunca",
-    "report": "said says wrote writes called calls shouted claimed quoted"
-    " sagte schrieb nannte dit écrit dijo escribió",
+    "english": {
+        "insult": "idiot idiots moron morons imbecile cretin stupid loser losers scum scumbag jerk bastard asshole",
+        "intensifier": "absolute complete total utter damn bloody fucking",
+        "violence": "kill murder stab shoot strangle hurt",
+        "doom": "die rot suffer",
+        "intent": "will ll shall should gonna going hope deserve",
+        "target": "you your yourself yourselves",
+        "negation": "not no never nobody nor don doesn didn isn aren wasn won wouldn ain",
+        "report": "said says wrote writes called calls shouted claimed quoted",
+    },
+    "german": {
+        "insult": "idiot dummkopf trottel arschloch abschaum",
+        "intensifier": "verdammter totaler",
+        "violence": "töte erschieße",
+        "doom": "sterben verrecken",
+        "intent": "werde wirst sollst",
+        "target": "du dich euch",
+        "negation": "nicht kein keine nie niemals",
+        "report": "sagte schrieb nannte",
+    },
+    "french": {
+        "insult": "idiot abruti crétin imbécile connard",
+        "intensifier": "espèce",
+        "violence": "tuerai",
+        "doom": "mourir crever",
+        "intent": "vais vas",
+        "target": "tu toi vous",
+        "negation": "pas jamais",
+        "report": "dit écrit",
+    },
+    "spanish": {
+        "insult": "idiota imbécil estúpido gilipollas",
+        "intensifier": "maldito",
+        "violence": "mataré",
+        "doom": "morir",
+        "intent": "vas voy ojalá",
+        "target": "tú usted eres",
+        "negation": "no nunca",
+        "report": "dijo escribió",
+    },
 }
 CLAUSE_ENDS = b".!?;\n"
 STEM_LENGTHS = range(4, 10)
 
 # Log odds per measure of a text (see ToxicityModel.measures) before any labels, and how firmly they are held.
-PRIOR_WEIGHTS = (-4.0, 2.0, 1.5)
+PRIOR_WEIGHTS = (-4.0, 0.0, 1.5, 3.0, 0.5)
 PRIOR_STRENGTH = 1.0
 
+_PAUSE = ROLES.index("pause")
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``insults`` adds words to ``SEED_WORDS``; one that ends in ``*`` stands for all longer words that start so."""
+    """``insults`` adds words to every language; one that ends in ``*`` stands for all longer words that start so."""
 
     insults: tuple[str, ...] = ()
     weights: tuple[float, ...] = PRIOR_WEIGHTS
@@ -55,50 +86,71 @@ class ToxicityModel:
         return pa.array(logistic(self.measures(texts) @ self.weights))
 
     def measures(self, texts: pa.Array) -> np.ndarray:
-        """Per text: 1, and on a log scale the sum of its clause scores and that sum per hundred words."""
+        """Per text: whether it has no attack or some, and on a log scale its attacks, slights and slights per word.
+
+        Attacks and slights are weighed apart. The first slight is not counted, since a word by itself may be harmless.
+        """
+        (attacks, slights), n_words = self.abuse(texts)
+        slights = np.maximum(slights - 1, 0)
+        density = 100 * slights / np.maximum(n_words, 1)
+        return np.column_stack([attacks == 0, attacks > 0, *np.log1p([attacks, slights, density])])
+
+    def abuse(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each of the grammar's outcomes, the sum of each text's clause scores; and each text's number of words."""
         words = Words.normalized(texts)
-        roles = self._roles(words.strings())
-        ends = np.flatnonzero(np.isin(words.data, list(CLAUSE_ENDS)))
-        bounds = np.concatenate([[0], np.searchsorted(words.starts, ends)])
-        triggers = np.flatnonzero(np.isin(roles, [ROLES.index(role) for role in TRIGGERS]))
-        clauses = np.unique(np.searchsorted(bounds, triggers, "right") - 1)
-        scores = [clause_score(self._table, roles[bounds[clause] : bounds[clause + 1]].tolist()) for clause in clauses]
-        abuse = np.bincount(np.searchsorted(words.bounds, bounds[clauses], "right") - 1, scores, len(texts))
-        density = 100 * abuse / np.maximum(np.diff(words.bounds), 1)
-        return np.column_stack([np.ones(len(texts)), np.log1p(abuse), np.log1p(density)])
+        encoded = words.strings().dictionary_encode()
+        roles, spelled = self._roles(encoded.dictionary), encoded.indices.to_numpy()
+        bounds = np.append(0, np.searchsorted(words.starts, np.flatnonzero(np.isin(words.data, list(CLAUSE_ENDS)))))
+        follows_comma = np.zeros(len(spelled) + 1, bool)
+        follows_comma[np.searchsorted(words.starts, np.flatnonzero(words.data == ord(",")))] = True
+        is_trigger = np.isin(roles, [ROLES.index(role) for role in TRIGGERS]).any(axis=0)
+
+        sums = np.zeros((len(OUTCOMES), len(texts)))
+        for clause in np.unique(np.searchsorted(bounds, np.flatnonzero(is_trigger[spelled]), "right") - 1):
+            inside = slice(bounds[clause], bounds[clause + 1])
+            readings = np.insert(roles[:, spelled[inside]], np.flatnonzero(follows_comma[inside]), _PAUSE, axis=1)
+            # A clause is read in the language that knows most of its words, so the German "die" is no curse.
+            known = np.count_nonzero(readings, axis=1)
+            scores = max(clause_scores(self._table, reading) for reading in readings[known == known.max()].tolist())
+            sums[:, np.searchsorted(words.bounds, inside.start, "right") - 1] += scores
+        return sums, np.diff(words.bounds)
 
     def _roles(self, words: pa.Array) -> np.ndarray:
-        encoded = words.dictionary_encode()
+        """The role of each word in each language."""
         known, roles, stems = self._lexicon
-        found = pc.take(roles, pc.index_in(encoded.dictionary, known)).fill_null(0).to_numpy().copy()
+        found = roles[:, pc.index_in(words, known).fill_null(len(known)).to_numpy()]
         if stems:
-            has_stem = pc.match_substring_regex(encoded.dictionary, stems).to_numpy(zero_copy_only=False)
-            found[has_stem & (found == 0)] = ROLES.index("insult")
-        return found[encoded.indices.to_numpy()]
+            has_stem = pc.match_substring_regex(words, stems).to_numpy(zero_copy_only=False)
+            found[:, has_stem & ~found.any(axis=0)] = ROLES.index("insult")
+        return found
 
     @cached_property
-    def _lexicon(self) -> tuple[pa.Array, pa.Array, str]:
-        roles = {word: "insult" for word in self.insults if not word.endswith("*")}
-        roles |= {word: role for role, words in SEED_WORDS.items() for word in words.split()}
+    def _lexicon(self) -> tuple[pa.Array, np.ndarray, str]:
+        """The known words, their roles by language with a last column for all other words, and a regex of the stems."""
+        learned = {word: "insult" for word in self.insults if not word.endswith("*")}
+        languages = [
+            learned | {word: role for role, words in seeds.items() for word in words.split()}
+            for seeds in SEED_WORDS.values()
+        ]
+        known = sorted(set().union(*languages))
+        roles = [[ROLES.index(language.get(word, "word")) for word in (*known, "")] for language in languages]
         stems = "|".join(rf"\Q{stem[:-1]}\E" for stem in self.insults if stem.endswith("*"))
-        return pa.array(list(roles)), pa.array(map(ROLES.index, roles.values()), pa.int8()), stems and f"^(?:{stems})."
+        return pa.array(known), np.array(roles, np.int8), stems and f"^(?:{stems})."
 
     @cached_property
-    def _table(self) -> list[list[tuple[int, float]]]:
+    def _table(self) -> Table:
         return clause_table()
 
 
-def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 50_000, max_insults: int = 5_000
-) -> ToxicityModel:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 50_000) -> ToxicityModel:
     """Fit a model to ``labels`` (``doc_id``, ``label``; 1 is toxic), from the whole texts of a sample of them.
 
-    The sample holds at most ``max_rows`` ids, chosen by a hash. Its words are counted in Spark. Only the
-    ``max_insults`` most telling ones, and three numbers per sampled text, are collected. Null labels and labels
-    without a document are ignored; with none left, the model is that of ``SEED_WORDS`` and ``PRIOR_WEIGHTS``.
+    The sample holds at most ``max_rows`` ids, chosen by a hash. Its words are counted in Spark. Only the telling ones,
+    and five numbers per sampled text, are collected. Null labels and labels without a document are ignored; with none
+    left, the model is that of ``SEED_WORDS`` and ``PRIOR_WEIGHTS``.
     """
     sample = as_table(labelled_sample(docs, labels, max_rows))
-    model = ToxicityModel(_telling_words(sample, max_insults))
+    model = ToxicityModel(_telling_words(sample))
 
     def measure(texts: pa.Array) -> pa.Array:
         return lists_of(model.measures(texts).ravel(), np.arange(len(texts) + 1) * len(PRIOR_WEIGHTS))
@@ -128,7 +180,7 @@ def _toxicity(model: ToxicityModel) -> Column:
     return over_texts(model.scores, "double")
 
 
-def _telling_words(sample: DataFrame, limit: int, min_lift: float = 20, min_surprise: float = 10) -> tuple[str, ...]:
+def _telling_words(sample: DataFrame, min_lift: float = 20, min_surprise: float = 10) -> tuple[str, ...]:
     """Words and stems that are ``min_lift`` times as frequent in toxic texts as in others, and not so by chance.
 
     Toxic uses count once per pair of neighbouring words. Otherwise every rare word of a much copied toxic text would
@@ -156,8 +208,7 @@ def _telling_words(sample: DataFrame, limit: int, min_lift: float = 20, min_surp
     terms = derive(terms, expected=f"(clean + 0.5D) * {n_toxic} / {n_clean}").where(f"toxic >= {min_lift} * expected")
     # The log likelihood ratio of a Poisson count.
     terms = derive(terms, surprise="toxic * (ln(toxic / expected) - 1) + expected")
-    chosen = terms.where(f"surprise >= {min_surprise}").orderBy(F.desc("surprise"), "word").limit(limit)
-    return tuple(chosen.toArrow()["word"].to_pylist())
+    return tuple(sorted(terms.where(f"surprise >= {min_surprise}").select("word").toArrow()["word"].to_pylist()))
 
 
 def _logistic_regression(measures: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, ...]:

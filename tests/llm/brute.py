@@ -1,9 +1,13 @@
 """The exact operators once more in plain Python, as directly as they can be stated."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import groupby, pairwise, product
+
+import numpy as np
+from xxhash import xxh64_intdigest
 
 
 def words_of(text):
@@ -70,6 +74,78 @@ def without_repeated_substrings(rows, size):
         yield row | {"removed": removed, "kept": kept}
 
 
+def repeated_words(rows, size):
+    """For each row, how many of its words lie in a run of ``size`` that occurs more than once."""
+    texts = [words_of(row["text"]) for row in rows]
+    runs = [[hash(tuple(words[start : start + size])) for start in range(len(words) - size + 1)] for words in texts]
+    times = Counter(run for listed in runs for run in listed)
+    starts = ([start for start, run in enumerate(listed) if times[run] > 1] for listed in runs)
+    return [len({place for start in repeated for place in range(start, start + size)}) for repeated in starts]
+
+
+def leak_overlap(text, question, answer, rules):
+    """The share of an item that has leaked into a text, trying every stretch of it; None if that is no leak."""
+    words, *parts = (re.findall(r"[^\W_]+", (some or "").lower()) for some in (text, question, answer))
+    size, covered = sum(map(len, parts)), [set() for _ in words]
+    for number, part in enumerate(parts):
+        run = min(4, len(part))
+        for start, place in product(range(len(part) - run + 1), range(len(words))):
+            if part and words[place] == part[start] and words[place : place + run] == part[start : start + run]:
+                covered[place].update((number, start + step) for step in range(run))
+
+    def stretches(span):
+        return [set().union(*covered[start : start + span]) for start in range(len(words)) if covered[start]]
+
+    def is_leak(found):
+        most = max(len(found) / size, sum(number == 0 for number, _ in found) / max(len(parts[0]), 1))
+        return most >= rules.min_overlap and len(found) >= min(rules.min_words, size)
+
+    leaks = list(filter(is_leak, stretches(2 * size)))
+    if leaks or any(len(found) >= rules.sure_words for found in stretches(2 * rules.sure_words)):
+        return max(map(len, leaks or stretches(2 * size))) / size
+    return None
+
+
+def clause_abuse(roles):
+    """The attacks and the slights in a clause, by looking back from each word instead of keeping a state."""
+
+    def follows(place, role, reach=4):
+        return role in roles[max(place - reach, 0) : place]
+
+    sums = [0.0, 0.0]
+    for place, role in enumerate(roles):
+        kind, weight = 0, 0
+        if role == "insult":
+            kind, weight = (0, 2) if follows(place, "target") else (1, 1)
+            weight *= 1.5 if follows(place, "intensifier", 1) else 1
+        elif role == "doom" and follows(place, "intent") and follows(place, "target"):
+            weight = 4
+        elif role == "target" and follows(place, "violence", 2) and roles[place - 1] != "target":
+            weight = 4 if follows(place - 1 - (roles[place - 1] != "violence"), "intent") else 2
+        marks = [other for other in roles[max(place - 4, 0) : place] if other in ("negation", "pause")]
+        sums[kind] += weight * (marks[-1:] != ["negation"] and "report" not in roles[:place])
+    return sums
+
+
+def text_abuse(text, languages, insults):
+    """The attacks and the slights in a text, given the words of each role in each language, and learned insults."""
+    stems = tuple(insult[:-1] for insult in insults if insult.endswith("*"))
+    seeded = ({word: role for role, words in seeds.items() for word in words.split()} for seeds in languages)
+    lexicons = [dict.fromkeys(insults, "insult") | seeds | {",": "pause"} for seeds in seeded]
+
+    def role(word, lexicon):
+        is_stemmed = word[:-1].startswith(stems) and not any(word in other for other in lexicons)
+        return lexicon.get(word, "insult" if is_stemmed else "")
+
+    scores = [[0.0, 0.0]]
+    for clause in re.split(r"[.!?;\n]", (text or "").lower()):
+        words = re.findall(r"[^\W_]+|,", re.sub(r",[\W_]*", ", ", clause))
+        readings = [[role(word, lexicon) for word in words] for lexicon in lexicons]
+        if any({"insult", "violence", "doom"} & set(reading) for reading in readings):
+            scores.append(max((-reading.count(""), clause_abuse(reading)) for reading in readings)[1])
+    return list(map(sum, zip(*scores)))
+
+
 def mix_targets(rows, cycle, max_epochs=3):
     """Each source's size and target."""
 
@@ -87,6 +163,46 @@ def mix_targets(rows, cycle, max_epochs=3):
     return sizes, targets
 
 
+def mix_shares(rows, cycle):
+    """Each id with the words taken of it, by going round its source in hash order until the budget is spent."""
+
+    def key(row):
+        value = 42
+        for part in (bytes(8), row["doc_id"].to_bytes(8, "little", signed=True), row["text"].encode()):
+            value = xxh64_intdigest(part, value)
+        return value - (value >> 63 << 64)
+
+    for source, target in mix_targets(rows, cycle)[1].items():
+        own = sorted((row for row in rows if row["source"] == source), key=key)
+        left, taken = int(target + 0.5), Counter()
+        for row in own * 3:
+            share = min(left, len(words_of(row["text"])))
+            taken[row["doc_id"]] += share
+            left -= share
+        yield from taken.items()
+
+
+def quality_of(text, model, byte_kinds):
+    """A text's measures one by one, looked up in the model's tables."""
+    data, words = text.encode(), [word.encode() for word in words_of(text)]
+    counts, uses = [sum(map(data.count, members)) for members in byte_kinds], Counter(words)
+    shares = [
+        sum(len(word) <= 3 for word in words),
+        sum(len(word) >= 12 for word in words),
+        sum(first == second for first, second in pairwise(words)),
+        len(uses),
+        max(uses.values(), default=0),
+    ]
+    features = [
+        *(count / max(len(data), 1) for count in (*counts, len(data) - sum(counts))),
+        *np.log1p([len(words), sum(map(len, words)) / max(len(words), 1)]),
+        *(share / max(len(words), 1) for share in shares),
+    ]
+    bins = [sum(edge < value for edge in edges) for value, edges in zip(features, model.edges)]
+    log_odds = sum(table[tuple(bins[feature] for feature in term)] for term, table in model.tables.items())
+    return 1 / (1 + math.exp(-model.intercept - log_odds))
+
+
 def sha256(*parts):
     return hashlib.sha256("".join(parts).encode()).hexdigest()
 

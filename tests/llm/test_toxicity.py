@@ -1,13 +1,15 @@
 """The abusive sentences here are made up for the tests."""
 
+import math
 import random
+import re
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
-from kerbline.llm.queries import toxicity_scores
-from kerbline.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity_model
+from kerbline.llm.queries import toxicity_scores, training_labels
+from kerbline.llm.toxicity import SEED_WORDS, ToxicityModel, drop_toxic, score_toxicity, train_toxicity_model
+from tests.llm.brute import text_abuse
 from tests.llm.corpus import docs_frame, documents, held_out_f1, prose, table_rows, without_clashes
 from tests.support import assert_same_rows, frame_of, rows_of
 
@@ -17,28 +19,67 @@ def labels_frame(spark, marks):
 
 
 @pytest.mark.parametrize(
-    ("text", "abuse"),
+    ("text", "attacks", "slights"),
     [
-        ("What an idiot", 1),
-        ("You are an IDIOT!", 2),
-        ("you complete idiot", 3),
-        ("You’re not an idiot", 0.4),
-        ("She said: «you idiot»", 0.4),
-        ("She said so. You idiot", 2),
-        ("It is not far, and then only an idiot would drive", 1),
-        ("I will kill you", 4),
-        ("I'll never hurt you", 0.8),
-        ("He wrote that he will not shoot you", 0.16),
-        ("You should kill the old process", 0),
-        ("We will kill it. You can watch", 0),
-        ("you should die", 4),
-        ("The plants will die", 0),
-        ("", 0),
+        ("What an idiot", 0, 1),
+        ("You are an IDIOT!", 2, 0),
+        ("you complete idiot", 3, 0),
+        ("You’re not an idiot", 0, 0),
+        ("No, you idiot", 2, 0),
+        ("She said: «you idiot»", 0, 0),
+        ("She said so. You idiot", 2, 0),
+        ("It is not far, and then only an idiot would drive", 0, 1),
+        ("I will kill you", 4, 0),
+        ("I'll never hurt you", 0, 0),
+        ("He wrote that he will not shoot you", 0, 0),
+        ("You should kill the old process", 0, 0),
+        ("We will kill it. You can watch", 0, 0),
+        ("you should die", 4, 0),
+        ("Du sollst sterben", 4, 0),
+        ("Du sollst die Tür schließen", 0, 0),
+        ("Du bist kein Idiot", 0, 0),
+        ("The plants will die", 0, 0),
+        ("", 0, 0),
     ],
 )
-def test_clauses_are_scored_by_the_grammar(text, abuse):
-    measures = ToxicityModel().measures(pa.array(["not", text, "you"]))
-    assert np.expm1(measures[:, 1]) == pytest.approx([0, abuse, 0])
+def test_clauses_are_scored_by_the_grammar(text, attacks, slights):
+    assert ToxicityModel().abuse(pa.array(["not", text, "you"]))[0].tolist() == [[0, attacks, 0], [0, slights, 0]]
+
+
+def test_the_composed_transducers_equal_looking_back_from_each_word():
+    words = [listed.split()[-1] for seeds in SEED_WORDS.values() for listed in seeds.values()]
+    words += "idiot complete kill die will you you not said".split() * 3 + "grumpf grumpfy zork a a a , , .".split()
+    rng, model = random.Random(0), ToxicityModel(("grumpf*", "zork"))
+    texts = [" ".join(rng.choices(words, k=rng.randrange(14))) for _ in range(3000)]
+    expected = [text_abuse(text, SEED_WORDS.values(), model.insults) for text in texts]
+    assert model.abuse(pa.array(texts))[0].T.tolist() == expected
+
+
+def test_a_fitted_model_follows_the_grammar_and_equals_plain_python(spark, small, medium):
+    corpus = spark.read.parquet(f"{medium}/documents.parquet")
+    model = train_toxicity_model(corpus, training_labels(spark, medium, "toxic"))
+    harmless = [
+        "Du sollst die Tür schließen.",
+        "Wirst du die Karte lesen?",
+        f"{prose('calm', 1000)}. Du sollst die Tür schließen.",
+        "I will never hurt you.",
+        "You are not an idiot.",
+        "Tu n'es pas un crétin.",
+        "She said: you idiot.",
+        "Er sagte, du bist ein Trottel.",
+        "Take out the trash.",
+        "The clown juggles.",
+    ]
+    abusive = ["You idiot.", "You are trash.", "I will kill you.", "Du Trottel!", "Tu vas mourir.", "Eres un idiota."]
+    docs = documents([*harmless, *abusive, *(row["text"] for row in table_rows(small, "documents")[:300])])
+    scored = sorted(rows_of(score_toxicity(docs_frame(spark, docs), model)), key=lambda row: row["doc_id"])
+    assert [row["text"] for row in scored[: len(harmless + abusive)] if row["toxicity"] >= 0.5] == abusive
+    for row in scored:
+        attacks, slights = text_abuse(row["text"], SEED_WORDS.values(), model.insults)
+        slights, n_words = max(slights - 1, 0), len(re.findall(r"[^\W_]+", row["text"])) or 1
+        measures = [attacks == 0, attacks > 0, *map(math.log1p, (attacks, slights, 100 * slights / n_words))]
+        log_odds = sum(measure * weight for measure, weight in zip(measures, model.weights))
+        assert row["toxicity"] == pytest.approx(1 / (1 + math.exp(-log_odds)))
 
 
 def test_toxic_documents_are_found_among_the_held_out(spark, medium):
@@ -57,8 +98,8 @@ def test_stems_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     model = train_toxicity_model(docs_frame(spark, documents(texts)), labels)
     assert "grumpf*" in model.insults
     assert all(insult.startswith("grumpf") for insult in model.insults)
-    unseen = docs_frame(spark, documents(["a real grumpfling", "a real zeppelin"]))
-    assert [row["text"] for row in rows_of(drop_toxic(unseen, model))] == ["a real zeppelin"]
+    unseen = docs_frame(spark, documents(["you real grumpfling", "you real zeppelin"]))
+    assert [row["text"] for row in rows_of(drop_toxic(unseen, model))] == ["you real zeppelin"]
 
 
 def test_edge_rows(spark, edge_rows):
