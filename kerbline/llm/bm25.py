@@ -19,14 +19,14 @@ BLOCK_POSTINGS = 32
 
 
 def bm25_postings(items: DataFrame) -> DataFrame:
-    """From stored rows of ``item`` and ``terms``: each item's terms with their ``first`` place and BM25 ``weight``."""
+    """From stored rows of ``item`` and ``terms``: each item's distinct terms with their BM25 ``weight``."""
     n_items, mean_length = items.selectExpr("count(*)", "greatest(avg(size(terms)), 1D)").first()
     uses = items.selectExpr("item", "size(terms) AS length", "posexplode(terms) AS (place, term)")
-    postings = summarize(uses, ["item", "length", "term"], uses="count(*)", first="min(place)")
+    postings = summarize(uses, ["item", "length", "term"], uses="count(*)")
     rarity = f"ln(1 + ({n_items} - holders + 0.5D) / (holders + 0.5D))"
     saturation = f"uses * {K1 + 1}D / (uses + {K1}D * ({1 - B}D + {B}D * length / {mean_length}D))"
     postings = with_group_values(postings, ["term"], holders="count(*)")
-    return postings.selectExpr("term", "item", "first", f"{rarity} * {saturation} AS weight")
+    return postings.selectExpr("term", "item", f"{rarity} * {saturation} AS weight")
 
 
 @dataclass(frozen=True)

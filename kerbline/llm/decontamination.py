@@ -1,17 +1,21 @@
 """Finding test items in training texts: every passage is a BM25 query, and what it retrieves is checked word by word.
 
 The index of the items travels to the texts, which are only scanned. Words are compared without case and punctuation.
+Items are indexed in pieces and texts are searched in passages, both of a fixed length, so a long item is found by any
+excerpt, and has no say in how the others are judged.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +28,9 @@ from kerbline.runtime import as_table
 TERM_WORDS = 2
 # A word counts as found only within a run of this many that item and passage share.
 RUN_WORDS = 4
+# Each piece and each passage overlaps half of the next one.
+PIECE_WORDS = 32
+PASSAGE_WORDS = 2 * PIECE_WORDS
 
 _LEAK_FIELDS = ("score", "overlap", "question_overlap", "answer_overlap")
 _LEAKS_TYPE = f"array<struct<item: bigint, {', '.join(f'{name}: double' for name in _LEAK_FIELDS)}>>"
@@ -34,10 +41,11 @@ _LEAKS_ARROW_TYPE = pa.list_(pa.struct([("item", pa.int64()), *((name, pa.float6
 class LeakRules:
     """When an item counts as leaked.
 
-    A passage retrieves the items for which it has ``min_score`` of the BM25 score of their own question. An item has
-    leaked if ``min_overlap`` of the words of its question, or of all its words, are found, and at least ``min_words``
-    (or all, if it has fewer). ``sure_words`` of a retrieved item are a leak whatever their share. A benchmark of more
-    than ``index_words`` is searched in parts, one scan for each.
+    A passage retrieves an item if it has ``min_score`` of the BM25 score that one of the item's pieces has for itself.
+    The item has leaked if a stretch of the text of twice its length holds ``min_overlap`` of the words of its question,
+    or of all its words, and at least ``min_words`` (or all, if it has fewer). ``sure_words`` within a stretch of twice
+    that many are a leak whatever their share. A benchmark of more than ``index_words`` is searched in parts, one scan
+    for each; the result does not depend on it.
     """
 
     min_score: float = 0.25
@@ -57,12 +65,12 @@ def split_items(benchmark: DataFrame) -> DataFrame:
 def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """A row for each document and each of the ``items`` (``item_id``, ``question``, ``answer``) that leaked into it.
 
-    Besides ``doc_id`` and ``item_id`` it has, from the passage with the most overlap, the relative BM25 ``score`` and
-    the shares of words found: ``overlap``, ``question_overlap`` and ``answer_overlap`` (null for an empty part).
-    Passages cover the whole text and overlap by the length of the longest item.
+    Besides ``doc_id`` and ``item_id`` it has the highest relative BM25 ``score`` of a passage, and from the stretch
+    that holds most of the item, the shares of words found: ``overlap``, ``question_overlap`` and ``answer_overlap``
+    (null for an empty part). Passages cover the whole text.
 
     Null and empty texts hold nothing. A null question or answer is empty, and items of fewer than ``RUN_WORDS`` words
-    are never found. Of passages that tie, the first counts. Repeated rows on either side repeat their results, null
+    are never found. Of stretches that tie, the first counts. Repeated rows on either side repeat their results, null
     ids are reported as they are, and other columns are ignored. If either table is empty, so is the result.
     """
     items = as_table(_analysed(items))
@@ -88,19 +96,34 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = Leak
 
 def _searches(items: DataFrame, rules: LeakRules) -> Iterator[Column]:
     """For each part of the stored, analysed items, a column of its leaks in ``text``. Parts are indexed in turn."""
-    # A question that is too short to count by itself is judged together with its answer.
-    asked = f"first + {TERM_WORDS} <= question_words OR question_words < {max(rules.min_words, TERM_WORDS)}"
-    postings = bm25_postings(items).join(items.select("item", "question_words"), "item")
-    postings = derive(postings, weight=f"weight / sum(if({asked}, weight, 0)) OVER (PARTITION BY item)")
+    pieces = as_table(_pieces(items, rules))
+    postings = bm25_postings(pieces.selectExpr("piece AS item", "terms")).withColumnRenamed("item", "piece")
+    postings = derive(postings, weight="weight / sum(weight) OVER (PARTITION BY piece)")
+    postings = postings.join(pieces.select("piece", "item"), "piece")
     parts = items.selectExpr("coalesce(sum(size(words)), 0)").first()[0] // rules.index_words + 1
     for part in range(parts):
         chosen = f"pmod(xxhash64(item), {parts}) = {part}"
-        columns = postings.where(chosen).select("term", "item", "weight").toArrow().columns
+        columns = postings.where(chosen).select("term", "piece", "weight", "item").toArrow().columns
+        terms, numbers, weights, owners = (column.to_numpy() for column in columns)
         listed = items.where(chosen).select("item", "words", "question_words").toArrow().sort_by("item")
-        searcher = _Searcher(Index.of(*(column.to_numpy() for column in columns)), listed.combine_chunks(), rules)
+        _, firsts, numbers = np.unique(numbers, return_index=True, return_inverse=True)
+        rows = np.searchsorted(listed["item"].to_numpy(), owners[firsts])
+        searcher = _Searcher(Index.of(terms, numbers, weights), rows, listed.combine_chunks(), rules)
         yield over_texts(searcher.leaks, _LEAKS_TYPE)
 
 
+def _pieces(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The ``terms`` of each numbered ``piece``. A question that is long enough to leak by itself has its own pieces."""
+    half, whole = PIECE_WORDS // 2, "(0 AS low, size(words) AS high)"
+    apart = f"(0 AS low, question_words AS high), (greatest(question_words - {half}, 0) AS low, size(words) AS high)"
+    is_apart = f"question_words >= {max(rules.min_words, TERM_WORDS)} AND question_words < size(words)"
+    sections = items.selectExpr("item", "terms", f"inline(if({is_apart}, array({apart}), array({whole})))")
+    last = f"greatest(high - {PIECE_WORDS}, low)"
+    cut = f"start -> slice(terms, least(start, {last}) + 1, least(high - low, {PIECE_WORDS}) - {TERM_WORDS - 1})"
+    terms = f"explode(transform(sequence(low, {last} + {half - 1}, {half}), {cut})) AS terms"
+    return sections.selectExpr("item", terms).withColumn("piece", F.monotonically_increasing_id())
+
+
 def _analysed(items: DataFrame) -> DataFrame:
     """Each item with a number, the hashes of its ``words`` and ``terms``, and how many words its question has."""
 
@@ -121,48 +144,95 @@ def _analysed(items: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Searcher:
-    """One part of a benchmark: its index, and its ``items`` in order with their words."""
+    """One part of a benchmark: the index of its pieces, and for each of these its row in ``items``."""
 
     index: Index
+    rows: np.ndarray
     items: pa.Table
     rules: LeakRules
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         words = Words.normalized(texts)
-        hashes, numbers = words.hashes(), self.items["item"].to_numpy()
-        stride = pc.max(pc.list_value_length(self.items["words"])).as_py() or 1
+        hashes, leaks = words.hashes(), [[] for _ in range(len(texts))]
+        for number, scores in self._retrieved(hashes, words.bounds).items():
+            text = _Runs(hashes[words.bounds[number] : words.bounds[number + 1]])
+            for row, score in scores.items():
+                if overlaps := self._verified(row, text):
+                    leaks[number].append((self.items["item"][row].as_py(), score, *overlaps))
+        return pa.array(leaks, _LEAKS_ARROW_TYPE)
+
+    def _retrieved(self, hashes: np.ndarray, bounds: np.ndarray) -> dict[int, dict[int, float]]:
+        """By text and item, the highest score of any passage for any piece, where it is high enough."""
         places, terms = self.index.look_up(ngram_hashes(hashes, TERM_WORDS).view(np.int64))
-        text_of = np.searchsorted(words.bounds, places, "right") - 1
-        inside = places + TERM_WORDS <= words.bounds[text_of + 1]
-        places, terms, text_start = places[inside], terms[inside], words.bounds[text_of[inside]]
+        text_of = np.searchsorted(bounds, places, "right") - 1
+        inside, stride = places + TERM_WORDS <= bounds[text_of + 1], PASSAGE_WORDS // 2
+        places, terms, text_start = places[inside], terms[inside], bounds[text_of[inside]]
         # A passage is two strides long and is known by its first word, so a term is in up to two.
         starts = places - (places - text_start) % stride
-        passages = np.concatenate([starts, np.maximum(starts - stride, text_start)])
-
-        best = [{} for _ in range(len(texts))]
-        for start, item, score in self.index.search_all(passages, np.tile(terms, 2), self.rules.min_score):
-            text = np.searchsorted(words.bounds, start, "right") - 1
-            passage = hashes[start : min(start + 2 * stride, words.bounds[text + 1])]
-            overlaps = self._verified(int(np.searchsorted(numbers, item)), passage)
-            if overlaps and (item not in best[text] or overlaps[0] > best[text][item][2]):
-                best[text][item] = (item, score, *overlaps)
-        return pa.array([list(found.values()) for found in best], _LEAKS_ARROW_TYPE)
-
-    def _verified(self, row: int, passage: np.ndarray) -> list[float | None] | None:
+        passages, best = np.concatenate([starts, np.maximum(starts - stride, text_start)]), {}
+        for start, piece, score in self.index.search_all(passages, np.tile(terms, 2), self.rules.min_score):
+            scores, row = best.setdefault(np.searchsorted(bounds, start, "right") - 1, {}), int(self.rows[piece])
+            scores[row] = max(score, scores.get(row, 0))
+        return best
+
+    def _verified(self, row: int, text: _Runs) -> list[float | None] | None:
         """The shares of the item, its question and its answer that are found, if they make a leak."""
-        words = self.items["words"][row].values.to_numpy().view(np.uint64)
-        parts = np.split(words, [self.items["question_words"][row].as_py()])
-        question, answer = (_found(part, passage) for part in parts)
-        whole = np.concatenate([question, answer])
-        shares = [float(part.mean()) if len(part) else None for part in (whole, question, answer)]
-        is_most = max(shares[0], shares[1] or 0) >= self.rules.min_overlap
-        needed = min(self.rules.min_words, len(whole)) if is_most else self.rules.sure_words
-        return shares if whole.sum() >= needed else None
-
-
-def _found(words: np.ndarray, passage: np.ndarray) -> np.ndarray:
-    """Which words lie in a run that the passage has too. Fewer than ``RUN_WORDS`` must be there as a whole."""
-    run = min(RUN_WORDS, len(words))
-    if not run:
-        return np.zeros(0, bool)
-    return np.convolve(np.isin(ngram_hashes(words, run), ngram_hashes(passage, run)), np.ones(run)) > 0
+        words, rules = self.items["words"][row].values.to_numpy().view(np.uint64), self.rules
+        size, asked = len(words), self.items["question_words"][row].as_py()
+        shared = sorted([*text.shared_with(words, 0, asked), *text.shared_with(words, asked, size)], key=itemgetter(0))
+
+        def merit(counts: list[int]) -> tuple[bool, int]:
+            is_most = max(sum(counts) / size, counts[0] / max(asked, 1)) >= rules.min_overlap
+            return is_most and sum(counts) >= min(rules.min_words, size), sum(counts)
+
+        best = max(_found_in_stretches(shared, 2 * size, asked), key=merit, default=[0, 0])
+        dense = _found_in_stretches(shared, 2 * rules.sure_words, asked)
+        if not merit(best)[0] and all(sum(counts) < rules.sure_words for counts in dense):
+            return None
+        return [n / most if most else None for n, most in zip((sum(best), *best), (size, asked, size - asked))]
+
+
+class _Runs:
+    """The runs of words in one text, sorted so that those of any item are quickly found."""
+
+    def __init__(self, words: np.ndarray):
+        self._words, self._sorted = words, {}
+
+    def shared_with(self, item: np.ndarray, start: int, stop: int) -> Iterator[tuple[int, frozenset[int]]]:
+        """Each place at which a run of a part of an item begins, with the item's words that are in such a run.
+
+        A part of fewer than ``RUN_WORDS`` is one run.
+        """
+        length = min(RUN_WORDS, stop - start)
+        if not length:
+            return
+        if length not in self._sorted:
+            hashes = ngram_hashes(self._words, length)
+            order = np.argsort(hashes)
+            self._sorted[length] = order, hashes[order]
+        (places, hashes), runs = self._sorted[length], ngram_hashes(item[start:stop], length)
+        lows, highs = np.searchsorted(hashes, runs), np.searchsorted(hashes, runs, "right")
+        covered = {}
+        for run in np.flatnonzero(lows < highs).tolist():
+            covered.setdefault((lows[run], highs[run]), set()).update(range(start + run, start + run + length))
+        for (low, high), words in covered.items():
+            yield from zip(places[low:high].tolist(), repeat(frozenset(words)))
+
+
+def _found_in_stretches(shared: list[tuple[int, frozenset[int]]], span: int, asked: int) -> Iterator[list[int]]:
+    """How many words of question and answer are in the shared runs that begin in the ``span`` words up to each one."""
+    runs, words, found, first = Counter(), Counter(), [0, 0], 0
+
+    def count(run: frozenset[int], change: int) -> None:
+        runs[run] += change
+        if runs[run] == max(change, 0):
+            for word in run:
+                words[word] += change
+                found[word >= asked] += change * (words[word] == max(change, 0))
+
+    for place, run in shared:
+        count(run, 1)
+        while shared[first][0] <= place - span:
+            count(shared[first][1], -1)
+            first += 1
+        yield list(found)

@@ -1,4 +1,5 @@
 import math
+import random
 import re
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from kerbline.llm.bm25 import Index, bm25_postings
 from kerbline.llm.decontamination import LeakRules, drop_contaminated, find_leaks, split_items
 from kerbline.llm.queries import benchmark_leaks
+from tests.llm.brute import leak_overlap
 from tests.llm.corpus import docs_frame, documents, edited, prose, table_rows, without_clashes
 from tests.support import assert_same_rows, frame_of, rows_of
 
@@ -48,6 +50,27 @@ def test_question_and_answer_are_verified_wherever_they_stand(spark, rules):
     assert overlaps == {0: (1, 0), 5: (0, 0.26)} | {len(others) + place: (1, 1) for place in range(len(shifted))}
 
 
+@pytest.mark.parametrize(("index_words", "n_items"), [(10**6, 6), (300, 6), (10**6, 5)])
+def test_partial_leaks_equal_an_exhaustive_search_whatever_else_is_indexed(spark, index_words, n_items):
+    sizes = [(20, 0), (9, 2), (30, 50), (5, 40), (70, 3), (600, 0)]
+    items = [(n, prose(f"q{n}", question), prose(f"a{n}", answer)) for n, (question, answer) in enumerate(sizes)]
+    words, rng = [f"{question} {answer}".split() for _, question, answer in items], random.Random(0)
+    scattered = " ".join(f"{' '.join(words[0][start : start + 4])} {prose(start, 100)}" for start in range(0, 20, 4))
+    texts = [scattered, " ".join(words[-1][200:340])]
+    for n in range(90):
+        source, length = words[n % len(words)], rng.choice([6, 10, 12, 13, 14, 25, 60])
+        start = rng.randrange(max(len(source) - length, 0) + 1)
+        excerpt = edited(" ".join(source[start : start + length]), length // 25, n)
+        texts.append(f"{prose(f'before{n}', rng.randrange(80))} {excerpt} {prose(f'after{n}', 40)}")
+
+    rules, items = LeakRules(index_words=index_words), items[:n_items]
+    overlaps = {(n, item[0]): leak_overlap(text, *item[1:], rules) for n, text in enumerate(texts) for item in items}
+    expected = [{"doc_id": n, "item_id": item, "overlap": share} for (n, item), share in overlaps.items() if share]
+    assert 30 < len(expected) < 80 and overlaps[0, 0] is None and overlaps.get((1, 5), 140 / 600) == 140 / 600
+    leaks = find_leaks(docs_frame(spark, documents(texts)), items_frame(spark, items), rules)
+    assert_same_rows(leaks.select("doc_id", "item_id", "overlap"), expected)
+
+
 @pytest.mark.parametrize("rules", [LeakRules(), LeakRules(index_words=100)])
 def test_dropping_is_a_scan_that_needs_no_join(spark, rules, no_broadcasts, capsys):
     items = [(n, prose(n, 25), None) for n in range(10)]
