@@ -72,7 +72,8 @@ def compare_fingerprints(pairs: DataFrame, old: str, new: str) -> DataFrame:
     """Add ``removed`` and ``added`` from two columns of stored fingerprints, without the texts.
 
     Both are null if a fingerprint is null, the widths differ, or too much differs; :func:`compare_versions` can tell
-    then.
+    then. Each row is compared by itself, so repeated rows stay as they are. Input columns named like the results are
+    replaced, and an empty table gives an empty one.
     """
     width = f"bigint(substring_index(`{old}`, ',', 1))"
     peeled = let("width", width, _peeled(_subtracted(_parsed(old), _parsed(new)), "width"))

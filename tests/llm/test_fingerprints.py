@@ -67,3 +67,10 @@ def test_edge_rows(spark, edge_rows):
         assert len(row["removed"]) == len(paragraphs)
         assert row["likeness"] == (not paragraphs and row["source"] is None)
         assert (row["print"] == "16") == (not paragraphs)
+
+
+def test_edge_rows_of_stored_fingerprints(spark, edge_rows):
+    docs = docs_frame(spark, edge_rows, clashing=True).selectExpr("*", r"concat_ws('\n', text, 'the end') AS longer")
+    printed = docs.withColumns({"before": fingerprint(), "after": fingerprint("longer")})
+    rows = without_clashes(rows_of(compare_fingerprints(printed, "before", "after")), "removed")
+    assert [(row["removed"], len(row["added"])) for row in rows] == [([], 1)] * len(edge_rows)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbline.llm.mixing import cyclic_weights, mix_documents, plan_mix
 from kerbline.llm.prefix_sums import with_totals_before
 from kerbline.llm.queries import source_mix
-from tests.llm.brute import mix_targets, words_of
+from tests.llm.brute import mix_shares, mix_targets, words_of
 from tests.llm.corpus import docs_frame, prose, table_rows, without_clashes
 from tests.support import assert_same_rows, frame_of, rows_of, settings
 
@@ -42,6 +42,7 @@ def test_every_source_gets_exactly_its_budget(spark, small):
     sizes = {row["doc_id"]: len(words_of(row["text"])) for row in docs}
     assert {row["doc_id"]: row["size"] for row in planned} == sizes
     assert max(Counter(row["source"] for row in planned if row["size"] and row["taken"] % row["size"]).values()) == 1
+    assert {row["doc_id"]: row["taken"] for row in planned} == dict(mix_shares(docs, (5, 2, 1)))
 
 
 def test_excess_is_passed_on_and_partitioning_does_not_matter(spark, no_broadcasts):

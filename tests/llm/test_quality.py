@@ -3,8 +3,9 @@ import pyarrow as pa
 import pytest
 
 from kerbline.llm.additive import Boosting, fit_additive
-from kerbline.llm.quality import FEATURES, score_quality, text_features, train_quality_model
+from kerbline.llm.quality import BYTE_KINDS, FEATURES, score_quality, text_features, train_quality_model
 from kerbline.llm.queries import quality_scores, training_labels
+from tests.llm.brute import quality_of
 from tests.llm.corpus import docs_frame, held_out_f1, is_held_out, table_rows, without_clashes
 from tests.support import assert_same_rows, frame_of, rows_of
 
@@ -16,6 +17,16 @@ def test_junk_is_found_among_held_out_documents(spark, medium):
     assert held_out_f1(scores, table_rows(medium, "labels"), "quality", positive=0) > 0.97
 
 
+def test_each_score_equals_measuring_and_looking_up_in_plain_python(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    model = train_quality_model(docs, training_labels(spark, small, "quality"))
+    expected = [
+        {"doc_id": row["doc_id"], "score": quality_of(row["text"], model, BYTE_KINDS.values())}
+        for row in table_rows(small, "documents")
+    ]
+    assert_same_rows(quality_scores(spark, small).select("doc_id", "score"), expected)
+
+
 def test_held_out_labels_are_not_learned_from(spark, small):
     used = {row["doc_id"] for row in rows_of(training_labels(spark, small, "quality"))}
     assert used == {row["doc_id"] for row in table_rows(small, "labels") if not is_held_out(row["doc_id"])}
