@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.llm.bloom import split_by_keys
 from kerbline.runtime import broadcast_if_small, is_small
 
 
@@ -39,20 +40,44 @@ def with_lookup(docs: DataFrame, table: DataFrame, result: Callable[[str], str],
     ``result`` gets the name of that row, a struct that is null where there is none, and returns the SQL of a struct
     of the new columns. A small table is broadcast. Otherwise the join shuffles, and Spark splits its hot keys.
     """
+    return _looked_up(docs, broadcast_if_small(table), result, keys)
+
+
+def with_verdicts(docs: DataFrame, table: DataFrame, result: Callable[[str], str]) -> DataFrame:
+    """:func:`with_lookup` in a table that has a row for the ``digest`` of only some texts.
+
+    If it is too large to broadcast, the documents that surely have no row in it go around the shuffle.
+    """
+    keys = {"digest": text_digest()}
+    if is_small(table):
+        return _looked_up(docs, F.broadcast(table), result, keys)
+    candidates, others = split_by_keys(docs, text_digest(), table.select("digest"))
+    return _looked_up(candidates, table, result, keys).union(_looked_up(others, table.limit(0), result, keys))
+
+
+def _looked_up(docs: DataFrame, table: DataFrame, result: Callable[[str], str], keys: dict[str, Column]) -> DataFrame:
     row, names = unused_name(), {key: unused_name() for key in keys}
-    table = broadcast_if_small(table).select(F.struct("*").alias(row))
+    table = table.select(F.struct("*").alias(row))
     # As columns, the keys are computed once, and not in every comparison of the join's sort.
     keyed = docs.withColumns({names[key]: value for key, value in keys.items()})
     joined = keyed.join(table, [F.col(name).eqNullSafe(F.col(row)[key]) for key, name in names.items()], "left")
     return with_fields(joined, F.expr(result(row))).drop(row, *names.values())
 
 
-def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the ``text`` for the ``digest`` of each stored row of ``wanted``. A task sends no text twice."""
+def candidate_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """``digest`` and ``text`` of the documents whose digest is in the stored ``wanted``, and perhaps of a few others.
+
+    They are picked in the scan: by the digests themselves if these can be broadcast, and else by a Bloom filter.
+    """
     texts, digests = docs.select(text_digest().alias("digest"), "text"), wanted.select("digest")
     if is_small(digests):
-        texts = texts.join(F.broadcast(digests), "digest", "left_semi")
-    return wanted.join(texts.dropDuplicates(["digest"]).hint("merge"), "digest")
+        return texts.join(F.broadcast(digests), "digest", "left_semi")
+    return split_by_keys(texts, F.col("digest"), digests)[0]
+
+
+def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``text`` for the ``digest`` of each stored row of ``wanted``. A task sends no text twice."""
+    return wanted.join(candidate_texts(wanted, docs).dropDuplicates(["digest"]).hint("merge"), "digest")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
