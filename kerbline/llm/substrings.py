@@ -2,13 +2,14 @@
 
 The suffixes are sorted over phrases of some sixty bytes (:mod:`kerbline.llm.phrases`) instead of single bytes. A
 phrase that occurs only once cannot be part of a repeat, so only the stretches between such phrases are sorted.
-Neighbours in the suffix array are then compared byte by byte, together with the suffixes that start between two
-phrases, which makes the result exact.
+Neighbours in the suffix array are then compared, together with the suffixes that start between two phrases: the whole
+phrases that they share by a 64-bit hash, and what lies before and after these as bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.columns import derive, splittable, summarize
 from kerbline.llm.batches import changes, lists_of, over_texts, slices
-from kerbline.llm.frames import let, text_digest, with_lookup, with_texts
+from kerbline.llm.frames import let, text_digest, with_texts, with_verdicts
 from kerbline.llm.phrases import FINDINGS, SPANS, SURROUNDINGS, Phrasing, settled
 from kerbline.llm.suffix_array import suffix_ranks
 from kerbline.runtime import as_table, shuffle_partitions
 
 # No byte gives more than one finding, and most give none.
 BYTES_PER_BUCKET = 4_000_000
+# The suffix array is dealt to the tasks in sections of this many ranks.
+SECTION_RANKS = 16_384
 
 
 def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, depth: int = 9) -> DataFrame:
@@ -60,7 +63,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, depth: int
         removed = f"zip_with({starts}, {ends}, (start, end) -> (start AS start, end AS end))"
         return f"struct({removed} AS removed, {kept} AS kept)"
 
-    return with_lookup(docs, cuts, shortened, digest=text_digest())
+    return with_verdicts(docs, cuts, shortened)
 
 
 def _repeated_stretches(texts: DataFrame) -> DataFrame:
@@ -75,7 +78,10 @@ def _repeated_stretches(texts: DataFrame) -> DataFrame:
 
 
 def _suffix_array(stretches: DataFrame, texts: DataFrame, docs: DataFrame, phrasing: Phrasing, depth: int) -> DataFrame:
-    """The suffixes in order, with the bytes around them. Equal ones are dealt over several tasks if they are many."""
+    """The suffixes in sorted sections, with the bytes around them. Many equal ones fill several sections.
+
+    The ranks give the sections' bounds, so Spark need not compute the suffixes a second time to sample them.
+    """
     ranks = suffix_ranks(stretches.select("seq", "symbols"), depth).join(stretches.drop("symbols"), "seq")
     in_order = "sort_array(collect_list(struct(first_phrase + start AS phrase, rank)))"
     ranks = summarize(ranks, ["text_no"], ranked=in_order).join(texts.select("text_no", "digest"), "text_no")
@@ -89,14 +95,21 @@ def _suffix_array(stretches: DataFrame, texts: DataFrame, docs: DataFrame, phras
 
     ranked_texts = with_texts(ranks, docs).selectExpr("text_no", "binary(text) AS text", "phrases", "ranks")
     suffixes = ranked_texts.mapInArrow(surround, SURROUNDINGS)
-    return suffixes.repartitionByRange("rank", "text_no", "anchor").sortWithinPartitions("rank")
+    return suffixes.repartition(F.expr(f"rank DIV {SECTION_RANKS}")).sortWithinPartitions("rank")
+
+
+def _unbroken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's suffixes in stretches that each lie within one section."""
+    for batch in batches:
+        starts = np.flatnonzero(changes(batch["rank"].to_numpy() // SECTION_RANKS))
+        yield from (batch[start:stop] for start, stop in pairwise([*starts.tolist(), len(batch)]))
 
 
 def _repeats(suffixes: DataFrame, phrasing: Phrasing, n_buckets: int) -> DataFrame:
     """``SPANS`` of repeated bytes, which overlap. The findings of all stretches meet in buckets by their digests."""
 
-    def compare(stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stretch in stretches:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in _unbroken(batches):
             findings = pa.concat_batches(phrasing.repeats(stretch))
             buckets = findings["high"].to_numpy() % n_buckets
             order = np.argsort(buckets)
