@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.alignment import index_links
 from kerbline.llm.decontamination import find_leaks, split_items
+from kerbline.llm.frames import with_verdicts
 from kerbline.llm.lines import remove_repeated_lines
 from kerbline.llm.minhash import MinHash
 from kerbline.llm.mixing import cyclic_weights, plan_mix
 from kerbline.llm.near_duplicates import group_near_duplicates
+from kerbline.llm.passages import texts_sharing_passages
 from kerbline.llm.personal_data import RECOGNIZERS, find_personal_data
 from kerbline.llm.quality import score_quality, train_quality_model
 from kerbline.llm.secret_scan import PATTERNS, find_secrets
@@ -24,6 +26,7 @@ from kerbline.llm.substrings import remove_repeated_substrings
 from kerbline.llm.token_links import TokenizerPair
 from kerbline.llm.tokens import count_tokens
 from kerbline.llm.toxicity import score_toxicity, train_toxicity_model
+from kerbline.runtime import concurrently
 from kerbline.session import limit_arrow_batches
 from kerbline.sources.tables import spread
 
@@ -123,13 +126,23 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how much lies in repeats of 400 bytes or more, and a digest of the rest."""
-    return remove_repeated_substrings(_texts(spark, data_dir)).selectExpr(
+    """Per document: how much lies in repeats of 400 bytes or more, a digest of the rest, and the rest as ``text``.
+
+    The digest is that of the bytes. In the text, what a cut leaves of a character becomes U+FFFD. A passage of over
+    50 words may be too short to be cut, so ``shares_passage`` is 1 for every document that has one with another.
+    """
+    docs = _texts(spark, data_dir)
+    shortened, sharing = concurrently(
+        spark, lambda: remove_repeated_substrings(docs), lambda: texts_sharing_passages(docs)
+    )
+    return with_verdicts(shortened, sharing, lambda row: f"struct({row} IS NOT NULL AS shares)").selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
         "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "int(shares) AS shares_passage",
+        "make_valid_utf8(string(kept)) AS text",
     )
 
 

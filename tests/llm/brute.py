@@ -74,13 +74,12 @@ def without_repeated_substrings(rows, size):
         yield row | {"removed": removed, "kept": kept}
 
 
-def repeated_words(rows, size):
-    """For each row, how many of its words lie in a run of ``size`` that occurs more than once."""
+def sharing_a_run(rows, size):
+    """For each row, whether it has a run of ``size`` words that another row has too."""
     texts = [words_of(row["text"]) for row in rows]
-    runs = [[hash(tuple(words[start : start + size])) for start in range(len(words) - size + 1)] for words in texts]
-    times = Counter(run for listed in runs for run in listed)
-    starts = ([start for start, run in enumerate(listed) if times[run] > 1] for listed in runs)
-    return [len({place for start in repeated for place in range(start, start + size)}) for repeated in starts]
+    runs = [{hash(tuple(words[start : start + size])) for start in range(len(words) - size + 1)} for words in texts]
+    holders = Counter(run for held in runs for run in held)
+    return [any(holders[run] > 1 for run in held) for held in runs]
 
 
 def leak_overlap(text, question, answer, rules):

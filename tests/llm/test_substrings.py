@@ -3,21 +3,31 @@ import random
 
 import pytest
 
+from kerbline.llm import substrings
+from kerbline.llm.frames import text_digest
+from kerbline.llm.passages import texts_sharing_passages
 from kerbline.llm.queries import deduplicated_substrings
 from kerbline.llm.substrings import remove_repeated_substrings
 from kerbline.llm.suffix_array import suffix_ranks
-from tests.llm.brute import without_repeated_substrings
+from tests.llm.brute import sharing_a_run, without_repeated_substrings
 from tests.llm.corpus import docs_frame, documents, edited, prose, table_rows, without_clashes
 from tests.support import assert_same_rows, frame_of, rows_of, settings
 
-# Many ranges and tiny batches, so that runs of equal suffixes are cut in many places.
-CUT_EVERYWHERE = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "25",
-}
+
+@pytest.fixture
+def cut_everywhere(spark, monkeypatch):
+    """Many sections and tiny batches, so that runs of equal suffixes are cut in many places."""
+    monkeypatch.setattr(substrings, "SECTION_RANKS", 16)
+    tiny_batches = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "25",
+    }
+    with settings(spark, tiny_batches):
+        yield
 
 
 def test_the_result_equals_counting_every_string(spark, small):
+    docs, found = table_rows(small, "documents"), deduplicated_substrings(spark, small)
     expected = [
         {
             "doc_id": row["doc_id"],
@@ -25,10 +35,35 @@ def test_the_result_equals_counting_every_string(spark, small):
             "n_removed": len(row["text"].encode()) - len(row["kept"]),
             "n_spans": len(row["removed"]),
             "kept_sha256": hashlib.sha256(row["kept"]).hexdigest(),
+            "text": row["kept"].decode(errors="replace"),
         }
-        for row in without_repeated_substrings(table_rows(small, "documents"), 400)
+        for row in without_repeated_substrings(docs, 400)
     ]
-    assert_same_rows(deduplicated_substrings(spark, small), expected)
+    assert_same_rows(found.drop("shares_passage"), expected)
+    flags = dict(found.select("doc_id", "shares_passage").collect())
+    for doc, must, may in zip(docs, sharing_a_run(docs, 51), sharing_a_run(docs, 42)):
+        assert must <= flags[doc["doc_id"]] <= may
+
+
+def listed_as_sharing(docs, **lengths):
+    return docs.withColumn("digest", text_digest()).join(texts_sharing_passages(docs, **lengths), "digest")
+
+
+def test_every_passage_of_over_fifty_words_is_reported_however_few_bytes_it_has(spark):
+    def twice(n, n_words):
+        passage = [f"{n}.{word}" for word in range(n_words)]
+        return [" ".join([f"before{n}"] * n + passage), "\n".join(passage + [f"after{n}"] * n)]
+
+    sharing = [text for n in range(30) for text in twice(n, 51)]
+    others = [text for n in range(30, 60) for text in twice(n, 41)] + [f"{prose('itself', 60)} " * 2]
+    listed = listed_as_sharing(docs_frame(spark, documents(sharing + others)))
+    assert sorted(row.doc_id for row in listed.collect()) == list(range(60))
+
+
+def test_edge_rows_that_share_a_passage(spark, edge_rows):
+    listed = listed_as_sharing(docs_frame(spark, edge_rows, clashing=True), sure_words=9, min_words=9)
+    expected = [row for row, shares in zip(edge_rows, sharing_a_run(edge_rows, 9)) if shares]
+    assert_same_rows(listed.select("doc_id", "text", "source"), expected)
 
 
 @pytest.mark.parametrize("depth", [3, 27])
@@ -41,23 +76,21 @@ def test_ranks_put_the_suffixes_in_order(spark, depth):
     assert [sequences[row["seq"]][row["start"] : row["start"] + depth] for row in ranked] == sorted(prefixes)
 
 
-def test_repeats_of_just_the_least_length_among_near_misses(spark):
+def test_repeats_of_just_the_least_length_among_near_misses(spark, cut_everywhere):
     passage = prose("passage", 200).encode("ascii", "ignore").decode()
     pieces = [passage[start : start + 400 + start % 7 - 3] for start in range(0, 500, 9)]
     texts = [f"{prose(n, 20)}{mark}{piece}{mark}" for mark in "<>" for n, piece in enumerate(pieces, ord(mark) * 100)]
     texts += [edited(prose("crowd", 200), 3, n) for n in range(30)]
     texts += ["ab" * 200, "cd" * 201, "é" + "word " * 90 + "ö", "©" + "word " * 80 + "ü"]
     texts += [passage[:250], passage[250:500], f"start {'z' * 1_000_000} end"]
-    with settings(spark, CUT_EVERYWHERE):
-        found = rows_of(remove_repeated_substrings(docs_frame(spark, documents(texts))))
+    found = rows_of(remove_repeated_substrings(docs_frame(spark, documents(texts))))
     assert_same_rows(found, without_repeated_substrings(documents(texts), 400))
 
 
-def test_short_repeats_in_texts_of_two_letters(spark, no_broadcasts):
+def test_short_repeats_in_texts_of_two_letters(spark, no_broadcasts, cut_everywhere):
     rng = random.Random(0)
     docs = documents("".join(rng.choices("ab", [3, 1], k=rng.randint(0, 150))) for _ in range(60))
-    with settings(spark, CUT_EVERYWHERE):
-        found = rows_of(remove_repeated_substrings(docs_frame(spark, docs), min_bytes=22, depth=2))
+    found = rows_of(remove_repeated_substrings(docs_frame(spark, docs), min_bytes=22, depth=2))
     assert_same_rows(found, without_repeated_substrings(docs, 22))
 
 
