@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +59,9 @@ ALLOWED = (
     "^[A-Z/_-]+$",
 )
 
+# A long run, such as an embedded image, is read this many windows at a time, and only until it has proved random.
+WINDOWS_AT_ONCE = 128
+
 
 def find_secrets(
     docs: DataFrame,
@@ -71,6 +76,7 @@ def find_secrets(
     overlap. Spans of kind ``entropy`` are added: runs of the alphabets' characters in which some ``window`` reaches
     the Shannon entropy asked of the first alphabet that holds the run. Runs in which a regex of ``allowed`` is found
     are not added; the patterns' spans always stay. Spans are ordered by start, then by kind as listed, and may overlap.
+    A span's ``entropy`` is the highest among the windows that were read.
 
     Null and empty texts have no spans, and no text is too long. Each row is scanned by itself, so repeated rows and
     null ids stay as they are. An input column ``secrets`` is replaced, and an empty table gives an empty one.
@@ -112,25 +118,35 @@ def _entropy_spans(alphabets: Sequence[Alphabet], allowed: Sequence[str], window
 
 
 def _peak_entropy(window: int) -> str:
-    """The highest entropy of any window of ``hit.value``, whose characters are those of ``alphabet``.
+    """The highest entropy of the windows of ``hit.value``, up to the piece that reaches the limit of ``alphabet``.
 
-    A window's entropy is log2(window) - mass / window, where mass sums n * log2(n) over its character counts. Each
-    step changes two counts, and the mass by their terms alone.
+    A piece with too few distinct characters to reach it, such as padding, is passed over.
     """
+    is_dull = "round(log2(size(array_distinct(split(piece, '')))), 6) < alphabet.min_entropy"
+    overlapping = f"(?s)(?=(.{{{window},{WINDOWS_AT_ONCE + window - 1}}})).{{1,{WINDOWS_AT_ONCE}}}"
+    return f"""aggregate(
+        regexp_extract_all(hit.value, {sql_string(overlapping)}, 1),
+        0D,
+        (peak, piece) -> if(peak >= alphabet.min_entropy OR {is_dull}, peak, greatest(peak, {_slide(window)})))"""
+
 
-    def growth(count: str) -> str:
-        return f"(({count}) + 1) * log2(({count}) + 1) - ({count}) * log2(greatest({count}, 1))"
-
-    enters, leaves = "codes[i]", f"coalesce(get(codes, i - {window}), -1)"
-    mass = f"""state.mass + if({enters} = {leaves}, 0,
-        {growth(f"state.counts[{enters}]")} - if(i < {window}, 0, {growth(f"state.counts[{leaves}] - 1")}))"""
-    moved = f"""struct(
-        transform(state.counts, (n, code) -> n + int(code = {enters}) - int(code = {leaves})) AS counts,
-        mass AS mass,
-        if(i < {window}, mass, least(mass, state.lowest)) AS lowest)"""
-    slide = f"""aggregate(
-        sequence(0, size(codes) - 1),
-        struct(array_repeat(0, length(alphabet.characters)) AS counts, 0D AS mass, 0D AS lowest),
+def _slide(window: int) -> str:
+    """The highest entropy of any window of ``piece``.
+
+    A window's entropy is log2(window) - mass / window, where mass sums n * log2(n) over its character counts. Each
+    step changes two counts, and the mass by their terms alone. Both are read off the characters that stay.
+    """
+    masses = [n * math.log2(max(n, 1)) for n in range(window + 1)]
+    growths = f"array({', '.join(f'{after - before!r}D' for before, after in pairwise(masses))})"
+
+    def growth(place: str) -> str:
+        return f"{growths}[length(staying) - length(replace(staying, substr(piece, {place}, 1)))]"
+
+    staying = f"substr(piece, greatest(i - {window}, 0) + 1, least(i, {window}) - 1)"
+    mass = let("staying", staying, f"state.mass + {growth('i')} - if(i <= {window}, 0, {growth(f'i - {window}')})")
+    moved = f"struct(mass AS mass, if(i <= {window}, mass, least(mass, state.lowest)) AS lowest)"
+    return f"""aggregate(
+        sequence(1, length(piece)),
+        struct(0D AS mass, 0D AS lowest),
         (state, i) -> {let("mass", mass, moved)},
         state -> round(log2({window}) - state.lowest / {window}, 6))"""
-    return let("codes", "transform(split(hit.value, ''), symbol -> instr(alphabet.characters, symbol) - 1)", slide)

@@ -1,5 +1,6 @@
 """All credentials here are made up for the tests."""
 
+import base64
 import hashlib
 import math
 import random
@@ -9,7 +10,7 @@ from collections import Counter
 import pytest
 
 from kerbline.llm.queries import secret_findings
-from kerbline.llm.secret_scan import ALPHABETS, find_secrets
+from kerbline.llm.secret_scan import ALPHABETS, Alphabet, find_secrets
 from tests.llm.corpus import docs_frame, documents, table_rows, without_clashes
 from tests.support import assert_same_rows, rows_of
 
@@ -82,6 +83,21 @@ def test_sliding_entropy_equals_counting_each_window_afresh(spark):
     assert 15 < flagged < 45
 
 
+def test_a_single_random_window_is_found_anywhere_in_a_long_run(spark):
+    # Only the whole key reaches this limit, so no window may be lost between the pieces in which a run is read.
+    key, strict = "q7Zk2mJ5dHs0v9Xw4Tn8", [Alphabet("base64", ALPHABETS[-1].characters, 4.3)]
+    texts = ["q" * before + key + "8" * after for before in range(300) for after in (0, 150)]
+    found = scanned(spark, [*texts, "q" * 130 + key[:-1] + "n" * 130], patterns=(), alphabets=strict)
+    assert [[span["end"] for span in spans] for spans in found] == [[len(text)] for text in texts] + [[]]
+
+
+def test_runs_of_a_million_characters(spark):
+    image, dull = base64.b64encode(random.Random(0).randbytes(750_000)).decode(), "Zz9" * 333_333
+    found = scanned(spark, [f"data: {image}", dull, dull + image[:40]], patterns=(), allowed=())
+    places = [[(span["start"], span["end"]) for span in spans] for spans in found]
+    assert places == [[(6, 1_000_006)], [], [(0, 1_000_039)]]
+
+
 def test_the_allow_list_suppresses_only_entropy_spans(spark):
     harmless = ["3f2b9c1e-7a4d-4e86-b05f-d8c6a1e97b24", "src/main/QuickBrownFoxJumpsLazily", "q7Zk2EXAMPLEv9Xw4Tn8Rb"]
     texts = [*harmless, "q7Zk2mJ5dHs0v9Xw4Tn8Rb", "token=q7Zk2EXAMPLEv9Xw4Tn8Rb"]
