@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -9,10 +10,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from kerbline.llm.batches import ODD_MULTIPLIER, Words, bounds_of, changes, lists_of, ngram_hashes, scramble, struct_of
+from kerbline.llm.batches import (
+    ODD_MULTIPLIER,
+    Words,
+    bounds_of,
+    changes,
+    lists_of,
+    ngram_hashes,
+    owners,
+    scramble,
+    struct_of,
+)
 
 SKETCH_TYPE = "struct<n_shingles: bigint, bands: array<bigint>, signature: binary>"
 
+# Enough to tell pages of one template apart up to about two thousand words. Longer ones are left to the estimate.
+PARITY_BITS = 1024
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -56,26 +70,44 @@ class MinHash:
         return sets
 
     def sketches(self, texts: pa.Array) -> pa.Array:
-        """Each text's set size, a key per band of its minima, and its signature, packed one bit plane after another."""
+        """Each text's set size, a key per band of its minima, and its signature: the bit planes, then the parities."""
         sets = self.shingle_sets(texts)
         sizes = np.array([len(shingles) for shingles in sets], np.int64)
-        minima = np.zeros((len(sets), self.hashes), np.uint64)
-        minima[sizes > 0] = self._minima(np.concatenate(sets), bounds_of(sizes[sizes > 0])[:-1])
+        shingles, minima = scramble(np.concatenate(sets)), np.zeros((len(sets), self.hashes), np.uint64)
+        minima[sizes > 0] = self._minima(shingles, bounds_of(sizes[sizes > 0])[:-1])
         minima = scramble(minima + np.arange(1, self.hashes + 1, dtype=np.uint64) * ODD_MULTIPLIER)
 
         rows = self.band_rows
         n_bands = self.hashes // rows
         bands = minima[sizes > 0, : n_bands * rows].reshape(-1, rows).sum(axis=1).view(np.int64)
         planes = [np.packbits(minima.astype(np.uint8) & (1 << bit), axis=1) for bit in range(self.bits)]
+        planes.append(_parities(shingles, sizes))
         return struct_of(
             n_shingles=sizes,
             bands=lists_of(bands, bounds_of((sizes > 0) * n_bands)),
             signature=pa.array([row.tobytes() for row in np.hstack(planes)], pa.binary()),
         )
 
-    def unpacked(self, signatures: pa.Array) -> np.ndarray:
-        """Signatures as 64-bit words, by text and bit plane."""
-        return np.frombuffer(b"".join(signatures.to_pylist()), np.uint64).reshape(-1, self.bits, self.hashes // 64)
+    def unpacked(self, signatures: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Signatures as 64-bit words: those of the minima by text and bit plane, and the parities by text."""
+        words = np.frombuffer(b"".join(signatures.to_pylist()), np.uint64).reshape(len(signatures), -1)
+        planes, parities = np.hsplit(words, [self.bits * self.hashes // 64])
+        return planes.reshape(len(words), self.bits, -1), parities
+
+    def screen(self, signatures: pa.Array, sizes: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+        """For some texts, a function from the place of one and the places of others to those that it may be linked to.
+
+        The estimate is rough, so a certain bound follows it: two sets differ in at least as many elements as their
+        parities differ in bits. Boilerplate cancels out of that bound, however much of it two pages share.
+        """
+        planes, parities = self.unpacked(signatures)
+
+        def in_doubt(text: int, others: np.ndarray) -> np.ndarray:
+            others = others[self.estimates(planes[text], planes[others]) >= self.min_estimate]
+            differing = np.bitwise_count(parities[others] ^ parities[text]).sum(axis=1, dtype=np.int64)
+            return others[(100 + self.percent) * differing <= (100 - self.percent) * (sizes[text] + sizes[others])]
+
+        return in_doubt
 
     def estimates(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Similarities from the share of minima whose kept bits agree, less those that agree by chance."""
@@ -85,8 +117,16 @@ class MinHash:
 
     def _minima(self, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The shingles are random numbers already, so multiplying by an odd number permutes them well enough."""
-        shingles = scramble(shingles).astype(np.uint32)
+        shingles = shingles.astype(np.uint32)
         multipliers = scramble(np.arange(1, self.hashes + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
         permuted = np.empty_like(shingles)
         minima = [np.minimum.reduceat(np.multiply(shingles, factor, permuted), starts) for factor in multipliers]
         return np.stack(minima, axis=1)
+
+
+def _parities(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each set, whether an odd number of its elements falls on each bit (Sandes, Teodoro and Melo, 2020)."""
+    counts = np.zeros(len(sizes) * PARITY_BITS, np.uint8)
+    bits = (shingles >> np.uint64(32)).view(np.int64) % PARITY_BITS
+    np.add.at(counts, owners(bounds_of(sizes)) * PARITY_BITS + bits, np.uint8(1))
+    return np.packbits(counts.reshape(len(sizes), -1) & 1, axis=1)

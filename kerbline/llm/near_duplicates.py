@@ -5,14 +5,14 @@ a neighbourhood is cut into blocks of bounded size, and a task handles one block
 if the two are not yet connected and returns a spanning forest, so pairs never become rows.
 
 At first each block is searched by itself, together with the leader. That is all there is to most neighbourhoods, and
-it connects the bulk of a huge group of copies in linear time. In a neighbourhood of several blocks, the texts that
-are left outside its largest component are then held against all the others, so that no link is lost. Only texts with
-too many shingles of their own to be linked at all are spared that.
+it connects the bulk of a huge group of copies in linear time. Neighbourhoods of several blocks that are still in parts,
+as pages of one template are, then make one pool. Its texts meet again in *crowds* by their rarest shingles, which loses
+no link (Xiao et al., 2008), and the texts outside a crowd's largest component are held against all the others in it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,15 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import derive, splittable, summarize, with_group_values
-from kerbline.llm.batches import bounds_of, lists_of, over_texts, owners
-from kerbline.llm.frames import text_digest, unused_name, with_lookup, with_texts
+from kerbline.functions.columns import derive, matching, splittable, summarize, with_group_values
+from kerbline.llm.batches import ODD_MULTIPLIER, bounds_of, lists_of, over_texts, owners, scramble
+from kerbline.llm.frames import candidate_texts, text_digest, unused_name, with_lookup, with_texts, with_verdicts
 from kerbline.llm.minhash import SKETCH_TYPE, MinHash
 from kerbline.operators.components import smallest_connected
 from kerbline.runtime import as_table
 
 _TILE = ["leader", "row", "column"]
-# A text is copied to a tile for each block that it must meet, so there blocks may grow by this factor.
+_FACTS = ["node", "component", "digest", "n_shingles", "signature"]
+# In a crowd a text is copied to a tile for each block that it must meet, so there blocks are larger by this factor.
 _TILE_GROWTH = 12
 
 
@@ -40,13 +41,10 @@ class BlockSize:
     shingles: int = 500_000
 
     def blocks(self, members: str = "true", growth: int = 1) -> str:
-        """An aggregate: how many blocks the chosen rows of a group need.
-
-        Rather than become more than ``growth``, blocks first grow to ``growth`` times as many texts.
-        """
-        by_texts = f"count_if({members}) / {self.texts}"
+        """An aggregate: how many blocks the chosen rows of a group need, if these hold ``growth`` times the texts."""
+        by_texts = f"count_if({members}) / {self.texts * growth}"
         by_shingles = f"sum(if({members}, least(n_shingles, {self.shingles}), 0)) / {self.shingles}"
-        return f"ceil(greatest(least({by_texts}, {growth}), {by_texts} / {growth}, {by_shingles}))"
+        return f"ceil(greatest({by_texts}, {by_shingles}))"
 
 
 def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block: BlockSize = BlockSize()) -> DataFrame:
@@ -80,7 +78,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block: B
         first = f"{text}.leads AND doc_id <=> {text}.component_id"
         return f"struct(CASE WHEN {text} IS NULL THEN 'alone' WHEN {first} THEN 'first' END AS {fate})"
 
-    judged = with_lookup(docs, grouped, fates, digest=text_digest())
+    judged = with_verdicts(docs, grouped, fates)
     firsts = judged.where(f"{fate} = 'first'").withColumn(fate, text_digest()).dropDuplicates([fate])
     return judged.where(f"{fate} = 'alone'").drop(fate).union(firsts.drop(fate))
 
@@ -93,12 +91,16 @@ def _grouped_texts(docs: DataFrame, minhash: MinHash, block: BlockSize) -> DataF
     texts = as_table(derive(texts.select("*", "sketch.*"), node=F.monotonically_increasing_id()).drop("sketch"))
 
     members = as_table(with_group_values(_neighbourhoods(texts), ["leader"], blocks=block.blocks()))
-    components = smallest_connected(_links(_own_blocks(members), docs, minhash))
-    crowded = members.where("blocks > 1")
-    if not crowded.isEmpty():
-        crowds = _linkable(_crowds(_labelled(crowded, components)), docs, minhash)
-        further = _links(_stray_tiles(crowds, block), docs, minhash)
-        components = _joined_further(components, smallest_connected(further))
+    suspects, crowded = _suspects(_own_blocks(members), minhash), members.where("blocks > 1")
+    if crowded.isEmpty():
+        components = smallest_connected(_links(suspects, docs, minhash))
+    else:
+        # Three steps read these texts, and the corpus is scanned for them once.
+        docs = as_table(candidate_texts(suspects.select("digest").union(crowded.select("digest")), docs))
+        components = smallest_connected(_links(suspects, docs, minhash))
+        pool = _unsettled(_labelled(crowded, components))
+        tiles = _stray_tiles(_crowds(_rarest_shingles(pool, docs, minhash)).join(pool, "node"), block)
+        components = _joined_further(components, smallest_connected(_links(_suspects(tiles, minhash), docs, minhash)))
 
     first = "min(struct(doc_id IS NULL AS unnamed, doc_id, digest))"
     texts = _labelled(texts.drop("bands", "signature"), components)
@@ -131,33 +133,53 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     return derive(derive(members, block=f"explode({blocks})"), row="block", column="block", component="node")
 
 
-def _crowds(members: DataFrame) -> DataFrame:
-    """The stored members, now led by their neighbourhood's largest component. Those outside it are ``stray``.
-
-    Neighbourhoods with the same largest component have much the same members, and so become one.
-    """
-    sizes = summarize(members, ["leader", "component"], size="count(*)")
-    largest = summarize(sizes, ["leader"], largest="max(struct(size, component)).component", parts="count(*)")
-    members = members.join(splittable(largest.where("parts > 1")), "leader").drop("blocks", "parts")
-    return as_table(derive(members, leader="largest", stray="component <> largest").distinct())
+def _unsettled(members: DataFrame) -> DataFrame:
+    """A stored row for each text that is in some neighbourhood of several components."""
+    parted = summarize(members, ["leader"], is_parted="min(component) < max(component)").where("is_parted")
+    return as_table(matching(members, parted, ["leader"]).select(*_FACTS).distinct())
 
 
-def _linkable(members: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members that could be linked at all. Shingles that only one has are in the union but in no intersection.
+def _rarest_shingles(pool: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """A stored row for each ``shingle`` of a text that could be the rarest that it shares with a linked one.
 
-    This thins out, in linear time, a crowd that has nothing but boilerplate in common.
+    The two then share no more than the ``rest`` of its shingles, from that one on. So the rest must be large enough,
+    and it limits the size of the other text to ``reach``. Boilerplate comes last, and seldom gets a row.
     """
 
     def shingles(texts: pa.Array) -> pa.Array:
         sets = minhash.shingle_sets(texts)
         return lists_of(np.concatenate(sets).view(np.int64), bounds_of([len(elements) for elements in sets]))
 
-    held = derive(with_texts(members, docs), shingle=F.explode_outer(over_texts(shingles, "array<bigint>")))
-    lone = summarize(held, ["leader", "shingle"], node="min(node)", holders="count(*)").where("holders = 1")
-    own = summarize(lone, ["leader", "node"], own="count(*)")
-    members = as_table(members.join(own, ["leader", "node"], "left").fillna(0, ["own"]))
-    best_case = f"100 * (n_shingles - own) >= {minhash.percent} * (n_shingles + least_own)"
-    return with_group_values(members, ["leader"], least_own="min(own)").where(best_case)
+    sets = derive(with_texts(pool, docs), shingles=over_texts(shingles, "array<bigint>"))
+    sets = as_table(sets.select("node", "component", "n_shingles", "shingles"))
+    held = derive(sets, shingle="explode(shingles)").drop("shingles")
+    shared = summarize(held, ["shingle"], holders="count(*)").where("holders > 1")
+    held = held.join(splittable(shared), "shingle")
+    held = derive(held, rest="row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle)")
+    held = derive(held, reach=f"rest * {100 + minhash.percent}L DIV {minhash.percent} - n_shingles")
+    return as_table(held.where(f"100L * rest >= {minhash.percent} * n_shingles").drop("holders", "rest"))
+
+
+def _crowds(held: DataFrame) -> DataFrame:
+    """Stored rows of ``leader`` and ``node``: the texts that hold a shingle, as far as their sizes allow a link.
+
+    Those outside its largest component are ``stray``. Shingles make one crowd if the same texts hold them, or if the
+    same component has most of their holders.
+    """
+    facts = {"least": "min(n_shingles)", "farthest": "max(reach)", "holders": "bit_xor(xxhash64(node))"}
+    crowds = summarize(
+        summarize(held, ["shingle", "component"], size="count(*)", **facts),
+        ["shingle"],
+        size="sum(size)",
+        largest="max(struct(size, component))",
+        least="min(least)",
+        farthest="max(farthest)",
+        holders="bit_xor(holders)",
+    )
+    members = held.join(splittable(crowds.where("largest.size < size")), "shingle")
+    members = members.where("least <= reach AND n_shingles <= farthest")
+    leader = "if(2 * largest.size > size, largest.component, holders) AS leader"
+    return as_table(members.selectExpr(leader, "node", "component <> largest.component AS stray").distinct())
 
 
 def _stray_tiles(members: DataFrame, block: BlockSize) -> DataFrame:
@@ -170,42 +192,60 @@ def _stray_tiles(members: DataFrame, block: BlockSize) -> DataFrame:
     return derive(members, row="least(block, other)", column="greatest(block, other)")
 
 
-def _links(tiles: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """Edges (``high``, ``low``) between components that hold linked texts. Only promising texts are fetched."""
+def _suspects(tiles: DataFrame, minhash: MinHash) -> DataFrame:
+    """Stored rows of the texts that the signatures leave in doubt, each with the ``circle`` that the doubts connect.
+
+    A circle is named after its members, so one that turns up in many tiles is fetched and checked once.
+    """
+    tiles = tiles.select(*_TILE, "block", *_FACTS)
 
     def screen(tile: pa.Table) -> pa.Table:
-        promising = np.zeros(len(tile), bool)
-        for text, partners in _candidates(tile, tile["component"].to_numpy(), minhash):
-            promising[text] = promising[partners] = True
-        return tile.filter(promising)
-
-    def confirm(tile: pa.Table) -> pa.Table:
-        before = tile["component"].to_numpy()
-        after, (sizes, bitsets) = before.copy(), _bitsets(minhash.shingle_sets(tile["text"].combine_chunks()))
-        for text, partners in _candidates(tile, after, minhash):
-            shared = np.bitwise_count(bitsets[partners] & bitsets[text]).sum(axis=1, dtype=np.int64)
-            linked = partners[100 * shared >= minhash.percent * (sizes[text] + sizes[partners] - shared)]
-            joined = after[np.append(linked, text)]
-            after[np.isin(after, joined, kind="sort")] = joined.min()
+        nodes, components, blocks = (tile[name].to_numpy() for name in ("node", "component", "block"))
+        in_doubt = minhash.screen(tile["signature"], tile["n_shingles"].to_numpy())
+        single_block = tile["row"][0] == tile["column"][0]
+
+        def suspected(text: int, others: np.ndarray) -> np.ndarray:
+            is_open = (components[others] != components[text]) & (single_block | (blocks[others] != blocks[text]))
+            return in_doubt(text, others[is_open])
+
+        circles, names = _connected(np.arange(len(tile)), suspected), np.zeros(len(tile), np.uint64)
+        np.add.at(names, circles, scramble(nodes.view(np.uint64) + ODD_MULTIPLIER))
+        named = tile.select(_FACTS).append_column("circle", pa.array(names[circles].view(np.int64)))
+        return named.filter(np.bincount(circles)[circles] > 1)
+
+    schema = tiles.selectExpr(*_FACTS, "0L AS circle").schema.toNullable()
+    return as_table(tiles.groupBy(*_TILE).applyInArrow(screen, schema).distinct())
+
+
+def _links(suspects: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """Edges (``high``, ``low``) between the components that hold texts whose full sets are linked."""
+
+    def confirm(circle: pa.Table) -> pa.Table:
+        sizes, bitsets = _bitsets(minhash.shingle_sets(circle["text"].combine_chunks()))
+        in_doubt = minhash.screen(circle["signature"], sizes)
+
+        def linked(text: int, others: np.ndarray) -> np.ndarray:
+            others = in_doubt(text, others)
+            shared = np.bitwise_count(bitsets[others] & bitsets[text]).sum(axis=1, dtype=np.int64)
+            return others[100 * shared >= minhash.percent * (sizes[text] + sizes[others] - shared)]
+
+        before = circle["component"].to_numpy()
+        after = _connected(before, linked)
         return pa.table({"high": before[before != after], "low": after[before != after]})
 
-    tiles = tiles.select(*_TILE, "block", "component", "digest", "signature")
-    promising = as_table(tiles.groupBy(*_TILE).applyInArrow(screen, tiles.schema.toNullable()))
-    promising = derive(with_texts(promising, docs), text="make_valid_utf8(text)")
-    return promising.groupBy(*_TILE).applyInArrow(confirm, "high bigint, low bigint").distinct()
-
-
-def _candidates(tile: pa.Table, components: np.ndarray, minhash: MinHash) -> Iterator[tuple[int, np.ndarray]]:
-    """Each text with the later ones that the estimate leaves in doubt, given the ``components`` as they are by then."""
-    signatures, blocks = minhash.unpacked(tile["signature"]), tile["block"].to_numpy()
-    single_block = tile["row"][0] == tile["column"][0]
-    for text in range(len(tile) - 1):
-        later = slice(text + 1, None)
-        is_open = (components[later] != components[text]) & (single_block | (blocks[later] != blocks[text]))
-        partners = text + 1 + np.flatnonzero(is_open)
-        partners = partners[minhash.estimates(signatures[text], signatures[partners]) >= minhash.min_estimate]
-        if len(partners):
-            yield text, partners
+    suspects = derive(with_texts(suspects, docs), text="make_valid_utf8(text)")
+    return suspects.groupBy("circle").applyInArrow(confirm, "high bigint, low bigint").distinct()
+
+
+def _connected(labels: np.ndarray, partners: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The least label that each text reaches. ``partners`` is asked only about later texts that it does not reach yet."""
+    labels = labels.copy()
+    for text in range(len(labels) - 1):
+        others = text + 1 + np.flatnonzero(labels[text + 1 :] != labels[text])
+        if len(others) and len(found := partners(text, others)):
+            joined = labels[np.append(found, text)]
+            labels[np.isin(labels, joined, kind="sort")] = joined.min()
+    return labels
 
 
 def _bitsets(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -42,6 +45,46 @@ def test_a_crowd_with_only_boilerplate_in_common_is_not_compared_pair_by_pair(sp
     assert len(compared) == 1 and compared[0] <= 6
 
 
+def templated_pages(count, n_sentences):
+    """Pages of 200 shared words and four sentences of ten, which are drawn from a small set."""
+    rng, sentences = random.Random(count), [prose(f"sentence{n}", 10) for n in range(n_sentences)]
+    return documents(" ".join([prose("template", 200), *rng.sample(sentences, 4)]) for _ in range(count))
+
+
+@pytest.mark.parametrize("percent, n_sentences", [(85, 25), (80, 120)])
+def test_no_link_is_lost_among_pages_of_one_template(spark, percent, n_sentences):
+    pages = templated_pages(400, n_sentences)
+    expected = list(brute.near_duplicate_labels(pages, percent))
+    assert 20 < sum(row["kept"] for row in expected) < 380
+    assert_same_rows(group_near_duplicates(docs_frame(spark, pages), MinHash(percent), BlockSize(texts=2)), expected)
+
+
+def test_rows_per_templated_page_level_off_and_few_texts_are_fetched(spark, monkeypatch):
+    screened, fetched, suspects = Counter(), Counter(), near_duplicates._suspects
+
+    def counting(tiles, minhash):
+        found = suspects(tiles, minhash)
+        screened[count] += tiles.count() / count
+        fetched[count] += found.count() / count
+        return found
+
+    monkeypatch.setattr(near_duplicates, "_suspects", counting)
+    for count in (2000, 8000):
+        group_near_duplicates(docs_frame(spark, templated_pages(count, 200)), MinHash(85))
+    # More pages share more of their bands and rare shingles, but each page has only so many of these.
+    assert screened[8000] < 1.5 * screened[2000] < 30 and fetched[8000] < 0.5
+
+
+def test_parities_never_rule_out_a_link_and_tell_templated_pages_apart():
+    texts, minhash = [page["text"] for page in templated_pages(150, 12)], MinHash(85)
+    sketches, sets = minhash.sketches(pa.array(texts)), [brute.shingles_of(text) for text in texts]
+    in_doubt = minhash.screen(sketches.field("signature"), sketches.field("n_shingles").to_numpy())
+    for text, own in enumerate(sets):
+        similarities = np.array([len(own & other) / len(own | other) for other in sets])
+        doubted = in_doubt(text, np.arange(len(sets)))
+        assert set(np.flatnonzero(similarities >= 0.85)) <= set(doubted) and similarities[doubted].min() > 0.8
+
+
 def test_the_threshold_is_exact_and_links_chain(spark):
     words = [f"w{n}" for n in range(300)]
     chain = [" ".join(words[start : start + 100]) for start in range(0, 200, 7)]
@@ -56,7 +99,7 @@ def test_estimates_are_corrected_for_chance_agreement(bits, n_edits):
     minhash, errors = MinHash(bits=bits), []
     for seed in range(40):
         texts = [prose(seed, 200), edited(prose(seed, 200), n_edits, seed)]
-        signatures = minhash.unpacked(minhash.sketches(pa.array(texts)).field("signature"))
+        signatures, _ = minhash.unpacked(minhash.sketches(pa.array(texts)).field("signature"))
         first, second = map(brute.shingles_of, texts)
         errors.append(minhash.estimates(signatures[0], signatures[1:])[0] - len(first & second) / len(first | second))
     assert signatures[0].nbytes == 32 * bits
