@@ -99,8 +99,10 @@ def _grouped_texts(docs: DataFrame, minhash: MinHash, block: BlockSize) -> DataF
         docs = as_table(candidate_texts(suspects.select("digest").union(crowded.select("digest")), docs))
         components = smallest_connected(_links(suspects, docs, minhash))
         pool = _unsettled(_labelled(crowded, components))
-        tiles = _stray_tiles(_crowds(_rarest_shingles(pool, docs, minhash)).join(pool, "node"), block)
-        components = _joined_further(components, smallest_connected(_links(_suspects(tiles, minhash), docs, minhash)))
+        if not pool.isEmpty():
+            crowds = _crowds(_rarest_shingles(_shingle_sets(pool, docs, minhash), minhash.percent))
+            suspects = _suspects(_stray_tiles(crowds.join(pool, "node"), block), minhash)
+            components = _joined_further(components, smallest_connected(_links(suspects, docs, minhash)))
 
     first = "min(struct(doc_id IS NULL AS unnamed, doc_id, digest))"
     texts = _labelled(texts.drop("bands", "signature"), components)
@@ -134,30 +136,48 @@ def _own_blocks(members: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """A stored row for each text that is in some neighbourhood of several components."""
-    parted = summarize(members, ["leader"], is_parted="min(component) < max(component)").where("is_parted")
-    return as_table(matching(members, parted, ["leader"]).select(*_FACTS).distinct())
+    """A stored row for each text in a neighbourhood of several components, and if it ``is_outside`` the largest of one.
 
+    Of any two neighbours that are not yet connected, one is.
+    """
+    sizes = summarize(members, ["leader", "component"], size="count(*)")
+    largest = summarize(sizes, ["leader"], largest="max(struct(size, component)).component", parts="count(*)")
+    members = members.join(splittable(largest.where("parts > 1")), "leader")
+    return as_table(summarize(members, _FACTS, is_outside="bool_or(component <> largest)"))
+
+
+def _shingle_sets(pool: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
+    def shingles(texts: pa.Array) -> pa.Array:
+        sets = minhash.shingle_sets(texts)
+        return lists_of(np.concatenate(sets).view(np.int64), bounds_of([len(elements) for elements in sets]))
+
+    sets = derive(with_texts(pool, docs), shingles=over_texts(shingles, "array<bigint>"))
+    return as_table(sets.select("node", "component", "n_shingles", "is_outside", "shingles"))
 
-def _rarest_shingles(pool: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
+
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """A stored row for each ``shingle`` of a text that could be the rarest that it shares with a linked one.
 
     The two then share no more than the ``rest`` of its shingles, from that one on. So the rest must be large enough,
     and it limits the size of the other text to ``reach``. Boilerplate comes last, and seldom gets a row.
+
+    Few texts need their shingles ranked. Those with too many of their own are linked to nothing, and the bulk of a
+    group only answers to the shingles that the texts outside it have chosen.
     """
 
-    def shingles(texts: pa.Array) -> pa.Array:
-        sets = minhash.shingle_sets(texts)
-        return lists_of(np.concatenate(sets).view(np.int64), bounds_of([len(elements) for elements in sets]))
+    def held(texts: DataFrame) -> DataFrame:
+        return texts.selectExpr("explode(shingles) AS shingle", "node", "component", "n_shingles")
 
-    sets = derive(with_texts(pool, docs), shingles=over_texts(shingles, "array<bigint>"))
-    sets = as_table(sets.select("node", "component", "n_shingles", "shingles"))
-    held = derive(sets, shingle="explode(shingles)").drop("shingles")
-    shared = summarize(held, ["shingle"], holders="count(*)").where("holders > 1")
-    held = held.join(splittable(shared), "shingle")
-    held = derive(held, rest="row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle)")
-    held = derive(held, reach=f"rest * {100 + minhash.percent}L DIV {minhash.percent} - n_shingles")
-    return as_table(held.where(f"100L * rest >= {minhash.percent} * n_shingles").drop("holders", "rest"))
+    counts = as_table(summarize(held(sets), ["shingle"], holders="count(*)", node="min(node)"))
+    own = summarize(counts.where("holders = 1"), ["node"], own="count(*)")
+    is_linkable = f"100 * (n_shingles - coalesce(own, 0)) >= {percent} * n_shingles"
+    sets = as_table(sets.join(own, "node", "left").where(is_linkable))
+
+    chosen = held(sets.where("is_outside")).join(counts.where("holders > 1").drop("node"), "shingle")
+    chosen = derive(chosen, rest="bigint(row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle))")
+    chosen = as_table(chosen.where(f"100 * rest >= {percent} * n_shingles").drop("holders"))
+    answers = derive(matching(held(sets.where("NOT is_outside")), chosen, ["shingle"]), rest="n_shingles")
+    return as_table(derive(chosen.unionByName(answers), reach=f"rest * {100 + percent} DIV {percent} - n_shingles"))
 
 
 def _crowds(held: DataFrame) -> DataFrame:
@@ -238,7 +258,7 @@ def _links(suspects: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _connected(labels: np.ndarray, partners: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
-    """The least label that each text reaches. ``partners`` is asked only about later texts that it does not reach yet."""
+    """The least label that each text reaches. ``partners`` is asked only about later texts not reached yet."""
     labels = labels.copy()
     for text in range(len(labels) - 1):
         others = text + 1 + np.flatnonzero(labels[text + 1 :] != labels[text])
