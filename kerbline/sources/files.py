@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import derive
@@ -31,7 +31,7 @@ MAX_NAMED_FILES = 500
 
 # Spark's file sources pass over empty and hidden files, and Hadoop cannot open a path with a colon.
 _PASSED_OVER = r"(^|/)[._][^/]*\z|_COPYING_|:"
-_SPARK_READS = f"(size > 0 AND name = substring_index(path, '/', -1) AND path NOT RLIKE r'{_PASSED_OVER}')"
+SPARK_READS = f"(size > 0 AND name = substring_index(path, '/', -1) AND path NOT RLIKE r'{_PASSED_OVER}')"
 
 
 @dataclass(frozen=True)
@@ -69,13 +69,15 @@ class Files:
 
     def with_content(self) -> DataFrame:
         """The listing with each file's ``content``. Spark applies filters on the other columns before it is read."""
-        most = int(self.listing.sparkSession.conf.get(MAX_SCANNED_FILES_SETTING, str(DEFAULT_MAX_SCANNED_FILES)))
-        n_scanned, n_filled = self.listing.selectExpr(f"count_if({_SPARK_READS})", "count_if(size > 0)").first()
+        most = max_scanned_files(self.listing.sparkSession)
+        n_scanned, n_filled = self.listing.selectExpr(f"count_if({SPARK_READS})", "count_if(size > 0)").first()
+        if not n_filled:
+            return derive(self.listing, content="X''")
         if not 0 < n_scanned <= (most if self.condition else min(most, MAX_NAMED_FILES)):
             return self.opened_by_tasks()
-        others = self.where(f"NOT {_SPARK_READS}")
+        others = self.where(f"NOT {SPARK_READS}")
         rest = others.opened_by_tasks() if n_filled > n_scanned else derive(others.listing, content="X''")
-        return self.where(_SPARK_READS)._scanned().unionByName(rest)
+        return self.where(SPARK_READS)._scanned().unionByName(rest)
 
     def opened_by_tasks(self) -> DataFrame:
         """Like :meth:`with_content`, for any number of files with any further columns: no path leaves the executors."""
@@ -89,14 +91,18 @@ class Files:
         dealt = self.listing.repartition(self.task_count(), "path")
         return dealt.withColumn("content", F.arrow_udf(read, "binary")("path"))
 
+    def path_of(self, uri: str) -> str:
+        """SQL for the path, from the root on, of a file that a scan knows by ``uri``."""
+        absolute = rf"regexp_replace({unescaped(uri)}, r'\A[^:]+:(//[^/]*)?', '')"
+        return f"substring({absolute}, {len(self.root.path) + 2})"
+
     def _scanned(self) -> DataFrame:
         """All columns but the content come from the scan's metadata, so that filters on them skip whole files."""
         place = F.expr(FOLDER_OF_FILE if self.condition else "path")
         places = self.listing.select(F.collect_set(place)).first()[0]
         reader = self.listing.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True)
         scan = reader.load([literally(f"{self.root.location}/{place}") for place in places])
-        absolute = r"regexp_replace(url_decode(replace(_metadata.file_path, '+', '%2B')), r'\A[^:]+:(//[^/]*)?', '')"
-        path = f"substring({absolute}, {len(self.root.path) + 2})"
+        path = self.path_of("_metadata.file_path")
         files = scan.selectExpr(
             f"substring_index({path}, '/', -1) AS name",
             f"{path} AS path",
@@ -107,6 +113,15 @@ class Files:
         return files.where(place.isin(places) & F.expr(self.condition)) if self.condition else files
 
 
+def max_scanned_files(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_SCANNED_FILES_SETTING, str(DEFAULT_MAX_SCANNED_FILES)))
+
+
+def unescaped(uri: str) -> str:
+    """SQL for a location as it is written, given the URI in a scan's metadata."""
+    return f"url_decode(replace({uri}, '+', '%2B'))"
+
+
 def listed_file(path: str, stamp: Stamp | None) -> list[dict]:
     """A file's row of ``LISTING_SCHEMA``; none if it is gone."""
     if stamp is None:

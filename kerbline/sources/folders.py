@@ -14,6 +14,7 @@ from kerbline.runtime import map_files, materialize
 from kerbline.sources.decoding import PIECE_SCHEMA, content_lines, range_pieces, split_pieces
 from kerbline.sources.files import FOLDER_OF_FILE, Files
 from kerbline.sources.listing import list_files
+from kerbline.sources.splits import by_reader, split_lines
 from kerbline.sources.tables import SCHEMAS
 from kerbline.storage import Folder, literally
 
@@ -83,12 +84,16 @@ def as_log_lines(files: Files, split_bytes: int = SPLIT_BYTES, known_by: str = "
     lines = content_lines(described(files.where(f"size <= {split_bytes}").with_content(), "content"))
     long_logs = files.where(f"size > {split_bytes}")
     if not long_logs.listing.isEmpty():
-        lines = lines.union(split_pieces(described(_in_pieces(long_logs, split_bytes), "first_line_no", "piece")))
+        plain, others = by_reader(long_logs)
+        if not plain.listing.isEmpty():
+            lines = lines.union(described(split_lines(plain), "line_no", "line"))
+        if not others.listing.isEmpty():
+            lines = lines.union(split_pieces(described(_in_pieces(others, split_bytes), "first_line_no", "piece")))
     return lines.select("file_name", "line_no", "line", "bus", "arrived_at")
 
 
 def _in_pieces(files: Files, split_bytes: int) -> DataFrame:
-    """The lines of each split are counted first, to number those of the next. Spark cannot split UTF-16."""
+    """For what Spark cannot split, such as UTF-16. A split's lines are counted first, to number those of the next."""
     root, tasks = files.root, files.task_count()
 
     def pieces(split: dict) -> Iterator[dict]:

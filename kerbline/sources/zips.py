@@ -4,6 +4,7 @@ Spark has no zip codec, so members are inflated in Python workers. They are stre
 whole. An archive counts only if all of its entries unpack to their checksums; a bad one gives nothing
 and stops nothing. The task that checks an archive also unpacks it, so its bytes are never shuffled.
 An archive in a folder is read where it lies, and objects that are not named as zips are not opened.
+A large one is shared among tasks, each of which takes the members that begin in its range of bytes.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from typing import BinaryIO
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.runtime import as_table, map_files
+from kerbline.functions.columns import derive, first_per_group
+from kerbline.runtime import as_table, broadcast_if_small, map_files, materialize
 from kerbline.sources.decoding import PIECE_SCHEMA, split_pieces, text_pieces
 from kerbline.sources.files import Opener, content_column
 from kerbline.storage import Drafts
@@ -29,6 +31,10 @@ from kerbline.storage import Drafts
 CHUNK_BYTES = 1024 * 1024
 ZIP_ENDING = ".zip"
 
+# Logs compress about tenfold, so a range of this size unpacks to some hundred megabytes.
+RANGE_BYTES_SETTING = "spark.kerbline.archiveRangeBytes"
+DEFAULT_RANGE_BYTES = 64 * 1024 * 1024
+
 # What the zip module raises for cut, damaged, encrypted or unknown kinds of archives.
 _ZIP_ERRORS = (
     zipfile.BadZipFile,
@@ -48,6 +54,10 @@ _CONTENTS_SCHEMA = (
     f"{_ARCHIVE_SCHEMA}, {_MEMBER_SCHEMA}, size_bytes bigint, sha256 string, first_line_sha256 string, draft string"
 )
 
+# The number and name of each member with its entry, and what turns some members of an archive into rows.
+_Members = list[tuple[dict, zipfile.ZipInfo]]
+_Reader = Callable[[zipfile.ZipFile, _Members], Iterable[dict]]
+
 
 class _Unreadable(Exception):
     """The archive is at fault, and not the storage that its members are written to."""
@@ -65,7 +75,8 @@ def archive_contents(archives: DataFrame, drafts: Drafts | None = None) -> DataF
 def member_lines(archives: DataFrame) -> DataFrame:
     """The numbered lines of all members of the readable zips. Members count from 1 in directory order."""
     zips = archives.where(archives.archive_name.endswith(ZIP_ENDING))
-    return split_pieces(_map_uploads(zips, _decode, f"archive_name string, {_MEMBER_SCHEMA}, {PIECE_SCHEMA}"))
+    pieces = _map_uploads(zips, _decode, f"{_ARCHIVE_SCHEMA}, {_MEMBER_SCHEMA}, {PIECE_SCHEMA}")
+    return split_pieces(pieces.drop("modified_at", "outcome", "problem"))
 
 
 def contents_and_lines(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -79,12 +90,43 @@ def contents_and_lines(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where("outcome IS NOT NULL").drop("line_no", "line"), rows.where("outcome IS NULL")
 
 
-def _map_uploads(
-    archives: DataFrame, read: Callable[[zipfile.ZipFile], Iterable[dict]], schema: str, *also: str
-) -> DataFrame:
+def _map_uploads(archives: DataFrame, read: _Reader, schema: str, *also: str) -> DataFrame:
     """What ``read`` makes of each zip, or one row that says why there is nothing. It must fail before its first row."""
+    kept = ["archive_name", "modified_at", *also]
+    range_bytes = int(archives.sparkSession.conf.get(RANGE_BYTES_SETTING, str(DEFAULT_RANGE_BYTES)))
+    is_large = F.expr(f"size_bytes > {range_bytes} AND endswith(archive_name, '{ZIP_ENDING}')")
+    if content_column(archives) == "body" or archives.where(is_large).isEmpty():
+        return _map_ranges(archives, read, schema, kept)
+    # Both halves must see the same numbers in ``also``.
+    archives = materialize(archives)
+    whole = _map_ranges(archives.where(~is_large), read, schema, kept)
+    return whole.unionByName(_map_shared(archives.where(is_large), read, schema, kept, range_bytes))
+
+
+def _map_shared(archives: DataFrame, read: _Reader, schema: str, kept: list[str], range_bytes: int) -> DataFrame:
+    """Read each range of bytes in a task. A fault in one range withdraws the rows of the archive's other ranges."""
+    ranges = derive(archives, path="origin.path", last_range=f"(size_bytes - 1) DIV {range_bytes}")
+    ranges = derive(ranges, range_no="explode(sequence(0L, last_range))")
+    ranges = ranges.repartitionByRange(ranges.count(), "path", "range_no")
+    place, schema = ["path", "range_no", "last_range"], f"{schema}, path string, range_no bigint, last_range bigint"
+    rows = as_table(_map_ranges(ranges, read, schema, kept + place, range_bytes))
+    faults = materialize(first_per_group(rows.where("outcome != 'extracted'"), ["path"], ["range_no"]))
+    sound = rows.join(broadcast_if_small(faults.select("path")), "path", "left_anti")
+    return sound.unionByName(faults).drop(*place)
+
+
+def _map_ranges(
+    uploads: DataFrame, read: _Reader, schema: str, kept: list[str], range_bytes: int | None = None
+) -> DataFrame:
+    """Each row is a whole archive, or with ``range_bytes``, the range of one that has its ``range_no``."""
     opener = Opener()
 
+    def is_own(entry: zipfile.ZipInfo, upload: dict) -> bool:
+        """A damaged directory may place an entry outside the file, and some task must still find that out."""
+        if range_bytes is None:
+            return True
+        return min(max(entry.header_offset // range_bytes, 0), upload["last_range"]) == upload["range_no"]
+
     def outcomes(upload: dict) -> Iterator[dict]:
         if not upload["archive_name"].endswith(ZIP_ENDING):
             yield {"outcome": "skipped"}
@@ -93,16 +135,17 @@ def _map_uploads(
             try:
                 with _reading():
                     archive = zipfile.ZipFile(stream)
-                _check(archive, filter(zipfile.ZipInfo.is_dir, archive.infolist()))
-                yield from read(archive) if any(_members(archive)) else [{"outcome": "empty"}]
+                _check(archive, (entry for entry in archive.infolist() if entry.is_dir() and is_own(entry, upload)))
+                members = _members(archive)
+                own = [(member, entry) for member, entry in members if is_own(entry, upload)]
+                yield from read(archive, own) if members else [{"outcome": "empty"}]
             except _Unreadable as error:
                 yield {"outcome": "unreadable", "problem": str(error)}
 
     def handle(upload: dict) -> Iterator[dict]:
         return ({name: upload[name] for name in kept} | row for row in outcomes(upload))
 
-    kept = ["archive_name", "modified_at", *also]
-    return map_files(archives.select(*kept, content_column(archives)), handle, schema)
+    return map_files(uploads.select(*kept, content_column(uploads)), handle, schema)
 
 
 @contextmanager
@@ -124,22 +167,22 @@ def _check(archive: zipfile.ZipFile, entries: Iterable[zipfile.ZipInfo]) -> None
             pass
 
 
-def _members(archive: zipfile.ZipFile) -> Iterator[tuple[dict, zipfile.ZipInfo]]:
+def _members(archive: zipfile.ZipFile) -> _Members:
     entries = (entry for entry in archive.infolist() if not entry.is_dir())
-    return (({"member_no": number, "member_name": entry.filename}, entry) for number, entry in enumerate(entries, 1))
+    return [({"member_no": number, "member_name": entry.filename}, entry) for number, entry in enumerate(entries, 1)]
 
 
-def _decode(archive: zipfile.ZipFile) -> Iterator[dict]:
+def _decode(archive: zipfile.ZipFile, members: _Members) -> Iterator[dict]:
     """For each member, a row with its outcome and then one for each piece of its text."""
-    _check(archive, (entry for _, entry in _members(archive)))
-    for member, entry in _members(archive):
+    _check(archive, (entry for _, entry in members))
+    for member, entry in members:
         yield member | {"outcome": "extracted"}
         with archive.open(entry) as content:
             yield from (member | piece for piece in text_pieces(content))
 
 
-def _unpack(archive: zipfile.ZipFile, drafts: Drafts | None) -> list[dict]:
-    unpacked = (member | _unpacked(_chunks(archive, entry), drafts) for member, entry in _members(archive))
+def _unpack(archive: zipfile.ZipFile, members: _Members, drafts: Drafts | None) -> list[dict]:
+    unpacked = (member | _unpacked(_chunks(archive, entry), drafts) for member, entry in members)
     return [member | {"outcome": "extracted"} for member in unpacked]
 
 

@@ -122,10 +122,10 @@ class Folder:
         else:
             yield from ((info.base_name, not info.is_file, _stamp(info)) for info in self.entries(name))
 
-    def open(self, name: str) -> BinaryIO:
+    def open(self, name: str, buffer_bytes: int = READ_BUFFER_BYTES) -> BinaryIO:
         """Open a file for reading from any position. Only the ranges that are read are fetched."""
         system, path = self._locate(name)
-        return io.BufferedReader(_Ranges(system.open_input_file(path)), READ_BUFFER_BYTES)
+        return io.BufferedReader(_Ranges(system.open_input_file(path)), buffer_bytes)
 
     def read(self, name: str) -> bytes:
         system, path = self._locate(name)
