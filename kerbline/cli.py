@@ -28,9 +28,10 @@ from kerbline.sinks.parquet import write_parquet
 from kerbline.sinks.store import Store
 from kerbline.sinks.warehouse import CatalogTable
 from kerbline.sources import folders
-from kerbline.sources.tables import read_curated_days
+from kerbline.sources.tables import read_curated_days, read_table, stream_table
 from kerbline.streaming import files as arriving
-from kerbline.streaming.arrivals import Objects, WatchedFolder
+from kerbline.streaming.arrivals import Objects, TableRows, WatchedFolder
+from kerbline.streaming.table_logs import TableLogs
 
 PARSER_VERSIONS = {
     "current": curate.curate_logs,
@@ -280,6 +281,14 @@ def watch_warehouse(
     arriving.load_arriving_logs(*_watched_inputs(tables, logs, sheets, depots), output, tables, table, every=every)
 
 
+@command
+def watch_tables(spark: SparkSession, inputs: str, output: str, store: str, table: str, *, every: str = ""):
+    """Like watch-warehouse, for a folder with the Parquet tables log_lines and yard_rows, which grow, and depots."""
+    tables = Store(spark, store)
+    logs, sheets = TableLogs(tables, "logs", inputs), TableRows(stream_table(spark, inputs, "yard_rows"))
+    arriving.load_arriving_logs(logs, sheets, read_table(spark, inputs, "depots"), output, tables, table, every=every)
+
+
 @command
 def watch_exports(spark: SparkSession, folder: str, store: str, *, every: str = ""):
     """Load the CSV files that are new or replaced since the last run, and go on at an interval if one is given."""

@@ -10,6 +10,7 @@ from kerbline.sinks.store import Store
 from kerbline.sources.tables import read_table, read_tables, stream_table
 from kerbline.streaming import files, monitors
 from kerbline.streaming.arrivals import Inbox, TableRows
+from kerbline.streaming.table_logs import TableLogs
 
 
 def _new_store(spark: SparkSession) -> Store:
@@ -44,10 +45,10 @@ def stream_publish_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_logs_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate, publish and load while both logs and yard rows arrive, and return the main columns of the table."""
-    # A log's lines may lie in any of the table's files, so only an inbox can have each log arrive whole.
-    logs, sheets = _inbox_with(spark, data_dir, "log_lines"), TableRows(stream_table(spark, data_dir, "yard_rows"))
+    store = _new_store(spark)
+    logs, sheets = TableLogs(store, "logs", data_dir), TableRows(stream_table(spark, data_dir, "yard_rows"))
     depots, output = read_table(spark, data_dir, "depots"), scratch_folder(spark, "published")
-    rows = files.load_arriving_logs(logs, sheets, depots, output, _new_store(spark))
+    rows = files.load_arriving_logs(logs, sheets, depots, output, store)
     driving = ["lat", "lon", "heading", "speed", "gps_speed", "map_grouping", "map_grouping_unique"]
     return rows.select("file_name", "operator_no", "ts", "bus_id", "operator_id", *driving)
 
