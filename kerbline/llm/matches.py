@@ -16,15 +16,19 @@ def matches(regex: str, **ends: str) -> str:
     located = f"transform(found, (value, i) -> struct(value AS value{fields}))"
     for name, measure in ends.items():
         lengths = f"transform(found, (value, i) -> {measure}(gaps[i]) + {measure}(value))"
-        located = let(f"{name}s", _running_totals(lengths), located)
+        located = let(f"{name}s", running(lengths, "{} + {}"), located)
     found = f"regexp_extract_all(coalesce(text, ''), {sql_string(regex)}, 0)"
     located = let("gaps", f"split(text, {sql_string(regex)})", located)
     return let("found", found, f"if(size(found) = 0, array(), {located})")
 
 
-def _running_totals(lengths: str) -> str:
-    """They are built by doubling, so a text with very many matches does not take quadratic time."""
+def running(numbers: str, combined: str) -> str:
+    """For an array of ``numbers`` from 0 up, one for each element of ``found``, each ``combined`` with all before it.
+
+    They are built by doubling, so a text with very many matches does not take quadratic time.
+    """
+    with_earlier = combined.format("total", "coalesce(get(sums, i - shiftleft(1, step)), 0)")
     return f"""aggregate(
         sequence(0, int(log2(size(found)))),
-        {lengths},
-        (sums, step) -> transform(sums, (total, i) -> total + coalesce(get(sums, i - shiftleft(1, step)), 0)))"""
+        {numbers},
+        (sums, step) -> transform(sums, (total, i) -> {with_earlier}))"""

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.text import sql_string
-from kerbline.llm.frames import let
-from kerbline.llm.matches import matches
+from kerbline.llm.frames import let, with_fields
+from kerbline.llm.matches import matches, running
 
 # The length of the international bank account numbers of each country.
 IBAN_COUNTRIES = {
@@ -37,6 +37,9 @@ IBAN_COUNTRIES = {
 # The check letter of a Spanish identity number, by its remainder modulo 23.
 DNI_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
 
+_IN_CODE_POINTS = "hit.end - length(hit.value) AS start, hit.end AS end"
+_IN_BYTES = "hit.byte_end - octet_length(hit.value) AS start, hit.byte_end AS end"
+
 
 def _digits(value: str) -> str:
     return f"regexp_replace({value}, '[^0-9]', '')"
@@ -194,7 +197,38 @@ def find_personal_data(
     return docs.withColumn("personal_data", F.expr(let("bytes", "binary(text)", f"concat({spans})")))
 
 
-def _spans(recognizer: Recognizer, context: Context, min_score: float) -> str:
+def redact_personal_data(
+    docs: DataFrame,
+    recognizers: Sequence[Recognizer] = RECOGNIZERS,
+    context: Context = Context(),
+    min_score: float = 0.5,
+) -> DataFrame:
+    """Replace the spans of :func:`find_personal_data` in ``text`` by marks such as ``<EMAIL>``, and add ``n_redacted``.
+
+    Spans that overlap become one mark, so that no part of any is left. It names the one that starts first; of these
+    the longest, and then the first kind in the alphabet. ``n_redacted`` counts the marks.
+
+    Null and empty texts stay as they are, invalid bytes become U+FFFD, and no text is too long. Each row is treated by
+    itself, so repeated rows and null ids stay. An input column ``n_redacted`` is replaced, and an empty table gives an
+    empty one.
+    """
+    spans = ", ".join(_spans(recognizer, context, min_score, _IN_BYTES) for recognizer in recognizers)
+    ordered = f"""sort_array(transform(concat({spans}), span ->
+        struct(span.start AS start, -span.end AS longest_first, span.kind AS kind, span.end AS end)))"""
+    # A span gets a mark unless it starts within what the earlier ones have covered.
+    marked = """filter(
+        transform(found, (span, i) -> struct(span, coalesce(get(reach, i - 1), 0) AS covered)),
+        mark -> mark.span.start >= mark.covered)"""
+    gap = "string(substr(bytes, mark.covered + 1, mark.span.start - mark.covered))"
+    pieces = f"transform(marks, mark -> concat({gap}, '<', upper(mark.span.kind), '>'))"
+    rest = "string(substr(bytes, element_at(reach, -1) + 1))"
+    result = let("marks", marked, f"struct(array_join({pieces}, '') || {rest} AS text, size(marks) AS n_redacted)")
+    result = let("reach", running("transform(found, span -> span.end)", "greatest({}, {})"), result)
+    result = let("found", ordered, f"if(size(found) = 0, struct(text AS text, 0 AS n_redacted), {result})")
+    return with_fields(docs, F.expr(let("text", "make_valid_utf8(text)", let("bytes", "binary(text)", result))))
+
+
+def _spans(recognizer: Recognizer, context: Context, min_score: float, place: str = _IN_CODE_POINTS) -> str:
     hits = matches(recognizer.regex, end="length", byte_end="octet_length")
     if recognizer.confirm:
         hits = f"filter({hits}, hit -> {recognizer.confirm('hit.value')})"
@@ -202,7 +236,6 @@ def _spans(recognizer: Recognizer, context: Context, min_score: float) -> str:
     lowered = f"if({_mentions(context.doubts)}, {context.penalty}D, 0)"
     adjusted = let("nearby", _nearby(context), f"{recognizer.score}D + {raised} - {lowered}")
     score = f"round(greatest(least({adjusted}, 1), 0), 6)"
-    place = "hit.end - length(hit.value) AS start, hit.end AS end"
     spans = f"transform({hits}, hit -> struct({sql_string(recognizer.kind)} AS kind, {place}, {score} AS score))"
     return spans if recognizer.certain else f"filter({spans}, span -> span.score >= {min_score}D)"
 
