@@ -2,7 +2,8 @@
 
 Every source has a tree over its documents, and the roots of these are the leaves of the corpus's tree. Trees grow by
 appends to a :class:`Frontier`. A task appends one aligned block of leaves, and the roots of the blocks are the appends
-of the next tier, so a source may be of any size. The documents are read once, and only digests are shuffled.
+of the next tier, so a source may be of any size. The documents are read once, and only digests are shuffled. A
+manifest is extended in the same way: its full blocks stay closed, and are appended as their roots.
 """
 
 from __future__ import annotations
@@ -98,18 +99,44 @@ def build_manifest(docs: DataFrame, shape: TreeShape = TreeShape()) -> DataFrame
     go by their digests, so the root does not depend on the order of the rows, and a repeated row is a further leaf. No
     text is too long. Columns other than the shape's are ignored, and an empty table gives an empty manifest.
     """
-    leaves = docs.select("doc_id", F.col("source").cast("string").alias("tree"), shape.leaf().alias("digest"))
-    # The row's number lets a range end between repeated rows.
-    leaves = as_table(leaves.withColumn("row", F.monotonically_increasing_id()))
-    *lower, subroots = _tiers(_placed(leaves, ["doc_id", "digest", "row"]).drop("row"), shape)
-    subroots = subroots.selectExpr("tree AS source", "'' AS tree", "digest")
-    *upper, top = _tiers(_placed(subroots, ["source"]), shape)
+    *tiers, subroots = _tiers(_placed_leaves(_leaves(docs, shape)), shape)
+    sources, root = _joined_sources(subroots, shape)
+    return _entries(_witnessed(tiers, sources, shape), root)
 
-    sources = _witnessed(upper, derive(top, witness=f"cast(array() AS {WITNESS_TYPE})", summit="digest"), shape)
-    sources = sources.selectExpr("source AS tree", "0L AS position", "witness", "digest AS summit")
-    root = F.lit(top.selectExpr("max(digest)").first()[0]).cast("string")
-    entries = derive(_witnessed(lower, sources, shape), source="tree", leaf="digest", subroot="summit", root=root)
-    return as_table(entries.select("doc_id", "source", "position", "leaf", "subroot", "root", "witness"))
+
+def extend_manifest(manifest: DataFrame, added: DataFrame, shape: TreeShape = TreeShape()) -> DataFrame:
+    """What :func:`build_manifest` gives for the documents of a stored ``manifest`` together with the ``added`` ones.
+
+    The old documents are not needed. Each source is opened again at the block in which its first new leaf falls, which
+    is its last if the new ids are higher than the old. The blocks before it are neither sorted nor hashed again: their
+    witnesses keep the steps within the block, and gain new ones above it.
+
+    The shape must have the columns and the arity that the manifest was built with. Nulls, long texts, repeated rows and
+    other columns are treated as by :func:`build_manifest`, so a document that is added again is a further leaf. Either
+    table may be empty.
+    """
+    new = as_table(_leaves(added, shape))
+    old = manifest.selectExpr("doc_id", "source AS tree", "leaf AS digest", "position", "witness")
+    growth = _growth(old, new, shape)
+
+    old = _with_tree_values(old, growth, "closed", "size")
+    closed = _in_blocks(old.where("position < closed"), shape)
+    closed = derive(closed, witness=f"slice(witness, 1, {shape.block_levels})")
+    closed_roots = derive(closed.where(f"position % {shape.block_size} = 0"), digest=folded_root("digest", "witness"))
+    n_blocks = f"(size - 1) DIV {shape.block_size} + 1"
+    closed_roots = closed_roots.selectExpr("tree", "block AS position", f"{n_blocks} AS size", "digest")
+
+    opened = _placed_leaves(old.where("position >= closed").select(*new.columns).union(new))
+    opened = derive(_with_tree_values(opened, growth, "closed", "size"), position="closed + position").drop("closed")
+
+    *tiers, subroots = _tiers(as_table(closed_roots.union(_block_roots(opened, shape))), shape)
+    sources, root = _joined_sources(subroots, shape)
+    blocks = as_table(_witnessed(tiers, sources, shape))
+    open_blocks = _with_tree_values(blocks, growth, "closed").where(f"position * {shape.block_size} >= closed")
+    # In a struct, the null source matches itself.
+    above = blocks.selectExpr("struct(tree, position AS block) AS key", "witness AS further", "summit")
+    closed = derive(derive(closed, key="struct(tree, block)").join(above, "key"), witness="concat(witness, further)")
+    return _entries(_witnessed([opened], open_blocks, shape).unionByName(closed, allowMissingColumns=True), root)
 
 
 def folded_root(leaf: Column | str, witness: Column | str) -> Column:
@@ -135,26 +162,74 @@ def verify_documents(docs: DataFrame, manifest: DataFrame, shape: TreeShape = Tr
     return derive(checked, verified="(folded_root = root) IS TRUE").drop("entry", "id", "found")
 
 
+def _leaves(docs: DataFrame, shape: TreeShape) -> DataFrame:
+    return docs.select("doc_id", F.col("source").cast("string").alias("tree"), shape.leaf().alias("digest"))
+
+
+def _growth(old: DataFrame, new: DataFrame, shape: TreeShape) -> DataFrame:
+    """Per ``tree``, its ``size`` with the new leaves, and how many old ones are ``closed`` in blocks before these."""
+    firsts = summarize(new, ["tree"], first="min(struct(doc_id, digest))", n_new="count(*)")
+    firsts = as_table(firsts.select("tree", "first.*", "n_new"))
+
+    def stays(first: str) -> str:
+        first_leaf = f"struct({first}.doc_id AS doc_id, {first}.digest AS digest)"
+        return f"struct({first} IS NULL OR struct(doc_id, digest) <= {first_leaf} AS stays)"
+
+    counts = with_lookup(old, firsts, stays, tree=F.col("tree")).selectExpr("tree", "stays", "1L AS n_leaves")
+    counts = counts.union(firsts.selectExpr("tree", "false", "n_new"))
+    closed = f"count_if(stays) DIV {shape.block_size} * {shape.block_size}"
+    return as_table(summarize(counts, ["tree"], closed=closed, size="sum(n_leaves)"))
+
+
+def _with_tree_values(nodes: DataFrame, trees: DataFrame, *names: str) -> DataFrame:
+    def values(tree: str) -> str:
+        return f"struct({', '.join(f'{tree}.{name} AS {name}' for name in names)})"
+
+    return with_lookup(nodes, trees, values, tree=F.col("tree"))
+
+
+def _placed_leaves(leaves: DataFrame) -> DataFrame:
+    # The row's number lets a range end between repeated rows.
+    leaves = as_table(leaves.withColumn("row", F.monotonically_increasing_id()))
+    return _placed(leaves, ["doc_id", "digest", "row"]).drop("row")
+
+
 def _placed(nodes: DataFrame, order: list[str]) -> DataFrame:
     """Stored nodes with their ``position`` in their ``tree``, and the tree's ``size``."""
     sizes = as_table(summarize(nodes, ["tree"], size="count(*)"))
-    placed = with_totals_before(nodes, order, ["tree"], position="1L")
-    return as_table(with_lookup(placed, sizes, lambda tree: f"struct({tree}.size AS size)", tree=F.col("tree")))
+    return as_table(_with_tree_values(with_totals_before(nodes, order, ["tree"], position="1L"), sizes, "size"))
 
 
 def _tiers(nodes: DataFrame, shape: TreeShape) -> list[DataFrame]:
     """The nodes, the roots of their blocks, the roots of the blocks of these, and so on up to one node per tree."""
+    tiers, largest = [nodes], nodes.selectExpr("coalesce(max(size), 0)").first()[0]
+    while len(tiers) == 1 or shape.block_size ** (len(tiers) - 1) < largest:
+        tiers.append(as_table(_block_roots(tiers[-1], shape)))
+    return tiers
 
+
+def _block_roots(nodes: DataFrame, shape: TreeShape) -> DataFrame:
     def root(key: tuple, block: pa.Table) -> pa.Table:
         digest, _ = _appended(block.sort_by("position"), shape, witnessed=False)
         size = -(-block["size"][0].as_py() // shape.block_size)
         return pa.table({"tree": block["tree"][:1], "position": [key[1].as_py()], "size": [size], "digest": [digest]})
 
-    tiers, largest = [nodes], nodes.selectExpr("coalesce(max(size), 0)").first()[0]
-    while len(tiers) == 1 or shape.block_size ** (len(tiers) - 1) < largest:
-        blocks = _in_blocks(tiers[-1], shape).groupBy("tree", "block")
-        tiers.append(as_table(blocks.applyInArrow(root, "tree string, position bigint, size bigint, digest string")))
-    return tiers
+    blocks = _in_blocks(nodes, shape).groupBy("tree", "block")
+    return blocks.applyInArrow(root, "tree string, position bigint, size bigint, digest string")
+
+
+def _joined_sources(subroots: DataFrame, shape: TreeShape) -> tuple[DataFrame, str | None]:
+    """The subroots with their witnesses in the corpus's tree, and the root of that tree."""
+    subroots = subroots.selectExpr("tree AS source", "'' AS tree", "digest")
+    *tiers, top = _tiers(_placed(subroots, ["source"]), shape)
+    sources = _witnessed(tiers, derive(top, witness=f"cast(array() AS {WITNESS_TYPE})", summit="digest"), shape)
+    sources = sources.selectExpr("source AS tree", "0L AS position", "witness", "digest AS summit")
+    return sources, top.selectExpr("max(digest)").first()[0]
+
+
+def _entries(leaves: DataFrame, root: str | None) -> DataFrame:
+    entries = derive(leaves, source="tree", leaf="digest", subroot="summit", root=F.lit(root).cast("string"))
+    return as_table(entries.select("doc_id", "source", "position", "leaf", "subroot", "root", "witness"))
 
 
 def _witnessed(tiers: list[DataFrame], above: DataFrame, shape: TreeShape) -> DataFrame:

@@ -2,14 +2,25 @@
 
 import pytest
 
-from kerbline.llm.merkle import TreeShape, build_manifest, verify_documents
+from kerbline.llm import merkle
+from kerbline.llm.merkle import WITNESS_TYPE, TreeShape, build_manifest, extend_manifest, verify_documents
 from tests.llm.brute import manifest_entries
 from tests.llm.corpus import docs_frame, table_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame_of, rows_of
 
 COLUMNS = ("doc_id", "source", "text")
 
 
+def leaves(source, ids):
+    return [{"doc_id": n, "text": f"{n}", "source": source} for n in ids]
+
+
+def manifest_of(spark, rows, arity=3):
+    digests = f"leaf string, subroot string, root string, witness {WITNESS_TYPE}"
+    entries = manifest_entries(rows, COLUMNS, arity)
+    return frame_of(spark, entries, f"doc_id bigint, source string, position bigint, {digests}")
+
+
 def test_the_manifest_equals_brute_force(spark, small):
     manifest = build_manifest(spark.read.parquet(f"{small}/documents.parquet"))
     assert_same_rows(manifest, manifest_entries(table_rows(small, "documents"), TreeShape().columns))
@@ -38,6 +49,46 @@ def test_only_unchanged_documents_with_true_witnesses_are_verified(spark):
     assert [row["position"] for row in checked] == [0, 1, 2, 3, None]
 
 
+@pytest.mark.parametrize(("arity", "block_levels"), [(3, 1), (2, 3)])
+def test_an_extended_manifest_equals_one_of_all_documents(spark, no_broadcasts, arity, block_levels):
+    # For each source, how many even ids it has, and which ids it gains.
+    growth = {
+        "unchanged": (20, []),
+        "one full block": (arity**block_levels, []),
+        "full blocks": (24, [100]),
+        "a level more": (26, range(100, 160)),
+        "in the middle": (40, [35]),
+        "at the start": (10, [-1]),
+        "again at the end of a block": (30, [46, 46]),
+        "a lone leaf": (1, [5]),
+        "new": (0, range(10)),
+        None: (17, [50]),
+    }
+    old = [row for source, (size, _) in growth.items() for row in leaves(source, range(0, 2 * size, 2))]
+    added = [row for source, (_, ids) in growth.items() for row in leaves(source, ids)]
+    shape = TreeShape(COLUMNS, arity, block_levels)
+    extended = extend_manifest(manifest_of(spark, old, arity), docs_frame(spark, added), shape)
+    assert_same_rows(extended, manifest_entries(old + added, COLUMNS, arity))
+
+
+def test_only_the_open_block_is_appended_to(spark, monkeypatch):
+    def place(rows, place_leaves=merkle._placed_leaves):
+        placed.extend(row["doc_id"] for row in rows_of(rows))
+        return place_leaves(rows)
+
+    placed, rows, shape = [], leaves("web", range(103)), TreeShape(COLUMNS, 3, 2)
+    monkeypatch.setattr(merkle, "_placed_leaves", place)
+    extended = extend_manifest(manifest_of(spark, rows[:101]), docs_frame(spark, rows[101:]), shape)
+    assert sorted(placed) == [99, 100, 101, 102]
+    assert verify_documents(docs_frame(spark, rows), extended, shape).where("verified").count() == len(rows)
+
+
+def test_extending_by_edge_rows(spark, edge_rows):
+    old, added = manifest_of(spark, edge_rows[::2]), docs_frame(spark, edge_rows[1::2], clashing=True)
+    extended = extend_manifest(old, added, TreeShape(COLUMNS, 3, 1))
+    assert_same_rows(extended, manifest_entries(edge_rows, COLUMNS))
+
+
 def test_edge_rows(spark, edge_rows):
     docs, shape = docs_frame(spark, edge_rows, clashing=True), TreeShape(COLUMNS)
     manifest = build_manifest(docs, shape)
