@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.functions.names import log_prefix
 from kerbline.functions.text import sql_string
 from kerbline.runtime import map_files, materialize
-from kerbline.sources.files import LISTING_SCHEMA, Files, listed_file
+from kerbline.sources.files import LISTING_SCHEMA, Files, listed_file, max_scanned_files
 from kerbline.storage import DRAFT_NAME, Folder, Stamp
 
 # On a mounted path each file's size and time take a call. A task makes this many, and hands the other names on.
@@ -28,6 +28,8 @@ LOOKUPS_PER_TASK = 10_000
 TASKS_PER_CORE = 4
 
 _WILDCARD = re.compile(r"[*?\[]")
+# The folders that Spark's own listing does not enter.
+_HIDDEN_FOLDER = re.compile(r"\..*|_[^=]*")
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,18 @@ def list_files(
         places = _open_places(levels[-1])
     if patterns and not recent and (len(levels) < len(patterns) or levels[len(patterns) - 1].isEmpty()):
         raise FileNotFoundError(f"nothing matches {location}")
-    return Files(root, reduce(DataFrame.union, levels).where("kind IS NULL").drop("kind"), walk.condition())
+    found = reduce(DataFrame.union, levels)
+    condition = walk.condition() if walk.condition() and _is_bounded(found) else None
+    return Files(root, found.where("kind IS NULL").drop("kind"), condition)
+
+
+def _is_bounded(found: DataFrame) -> bool:
+    """Whether Spark may be given the files' folders. Its driver lists all that is in and below them, wanted or not."""
+    n_files, n_unknown = found.selectExpr(
+        "count_if(kind IS NULL) + coalesce(sum(size) FILTER (WHERE kind = 'rest'), 0)",
+        "count_if(kind = 'rest' AND size IS NULL)",
+    ).first()
+    return n_unknown == 0 and n_files <= max_scanned_files(found.sparkSession)
 
 
 def _root_and_patterns(location: str) -> tuple[Folder, list[str]]:
@@ -91,7 +104,8 @@ def _open_places(level: DataFrame) -> DataFrame | None:
     n_folders, n_names = level.selectExpr("count_if(kind = 'folder')", "count_if(kind = 'name')").first()
     most = TASKS_PER_CORE * level.sparkSession.sparkContext.defaultParallelism
     tasks = min(n_folders + math.ceil(n_names / LOOKUPS_PER_TASK), most)
-    return level.where("kind IS NOT NULL").select("kind", "path").repartition(tasks, "path") if tasks else None
+    places = level.where("kind IN ('folder', 'name')").select("kind", "path")
+    return places.repartition(tasks, "path") if tasks else None
 
 
 @dataclass(frozen=True)
@@ -104,26 +118,36 @@ class _Walk:
     max_lookups: int
 
     def visit(self, place: dict) -> Iterator[dict]:
-        """The wanted files at a place, and as rows with a ``kind``, the places that are still to be visited."""
+        """The wanted files at a place, and as rows with a ``kind``, the places that are still to be visited.
+
+        A row of the kind ``rest`` has as its ``size`` the number of other files beside the wanted ones. That is null if
+        there is a subfolder which the walk does not enter.
+        """
         if place["kind"] == "name":
             yield from self._listed(place["path"], self.root.stamp(place["path"]))
             return
-        folder, lookups = place["path"], 0
+        folder, lookups, n_others, has_files, has_unknown = place["path"], 0, 0, False, False
         patterns = self.patterns[folder.count("/") + bool(folder) :]
         takes_files = len(patterns) <= 1 and all(fragment in folder for fragment in self.fragments)
         for name, is_folder, stamp in self.root.scan(folder):
             is_match = not patterns or name == patterns[0] or fnmatch.fnmatchcase(name, patterns[0])
-            if DRAFT_NAME.fullmatch(name) or not is_match or (self.recent and self.recent.is_past(name)):
-                continue
+            is_wanted = is_match and not DRAFT_NAME.fullmatch(name) and not (self.recent and self.recent.is_past(name))
             path = posixpath.join(folder, name)
-            if is_folder and (patterns or self.recursive):
+            if is_folder and is_wanted and (patterns or self.recursive):
                 yield {"kind": "folder", "path": path}
-            elif takes_files and not is_folder:
+            elif is_folder:
+                has_unknown |= not _HIDDEN_FOLDER.fullmatch(name)
+            elif not (is_wanted and takes_files):
+                n_others += 1
+            else:
                 lookups += stamp is None
                 if lookups > self.max_lookups:
                     yield {"kind": "name", "path": path}
                 else:
                     yield from self._listed(path, stamp or self.root.stamp(path))
+                has_files = True
+        if has_files and (n_others or has_unknown):
+            yield {"kind": "rest", "path": folder, "size": None if has_unknown else n_others}
 
     def _listed(self, path: str, stamp: Stamp | None) -> list[dict]:
         return [] if stamp and self.recent and stamp.changed_ms < 1000 * self.recent.since else listed_file(path, stamp)
