@@ -24,7 +24,7 @@ from kerbline.functions.columns import summarize
 from kerbline.llm.batches import bounds_of, lists_of, owners, ranges, slices
 from kerbline.llm.bitmaps import SEGMENT_DOCS, STORED_COLUMNS, Planes, weighted_counts
 from kerbline.llm.token_links import ID_BITS, TokenizerPair, WordLinks
-from kerbline.runtime import as_table
+from kerbline.runtime import as_table, broadcast_if_small
 
 # A segment is closed once its texts have this many bytes, which bounds the memory of the tasks that build and read it.
 SEGMENT_BYTES = 16 * 1024 * 1024
@@ -77,6 +77,27 @@ class LinkIndex:
         scores = segments.cogroup(counts.groupBy("asker")).applyInArrow(score, _SCORE_COLUMNS)
         return self.documents.join(scores, "number", "left").fillna(0, ["n_best", "count_sum"]).drop("number")
 
+    def search(self, query: DataFrame) -> DataFrame:
+        """``doc_id`` of every document that links a pair in ``query``: ids ``a`` and ``b`` with a whole ``weight``.
+
+        ``n_matches`` counts these links, and ``score`` sums their weights. Only the postings of these pairs are
+        shuffled. A repeated pair's weights add up. Rows with a null or an impossible id match nothing, other columns
+        are ignored, and an empty query or index gives an empty table.
+        """
+
+        def score(postings: pa.Table) -> pa.Table:
+            n_matches, scores = weighted_counts(postings, np.ones(len(postings)), postings["weight"].to_numpy())
+            found = np.flatnonzero(n_matches)
+            numbers = postings["segment"][0].as_py() + found
+            return pa.table({"number": numbers, "n_matches": n_matches[found], "score": scores[found]})
+
+        asked = query.selectExpr("bigint(a) AS a", "bigint(b) AS b", "bigint(weight) AS weight").dropna()
+        asked = asked.where(f"least(a, b) >= 0 AND greatest(a, b) < {1 << ID_BITS}")
+        asked = as_table(summarize(asked, [F.expr(f"shiftleft(a, {ID_BITS}) + b AS pair")], weight="sum(weight)"))
+        hits = self.postings.select("segment", "pair", *STORED_COLUMNS).join(broadcast_if_small(asked), "pair")
+        scores = hits.groupBy("segment").applyInArrow(score, "number bigint, n_matches bigint, score bigint")
+        return self.documents.select("number", "doc_id").join(scores, "number").drop("number")
+
 
 def index_links(docs: DataFrame, tokenizers: TokenizerPair, groups: Column | None = None) -> LinkIndex:
     """Encode every whole ``text``, after a space and without special tokens, by both tokenizers, and index its links.

@@ -16,9 +16,9 @@ import tokenizers
 from kerbline.llm import alignment
 from kerbline.llm.bitmaps import SEGMENT_DOCS, Planes, weighted_counts
 from kerbline.llm.queries import BYTE_LEVEL_TOKENIZER_FILE, TOKENIZER_FILE, token_alignment
-from kerbline.llm.token_links import TokenizerPair
+from kerbline.llm.token_links import ID_BITS, TokenizerPair
 from tests.llm.corpus import docs_frame, documents, table_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame_of, rows_of
 
 # Made up to stand on both sides of every kind of cut.
 FRAGMENTS = [
@@ -149,5 +149,17 @@ def test_merged_planes_keep_every_count(n_postings):
     assert weighted_counts(pa.table(stored), weights)[0].tolist() == (weights @ counts).tolist()
 
 
+def test_a_search_scores_every_document_that_links_an_asked_pair(spark, edge_rows):
+    links = [[link for group in groups_of(row["text"]) for link in product(*group)] for row in edge_rows]
+    weights = {pair: n % 7 - 3 for n, pair in enumerate(sorted({pair for pairs in links for pair in pairs})[::5])}
+    asked = [{"a": a, "b": b, "weight": part} for (a, b), weight in weights.items() for part in (weight - 1, 1, None)]
+    asked += [{"a": a - 1, "b": b + (1 << ID_BITS), "weight": 100} for a, b in weights] + [{"b": 1, "weight": 1}]
+    matched = ((row, [weights[pair] for pair in pairs if pair in weights]) for row, pairs in zip(edge_rows, links))
+    expected = [{"doc_id": row["doc_id"], "n_matches": len(hits), "score": sum(hits)} for row, hits in matched if hits]
+
+    index = alignment.index_links(docs_frame(spark, edge_rows), TokenizerPair(*paths()))
+    assert_same_rows(index.search(frame_of(spark, asked, "a int, b int, weight int, pair string")), expected)
+
+
 def test_edge_rows(spark, edge_rows):
     assert_equals_brute_force(spark, edge_rows, clashing=True)
