@@ -303,6 +303,12 @@ def snapshot(spark: SparkSession, store: str, table: str, output: str):
     write_parquet(Store(spark, store).read(table), output)
 
 
+@command
+def stored_days(spark: SparkSession, store: str, first_day: date, last_day: date, output: str):
+    """Write the records of some days that watch-logs has curated as plain Parquet, without reading the whole store."""
+    return f"{write_parquet(curate.stored_days(Store(spark, store), first_day, last_day), output).count()} records"
+
+
 @command
 def compact(spark: SparkSession, store: str):
     """Fold the changes of a store's tables into one, which makes them faster to read."""

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from kerbline.functions.columns import derive, summarize
 from kerbline.functions.names import log_date
@@ -118,7 +119,7 @@ def curate_into(
     trips = curation.trips_on(dates, yard_rows)
     records, _ = concurrently(
         store.spark,
-        lambda: store.replace("curated", curation.curate(lines, trips, depots, cleaner), key, logs),
+        lambda: store.replace("curated", curation.curate(lines, trips, depots, cleaner), key, logs, _log_zone()),
         lambda: _register_logs(store, logs, dates, skipped, trips),
     )
     if publish_to:
@@ -150,7 +151,7 @@ def publish_and_load(
 
 def _register_logs(store: Store, logs: DataFrame, dates: DataFrame, skipped: DataFrame, trips: LogTrips) -> None:
     """A log's dates are kept twice: by the day in its name, and by themselves, since they may be any."""
-    key, by_name = ["file_name"], day_zone(log_date("file_name"))
+    key, by_name = ["file_name"], _log_zone()
     days = dates.select(*key, "log_date")
     if store.has("log_dates"):
         days = days.union(store.lookup("log_dates", logs, by_name).select(*days.columns))
@@ -168,6 +169,22 @@ def logs_on(store: Store, bus_days: DataFrame) -> DataFrame:
     return store.lookup("logs_by_day", bus_days, day_zone("log_date")).select("file_name").distinct()
 
 
+def stored_days(store: Store, first_day: date, last_day: date) -> DataFrame:
+    """The store's curated records of some days, both included.
+
+    Records are stored by the day in their log's name, which need not be their own. So the logs with lines of these days
+    are looked up, and only the days of their names are read. A line of the day before may round up to midnight.
+    """
+    days = store.spark.sql(f"SELECT explode(sequence(DATE '{first_day}' - 1, DATE '{last_day}')) AS day")
+    logs = store.read("logs_by_day", days.select(day_zone("day")))
+    records = store.read("curated", logs.select(_log_zone()))
+    return records.where(f"date(ts) BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
+
+
+def _log_zone() -> Column:
+    return day_zone(log_date("file_name"))
+
+
 def backfill_late_shifts(
     store: Store,
     lines: DataFrame,
