@@ -217,7 +217,8 @@ def _suspects(tiles: DataFrame, minhash: MinHash) -> DataFrame:
 
     A circle is named after its members, so one that turns up in many tiles is fetched and checked once.
     """
-    tiles = tiles.select(*_TILE, "block", *_FACTS)
+    # Rows that are partitioned by leader would satisfy the grouping too, and leave a whole crowd in one task.
+    tiles = tiles.select(*_TILE, "block", *_FACTS).repartition(*_TILE)
 
     def screen(tile: pa.Table) -> pa.Table:
         nodes, components, blocks = (tile[name].to_numpy() for name in ("node", "component", "block"))

@@ -4,14 +4,16 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from kerbline.llm import near_duplicates
 from kerbline.llm.minhash import MinHash
 from kerbline.llm.near_duplicates import BlockSize, drop_near_duplicates, group_near_duplicates
 from kerbline.llm.queries import near_duplicate_groups
+from kerbline.runtime import as_table
 from tests.llm import brute
 from tests.llm.corpus import docs_frame, documents, edited, prose, table_rows, without_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
 
 
 def test_groups_equal_those_of_comparing_all_pairs(spark, small):
@@ -45,6 +47,19 @@ def test_a_crowd_with_only_boilerplate_in_common_is_not_compared_pair_by_pair(sp
     assert len(compared) == 1 and compared[0] <= 6
 
 
+def test_the_tiles_of_one_crowd_are_screened_by_several_tasks(spark, tmp_path, no_broadcasts):
+    class NotesItsTask:
+        def screen(self, signatures, sizes):
+            (tmp_path / str(TaskContext.get().partitionId())).touch()
+            return lambda text, others: others[:0]
+
+    facts = "id AS node", "id AS component", "X'' AS digest", "10L AS n_shingles", "X'' AS signature"
+    crowd = as_table(spark.range(120).selectExpr("0L AS leader", "true AS stray", *facts))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        near_duplicates._suspects(near_duplicates._stray_tiles(crowd, BlockSize(texts=2)), NotesItsTask())
+    assert len(list(tmp_path.iterdir())) > 2
+
+
 def templated_pages(count, n_sentences):
     """Pages of 200 shared words and four sentences of ten, which are drawn from a small set."""
     rng, sentences = random.Random(count), [prose(f"sentence{n}", 10) for n in range(n_sentences)]
