@@ -164,14 +164,14 @@ def characters(spark: SparkSession, logs: str, output: str, *, in_folders: list[
 @command
 def combine(spark: SparkSession, root: str, output: str, fragments: list[str]):
     """Combine the CSV files of the folders whose paths contain all fragments into one export."""
-    exports.combine_exports(folders.read_exports(spark, root, fragments), fragments, output)
+    exports.combine_exports(folders.read_export_parts(spark, root, fragments), fragments, output)
 
 
 @command
 def compare(spark: SparkSession, baseline: str, candidate: str, output: str, *, added_columns: int = 0):
     """Check that a new run has an old run's files and rows, and a given number of further columns."""
     path = "concat_ws('/', nullif(folder, '.'), file_name)"
-    runs = (derive(folders.read_exports(spark, run), file_name=path) for run in (baseline, candidate))
+    runs = (derive(folders.read_export_parts(spark, run), file_name=path) for run in (baseline, candidate))
     summary = comparison_summary(exports.compare_export_folders(*runs, added_columns, output)).first()
     return "\n".join(f"{name}: {value}" for name, value in summary.asDict().items())
 
@@ -179,14 +179,14 @@ def compare(spark: SparkSession, baseline: str, candidate: str, output: str, *,
 @command
 def audit_values(spark: SparkSession, folder: str, depots: str, output: str):
     """List the cells of CSV files whose kinematics, flags, depot or hour do not follow from the file's own values."""
-    files, depot_rows = folders.read_exports(spark, folder), folders.read_depots(spark, depots)
+    files, depot_rows = folders.read_export_parts(spark, folder), folders.read_depots(spark, depots)
     return f"{exports.audit_export_values(files, depot_rows, output).count()} findings"
 
 
 @command
 def audit_attribution(spark: SparkSession, folder: str, sheets: str, output: str):
     """Check each row of the newest CSV files against the shifts in the yard sheets."""
-    files, yard_rows = folders.read_exports(spark, folder), as_table(folders.read_sheets(spark, sheets))
+    files, yard_rows = folders.read_export_parts(spark, folder), as_table(folders.read_sheets(spark, sheets))
     totals = exports.audit_export_attribution(files, yard_rows, output).groupBy("verdict").count()
     return "\n".join(f"{verdict}: {count}" for verdict, count in sorted(totals.collect()))
 
@@ -200,7 +200,7 @@ def drop_column(spark: SparkSession, folder: str, output: str, *, header: str =
 @command
 def upgrade(spark: SparkSession, folder: str, output: str):
     """Rewrite CSV files of the legacy layout in the full one, with GPS columns and the current harsh rule."""
-    exports.upgrade_legacy_exports(folders.read_exports(spark, folder), output)
+    exports.upgrade_legacy_exports(folders.read_export_parts(spark, folder), output)
 
 
 @command
@@ -212,7 +212,7 @@ def load_exports(spark: SparkSession, schema: str, table: str, folder: str, *, j
     in_database = JdbcTable(jdbc_url, schema, table, credentials, load_id=load_id)
     target = in_database if jdbc_url else CatalogTable(schema, table)
     rejected = f"{run_reports_folder(folder)}/rejected"
-    loaded = load.load_exports(folders.read_exports(spark, folder), target, rejected)
+    loaded = load.load_exports(folders.read_export_parts(spark, folder), target, rejected)
     return f"{loaded} rows loaded; rejected files are listed in {rejected}"
 
 
@@ -220,7 +220,7 @@ def load_exports(spark: SparkSession, schema: str, table: str, folder: str, *, j
 def deliver(spark: SparkSession, folder: str, store: str, *, replace: Literal["files", "rows"] = "files"):
     """Apply curated CSV files to a store, where the newest replace older files of their name, or older rows."""
     apply = load.replace_files if replace == "files" else load.merge_rows
-    apply(Store(spark, store), folders.read_exports(spark, folder))
+    apply(Store(spark, store), folders.read_export_parts(spark, folder))
 
 
 @command
@@ -293,7 +293,7 @@ def watch_tables(spark: SparkSession, inputs: str, output: str, store: str, tabl
 def watch_exports(spark: SparkSession, folder: str, store: str, *, every: str = ""):
     """Load the CSV files that are new or replaced since the last run, and go on at an interval if one is given."""
     tables = Store(spark, store)
-    files = WatchedFolder(tables, "exports", folder, folders.as_export_files, recursive=True)
+    files = WatchedFolder(tables, "exports", folder, folders.as_export_parts, recursive=True)
     arriving.load_arriving_exports(files, tables, every)
 
 

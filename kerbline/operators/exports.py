@@ -2,6 +2,9 @@
 
 Every file has its own header, and cells are matched to it by name. Spark's CSV reader applies one
 schema by position to all files, so the text is split here instead. Nothing is quoted in these files.
+
+A long file may come in parts: rows whose bodies each begin with its header, and which say how many data rows
+there are before theirs, as ``rows_before``. The results are those for the whole file.
 """
 
 from __future__ import annotations
@@ -9,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import derive, first_per_group, splittable
+from kerbline.functions.columns import derive, first_per_group, matching, splittable, summarize
 from kerbline.functions.text import DATE_PATTERN, TIME_PATTERN, is_decimal, sql_array, sql_map
 from kerbline.layout import BACKUP_FIELD, GPS_FIELDS, Field, curated_fields, fields_named, legacy_fields
 from kerbline.operators.kinematics import GPS_COLUMNS, HarshLimits, confirm_by_gps
@@ -38,13 +41,28 @@ _ORDINARY_CELLS = {
 }
 
 
+def is_in_parts(files: DataFrame) -> bool:
+    """Whether a file may have several rows."""
+    return "rows_before" in files.columns
+
+
+def first_parts(files: DataFrame) -> DataFrame:
+    """One row for each file, by which it can be named and its header read."""
+    return files.where("rows_before = 0") if is_in_parts(files) else files
+
+
+def _rows_before(files: DataFrame) -> str:
+    return "rows_before" if is_in_parts(files) else "0L"
+
+
 def _sections(files: DataFrame, has_long_files: bool) -> DataFrame:
     """Each file as ``lines`` that follow ``offset`` earlier ones, with its ``header``.
 
     An ordinary file is one section. Very long ones, if there are any, are found by a scan of their own, cut into
     several and shuffled, for many tasks to parse.
     """
-    parts = [*FILE_KEY, "written_at", f"{_HEADER} AS header", f"{_LINES} AS lines"]
+    start = f"{_rows_before(files)} AS rows_before"
+    parts = [*FILE_KEY, "written_at", start, f"{_HEADER} AS header", f"{_LINES} AS lines"]
     if not has_long_files:
         return files.selectExpr(*parts, "0 AS offset")
     length, is_long = block_rows(files.sparkSession), f"{_ROW_COUNT} > {max_group_rows(files.sparkSession)}"
@@ -63,8 +81,10 @@ def _values(files: DataFrame, fields: list[Field], has_long_files: bool = False,
     sections = _sections(files, has_long_files)
     sections = derive(sections, places=f"transform({headers}, name -> int(array_position(header, name)) - 1)")
     sections, kept = derive(sections, **facts), [*FILE_KEY, "written_at", *facts]
-    lines = derive(sections, **places).selectExpr(*kept, *places, "offset", "posexplode_outer(lines) AS (place, line)")
-    lines = derive(lines, row_no="bigint(offset + place)").where("row_no > 0")
+    lines = derive(sections, **places).selectExpr(
+        *kept, *places, "rows_before", "offset", "posexplode_outer(lines) AS (place, line)"
+    )
+    lines = derive(lines.where("offset + place > 0"), row_no="rows_before + offset + place")
 
     def value(field: Field) -> str:
         cell = f"get(cells, at_{field.column})"
@@ -113,11 +133,17 @@ def check_files(files: DataFrame) -> DataFrame:
 
     A file can be loaded if it has the full or the legacy layout, in any column order, and every cell fits.
     """
-    return _checked(files).selectExpr(*FILE_KEY, "written_at", "greatest(size(lines) - 1L, 0) AS row_count", "reason")
+    checked, version = derive(_checked(files), row_count="greatest(size(lines) - 1L, 0)"), [*FILE_KEY, "written_at"]
+    if not is_in_parts(files):
+        return checked.select(*version, "row_count", "reason")
+    first_reason = "min_by(reason, rows_before) FILTER (WHERE reason IS NOT NULL)"
+    return summarize(checked, version, row_count="sum(row_count)", reason=first_reason)
 
 
 def sound_files(files: DataFrame) -> DataFrame:
     """The files that :func:`check_files` accepts."""
+    if is_in_parts(files):
+        return matching(files, check_files(files).where("reason IS NULL"), FILE_KEY)
     return _checked(files).where("reason IS NULL").select(*files.columns)
 
 
@@ -131,7 +157,8 @@ def _checked(files: DataFrame) -> DataFrame:
     patterns = f"transform(header, name -> {sql_map(_ORDINARY_CELLS)}[{type_of}[name]])"
     files = files.selectExpr("*", f"inline(array(struct({_HEADER} AS header, {_LINES} AS lines)))")
     files = derive(files, ordinary=rf"explode(array(concat(r'\A', array_join({patterns}, ','), r'\z')))")
-    fault = f"transform(array(split(line, ',')), cells -> concat('row ', row_no, ': ', {_row_fault(type_of)}))[0]"
+    complaint = f"concat('row ', {_rows_before(files)} + row_no, ': ', {_row_fault(type_of)})"
+    fault = f"transform(array(split(line, ',')), cells -> {complaint})[0]"
     faults = f"transform(lines, (line, row_no) -> if(row_no = 0 OR regexp_instr(line, ordinary) = 1, NULL, {fault}))"
     reason = f"if(sort_array(header) IN ({', '.join(layouts)}), get(array_compact({faults}), 0), 'unknown layout')"
     return derive(files, reason=f"explode(array({reason}))")
@@ -189,7 +216,10 @@ def in_folders(files: DataFrame, *fragments: str) -> DataFrame:
 
 def file_shapes(files: DataFrame) -> DataFrame:
     """The number of data rows and of header cells of each file."""
-    return files.selectExpr(*FILE_KEY, f"{_ROW_COUNT} AS row_count", f"size({_HEADER}) AS column_count")
+    shapes = files.selectExpr(*FILE_KEY, f"{_ROW_COUNT} AS row_count", f"size({_HEADER}) AS column_count")
+    if not is_in_parts(files):
+        return shapes
+    return summarize(shapes, FILE_KEY, row_count="sum(row_count)", column_count="max(column_count)")
 
 
 def counting_rows(files: DataFrame, counted: Observation) -> DataFrame:
@@ -272,6 +302,8 @@ def diff_rows(baseline: DataFrame, candidate: DataFrame) -> DataFrame:
 
 def drop_column(files: DataFrame, header: str = BACKUP_FIELD.header) -> DataFrame:
     """The files without the first column of that name. Other cells, and files without it, keep their text."""
+    if is_in_parts(files):
+        raise ValueError("only whole files can be rewritten with their text kept")
     files = derive(files, _lines=_LINES)
     files = derive(files, _place=F.array_position(F.expr("split(get(_lines, 0), ',')"), header) - 1)
     shortened = r"concat(array_join(filter(split(line, ','), (cell, place) -> place != _place), ','), '\n')"

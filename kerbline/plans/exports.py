@@ -84,7 +84,7 @@ def upgrade_legacy_exports(files: DataFrame, output: str, limits: HarshLimits =
     upgraded = derive(checked.where("wanted"), path=_own_path())
 
     layout = F.when(exports.has_layout(fields), "has the full layout already").otherwise("unknown layout")
-    others = files.where(~is_legacy).select(*exports.FILE_KEY, layout.alias("reason"))
+    others = exports.first_parts(files.where(~is_legacy)).select(*exports.FILE_KEY, layout.alias("reason"))
     not_upgraded = others.union(checked.where("NOT wanted").select(*others.columns))
     without_rows = upgraded.where("row_count = 0").select("path", F.lit(header_line(fields) + "\n").alias("body"))
 

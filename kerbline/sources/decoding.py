@@ -20,14 +20,19 @@ _ENCODINGS = {BOM_UTF16_LE: "utf-16-le", BOM_UTF16_BE: "utf-16-be", BOM_UTF8: "u
 _SEARCH_BYTES = 64 * 1024
 
 
-def content_lines(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by its lines, as ``line_no`` and ``line``."""
+def content_texts(files: DataFrame) -> DataFrame:
+    """Replace each file's ``content`` by its ``text``."""
     text = f"""CASE WHEN startswith(content, X'{BOM_UTF16_LE.hex()}') THEN {_utf16("utf-16le", "..{}")}
                     WHEN startswith(content, X'{BOM_UTF16_BE.hex()}') THEN {_utf16("utf-16be", "{}..")}
                     WHEN startswith(content, X'{BOM_UTF8.hex()}') THEN make_valid_utf8(string(substring(content, 4)))
                     ELSE make_valid_utf8(string(content)) END"""
     # Going through a generator decodes each file once, however often its text is used.
-    texts = files.selectExpr("* EXCEPT (content)", f"explode(array({text})) AS text").where("text != ''")
+    return files.selectExpr("* EXCEPT (content)", f"explode(array({text})) AS text")
+
+
+def content_lines(files: DataFrame) -> DataFrame:
+    """Replace each file's ``content`` by its lines, as ``line_no`` and ``line``."""
+    texts = content_texts(files).where("text != ''")
     piece = r"if(endswith(text, '\n'), string(left(binary(text), octet_length(text) - 1)), text)"
     return split_pieces(texts.selectExpr("* EXCEPT (text)", "1L AS first_line_no", f"{piece} AS piece"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +11,18 @@ from pyspark.sql import functions as F
 from kerbline.functions.columns import derive, summarize
 from kerbline.functions.names import log_bus_digits
 from kerbline.functions.text import sql_string
-from kerbline.runtime import map_files, materialize
-from kerbline.sources.decoding import PIECE_SCHEMA, content_lines, range_pieces, split_pieces
+from kerbline.runtime import as_table, broadcast_if_small, map_files, materialize
+from kerbline.sources.decoding import PIECE_SCHEMA, content_lines, content_texts, range_pieces, split_pieces
 from kerbline.sources.files import FOLDER_OF_FILE, Files
 from kerbline.sources.listing import list_files
 from kerbline.sources.splits import by_reader, split_lines
 from kerbline.sources.tables import SCHEMAS
 from kerbline.storage import Folder, literally
 
-# A log of more bytes than this even number is read in splits, by several tasks.
+# A log or an export of more bytes than this even number is read in splits, by several tasks.
 SPLIT_BYTES = 32 * 1024 * 1024
+# Such an export is handed on in parts of this many lines, or about three megabytes.
+PART_LINES = 10_000
 
 # The columns of a yard sheet with their headers. Some sheets pad a header with a space.
 SHEET_HEADERS = {
@@ -39,6 +42,7 @@ ROWS_PER_SHEET = 10**9
 EXPORT_ROW_BYTES = 300
 
 _MODIFIED = "cast(modified AS timestamp_ntz)"
+_EXPORT_FILE = [f"if(path = name, '.', {FOLDER_OF_FILE}) AS folder", "name AS file_name", f"{_MODIFIED} AS written_at"]
 _TEXT = "make_valid_utf8(string(content))"
 # A CSV record ends at a line break, and a cell at a comma, unless these are quoted.
 _CSV_RECORDS = rf"""regexp_extract_all(ltrim('\uFEFF', {_TEXT}), r'(?:"[^"]*+"|[^\r\n])++', 0)"""
@@ -59,11 +63,45 @@ def as_archives(files: Files) -> DataFrame:
 
 def as_export_files(files: Files) -> DataFrame:
     """Files in the columns of ``export_files``. Their ``folder`` is the whole path below the root, or ``.``."""
-    return files.with_content().selectExpr(
-        f"if(path = name, '.', {FOLDER_OF_FILE}) AS folder",
-        "name AS file_name",
-        f"{_MODIFIED} AS written_at",
-        f"{_TEXT} AS body",
+    return files.with_content().selectExpr(*_EXPORT_FILE, f"{_TEXT} AS body")
+
+
+def as_export_parts(files: Files, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Like :func:`as_export_files`, for jobs that need the rows and not the exact text: files may be of any size.
+
+    A long file comes as several rows. Each is a CSV text with the file's header, and ``rows_before`` counts the data
+    rows of the earlier ones. That column is there only if some file is long. Texts are decoded as logs are.
+    """
+    texts = content_texts(files.where(f"size <= {split_bytes}").with_content())
+    whole = texts.selectExpr(*_EXPORT_FILE, r"concat(text, '\n') AS body")
+    long_files = files.where(f"size > {split_bytes}")
+    if long_files.listing.isEmpty():
+        return whole
+    return derive(whole, rows_before="0L").unionByName(_headed_parts(long_files, split_bytes))
+
+
+def _headed_parts(files: Files, split_bytes: int) -> DataFrame:
+    """Empty lines are no rows, so the parts' lines are counted. Only these counts meet in one task for each file."""
+    lines = derive(_long_lines(files, split_bytes), part=f"(line_no - 1) DIV {PART_LINES}")
+    lines = lines.repartition(files.task_count(), "path", "part")
+    filled = r"filter(sort_array(collect_list(struct(line_no, line))).line, line -> line NOT IN ('', '\r'))"
+    parts = summarize(lines, ["name", "path", "modified", "part"], lines=filled)
+    parts = derive(parts, n_lines="size(lines)", first_line="get(lines, 0)", text=r"array_join(lines, '\n')")
+    parts = as_table(parts.drop("lines"))
+
+    starts = derive(
+        parts,
+        lines_before="sum(n_lines) OVER (PARTITION BY path ORDER BY part) - n_lines",
+        has_rows="sum(n_lines) OVER (PARTITION BY path) > 1",
+        header="min_by(first_line, if(n_lines > 0, part, NULL)) OVER (PARTITION BY path)",
+    )
+    # A part without data rows is kept only to stand for a file that has none.
+    starts = starts.where("if(has_rows, n_lines > 0 AND lines_before + n_lines > 1, part = 0)")
+    starts = as_table(starts.select("path", "part", "lines_before", "header"))
+    return parts.join(broadcast_if_small(starts), ["path", "part"]).selectExpr(
+        *_EXPORT_FILE,
+        r"concat_ws('\n', if(lines_before = 0 AND n_lines > 0, NULL, header), text, '') AS body",
+        "greatest(lines_before - 1, 0) AS rows_before",
     )
 
 
@@ -84,14 +122,19 @@ def as_log_lines(files: Files, split_bytes: int = SPLIT_BYTES, known_by: str = "
     lines = content_lines(described(files.where(f"size <= {split_bytes}").with_content(), "content"))
     long_logs = files.where(f"size > {split_bytes}")
     if not long_logs.listing.isEmpty():
-        plain, others = by_reader(long_logs)
-        if not plain.listing.isEmpty():
-            lines = lines.union(described(split_lines(plain), "line_no", "line"))
-        if not others.listing.isEmpty():
-            lines = lines.union(split_pieces(described(_in_pieces(others, split_bytes), "first_line_no", "piece")))
+        lines = lines.union(described(_long_lines(long_logs, split_bytes), "line_no", "line"))
     return lines.select("file_name", "line_no", "line", "bus", "arrived_at")
 
 
+def _long_lines(files: Files, split_bytes: int) -> DataFrame:
+    """``name``, ``path`` and ``modified`` of one or more long files, with each ``line_no`` and ``line``."""
+    plain, others = by_reader(files)
+    lines = [] if plain.listing.isEmpty() else [split_lines(plain)]
+    if not others.listing.isEmpty():
+        lines.append(split_pieces(_in_pieces(others, split_bytes)))
+    return reduce(DataFrame.unionByName, lines)
+
+
 def _in_pieces(files: Files, split_bytes: int) -> DataFrame:
     """For what Spark cannot split, such as UTF-16. A split's lines are counted first, to number those of the next."""
     root, tasks = files.root, files.task_count()
@@ -125,6 +168,13 @@ def read_exports(spark: SparkSession, folder: str, fragments: Sequence[str] = ()
     return as_export_files(list_files(spark, folder, recursive=True, fragments=fragments))
 
 
+def read_export_parts(
+    spark: SparkSession, folder: str, fragments: Sequence[str] = (), split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """The files of :func:`read_exports` as :func:`as_export_parts` gives them, so that none is too long."""
+    return as_export_parts(list_files(spark, folder, recursive=True, fragments=fragments), split_bytes)
+
+
 def read_logs(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The numbered lines of the logs in a folder, or in the folders that a pattern matches.
 
