@@ -34,7 +34,7 @@ _HIDDEN_FOLDER = re.compile(r"\..*|_[^=]*")
 
 @dataclass(frozen=True)
 class Recent:
-    """The files that were written or moved in ``since`` a second counted from 1970.
+    """The files that were written or moved in ``since`` a second counted from 1970, alone or with their folder.
 
     With a ``first_day``, logs that are named for an earlier day are not even looked at, and neither are the files and
     folders whose names end their dates, as ``yyyy-MM-dd``, before it.
@@ -65,18 +65,19 @@ def list_files(
 
     With ``fragments``, a file counts only if the path of its folder, below the location, contains them all, and with
     ``recent`` only if it is. Other files never become rows, and neither do the drafts that a job is still writing.
+    Links are followed, except those that would lead a recursive walk in a circle.
     """
     root, patterns = _root_and_patterns(location)
     walk = _Walk(root, patterns, recursive, tuple(fragments), recent, LOOKUPS_PER_TASK)
-    places, levels = spark.range(0, 1, 1, 1).selectExpr("'folder' AS kind", "'' AS path"), []
+    places, levels = spark.range(0, 1, 1, 1).selectExpr("'folder' AS kind", "'' AS path", "false AS is_new"), []
     while places is not None:
-        levels.append(materialize(map_files(places, walk.visit, f"{LISTING_SCHEMA}, kind string")))
+        levels.append(materialize(map_files(places, walk.visit, f"{LISTING_SCHEMA}, kind string, is_new boolean")))
         places = _open_places(levels[-1])
     if patterns and not recent and (len(levels) < len(patterns) or levels[len(patterns) - 1].isEmpty()):
         raise FileNotFoundError(f"nothing matches {location}")
     found = reduce(DataFrame.union, levels)
     condition = walk.condition() if walk.condition() and _is_bounded(found) else None
-    return Files(root, found.where("kind IS NULL").drop("kind"), condition)
+    return Files(root, found.where("kind IS NULL").drop("kind", "is_new"), condition)
 
 
 def _is_bounded(found: DataFrame) -> bool:
@@ -104,7 +105,7 @@ def _open_places(level: DataFrame) -> DataFrame | None:
     n_folders, n_names = level.selectExpr("count_if(kind = 'folder')", "count_if(kind = 'name')").first()
     most = TASKS_PER_CORE * level.sparkSession.sparkContext.defaultParallelism
     tasks = min(n_folders + math.ceil(n_names / LOOKUPS_PER_TASK), most)
-    places = level.where("kind IN ('folder', 'name')").select("kind", "path")
+    places = level.where("kind IN ('folder', 'name')").select("kind", "path", "is_new")
     return places.repartition(tasks, "path") if tasks else None
 
 
@@ -121,10 +122,11 @@ class _Walk:
         """The wanted files at a place, and as rows with a ``kind``, the places that are still to be visited.
 
         A row of the kind ``rest`` has as its ``size`` the number of other files beside the wanted ones. That is null if
-        there is a subfolder which the walk does not enter.
+        there is a subfolder which the walk does not enter. A place ``is_new`` if it may lie in a folder that was moved
+        in recently, which leaves the times of the files in it as they were.
         """
         if place["kind"] == "name":
-            yield from self._listed(place["path"], self.root.stamp(place["path"]))
+            yield from self._listed(place["path"], self.root.stamp(place["path"]), place["is_new"])
             return
         folder, lookups, n_others, has_files, has_unknown = place["path"], 0, 0, False, False
         patterns = self.patterns[folder.count("/") + bool(folder) :]
@@ -133,8 +135,10 @@ class _Walk:
             is_match = not patterns or name == patterns[0] or fnmatch.fnmatchcase(name, patterns[0])
             is_wanted = is_match and not DRAFT_NAME.fullmatch(name) and not (self.recent and self.recent.is_past(name))
             path = posixpath.join(folder, name)
-            if is_folder and is_wanted and (patterns or self.recursive):
-                yield {"kind": "folder", "path": path}
+            if is_folder and self.recursive and self.root.leads_back(path):
+                yield {"kind": "rest", "path": path}
+            elif is_folder and is_wanted and (patterns or self.recursive):
+                yield {"kind": "folder", "path": path, "is_new": place["is_new"] or self._may_have_moved(path)}
             elif is_folder:
                 has_unknown |= not _HIDDEN_FOLDER.fullmatch(name)
             elif not (is_wanted and takes_files):
@@ -142,15 +146,21 @@ class _Walk:
             else:
                 lookups += stamp is None
                 if lookups > self.max_lookups:
-                    yield {"kind": "name", "path": path}
+                    yield {"kind": "name", "path": path, "is_new": place["is_new"]}
                 else:
-                    yield from self._listed(path, stamp or self.root.stamp(path))
+                    yield from self._listed(path, stamp or self.root.stamp(path), place["is_new"])
                 has_files = True
         if has_files and (n_others or has_unknown):
             yield {"kind": "rest", "path": folder, "size": None if has_unknown else n_others}
 
-    def _listed(self, path: str, stamp: Stamp | None) -> list[dict]:
-        return [] if stamp and self.recent and stamp.changed_ms < 1000 * self.recent.since else listed_file(path, stamp)
+    def _may_have_moved(self, folder: str) -> bool:
+        """A move marks both the folder and the one that it lands in. A folder that only gains files marks itself."""
+        marked = (folder, posixpath.dirname(folder))
+        return self.recent is not None and all(self.root.has_changed(name, self.recent.since) for name in marked)
+
+    def _listed(self, path: str, stamp: Stamp | None, is_new: bool) -> list[dict]:
+        is_old = stamp and self.recent and not is_new and stamp.changed_ms < 1000 * self.recent.since
+        return [] if is_old else listed_file(path, stamp)
 
     def condition(self) -> str | None:
         """SQL that tells the listed files from the others in their folders, if there is any."""

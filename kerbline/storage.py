@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from functools import cached_property
+from pathlib import Path
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -104,6 +105,21 @@ class Folder:
                 return Stamp(found.st_size, modified, max(modified, moved))
         return None
 
+    def has_changed(self, name: str, since: float) -> bool:
+        """Whether a subfolder was moved, or gained or lost an entry, ``since`` then. Only a mounted path tells."""
+        system, path = self._locate(name)
+        with suppress(FileNotFoundError):
+            return isinstance(system, fs.LocalFileSystem) and os.stat(path).st_ctime >= since
+        return False
+
+    def leads_back(self, name: str) -> bool:
+        """Whether a subfolder is a link to one on the way to it, or above these, so that a walk would never end."""
+        system, path = self._locate(name)
+        if not (isinstance(system, fs.LocalFileSystem) and os.path.islink(path)):
+            return False
+        target = Path(path).resolve()
+        return any(parent.resolve().is_relative_to(target) for parent in Path(path).parents)
+
     def size(self, name: str) -> int:
         system, path = self._locate(name)
         return system.get_file_info(path).size
