@@ -181,12 +181,16 @@ def read_logs(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES)
     A log is known by its name, which gives its bus. A name that occurs in two of the folders raises ``ValueError``.
     """
     files = list_files(spark, folder)
-    twice = summarize(files.listing, ["name"], one="min(path)", other="max(path)").where("one < other").first()
-    if twice:
-        raise ValueError(f"two logs have the same name: {twice.one} and {twice.other}")
+    _refuse_repeats(files.listing, "name", "two logs have the same name")
     return as_log_lines(files, split_bytes)
 
 
+def _refuse_repeats(listing: DataFrame, key: str, complaint: str) -> None:
+    paths = summarize(listing.dropna(subset=key), [key], one="min(path)", other="max(path)")
+    if twice := paths.where("one < other").first():
+        raise ValueError(f"{complaint}: {twice.one} and {twice.other}")
+
+
 def search_logs(spark: SparkSession, root: str, fragments: Sequence[str] = ()) -> DataFrame:
     """Like :func:`read_logs`, for audits: a log is known by its path, so that a name may occur in several folders.
 
@@ -196,8 +200,18 @@ def search_logs(spark: SparkSession, root: str, fragments: Sequence[str] = ()) -
 
 
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the yard sheets in a folder. A filter on ``service_date`` leaves the other sheets unopened."""
-    return as_yard_rows(list_files(spark, folder)).drop("path")
+    """The rows of the yard sheets in a folder. A filter on ``service_date`` leaves the other sheets unopened.
+
+    Two sheets of one day raise ``ValueError``.
+    """
+    files = list_files(spark, folder)
+    require_one_sheet_a_day(files.listing)
+    return as_yard_rows(files).drop("path")
+
+
+def require_one_sheet_a_day(listing: DataFrame) -> None:
+    """Two sheets of a day would share their row ids, and a copy would have each of its shifts counted twice."""
+    _refuse_repeats(derive(listing, day=sheet_day()), "day", "two sheets are named for the same day")
 
 
 def sheet_day() -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from kerbline.functions.columns import derive, summarize
 from kerbline.operators.shifts import SHIFT_COLUMNS, shift_windows
+from kerbline.runtime import materialize
 from kerbline.sinks.store import Store, day_zone
-from kerbline.sources.folders import sheet_day
+from kerbline.sources.folders import require_one_sheet_a_day, sheet_day
 from kerbline.streaming.arrivals import Arrivals, TableRows
 
 TABLE = "yard_rows"
@@ -26,7 +27,8 @@ class StoredSheets:
     def update(self, batch: DataFrame) -> DataFrame | None:
         """Within a commit, store a batch, and return each ``bus_id`` and ``log_date`` whose shifts it changes.
 
-        An empty batch gives None.
+        An empty batch gives None. A second sheet for a day raises ``ValueError`` as long as the first is still there.
+        Once that is gone, the new one takes its place.
         """
         is_known = self._store.has(TABLE)
         if is_known and batch.isEmpty():
@@ -34,10 +36,21 @@ class StoredSheets:
         if isinstance(self._arrivals, TableRows):
             keys = batch.select("service_date", "row_id")
         else:
-            keys = batch.select(sheet_day().alias("service_date"), "path")
+            keys = self._replaced_sheets(batch)
         zone = day_zone("service_date")
         before = self._store.lookup(TABLE, keys, zone) if is_known else None
         after = self._store.replace(TABLE, self._arrivals.fetch(batch), keys.columns, keys, zone)
         both = derive(after, gain="1").union(derive(before, gain="-1")) if is_known else derive(after, gain="1")
         shifts = summarize(shift_windows(both, "gain"), ["row_id", *SHIFT_COLUMNS], gain="sum(gain)")
         return shifts.where("gain != 0").selectExpr("bus_id", "service_date AS log_date").distinct()
+
+    def _replaced_sheets(self, notices: DataFrame) -> DataFrame:
+        """``service_date`` and ``path`` of the new sheets, and of the stored ones of their days under other names."""
+        keys = notices.select(sheet_day().alias("service_date"), "path")
+        if self._store.has(TABLE):
+            others = materialize(self.on_days(keys.select("service_date")).select(*keys.columns).subtract(keys))
+            if not others.isEmpty():
+                still_there = self._arrivals.named(others.selectExpr("substring_index(path, '/', -1)"))
+                notices, keys = notices.unionByName(still_there), keys.union(others)
+        require_one_sheet_a_day(notices)
+        return keys

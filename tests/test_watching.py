@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from kerbline.sinks.store import Store
 from kerbline.sources import folders
@@ -112,6 +113,25 @@ def test_a_batch_opens_only_the_new_sheets_and_the_stored_days_of_its_own_dates(
     assert opened == ["2024-04-30.csv"]
 
 
+def test_a_sheet_under_a_new_name_replaces_that_of_its_day_but_never_stands_beside_it(spark):
+    def catch_up(arriving):
+        write_tree(".", arriving)
+        store = Store(spark, "store")
+        logs = WatchedFolder(store, "logs", "logs", folders.as_log_lines)
+        sheets = WatchedFolder(store, "sheets", "sheets", folders.as_yard_rows)
+        curated = files.curate_arriving_logs(logs, sheets, folders.read_depots(spark, "depots.csv"), store)
+        return dict(curated.groupBy("operator_id").count().collect())
+
+    shift = SHEET_HEADER + "9:00,11:00,481,{},K1,AA\n"
+    assert catch_up({f"logs/{LOG}": drive(10, 5), "sheets/2024-04-24.csv": shift.format(1)}) == {1: 4}
+    with pytest.raises(StreamingQueryException, match="2024-04-24 corrected.csv and 2024-04-24.csv"):
+        catch_up({"sheets/2024-04-24 corrected.csv": shift.format(2)})
+    with pytest.raises(ValueError, match="same day"):
+        folders.read_sheets(spark, "sheets")
+    Path("sheets/2024-04-24.csv").unlink()
+    assert catch_up({}) == {2: 4}
+
+
 def test_yard_rows_may_arrive_one_file_at_a_time_after_their_logs(spark, odd):
     Path("yard_rows.parquet").mkdir()
     for part in range(2):
