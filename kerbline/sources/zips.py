@@ -1,7 +1,7 @@
 """Reading uploaded zip archives, given as rows of ``archive_name``, ``modified_at`` and a ``body`` or an ``origin``.
 
-Spark has no zip codec, so members are inflated in Python workers. They are streamed, never held
-whole. An archive counts only if all of its entries unpack to their checksums; a bad one gives nothing
+Spark has no zip codec, so members are inflated in Python workers. They are streamed, unless they
+are small. An archive counts only if all of its entries unpack to their checksums; a bad one gives nothing
 and stops nothing. The task that checks an archive also unpacks it, so its bytes are never shuffled.
 An archive in a folder is read where it lies, and objects that are not named as zips are not opened.
 A large one is shared among tasks, each of which takes the members that begin in its range of bytes.
@@ -10,6 +10,7 @@ A large one is shared among tasks, each of which takes the members that begin in
 from __future__ import annotations
 
 import hashlib
+import io
 import lzma
 import struct
 import zipfile
@@ -29,6 +30,8 @@ from kerbline.sources.files import Opener, content_column
 from kerbline.storage import Drafts
 
 CHUNK_BYTES = 1024 * 1024
+# Members of up to this size together are kept from their check, instead of being fetched and inflated once more.
+HELD_BYTES = 32 * 1024 * 1024
 ZIP_ENDING = ".zip"
 
 # Logs compress about tenfold, so a range of this size unpacks to some hundred megabytes.
@@ -174,13 +177,20 @@ def _members(archive: zipfile.ZipFile) -> _Members:
 
 def _decode(archive: zipfile.ZipFile, members: _Members) -> Iterator[dict]:
     """For each member, a row with its outcome and then one for each piece of its text."""
-    _check(archive, (entry for _, entry in members))
-    for member, entry in members:
+    for (member, _), content in zip(members, _checked_contents(archive, [entry for _, entry in members])):
         yield member | {"outcome": "extracted"}
-        with archive.open(entry) as content:
+        with content:
             yield from (member | piece for piece in text_pieces(content))
 
 
+def _checked_contents(archive: zipfile.ZipFile, entries: list[zipfile.ZipInfo]) -> Iterable[BinaryIO]:
+    """A stream for each entry, once all have proved sound. No entry gives more bytes than the directory says."""
+    if sum(entry.file_size for entry in entries) <= HELD_BYTES:
+        return [io.BytesIO(b"".join(_chunks(archive, entry))) for entry in entries]
+    _check(archive, entries)
+    return map(archive.open, entries)
+
+
 def _unpack(archive: zipfile.ZipFile, members: _Members, drafts: Drafts | None) -> list[dict]:
     unpacked = (member | _unpacked(_chunks(archive, entry), drafts) for member, entry in members)
     return [member | {"outcome": "extracted"} for member in unpacked]

@@ -65,6 +65,16 @@ def test_a_first_line_may_end_between_two_chunks(spark):
     assert [member["first_line_sha256"] for member in members] == [hashlib.sha256(first_line).hexdigest()] * 2
 
 
+@pytest.mark.parametrize(("held_bytes", "openings"), [(6, 1), (5, 2)])
+def test_small_members_are_inflated_once_and_large_ones_are_not_held(monkeypatch, held_bytes, openings):
+    archive, opened = zipfile.ZipFile(io.BytesIO(zipped(("a", "1\n2\n"), ("b", "3\n")))), []
+    monkeypatch.setattr(zips, "HELD_BYTES", held_bytes)
+    monkeypatch.setattr(archive, "open", lambda entry, plain=archive.open: opened.append(entry) or plain(entry))
+    rows = zips._decode(archive, zips._members(archive))
+    assert [row.get("piece") for row in rows] == [None, "1\n2", None, "3"]
+    assert [entry.filename for entry in opened] == ["a", "b"] * openings
+
+
 def test_each_sheet_is_read_by_its_own_header(spark, tmp_path):
     sheets = {
         "yard_2024-04-24.csv": "\ufeffUnscheduled PO ,Actual PO,Actual PI,Bus,Operator,Route,UTS Depot,PO Depot \r\n"
