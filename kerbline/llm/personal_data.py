@@ -37,6 +37,7 @@ IBAN_COUNTRIES = {
 # The check letter of a Spanish identity number, by its remainder modulo 23.
 DNI_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
 
+_HEX_GROUPS = "[0-9A-Fa-f]{1,4}(:[0-9A-Fa-f]{1,4})*"
 _IN_CODE_POINTS = "hit.end - length(hit.value) AS start, hit.end AS end"
 _IN_BYTES = "hit.byte_end - octet_length(hit.value) AS start, hit.byte_end AS end"
 
@@ -49,6 +50,13 @@ def is_ip_address(value: str) -> str:
     return f"forall(split({value}, '[.]'), part -> try_cast(part AS int) <= 255)"
 
 
+def is_ipv6_address(value: str) -> str:
+    """Eight groups, or fewer with one ``::`` for the rest. Fewer than three are more often source code than hosts."""
+    n_groups = f"regexp_count({value}, '[^:]+')"
+    is_whole = f"{n_groups} = 8 AND {value} RLIKE '^{_HEX_GROUPS}$'"
+    return f"({is_whole} OR {n_groups} IN (3, 4, 5, 6, 7) AND {value} RLIKE '^({_HEX_GROUPS})?::({_HEX_GROUPS})?$')"
+
+
 def is_phone_number(value: str) -> str:
     return f"length({_digits(value)}) IN (9, 10, 11, 12, 13, 14, 15)"
 
@@ -122,6 +130,13 @@ _IBAN_FORMS = "|".join(
     for length, countries in IBAN_COUNTRIES.items()
 )
 _MAILBOX = "[A-Za-z0-9._%+-]"
+# How people write the signs of an address to hide it from crawlers.
+_AT, _DOT = (rf" ?[\[({{](?i:{word})[\])}}] ?" for word in ("at|@", r"dot|\."))
+# The numbers of the large card networks, as they are printed.
+_CARD_FORMS = "(?:2[2-7]|35|4[0-9]|5[1-5]|6[0-9])[0-9]{2}(?:[ -]?[0-9]{4}){3}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}"
+_CARD_WORDS = "card credit debit visa mastercard amex cvv karte kreditkarte carte tarjeta"
+_EMAIL_WORDS = "email mail mailto contact kontakt courriel correo contacto"
+_HOST_WORDS = "address host client login adresse dirección"
 _PHONE_WORDS = "phone telephone tel mobile cell fax call telefon handy téléphone tél portable teléfono móvil"
 
 RECOGNIZERS = (
@@ -131,7 +146,7 @@ RECOGNIZERS = (
         rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         None,
         0.8,
-        "email mail mailto contact kontakt courriel correo contacto",
+        _EMAIL_WORDS,
         certain=True,
     ),
     Recognizer(
@@ -139,17 +154,10 @@ RECOGNIZERS = (
         r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
         is_ip_address,
         0.6,
-        "ip ipv4 address host client login adresse dirección",
-        certain=True,
-    ),
-    Recognizer(
-        "card",
-        "[0-9](?:[ -]?[0-9])++",
-        is_card_number,
-        0.6,
-        "card credit debit visa mastercard amex cvv karte kreditkarte carte tarjeta",
+        f"ip ipv4 {_HOST_WORDS}",
         certain=True,
     ),
+    Recognizer("card", "[0-9](?:[ -]?[0-9])++", is_card_number, 0.6, _CARD_WORDS, certain=True),
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", is_phone_number, 0.6, _PHONE_WORDS, certain=True),
     Recognizer(
         "iban",
@@ -174,6 +182,28 @@ RECOGNIZERS = (
         0.3,
         _PHONE_WORDS,
     ),
+    Recognizer(
+        "card_among_digits",
+        # The pattern of a card runs on into its expiry date or security code, and the whole then fails its checksum.
+        rf"(?=[2-6][0-9]{{3}})(?<![0-9])(?:(?<=[0-9][ -])(?:{_CARD_FORMS})(?![0-9])|(?:{_CARD_FORMS})(?=[ -][0-9]))",
+        is_card_number,
+        0.3,
+        f"{_CARD_WORDS} cvc exp expires expiry",
+    ),
+    Recognizer(
+        "ipv6",
+        r"(?=[0-9A-Fa-f]{0,4}+:)(?<![0-9A-Za-z:])[0-9A-Fa-f:]{6,39}+(?![0-9A-Za-z:]|\.[0-9])",
+        is_ipv6_address,
+        0.5,
+        f"ip ipv6 {_HOST_WORDS}",
+    ),
+    Recognizer(
+        "spelled_email",
+        rf"(?<!{_MAILBOX}){_MAILBOX}++{_AT}[A-Za-z0-9-]++(?:(?:\.|{_DOT})[A-Za-z0-9-]++)++",
+        None,
+        0.5,
+        _EMAIL_WORDS,
+    ),
 )
 
 
