@@ -162,6 +162,27 @@ def verify_documents(docs: DataFrame, manifest: DataFrame, shape: TreeShape = Tr
     return derive(checked, verified="(folded_root = root) IS TRUE").drop("entry", "id", "found")
 
 
+def audit_corpus(docs: DataFrame, manifest: DataFrame, root: str | None, shape: TreeShape = TreeShape()) -> DataFrame:
+    """Every way in which a whole corpus differs from the one that a trusted ``root`` commits to.
+
+    A witness cannot show that a document is gone, or that the manifest was rewritten along with it. So the manifest's
+    leaves are appended once more, without witnesses, and ``ValueError`` is raised unless they give ``root``.
+
+    The result has a row for each ``doc_id`` that differs: ``n_missing`` of its leaves have no document, ``n_added`` of
+    its documents have no leaf, and its ``finding`` is ``missing``, ``added`` or, if both, ``changed``. Repeated rows
+    each count, and null ids are one id. Other nulls, long texts and other columns are treated as by
+    :func:`build_manifest`. Either table may be empty; the root of an empty manifest is None.
+    """
+    listed = manifest.selectExpr("doc_id", "source AS tree", "leaf AS digest")
+    _, listed_root = _joined_sources(_tiers(_placed_leaves(listed), shape)[-1], shape)
+    if listed_root != root:
+        raise ValueError(f"the manifest's leaves give the root {listed_root}, not {root}")
+    both = derive(_leaves(docs, shape), surplus="1L").union(derive(listed, surplus="-1L"))
+    unmatched = summarize(both, ["doc_id", "digest"], surplus="sum(surplus)").where("surplus != 0")
+    ids = summarize(unmatched, ["doc_id"], n_missing="sum(greatest(-surplus, 0))", n_added="sum(greatest(surplus, 0))")
+    return derive(ids, finding="CASE 0 WHEN n_added THEN 'missing' WHEN n_missing THEN 'added' ELSE 'changed' END")
+
+
 def _leaves(docs: DataFrame, shape: TreeShape) -> DataFrame:
     return docs.select("doc_id", F.col("source").cast("string").alias("tree"), shape.leaf().alias("digest"))
 

@@ -3,7 +3,7 @@
 import pytest
 
 from kerbline.llm import merkle
-from kerbline.llm.merkle import WITNESS_TYPE, TreeShape, build_manifest, extend_manifest, verify_documents
+from kerbline.llm.merkle import WITNESS_TYPE, TreeShape, audit_corpus, build_manifest, extend_manifest, verify_documents
 from tests.llm.brute import manifest_entries
 from tests.llm.corpus import docs_frame, table_rows
 from tests.support import assert_same_rows, frame_of, rows_of
@@ -83,6 +83,37 @@ def test_only_the_open_block_is_appended_to(spark, monkeypatch):
     assert verify_documents(docs_frame(spark, rows), extended, shape).where("verified").count() == len(rows)
 
 
+def root_of(rows):
+    return next((entry["root"] for entry in manifest_entries(rows, COLUMNS)), None)
+
+
+def test_an_audit_finds_changed_missing_added_and_doubled_documents(spark):
+    rows = leaves("web", range(5)) + leaves(None, [5, 5, None])
+    now = [rows[0], rows[1] | {"text": ""}, rows[3], rows[3], rows[4] | {"source": "books"}, rows[5], {"doc_id": 9}]
+    found = audit_corpus(docs_frame(spark, now), manifest_of(spark, rows), root_of(rows), TreeShape(COLUMNS, 3, 1))
+    assert {row[0]: row[1:] for row in found.collect()} == {
+        1: (1, 1, "changed"),
+        2: (1, 0, "missing"),
+        3: (0, 1, "added"),
+        4: (1, 1, "changed"),
+        5: (1, 0, "missing"),
+        9: (0, 1, "added"),
+        None: (1, 0, "missing"),
+    }
+
+
+def test_an_audit_refuses_a_manifest_that_lost_an_entry_along_with_its_document(spark):
+    rows = leaves("web", range(5))
+    docs, manifest = docs_frame(spark, rows[1:]), manifest_of(spark, rows).where("doc_id > 0")
+    with pytest.raises(ValueError, match="give the root"):
+        audit_corpus(docs, manifest, root_of(rows), TreeShape(COLUMNS))
+
+
+def test_auditing_edge_rows(spark, edge_rows):
+    docs = docs_frame(spark, edge_rows, clashing=True)
+    assert audit_corpus(docs, manifest_of(spark, edge_rows), root_of(edge_rows), TreeShape(COLUMNS)).isEmpty()
+
+
 def test_extending_by_edge_rows(spark, edge_rows):
     old, added = manifest_of(spark, edge_rows[::2]), docs_frame(spark, edge_rows[1::2], clashing=True)
     extended = extend_manifest(old, added, TreeShape(COLUMNS, 3, 1))
