@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kerbline.functions.columns import summarize
+from kerbline.functions.columns import derive, summarize
 from kerbline.llm.batches import bounds_of, lists_of, owners, ranges, slices
 from kerbline.llm.bitmaps import SEGMENT_DOCS, STORED_COLUMNS, Planes, weighted_counts
 from kerbline.llm.token_links import ID_BITS, TokenizerPair, WordLinks
@@ -60,6 +60,18 @@ class LinkIndex:
         highest = F.broadcast(summarize(counts, ["a"], highest="max(n_docs)"))
         return counts.join(highest, "a").selectExpr("* EXCEPT (highest)", "n_docs = highest AS is_best")
 
+    def merged(self, other: LinkIndex) -> LinkIndex:
+        """The index of both corpora, which the same tokenizers must have encoded. No text is needed again.
+
+        The other's segments are numbered on from this one's, so no bitmap changes and the counts simply add up. A
+        document that is in both counts twice, and either index may be empty.
+        """
+        start = self.documents.selectExpr("coalesce(max(number) + 1, 0)").first()[0]
+        return LinkIndex(
+            self.documents.unionByName(derive(other.documents, number=F.col("number") + start)),
+            self.postings.unionByName(derive(other.postings, segment=F.col("segment") + start)),
+        )
+
     def scored_documents(self) -> DataFrame:
         """The documents with ``n_best``, their links of best pairs, and ``count_sum``, of all links' ``n_docs``."""
 

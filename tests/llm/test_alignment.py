@@ -161,5 +161,14 @@ def test_a_search_scores_every_document_that_links_an_asked_pair(spark, edge_row
     assert_same_rows(index.search(frame_of(spark, asked, "a int, b int, weight int, pair string")), expected)
 
 
+def test_merged_indexes_equal_one_index_of_all_documents(spark, edge_rows):
+    shares = edge_rows[::2], edge_rows[1::2]
+    first, second = (alignment.index_links(docs_frame(spark, rows), TokenizerPair(*paths())) for rows in shares)
+    index = first.merged(second).merged(first)
+    scored, pairs = aligned(edge_rows + shares[0])
+    assert_same_rows(index.scored_documents(), scored)
+    assert_same_rows(index.pairs.drop("pair"), pairs)
+
+
 def test_edge_rows(spark, edge_rows):
     assert_equals_brute_force(spark, edge_rows, clashing=True)
