@@ -37,11 +37,13 @@ class Recent:
     """The files that were written or moved in ``since`` a second counted from 1970, alone or with their folder.
 
     With a ``first_day``, logs that are named for an earlier day are not even looked at, and neither are the files and
-    folders whose names end their dates, as ``yyyy-MM-dd``, before it.
+    folders whose names end their dates, as ``yyyy-MM-dd``, before it. With ``moves_only``, no file is expected to be
+    rewritten where it lies, so those of a mounted folder that has gained no entry are not looked at either.
     """
 
     since: float
     first_day: date | None = None
+    moves_only: bool = False
     prefix: str = field(default_factory=log_prefix)
 
     def is_past(self, name: str) -> bool:
@@ -131,6 +133,9 @@ class _Walk:
         folder, lookups, n_others, has_files, has_unknown = place["path"], 0, 0, False, False
         patterns = self.patterns[folder.count("/") + bool(folder) :]
         takes_files = len(patterns) <= 1 and all(fragment in folder for fragment in self.fragments)
+        takes_files = takes_files and (place["is_new"] or not self._is_quiet(folder))
+        if not (takes_files or patterns or self.recursive):
+            return
         for name, is_folder, stamp in self.root.scan(folder):
             is_match = not patterns or name == patterns[0] or fnmatch.fnmatchcase(name, patterns[0])
             is_wanted = is_match and not DRAFT_NAME.fullmatch(name) and not (self.recent and self.recent.is_past(name))
@@ -153,6 +158,10 @@ class _Walk:
         if has_files and (n_others or has_unknown):
             yield {"kind": "rest", "path": folder, "size": None if has_unknown else n_others}
 
+    def _is_quiet(self, folder: str) -> bool:
+        is_trusted = self.recent is not None and self.recent.moves_only
+        return is_trusted and self.root.has_changed(folder, self.recent.since) is False
+
     def _may_have_moved(self, folder: str) -> bool:
         """A move marks both the folder and the one that it lands in. A folder that only gains files marks itself."""
         marked = (folder, posixpath.dirname(folder))

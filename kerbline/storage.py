@@ -105,12 +105,13 @@ class Folder:
                 return Stamp(found.st_size, modified, max(modified, moved))
         return None
 
-    def has_changed(self, name: str, since: float) -> bool:
-        """Whether a subfolder was moved, or gained or lost an entry, ``since`` then. Only a mounted path tells."""
+    def has_changed(self, name: str, since: float) -> bool | None:
+        """Whether a subfolder was moved, or gained or lost an entry, ``since`` then. None unless on a mounted path."""
         system, path = self._locate(name)
-        with suppress(FileNotFoundError):
-            return isinstance(system, fs.LocalFileSystem) and os.stat(path).st_ctime >= since
-        return False
+        if isinstance(system, fs.LocalFileSystem):
+            with suppress(FileNotFoundError):
+                return os.stat(path).st_ctime >= since
+        return None
 
     def leads_back(self, name: str) -> bool:
         """Whether a subfolder is a link to one on the way to it, or above these, so that a walk would never end."""

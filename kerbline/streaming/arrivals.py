@@ -95,23 +95,26 @@ class Polling:
 
     A poll takes up only the files that were written or moved in since ``slack`` before the last one, which allows for
     slow uploads and for clocks that differ. With ``recent_days``, it passes over the logs and folders that are named
-    for older days without asking for their times. Every ``sweep``, all files are compared with those taken; that also
-    finds the ones moved in on storage that keeps no trace of a move.
+    for older days without asking for their times. With ``moves_only``, it does so with all files of a mounted folder
+    that has gained no entry, so an idle poll costs a call per folder. Every ``sweep``, all files are compared with
+    those taken; that also finds the ones moved in on storage that keeps no trace of a move.
     """
 
     slack: timedelta = timedelta(minutes=15)
     sweep: timedelta = timedelta(days=1)
     recent_days: int | None = None
+    moves_only: bool = False
 
     @classmethod
     def of(cls, spark: SparkSession) -> Polling:
         """As the session's settings below ``spark.kerbline.watch`` say."""
-        names = ("slackMinutes", "sweepMinutes", "recentDays")
-        slack, sweep, days = (spark.conf.get(f"spark.kerbline.watch.{name}", None) for name in names)
+        names = ("slackMinutes", "sweepMinutes", "recentDays", "movesOnly")
+        slack, sweep, days, moves_only = (spark.conf.get(f"spark.kerbline.watch.{name}", None) for name in names)
         return cls(
             timedelta(minutes=float(slack)) if slack else cls.slack,
             timedelta(minutes=float(sweep)) if sweep else cls.sweep,
             int(days) if days else None,
+            str(moves_only).lower() == "true",
         )
 
     def recent(self, now: float, polled: float, swept: float) -> Recent | None:
@@ -119,7 +122,7 @@ class Polling:
         if not polled <= now < swept + self.sweep.total_seconds():
             return None
         first_day = None if self.recent_days is None else date.fromtimestamp(polled) - timedelta(self.recent_days)
-        return Recent(polled - self.slack.total_seconds(), first_day)
+        return Recent(polled - self.slack.total_seconds(), first_day, self.moves_only)
 
 
 class WatchedFolder(Objects):

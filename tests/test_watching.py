@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from pathlib import Path
+from time import sleep
 
 import pyarrow.parquet as pq
 import pytest
@@ -77,6 +78,17 @@ def test_with_recent_days_a_log_of_an_old_day_waits_for_the_sweep(spark):
             assert taken(spark, None) == [(LOG, 8)]
 
 
+def test_with_moves_only_a_folder_is_looked_into_once_it_gains_an_entry(spark):
+    write_tree("share", {"a.zip": "x"})
+    with settings(spark, {"spark.kerbline.watch.movesOnly": True, "spark.kerbline.watch.slackMinutes": "0.0003"}):
+        sleep(0.1)
+        assert taken(spark, None) == [("a.zip", 1)]
+        write_tree(".", {"share/a.zip": "in place", "a.zip": "moved"})
+        assert taken(spark, None) == []
+        Path("a.zip").rename("share/a.zip")
+        assert taken(spark, None) == [("a.zip", 5)]
+
+
 def test_files_announced_before_a_stop_are_taken_once_as_they_are_by_then(spark):
     write_tree("share", {"same.zip": "x", "changed.zip": "x", "gone.zip": "x"})
     with stopped():
