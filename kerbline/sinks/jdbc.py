@@ -3,14 +3,18 @@
 Spark's JDBC writer commits task by task. A task that is lost after its commit is run again and adds its rows twice, and
 a job that fails leaves a part of them. So tasks write numbered rows to a staging table of the load's own. One
 transaction then moves each number once into the target, and enters the load in a ledger beside it.
+
+A job that fails is run again, so one whose transaction went through must not fail afterwards. If the answer to the
+commit is lost, the ledger tells what happened, and a staging table that cannot be dropped only gives a warning.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -25,6 +29,7 @@ LEDGER_ENDING = "_loads"
 
 _LEDGER_COLUMNS = "load_id VARCHAR(100) NOT NULL PRIMARY KEY, row_count DECIMAL(19)"
 _LOAD_ID = re.compile(r"[\w .:-]{1,100}", re.ASCII)
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -56,7 +61,7 @@ class JdbcTable:
         with closing(Database.connect(spark, self.url, self.options)) as database:
             if not database.has_table(ledger):
                 database.transact(f"CREATE TABLE {ledger} ({_LEDGER_COLUMNS})")
-            if database.numbers(f"SELECT COUNT(*) FROM {ledger} WHERE load_id = '{load_id}'") != [0]:
+            if _is_entered(database, ledger, load_id):
                 return False
 
         # Stored rows have the same numbers in every attempt of a task.
@@ -70,10 +75,15 @@ class JdbcTable:
                 raise RuntimeError(f"only {distinct} of {expected} rows reached the database; none were loaded")
             columns = ", ".join(map(database.quoted, rows.columns))
             source = staging if staged == distinct else f"(SELECT DISTINCT * FROM {staging}) once"
-            database.transact(
-                f"INSERT INTO {ledger} (load_id, row_count) VALUES ('{load_id}', {expected})",
-                f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {source}",
-            )
+            try:
+                database.transact(
+                    f"INSERT INTO {ledger} (load_id, row_count) VALUES ('{load_id}', {expected})",
+                    f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {source}",
+                )
+            except Py4JJavaError:
+                with closing(Database.connect(spark, self.url, self.options)) as fresh:
+                    if not _is_entered(fresh, ledger, load_id):
+                        raise
         return True
 
     @contextmanager
@@ -85,8 +95,11 @@ class JdbcTable:
             with closing(Database.connect(rows.sparkSession, self.url, self.options)) as database:
                 yield database
         finally:
-            with closing(Database.connect(rows.sparkSession, self.url, self.options)) as database:
-                database.transact(f"DROP TABLE {name}")
+            try:
+                with closing(Database.connect(rows.sparkSession, self.url, self.options)) as database:
+                    database.transact(f"DROP TABLE {name}")
+            except Py4JJavaError:
+                _log.warning("the staging table %s could not be dropped", name)
 
     def _write(self, rows: DataFrame, table: str, mode: str = "append") -> None:
         options = {"numPartitions": str(self.max_connections), "batchsize": "10000", **self.options}
@@ -134,7 +147,9 @@ class Database:
                 statement.executeUpdate(text)
 
     def close(self) -> None:
-        self._connection.close()
+        """No transaction is ever left open, so a connection that is already lost needs no closing."""
+        with suppress(Py4JJavaError):
+            self._connection.close()
 
     @contextmanager
     def _statement(self) -> Iterator[Any]:
@@ -147,6 +162,10 @@ class Database:
             raise
 
 
+def _is_entered(database: Database, ledger: str, load_id: str) -> bool:
+    return database.numbers(f"SELECT COUNT(*) FROM {ledger} WHERE load_id = '{load_id}'") != [0]
+
+
 def _open_connection(jvm: Any, url: str, properties: Any) -> Any:
     """Spark's writer has been used before, and has registered the database's JDBC driver."""
     return jvm.java.sql.DriverManager.getConnection(url, properties)
