@@ -95,7 +95,8 @@ class Recognizer:
     """A kind of personal data. ``confirm`` turns the SQL of a match into that of its test.
 
     A confirmed match has ``score``, which one of the ``context`` words raises. If the kind is ``certain``, the match is
-    a span whatever it scores.
+    a span whatever it scores. A ``trace`` is a cheap pattern that every confirmed match holds. Texts without it are
+    not searched for this kind, and kinds with the same trace share the look for it.
     """
 
     kind: str
@@ -104,6 +105,7 @@ class Recognizer:
     score: float
     context: str
     certain: bool = False
+    trace: str = ""
 
 
 @dataclass(frozen=True)
@@ -129,6 +131,7 @@ _IBAN_FORMS = "|".join(
     f"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
     for length, countries in IBAN_COUNTRIES.items()
 )
+_TWO_DIGITS = "[0-9][ .-]?[0-9]"
 _MAILBOX = "[A-Za-z0-9._%+-]"
 # How people write the signs of an address to hide it from crawlers.
 _AT, _DOT = (rf" ?[\[({{](?i:{word})[\])}}] ?" for word in ("at|@", r"dot|\."))
@@ -148,6 +151,7 @@ RECOGNIZERS = (
         0.8,
         _EMAIL_WORDS,
         certain=True,
+        trace="@",
     ),
     Recognizer(
         "ip",
@@ -156,8 +160,9 @@ RECOGNIZERS = (
         0.6,
         f"ip ipv4 {_HOST_WORDS}",
         certain=True,
+        trace=_TWO_DIGITS,
     ),
-    Recognizer("card", "[0-9](?:[ -]?[0-9])++", is_card_number, 0.6, _CARD_WORDS, certain=True),
+    Recognizer("card", "[0-9](?:[ -]?[0-9])++", is_card_number, 0.6, _CARD_WORDS, certain=True, trace=_TWO_DIGITS),
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", is_phone_number, 0.6, _PHONE_WORDS, certain=True),
     Recognizer(
         "iban",
@@ -165,22 +170,27 @@ RECOGNIZERS = (
         is_iban,
         0.85,
         "iban account bank konto compte banque cuenta banco",
+        trace=_TWO_DIGITS,
+    ),
+    Recognizer(
+        "ssn", _alone("[0-9]{3}-[0-9]{2}-[0-9]{4}"), is_ssn, 0.5, "ssn social security taxpayer", trace=_TWO_DIGITS
     ),
-    Recognizer("ssn", _alone("[0-9]{3}-[0-9]{2}-[0-9]{4}"), is_ssn, 0.5, "ssn social security taxpayer"),
     Recognizer(
         "nir",
         _alone("[12](?: ?[0-9]{2}){3}(?: ?[0-9]{3}){2} ?[0-9]{2}"),
         is_nir,
         0.5,
         "nir insee sécu sécurité sociale",
+        trace=_TWO_DIGITS,
     ),
-    Recognizer("dni", _alone("[0-9]{8}-?[A-Z]"), is_dni, 0.5, "dni nif documento identidad"),
+    Recognizer("dni", _alone("[0-9]{8}-?[A-Z]"), is_dni, 0.5, "dni nif documento identidad", trace=_TWO_DIGITS),
     Recognizer(
         "local_phone",
         _alone(r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{3,4}|0[1-9](?:[ ./-]?[0-9]){7,11}"),
         is_phone_number,
         0.3,
         _PHONE_WORDS,
+        trace=_TWO_DIGITS,
     ),
     Recognizer(
         "card_among_digits",
@@ -189,6 +199,7 @@ RECOGNIZERS = (
         is_card_number,
         0.3,
         f"{_CARD_WORDS} cvc exp expires expiry",
+        trace=_TWO_DIGITS,
     ),
     Recognizer(
         "ipv6",
@@ -196,6 +207,7 @@ RECOGNIZERS = (
         is_ipv6_address,
         0.5,
         f"ip ipv6 {_HOST_WORDS}",
+        trace=":[0-9A-Fa-f]",
     ),
     Recognizer(
         "spelled_email",
@@ -203,6 +215,7 @@ RECOGNIZERS = (
         None,
         0.5,
         _EMAIL_WORDS,
+        trace=r"[\[({](?i:at|@)",
     ),
 )
 
@@ -223,8 +236,8 @@ def find_personal_data(
     Null and empty texts have no spans, and no text is too long. Each row is scanned by itself, so repeated rows and
     null ids stay as they are. An input column ``personal_data`` is replaced, and an empty table gives an empty one.
     """
-    spans = ", ".join(_spans(recognizer, context, min_score) for recognizer in recognizers)
-    return docs.withColumn("personal_data", F.expr(let("bytes", "binary(text)", f"concat({spans})")))
+    spans = _all_spans(recognizers, context, min_score, _IN_CODE_POINTS)
+    return docs.withColumn("personal_data", F.expr(let("bytes", "binary(text)", spans)))
 
 
 def redact_personal_data(
@@ -242,8 +255,7 @@ def redact_personal_data(
     itself, so repeated rows and null ids stay. An input column ``n_redacted`` is replaced, and an empty table gives an
     empty one.
     """
-    spans = ", ".join(_spans(recognizer, context, min_score, _IN_BYTES) for recognizer in recognizers)
-    ordered = f"""sort_array(transform(concat({spans}), span ->
+    ordered = f"""sort_array(transform({_all_spans(recognizers, context, min_score, _IN_BYTES)}, span ->
         struct(span.start AS start, -span.end AS longest_first, span.kind AS kind, span.end AS end)))"""
     # A span gets a mark unless it starts within what the earlier ones have covered.
     marked = """filter(
@@ -258,7 +270,16 @@ def redact_personal_data(
     return with_fields(docs, F.expr(let("text", "make_valid_utf8(text)", let("bytes", "binary(text)", result))))
 
 
-def _spans(recognizer: Recognizer, context: Context, min_score: float, place: str = _IN_CODE_POINTS) -> str:
+def _all_spans(recognizers: Sequence[Recognizer], context: Context, min_score: float, place: str) -> str:
+    seen = {recognizer.trace: f"has_trace_{number}" for number, recognizer in enumerate(recognizers)}
+    kinds = (f"if({seen[kind.trace]}, {_spans(kind, context, min_score, place)}, array())" for kind in recognizers)
+    spans = f"concat({', '.join(kinds)})"
+    for trace, name in seen.items():
+        spans = let(name, f"text RLIKE {sql_string(trace)}", spans)
+    return spans
+
+
+def _spans(recognizer: Recognizer, context: Context, min_score: float, place: str) -> str:
     hits = matches(recognizer.regex, end="length", byte_end="octet_length")
     if recognizer.confirm:
         hits = f"filter({hits}, hit -> {recognizer.confirm('hit.value')})"
