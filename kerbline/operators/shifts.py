@@ -74,7 +74,8 @@ def prefix_matched_shifts(lines: DataFrame, yard_rows: DataFrame) -> DataFrame:
     """Trips as the first parser version finds them: bus 481 also takes the shifts of bus 4817.
 
     Only an operator's last shift counts, and none crosses midnight. A sheet row is listed under each of
-    its at most nine prefixes, which makes the match an equi-join.
+    its at most nine prefixes, which makes the match an equi-join. Spark takes that list for no larger than the
+    compressed sheets and would broadcast it, so the join is told to shuffle.
     """
     days = log_dates(framework_lines(lines)).selectExpr("file_name", "bus_id", "log_date AS service_date")
     sheets = _typed(yard_rows).withColumnRenamed("bus_id", "sheet_bus_id")
@@ -83,7 +84,7 @@ def prefix_matched_shifts(lines: DataFrame, yard_rows: DataFrame) -> DataFrame:
     offers = sheets.selectExpr("*", f"explode({prefixes}) AS bus_id").selectExpr("service_date", *columns)
     latest = [F.desc("service_date"), F.desc("row_id"), F.desc("bus_id")]
     offers = first_per_group(offers, ["bus_id", "service_date", "operator_no"], latest)
-    pairs = days.join(offers, ["bus_id", "service_date"])
+    pairs = days.join(offers.hint("merge"), ["bus_id", "service_date"])
     return first_per_group(pairs, ["file_name", "operator_no"], latest).selectExpr("file_name", *columns)
 
 

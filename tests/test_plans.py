@@ -116,3 +116,11 @@ def test_publishing_shuffles_readings_by_log_and_by_trip_and_stores_none(spark,
     (plan,) = (plan for plan in plans_run() if "speed" in plan)
     # Each of the two joins with the trips shuffles these too.
     assert sorted(re.findall(r"- Exchange hashpartitioning\((\w+)", plan)) == ["file_name"] * 2 + ["trip_id"] * 2
+
+
+def test_the_first_parser_version_broadcasts_no_list_of_prefixes(spark, odd, plans_run, tmp_path):
+    tables = read_tables(spark, odd.folder, "log_lines", "yard_rows", "depots")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        curate.curate_logs_framework_only(*tables, str(tmp_path / "out"))
+        (plan,) = (plan for plan in plans_run() if "Generate explode(transform(sequence(1" in plan)
+    assert "BroadcastExchange" not in plan
