@@ -124,3 +124,11 @@ def test_the_first_parser_version_broadcasts_no_list_of_prefixes(spark, odd, pla
         curate.curate_logs_framework_only(*tables, str(tmp_path / "out"))
         (plan,) = (plan for plan in plans_run() if "Generate explode(transform(sequence(1" in plan)
     assert "BroadcastExchange" not in plan
+
+
+def test_prefixes_are_shuffled_even_once_spark_has_seen_that_they_are_few(spark, odd, plan_of):
+    matched = all_queries()["prefix_matched_shifts"](spark, odd.folder)
+    assert matched.collect()
+    plan = plan_of(matched)
+    assert "isFinalPlan=true" in plan
+    assert "BroadcastExchange" not in plan
