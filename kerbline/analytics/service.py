@@ -19,7 +19,8 @@ from kerbline.runtime import materialize
 
 
 def _by_hour(shifts: DataFrame) -> DataFrame:
-    return shifts.withColumn("hour", periods_touched("pull_out", "pull_in", HOUR))
+    """Each shift once per hour, to be joined by a shuffle: Spark's size estimate leaves these copies out."""
+    return shifts.withColumn("hour", periods_touched("pull_out", "pull_in", HOUR)).hint("merge")
 
 
 def overlapping_shifts(shifts: DataFrame) -> DataFrame:
@@ -43,7 +44,11 @@ def overlapping_shifts(shifts: DataFrame) -> DataFrame:
 
 
 def off_shift_movement(per_second: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Per bus and day, the seconds in which it moved although no shift names an operator for it."""
+    """Per bus and day, the seconds in which it moved although no shift names an operator for it.
+
+    Shifts begin and end on the minute, so the seconds after a minute's first are all on duty or all off. The readings
+    are reduced to a bit mask of seconds for either part of each log's minute, and only those meet the shifts.
+    """
     # Cut to the hour, a bus has fewer than 2,000 distinct spans, however many shifts are listed.
     spans = _by_hour(shifts).select(
         F.col("bus_id").alias("shift_bus"),
@@ -51,15 +56,29 @@ def off_shift_movement(per_second: DataFrame, shifts: DataFrame) -> DataFrame:
         F.greatest(second_no("pull_out"), F.expr(f"hour * {HOUR}")).alias("first_second"),
         F.least(second_no("pull_in"), F.expr(f"(hour + 1) * {HOUR}")).alias("last_second"),
     )
-    moving = per_second.where("bus_id IS NOT NULL AND speed > 0").withColumn("second", second_no("ts"))
-    on_duty = f"bus_id = shift_bus AND second div {HOUR} = hour AND second >= first_second AND second <= last_second"
-    return summarize(
-        moving.join(spans.distinct(), F.expr(on_duty), "left_anti"),
-        ["bus_id", F.expr("date(ts) AS move_date")],
-        moving_seconds="count(DISTINCT ts)",
-        file_count="count(DISTINCT file_name)",
+    moving = per_second.where("bus_id IS NOT NULL AND speed > 0")
+    masks = summarize(
+        derive(moving, minute=period_no("ts", MINUTE), on_the_minute="second(ts) = 0"),
+        ["bus_id", "file_name", "minute", "on_the_minute"],
+        mask="bit_or(shiftleft(1L, second(ts)))",
         first_ts="min(ts)",
         last_ts="max(ts)",
+        speed="max(speed)",
+    )
+    masks = derive(masks, second=second_no("first_ts"), move_date="date(first_ts)")
+    on_duty = f"bus_id = shift_bus AND second div {HOUR} = hour AND second >= first_second AND second <= last_second"
+    off_duty = masks.join(spans.distinct(), F.expr(on_duty), "left_anti")
+    # A day gets one row for each of its minutes, whatever the log, and one for each of its logs.
+    day = ["bus_id", "move_date"]
+    totals = ["bit_or(mask) AS mask", "min(first_ts) AS first_ts", "max(last_ts) AS last_ts", "max(speed) AS speed"]
+    minutes_and_logs = off_duty.groupingSets([[*day, "minute"], [*day, "file_name"]], *day, "minute", "file_name")
+    return summarize(
+        minutes_and_logs.agg(*map(F.expr, totals)),
+        day,
+        moving_seconds="sum(if(minute IS NULL, 0, bit_count(mask)))",
+        file_count="count(file_name)",
+        first_ts="min(first_ts)",
+        last_ts="max(last_ts)",
         max_speed=f"max(speed) * {FEET_PER_SECOND_TO_MPH}D",
     )
 

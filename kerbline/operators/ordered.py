@@ -26,6 +26,8 @@ from kerbline.runtime import as_table, broadcast_if_small, materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.kerbline.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
+TASK_ROWS_SETTING = "spark.kerbline.sortedRowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
 # A group of the maximum length would fill this many blocks, which hash evenly onto the tasks.
 BLOCKS_PER_MAX_GROUP = 8
 MARGIN_ROWS = 32
@@ -166,6 +168,17 @@ def long_groups(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     return None if found.isEmpty() else found
 
 
+def shuffled_by(rows: DataFrame, keys: list[str], row_count: int) -> DataFrame:
+    """Bring each group together, in enough tasks that none has to sort a large share of about ``row_count`` rows.
+
+    Spark merges partitions by their compressed size, and readings take twenty times that once they are sorted.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(row_count / (cores * int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))))
+    return rows.repartition(waves * cores, *keys) if waves > 1 else rows.repartition(*keys)
+
+
 def in_order(
     rows: DataFrame,
     keys: Iterable[str],
@@ -184,11 +197,13 @@ def in_order(
     """
     whole = Sequence(keys, order)
     given_keys = [key for key in whole.keys if key in rows.columns]
+    lengths = rows.groupBy(*given_keys).count()
+    row_count, longest = lengths.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
 
     def run_whole(ordinary: DataFrame) -> DataFrame:
-        return whole.run((prepare(ordinary) if prepare else ordinary).repartition(*given_keys), *steps)
+        return whole.run(shuffled_by(prepare(ordinary) if prepare else ordinary, given_keys, row_count), *steps)
 
-    sizes = long_groups(rows, given_keys)
+    sizes = long_groups(rows, given_keys) if longest > max_group_rows(rows.sparkSession) else None
     if sizes is None:
         return run_whole(rows)
 

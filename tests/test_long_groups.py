@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbline.analytics.harsh import event_context
+from kerbline.analytics.service import off_shift_movement
 from kerbline.functions.columns import with_group_values
 from kerbline.operators.anomalies import CALM_STEPS
 from kerbline.operators.attribution import LogTrips
 from kerbline.operators.cleaning import READING_COLUMNS, clean_trips, cleaning_funnel
 from kerbline.operators.exports import check_files, typed_rows, with_gps_columns
-from kerbline.operators.ordered import MAX_GROUP_ROWS_SETTING, chain, in_order, number_all
+from kerbline.operators.ordered import MAX_GROUP_ROWS_SETTING, TASK_ROWS_SETTING, chain, in_order, number_all, numbering
 from kerbline.operators.seconds import best_per_second
+from kerbline.operators.shifts import shift_windows
 from kerbline.queries import all_queries
 from kerbline.runtime import BROADCAST_BYTES_SETTING
 from kerbline.sources.tables import SCHEMAS
@@ -207,3 +209,29 @@ def test_a_long_legacy_file_is_measured_by_several_tasks(spark):
     shared = rows_of(shared)
     assert len({row.pop("task") for row in shared}) > 1
     assert_same_rows(shared, with_gps_columns(rows, "file_name"))
+
+
+@pytest.mark.parametrize("row_count", [20_000, 80_000])
+def test_the_rows_that_a_task_sorts_do_not_grow_with_the_input(spark, row_count):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, 2000)
+    frame = session.range(row_count).selectExpr("id div 10 AS key", "id")
+    numbered = in_order(frame, ["key"], ["id"], numbering("place")).withColumn("task", F.spark_partition_id())
+    rows = rows_of(numbered)
+    assert len(rows) == row_count and all(row["place"] == row["id"] % 10 + 1 for row in rows)
+    assert max(map(len, grouped(rows, "task").values())) < 3000
+
+
+def test_movement_is_off_shift_from_the_second_after_pull_in(spark, odd):
+    start = datetime(2024, 4, 24, 9, 58, 30)
+    lines = [
+        {"file_name": name, "line_no": n + 1, "line": log_line(start + timedelta(seconds=n), speed=n % 7), "bus": "481"}
+        for name, seconds in (("early", range(300)), ("late", range(265, 400)), ("on duty", range(90, 271)))
+        for n in seconds
+    ]
+    shift = odd.yard_rows[0] | {"service_date": start.date(), "actual_po": "10:00", "actual_pi": "10:03"}
+    readings = best_per_second(frame_of(spark, lines, SCHEMAS["log_lines"]))
+    moved = rows_of(off_shift_movement(readings, shift_windows(frame_of(spark, [shift], SCHEMAS["yard_rows"]))))
+    assert [row["file_count"] for row in moved] == [2]
+    tables = changed(Tables("unused"), log_lines=lines, yard_rows=[shift])
+    assert_same_rows(moved, expected_rows("off_shift_movement", tables))

@@ -132,3 +132,10 @@ def test_prefixes_are_shuffled_even_once_spark_has_seen_that_they_are_few(spark,
     plan = plan_of(matched)
     assert "isFinalPlan=true" in plan
     assert "BroadcastExchange" not in plan
+
+
+@pytest.mark.parametrize("name", ["overlapping_shifts", "off_shift_movement", "shift_log_coverage"])
+def test_the_hours_of_shifts_are_never_broadcast(spark, odd, plan_of, name):
+    report = all_queries()[name](spark, odd.folder)
+    assert report.collect()
+    assert set(re.findall(r"- (\w+Join) .*\bhour#", plan_of(report))) == {"SortMergeJoin"}
