@@ -18,7 +18,7 @@ from kerbline.operators.attribution import LogTrips
 from kerbline.operators.cleaning import WHOLE_TRIPS
 from kerbline.operators.features import with_depot, with_report_columns, within_speed_cap
 from kerbline.operators.ordered import Sequence, in_order
-from kerbline.operators.parsing import framework_lines, log_dates, parse_lines, with_completeness
+from kerbline.operators.parsing import framework_lines, log_dates, parsed_once, with_completeness
 from kerbline.operators.seconds import best_per_second, module_fill
 from kerbline.operators.shifts import file_trips, prefix_matched_shifts
 from kerbline.runtime import broadcast_if_small, concurrently, materialize
@@ -94,8 +94,11 @@ def curate_framework_only(lines: DataFrame, yard_rows: DataFrame, depots: DataFr
         rows = trip.neighbours(rows, _ts="lag(ts)", _speed="lag(speed)")
         return derive(rows, acceleration="coalesce(try_divide(speed - _speed, bigint(ts - _ts)), 0)")
 
-    trips = LogTrips(prefix_matched_shifts(lines, yard_rows))
-    records = parse_lines(framework_lines(lines)).withColumn("ts", at_second(nearest_second_no("logged_at")))
+    # The records are read for their dates, for ordinary logs, and for logs whose bus is a prefix of many others.
+    records = parsed_once(framework_lines(lines))
+    trips = LogTrips(prefix_matched_shifts(records, yard_rows))
+    # Going through a generator rounds each time once. A plain column would be inlined into every filter on it.
+    records = records.withColumn("ts", F.explode(F.array(at_second(nearest_second_no("logged_at")))))
     readings = trips.complete_readings(with_completeness(records)).selectExpr(
         "trip_id", "line_no", "ts", "lat", "lon", "heading", f"speed * {EARLY_FEET_PER_SECOND_TO_MPH}D AS speed"
     )
@@ -118,15 +121,16 @@ def curate_module_fill(lines: DataFrame, trips: LogTrips, depots: DataFrame) ->
 
 def compare_parser_versions(lines: DataFrame, yard_rows: DataFrame, depots: DataFrame) -> DataFrame:
     """Per log, the rows that each version delivers, and the seconds that the current one lost and gained."""
+    records = parsed_once(lines)
 
     def first_version() -> DataFrame:
-        rows = curate_framework_only(lines, yard_rows, depots)
+        rows = curate_framework_only(records, yard_rows, depots)
         return materialize(summarize(rows, ["file_name"], first_rows="count(*)"))
 
     def later_versions() -> DataFrame:
-        trips = find_trips(lines, yard_rows)
-        second = curate_module_fill(lines, trips, depots).selectExpr("file_name", "ts", "false AS is_current")
-        current = curate(lines, trips, depots).selectExpr("file_name", "ts", "true AS is_current")
+        trips = find_trips(records, yard_rows)
+        second = curate_module_fill(records, trips, depots).selectExpr("file_name", "ts", "false AS is_current")
+        current = curate(records, trips, depots).selectExpr("file_name", "ts", "true AS is_current")
         seconds = summarize(
             second.unionByName(current), ["file_name", "ts"], old="count_if(NOT is_current)", new="count_if(is_current)"
         )

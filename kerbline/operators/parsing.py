@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.columns import summarize
 from kerbline.functions.text import DATE_PATTERN, TIME_PATTERN, bus_number, count_of, decimal
-from kerbline.runtime import materialize
+from kerbline.runtime import as_table, materialize
 
 FIELD_COUNT = 16
 FRAMEWORK_MODULE = "Framework"
@@ -57,10 +57,25 @@ def with_values(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One typed record per line that can be parsed. Repeated lines and implausible values stay."""
+    if _are_parsed(lines):
+        return lines
     records = with_values(lines.where(_HAS_TIMESTAMP)).where(f"field_count <= {FIELD_COUNT}")
     return _stamped(records, *VALUE_COLUMNS)
 
 
+def parsed_once(lines: DataFrame) -> DataFrame:
+    """The stored rows of :func:`parse_lines`, for a job that goes through the same lines several times.
+
+    They can stand for the lines in :func:`parse_lines`, :func:`framework_lines` and :func:`log_dates`, and so in
+    every parser version.
+    """
+    return lines if _are_parsed(lines) else as_table(parse_lines(lines))
+
+
+def _are_parsed(lines: DataFrame) -> bool:
+    return "logged_at" in lines.columns and "line" not in lines.columns
+
+
 def with_completeness(records: DataFrame) -> DataFrame:
     """Add ``is_complete``. Asked before a shuffle, this lets Spark leave the text fields behind."""
     return records.selectExpr("*", " AND ".join(f"{name} IS NOT NULL" for name in VALUE_COLUMNS) + " AS is_complete")
@@ -84,6 +99,8 @@ def _stamped(records: DataFrame, *values: str) -> DataFrame:
 
 def framework_lines(lines: DataFrame) -> DataFrame:
     """The lines that the main module wrote, told without splitting them."""
+    if _are_parsed(lines):
+        return lines.where(f"module = '{FRAMEWORK_MODULE}'")
     place = TEXT_FIELDS["module"]
     before, through = (f"substring_index({LINE_TEXT}, '|', {fields})" for fields in (place, place + 1))
     return lines.where(f"{through} = concat({before}, '|{FRAMEWORK_MODULE}')")
@@ -96,6 +113,8 @@ def skipped_lines(lines: DataFrame) -> DataFrame:
 
 def log_dates(lines: DataFrame) -> DataFrame:
     """The ``row_count`` of records for each ``file_name``, ``bus_id`` and ``log_date``."""
+    if _are_parsed(lines):
+        return summarize(lines, ["file_name", "bus_id", "log_date"], row_count="count(*)")
     dated = lines.where(IS_RECORD).selectExpr("file_name", "bus", f"{_LINE_DATE} AS log_date")
     return _by_bus_number(dated.groupBy(*dated.columns).count())
 

@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from kerbline.operators import curation
+from kerbline.operators.attribution import MAX_ORDINARY_TRIPS
 from kerbline.plans import curate, exports, ingest, load
 from kerbline.queries import all_queries
 from kerbline.runtime import BROADCAST_BYTES_SETTING
 from kerbline.sinks.warehouse import CatalogTable
-from kerbline.sources.tables import read_tables
-from tests.support import settings
+from kerbline.sources.tables import SCHEMAS, read_tables
+from tests.brute import expected_rows
+from tests.brute.logs import changed
+from tests.support import assert_same_rows, frame_of, settings
 
 SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoop|EvalPython|MapIn|SinglePartition")
 
@@ -139,3 +142,19 @@ def test_the_hours_of_shifts_are_never_broadcast(spark, odd, plan_of, name):
     report = all_queries()[name](spark, odd.folder)
     assert report.collect()
     assert set(re.findall(r"- (\w+Join) .*\bhour#", plan_of(report))) == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize(("name", "scans"), [("compare_parser_versions", 1), ("curate_logs_framework_only", 2)])
+def test_lines_are_parsed_once_even_if_a_bus_is_a_prefix_of_many(spark, odd, plans_run, tmp_path, name, scans):
+    """The second scan is that for the quarantine."""
+    others = range(MAX_ORDINARY_TRIPS + 1)
+    listed = [odd.yard_rows[0] | {"row_id": 1000 + n, "bus": f"481{n}", "operator_no": f"3000{n}"} for n in others]
+    tables = changed(odd, yard_rows=odd.yard_rows + listed)
+    lines, depots = read_tables(spark, odd.folder, "log_lines", "depots")
+    inputs = lines, frame_of(spark, tables.yard_rows, SCHEMAS["yard_rows"]), depots
+    jobs = {
+        "compare_parser_versions": lambda: curation.compare_parser_versions(*inputs),
+        "curate_logs_framework_only": lambda: curate.curate_logs_framework_only(*inputs, str(tmp_path / "out")),
+    }
+    assert_same_rows([row.asDict() for row in jobs[name]().collect()], expected_rows(name, tables))
+    assert len(re.findall(r"FileScan parquet \[[^]]*\bline#", "".join(plans_run()))) == scans
